@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +21,23 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
-def map_literal(entries: Mapping[str, object], value_type: str = "string") -> str:
-    """A constant map. It is one expression node however many entries it has."""
-    return f"from_json({literal(json.dumps(entries, ensure_ascii=False))}, 'map<string, {value_type}>')"
+def constant(value: object, data_type: str) -> str:
+    """A nested constant. It is one expression node however large it is."""
+    return f"from_json({literal(json.dumps(value, ensure_ascii=False))}, '{data_type}')"
+
+
+def look_up(key: str, entries: Mapping[str, object], value_type: str = "string") -> str:
+    """The value of a text key in a constant table; null if the key is not there.
+
+    Spark searches a map entry by entry, so a longer table is spread over many short maps by hash.
+    """
+    count = len(entries) // 4
+    if count < 2:
+        return f"{constant(dict(entries), f'map<string, {value_type}>')}[{key}]"
+    maps: list[dict[str, object]] = [{} for _ in range(count)]
+    for text, value in entries.items():
+        maps[zlib.crc32(text.encode()) % count][text] = value
+    return f"{constant(maps, f'array<map<string, {value_type}>>')}[int(pmod(crc32({key}), {count}))][{key}]"
 
 
 def named(**expressions: str) -> list[Column]:
@@ -35,7 +50,12 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def project(rows: DataFrame, kept: Iterable[str], /, **expressions: str) -> DataFrame:
+    """Like ``derive``, but of the other columns only the ``kept`` ones remain."""
+    columns = {**{name: f"`{name}`" for name in kept}, **expressions}
+    return rows.selectExpr(*(f"{expression} AS `{name}`" for name, expression in columns.items()))
+
+
 def constant_table(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """A few known records as a table that is evaluated without starting Python workers."""
-    document = literal(json.dumps(records, ensure_ascii=False))
-    return spark.range(0, 1, 1, 1).selectExpr(f"inline(from_json({document}, 'array<struct<{schema}>>'))")
+    return spark.range(0, 1, 1, 1).selectExpr(f"inline({constant(records, f'array<struct<{schema}>>')})")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +38,9 @@ class Inputs:
     catalogs: Catalogs
     rules: Rules = DEFAULT_RULES
 
+    # Shared with the copies that stand for later deliveries, so the catalogs are read only once.
+    _lookups: dict[tuple, Lookups] = field(default_factory=dict, repr=False, compare=False)
+
     def __post_init__(self) -> None:
         apply_defaults(self.spark)
 
@@ -62,7 +65,10 @@ class Inputs:
         """
         feed = screening.keep_raw_record(self.feed) if "registro" in columns else self.feed
         feed = feed.drop(*screening.unneeded_columns(columns))
-        return screening.screen(feed, Lookups(self.catalogs, feed.columns), self.rules)
+        wanted = (self.catalogs, *feed.columns)
+        if wanted not in self._lookups:
+            self._lookups[wanted] = Lookups(self.catalogs, feed.columns)
+        return screening.screen(feed, self._lookups[wanted], self.rules)
 
     def accepted(self) -> DataFrame:
         """The accepted transactions with all their columns."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,7 @@ from cardmart.functions.cards import card_digits, mask_card
 from cardmart.functions.dates import parse_date, parse_free_form_date, read_date
 from cardmart.functions.flags import parse_flag
 from cardmart.functions.numbers import parse_number
-from cardmart.functions.sql import derive, map_literal
+from cardmart.functions.sql import derive, look_up
 from cardmart.functions.text import is_missing, match_key, proper_name, tidy
 from cardmart.rules import DEFAULT_RULES, Rules
 from cardmart.schema import DATE_COLUMNS, FEED_COLUMNS, NAME_COLUMNS, NUMBER_COLUMNS
@@ -26,14 +26,14 @@ def add_match_keys(rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     return derive(rows, **{key: match_key(column) for key, column in keys.items()})
 
 
-def _fix_names(rows: DataFrame, rules: Rules, columns: Sequence[str]) -> DataFrame:
-    fixes = map_literal(dict(rules.name_fixes))
-    return derive(rows, **{column: f"coalesce({fixes}[{column}], {column})" for column in columns})
+def name_fixes(rules: Rules = DEFAULT_RULES, columns: Sequence[str] = NAME_COLUMNS) -> dict[str, str]:
+    """For each title-cased name column, the expression that corrects the names that the rules list."""
+    return {column: f"coalesce({look_up(column, rules.name_fixes)}, {column})" for column in columns}
 
 
 def normalize_names(rows: DataFrame, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
     """Tidy names, and repair the capitalisation of those typed wholly in upper or lower case."""
-    return _fix_names(derive(rows, **{column: proper_name(column) for column in columns}), rules, columns)
+    return derive(derive(rows, **{column: proper_name(column) for column in columns}), **name_fixes(rules, columns))
 
 
 def normalize_dates(rows: DataFrame, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
@@ -59,25 +59,21 @@ def normalize_amounts(rows: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS)
     return derive(rows, **{column: parse_number(column) for column in columns})
 
 
-def parse_values(rows: DataFrame, rules: Rules = DEFAULT_RULES, /, **extra: str) -> DataFrame:
-    """Read the names, dates, numbers, flag and card number of raw records in one projection.
+def parsers(columns: Collection[str], rules: Rules = DEFAULT_RULES) -> dict[str, str]:
+    """The expressions that read the names, dates, numbers, flag and card number of raw records.
 
-    Date and number columns that the rows lack are skipped. ``extra`` names further expressions to
-    evaluate on the raw values. Despite its name, ``numero_enmascarado`` gets all of the card's
-    digits: different cards can share their last four.
+    Dates and numbers that are not among ``columns`` are left out, and names still await their
+    ``name_fixes``. Despite its name, ``numero_enmascarado`` gets all of the card's digits, because
+    different cards can share their last four.
     """
-    present = set(rows.columns)
-    parsed = derive(
-        rows,
+    return {
         **{column: proper_name(column) for column in NAME_COLUMNS},
-        **{column: read_date(column, rules) for column in DATE_COLUMNS if column in present},
-        **{column: parse_number(column) for column in NUMBER_COLUMNS if column in present},
-        es_fraude=parse_flag("es_fraude"),
-        numero_enmascarado=card_digits("numero_tarjeta"),
-        comercio_key=match_key("nombre_comercio"),
-        **extra,
-    )
-    return _fix_names(parsed, rules, NAME_COLUMNS)
+        **{column: read_date(column, rules) for column in DATE_COLUMNS if column in columns},
+        **{column: parse_number(column) for column in NUMBER_COLUMNS if column in columns},
+        "es_fraude": parse_flag("es_fraude"),
+        "numero_enmascarado": card_digits("numero_tarjeta"),
+        "comercio_key": match_key("nombre_comercio"),
+    }
 
 
 def mask_card_numbers(rows: DataFrame) -> DataFrame:

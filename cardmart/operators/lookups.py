@@ -1,8 +1,8 @@
 """Map the feed's labels to their configured spellings and to catalog ids.
 
 Synonyms and catalogs are kept by hand and are usually tiny, so after a check of their size they
-become constant maps and the lookups add no join to the plan. A table that is too large for that is
-joined instead, and Spark broadcasts or shuffles it as its size calls for.
+become constant maps and the lookups add no join to the plan. If they are too large for that they
+are joined instead, and Spark broadcasts or shuffles each as its size calls for.
 """
 
 from __future__ import annotations
@@ -14,15 +14,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.functions.sql import derive, literals, map_literal, named
+from cardmart.functions.sql import derive, literals, look_up, named, project
 from cardmart.functions.text import match_key, tidy
 from cardmart.operators.summaries import join_summary
 from cardmart.schema import CITIES, LABEL_CATALOGS, LABEL_COLUMNS, PROVINCES, QUARTERS, Catalog
 from cardmart.sources.catalogs import Catalogs
 
-# Constant maps are searched entry by entry, so beyond a few hundred a hash join is faster.
-MAX_MAP_ENTRIES = 512
-MAX_FETCHED_ENTRIES = 20_000
+MAX_CONSTANT_ENTRIES = 10_000
 
 # Match keys hold no tabs, so a tab can join two of them or stand for "matches nothing".
 _TAB = r"'\t'"
@@ -79,24 +77,16 @@ class Lookups:
         self.columns = [column for column in columns if column in LABEL_COLUMNS]
         self._catalogs = [catalog for catalog in LABEL_CATALOGS if catalog.feed_column in self.columns]
         self._entries = _entries(catalogs, self.columns, [*self._catalogs, QUARTERS] if with_ids else [])
-        fetched = self._entries.coalesce(1).take(MAX_FETCHED_ENTRIES + 1)
-        self._fetched_all = len(fetched) <= MAX_FETCHED_ENTRIES
+        fetched = self._entries.orderBy("id", "text").take(MAX_CONSTANT_ENTRIES + 1)
+        self._is_constant = len(fetched) <= MAX_CONSTANT_ENTRIES
         self._maps: dict[tuple[str, str], dict] = defaultdict(dict)
         for column, kind, key, text, catalog_id in fetched:
-            known, value = self._maps[column, kind], catalog_id if kind == _ID else text
-            known[key] = max(value, known.get(key, value))
-
-    def _constant(self, column: str, kind: str) -> str | None:
-        entries = self._maps[column, kind]
-        if not self._fetched_all or len(entries) > MAX_MAP_ENTRIES:
-            return None
-        return map_literal(entries, "bigint" if kind == _ID else "string")
+            self._maps[column, kind][key] = catalog_id if kind == _ID else text
 
     def _look_up(self, rows: DataFrame, column: str, kind: str, key: str) -> tuple[DataFrame, str]:
         """The rows, joined to the lookup if need be, and the expression for the value found."""
-        constant = self._constant(column, kind)
-        if constant:
-            return rows, f"{constant}[{key}]"
+        if self._is_constant:
+            return rows, look_up(key, self._maps[column, kind], "bigint" if kind == _ID else "string")
         found = f"_{kind}_of_{column}"
         table = (
             self._entries.where(f"columna = '{column}' AND kind = '{kind}'")
@@ -110,23 +100,24 @@ class Lookups:
 
         Most labels are spelled as they are listed, and their keys are known without computing them.
         """
-        keys = {}
-        for column in self.columns:
-            known = self._constant(column, _SPELLING)
-            computed = match_key(column)
-            keys[key_column(column)] = f"coalesce({known}[{column}], {computed})" if known else computed
-        return keys
+        return {
+            key_column(column): f"coalesce({look_up(column, self._maps[column, _SPELLING])}, {match_key(column)})"
+            for column in self.columns
+        }
 
-    def canonicalize(self, rows: DataFrame) -> DataFrame:
-        """Replace each label by its configured spelling; one without a synonym is only tidied."""
+    def labels(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """The rows, and for each label column the expression over them of its configured spelling.
+
+        A label without a synonym is only tidied.
+        """
         labels = {}
         for column in self.columns:
             rows, synonym = self._look_up(rows, column, _SYNONYM, key_column(column))
             labels[column] = f"coalesce({synonym}, {tidy(column)})"
-        return derive(rows, **labels)
+        return rows, labels
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """Add the catalog id of each label, and the quarter of the parsed ``fecha_transaccion``.
+    def ids(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """The rows, and the expressions over them of each catalog id and of the date's quarter.
 
         A city matches only within its province. No match gives null and several give the greatest
         id, so rows are never multiplied.
@@ -144,17 +135,18 @@ class Lookups:
             keys[QUARTERS] = f"cast({ids[_QUARTER]} AS string)"
         for catalog, key in keys.items():
             rows, ids[catalog.id] = self._look_up(rows, catalog.feed_column or _QUARTER, _ID, key)
-        return derive(rows, **ids)
+        return rows, ids
 
 
 def canonicalize_categories(rows: DataFrame, catalogs: Catalogs) -> DataFrame:
     """Map spelling variants and abbreviations in the raw label columns to their configured labels."""
     lookups = Lookups(catalogs, rows.columns, with_ids=False)
-    return lookups.canonicalize(derive(rows, **lookups.key_expressions())).select(*rows.columns)
+    keyed, labels = lookups.labels(derive(rows, **lookups.key_expressions()))
+    return project(keyed, rows.columns, **labels)
 
 
 def resolve_catalog_keys(rows: DataFrame, catalogs: Catalogs) -> DataFrame:
     """Add catalog ids to rows with raw labels and, if they have a date, a parsed one."""
     lookups = Lookups(catalogs, rows.columns)
-    keys = lookups.key_expressions()
-    return lookups.resolve(derive(rows, **keys)).drop(*keys)
+    keyed, ids = lookups.ids(derive(rows, **lookups.key_expressions()))
+    return project(keyed, rows.columns, **ids)

@@ -54,22 +54,26 @@ def imputations(rules: Rules = DEFAULT_RULES) -> dict[str, str]:
     }
 
 
-def derive_measures(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Complete rows whose numbers are parsed, and add ``monto_total`` and ``pago_minimo``.
+def measures(rules: Rules = DEFAULT_RULES) -> dict[str, str]:
+    """Each completed measure as an expression over the parsed numbers.
 
     Missing interest, discount, cash back and opening balance are 0, and missing instalments 1.
     Only nulls are filled: a supplied value stays even if it disagrees with the rest of its row.
     """
     filled = {column: f"coalesce({column}, {formula})" for column, formula in imputations(rules).items()}
     due = f"greatest({rules.minimum_payment_floor}BD, {filled['saldo_posterior']} * {rules.minimum_payment_rate}BD)"
-    return derive(
-        rows,
+    return {
         **{column: f"coalesce({column}, 0)" for column in _ZERO_BY_DEFAULT},
         **{column: _exact(value) for column, value in filled.items()},
-        cuotas="bround(coalesce(cuotas, 1))",
-        monto_total=_exact(f"bround({_charge(rules)}, 2)"),
-        pago_minimo=_exact(f"bround({due}, 2)"),
-    )
+        "cuotas": "bround(coalesce(cuotas, 1))",
+        "monto_total": _exact(f"bround({_charge(rules)}, 2)"),
+        "pago_minimo": _exact(f"bround({due}, 2)"),
+    }
+
+
+def derive_measures(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Complete rows whose numbers are parsed, and add ``monto_total`` and ``pago_minimo``."""
+    return derive(rows, **measures(rules))
 
 
 def narrowed(column: str) -> str:

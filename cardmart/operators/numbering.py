@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cardmart.functions.sql import derive, named
+from cardmart.functions.sql import constant, derive, named
 from cardmart.scratch import materialize
 
 
@@ -26,5 +25,5 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     for part, first, size in parts:
         shifts[part] = start - first
         start += size
-    number = f"_place + from_json('{json.dumps(shifts)}', 'array<bigint>')[_part]"
+    number = f"_place + {constant(shifts, 'array<bigint>')}[_part]"
     return derive(placed, **{name: number}).drop("_part", "_place")

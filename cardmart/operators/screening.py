@@ -6,15 +6,15 @@ all come from one pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cardmart.functions.sql import derive, named
+from cardmart.functions.sql import derive, named, project
 from cardmart.functions.text import is_missing
-from cardmart.operators.cleaning import mask_card_numbers, parse_values
+from cardmart.operators.cleaning import mask_card_numbers, name_fixes, parsers
 from cardmart.operators.lookups import Lookups, key_column
-from cardmart.operators.measures import ALWAYS_COMPUTED, MEASURE_INPUTS, derive_measures, narrowed
+from cardmart.operators.measures import ALWAYS_COMPUTED, MEASURE_INPUTS, measures, narrowed
 from cardmart.operators.numbering import number_rows
 from cardmart.rules import DEFAULT_RULES, Rules
 from cardmart.schema import FEED_COLUMNS, OPTIONAL_CATALOGS, REQUIRED_CATALOGS, TRANSACTION
@@ -51,9 +51,12 @@ _ESSENTIALS = (
     *map(key_column, ("categoria_comercio", "departamento", "ciudad")),
     narrowed("monto_transaccion"),
 )
-_LACKS_ESSENTIAL = " OR ".join(["_no_customer", *(f"{value} IS NULL" for value in _ESSENTIALS)])
-_LACKS_KEY = " ".join(f"WHEN {catalog.id} IS NULL THEN '{UNRESOLVED}{catalog.id}'" for catalog in REQUIRED_CATALOGS)
-_REASON = f"CASE WHEN {_LACKS_ESSENTIAL} THEN '{INCOMPLETE}' {_LACKS_KEY} END"
+
+
+def _reason(ids: Mapping[str, str]) -> str:
+    lacks_essential = " OR ".join(["_no_customer", *(f"{value} IS NULL" for value in _ESSENTIALS)])
+    lacks_key = (f"WHEN {ids[catalog.id]} IS NULL THEN '{UNRESOLVED}{catalog.id}'" for catalog in REQUIRED_CATALOGS)
+    return f"CASE WHEN {lacks_essential} THEN '{INCOMPLETE}' {' '.join(lacks_key)} END"
 
 
 def unneeded_columns(wanted: Iterable[str]) -> list[str]:
@@ -77,14 +80,19 @@ def screen(feed: DataFrame, lookups: Lookups, rules: Rules = DEFAULT_RULES) -> D
     Columns that ``unneeded_columns`` names may be absent, and further columns pass through.
     Numbers are still exact here; ``accepted`` gives them their stored types. Works on streams.
     """
-    rows = parse_values(feed, rules, _no_customer=is_missing("nombre_cliente"), **lookups.key_expressions())
-    if set(MEASURE_INPUTS) <= set(feed.columns):
-        rows = derive_measures(rows, rules)
-    rows = derive(lookups.resolve(lookups.canonicalize(rows)), motivo_rechazo=_REASON)
-    if "registro" in feed.columns:
-        rows = derive(rows, registro=f"if({IS_REJECTED}, registro, NULL)")
-    kept = {*feed.columns, *TRANSACTION, "trimestre_numero", "motivo_rechazo"} - {"numero_tarjeta"}
-    return rows.drop(*(column for column in rows.columns if column not in kept))
+    columns = feed.columns
+    parsed = parsers(columns, rules)
+    rows = derive(feed, **parsed, **lookups.key_expressions(), _no_customer=is_missing("nombre_cliente"))
+
+    # Every further projection would copy some forty columns again, so all the rest is one.
+    rows, labels = lookups.labels(rows)
+    rows, ids = lookups.ids(rows)
+    completed = {**name_fixes(rules), **labels, **ids, "motivo_rechazo": _reason(ids)}
+    if set(MEASURE_INPUTS) <= set(columns):
+        completed |= measures(rules)
+    if "registro" in columns:
+        completed["registro"] = f"if({_reason(ids)} IS NULL, NULL, registro)"
+    return project(rows, [column for column in (*columns, *parsed) if column != "numero_tarjeta"], **completed)
 
 
 def in_stored_types(screened: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ def build_warehouse(
     *,
     export_only: bool = False,
     reset: bool = False,
+    multiline: bool = True,
 ) -> dict[str, int]:
     """Create the tables, load the catalogs, export the modelled feed and load it.
 
@@ -38,6 +39,7 @@ def build_warehouse(
         rules: The business rules.
         export_only: Stop after the exports, leaving dimensions and fact as they are.
         reset: Empty existing tables first.
+        multiline: Whether cells of a CSV feed may hold line breaks.
 
     Raises:
         MissingInputError: Before anything is written, naming every input that does not exist.
@@ -49,11 +51,12 @@ def build_warehouse(
         raise MissingInputError(f"These inputs do not exist: {', '.join(missing)}")
 
     with scratch.scope(spark):
-        feed = read_feed(spark, feed_path)
+        feed = read_feed(spark, feed_path, multiline=multiline)
         catalogs = Catalogs.from_folder(spark, catalog_folder)
         warehouse.create(reset=reset)
         load_catalogs(catalogs, warehouse)
-        model = model_feed(Inputs(feed, catalogs.stored_in(warehouse.read), rules))
+        warehouse.write_synonyms(catalogs.synonyms)
+        model = model_feed(Inputs(feed, warehouse.catalogs(), rules))
         export_model(model, export_folder)
         if not export_only:
             replace_tables(model, warehouse)

@@ -6,9 +6,9 @@ SELECT *,
     coalesce(cashback, 0) AS cash_back,
     coalesce(saldo_anterior, 0) AS opening,
     coalesce(monto_transaccion, 0) + interest - discount AS net,
-    round_even(net * 0.19, 2) AS expected_tax,
+    round_even(net * 0.19, 2)::DECIMAL(26,6) AS expected_tax,
     coalesce(impuesto, expected_tax) AS tax,
-    round_even(opening + net + tax - cash_back, 2) AS expected_closing,
+    round_even(opening + net + tax - cash_back, 2)::DECIMAL(26,6) AS expected_closing,
     coalesce(saldo_posterior, expected_closing) AS closing,
-    floor(coalesce(monto_transaccion, 0) * 0.001) AS expected_points
+    floor(coalesce(monto_transaccion, 0) * 0.001)::DECIMAL(26,6) AS expected_points
 FROM normalize_amounts

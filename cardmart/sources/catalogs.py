@@ -71,9 +71,9 @@ def read_catalog(spark: SparkSession, folder: str, catalog: Catalog) -> DataFram
     return read(spark, path, catalog).dropna("all")
 
 
-def read_synonyms(spark: SparkSession, folder: str | None) -> DataFrame:
+def read_synonyms(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's synonym table, or the built-in synonyms if there is none."""
-    path = files.find_table(spark, folder, SYNONYM_TABLE) if folder else None
+    path = files.find_table(spark, folder, SYNONYM_TABLE)
     if path is None:
         records = [
             {"columna": column, "variante": variant, "etiqueta": label}

@@ -15,10 +15,13 @@ def read_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataF
     Files whose headers differ fail the job instead of being read by position. With ``multiline``
     off, quoted line breaks are not understood, but a large file is split over many tasks.
     """
-    rows = spark.read.csv(path, multiLine=multiline, enforceSchema=False, **_DIALECT)
+    rows = spark.read.csv(path, multiLine=multiline, **_DIALECT)
     if not rows.columns:
         raise LayoutError(f"{path} has no header.")
-    return rows
+    # Spark's header check refuses unnamed columns, and a single file has nothing to be checked against.
+    if len(rows.inputFiles()) == 1:
+        return rows
+    return spark.read.csv(path, rows.schema, multiLine=multiline, enforceSchema=False, **_DIALECT)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -68,11 +68,9 @@ def scan_uploads(uploads: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
         "id_archivo", "places", f"posexplode(regexp_extract_all(contenido, {_RECORD})) AS (position, record)"
     )
     spread = records.where("position > 0").repartition("id_archivo", "position")
-    fields = spread.selectExpr("*", "position + 1L AS fila_origen", f"{_fields('record')} AS fields")
-    cells = f"transform(transform(places, place -> get(fields, place)), cell -> {without_markers('cell')}) AS cells"
-    return fields.selectExpr("*", cells).selectExpr(
+    return spread.selectExpr("*", f"{_fields('record')} AS fields").selectExpr(
         "id_archivo",
-        "fila_origen",
-        *(f"cells[{index}] AS {column}" for index, column in enumerate(columns)),
+        "position + 1L AS fila_origen",
+        *(f"{without_markers(f'get(fields, places[{index}])')} AS {column}" for index, column in enumerate(columns)),
         *(f"places[{columns.index(column)}] >= 0 AS has_{column}" for column in optional),
     )

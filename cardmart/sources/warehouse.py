@@ -19,6 +19,7 @@ from cardmart.errors import MissingInputError
 from cardmart.functions.sql import constant_table, literal
 from cardmart.schema import DERIVED_TABLES, LOADS, QUARANTINE, WAREHOUSE_TABLES, Catalog, Table, ddl
 from cardmart.session import side_by_side
+from cardmart.sources.catalogs import SYNONYM_TABLE, Catalogs, read_synonyms
 
 LOAD_NUMBER = "load_number"
 
@@ -86,6 +87,10 @@ class Warehouse:
         stored = {table: self.read(table) for table in tables}
         return {table: rows if isinstance(table, Catalog) else rows.where(finished) for table, rows in stored.items()}
 
+    def catalogs(self) -> Catalogs:
+        """The stored catalogs and synonyms."""
+        return Catalogs(self.read, lambda: read_synonyms(self.spark, self.location))
+
     def progress(self, load_id: str = "") -> Progress:
         """Sum up the finished loads, and look for one with the given id."""
         if not files.exists(self.spark, self.path(LOADS)):
@@ -102,6 +107,10 @@ class Warehouse:
         """Replace a catalog's rows, or add to them."""
         rows.selectExpr(*catalog.columns).write.parquet(self.path(catalog), mode="append" if append else "overwrite")
 
+    def write_synonyms(self, synonyms: DataFrame) -> None:
+        """Keep the synonyms beside the catalogs, so that later loads need only the warehouse."""
+        synonyms.write.parquet(f"{self.location}/{SYNONYM_TABLE}.parquet", mode="overwrite")
+
     def write_load(self, table: Table, rows: DataFrame, load_number: int) -> None:
         """Store one load's rows, over whatever an unfinished attempt left. Other loads are untouched."""
         folder = f"{self.path(table)}/{LOAD_NUMBER}={load_number}"

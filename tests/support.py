@@ -8,7 +8,10 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from cardmart.functions.sql import constant_table
+from cardmart.queries import portable_sql
 
 
 def data_folder(scale: str) -> str:
@@ -24,6 +27,46 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_result(folder: str, name: str) -> duckdb.DuckDBPyRelation:
+    """What the SQL statement of that name gives on a data folder."""
+    return duckdb_over(folder).sql(portable_sql.statements()[name])
+
+
+def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small table from tuples of JSON values and a schema of plain types."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    return constant_table(spark, [dict(zip(names, row)) for row in rows], schema)
+
+
+def evaluate(spark: SparkSession, expression: str, texts: Iterable[str | None]) -> dict:
+    """The value of an expression over the column ``text``, for each of some texts."""
+    return dict(table_of(spark, ([text] for text in texts), "text string").selectExpr("text", expression).collect())
+
+
+def edit_distance(one: str, other: str) -> int:
+    """The Levenshtein distance, by the textbook method."""
+    row = list(range(len(other) + 1))
+    for at, letter in enumerate(one, 1):
+        above, row = row, [at]
+        for place, rival in enumerate(other):
+            row.append(min(row[place] + 1, above[place + 1] + 1, above[place] + (letter != rival)))
+    return row[-1]
+
+
+def groups_of(nodes: Iterable, edges: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of a small graph."""
+    group = {node: frozenset([node]) for node in nodes}
+    for one, other in edges:
+        merged = group[one] | group[other]
+        group.update(dict.fromkeys(merged, merged))
+    return set(group.values())
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan, as finally run if the rows have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
 
