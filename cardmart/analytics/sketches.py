@@ -13,8 +13,8 @@ from cardmart.functions.sql import derive, named
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
 
-# How many tasks' summaries one task merges before the final merge.
-_MERGE_FAN_IN = 512
+# Merchants are shared out among this many sketches, so that no one task merges them all.
+_SHARDS = 16
 
 
 def quarterly_card_sketches(transactions: DataFrame) -> DataFrame:
@@ -63,14 +63,10 @@ def heavy_fraud_merchants(transactions: DataFrame, share: float = 0.005, error:
     tracked = math.ceil(8 / error)
     threshold = share - error / 2
     merchant = "concat(id_categoria_comercio, ':', comercio_key)"
-    partial = (
-        derive(transactions.where(IS_FRAUD), merger=f"spark_partition_id() div {_MERGE_FAN_IN}")
-        .groupBy("merger")
-        .agg(*named(frauds="count(*)", sketch=f"approx_top_k_accumulate({merchant}, {tracked})"))
-    )
-    merged = partial.select(*named(total_frauds="sum(frauds)", sketch=f"approx_top_k_combine(sketch, {tracked})"))
-    estimates = f"approx_top_k_estimate(sketch, {math.ceil(1 / (share - error))})"
-    candidates = merged.where("total_frauds > 0").selectExpr("total_frauds", f"inline({estimates})")
+    frauds = derive(transactions.where(IS_FRAUD), shard=f"pmod(xxhash64(comercio_key), {_SHARDS})")
+    heaviest = f"approx_top_k({merchant}, {math.ceil(1 / (share - error))}, {tracked})"
+    shards = frauds.groupBy("shard").agg(*named(frauds="count(*)", heaviest=heaviest))
+    candidates = derive(shards, total_frauds="sum(frauds) OVER ()").selectExpr("total_frauds", "inline(heaviest)")
     return candidates.where(f"count >= {threshold} * total_frauds").selectExpr(
         "substr(item, instr(item, ':') + 1) AS comercio_key",
         "bigint(substring_index(item, ':', 1)) AS id_categoria_comercio",
