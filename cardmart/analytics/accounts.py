@@ -14,7 +14,7 @@ from cardmart.functions.sql import derive, named
 from cardmart.functions.text import fold
 from cardmart.operators.sequences import running
 from cardmart.operators.summaries import join_summary
-from cardmart.schema import MERCHANT
+from cardmart.schema import APPROVED, MERCHANT
 from cardmart.scratch import materialize
 
 _BY_DAY = "PARTITION BY card ORDER BY unix_date(tx_date)"
@@ -161,3 +161,17 @@ def customer_history(transactions: DataFrame) -> DataFrame:
             tx_count="row - opening.row",
         ),
     )
+
+
+def card_misuse(transactions: DataFrame) -> DataFrame:
+    """Approved purchases that the card's own terms should have stopped, one row per ``breach``.
+
+    They are dated before the card's issue or after its expiry, or leave its balance above its limit.
+    """
+    breaches = """array_compact(array(
+        if(tx_date < fecha_emision, 'before_issue', NULL),
+        if(tx_date > fecha_vencimiento, 'after_expiry', NULL),
+        if(saldo_posterior > limite_credito, 'over_limit', NULL)
+    ))"""
+    approved = by_card(transactions).where(f"estado_transaccion = '{APPROVED}' AND amount > 0")
+    return approved.selectExpr("id_registro", f"explode({breaches}) AS breach", "card", "tx_date", "amount", "es_fraude")

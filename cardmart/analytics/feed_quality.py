@@ -16,6 +16,7 @@ from cardmart.functions.numbers import lenient_number, parse_number
 from cardmart.functions.sql import constant_table, derive, literals, named
 from cardmart.functions.text import match_key, or_unknown, tidy
 from cardmart.inputs import Inputs
+from cardmart.operators.cleaning import normalize_dates
 from cardmart.operators.measures import narrowed
 from cardmart.operators.screening import IS_ACCEPTED
 from cardmart.operators.similarity import nearest_entries
@@ -91,3 +92,23 @@ def reconcile_with_warehouse(inputs: Inputs) -> DataFrame:
             amount_mismatches="count_if(kept AND abs(reported_amount - amount) >= 0.01)",
         )
     )
+
+
+def delivery_delays(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each month, how many days its records took to arrive, and how many came after it had ended.
+
+    This tells how long to wait before a month's figures are published. Records without a readable
+    date are left out. The percentiles are exact; they are taken over counts per number of days.
+    """
+    dated = normalize_dates(feed, rules, ["fecha_transaccion"]).groupBy("fecha_transaccion", "fecha_lote")
+    counts = dated.agg(*named(records="count(fecha_transaccion)")).where("records > 0")
+    delay = "datediff(fecha_lote, fecha_transaccion)"
+    return counts.groupBy(*named(month=month_label("fecha_transaccion"))).agg(
+        *named(
+            record_count="sum(records)",
+            median_days=f"percentile({delay}, 0.5, records)",
+            p99_days=f"percentile({delay}, 0.99, records)",
+            max_days=f"max({delay})",
+            after_month_end="sum(if(fecha_lote > last_day(fecha_transaccion), records, 0))",
+        )
+    )

@@ -11,6 +11,9 @@ from cardmart.functions.aggregates import IS_FRAUD, fraud_amount, percent, ratio
 from cardmart.functions.sql import derive, named
 from cardmart.operators.summaries import top, with_grand_total
 
+# The label columns that the KPIs group by.
+LABELS = ("ciudad", "categoria_tarjeta", "nombre_comercio")
+
 _TICKET = ratio("fraud_amount", "fraud_count")
 
 

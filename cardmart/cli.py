@@ -19,11 +19,11 @@ from cardmart.operators.dimensions import flatten
 from cardmart.operators.integrity import require_valid_keys
 from cardmart.plans.build import build_warehouse
 from cardmart.plans.catalogs import load_catalogs
-from cardmart.plans.database import load_database
+from cardmart.plans.database import append_to_database, load_database
 from cardmart.plans.exports import export_feed
 from cardmart.plans.loads import full_refresh, incremental_load
 from cardmart.plans.quarantine import adopt_rejected_categories, replay_rejects
-from cardmart.plans.reports import write_kpi_tables, write_report
+from cardmart.plans.reports import write_kpi_tables
 from cardmart.plans.uploads import process_uploads
 from cardmart.queries.index import all_queries
 from cardmart.rules import DEFAULT_RULES, Rules
@@ -37,6 +37,7 @@ from cardmart.sources.warehouse import Warehouse
 from cardmart.streaming import alerts, monitors, resends
 from cardmart.streaming.deliveries import drain, read_deliveries
 from cardmart.streaming.warehouse import load_continuously
+from cardmart.sources.parquet import write_table
 
 log = logging.getLogger("cardmart")
 
@@ -55,7 +56,7 @@ _PATHS = {
     "catalogs": "the folder with the seven dim_ catalogs and, optionally, sinonimos (Parquet or CSV)",
     "warehouse": "the warehouse's folder",
     "output": "the folder to write results into",
-    "uploads": "the Parquet table of uploaded files",
+    "uploads": "the Parquet table of uploaded files, or a folder of CSV files",
     "deliveries": "the folder in which Parquet deliveries land",
     "data": "the folder with transacciones, archivos_csv, the catalogs and sinonimos",
 }
@@ -109,10 +110,14 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_database(spark: SparkSession, args: Namespace) -> None:
-    """Load catalogs, dimensions and fact into a relational database."""
+    """Replace a relational database's catalogs, dimensions and fact, or add one delivery to it."""
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     database = Database(spark, args.url, {name: value for name, value in login.items() if value is not None})
-    load_database(_inputs(spark, args, Catalogs.from_folder(spark, args.catalogs)), database)
+    inputs = _inputs(spark, args, Catalogs.from_folder(spark, args.catalogs))
+    if args.load_id:
+        append_to_database(inputs, database, args.load_id, args.output)
+    else:
+        load_database(inputs, database, args.output)
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -140,7 +145,7 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
     """Write the executive reports, from the raw feed or from the warehouse."""
     rows = _report_rows(spark, args, trim_flag=True)
     for name in args.only or REPORTS:
-        write_report(REPORTS[name](rows), args.output, name)
+        write_table(REPORTS[name](rows), args.output, name)
 
 
 def _kpis(spark: SparkSession, args: Namespace) -> None:
@@ -163,7 +168,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
     result = all_queries()[args.name](spark, args.data)
     if args.output:
-        write_report(result, args.output, args.name)
+        write_table(result, args.output, args.name)
     else:
         result.show()
 
@@ -202,7 +207,8 @@ def _parser() -> ArgumentParser:
     export.add_argument("--unmasked", action="store_true", help="write the card dimension's numbers in full")
     command(_refresh, "feed", "warehouse")
     command(_load, "feed", "warehouse").add_argument("--load-id", required=True, help="the delivery's unique name")
-    database = command(_load_database, "feed", "catalogs")
+    database = command(_load_database, "feed", "catalogs", "output")
+    database.add_argument("--load-id", help="add the feed as a delivery of this name instead of replacing the tables")
     database.add_argument("--url", required=True, help="the JDBC address")
     database.add_argument("--user", help=f"the user, whose password is taken from {PASSWORD_VARIABLE}")
     command(_check, "warehouse", has_rules=False)

@@ -18,12 +18,21 @@ def _simple_graph(edges: DataFrame, a: str, b: str) -> DataFrame:
     return materialize(ends.distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a pseudo-random order."""
-    offers = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader"
-    )
-    return materialize(offers.groupBy("node").agg(*named(leader=f"min_by(leader, xxhash64({seed}, leader))")))
+def _precedence(node: str, pass_number: int) -> str:
+    """The order of the nodes in a pass.
+
+    Each order is used twice running, which collapses any star. The first is that of the ids, which
+    suits edges that point to a least id; the later ones are pseudo-random.
+    """
+    seed = pass_number // 2
+    return f"xxhash64({seed}, {node})" if seed else node
+
+
+def _leaders(edges: DataFrame, pass_number: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours comes first."""
+    a, b, leader = (_precedence(node, pass_number) for node in ("a", "b", "leader"))
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"if({a} < {b}, a, b) AS leader")
+    return materialize(offers.groupBy("node").agg(*named(leader=f"min_by(leader, {leader})")))
 
 
 def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -37,7 +46,7 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     passes = []
     edges = _simple_graph(edges, "a", "b")
     while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(passes))
+        leaders = _leaders(edges, len(passes))
         passes.append(leaders)
         merged = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
         edges = _simple_graph(merged, "leader_a", "leader_b")

@@ -81,5 +81,7 @@ def from_raw_feed(feed: DataFrame, rules: Rules = DEFAULT_RULES, *, trim_flag: b
 
 def from_warehouse(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Report rows from the flattened warehouse or from accepted transactions."""
-    labels = {column: or_unknown(column) for column in REPORT_LABELS}
-    return add_periods(derive(transactions, **labels, comision=_default_commission(rules)))
+    columns = {column: or_unknown(column) for column in REPORT_LABELS if column in transactions.columns}
+    if "monto_total" in transactions.columns:
+        columns["comision"] = _default_commission(rules)
+    return add_periods(derive(transactions, **columns))

@@ -10,16 +10,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cardmart.errors import NoAcceptedRowsError
+from cardmart.functions.sql import constant_table
 from cardmart.inputs import Inputs
 from cardmart.operators import screening
 from cardmart.operators.dimensions import build_fact, find_members
 from cardmart.operators.integrity import require_valid_keys
-from cardmart.schema import DIMENSIONS, FACT, TRANSACTION, Dimension, Table
+from cardmart.schema import DIMENSIONS, FACT, LOADS, TRANSACTION, Dimension, Table, ddl
 from cardmart.scratch import materialize
 from cardmart.session import side_by_side
 
 log = logging.getLogger(__name__)
 
+FULL_REFRESH = "full-refresh"
+
 
 @dataclass(frozen=True)
 class Model:
@@ -42,6 +45,15 @@ class Model:
         """The five dimensions and then the fact."""
         return {**self.members, FACT: self.fact}
 
+    @property
+    def new_members(self) -> dict[Table, DataFrame]:
+        """For each dimension, the members that are not stored yet."""
+        return {dimension: members.where("is_new") for dimension, members in self.members.items()}
+
+    def load_record(self, load_id: str) -> DataFrame:
+        """The row that marks the load of this model as finished, with its quality counters."""
+        return constant_table(self.fact.sparkSession, [{"load_id": load_id, **self.counters}], ddl(LOADS.columns))
+
 
 def model_feed(inputs: Inputs, stored: Mapping[Table, DataFrame] | None = None, first_fact_id: int = 1) -> Model:
     """Clean the feed once, find its members and number its facts. No target is touched.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from cardmart.analytics.executive import fraud_summary
 from cardmart.analytics.kpis import KPI_TABLES
 from cardmart.session import side_by_side
+from cardmart.sources.parquet import write_table
 
 _SIZE_COLUMNS = {
     "cities": "city_rows",
@@ -19,13 +20,6 @@ _SIZE_COLUMNS = {
 }
 
 
-def write_report(report: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store a report as the Parquet table ``name``, replacing an earlier one, and return that table."""
-    path = f"{folder}/{name}"
-    report.write.parquet(path, mode="overwrite")
-    return report.sparkSession.read.schema(report.schema).parquet(path)
-
-
 def write_kpi_tables(rows: DataFrame, folder: str) -> DataFrame:
     """Store the five KPI tables and the headline figures of some report rows.
 
@@ -34,7 +28,7 @@ def write_kpi_tables(rows: DataFrame, folder: str) -> DataFrame:
     builders = {"headline": fraud_summary, **KPI_TABLES}
 
     def write(name: str) -> DataFrame:
-        return write_report(builders[name](rows), folder, f"kpi_{name}")
+        return write_table(builders[name](rows), folder, f"kpi_{name}")
 
     stored = dict(zip(builders, side_by_side(rows.sparkSession, (partial(write, name) for name in builders))))
     sizes = {column: stored[name].selectExpr("count(*)").scalar() for name, column in _SIZE_COLUMNS.items()}

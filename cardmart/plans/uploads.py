@@ -14,6 +14,7 @@ from cardmart.rules import DEFAULT_RULES, Rules
 from cardmart.schema import POSITION_COLUMNS, TRANSACTION
 from cardmart.session import side_by_side
 from cardmart.sources.catalogs import Catalogs
+from cardmart.sources.parquet import write_table
 from cardmart.sources.uploads import check_headers, scan_uploads
 
 _FILE_FIGURES = (
@@ -54,5 +55,4 @@ def process_uploads(uploads: DataFrame, catalogs: Catalogs, folder: str, rules:
                 "id_archivo", f"{_STATUS} AS status", *(f"coalesce({name}, 0) AS {name}" for name in _FILE_FIGURES)
             ),
         }
-        side_by_side(spark, (partial(rows.write.parquet, f"{folder}/{name}", "overwrite") for name, rows in tables.items()))
-    return spark.read.schema(tables["outcomes"].schema).parquet(f"{folder}/outcomes")
+        return side_by_side(spark, (partial(write_table, rows, folder, name) for name, rows in tables.items()))[-1]

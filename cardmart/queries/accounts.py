@@ -43,3 +43,9 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated versions of each person's income and credit score."""
     needed = ("nombre_cliente", "fecha_nacimiento", "ingresos_mensuales", "score_crediticio")
     return accounts.customer_history(Inputs.from_folder(spark, data_dir).transactions(*needed))
+
+
+def card_misuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases approved before their card's issue, after its expiry or beyond its limit."""
+    needed = ("estado_transaccion", "fecha_emision", "fecha_vencimiento", "saldo_posterior", "limite_credito")
+    return accounts.card_misuse(Inputs.from_folder(spark, data_dir).transactions(*needed))

@@ -114,8 +114,8 @@ def etl_load_database(spark: SparkSession, data_dir: str, database: Database | N
     database = database or Database.from_settings(spark)
     load_database(Inputs.from_folder(spark, data_dir), database)
     tables = {table: database.read(table) for table in DERIVED_TABLES}
-    sizes = summarize_tables(tables, row_count="count(*)", max_id=_GREATEST_ID, null_cells="coalesce(sum(null_cells), 0)")
-    return scratch.materialize(sizes)
+    measures = {"row_count": "count(*)", "max_id": _GREATEST_ID, "null_cells": "coalesce(sum(null_cells), 0)"}
+    return scratch.materialize(summarize_tables(tables, **measures))
 
 
 def warehouse_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart import scratch
 from cardmart.inputs import Inputs
 from cardmart.models import anomalies, fraud_score, income, merchant_category, segments
-from cardmart.plans.reports import write_report
 from cardmart.queries.dimensions import dim_customer
+from cardmart.sources.parquet import write_table
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +28,8 @@ def fraud_score_model(spark: SparkSession, data_dir: str, scored_from: date = SC
     folder = scratch.new_folder(spark, "fraud-model")
     model = fraud_score.FraudModel.fit(transactions.where(f"fecha_transaccion < DATE '{scored_from}'"), folder)
     scored = model.score(transactions.where(f"fecha_transaccion >= DATE '{scored_from}'"))
-    scores = write_report(scored.select("id_registro", "es_fraude", "fraud_score"), folder, "scores")
-    quality = write_report(fraud_score.ranking_quality(scores), folder, "quality")
+    scores = write_table(scored.select("id_registro", "es_fraude", "fraud_score"), folder, "scores")
+    quality = write_table(fraud_score.ranking_quality(scores), folder, "quality")
     log.info("Fraud model stored in %s: %s", folder, quality.first().asDict())
     return scores
 

@@ -67,3 +67,8 @@ def unmatched_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_reports_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, why the raw-feed reports and the warehouse show different fraud figures."""
     return feed_quality.reconcile_with_warehouse(Inputs.from_folder(spark, data_dir))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each month's records arrive, and so how long its figures stay provisional."""
+    return feed_quality.delivery_delays(Inputs.from_folder(spark, data_dir).feed)

@@ -8,13 +8,14 @@ from cardmart import scratch
 from cardmart.analytics import executive, kpis
 from cardmart.inputs import Inputs
 from cardmart.operators import lenient
-from cardmart.plans.reports import write_kpi_tables, write_report
+from cardmart.plans.reports import write_kpi_tables
 from cardmart.queries.loads import warehouse_view
+from cardmart.sources.parquet import write_table
 
 
 def _executive_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = lenient.from_raw_feed(Inputs.from_folder(spark, data_dir).feed)
-    return write_report(executive.REPORTS[name](rows), scratch.new_folder(spark, "reports"), name)
+    return write_table(executive.REPORTS[name](rows), scratch.new_folder(spark, "reports"), name)
 
 
 def _kpi_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def report_financial(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_executive_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive reports' breakdowns from the loaded warehouse instead of the raw feed."""
     rows = lenient.from_warehouse(warehouse_view(spark, data_dir))
-    return write_report(executive.breakdowns(rows), scratch.new_folder(spark, "reports"), "breakdowns")
+    return write_table(executive.breakdowns(rows), scratch.new_folder(spark, "reports"), "breakdowns")
 
 
 def kpi_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,13 @@ def kpi_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_kpi_tables(_kpi_rows(spark, data_dir), scratch.new_folder(spark, "kpis"))
 
 
+def validated_kpi_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same KPI run on the accepted transactions, whose figures are the warehouse's."""
+    transactions = Inputs.from_folder(spark, data_dir).transactions(*kpis.LABELS)
+    rows = scratch.materialize(transactions.select(*kpis.LABELS, "fecha_transaccion", "monto_transaccion", "es_fraude"))
+    return write_kpi_tables(lenient.from_warehouse(rows), scratch.new_folder(spark, "kpis"))
+
+
 def kpi_fraud_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw feed: the ten cities that lose most money to fraud."""
     return kpis.top_fraud_cities(_kpi_rows(spark, data_dir))

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart import scratch
 from cardmart.analytics import sketches
 from cardmart.inputs import Inputs
-from cardmart.plans.reports import write_report
+from cardmart.sources.parquet import write_table
 
 
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and defrauded cards per city and quarter, and per city from the stored quarterly sketches."""
     quarterly = sketches.quarterly_card_sketches(Inputs.from_folder(spark, data_dir).transactions())
-    return sketches.active_cards(write_report(quarterly, scratch.new_folder(spark, "sketches"), "cards_by_quarter"))
+    return sketches.active_cards(write_table(quarterly, scratch.new_folder(spark, "sketches"), "cards_by_quarter"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

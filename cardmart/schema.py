@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+# The label that reports show for a missing one, and the status of a purchase that went through.
 UNKNOWN = "Desconocido"
+APPROVED = "Aprobada"
 
 EXACT = "decimal(24,6)"
 MONEY = "decimal(14,2)"

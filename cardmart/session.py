@@ -12,6 +12,13 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Settings that only take effect when a session is created.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One load generates more classes than Spark keeps by default, so every batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 SQL_DEFAULTS = {
     # The JVM never compiles a longer method, and a fused 40-column projection would be one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -39,7 +46,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def get_session(app_name: str = "cardmart") -> SparkSession:
     """The running session, or a new one configured by ``spark-submit``."""
-    return apply_defaults(SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate())
+    return apply_defaults(SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate())
 
 
 def is_local(spark: SparkSession) -> bool:

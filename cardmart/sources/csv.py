@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardmart import files
 from cardmart.errors import LayoutError
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a path names CSV files or a folder that holds some."""
+    return path.lower().endswith((".csv", ".csv.gz")) or files.exists(spark, f"{path}/*.{{csv,csv.gz}}")
+
+
 def read_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Read header CSV files with every column as untrimmed text.
 
@@ -24,6 +30,6 @@ def read_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataF
     return spark.read.csv(path, rows.schema, multiLine=multiline, enforceSchema=False, **_DIALECT)
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write part files that ``read_csv`` reads back unchanged, replacing earlier ones."""
-    rows.write.csv(folder, mode="overwrite", **_DIALECT)
+def write_csv(rows: DataFrame, folder: str, name: str) -> None:
+    """Write the export ``name`` as part files that ``read_csv`` reads back, replacing an earlier one."""
+    rows.write.csv(f"{folder}/{name}", mode="overwrite", **_DIALECT)

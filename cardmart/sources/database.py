@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.errors import IntegrityError, MissingInputError
 from cardmart.functions.sql import constant_table
-from cardmart.schema import WAREHOUSE_TABLES, Catalog, Table, ddl
+from cardmart.schema import DERIVED_TABLES, LOADS, WAREHOUSE_TABLES, Catalog, Table, ddl
 from cardmart.session import is_local, side_by_side
 
 log = logging.getLogger(__name__)
@@ -69,9 +70,24 @@ class Database:
         writer = rows.selectExpr(*table.columns).write.format("jdbc").mode(mode)
         writer.options(url=self.url, dbtable=table.name, **self.properties, **tuning).save()
 
+    def _transact(self, statements: Iterable[str]) -> None:
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        login.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
     def create(self) -> None:
-        """Create those of the 13 typed tables that do not exist yet."""
-        side_by_side(self.spark, (partial(self._save, table, self._empty(table), "ignore") for table in WAREHOUSE_TABLES))
+        """Create the 13 typed tables and the record of loads, where they do not exist yet."""
+        tables = (*WAREHOUSE_TABLES, LOADS)
+        side_by_side(self.spark, (partial(self._save, table, self._empty(table), "ignore") for table in tables))
 
     def count(self, table: Table) -> int:
         """The number of rows in a table, counted by the database."""
@@ -79,8 +95,9 @@ class Database:
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows. Dimensions and the fact are read in parallel, by ranges of their dense ids."""
-        if isinstance(table, Catalog):
-            return self._load(dbtable=table.name)
+        if table not in DERIVED_TABLES:
+            # Not every database can compare text of unlimited length, so Spark does the filtering.
+            return self._load(dbtable=table.name, pushDownPredicate=False)
         ranges = {"partitionColumn": table.id, "lowerBound": 0, "upperBound": max(self.count(table), self.connections)}
         return self._load(dbtable=table.name, numPartitions=self.connections, fetchsize=self.batch_size, **ranges)
 
@@ -109,6 +126,20 @@ class Database:
             self.clear(table)
         raise IntegrityError(f"{table.name} did not hold its {expected} rows after {_LOAD_ATTEMPTS} attempts.")
 
+    def append_together(self, additions: Mapping[Table, DataFrame]) -> None:
+        """Add rows to several tables, in the order given and all or none.
+
+        The tasks fill staging tables in parallel. The database then moves their rows over in a
+        single transaction.
+        """
+        staging = {table: Table(f"{table.name}_staging", table.columns) for table in additions}
+        for table in staging.values():
+            self.clear(table)
+        side_by_side(self.spark, (partial(self.fill, staging[table], rows) for table, rows in additions.items()))
+        self._transact(f"INSERT INTO {table.name} SELECT * FROM {staged.name}" for table, staged in staging.items())
+        for table in staging.values():
+            self.clear(table)
+
     def write_catalog(self, catalog: Catalog, rows: DataFrame, *, append: bool = False) -> None:
         """Replace a catalog's rows, or add to them. One task inserts them, in one transaction."""
         self._save(catalog, rows.coalesce(1), "append" if append else "overwrite")

@@ -13,7 +13,7 @@ from cardmart.functions.text import without_markers
 from cardmart.operators.numbering import number_rows
 from cardmart.schema import FEED_COLUMNS, POSITION_COLUMNS
 from cardmart.scratch import materialize
-from cardmart.sources.csv import read_csv
+from cardmart.sources.csv import is_csv, read_csv
 
 # Ids set aside for each file split: as many rows as Spark can number within one task.
 _IDS_PER_SPLIT = 2**33
@@ -54,11 +54,6 @@ def read_feed_csv(spark: SparkSession, path: str, optional: Sequence[str] = (),
     return parsed.join(splits, ["file", "split"]).selectExpr(position, "fecha_lote", *columns)
 
 
-def is_csv(spark: SparkSession, path: str) -> bool:
-    """Whether a path names CSV files or a folder that holds some."""
-    return path.lower().endswith((".csv", ".csv.gz")) or files.exists(spark, f"{path}/*.{{csv,csv.gz}}")
-
-
 def read_feed(spark: SparkSession, path: str, optional: Sequence[str] = (), *, multiline: bool = True) -> DataFrame:
     """Read the feed: ``id_registro``, ``fecha_lote``, the 31 text columns and any ``optional`` ones it has.
 

@@ -1,4 +1,8 @@
-"""Upserts into a Parquet table, which has no ``MERGE``."""
+"""Tables with one row per key on plain Parquet, which has no ``MERGE``.
+
+``KeyedTable`` merges when it is written and suits tables that are small, seldom updated or updated in
+one corner. ``ChangeLog`` merges when it is read and suits large tables with frequent, scattered changes.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import files, scratch
-from cardmart.functions.sql import constant_table
-from cardmart.schema import ddl
+from cardmart.functions.sql import named
+from cardmart.sources.parquet import read_if_present, replace_partitions
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A partitioned Parquet table with one row per key.
+    """A partitioned Parquet table that any tool can read.
 
     Attributes:
         spark: The session to read with.
@@ -36,10 +40,7 @@ class KeyedTable:
         return files.exists(self.spark, self.path)
 
     def _stored(self) -> DataFrame:
-        schema = ddl({**self.columns, "part": "int"})
-        if not self.exists():
-            return constant_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return read_if_present(self.spark, self.path, {**self.columns, "part": "int"})
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first upsert."""
@@ -48,8 +49,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Insert rows with new keys and overwrite those with known keys. ``changes`` has each key once.
 
-        Spark writes the new parts beside the table and swaps them in only when every task has
-        succeeded, so a merge that fails leaves the table as it was.
+        A merge that fails leaves the table as it was.
         """
         with scratch.scope(self.spark):
             changes = scratch.materialize(changes.selectExpr(*self.columns, f"int({self.part}) AS part"))
@@ -57,6 +57,41 @@ class KeyedTable:
             if not touched:
                 return
             kept = self._stored().where(f"part IN ({', '.join(touched)})").join(changes, list(self.key), "left_anti")
-            merged = changes.unionByName(kept).hint("rebalance", "part")
-            writer = merged.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, mode="overwrite", partitionBy="part")
+            replace_partitions(changes.unionByName(kept).hint("rebalance", "part"), self.path, "part")
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """The changes of a stream's recent batches, of which each key's newest row counts.
+
+    A batch writes only its own rows. Every ``snapshot_every`` batches one writes all current rows
+    instead, which makes the batches before it redundant, and their folders are reused in turn. So
+    the table never holds more than two snapshots with their changes, and one is always complete.
+    """
+
+    spark: SparkSession
+    path: str
+    columns: Mapping[str, str]
+    key: Sequence[str]
+    snapshot_every: int = 16
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        log = read_if_present(self.spark, self.path, {**self.columns, "batch": "bigint", "slot": "int"})
+        return self._newest(log)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/slot={batch_id % (2 * self.snapshot_every)}"
+
+    def _newest(self, log: DataFrame) -> DataFrame:
+        values = ", ".join(column for column in self.columns if column not in self.key)
+        newest = log.groupBy(*self.key).agg(*named(row=f"max_by(struct({values}), batch)"))
+        return newest.select(*self.key, "row.*").select(*self.columns)
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Record a batch. Ids must count up from 0 without gaps; the last one may be given again."""
+        stamp = f"{batch_id}L AS batch"
+        if batch_id and batch_id % self.snapshot_every == 0:
+            earlier = self.spark.read.parquet(*map(self._folder, range(batch_id - self.snapshot_every, batch_id)))
+            changes = self._newest(changes.selectExpr(*self.columns, stamp).unionByName(earlier))
+        changes.selectExpr(*self.columns, stamp).write.parquet(self._folder(batch_id), mode="overwrite")

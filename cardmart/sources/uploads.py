@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.functions.sql import literal, literals
 from cardmart.functions.text import without_markers
+from cardmart.operators.numbering import number_rows
 from cardmart.schema import FEED_COLUMNS
+from cardmart.sources.csv import is_csv
 
 UPLOAD_SCHEMA = "id_archivo bigint, nombre_archivo string, fecha_lote date, contenido string"
 
@@ -24,8 +26,12 @@ _REQUIRED = f"array({literals(FEED_COLUMNS)})"
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """The table of uploaded files."""
-    return spark.read.schema(UPLOAD_SCHEMA).parquet(path)
+    """The Parquet table of uploaded files, or a folder's CSV files numbered in the order of their names."""
+    if not is_csv(spark, path):
+        return spark.read.schema(UPLOAD_SCHEMA).parquet(path)
+    texts = spark.read.text(path, wholetext=True, pathGlobFilter="*.{csv,csv.gz}")
+    files = texts.selectExpr("_metadata.file_path AS nombre_archivo", "value AS contenido")
+    return number_rows(files, ["nombre_archivo"], "id_archivo")
 
 
 def _fields(record: str) -> str:

@@ -20,6 +20,7 @@ from cardmart.functions.sql import constant_table, literal
 from cardmart.schema import DERIVED_TABLES, LOADS, QUARANTINE, WAREHOUSE_TABLES, Catalog, Table, ddl
 from cardmart.session import side_by_side
 from cardmart.sources.catalogs import SYNONYM_TABLE, Catalogs, read_synonyms
+from cardmart.sources.parquet import read_if_present, replace_partitions
 
 LOAD_NUMBER = "load_number"
 
@@ -73,13 +74,11 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """All stored rows of a table, also those of a load that has not finished."""
-        is_catalog = isinstance(table, Catalog)
-        schema = ddl(table.stored_columns if is_catalog else {**table.stored_columns, LOAD_NUMBER: "int"})
-        if files.exists(self.spark, self.path(table)):
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        if is_catalog:
+        if not isinstance(table, Catalog):
+            return read_if_present(self.spark, self.path(table), {**table.stored_columns, LOAD_NUMBER: "int"})
+        if not files.exists(self.spark, self.path(table)):
             raise MissingInputError(f"The warehouse at {self.location} has no {table.name}; load the catalogs first.")
-        return constant_table(self.spark, [], schema)
+        return self.spark.read.schema(ddl(table.columns)).parquet(self.path(table))
 
     def snapshot(self, tables: Iterable[Table] = WAREHOUSE_TABLES, load: int | None = None) -> dict[Table, DataFrame]:
         """The tables as they were after a finished load, by default the last. Catalogs are current."""
@@ -123,9 +122,9 @@ class Warehouse:
 
     def retain(self, table: Table, rows: DataFrame) -> None:
         """Keep only ``rows`` in a table, each under its own ``load_number``. A failure loses none."""
-        emptied = self.read(table).select(LOAD_NUMBER).distinct().subtract(rows.select(LOAD_NUMBER).distinct()).collect()
-        writer = rows.selectExpr(*table.stored_columns, LOAD_NUMBER).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=LOAD_NUMBER)
+        before, after = (each.select(LOAD_NUMBER).distinct() for each in (self.read(table), rows))
+        emptied = before.subtract(after).collect()
+        replace_partitions(rows.selectExpr(*table.stored_columns, LOAD_NUMBER), self.path(table), LOAD_NUMBER)
         for (load_number,) in emptied:
             self.write_load(table, self._empty(table), load_number)
 

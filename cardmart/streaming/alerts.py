@@ -14,9 +14,7 @@ from cardmart.analytics.accounts import by_card
 from cardmart.functions.aggregates import IS_FRAUD
 from cardmart.inputs import Inputs
 from cardmart.operators.summaries import join_summary
-from cardmart.schema import MONEY, ddl
-
-APPROVED = "Aprobada"
+from cardmart.schema import APPROVED, MONEY, ddl
 
 _ALERT = {"id_registro": "bigint", "card": "string", "tx_date": "date", "amount": MONEY, "es_fraude": "int"}
 _HISTORY = ddl({**_ALERT, "approved": "boolean", "batch": "bigint"})

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from cardmart import scratch
 from cardmart.schema import FEED_SCHEMA
 from cardmart.session import apply_defaults
-from cardmart.sources.feed import is_csv, read_feed
+from cardmart.sources.csv import is_csv
+from cardmart.sources.feed import read_feed
 
 
 def read_deliveries(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,14 +13,12 @@ from cardmart.functions.sql import derive, named
 from cardmart.functions.text import or_unknown
 from cardmart.inputs import Inputs
 from cardmart.schema import MONEY
-from cardmart.sources.keyed_table import KeyedTable
-
-_CARD_BUCKETS = 8
+from cardmart.sources.keyed_table import ChangeLog, KeyedTable
 
 
-def _keep_current(figures: DataFrame, table: KeyedTable, folder: str) -> DataStreamWriter:
-    """Upsert the groups that each batch changes. They carry totals, not increments, so a repeat is harmless."""
-    writer = figures.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+def _on_changes(figures: DataFrame, store: Callable[[DataFrame, int], None], folder: str) -> DataStreamWriter:
+    """Store the groups that each batch changes. They carry totals, not increments, so a repeat is harmless."""
+    writer = figures.writeStream.outputMode("update").foreachBatch(store)
     return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 
@@ -35,10 +35,11 @@ def monitor_weekly_fraud(stream: Inputs, folder: str, min_frauds: int = 3, min_f
     groups = stream.transactions("canal_transaccion").groupBy("id_categoria_comercio", *week)
     figures = groups.agg(*named(tx_count="count(*)", fraud_count=FRAUD_COUNT, fraud_amount=fraud_amount()))
     alert = f"fraud_count >= {min_frauds} AND 100 * fraud_count >= {min_fraud_pct} * tx_count"
-    return _keep_current(derive(figures, alert=alert), weekly_fraud_table(stream.spark, folder), folder)
+    table = weekly_fraud_table(stream.spark, folder)
+    return _on_changes(derive(figures, alert=alert), lambda changed, _: table.upsert(changed), folder)
 
 
-def card_state_table(spark: SparkSession, folder: str) -> KeyedTable:
+def card_state_table(spark: SparkSession, folder: str) -> ChangeLog:
     """The table that ``track_cards`` keeps under ``folder``."""
     columns = {
         "card": "string",
@@ -51,7 +52,7 @@ def card_state_table(spark: SparkSession, folder: str) -> KeyedTable:
         "current_balance": MONEY,
         "minimum_payment": MONEY,
     }
-    return KeyedTable(spark, f"{folder}/cards", columns, ["card"], part=f"pmod(xxhash64(card), {_CARD_BUCKETS})")
+    return ChangeLog(spark, f"{folder}/cards", columns, ["card"])
 
 
 def track_cards(stream: Inputs, folder: str) -> DataStreamWriter:
@@ -72,4 +73,4 @@ def track_cards(stream: Inputs, folder: str) -> DataStreamWriter:
             latest=f"max_by({balance}, struct(tx_date, id_registro))",
         )
     )
-    return _keep_current(figures.select("*", "latest.*"), card_state_table(stream.spark, folder), folder)
+    return _on_changes(figures.select("*", "latest.*"), card_state_table(stream.spark, folder).append, folder)

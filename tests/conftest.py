@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardmart.inputs import Inputs
+from cardmart.session import STARTUP_SETTINGS
 from cardmart.sources.warehouse import Warehouse
 from tests import feeds
 
@@ -17,7 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

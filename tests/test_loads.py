@@ -13,7 +13,7 @@ from cardmart.functions.sql import derive
 from cardmart.operators.integrity import find_orphan_keys
 from cardmart.plans import modelling, registers
 from cardmart.plans.catalogs import load_catalogs
-from cardmart.plans.database import load_database
+from cardmart.plans.database import append_to_database, load_database
 from cardmart.plans.loads import full_refresh, incremental_load, prepare_load
 from cardmart.schema import (
     CARD_TRAITS,
@@ -28,7 +28,7 @@ from cardmart.schema import (
 )
 from cardmart.sources.catalogs import Catalogs
 from cardmart.sources.database import Database
-from cardmart.sources.keyed_table import KeyedTable
+from cardmart.sources.keyed_table import ChangeLog, KeyedTable
 from tests.feeds import GOLDEN, record, write_folder
 from tests.support import assert_same_rows, table_of
 
@@ -124,6 +124,23 @@ def test_a_database_load_keeps_values_whole_and_can_be_repeated(inputs_of, datab
     assert database.count(CITIES) == 3
 
 
+def test_a_delivery_reaches_the_database_whole_and_once(inputs_of, database, tmp_path):
+    load_database(inputs_of(GOLDEN), database)
+    delivery = inputs_of([record(nombre_comercio="Nuevo", cuotas="99"), record(nombre_comercio="ebano"), GOLDEN[5]])
+    database._transact([f'ALTER TABLE {FACT.name} ADD CONSTRAINT few CHECK ("cuotas" < 99)'])
+    with pytest.raises(Exception, match="FEW"):
+        append_to_database(delivery, database, "day 2")
+    assert (database.count(MERCHANTS), database.count(FACT)) == (2, 5)
+
+    database._transact([f"ALTER TABLE {FACT.name} DROP CONSTRAINT few"])
+    assert append_to_database(delivery, database, "day 2", str(tmp_path))["registros_rechazados_total"] == 1
+    assert append_to_database(delivery, database, "day 2") is None
+    assert_same_rows(database.read(MERCHANTS), [(1, "Ébano", 1), (2, "McDonald's", 3), (3, "Nuevo", 1)])
+    added = database.read(FACT).where(f"{FACT.id} > 5").select(FACT.id, "id_cliente", "id_comercio")
+    assert_same_rows(added, [(6, 1, 3), (7, 1, 1)])
+    assert (tmp_path / "Registros_Rechazados").exists()
+
+
 def test_a_failed_table_load_leaves_no_rows_behind(spark, database):
     city = "if(id = 3999, raise_error('disk full'), id) AS id_ciudad"
     database.clear(LOCATIONS)
@@ -155,6 +172,18 @@ def test_an_upsert_rewrites_only_its_parts_and_a_failed_one_nothing(spark, tmp_p
     assert _files(table.path) == before
 
 
+def test_a_change_log_stays_current_and_bounded_when_batches_repeat(spark, tmp_path):
+    table = ChangeLog(spark, str(tmp_path), {"key": "int", "value": "int"}, ["key"], snapshot_every=2)
+    current = {}
+    for batch in range(7):
+        changes = {batch + 10: batch, batch % 2: batch or None}
+        current |= changes
+        for _ in range(2):
+            table.append(table_of(spark, changes.items(), "key int, value int"), batch)
+        assert_same_rows(table.read(), current.items())
+    assert len(list(tmp_path.iterdir())) == 4
+
+
 def test_applying_the_same_cards_again_changes_nothing(spark, inputs_of, tmp_path):
     register = registers.card_register(spark, str(tmp_path / "cards"))
     registers.upsert_cards(register, inputs_of([record(numero_tarjeta="7")]).transactions(*CARD_TRAITS))

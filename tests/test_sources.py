@@ -19,7 +19,7 @@ from cardmart.queries import uploads as upload_queries
 from cardmart.schema import FEED_COLUMNS, PROFESSIONS
 from cardmart.sources.catalogs import read_catalog
 from cardmart.sources.feed import read_feed
-from cardmart.sources.uploads import check_headers, scan_uploads
+from cardmart.sources.uploads import check_headers, read_uploads, scan_uploads
 from tests.feeds import GOLDEN, feed_csv, record
 from tests.support import assert_same_rows, data_folder, table_of
 
@@ -53,15 +53,25 @@ def test_a_csv_feed_is_read_by_name_with_its_cells_as_written(spark, tmp_path):
     assert cells == [(name, None) for name in AWKWARD_NAMES]
 
 
-def test_source_rows_follow_the_files_across_their_splits(spark, tmp_path, configure):
+@pytest.mark.parametrize("multiline", [True, False])
+def test_source_rows_follow_the_files_across_their_splits(spark, tmp_path, configure, multiline):
     configure({"spark.sql.files.maxPartitionBytes": "9000"})
     for name, rows in (("b.csv", range(302, 402)), ("a.csv", range(2, 302))):
-        (tmp_path / name).write_text(feed_csv([record(cuotas=str(row)) for row in rows]), encoding="utf-8", newline="")
-    feed = read_feed(spark, str(tmp_path), multiline=False)
+        (tmp_path / name).write_text(feed_csv([record(cuotas=str(row)) for row in rows]), encoding="utf-8-sig", newline="")
+    feed = read_feed(spark, str(tmp_path), multiline=multiline)
     numbered = feed.join(source_rows(feed), "id_registro").select("fila_origen", "cuotas")
     assert_same_rows(numbered, [(row, str(row)) for row in range(2, 402)])
 
 
+def test_files_of_different_layouts_are_no_feed_but_can_be_read_as_uploads(spark, tmp_path):
+    texts = {1: "\ufeff" + feed_csv(GOLDEN), 2: feed_csv(GOLDEN, FEED_COLUMNS[::-1])}
+    for number, text in texts.items():
+        (tmp_path / f"{number}.csv").write_text(text, encoding="utf-8", newline="")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_feed(spark, str(tmp_path))
+    assert_same_rows(scan_uploads(read_uploads(spark, str(tmp_path))), _parsed_by_python(texts.items())[1])
+
+
 def test_a_feed_must_exist_and_have_every_column(spark, tmp_path):
     path = tmp_path / "feed.csv"
     with pytest.raises(MissingInputError):
