@@ -40,7 +40,9 @@ def duplicate_transactions(transactions: DataFrame) -> DataFrame:
 def monthly_statements(transactions: DataFrame) -> DataFrame:
     """Each card's charges and points per month, with the balances of its first and last row."""
     order = "struct(tx_date, id_registro)"
-    closing = "struct(saldo_posterior AS closing_balance, pago_minimo AS minimum_payment, limite_credito AS credit_limit)"
+    closing = """struct(
+        saldo_posterior AS closing_balance, pago_minimo AS minimum_payment, limite_credito AS credit_limit
+    )"""
     months = by_card(transactions).groupBy("card", *named(month=month_label("tx_date")))
     statements = months.agg(
         *named(
@@ -60,8 +62,9 @@ def balance_breaks(transactions: DataFrame) -> DataFrame:
 
     A negative gap shows a payment; a positive one, transactions that the feed lacks.
     """
-    rows = materialize(by_card(transactions).select("card", "tx_date", "id_registro", "saldo_anterior", "saldo_posterior"))
-    paired = running(rows, ["card"], ["tx_date", "id_registro"], previous="struct(id_registro, tx_date, saldo_posterior)")
+    order = ["tx_date", "id_registro"]
+    rows = materialize(by_card(transactions).select("card", *order, "saldo_anterior", "saldo_posterior"))
+    paired = running(rows, ["card"], order, previous="struct(id_registro, tx_date, saldo_posterior)")
     return paired.where("saldo_anterior <> previous.saldo_posterior").select(
         "id_registro",
         "card",
@@ -94,11 +97,13 @@ def amount_outliers(transactions: DataFrame, min_purchases: int = 10, fence: int
 
     The quartiles are exact, and are amounts that the card has spent. Refunds are left out.
     """
-    purchases = materialize(by_card(transactions).where("amount > 0").select("id_registro", "card", "amount", "es_fraude"))
+    purchases = by_card(transactions).where("amount > 0")
+    purchases = materialize(purchases.select("id_registro", "card", "amount", "es_fraude"))
     sizes = purchases.groupBy("card").count().where(f"count >= {min_purchases}")
     wanted = sizes.selectExpr("card", "explode(array((count + 3) div 4, (3 * count + 3) div 4)) AS position")
     ranked = running(purchases, ["card"], ["amount", "id_registro"])
-    quartiles = ranked.join(wanted, ["card", "position"]).groupBy("card").agg(*named(q1="min(amount)", q3="max(amount)"))
+    at_quartiles = ranked.join(wanted, ["card", "position"])
+    quartiles = at_quartiles.groupBy("card").agg(*named(q1="min(amount)", q3="max(amount)"))
     outliers = join_summary(purchases, quartiles, "card").where(f"amount > q3 + {fence} * (q3 - q1)")
     return outliers.select("id_registro", "card", "amount", "q1", "q3", "es_fraude")
 
@@ -106,7 +111,8 @@ def amount_outliers(transactions: DataFrame, min_purchases: int = 10, fence: int
 def fraud_episodes(transactions: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """Group each card's frauds into cases; a pause of more than ``max_gap_days`` starts a new one."""
     frauds = by_card(transactions.where(IS_FRAUD))
-    visits = materialize(frauds.groupBy("card", "tx_date", *MERCHANT).agg(*named(frauds="count(*)", lost=total("amount"))))
+    tally = named(frauds="count(*)", lost=total("amount"))
+    visits = materialize(frauds.groupBy("card", "tx_date", *MERCHANT).agg(*tally))
     opens_case = f"coalesce(datediff(tx_date, lag(tx_date) OVER ({_BY_DAY})) > {max_gap_days}, true)"
     days = derive(visits.select("card", "tx_date").distinct(), opens_case=opens_case)
     cases = derive(days, episode=f"int(count_if(opens_case) OVER ({_BY_DAY}))")
@@ -143,12 +149,13 @@ def customer_history(transactions: DataFrame) -> DataFrame:
         score_crediticio="coalesce(score_crediticio, score)",
     )
     starts = filled.where("position = 1 OR NOT (ingresos_mensuales <=> income AND score_crediticio <=> score)")
-    starts = starts.selectExpr(*person, "position AS row", "fecha_transaccion", "ingresos_mensuales", "score_crediticio")
+    recorded = ["row", "fecha_transaccion", "ingresos_mensuales", "score_crediticio"]
+    starts = starts.withColumnRenamed("position", "row").select(*person, *recorded)
 
     # Every boundary closes the version before it; one past a person's last row closes the last.
     ends = rows.groupBy(*person).agg(*named(row="count(*) + 1"))
     boundaries = materialize(starts.unionByName(ends, allowMissingColumns=True))
-    opening = "struct(row, fecha_transaccion, ingresos_mensuales, score_crediticio)"
+    opening = f"struct({', '.join(recorded)})"
     closed = running(boundaries, person, ["row"], opening=opening).where("position > 1")
     return closed.select(
         *person,
@@ -174,4 +181,5 @@ def card_misuse(transactions: DataFrame) -> DataFrame:
         if(saldo_posterior > limite_credito, 'over_limit', NULL)
     ))"""
     approved = by_card(transactions).where(f"estado_transaccion = '{APPROVED}' AND amount > 0")
-    return approved.selectExpr("id_registro", f"explode({breaches}) AS breach", "card", "tx_date", "amount", "es_fraude")
+    misuses = derive(approved, breach=f"explode({breaches})")
+    return misuses.select("id_registro", "breach", "card", "tx_date", "amount", "es_fraude")

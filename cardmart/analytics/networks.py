@@ -57,14 +57,17 @@ def fraud_rings(transactions: DataFrame, min_frauds: int = 2, min_fraud_pct: int
     merchants = tallies.groupBy(*MERCHANT).agg(*named(rows="sum(rows)", frauds="sum(if(card IS NULL, 0, rows))"))
     is_suspect = f"frauds >= {min_frauds} AND 100 * frauds >= {min_fraud_pct} * rows"
     suspects = _as_nodes(merchants.where(is_suspect).select(*MERCHANT), "merchant")
-    links = materialize(tallies.where("card IS NOT NULL").join(suspects, list(MERCHANT)).select("card", "merchant", "amount"))
+    links = tallies.where("card IS NOT NULL").join(suspects, list(MERCHANT))
+    links = materialize(links.select("card", "merchant", "amount"))
 
     components = connected_components(suspects.select("merchant"), "merchant", link_sharers(links, "merchant", "card"))
     ringed = links.join(components, "merchant")
     cards = ringed.groupBy("component", "card").agg(*named(amount="sum(amount)"))
-    rings = cards.groupBy("component").agg(*named(ring_id="min(card)", ring_cards="count(*)", ring_amount="sum(amount)"))
+    figures = named(ring_id="min(card)", ring_cards="count(*)", ring_amount="sum(amount)")
+    rings = cards.groupBy("component").agg(*figures)
     rings = rings.join(components.groupBy("component").agg(*named(ring_merchants="count(*)")), "component")
-    return join_summary(cards, rings, "component").select("card", "ring_id", "ring_cards", "ring_merchants", "ring_amount")
+    members = join_summary(cards, rings, "component")
+    return members.select("card", "ring_id", "ring_cards", "ring_merchants", "ring_amount")
 
 
 def merchant_risk(transactions: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:

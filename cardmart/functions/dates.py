@@ -39,7 +39,8 @@ IDLE_WORDS = (
     *("st", "nd", "rd", "th", "ro", "º", "°"),
 )
 
-_TRAILING_TIME = r"[ t][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?(?: ?[ap]\.? ?m\.?)?(?: ?(?:z|utc|gmt|[+-][0-9:]+))?$"
+_CLOCK = r"[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?"
+_TRAILING_TIME = rf"[ t]{_CLOCK}(?: ?[ap]\.? ?m\.?)?(?: ?(?:z|utc|gmt|[+-][0-9:]+))?$"
 _FREE_LAYOUTS = ("D #M Y", "#M D Y", "Y #M D", "D M Y", "M D Y", "Y M D")
 
 

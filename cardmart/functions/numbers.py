@@ -40,7 +40,7 @@ def lenient_number(text: str) -> str:
         WHEN {text} RLIKE r'{_DOT_AFTER_COMMAS}' THEN translate({trim(text)}, ',$ ', '')
         ELSE translate({trim(text)}, ',$ ', '.')
     END"""
-    # A longer exponent overflows or rounds to 0, and would take very long to expand.
+    # A longer exponent gives 0 either way, by overflow or by rounding, and would take very long to expand.
     decimal = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\z"
     readable = f"if({text} RLIKE r'{_PLAIN}', {text}, regexp_substr({bare}, r'{decimal}'))"
     return f"coalesce(try_cast({readable} AS {EXACT}), 0)"

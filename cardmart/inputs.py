@@ -47,7 +47,8 @@ class Inputs:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> Inputs:
         """The feed ``transacciones``, the catalogs and the synonyms of one folder."""
-        return cls(read_feed(spark, files.require_table(spark, folder, FEED_TABLE)), Catalogs.from_folder(spark, folder), rules)
+        feed = read_feed(spark, files.require_table(spark, folder, FEED_TABLE))
+        return cls(feed, Catalogs.from_folder(spark, folder), rules)
 
     @property
     def spark(self) -> SparkSession:

@@ -1,10 +1,10 @@
-"""How unusual each transaction is, judged without any fraud flag."""
+"""How unusual each transaction is, scored without any fraud flag."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cardmart.functions.sql import derive, named
+from cardmart.functions.sql import derive, named, project
 from cardmart.functions.text import or_unknown
 from cardmart.models.features import CARD, LOG_AMOUNT, card_habits
 from cardmart.operators.numbering import number_rows
@@ -41,7 +41,9 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     through, so that an analyst can start with the high ranks that nobody flagged.
     """
     burden = f"{LOG_AMOUNT} - ln(ingresos_mensuales)"
-    rows = materialize(derive(transactions, log_amount=LOG_AMOUNT, burden=burden, channel=or_unknown("canal_transaccion")))
+    channel = or_unknown("canal_transaccion")
+    kept = ["id_registro", "es_fraude", CARD, _CATEGORY, "id_ciudad"]
+    rows = materialize(project(transactions, kept, log_amount=LOG_AMOUNT, burden=burden, channel=channel))
     trades = rows.groupBy(_CATEGORY).agg(
         *named(
             category_rows="count(*)",
@@ -54,7 +56,8 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     channels = rows.groupBy(_CATEGORY, "channel").agg(*named(channel_rows="count(*)"))
     norms = materialize(join_summary(channels, trades, _CATEGORY))
     compared = join_summary(rows.join(norms, [_CATEGORY, "channel"]), card_habits(rows), CARD)
-    surprises = compared.select("id_registro", "es_fraude", *named(**{f"{k}_surprise": v for k, v in _SURPRISES.items()}))
+    signals = {f"{name}_surprise": surprise for name, surprise in _SURPRISES.items()}
+    surprises = project(compared, ["id_registro", "es_fraude"], **signals)
     reasons = ", ".join(f"struct({name}_surprise AS surprise, '{name}' AS reason)" for name in _SURPRISES)
     score = " + ".join(f"{name}_surprise" for name in _SURPRISES)
     scored = derive(surprises, anomaly_score=score, main_reason=f"greatest({reasons}).reason", usualness=f"-({score})")

@@ -31,7 +31,8 @@ def card_segments(transactions: DataFrame, k: int = 5, seed: int = 7) -> DataFra
         financed_share="count_if(cuotas > 1) / count(*)",
     )
     cards = materialize(by_card(transactions).groupBy("card").agg(*profile))
-    scales = cards.selectExpr(*(f"struct(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), 0))" for x in _AXES)).first()
+    moments = (f"struct(avg({axis}), if(min({axis}) < max({axis}), stddev_pop({axis}), 0))" for axis in _AXES)
+    scales = cards.selectExpr(*moments).first()
     point = [f"({axis} - {mean}D) / {spread}D" for axis, (mean, spread) in zip(_AXES, scales) if spread]
     if not point:
         return derive(cards, segment="0")

@@ -54,7 +54,8 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     # Follow the leaders back from the last pass, so that each join is no larger than its pass.
     final = passes.pop() if passes else edges
     for leaders in reversed(passes):
-        final = leaders.join(final.toDF("leader", "last"), "leader", "left").selectExpr("node", "coalesce(last, leader)")
+        followed = leaders.join(final.toDF("leader", "last"), "leader", "left")
+        final = followed.selectExpr("node", "coalesce(last, leader)")
     labelled = nodes.join(final.toDF(node, "_leader"), node, "left")
     return materialize(labelled.selectExpr(*nodes.columns, f"coalesce(_leader, {node}) AS component"))
 

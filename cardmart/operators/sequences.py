@@ -45,7 +45,8 @@ def _scan_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     last_values = {name: f"max_by({value}, if({value} IS NULL, NULL, {place}))" for name, value in latest.items()}
     summaries = sliced.groupBy("_slice").agg(*named(size="count(*)", **last_values))
     earlier = _earlier_rows(["_slice.key"], ["_slice.part"])
-    before = [f"coalesce(sum(size) {earlier}, 0) AS size", *(f"last({name}, true) {earlier} AS {name}" for name in latest)]
+    before = [f"coalesce(sum(size) {earlier}, 0) AS size"]
+    before += [f"last({name}, true) {earlier} AS {name}" for name in latest]
     carried = summaries.selectExpr("_slice", f"struct({', '.join(before)}) AS _before")
     scanned = _scan(sliced.join(carried, "_slice"), ["_slice"], order, latest)
     values = {name: f"coalesce({name}, _before.{name})" for name in latest}

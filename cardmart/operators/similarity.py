@@ -68,5 +68,6 @@ def nearest_entries(keys: DataFrame, entries: DataFrame, group: str, key: str, m
     )
     met = probes.join(indexed, [group, "size", "piece", "text"], "left")
     compared = derive(met, distance=f"levenshtein({key}, entry, {max_distance})")
-    best = compared.groupBy(*keys.columns).agg(*named(best="max(if(distance >= 0, struct(-distance AS gap, id), NULL))"))
+    closest = "max(if(distance >= 0, struct(-distance AS gap, id), NULL))"
+    best = compared.groupBy(*keys.columns).agg(*named(best=closest))
     return best.selectExpr(*keys.columns, "best.id AS nearest_id", "-best.gap AS distance")

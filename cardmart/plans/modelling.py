@@ -79,7 +79,7 @@ def model_feed(inputs: Inputs, stored: Mapping[Table, DataFrame] | None = None,
         inputs.spark,
         [
             lambda: screening.quality_metrics(staged).first().asDict(),
-            *(partial(find_members, transactions, dimension, (stored or {}).get(dimension)) for dimension in DIMENSIONS),
+            *(partial(find_members, transactions, each, (stored or {}).get(each)) for each in DIMENSIONS),
         ],
     )
     log.info("Quality counters: %s", counters)

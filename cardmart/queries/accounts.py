@@ -21,7 +21,8 @@ def card_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a card's opening balance does not continue from its previous closing balance."""
-    return accounts.balance_breaks(Inputs.from_folder(spark, data_dir).transactions("saldo_anterior", "saldo_posterior"))
+    needed = ("saldo_anterior", "saldo_posterior")
+    return accounts.balance_breaks(Inputs.from_folder(spark, data_dir).transactions(*needed))
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

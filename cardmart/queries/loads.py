@@ -124,7 +124,8 @@ def warehouse_view(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _new_warehouse(spark)
     warehouse.create()
     side_by_side(
-        spark, [lambda: catalogs.load_catalogs(inputs.catalogs, warehouse), lambda: loads.full_refresh(inputs, warehouse)]
+        spark,
+        [lambda: catalogs.load_catalogs(inputs.catalogs, warehouse), lambda: loads.full_refresh(inputs, warehouse)],
     )
     return flatten(warehouse.snapshot())
 

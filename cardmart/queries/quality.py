@@ -31,7 +31,8 @@ def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     def extended(catalog: Catalog) -> DataFrame:
         return warehouse.read(catalog) if catalog is MERCHANT_CATEGORIES else inputs.catalogs[catalog]
 
-    return quarantine.replay_rejects(warehouse, inputs.catalogs.stored_in(extended), scratch.new_folder(spark, "replay"))
+    folder = scratch.new_folder(spark, "replay")
+    return quarantine.replay_rejects(warehouse, inputs.catalogs.stored_in(extended), folder)
 
 
 def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ WITH labels AS (
     FROM bare
 ), numbers AS (
     SELECT id_registro, name,
-        coalesce(CASE WHEN s.regexp_full_match('[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(s AS DECIMAL(24,6)) END, 0) AS value
+        coalesce(TRY_CAST(regexp_extract(s, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DECIMAL(24,6)), 0) AS value
     FROM marked
 )
 SELECT l.*, n.* EXCLUDE (id_registro),

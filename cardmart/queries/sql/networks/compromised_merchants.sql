@@ -1,6 +1,7 @@
 -- uses: purchases
 WITH dated AS (
-    SELECT *, (min(tx_date) FILTER (is_fraud) OVER (PARTITION BY card)) - tx_date BETWEEN 1 AND 30 AS exposes FROM purchases
+    SELECT *, (min(tx_date) FILTER (is_fraud) OVER (PARTITION BY card)) - tx_date BETWEEN 1 AND 30 AS exposes
+    FROM purchases
 )
 SELECT comercio_key, id_categoria_comercio, count(DISTINCT card) FILTER (exposes) AS exposed_cards,
     count(DISTINCT card) AS card_count, 100 * exposed_cards / card_count AS exposed_pct,

@@ -29,4 +29,5 @@ FROM ranged LEFT JOIN (FROM stored JOIN numbered USING (id_registro, name)) USIN
 UNION ALL SELECT 'bit', 'es_fraude', count(*) FROM accepted_transactions WHERE es_fraude NOT IN (0, 1)
 UNION ALL SELECT 'not_null', 'dim_' || name, count(id) - count(label_key) FROM entries GROUP BY name
 UNION ALL SELECT 'unique', 'dim_' || name, count(label_key) FILTER (occurrence > 1) FROM entries GROUP BY name
-UNION ALL SELECT 'foreign_key', 'dim_ciudad', count(*) FROM dim_ciudad ANTI JOIN dim_departamento USING (id_departamento)
+UNION ALL
+SELECT 'foreign_key', 'dim_ciudad', count(*) FROM dim_ciudad ANTI JOIN dim_departamento USING (id_departamento)

@@ -1,23 +1,18 @@
 -- The size, id range and number of null cells of the five dimensions and the fact.
 -- uses: dim_customer, dim_card, dim_date, dim_merchant, dim_location, etl_full_refresh
-WITH sizes(table_name, row_count, min_id, max_id, filled) AS (
-    SELECT 'dim_cliente', count(*), min(#1), max(#1), (SELECT [*COLUMNS(*)] FROM (SELECT count(COLUMNS(*)) FROM dim_customer))
-    FROM dim_customer
+WITH stored(table_name, id, cells) AS (
+    SELECT 'dim_cliente', #1, [*COLUMNS(*)] FROM (SELECT COLUMNS(*)::VARCHAR FROM dim_customer)
     UNION ALL
-    SELECT 'dim_tarjeta', count(*), min(#1), max(#1), (SELECT [*COLUMNS(*)] FROM (SELECT count(COLUMNS(*)) FROM dim_card))
-    FROM dim_card
+    SELECT 'dim_tarjeta', #1, [*COLUMNS(*)] FROM (SELECT COLUMNS(*)::VARCHAR FROM dim_card)
     UNION ALL
-    SELECT 'dim_tiempo', count(*), min(#1), max(#1), (SELECT [*COLUMNS(*)] FROM (SELECT count(COLUMNS(*)) FROM dim_date))
-    FROM dim_date
+    SELECT 'dim_tiempo', #1, [*COLUMNS(*)] FROM (SELECT COLUMNS(*)::VARCHAR FROM dim_date)
     UNION ALL
-    SELECT 'dim_comercio', count(*), min(#1), max(#1), (SELECT [*COLUMNS(*)] FROM (SELECT count(COLUMNS(*)) FROM dim_merchant))
-    FROM dim_merchant
+    SELECT 'dim_comercio', #1, [*COLUMNS(*)] FROM (SELECT COLUMNS(*)::VARCHAR FROM dim_merchant)
     UNION ALL
-    SELECT 'dim_ubicacion', count(*), min(#1), max(#1), (SELECT [*COLUMNS(*)] FROM (SELECT count(COLUMNS(*)) FROM dim_location))
-    FROM dim_location
+    SELECT 'dim_ubicacion', #1, [*COLUMNS(*)] FROM (SELECT COLUMNS(*)::VARCHAR FROM dim_location)
     UNION ALL
-    SELECT 'fact_transaccion_tarjeta', count(*), min(#1), max(#1),
-        (SELECT [*COLUMNS(*)] FROM (SELECT count(COLUMNS(*)) FROM etl_full_refresh))
-    FROM etl_full_refresh
+    SELECT 'fact_transaccion_tarjeta', #1, [*COLUMNS(*)] FROM (SELECT COLUMNS(*)::VARCHAR FROM etl_full_refresh)
 )
-SELECT * EXCLUDE (filled), (row_count * len(filled) - list_sum(filled))::BIGINT AS null_cells FROM sizes
+SELECT table_name, count(*) AS row_count, min(id::BIGINT) AS min_id, max(id::BIGINT) AS max_id,
+    sum(len(cells) - list_count(cells))::BIGINT AS null_cells
+FROM stored GROUP BY table_name

@@ -9,12 +9,12 @@ WITH kept AS (
 ), marked AS (
     SELECT id_registro, name, tidy, CASE
         WHEN contains(s, ',') AND contains(s, '.') THEN
-            if(strpos(reverse(s), ',') < strpos(reverse(s), '.'), replace(replace(s, '.', ''), ',', '.'), replace(s, ',', ''))
+            if(strpos(reverse(s), ',') < strpos(reverse(s), '.'), translate(s, ',.', '.'), replace(s, ',', ''))
         WHEN contains(s, ',') THEN replace(s, ',', if(s.regexp_full_match('[^,]*,[^,]{1,2}'), '.', ''))
         WHEN s LIKE '%.%.%' THEN replace(s, '.', '')
         ELSE s
     END AS s
     FROM kept
 )
-SELECT id_registro, name, tidy, CASE WHEN s.regexp_full_match('-?(\d+\.?\d*|\.\d+)') THEN TRY_CAST(s AS DECIMAL(24,6)) END AS value
+SELECT id_registro, name, tidy, TRY_CAST(regexp_extract(s, '^-?(\d+\.?\d*|\.\d+)$') AS DECIMAL(24,6)) AS value
 FROM marked

@@ -19,6 +19,6 @@ WITH written AS (
 )
 SELECT text, is_marker,
     regexp_replace(text, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS trimmed,
-    CASE WHEN NOT is_marker AND lower(squeezed) NOT IN ('', 'nan', 'null', 'none', 'n/a', 'na') THEN squeezed END AS tidy,
+    if(is_marker OR lower(squeezed) IN ('', 'nan', 'null', 'none', 'n/a', 'na'), NULL, squeezed) AS tidy,
     lower(strip_accents(tidy)) AS key
 FROM squeezed

@@ -16,7 +16,8 @@ from cardmart.streaming.warehouse import load_continuously
 
 
 def _stream(spark: SparkSession, data_dir: str) -> Inputs:
-    return Inputs(replay(spark, files.require_table(spark, data_dir, FEED_TABLE)), Catalogs.from_folder(spark, data_dir))
+    feed = replay(spark, files.require_table(spark, data_dir, FEED_TABLE))
+    return Inputs(feed, Catalogs.from_folder(spark, data_dir))
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def alert_on_use_after_fraud(stream: Inputs, folder: str, days: int = 7) -> Data
         alerts.write.parquet(f"{folder}/alerts/batch={batch_id}", mode="overwrite")
 
     rows = by_card(stream.transactions("estado_transaccion"))
-    relevant = rows.selectExpr(*_ALERT, f"estado_transaccion <=> '{APPROVED}' AS approved").where(f"approved OR {IS_FRAUD}")
+    rows = rows.selectExpr(*_ALERT, f"estado_transaccion <=> '{APPROVED}' AS approved")
+    relevant = rows.where(f"approved OR {IS_FRAUD}")
     return relevant.writeStream.foreachBatch(raise_alerts).option("checkpointLocation", f"{folder}/checkpoint")
 
 

@@ -53,7 +53,8 @@ SMALL_CATALOGS = {
 }
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
-_FEED_SCHEMA = pa.schema({"id_registro": pa.int64(), "fecha_lote": pa.date32()} | dict.fromkeys(FEED_COLUMNS, pa.string()))
+_POSITION_TYPES = {"id_registro": pa.int64(), "fecha_lote": pa.date32()}
+_FEED_SCHEMA = pa.schema(_POSITION_TYPES | dict.fromkeys(FEED_COLUMNS, pa.string()))
 
 
 def record(**changes: object) -> dict:
@@ -158,7 +159,8 @@ def _scrambled_date(chance: random.Random) -> str:
 
 def _scrambled_text(chance: random.Random, text: str | None) -> str:
     text = text or ""
-    odd = ["", " ", " #N/A ", "#NA", "-1.#IND", " nOnE\n", "\u0301", "pos", "APP MÓVIL", "${user.name}", 'a\\"b,c', "24h"]
+    odd = ["", " ", " #N/A ", "#NA", "-1.#IND", " nOnE\n", "́"]
+    odd += ["pos", "APP MÓVIL", "${user.name}", 'a\\"b,c', "24h"]
     respelled = [text.upper(), text.lower(), f"\u2003{text}\r\n", text.replace(" ", " \t"), text[1:], f"{text}ña"]
     return chance.choice(odd + respelled * 3)
 

@@ -67,7 +67,8 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
+def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+    rows = rows.collect() if isinstance(rows, DataFrame) else rows
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
 
 
@@ -83,7 +84,7 @@ def _same(actual: object, expected: object) -> bool:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Compare rows in any order: floats to nine digits, everything else exactly."""
-    actual, expected = (_in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     for got, wanted in zip(actual, expected):
         differences = [pair for pair in zip(got, wanted, strict=True) if not _same(*pair)]
         assert not differences, f"{differences} in {got}"

@@ -92,7 +92,8 @@ def test_an_edit_is_found_at_every_place_of_a_long_key(spark):
     word = "".join(random.Random(5).choices("abcdefgh", k=200))
     variants = [word[:at] + text + word[at + cut :] for at in range(200) for text, cut in [("", 1), ("z", 1), ("z", 0)]]
     variants += [word + "z", "z" + word[1:-1] + "z"]
-    rows = [(2 * pair + side, pair, key) for pair, variant in enumerate(variants) for side, key in enumerate([word, variant])]
+    rows = [(2 * pair, pair, word) for pair in range(len(variants))]
+    rows += [(2 * pair + 1, pair, variant) for pair, variant in enumerate(variants)]
     links = one_edit_links(table_of(spark, rows, "node bigint, pair int, word string"), "node", "pair", "word")
     assert_same_rows(links.distinct(), [(2 * pair + 1, 2 * pair) for pair in range(len(variants) - 1)])
 

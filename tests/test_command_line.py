@@ -59,7 +59,8 @@ def test_the_built_warehouse_holds_the_expected_rows(spark, built):
 
 def test_exports_give_source_rows_and_reasons_and_no_full_card_number(spark, built):
     rejects = read_csv(spark, f"{built['output']}/Registros_Rechazados").select("fila_origen", "motivo_rechazo")
-    assert_same_rows(rejects, [("7", INCOMPLETE), ("8", f"{UNRESOLVED}id_categoria_comercio"), ("9", f"{UNRESOLVED}id_ciudad")])
+    reasons = [INCOMPLETE, f"{UNRESOLVED}id_categoria_comercio", f"{UNRESOLVED}id_ciudad"]
+    assert_same_rows(rejects, zip(["7", "8", "9"], reasons))
     assert read_csv(spark, f"{built['output']}/Fact_Transaccion_Tarjeta").columns == list(FACT.columns)[1:]
     exported = "".join(path.read_text(encoding="utf-8") for path in built["output"].rglob("*.csv"))
     assert "****-****-****-0002" in exported
@@ -68,7 +69,8 @@ def test_exports_give_source_rows_and_reasons_and_no_full_card_number(spark, bui
 
 def test_kpis_from_the_warehouse(spark, built, tmp_path):
     assert run("kpis", warehouse=built["warehouse"], output=tmp_path) == 0
-    tables = {name: spark.read.parquet(f"{tmp_path}/kpi_{name}") for name in ("headline", "cities", "quarters", "months")}
+    names = ("headline", "cities", "quarters", "months")
+    tables = {name: spark.read.parquet(f"{tmp_path}/kpi_{name}") for name in names}
     assert tables["headline"].collect() == [(5, 3, 60, 600000)]
     assert_same_rows(tables["cities"], [("Bogotá", 1, 400000, 2), ("Cali", 2, 200000, 1)])
     assert_same_rows(tables["quarters"], [("2025Q1", 2, 1, 400000, True, True), ("2025Q2", 1, 0, 200000, False, False)])
@@ -96,7 +98,8 @@ def test_awkward_text_survives_an_export_that_replaces_an_earlier_one(spark, tmp
 
 
 def test_a_build_names_all_missing_inputs_and_writes_nothing(spark, tmp_path, caplog):
-    status = run("build", feed=tmp_path / "none.csv", catalogs=tmp_path, warehouse=tmp_path / "w", output=tmp_path / "o")
+    targets = {"warehouse": tmp_path / "warehouse", "output": tmp_path / "output"}
+    status = run("build", feed=tmp_path / "none.csv", catalogs=tmp_path, **targets)
     assert status == 1
     assert all(name in caplog.text for name in ("none.csv", "dim_departamento", "dim_trimestre"))
     assert not list(tmp_path.iterdir())

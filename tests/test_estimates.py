@@ -6,13 +6,15 @@ from collections import Counter
 
 from cardmart.analytics.sketches import active_cards, heavy_fraud_merchants, quarterly_card_sketches
 from cardmart.queries import networks, sketches
+from cardmart.schema import MERCHANT
 from tests.support import assert_same_rows, edit_distance, groups_of, stated_result
 
 
 def test_card_estimates_are_close_for_each_quarter_and_for_all(spark, hostile_folder):
     exact = stated_result(hostile_folder, "purchases").query(
         "rows",
-        """SELECT id_ciudad, coalesce(quarter, 'all'), count(*), count(DISTINCT card), count(DISTINCT card) FILTER (is_fraud)
+        """SELECT id_ciudad, coalesce(quarter, 'all'), count(*),
+            count(DISTINCT card), count(DISTINCT card) FILTER (is_fraud)
         FROM rows GROUP BY id_ciudad, ROLLUP (quarter)""",
     )
     estimates = sorted(sketches.approx_active_cards(spark, hostile_folder).collect())
@@ -54,12 +56,14 @@ def _assert_heavy_merchants(estimates, exact):
 
 
 def test_heavy_merchants_of_the_feed(spark, hostile_folder):
-    frauds = stated_result(hostile_folder, "purchases").filter("is_fraud").select("comercio_key", "id_categoria_comercio")
-    _assert_heavy_merchants(sketches.approx_heavy_merchants(spark, hostile_folder).collect(), Counter(frauds.fetchall()))
+    frauds = stated_result(hostile_folder, "purchases").filter("is_fraud").select(*MERCHANT).fetchall()
+    _assert_heavy_merchants(sketches.approx_heavy_merchants(spark, hostile_folder).collect(), Counter(frauds))
 
 
 def test_heavy_merchants_stand_out_among_more_merchants_than_the_sketch_holds(spark):
-    name = "CASE WHEN draw < 333 THEN 'a:b' WHEN draw < 338 THEN 'just in' WHEN draw < 341 THEN 'just out' ELSE string(id) END"
+    name = """CASE
+        WHEN draw < 333 THEN 'a:b' WHEN draw < 338 THEN 'just in' WHEN draw < 341 THEN 'just out' ELSE string(id)
+    END"""
     rows = spark.range(0, 150_000, 1, 4).selectExpr("id", "pmod(id, 1000) AS draw")
     frauds = rows.selectExpr(f"{name} AS comercio_key", "-3L AS id_categoria_comercio", "1 AS es_fraude")
     _assert_heavy_merchants(heavy_fraud_merchants(frauds).collect(), Counter(row[:2] for row in frauds.collect()))
@@ -67,7 +71,7 @@ def test_heavy_merchants_stand_out_among_more_merchants_than_the_sketch_holds(sp
 
 
 def test_typo_groups_are_those_that_all_pairs_would_give(spark, hostile_folder):
-    uses = Counter(stated_result(hostile_folder, "purchases").select("comercio_key", "id_categoria_comercio").fetchall())
+    uses = Counter(stated_result(hostile_folder, "purchases").select(*MERCHANT).fetchall())
     typos = (
         (one, other)
         for one, other in itertools.combinations(uses, 2)

@@ -161,7 +161,8 @@ def test_flags(spark):
 
 
 def test_names(spark):
-    assert evaluate(spark, f"struct({match_key('text')}, {proper_name('text')}, {lenient_label('text')})", NAMES) == NAMES
+    readings = f"struct({match_key('text')}, {proper_name('text')}, {lenient_label('text')})"
+    assert evaluate(spark, readings, NAMES) == NAMES
 
 
 def test_markers_count_only_when_exact_and_missing_words_always(spark):
@@ -200,7 +201,8 @@ def test_title_case_agrees_with_python(spark):
 def test_long_texts_are_read_whole(spark):
     text = "ÁB " * 20_000 + " " * 50_000 + "FIN"
     readings = f"struct({match_key('text')}, {proper_name('text')}, {lenient_label('text')}, {parse_number('text')})"
-    assert evaluate(spark, readings, [text])[text] == ("ab " * 20_000 + "fin", "Áb " * 20_000 + "Fin", text.title(), None)
+    expected = ("ab " * 20_000 + "fin", "Áb " * 20_000 + "Fin", text.title(), None)
+    assert evaluate(spark, readings, [text]) == {text: expected}
 
 
 @pytest.mark.parametrize("size", [0, 3, 300])

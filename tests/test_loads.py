@@ -54,7 +54,8 @@ def test_catalogs_are_replaced_or_extended_and_breaches_are_reported(spark, tmp_
     assert appended.breaches["primary_key", "dim_trimestre"] == appended.breaches["unique", "dim_trimestre"] == 4
 
     warehouse.create()
-    assert load_catalogs(second, warehouse).breaches == {("foreign_key", "dim_ciudad"): 1, ("not_null", "dim_ciudad"): 1}
+    replaced = load_catalogs(second, warehouse)
+    assert replaced.breaches == {("foreign_key", "dim_ciudad"): 1, ("not_null", "dim_ciudad"): 1}
     assert [warehouse.read(catalog).count() for catalog in (CITIES, MARITAL_STATUSES, PROFESSIONS)] == [2, 2, 2]
 
 
@@ -67,7 +68,8 @@ def test_a_stopped_load_is_invisible_and_a_finished_one_is_not_repeated(inputs_o
     delivery = inputs_of([record(nombre_comercio="Nuevo"), record(nombre_comercio="ebano")])
     assert incremental_load(delivery, warehouse, "day 2")["registros_finales_para_carga"] == 2
     assert_same_rows(
-        warehouse.read(MERCHANTS).select(MERCHANTS.id, "nombre_comercio"), [(1, "Ébano"), (2, "McDonald's"), (3, "Nuevo")]
+        warehouse.read(MERCHANTS).select(MERCHANTS.id, "nombre_comercio"),
+        [(1, "Ébano"), (2, "McDonald's"), (3, "Nuevo")],
     )
     added = warehouse.read(FACT).where("load_number = 2").select(FACT.id, "id_cliente", "id_comercio")
     assert_same_rows(added, [(6, 1, 3), (7, 1, 1)])
@@ -108,7 +110,8 @@ def test_nothing_is_written_when_a_fact_key_is_an_orphan(inputs_of, warehouse, m
 def test_null_and_orphan_keys_are_counted_apart(spark):
     schema = ", ".join(f"{dimension.id} bigint" for dimension in DIMENSIONS)
     fact = table_of(spark, [(None, 20 - row // 2, 1, 1, 1) for row in range(24)], schema)
-    dimensions = {dimension: table_of(spark, [[1], [1], [20], [None]], f"{dimension.id} bigint") for dimension in DIMENSIONS}
+    members = table_of(spark, [[1], [1], [20], [None]], "id bigint")
+    dimensions = {dimension: members.toDF(dimension.id) for dimension in DIMENSIONS}
     report = {row[0]: row[1:] for row in find_orphan_keys(fact, dimensions).collect()}
     assert report["id_cliente"] == (24, 0, 0, [], False)
     assert report["id_tarjeta"] == (0, 11, 22, list(range(9, 19)), False)
@@ -120,7 +123,8 @@ def test_a_database_load_keeps_values_whole_and_can_be_repeated(inputs_of, datab
     load_database(inputs_of(GOLDEN), database)
     load_database(inputs_of([record(nombre_comercio=name, monto_transaccion="999999999999.99")]), database)
     assert database.read(MERCHANTS).collect() == [(1, name, 1)]
-    assert database.read(FACT).selectExpr("string(monto_transaccion)", "monto_total").collect() == [("999999999999.99", None)]
+    amounts = database.read(FACT).selectExpr("string(monto_transaccion)", "monto_total")
+    assert amounts.collect() == [("999999999999.99", None)]
     assert database.count(CITIES) == 3
 
 

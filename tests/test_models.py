@@ -56,7 +56,8 @@ def test_a_purchase_far_from_home_ranks_first_for_that_reason(spark, tmp_path):
 
 def test_segments_are_compact_and_cards_lie_nearest_their_own(spark):
     cards = models.card_segments(spark, data_folder("sf0.01")).toPandas()
-    points = np.column_stack([np.log(cards.tx_count), np.log1p(cards.avg_amount), cards.pos_share, cards.financed_share])
+    axes = [np.log(cards.tx_count), np.log1p(cards.avg_amount), cards.pos_share, cards.financed_share]
+    points = np.column_stack(axes)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[cards.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)

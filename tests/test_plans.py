@@ -42,13 +42,15 @@ def test_cleaning_needs_no_shuffle_no_join_and_no_python(spark):
 
 
 def test_no_cell_is_parsed_twice_for_the_sake_of_a_filter(spark):
-    plan = executed_plan(Inputs.from_folder(spark, data_folder("sf0.001")).transactions().where("monto_transaccion > 0"))
+    transactions = Inputs.from_folder(spark, data_folder("sf0.001")).transactions()
+    plan = executed_plan(transactions.where("monto_transaccion > 0"))
     assert not any("RLIKE" in line for line in plan.splitlines() if "Filter" in line)
 
 
 def test_queries_read_only_the_columns_they_need(spark):
     folder = data_folder("sf0.001")
-    assert _columns_read(executed_plan(reports.kpi_fraud_cities(spark, folder))) == {"ciudad", "monto_transaccion", "es_fraude"}
+    city_kpi = executed_plan(reports.kpi_fraud_cities(spark, folder))
+    assert _columns_read(city_kpi) == {"ciudad", "monto_transaccion", "es_fraude"}
     assert len(_columns_read(executed_plan(portfolio.warehouse_top_fraud_cities(spark, folder)))) == 9
 
 

@@ -1,5 +1,7 @@
 """Every query that SQL can state must give what DuckDB gives, on a feed made to be awkward."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardmart.operators import sequences
@@ -7,13 +9,26 @@ from cardmart.queries import portable_sql
 from cardmart.queries.index import all_queries
 from tests.support import assert_same_rows, stated_result
 
-STATEMENTS = portable_sql.statements()
+NAMES = sorted(all_queries().keys() & portable_sql.statements().keys())
+
+
+@pytest.fixture(scope="module")
+def results(spark, hostile_folder, request):
+    """Each selected query's columns and rows, or its error. One query alone leaves most cores idle."""
+
+    def run(name):
+        result = all_queries()[name](spark, hostile_folder)
+        return result.columns, result.collect()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(sequences, "MIN_HOT_ROWS", 100)
+        return {name: pool.submit(run, name) for name in selected}
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if name in STATEMENTS])
-def test_query_gives_what_its_sql_gives(spark, hostile_folder, monkeypatch, name):
-    monkeypatch.setattr(sequences, "MIN_HOT_ROWS", 100)
-    result = all_queries()[name](spark, hostile_folder)
+@pytest.mark.parametrize("name", NAMES)
+def test_query_gives_what_its_sql_gives(results, hostile_folder, name):
+    columns, rows = results[name].result()
     expected = stated_result(hostile_folder, name)
-    assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+    assert columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())

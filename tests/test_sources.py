@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import random
 from decimal import Decimal
 
@@ -57,7 +58,8 @@ def test_a_csv_feed_is_read_by_name_with_its_cells_as_written(spark, tmp_path):
 def test_source_rows_follow_the_files_across_their_splits(spark, tmp_path, configure, multiline):
     configure({"spark.sql.files.maxPartitionBytes": "9000"})
     for name, rows in (("b.csv", range(302, 402)), ("a.csv", range(2, 302))):
-        (tmp_path / name).write_text(feed_csv([record(cuotas=str(row)) for row in rows]), encoding="utf-8-sig", newline="")
+        text = feed_csv([record(cuotas=str(row)) for row in rows])
+        (tmp_path / name).write_text(text, encoding="utf-8-sig", newline="")
     feed = read_feed(spark, str(tmp_path), multiline=multiline)
     numbered = feed.join(source_rows(feed), "id_registro").select("fila_origen", "cuotas")
     assert_same_rows(numbered, [(row, str(row)) for row in range(2, 402)])
@@ -106,11 +108,14 @@ def test_awkward_uploads_are_read_as_python_reads_them(spark):
     chance = random.Random(8)
     pieces = ["a", " ", ",", '"', '""', "\n", "\r\n", "\\", "NULL", "\ufeff", "\u2028", "\x85"]
     header = ",".join(FEED_COLUMNS)
-    texts = ["", "\ufeff", "\ufeff\r\n\n", '""', header, f"\ufeff\n\n{header},,x,x\n\n \n\"\"\nana,f\r\n\r\n,,", header.upper()]
+    texts = ["", "﻿", "﻿\r\n\n", '""', header, header.upper()]
+    texts.append(f'﻿\n\n{header},,x,x\n\n \n""\nana,f\r\n\r\n,,')
     texts.append(feed_csv([record(nombre_comercio='a "long" name, ' * 5000)]))
     for _ in range(30):
-        records = [{name: "".join(chance.choices(pieces, k=chance.randrange(4))) for name in FEED_COLUMNS} for _ in "abc"]
-        text = feed_csv(records, chance.sample(FEED_COLUMNS, 31), quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+        cells = ("".join(chance.choices(pieces, k=chance.randrange(4))) for _ in itertools.count())
+        records = [dict(zip(FEED_COLUMNS, cells)) for _ in range(3)]
+        quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        text = feed_csv(records, chance.sample(FEED_COLUMNS, len(FEED_COLUMNS)), quoting=quoting)
         texts.append(chance.choice(["", "\ufeff"]) + text.removesuffix(chance.choice(["", "\r\n"])))
     checks, records = _parsed_by_python(enumerate(texts))
     assert_same_rows(check_headers(_uploads(spark, texts)), checks)

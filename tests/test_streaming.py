@@ -44,7 +44,8 @@ def test_each_batch_is_loaded_once(deliver, warehouse):
     deliver(lambda stream: load_continuously(stream, warehouse), GOLDEN[5:], GOLDEN)
     assert_same_rows(warehouse.read(FACT).select(FACT.id, "id_registro"), [(1 + at, 100 + at) for at in range(5)])
     assert warehouse.read(QUARANTINE).count() == 6
-    assert_same_rows(warehouse.read(LOADS).select("load_id", "registros_entrada"), [("deliveries-0", 3), ("deliveries-1", 8)])
+    counters = warehouse.read(LOADS).select("load_id", "registros_entrada")
+    assert_same_rows(counters, [("deliveries-0", 3), ("deliveries-1", 8)])
 
 
 def test_a_week_is_flagged_and_cleared_again_by_late_rows(spark, deliver, tmp_path):
@@ -84,7 +85,8 @@ def test_an_alert_is_raised_once_whichever_record_comes_first(spark, deliver, tm
 
 def test_only_exact_copies_are_dropped(spark, deliver, tmp_path):
     alike = [record(), record(cuotas=""), record(cuotas="null"), record(impuesto=""), record(ciudad="bogota ")]
-    deliver(lambda stream: resends.drop_resent_records(stream.feed, str(tmp_path)), alike[:2], alike[:2] * 50 + alike[2:])
+    resent = alike[:2] * 50 + alike[2:]
+    deliver(lambda stream: resends.drop_resent_records(stream.feed, str(tmp_path)), alike[:2], resent)
     assert_same_rows(resends.read_first_copies(spark, str(tmp_path)).select("id_registro"), zip([0, 1, 200, 201, 202]))
 
 
@@ -99,8 +101,10 @@ def test_the_replayed_feed_keeps_one_copy_of_every_record(spark, hostile_folder)
 def test_the_replayed_feed_gives_the_members_of_a_full_refresh(spark, hostile_folder):
     loaded = streams.stream_warehouse_load(spark, hostile_folder)
     rows = loaded.orderBy("id_registro").collect()
-    expected = stated_result(hostile_folder, "keyed_transactions").select(*loaded.columns).order("id_registro").fetchall()
+    refreshed = stated_result(hostile_folder, "keyed_transactions")
+    expected = refreshed.select(*loaded.columns).order("id_registro").fetchall()
     assert [(row[0], *row[6:]) for row in rows] == [(row[0], *row[6:]) for row in expected]
     for column, _ in enumerate(DIMENSIONS, 1):
         pairs = {(row[column], other[column]) for row, other in zip(rows, expected)}
-        assert sorted(ours for ours, _ in pairs) == sorted(theirs for _, theirs in pairs) == list(range(1, len(pairs) + 1))
+        streamed_ids, refreshed_ids = map(sorted, zip(*pairs))
+        assert streamed_ids == refreshed_ids == list(range(1, len(pairs) + 1))
