@@ -68,8 +68,11 @@ def _inputs(spark: SparkSession, args: Namespace, catalogs: Catalogs) -> Inputs:
 
 def _report_rows(spark: SparkSession, args: Namespace, *, trim_flag: bool) -> DataFrame:
     if args.warehouse:
-        transactions = flatten(Warehouse(spark, args.warehouse).snapshot())
-        return scratch.materialize(lenient.from_warehouse(transactions, args.rules))
+        warehouse = Warehouse(spark, args.warehouse)
+        transactions = flatten(warehouse.years(*args.years) if args.years else warehouse.snapshot())
+        return lenient.from_warehouse(scratch.materialize(transactions.select(*lenient.REPORT_INPUTS)), args.rules)
+    if args.years:
+        raise MissingInputError("--years needs --warehouse.")
     feed = read_feed(spark, args.feed, lenient.OLDER_COLUMNS, multiline=not args.split_csv)
     return lenient.from_raw_feed(feed, args.rules, trim_flag=trim_flag)
 
@@ -217,7 +220,8 @@ def _parser() -> ArgumentParser:
     command(_uploads, "uploads", "catalogs", "output")
     reports = command(_reports, "output", either=("feed", "warehouse"))
     reports.add_argument("--only", nargs="+", choices=REPORTS, help="the reports to write; all by default")
-    command(_kpis, "output", either=("feed", "warehouse"))
+    for sub in (reports, command(_kpis, "output", either=("feed", "warehouse"))):
+        sub.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="only these warehouse years")
     stream = command(_stream, "deliveries", "catalogs", "output")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; by default stop when done")

@@ -81,7 +81,8 @@ def fold(text: str) -> str:
     it. Spark does not allow such calls in a join condition: select the key first, then join on it.
     """
     decomposed = f"try_reflect('com.ibm.icu.text.Normalizer', 'decompose', {text}, false)"
-    return rf"lower(regexp_replace({decomposed}, r'\p{{Mn}}', ''))"
+    # Under a Turkish locale ``lower`` would give a capital I no dot.
+    return rf"lower(replace(regexp_replace({decomposed}, r'\p{{Mn}}', ''), 'I', 'i'))"
 
 
 def match_key(text: str) -> str:

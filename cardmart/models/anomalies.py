@@ -42,7 +42,7 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     """
     burden = f"{LOG_AMOUNT} - ln(ingresos_mensuales)"
     channel = or_unknown("canal_transaccion")
-    kept = ["id_registro", "es_fraude", CARD, _CATEGORY, "id_ciudad"]
+    kept = ["id_registro", "es_fraude", CARD, _CATEGORY, "id_ciudad", "monto_transaccion"]
     rows = materialize(project(transactions, kept, log_amount=LOG_AMOUNT, burden=burden, channel=channel))
     trades = rows.groupBy(_CATEGORY).agg(
         *named(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardmart.functions.sql import derive, named
 from cardmart.operators.cleaning import mask_card_numbers
 from cardmart.operators.numbering import number_rows
-from cardmart.schema import CATALOGS, DIMENSIONS, FACT, MEASURES, PROVINCES, QUARTERS, Dimension, Table
+from cardmart.schema import CATALOGS, DIMENSIONS, FACT, FACT_YEAR, MEASURES, PROVINCES, QUARTERS, Dimension, Table
 
 FLAT_COLUMNS = (
     "id_transaccion",
@@ -46,11 +46,11 @@ FLAT_COLUMNS = (
 )
 
 
-def _with_ids(rows: DataFrame, members: DataFrame, id_column: str, key: Mapping[str, str]) -> DataFrame:
-    """Left-join ids on a natural key, null matching null. ``key`` maps member to row columns."""
-    ids = members.selectExpr(id_column, *(f"{column} AS _{column}" for column in key))
+def _join_members(rows: DataFrame, members: DataFrame, key: Mapping[str, str], how: str, *taken: str) -> DataFrame:
+    """Join on a natural key, null matching null. ``key`` maps the members' columns to the rows'."""
+    members = members.selectExpr(*taken, *(f"{column} AS _{column}" for column in key))
     same_member = " AND ".join(f"{source} <=> _{column}" for column, source in key.items())
-    return rows.join(ids, F.expr(same_member), "left").drop(*(f"_{column}" for column in key))
+    return rows.join(members, F.expr(same_member), how).drop(*(f"_{column}" for column in key))
 
 
 def assign_surrogate_keys(
@@ -64,7 +64,10 @@ def assign_surrogate_keys(
     if stored is None:
         return derive(number_rows(members, ["first_id"], id_column), is_new="true")
     greatest_id = stored.agg(F.max(id_column)).first()[0] or 0
-    matched = _with_ids(members, stored, id_column, {column: column for column in natural_key})
+    key = {column: column for column in natural_key}
+    # In this direction Spark can broadcast a small delivery, and the large stored table is only scanned.
+    known = _join_members(stored, members, key, "left_semi")
+    matched = _join_members(members, known, key, "left", id_column)
     # Nulls sort first, so the new members take the first numbers.
     numbered = number_rows(matched, [id_column, "first_id"], "_next_id", greatest_id + 1)
     ids = {id_column: f"coalesce({id_column}, _next_id)", "is_new": f"{id_column} IS NULL"}
@@ -92,15 +95,16 @@ def build_dimension(transactions: DataFrame, dimension: Dimension) -> DataFrame:
 def attach_surrogate_key(transactions: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
     """Add the id of each transaction's member. No row is lost or multiplied."""
     key = {column: dimension.source(column) for column in dimension.natural_key}
-    return _with_ids(transactions, members, dimension.id, key)
+    return _join_members(transactions, members, key, "left", dimension.id)
 
 
 def build_fact(transactions: DataFrame, members: Mapping[Dimension, DataFrame], first_id: int = 1) -> DataFrame:
     """One fact row per transaction, repeats included, numbered in order of arrival."""
     for dimension in DIMENSIONS:
         transactions = attach_surrogate_key(transactions, dimension, members[dimension])
-    columns = [column for column in FACT.stored_columns if column != FACT.id]
-    return number_rows(transactions.select(*columns), ["id_registro"], FACT.id, first_id).select(*FACT.stored_columns)
+    year = f"year(fecha_transaccion) AS {FACT_YEAR}"
+    keyed = transactions.selectExpr("id_registro", *(dimension.id for dimension in DIMENSIONS), *MEASURES, year)
+    return number_rows(keyed, ["id_registro"], FACT.id, first_id).selectExpr(*FACT.stored_columns)
 
 
 def latest_members(transactions: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:

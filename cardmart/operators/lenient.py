@@ -28,6 +28,7 @@ REPORT_LABELS = (
     "canal_transaccion",
 )
 REPORT_NUMBERS = ("monto_transaccion", "impuesto", "ingresos_mensuales")
+REPORT_INPUTS = (*REPORT_LABELS, *REPORT_NUMBERS, "monto_total", "es_fraude", "fecha_transaccion")
 
 # Columns that only files in the older layout carry.
 OLDER_COLUMNS = ("id_transaccion", "monto_total", "comision")

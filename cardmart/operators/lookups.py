@@ -93,7 +93,7 @@ class Lookups:
             .groupBy(*named(_wanted="key"))
             .agg(F.max("id" if kind == _ID else "text").alias(found))
         )
-        return join_summary(rows, table, F.expr(f"{key} = _wanted"), "left").drop("_wanted"), found
+        return join_summary(derive(rows, _wanted=key), table, "_wanted", "left").drop("_wanted"), found
 
     def key_expressions(self) -> dict[str, str]:
         """The match keys that the other methods need, to be added to the raw rows first.

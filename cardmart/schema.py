@@ -175,11 +175,13 @@ class Table:
         name: Its name in the warehouse.
         columns: Its published columns and their types. The first is the primary key.
         bookkeeping: Further stored columns that loads need and exports leave out.
+        partition_by: The bookkeeping columns by which each load's files are laid out.
     """
 
     name: str
     columns: Mapping[str, str]
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
+    partition_by: tuple[str, ...] = ()
 
     @property
     def id(self) -> str:
@@ -337,10 +339,12 @@ LOCATIONS = Dimension(
 )
 DIMENSIONS = (CUSTOMERS, CARDS, DATES, MERCHANTS, LOCATIONS)
 
+FACT_YEAR = "anio_transaccion"
 FACT = Table(
     "fact_transaccion_tarjeta",
     {"id_transaccion": "bigint", **{dimension.id: "bigint" for dimension in DIMENSIONS}, **MEASURES},
-    bookkeeping={"id_registro": "bigint"},
+    bookkeeping={"id_registro": "bigint", FACT_YEAR: "int"},
+    partition_by=(FACT_YEAR,),
 )
 
 DERIVED_TABLES = (*DIMENSIONS, FACT)

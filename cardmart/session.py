@@ -38,7 +38,9 @@ SQL_DEFAULTS = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in ``SQL_DEFAULTS``. Whatever the session sets itself is left alone."""
-    for setting, value in SQL_DEFAULTS.items():
+    # Streams cannot merge small partitions, so on one machine Spark's 200 would mean 200 state stores.
+    local = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    for setting, value in (SQL_DEFAULTS | local).items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark

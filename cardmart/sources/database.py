@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart.errors import IntegrityError, MissingInputError
 from cardmart.functions.sql import constant_table
 from cardmart.schema import DERIVED_TABLES, LOADS, WAREHOUSE_TABLES, Catalog, Table, ddl
-from cardmart.session import is_local, side_by_side
+from cardmart.session import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,8 @@ class Database:
 
     @classmethod
     def in_process(cls, spark: SparkSession, name: str = "cardmart") -> Database:
-        """An in-memory Derby database for trial runs. It opens no port, so only local mode sees it."""
-        if not is_local(spark):
+        """An in-memory Derby database for trial runs. It opens no port, so only this process sees it."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise MissingInputError(f"Set {URL_SETTING} to a database that every executor can reach.")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:{name};create=true")

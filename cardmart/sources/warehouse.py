@@ -1,9 +1,9 @@
 """The warehouse as a folder of plain Parquet tables.
 
 Catalogs are unpartitioned. The dimensions, the fact and the quarantine are partitioned by
-``load_number``, so a load only ever writes folders of its own. A load is finished once it has a row
-in the ``cargas`` table, which is written last; ``snapshot`` shows finished loads only. One writer at
-a time is assumed.
+``load_number``, so a load only ever writes folders of its own; the fact is further partitioned by year.
+A load is finished once it has a row in the ``cargas`` table, which is written last, and ``snapshot``
+shows finished loads only. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart import files
 from cardmart.errors import MissingInputError
 from cardmart.functions.sql import constant_table, literal
-from cardmart.schema import DERIVED_TABLES, LOADS, QUARANTINE, WAREHOUSE_TABLES, Catalog, Table, ddl
+from cardmart.schema import DERIVED_TABLES, FACT, FACT_YEAR, LOADS, QUARANTINE, WAREHOUSE_TABLES, Catalog, Table, ddl
 from cardmart.session import side_by_side
 from cardmart.sources.catalogs import SYNONYM_TABLE, Catalogs, read_synonyms
-from cardmart.sources.parquet import read_if_present, replace_partitions
+from cardmart.sources.parquet import read_if_present, replace_partitions, write_table
 
 LOAD_NUMBER = "load_number"
 
@@ -67,10 +67,9 @@ class Warehouse:
     def _create_table(self, table: Table, reset: bool) -> None:
         if not reset and files.exists(self.spark, self.path(table)):
             return
-        if isinstance(table, Catalog):
-            self.write_catalog(table, self._empty(table))
-        else:
-            self.write_load(table, self._empty(table), 0)
+        # A file without rows, in a partition that no load uses, tells any reader the table's types.
+        partitions = () if isinstance(table, Catalog) else (LOAD_NUMBER, *table.partition_by)
+        write_table(self._empty(table), self.location, "/".join([table.name, *(f"{name}=0" for name in partitions)]))
 
     def read(self, table: Table) -> DataFrame:
         """All stored rows of a table, also those of a load that has not finished."""
@@ -86,6 +85,11 @@ class Warehouse:
         stored = {table: self.read(table) for table in tables}
         return {table: rows if isinstance(table, Catalog) else rows.where(finished) for table, rows in stored.items()}
 
+    def years(self, first: int, last: int) -> dict[Table, DataFrame]:
+        """The snapshot with only the facts of some years; the other years' files are not opened."""
+        tables = self.snapshot()
+        return {**tables, FACT: tables[FACT].where(f"{FACT_YEAR} BETWEEN {first} AND {last}")}
+
     def catalogs(self) -> Catalogs:
         """The stored catalogs and synonyms."""
         return Catalogs(self.read, lambda: read_synonyms(self.spark, self.location))
@@ -113,12 +117,12 @@ class Warehouse:
     def write_load(self, table: Table, rows: DataFrame, load_number: int) -> None:
         """Store one load's rows, over whatever an unfinished attempt left. Other loads are untouched."""
         folder = f"{self.path(table)}/{LOAD_NUMBER}={load_number}"
-        rows.selectExpr(*table.stored_columns).write.parquet(folder, mode="overwrite")
+        rows.selectExpr(*table.stored_columns).write.parquet(folder, "overwrite", list(table.partition_by))
 
     def replace(self, table: Table, rows: DataFrame, load_number: int = 1) -> None:
         """Make ``rows`` all that a table holds."""
         stored = rows.selectExpr(*table.stored_columns, f"{load_number} AS {LOAD_NUMBER}")
-        stored.write.parquet(self.path(table), mode="overwrite", partitionBy=LOAD_NUMBER)
+        stored.write.parquet(self.path(table), "overwrite", [LOAD_NUMBER, *table.partition_by])
 
     def retain(self, table: Table, rows: DataFrame) -> None:
         """Keep only ``rows`` in a table, each under its own ``load_number``. A failure loses none."""

@@ -159,7 +159,7 @@ def _scrambled_date(chance: random.Random) -> str:
 
 def _scrambled_text(chance: random.Random, text: str | None) -> str:
     text = text or ""
-    odd = ["", " ", " #N/A ", "#NA", "-1.#IND", " nOnE\n", "́"]
+    odd = ["", " ", " #N/A ", "#NA", "-1.#IND", " nOnE\n", "\u0301"]
     odd += ["pos", "APP MÓVIL", "${user.name}", 'a\\"b,c', "24h"]
     respelled = [text.upper(), text.lower(), f"\u2003{text}\r\n", text.replace(" ", " \t"), text[1:], f"{text}ña"]
     return chance.choice(odd + respelled * 3)

@@ -1,5 +1,6 @@
 """From a CSV file to the warehouse, the exports and the reports, as an operator runs it."""
 
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -7,11 +8,11 @@ import pytest
 
 from cardmart.cli import main
 from cardmart.operators.screening import INCOMPLETE, UNRESOLVED
-from cardmart.schema import CITIES, DIMENSIONS, FACT, LOADS, MERCHANTS, QUARANTINE, WAREHOUSE_TABLES
+from cardmart.schema import CITIES, DIMENSIONS, FACT, FACT_YEAR, LOADS, MERCHANTS, QUARANTINE, WAREHOUSE_TABLES
 from cardmart.sources.csv import read_csv
 from cardmart.sources.warehouse import Warehouse
 from tests.feeds import GOLDEN, feed_csv, record, write_csv_catalogs
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 
 def run(command, *flags, **options):
@@ -79,6 +80,12 @@ def test_kpis_from_the_warehouse(spark, built, tmp_path):
     assert_same_rows(trend, [(month, index, 50000, 150000, "rising") for index, month in months])
 
 
+def test_a_choice_of_years_prunes_the_fact(spark, built):
+    warehouse = Warehouse(spark, str(built["warehouse"]))
+    assert [warehouse.years(2020, last)[FACT].count() for last in (2024, 2025)] == [0, 5]
+    assert re.search(rf"PartitionFilters: \[[^\]]*{FACT_YEAR}", executed_plan(warehouse.years(2020, 2024)[FACT]))
+
+
 def test_reports_from_the_raw_feed_reject_nothing(spark, built, tmp_path):
     assert run("reports", "--only", "fraud", feed=built["feed"], output=tmp_path) == 0
     summary = spark.read.parquet(f"{tmp_path}/fraud").where("section = 'summary'")

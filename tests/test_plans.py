@@ -6,13 +6,14 @@ import pytest
 
 from cardmart.functions.sql import named
 from cardmart.inputs import Inputs
+from cardmart.operators import dimensions
 from cardmart.operators.dimensions import attach_surrogate_key, find_members
 from cardmart.operators.summaries import join_summary
 from cardmart.queries import cleaning, portfolio, reports
 from cardmart.schema import MERCHANTS
 from cardmart.scratch import materialize
 from cardmart.session import apply_defaults
-from tests.support import data_folder, executed_plan
+from tests.support import assert_same_rows, data_folder, executed_plan
 
 
 def _columns_read(plan):
@@ -69,3 +70,19 @@ def test_the_rows_of_a_hot_key_are_split_when_joined_to_their_summary(hot_rows):
     joined = join_summary(hot_rows, hot_rows.groupBy("comercio_key").count(), "comercio_key")
     assert len(joined.collect()) == 30_000
     assert "skew=true" in executed_plan(joined)
+
+
+def test_a_small_delivery_does_not_shuffle_the_stored_dimension(spark, monkeypatch):
+    columns = ["md5(string(id)) AS comercio_key", "'Tienda' AS nombre_comercio", "1L AS id_categoria_comercio"]
+    stored = materialize(spark.range(1, 500_000).selectExpr("id AS id_comercio", *columns))
+    delivery = materialize(spark.range(499_998, 500_002).selectExpr("id AS id_registro", *columns))
+    plans, number_rows = [], dimensions.number_rows
+
+    def note_plan(rows, *arguments):
+        plans.append(executed_plan(rows))
+        return number_rows(rows, *arguments)
+
+    monkeypatch.setattr(dimensions, "number_rows", note_plan)
+    members = find_members(delivery, MERCHANTS, stored).select("id_comercio", "is_new")
+    assert_same_rows(members, [(499_998, False), (499_999, False), (500_000, True), (500_001, True)])
+    assert re.search("BroadcastHashJoin .* LeftSemi", plans[0])

@@ -108,8 +108,8 @@ def test_awkward_uploads_are_read_as_python_reads_them(spark):
     chance = random.Random(8)
     pieces = ["a", " ", ",", '"', '""', "\n", "\r\n", "\\", "NULL", "\ufeff", "\u2028", "\x85"]
     header = ",".join(FEED_COLUMNS)
-    texts = ["", "﻿", "﻿\r\n\n", '""', header, header.upper()]
-    texts.append(f'﻿\n\n{header},,x,x\n\n \n""\nana,f\r\n\r\n,,')
+    texts = ["", "\ufeff", "\ufeff\r\n\n", '""', header, header.upper()]
+    texts.append(f'\ufeff\n\n{header},,x,x\n\n \n""\nana,f\r\n\r\n,,')
     texts.append(feed_csv([record(nombre_comercio='a "long" name, ' * 5000)]))
     for _ in range(30):
         cells = ("".join(chance.choices(pieces, k=chance.randrange(4))) for _ in itertools.count())
