@@ -92,9 +92,9 @@ def monthly_fraud(rows: DataFrame) -> DataFrame:
 
 
 KPI_TABLES = {
-    "cities": top_fraud_cities,
-    "quarters": quarterly_fraud,
-    "card_tiers": fraud_by_card_tier,
-    "merchants": top_fraud_merchants,
-    "months": monthly_fraud,
+    "kpi_cities": top_fraud_cities,
+    "kpi_quarters": quarterly_fraud,
+    "kpi_card_tiers": fraud_by_card_tier,
+    "kpi_merchants": top_fraud_merchants,
+    "kpi_months": monthly_fraud,
 }

@@ -14,16 +14,14 @@ from cardmart import scratch
 from cardmart.analytics.executive import REPORTS
 from cardmart.errors import CardmartError, MissingInputError
 from cardmart.inputs import Inputs
-from cardmart.operators import lenient
-from cardmart.operators.dimensions import flatten
 from cardmart.operators.integrity import require_valid_keys
 from cardmart.plans.build import build_warehouse
-from cardmart.plans.catalogs import load_catalogs
+from cardmart.plans.catalogs import install_catalogs
 from cardmart.plans.database import append_to_database, load_database
 from cardmart.plans.exports import export_feed
 from cardmart.plans.loads import full_refresh, incremental_load
 from cardmart.plans.quarantine import adopt_rejected_categories, replay_rejects
-from cardmart.plans.reports import write_kpi_tables
+from cardmart.plans.reports import feed_rows, warehouse_rows, write_executive_reports, write_kpi_tables
 from cardmart.plans.uploads import process_uploads
 from cardmart.queries.index import all_queries
 from cardmart.rules import DEFAULT_RULES, Rules
@@ -35,22 +33,13 @@ from cardmart.sources.feed import read_feed
 from cardmart.sources.parquet import write_table
 from cardmart.sources.uploads import read_uploads
 from cardmart.sources.warehouse import Warehouse
-from cardmart.streaming import alerts, monitors, resends
 from cardmart.streaming.deliveries import drain, read_deliveries
-from cardmart.streaming.warehouse import load_continuously
+from cardmart.streaming.jobs import JOBS
 
 log = logging.getLogger("cardmart")
 
 PASSWORD_VARIABLE = "CARDMART_JDBC_PASSWORD"
 
-STREAMS = {
-    "warehouse": lambda stream, folder: load_continuously(stream, Warehouse(stream.spark, folder)),
-    "weekly-fraud": monitors.monitor_weekly_fraud,
-    "card-state": monitors.track_cards,
-    "first-copies": lambda stream, folder: resends.drop_resent_records(stream.feed, folder),
-    "use-after-fraud": alerts.alert_on_use_after_fraud,
-}
-
 _PATHS = {
     "feed": "the raw feed: a Parquet table, a header CSV file or a folder of them",
     "catalogs": "the folder with the seven dim_ catalogs and, optionally, sinonimos (Parquet or CSV)",
@@ -66,15 +55,12 @@ def _inputs(spark: SparkSession, args: Namespace, catalogs: Catalogs) -> Inputs:
     return Inputs(read_feed(spark, args.feed, multiline=not args.split_csv), catalogs, args.rules)
 
 
-def _report_rows(spark: SparkSession, args: Namespace, *, trim_flag: bool) -> DataFrame:
+def _report_rows(spark: SparkSession, args: Namespace, *, for_kpis: bool = False) -> DataFrame:
     if args.warehouse:
-        warehouse = Warehouse(spark, args.warehouse)
-        transactions = flatten(warehouse.years(*args.years) if args.years else warehouse.snapshot())
-        return lenient.from_warehouse(scratch.materialize(transactions.select(*lenient.REPORT_INPUTS)), args.rules)
+        return warehouse_rows(Warehouse(spark, args.warehouse), args.rules, args.years)
     if args.years:
         raise MissingInputError("--years needs --warehouse.")
-    feed = read_feed(spark, args.feed, lenient.OLDER_COLUMNS, multiline=not args.split_csv)
-    return lenient.from_raw_feed(feed, args.rules, trim_flag=trim_flag)
+    return feed_rows(spark, args.feed, args.rules, for_kpis=for_kpis, multiline=not args.split_csv)
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
@@ -84,15 +70,9 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_catalogs(spark: SparkSession, args: Namespace) -> None:
-    """Create the warehouse's tables where they are missing, and load the catalogs and synonyms."""
-    if not (args.schema_only or args.catalogs):
-        raise MissingInputError("Give --catalogs, or --schema-only.")
-    warehouse = Warehouse(spark, args.warehouse)
-    warehouse.create(reset=args.reset)
-    if not args.schema_only:
-        catalogs = Catalogs.from_folder(spark, args.catalogs)
-        load_catalogs(catalogs, warehouse, append=args.append)
-        warehouse.write_synonyms(catalogs.synonyms)
+    """Load the catalogs and synonyms into the warehouse, or only create its tables."""
+    modes = {"create_schema": args.create_schema, "reset": args.reset, "append": args.append}
+    install_catalogs(args.catalogs, Warehouse(spark, args.warehouse), **modes)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -146,21 +126,19 @@ def _uploads(spark: SparkSession, args: Namespace) -> None:
 
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Write the executive reports, from the raw feed or from the warehouse."""
-    rows = _report_rows(spark, args, trim_flag=True)
-    for name in args.only or REPORTS:
-        write_table(REPORTS[name](rows), args.output, name)
+    write_executive_reports(_report_rows(spark, args), args.output, args.only)
 
 
 def _kpis(spark: SparkSession, args: Namespace) -> None:
     """Write the five fraud KPI tables, from the raw feed or from the warehouse."""
-    headline = write_kpi_tables(_report_rows(spark, args, trim_flag=False), args.output)
+    headline = write_kpi_tables(_report_rows(spark, args, for_kpis=True), args.output)
     log.info("Headline figures: %s", headline.first().asDict())
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job. It resumes where it stopped."""
     feed = read_deliveries(spark, args.deliveries, args.files_per_batch)
-    writer = STREAMS[args.job](Inputs(feed, Catalogs.from_folder(spark, args.catalogs), args.rules), args.output)
+    writer = JOBS[args.job](Inputs(feed, Catalogs.from_folder(spark, args.catalogs), args.rules), args.output)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -201,8 +179,10 @@ def _parser() -> ArgumentParser:
     build = command(_build, "feed", "catalogs", "warehouse", "output")
     build.add_argument("--export-only", action="store_true", help="leave the stored dimensions and fact as they are")
     catalogs = command(_load_catalogs, "warehouse", has_rules=False)
-    catalogs.add_argument("--catalogs", help=_PATHS["catalogs"])
-    catalogs.add_argument("--schema-only", action="store_true", help="only create the tables")
+    source = catalogs.add_mutually_exclusive_group(required=True)
+    source.add_argument("--catalogs", help=_PATHS["catalogs"])
+    source.add_argument("--schema-only", action="store_true", help="only create the tables")
+    catalogs.add_argument("--create-schema", action="store_true", help="create missing tables first")
     catalogs.add_argument("--append", action="store_true", help="add to the stored catalogs instead of replacing them")
     for sub in (build, catalogs):
         sub.add_argument("--reset", action="store_true", help="empty all existing tables first")
@@ -219,11 +199,11 @@ def _parser() -> ArgumentParser:
     replay.add_argument("--adopt-categories", type=int, metavar="N", help="first list categories that N rejects name")
     command(_uploads, "uploads", "catalogs", "output")
     reports = command(_reports, "output", either=("feed", "warehouse"))
-    reports.add_argument("--only", nargs="+", choices=REPORTS, help="the reports to write; all by default")
+    reports.add_argument("--only", nargs="+", choices=REPORTS, default=(), help="the reports to write; all by default")
     for sub in (reports, command(_kpis, "output", either=("feed", "warehouse"))):
-        sub.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="only these warehouse years")
+        sub.add_argument("--years", nargs="+", type=int, default=(), help="only these years of the warehouse")
     stream = command(_stream, "deliveries", "catalogs", "output")
-    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("job", choices=JOBS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; by default stop when done")
     stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
     query = command(_query, "data", has_rules=False)

@@ -30,6 +30,11 @@ CORE_COLUMNS = (
 )
 
 
+def feed_path(spark: SparkSession, folder: str) -> str:
+    """Where the feed of a data folder is."""
+    return files.require_table(spark, folder, FEED_TABLE)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Raw records, as a batch or a stream, and what it takes to clean them."""
@@ -47,8 +52,7 @@ class Inputs:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> Inputs:
         """The feed ``transacciones``, the catalogs and the synonyms of one folder."""
-        feed = read_feed(spark, files.require_table(spark, folder, FEED_TABLE))
-        return cls(feed, Catalogs.from_folder(spark, folder), rules)
+        return cls(read_feed(spark, feed_path(spark, folder)), Catalogs.from_folder(spark, folder), rules)
 
     @property
     def spark(self) -> SparkSession:

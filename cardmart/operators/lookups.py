@@ -20,17 +20,17 @@ from cardmart.operators.summaries import join_summary
 from cardmart.schema import CITIES, LABEL_CATALOGS, LABEL_COLUMNS, PROVINCES, QUARTERS, Catalog
 from cardmart.sources.catalogs import Catalogs
 
-MAX_CONSTANT_ENTRIES = 10_000
+MAX_CONSTANT_ENTRIES = 20_000
 
 # Match keys hold no tabs, so a tab can join two of them or stand for "matches nothing".
 _TAB = r"'\t'"
 _QUARTER = "trimestre_numero"
 
 # The kinds of lookup that exist for each label column.
-_SPELLING = "spelling"
-_SYNONYM = "synonym"
-_SYNONYM_KEY = "synonym_key"
-_ID = "id"
+_SPELLING = "spelling"  # a common spelling -> its match key
+_SYNONYM = "synonym"  # a match key -> its configured label
+_SYNONYM_KEY = "synonym_key"  # a match key -> that of its configured label, where the two differ
+_ID = "id"  # a listed label's match key -> its catalog id
 
 
 def key_column(column: str) -> str:
@@ -53,10 +53,18 @@ def _entries(catalogs: Catalogs, columns: Iterable[str], listed: Iterable[Catalo
         "columna", "variante", "etiqueta AS label", "bigint(NULL) AS id", "string(NULL) AS province"
     )
     labels = reduce(DataFrame.union, (_listed_labels(catalogs, catalog) for catalog in listed), synonyms)
-    keyed = labels.selectExpr("*", f"{match_key('label')} AS label_key", f"{match_key('province')} AS province_key")
+    keyed = derive(
+        labels,
+        label_key=match_key("label"),
+        upper_key=match_key("upper(label)"),
+        lower_key=match_key("lower(label)"),
+        province_key=match_key("province"),
+    )
     id_key = f"if(columna = '{CITIES.feed_column}', concat(label_key, {_TAB}, province_key), label_key)"
-    kinds = f"""stack(4,
+    kinds = f"""stack(6,
         '{_SPELLING}', label, label_key,
+        '{_SPELLING}', upper(label), upper_key,
+        '{_SPELLING}', lower(label), lower_key,
         '{_SYNONYM}', variante, label,
         '{_SYNONYM_KEY}', nullif(variante, label_key), coalesce(label_key, {_TAB}),
         '{_ID}', if(id IS NULL, NULL, {id_key}), ''
@@ -77,6 +85,7 @@ class Lookups:
         self.columns = [column for column in columns if column in LABEL_COLUMNS]
         self._catalogs = [catalog for catalog in LABEL_CATALOGS if catalog.feed_column in self.columns]
         self._entries = _entries(catalogs, self.columns, [*self._catalogs, QUARTERS] if with_ids else [])
+        # In this order the greatest of a key's values comes last, and so stays in its map.
         fetched = self._entries.orderBy("id", "text").take(MAX_CONSTANT_ENTRIES + 1)
         self._is_constant = len(fetched) <= MAX_CONSTANT_ENTRIES
         self._maps: dict[tuple[str, str], dict] = defaultdict(dict)
@@ -98,7 +107,7 @@ class Lookups:
     def key_expressions(self) -> dict[str, str]:
         """The match keys that the other methods need, to be added to the raw rows first.
 
-        Most labels are spelled as they are listed, and their keys are known without computing them.
+        Most labels are spelled as listed, or so in one case, and their keys need not be computed.
         """
         return {
             key_column(column): f"coalesce({look_up(column, self._maps[column, _SPELLING])}, {match_key(column)})"

@@ -17,7 +17,7 @@ from cardmart.operators.lookups import Lookups, key_column
 from cardmart.operators.measures import ALWAYS_COMPUTED, MEASURE_INPUTS, measures, narrowed
 from cardmart.operators.numbering import number_rows
 from cardmart.rules import DEFAULT_RULES, Rules
-from cardmart.schema import FEED_COLUMNS, OPTIONAL_CATALOGS, REQUIRED_CATALOGS, TRANSACTION
+from cardmart.schema import FEED_COLUMNS, NAME_COLUMNS, OPTIONAL_CATALOGS, REQUIRED_CATALOGS, TRANSACTION
 
 # The reasons that quarantined records carry. The second is followed by the id column's name.
 INCOMPLETE = "Faltan campos esenciales luego de la limpieza"
@@ -42,19 +42,19 @@ _ALWAYS_READ = (
     "es_fraude",
 )
 
-# A name or label is null exactly when its match key is, and testing the key lets Spark skip
-# respelling the text wherever only the verdict is wanted.
+# Names and labels are tested before they are respelled, so that Spark can skip the respelling wherever
+# only the verdict is wanted.
+_LACKS_NAME = " OR ".join(map(is_missing, NAME_COLUMNS))
 _ESSENTIALS = (
     "numero_enmascarado",
     "fecha_transaccion",
-    "comercio_key",
     *map(key_column, ("categoria_comercio", "departamento", "ciudad")),
     narrowed("monto_transaccion"),
 )
 
 
 def _reason(ids: Mapping[str, str]) -> str:
-    lacks_essential = " OR ".join(["_no_customer", *(f"{value} IS NULL" for value in _ESSENTIALS)])
+    lacks_essential = " OR ".join(["_lacks_name", *(f"{value} IS NULL" for value in _ESSENTIALS)])
     lacks_key = (f"WHEN {ids[catalog.id]} IS NULL THEN '{UNRESOLVED}{catalog.id}'" for catalog in REQUIRED_CATALOGS)
     return f"CASE WHEN {lacks_essential} THEN '{INCOMPLETE}' {' '.join(lacks_key)} END"
 
@@ -82,7 +82,7 @@ def screen(feed: DataFrame, lookups: Lookups, rules: Rules = DEFAULT_RULES) -> D
     """
     columns = feed.columns
     parsed = parsers(columns, rules)
-    rows = derive(feed, **parsed, **lookups.key_expressions(), _no_customer=is_missing("nombre_cliente"))
+    rows = derive(feed, **parsed, **lookups.key_expressions(), _lacks_name=_LACKS_NAME)
 
     # Every further projection would copy some forty columns again, so all the rest is one.
     rows, labels = lookups.labels(rows)

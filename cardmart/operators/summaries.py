@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.functions.sql import derive
 
-
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that was aggregated by the join key, in a way that survives hot keys.
 
     Spark splits a skewed join partition only if both sides come straight from a shuffle. Left alone
     it would reuse the aggregate's partitioning, and all rows of a hot key would meet in one task.
     """
-    scattered = derive(summary, _hash=f"xxhash64({key})").hint("rebalance", "_hash").drop("_hash")
-    return rows.join(scattered, key, how)
+    keys = [on] if isinstance(on, str) else on
+    scattered = summary.withColumn("_hash", F.xxhash64(*keys)).hint("rebalance", "_hash").drop("_hash")
+    return rows.join(scattered, keys, how)
 
 
 def top(groups: DataFrame, k: int, measure: str, *tie_breakers: str) -> DataFrame:

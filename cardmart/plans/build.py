@@ -5,13 +5,12 @@ from __future__ import annotations
 from cardmart import files, scratch
 from cardmart.errors import MissingInputError
 from cardmart.inputs import Inputs
-from cardmart.plans.catalogs import load_catalogs
+from cardmart.plans.catalogs import install_catalogs
 from cardmart.plans.exports import export_model
 from cardmart.plans.loads import replace_tables
 from cardmart.plans.modelling import model_feed
 from cardmart.rules import DEFAULT_RULES, Rules
 from cardmart.schema import CATALOGS
-from cardmart.sources.catalogs import Catalogs
 from cardmart.sources.feed import read_feed
 from cardmart.sources.warehouse import Warehouse
 
@@ -52,10 +51,7 @@ def build_warehouse(
 
     with scratch.scope(spark):
         feed = read_feed(spark, feed_path, multiline=multiline)
-        catalogs = Catalogs.from_folder(spark, catalog_folder)
-        warehouse.create(reset=reset)
-        load_catalogs(catalogs, warehouse)
-        warehouse.write_synonyms(catalogs.synonyms)
+        install_catalogs(catalog_folder, warehouse, create_schema=True, reset=reset)
         model = model_feed(Inputs(feed, warehouse.catalogs(), rules))
         export_model(model, export_folder)
         if not export_only:

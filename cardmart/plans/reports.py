@@ -1,35 +1,64 @@
-"""Write the executive reports and the fraud KPI tables to a folder."""
+"""Write the executive reports and the fraud KPI tables to a folder, from the raw feed or the warehouse."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.analytics.executive import fraud_summary
+from cardmart.analytics.executive import REPORTS, fraud_summary
 from cardmart.analytics.kpis import KPI_TABLES
-from cardmart.session import side_by_side
+from cardmart.operators import lenient
+from cardmart.operators.dimensions import flatten
+from cardmart.rules import DEFAULT_RULES, Rules
+from cardmart.scratch import materialize
+from cardmart.session import apply_defaults, side_by_side
+from cardmart.sources.feed import read_feed
 from cardmart.sources.parquet import write_table
+from cardmart.sources.warehouse import Warehouse
 
+_HEADLINE = "kpi_headline"
 _SIZE_COLUMNS = {
-    "cities": "city_rows",
-    "quarters": "quarter_rows",
-    "card_tiers": "tier_rows",
-    "merchants": "merchant_rows",
-    "months": "month_rows",
+    "kpi_cities": "city_rows",
+    "kpi_quarters": "quarter_rows",
+    "kpi_card_tiers": "tier_rows",
+    "kpi_merchants": "merchant_rows",
+    "kpi_months": "month_rows",
 }
 
 
-def write_kpi_tables(rows: DataFrame, folder: str) -> DataFrame:
-    """Store the five KPI tables and the headline figures of some report rows.
+def feed_rows(
+    spark: SparkSession, feed_path: str, rules: Rules = DEFAULT_RULES, *, for_kpis: bool = False, multiline: bool = True
+) -> DataFrame:
+    """Report rows of a raw feed, given as a table or header CSV. The KPIs do not trim the fraud flag."""
+    feed = read_feed(apply_defaults(spark), feed_path, lenient.OLDER_COLUMNS, multiline=multiline)
+    return lenient.from_raw_feed(feed, rules, trim_flag=not for_kpis)
 
-    Returns one row: the headline figures and the number of rows stored in each table.
-    """
-    builders = {"headline": fraud_summary, **KPI_TABLES}
 
+def warehouse_rows(warehouse: Warehouse, rules: Rules = DEFAULT_RULES, years: Collection[int] = ()) -> DataFrame:
+    """Report rows of a warehouse, or of some of its years. The joins are done once for all reports."""
+    transactions = flatten(warehouse.of_years(years) if years else warehouse.snapshot())
+    return lenient.from_warehouse(materialize(transactions.select(*lenient.REPORT_INPUTS)), rules)
+
+
+def _write_all(rows: DataFrame, folder: str, builders: Mapping[str, Callable]) -> dict[str, DataFrame]:
     def write(name: str) -> DataFrame:
-        return write_table(builders[name](rows), folder, f"kpi_{name}")
+        return write_table(builders[name](rows), folder, name)
+
+    return dict(zip(builders, side_by_side(rows.sparkSession, (partial(write, name) for name in builders))))
+
 
-    stored = dict(zip(builders, side_by_side(rows.sparkSession, (partial(write, name) for name in builders))))
+def write_executive_reports(rows: DataFrame, folder: str, only: Collection[str] = ()) -> dict[str, DataFrame]:
+    """Store the four executive reports, or ``only`` some, replacing earlier ones; return them by name."""
+    return _write_all(rows, folder, {name: REPORTS[name] for name in only or REPORTS})
+
+
+def write_kpi_tables(rows: DataFrame, folder: str) -> DataFrame:
+    """Store the five KPI tables and the headline figures, replacing earlier ones.
+
+    Returns one row: the headline figures and the number of rows stored in each table.
+    """
+    stored = _write_all(rows, folder, {_HEADLINE: fraud_summary, **KPI_TABLES})
     sizes = {column: stored[name].selectExpr("count(*)").scalar() for name, column in _SIZE_COLUMNS.items()}
-    return stored["headline"].withColumns(sizes)
+    return stored[_HEADLINE].withColumns(sizes)

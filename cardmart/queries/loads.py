@@ -15,12 +15,12 @@ from cardmart import files, scratch
 from cardmart.inputs import FEED_TABLE, Inputs
 from cardmart.operators.dimensions import flatten
 from cardmart.operators.integrity import summarize_tables
-from cardmart.plans import catalogs, exports, loads, registers
+from cardmart.plans import exports, loads, registers
 from cardmart.plans.build import build_warehouse
+from cardmart.plans.catalogs import install_catalogs
 from cardmart.plans.database import load_database
 from cardmart.schema import CARD_TRAITS, CARDS, CATALOGS, DERIVED_TABLES, FACT
 from cardmart.session import side_by_side
-from cardmart.sources.catalogs import Catalogs
 from cardmart.sources.database import Database
 from cardmart.sources.warehouse import LOAD_NUMBER, Warehouse
 
@@ -41,8 +41,7 @@ def _split_at(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[Inputs,
 def load_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the warehouse's tables and load the seven catalogs; every stored catalog row."""
     warehouse = _new_warehouse(spark)
-    warehouse.create()
-    catalogs.load_catalogs(Catalogs.from_folder(spark, data_dir), warehouse)
+    install_catalogs(data_dir, warehouse, create_schema=True)
     stored = (
         warehouse.read(catalog).selectExpr(
             f"'{catalog.name}' AS table_name",
@@ -123,10 +122,7 @@ def warehouse_view(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs.from_folder(spark, data_dir)
     warehouse = _new_warehouse(spark)
     warehouse.create()
-    side_by_side(
-        spark,
-        [lambda: catalogs.load_catalogs(inputs.catalogs, warehouse), lambda: loads.full_refresh(inputs, warehouse)],
-    )
+    side_by_side(spark, [lambda: install_catalogs(data_dir, warehouse), lambda: loads.full_refresh(inputs, warehouse)])
     return flatten(warehouse.snapshot())
 
 

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import scratch
 from cardmart.analytics import executive, kpis
-from cardmart.inputs import Inputs
+from cardmart.inputs import Inputs, feed_path
 from cardmart.operators import lenient
-from cardmart.plans.reports import write_kpi_tables
+from cardmart.plans.reports import feed_rows, write_executive_reports, write_kpi_tables
 from cardmart.queries.loads import warehouse_view
 from cardmart.sources.parquet import write_table
 
 
 def _executive_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = lenient.from_raw_feed(Inputs.from_folder(spark, data_dir).feed)
-    return write_table(executive.REPORTS[name](rows), scratch.new_folder(spark, "reports"), name)
+    rows = feed_rows(spark, feed_path(spark, data_dir))
+    return write_executive_reports(rows, scratch.new_folder(spark, "reports"), only=[name])[name]
 
 
 def _kpi_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lenient.from_raw_feed(Inputs.from_folder(spark, data_dir).feed, trim_flag=False)
+    return feed_rows(spark, feed_path(spark, data_dir), for_kpis=True)
 
 
 def report_fraud(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,26 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart import files, scratch
-from cardmart.inputs import FEED_TABLE, Inputs
+from cardmart import scratch
+from cardmart.inputs import Inputs, feed_path
 from cardmart.operators.dimensions import join_dimensions
 from cardmart.schema import DERIVED_TABLES, DIMENSIONS
 from cardmart.sources.catalogs import Catalogs
 from cardmart.sources.warehouse import Warehouse
 from cardmart.streaming import alerts, monitors, resends
 from cardmart.streaming.deliveries import drain, replay
-from cardmart.streaming.warehouse import load_continuously
+from cardmart.streaming.jobs import JOBS
 
 
-def _stream(spark: SparkSession, data_dir: str) -> Inputs:
-    feed = replay(spark, files.require_table(spark, data_dir, FEED_TABLE))
-    return Inputs(feed, Catalogs.from_folder(spark, data_dir))
+def _backfill(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Run a job over the whole stored feed, and return the folder that it has written to."""
+    folder = scratch.new_folder(spark, job)
+    with scratch.scope(spark):
+        stream = Inputs(replay(spark, feed_path(spark, data_dir)), Catalogs.from_folder(spark, data_dir))
+        drain(JOBS[job](stream, folder))
+    return folder
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse batch by batch; each stored fact with its record id and its members."""
-    warehouse = Warehouse(spark, scratch.new_folder(spark, "warehouse"))
-    drain(load_continuously(_stream(spark, data_dir), warehouse))
+    warehouse = Warehouse(spark, _backfill(spark, data_dir, "warehouse"))
     return join_dimensions(warehouse.snapshot(DERIVED_TABLES)).select(
         "id_registro",
         *(dimension.id for dimension in DIMENSIONS),
@@ -40,27 +43,19 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_fraud_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly fraud by merchant category and channel, with the high-rate weeks flagged."""
-    folder = scratch.new_folder(spark, "weekly-fraud")
-    drain(monitors.monitor_weekly_fraud(_stream(spark, data_dir), folder))
-    return monitors.weekly_fraud_table(spark, folder).read()
+    return monitors.weekly_fraud_table(spark, _backfill(spark, data_dir, "weekly-fraud")).read()
 
 
 def stream_card_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's totals, latest fraud and current balance."""
-    folder = scratch.new_folder(spark, "card-state")
-    drain(monitors.track_cards(_stream(spark, data_dir), folder))
-    return monitors.card_state_table(spark, folder).read()
+    return monitors.card_state_table(spark, _backfill(spark, data_dir, "card-state")).read()
 
 
 def stream_drop_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed with only one copy of each record."""
-    folder = scratch.new_folder(spark, "first-copies")
-    drain(resends.drop_resent_records(_stream(spark, data_dir).feed, folder))
-    return resends.read_first_copies(spark, folder)
+    return resends.read_first_copies(spark, _backfill(spark, data_dir, "first-copies"))
 
 
 def stream_use_after_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases approved within a week after a fraud on their card."""
-    folder = scratch.new_folder(spark, "alerts")
-    drain(alerts.alert_on_use_after_fraud(_stream(spark, data_dir), folder))
-    return alerts.read_alerts(spark, folder)
+    return alerts.read_alerts(spark, _backfill(spark, data_dir, "use-after-fraud"))

@@ -1,11 +1,13 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table cuts lineage and survives the loss of any executor. Unlike a cache, it also lets
-later steps read single columns, and gives Spark a true size to choose join strategies by.
+later steps read single columns, and gives Spark a true size to choose join strategies by. Only in
+local mode may the setting be absent; a temporary folder then stands in until the process ends.
 """
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -27,7 +29,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise MissingInputError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cardmart-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="cardmart-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    spark.sparkContext.setCheckpointDir(own_folder.name)
     return spark.sparkContext.getCheckpointDir()
 
 

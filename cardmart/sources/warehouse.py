@@ -8,14 +8,15 @@ shows finished loads only. One writer at a time is assumed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import files
-from cardmart.errors import MissingInputError
+from cardmart.errors import IntegrityError, MissingInputError
 from cardmart.functions.sql import constant_table, literal
 from cardmart.schema import DERIVED_TABLES, FACT, FACT_YEAR, LOADS, QUARANTINE, WAREHOUSE_TABLES, Catalog, Table, ddl
 from cardmart.session import side_by_side
@@ -24,6 +25,9 @@ from cardmart.sources.parquet import read_if_present, replace_partitions, write_
 
 LOAD_NUMBER = "load_number"
 
+# Holds a row for as long as a refresh is replacing the tables.
+_OPEN_REFRESH = Table("recarga_en_curso", {"started": "timestamp"})
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -33,13 +37,11 @@ class Progress:
         last_load: The number of the last finished load, 0 if there is none.
         fact_count: The number of stored facts, which is also the greatest fact id.
         has_load: Whether the load that was asked about has finished.
-        is_torn: Whether a refresh began to replace the tables and did not finish.
     """
 
     last_load: int = 0
     fact_count: int = 0
     has_load: bool = False
-    is_torn: bool = False
 
 
 class Warehouse:
@@ -53,30 +55,38 @@ class Warehouse:
         """The folder of a table."""
         return f"{self.location}/{table.name}"
 
+    def _has(self, table: Table) -> bool:
+        return files.exists(self.spark, self.path(table))
+
     def _empty(self, table: Table) -> DataFrame:
         return constant_table(self.spark, [], ddl(table.stored_columns))
 
     def create(self, *, reset: bool = False) -> None:
         """Create the 13 typed tables, empty. Existing ones are kept unless ``reset`` is given."""
         if reset:
-            for table in (LOADS, QUARANTINE, *DERIVED_TABLES):
-                if files.exists(self.spark, self.path(table)):
+            for table in (LOADS, QUARANTINE, *DERIVED_TABLES, _OPEN_REFRESH):
+                if self._has(table):
                     self.replace(table, self._empty(table))
         side_by_side(self.spark, (partial(self._create_table, table, reset) for table in WAREHOUSE_TABLES))
 
     def _create_table(self, table: Table, reset: bool) -> None:
-        if not reset and files.exists(self.spark, self.path(table)):
+        if not reset and self._has(table):
             return
         # A file without rows, in a partition that no load uses, tells any reader the table's types.
         partitions = () if isinstance(table, Catalog) else (LOAD_NUMBER, *table.partition_by)
         write_table(self._empty(table), self.location, "/".join([table.name, *(f"{name}=0" for name in partitions)]))
 
+    def require(self, *tables: Table) -> None:
+        """Raise ``MissingInputError`` naming those of the tables that have not been created."""
+        missing = [table.name for table in tables if not self._has(table)]
+        if missing:
+            raise MissingInputError(f"The warehouse at {self.location} lacks {', '.join(missing)}; create its schema.")
+
     def read(self, table: Table) -> DataFrame:
         """All stored rows of a table, also those of a load that has not finished."""
         if not isinstance(table, Catalog):
             return read_if_present(self.spark, self.path(table), {**table.stored_columns, LOAD_NUMBER: "int"})
-        if not files.exists(self.spark, self.path(table)):
-            raise MissingInputError(f"The warehouse at {self.location} has no {table.name}; load the catalogs first.")
+        self.require(table)
         return self.spark.read.schema(ddl(table.columns)).parquet(self.path(table))
 
     def snapshot(self, tables: Iterable[Table] = WAREHOUSE_TABLES, load: int | None = None) -> dict[Table, DataFrame]:
@@ -85,10 +95,10 @@ class Warehouse:
         stored = {table: self.read(table) for table in tables}
         return {table: rows if isinstance(table, Catalog) else rows.where(finished) for table, rows in stored.items()}
 
-    def years(self, first: int, last: int) -> dict[Table, DataFrame]:
+    def of_years(self, years: Iterable[int]) -> dict[Table, DataFrame]:
         """The snapshot with only the facts of some years; the other years' files are not opened."""
         tables = self.snapshot()
-        return {**tables, FACT: tables[FACT].where(f"{FACT_YEAR} BETWEEN {first} AND {last}")}
+        return {**tables, FACT: tables[FACT].where(f"{FACT_YEAR} IN ({', '.join(map(str, years))})")}
 
     def catalogs(self) -> Catalogs:
         """The stored catalogs and synonyms."""
@@ -96,13 +106,14 @@ class Warehouse:
 
     def progress(self, load_id: str = "") -> Progress:
         """Sum up the finished loads, and look for one with the given id."""
-        if not files.exists(self.spark, self.path(LOADS)):
+        if self._has(_OPEN_REFRESH) and not self.read(_OPEN_REFRESH).isEmpty():
+            raise IntegrityError(f"A full refresh of {self.location} did not finish. Run it again first.")
+        if not self._has(LOADS):
             return Progress()
         summary = self.read(LOADS).selectExpr(
             f"coalesce(max({LOAD_NUMBER}), 0)",
             "coalesce(sum(registros_finales_para_carga), 0)",
             f"count_if(load_id = {literal(load_id)}) > 0",
-            f"count_if({LOAD_NUMBER} = 0) > 0",
         )
         return Progress(*summary.first())
 
@@ -132,7 +143,15 @@ class Warehouse:
         for (load_number,) in emptied:
             self.write_load(table, self._empty(table), load_number)
 
-    def begin_refresh(self) -> None:
-        """Forget the finished loads, so that nothing reads or extends half-replaced tables."""
-        if files.exists(self.spark, self.path(LOADS)):
-            self.replace(LOADS, constant_table(self.spark, [{}], ddl(LOADS.columns)), load_number=0)
+    @contextmanager
+    def refreshing(self) -> Iterator[None]:
+        """Mark the warehouse as unusable until the block has succeeded.
+
+        So nothing reads or extends tables that a failed refresh has left half replaced.
+        """
+        was_loaded = self._has(LOADS) or self._has(_OPEN_REFRESH)
+        if was_loaded:
+            self.write_load(_OPEN_REFRESH, self.spark.range(0, 1, 1, 1).selectExpr("now() AS started"), 0)
+        yield
+        if was_loaded:
+            self.replace(_OPEN_REFRESH, self._empty(_OPEN_REFRESH))

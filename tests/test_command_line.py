@@ -14,6 +14,8 @@ from cardmart.sources.warehouse import Warehouse
 from tests.feeds import GOLDEN, feed_csv, record, write_csv_catalogs
 from tests.support import assert_same_rows, executed_plan
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 
 def run(command, *flags, **options):
     return main([command, *flags, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
@@ -82,8 +84,8 @@ def test_kpis_from_the_warehouse(spark, built, tmp_path):
 
 def test_a_choice_of_years_prunes_the_fact(spark, built):
     warehouse = Warehouse(spark, str(built["warehouse"]))
-    assert [warehouse.years(2020, last)[FACT].count() for last in (2024, 2025)] == [0, 5]
-    assert re.search(rf"PartitionFilters: \[[^\]]*{FACT_YEAR}", executed_plan(warehouse.years(2020, 2024)[FACT]))
+    assert [warehouse.of_years([year])[FACT].count() for year in (2024, 2025)] == [0, 5]
+    assert re.search(rf"PartitionFilters: \[[^\]]*{FACT_YEAR}", executed_plan(warehouse.of_years([2024])[FACT]))
 
 
 def test_reports_from_the_raw_feed_reject_nothing(spark, built, tmp_path):
@@ -125,6 +127,8 @@ def test_replayed_rejects_can_be_loaded_as_a_delivery(spark, tmp_path, warehouse
     paths = paths_for(tmp_path, GOLDEN + trips)
     where = {"warehouse": warehouse.location}
     assert run("load", feed=paths["feed"], load_id="too early", **where) == 1
+    assert run("load-catalogs", catalogs=paths["catalogs"], **where) == 1
+    assert run("load-catalogs", "--schema-only", **where) == 0
     assert run("load-catalogs", catalogs=paths["catalogs"], **where) == 0
     assert run("load", feed=paths["feed"], load_id="day 1", **where) == 0
     assert run("replay-rejects", adopt_categories=3, output=paths["output"], **where) == 0

@@ -14,7 +14,7 @@ from cardmart.operators.integrity import find_orphan_keys
 from cardmart.plans import modelling, registers
 from cardmart.plans.catalogs import load_catalogs
 from cardmart.plans.database import append_to_database, load_database
-from cardmart.plans.loads import full_refresh, incremental_load, prepare_load
+from cardmart.plans.loads import full_refresh, incremental_load, prepare_load, replace_tables
 from cardmart.schema import (
     CARD_TRAITS,
     CITIES,
@@ -32,11 +32,17 @@ from cardmart.sources.keyed_table import ChangeLog, KeyedTable
 from tests.feeds import GOLDEN, record, write_folder
 from tests.support import assert_same_rows, table_of
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 
 def _files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def _with_unwritable_fact(model):
+    return replace(model, fact=derive(model.fact, cuotas="int(raise_error('disk full'))"))
+
+
 @pytest.fixture
 def database(spark):
     return Database.in_process(spark, f"test{uuid.uuid4().hex}")
@@ -62,7 +68,11 @@ def test_catalogs_are_replaced_or_extended_and_breaches_are_reported(spark, tmp_
 def test_a_stopped_load_is_invisible_and_a_finished_one_is_not_repeated(inputs_of, warehouse):
     incremental_load(inputs_of(GOLDEN), warehouse, "day 1")
     abandoned = inputs_of([record(nombre_comercio=f"Fantasma {number}") for number in range(3)] + GOLDEN[5:])
-    prepare_load(abandoned, warehouse, "abandoned").write_dimensions()
+    load = prepare_load(abandoned, warehouse, "abandoned")
+    load.write_dimensions()
+    with pytest.raises(Exception, match="disk full"):
+        replace(load, model=_with_unwritable_fact(load.model)).finish()
+    assert warehouse.read(FACT).count() == 5
     assert warehouse.snapshot([MERCHANTS])[MERCHANTS].count() == 2
 
     delivery = inputs_of([record(nombre_comercio="Nuevo"), record(nombre_comercio="ebano")])
@@ -79,9 +89,17 @@ def test_a_stopped_load_is_invisible_and_a_finished_one_is_not_repeated(inputs_o
     assert incremental_load(delivery, warehouse, "day 1") is None
     assert _files(warehouse.location) == before
 
-    warehouse.begin_refresh()
-    with pytest.raises(IntegrityError, match="did not finish"):
-        incremental_load(delivery, warehouse, "day 3")
+
+def test_a_failed_refresh_blocks_the_warehouse_until_one_succeeds(inputs_of, warehouse):
+    delivery = inputs_of([record(nombre_comercio="Nuevo"), record(nombre_comercio="ebano")])
+    model = modelling.model_feed(inputs_of(GOLDEN))
+    replace_tables(model, warehouse)
+    with pytest.raises(Exception, match="disk full"):
+        replace_tables(_with_unwritable_fact(model), warehouse)
+    for use in (warehouse.snapshot, lambda: incremental_load(delivery, warehouse, "day 2")):
+        with pytest.raises(IntegrityError, match="did not finish"):
+            use()
+
     full_refresh(delivery, warehouse)
     assert_same_rows(warehouse.read(FACT).select(FACT.id, "id_comercio", "load_number"), [(1, 1, 1), (2, 2, 1)])
     assert warehouse.read(QUARANTINE).isEmpty()
