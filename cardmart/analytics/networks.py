@@ -17,6 +17,9 @@ from cardmart.scratch import materialize
 
 FULL_CARD_LENGTH = 16
 
+# Risk goes from merchants to cards and back this often before the plan is cut.
+_TRIPS_PER_PLAN = 5
+
 
 def _as_nodes(rows: DataFrame, node: str) -> DataFrame:
     """Give each row a compact id. The rows are stored with it, so it never changes afterwards."""
@@ -99,8 +102,10 @@ def merchant_risk(transactions: DataFrame, steps: int = 10, damping: float = 0.8
 
     defrauded = cards.where("base = 1")
     scores = to_merchants(defrauded.selectExpr("card", f"{1 if steps % 2 else 1 - damping}D AS score"))
-    for _ in range((steps - 1) // 2):
+    for trip in range(1, (steps + 1) // 2):
         scores = to_merchants(to_cards(scores))
+        if trip % _TRIPS_PER_PLAN == 0:
+            scores = materialize(scores)
     risk = f"coalesce(score, 0) / {max(defrauded.count(), 1)} AS risk_score"
     return merchants.join(scores, "merchant", "left").selectExpr(*MERCHANT, "card_count", risk)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -155,7 +155,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _read_rules(path: str) -> Rules:
-    return Rules.from_json(Path(path).read_text(encoding="utf-8"))
+    try:
+        return Rules.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise ArgumentTypeError(str(error)) from error
 
 
 def _parser() -> ArgumentParser:

@@ -23,7 +23,7 @@ def literals(texts: Iterable[str]) -> str:
 
 def constant(value: object, data_type: str) -> str:
     """A nested constant. It is one expression node however large it is."""
-    return f"from_json({literal(json.dumps(value, ensure_ascii=False))}, '{data_type}')"
+    return f"from_json({literal(json.dumps(value, ensure_ascii=False))}, '{data_type}', map('mode', 'FAILFAST'))"
 
 
 def look_up(key: str, entries: Mapping[str, object], value_type: str = "string") -> str:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.functions.sql import derive, named
+from cardmart.functions.sql import derive, named, project
 from cardmart.operators.cleaning import mask_card_numbers
 from cardmart.operators.numbering import number_rows
 from cardmart.schema import CATALOGS, DIMENSIONS, FACT, FACT_YEAR, MEASURES, PROVINCES, QUARTERS, Dimension, Table
@@ -102,8 +102,8 @@ def build_fact(transactions: DataFrame, members: Mapping[Dimension, DataFrame],
     """One fact row per transaction, repeats included, numbered in order of arrival."""
     for dimension in DIMENSIONS:
         transactions = attach_surrogate_key(transactions, dimension, members[dimension])
-    year = f"year(fecha_transaccion) AS {FACT_YEAR}"
-    keyed = transactions.selectExpr("id_registro", *(dimension.id for dimension in DIMENSIONS), *MEASURES, year)
+    columns = [column for column in FACT.stored_columns if column != FACT.id]
+    keyed = project(transactions, columns, **{FACT_YEAR: "year(fecha_transaccion)"})
     return number_rows(keyed, ["id_registro"], FACT.id, first_id).selectExpr(*FACT.stored_columns)
 
 
@@ -114,10 +114,13 @@ def latest_members(transactions: DataFrame, key: Sequence[str], attributes: Sequ
     return members.select(*key, "latest.*", "first_id")
 
 
-def join_dimensions(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Each fact with the columns of its five members, under the names they have in a transaction."""
+def join_dimensions(tables: Mapping[Table, DataFrame], dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """Each fact with the columns of its members, under the names they have in a transaction.
+
+    The analyses take this as they take accepted transactions, so they need not clean the feed again.
+    """
     rows = tables[FACT].selectExpr(*FACT.stored_columns)
-    for dimension in DIMENSIONS:
+    for dimension in dimensions:
         columns = (f"{column} AS {dimension.source(column)}" for column in dimension.stored_columns)
         rows = rows.join(tables[dimension].selectExpr(*columns), dimension.id, "left")
     return rows

@@ -21,6 +21,7 @@ from cardmart.schema import CITIES, LABEL_CATALOGS, LABEL_COLUMNS, PROVINCES, QU
 from cardmart.sources.catalogs import Catalogs
 
 MAX_CONSTANT_ENTRIES = 20_000
+MAX_CONSTANT_LENGTH = 500
 
 # Match keys hold no tabs, so a tab can join two of them or stand for "matches nothing".
 _TAB = r"'\t'"
@@ -87,9 +88,10 @@ class Lookups:
         self._entries = _entries(catalogs, self.columns, [*self._catalogs, QUARTERS] if with_ids else [])
         # In this order the greatest of a key's values comes last, and so stays in its map.
         fetched = self._entries.orderBy("id", "text").take(MAX_CONSTANT_ENTRIES + 1)
-        self._is_constant = len(fetched) <= MAX_CONSTANT_ENTRIES
+        longest = max((len(entry.key) + len(entry.text) for entry in fetched), default=0)
+        self._is_constant = len(fetched) <= MAX_CONSTANT_ENTRIES and longest <= MAX_CONSTANT_LENGTH
         self._maps: dict[tuple[str, str], dict] = defaultdict(dict)
-        for column, kind, key, text, catalog_id in fetched:
+        for column, kind, key, text, catalog_id in fetched if self._is_constant else []:
             self._maps[column, kind][key] = catalog_id if kind == _ID else text
 
     def _look_up(self, rows: DataFrame, column: str, kind: str, key: str) -> tuple[DataFrame, str]:

@@ -343,7 +343,7 @@ FACT_YEAR = "anio_transaccion"
 FACT = Table(
     "fact_transaccion_tarjeta",
     {"id_transaccion": "bigint", **{dimension.id: "bigint" for dimension in DIMENSIONS}, **MEASURES},
-    bookkeeping={"id_registro": "bigint", FACT_YEAR: "int"},
+    bookkeeping={**_typed(POSITION_COLUMNS), FACT_YEAR: "int"},
     partition_by=(FACT_YEAR,),
 )
 

@@ -57,7 +57,7 @@ class KeyedTable:
             if not touched:
                 return
             kept = self._stored().where(f"part IN ({', '.join(touched)})").join(changes, list(self.key), "left_anti")
-            replace_partitions(changes.unionByName(kept).hint("rebalance", "part"), self.path, "part")
+            replace_partitions(changes.unionByName(kept), self.path, "part")
 
 
 @dataclass(frozen=True)

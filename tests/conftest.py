@@ -61,9 +61,3 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
-
-
-@pytest.fixture
-def interpreted(configure: Callable[[dict[str, str]], None]) -> None:
-    """No code generation, which would take most of the time of a scenario with many jobs on a few rows."""
-    configure({"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"})

@@ -13,7 +13,7 @@ from cardmart.operators.similarity import nearest_entries, one_edit_links
 from tests.support import assert_same_rows, edit_distance, executed_plan, groups_of, table_of
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture
 def many_small_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
@@ -22,6 +22,7 @@ def _words(chance, count, longest):
     return sorted({"".join(chance.choices("añ🛒 ", k=chance.randint(0, longest))) for _ in range(count)})
 
 
+@pytest.mark.usefixtures("many_small_partitions")
 @pytest.mark.parametrize("size", [0, 3, 2000])
 def test_numbers_are_gapless_and_ordered_across_partitions(spark, size):
     ids = random.Random(size).sample(range(-(2**61), 2**61), size)
@@ -29,6 +30,7 @@ def test_numbers_are_gapless_and_ordered_across_partitions(spark, size):
     assert_same_rows(numbered, zip(sorted(ids), itertools.count(2**40)))
 
 
+@pytest.mark.usefixtures("many_small_partitions")
 @pytest.mark.parametrize(("min_hot_rows", "is_sliced"), [(10, True), (10_000, False)])
 def test_running_values_carry_across_the_slices_of_hot_keys(spark, monkeypatch, min_hot_rows, is_sliced):
     monkeypatch.setattr(sequences, "MIN_HOT_ROWS", min_hot_rows)

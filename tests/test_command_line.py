@@ -6,16 +6,16 @@ from pathlib import Path
 
 import pytest
 
+from cardmart.analytics import accounts
 from cardmart.cli import main
+from cardmart.operators.dimensions import join_dimensions
 from cardmart.operators.screening import INCOMPLETE, UNRESOLVED
 from cardmart.schema import CITIES, DIMENSIONS, FACT, FACT_YEAR, LOADS, MERCHANTS, QUARANTINE, WAREHOUSE_TABLES
 from cardmart.sources.csv import read_csv
 from cardmart.sources.warehouse import Warehouse
-from tests.feeds import GOLDEN, feed_csv, record, write_csv_catalogs
+from tests.feeds import GOLDEN, feed_csv, record, write_csv_catalogs, write_feed, write_folder
 from tests.support import assert_same_rows, executed_plan
 
-pytestmark = pytest.mark.usefixtures("interpreted")
-
 
 def run(command, *flags, **options):
     return main([command, *flags, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
@@ -82,6 +82,23 @@ def test_kpis_from_the_warehouse(spark, built, tmp_path):
     assert_same_rows(trend, [(month, index, 50000, 150000, "rising") for index, month in months])
 
 
+@pytest.mark.parametrize("analysis", [accounts.duplicate_transactions, accounts.monthly_statements])
+def test_analyses_give_the_same_on_the_warehouse_as_on_the_feed(spark, built, inputs_of, analysis):
+    stored = analysis(join_dimensions(Warehouse(spark, str(built["warehouse"])).snapshot())).collect()
+    assert stored
+    assert_same_rows(stored, analysis(inputs_of(GOLDEN).accepted()))
+
+
+def test_queries_uploads_and_streams_can_be_run_by_name(spark, built, tmp_path):
+    data = write_folder(tmp_path / "data", GOLDEN)
+    write_feed(tmp_path / "landing" / "1.parquet", GOLDEN)
+    assert run("query", "quality_metrics", data=data, output=tmp_path) == 0
+    assert run("uploads", uploads=built["feed"], catalogs=data, output=tmp_path) == 0
+    assert run("stream", "card-state", deliveries=tmp_path / "landing", catalogs=data, output=tmp_path) == 0
+    sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("quality_metrics", "accepted", "cards")]
+    assert sizes == [1, 5, 2]
+
+
 def test_a_choice_of_years_prunes_the_fact(spark, built):
     warehouse = Warehouse(spark, str(built["warehouse"]))
     assert [warehouse.of_years([year])[FACT].count() for year in (2024, 2025)] == [0, 5]

@@ -32,8 +32,6 @@ from cardmart.sources.keyed_table import ChangeLog, KeyedTable
 from tests.feeds import GOLDEN, record, write_folder
 from tests.support import assert_same_rows, table_of
 
-pytestmark = pytest.mark.usefixtures("interpreted")
-
 
 def _files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

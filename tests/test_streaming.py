@@ -16,8 +16,6 @@ from cardmart.streaming.warehouse import load_continuously
 from tests.feeds import GOLDEN, record, write_feed
 from tests.support import assert_same_rows, stated_result
 
-pytestmark = pytest.mark.usefixtures("interpreted")
-
 
 @pytest.fixture
 def deliver(spark, inputs_of, tmp_path):
