@@ -177,13 +177,18 @@ def _scrambled(chance: random.Random, original: dict) -> dict:
     return original | changes
 
 
+def copy_side_tables(source: str, folder: Path) -> None:
+    """Copy all of a data folder's tables but the feed."""
+    for name in ("archivos_csv", "sinonimos", *(catalog.name for catalog in CATALOGS)):
+        shutil.copyfile(f"{source}/{name}.parquet", folder / f"{name}.parquet")
+
+
 def write_hostile_folder(folder: Path) -> str:
     """Copy the smallest test tables, and add scrambled records, copies and one dominant card."""
-    source = Path(data_folder("sf0.001"))
-    for name in ("archivos_csv", "sinonimos", *(catalog.name for catalog in CATALOGS)):
-        shutil.copyfile(source / f"{name}.parquet", folder / f"{name}.parquet")
+    source = data_folder("sf0.001")
+    copy_side_tables(source, folder)
     chance = random.Random(11)
-    records = pq.read_table(source / "transacciones.parquet").to_pylist()
+    records = pq.read_table(f"{source}/transacciones.parquet").to_pylist()
     dominant = {"numero_tarjeta": "0000 1111 2222 3333", "nombre_cliente": "FLOTA ÚNICA", "fecha_nacimiento": None}
     one_day = {"fecha_transaccion": "2025-02-03", "nombre_comercio": "Peaje Único"}
     added = [

@@ -35,6 +35,17 @@ def test_fraud_scores_rank_later_frauds_high_and_ignore_their_flags(spark, tmp_p
     assert_same_rows(flipped.select("id_registro", "fraud_score"), scored.select("id_registro", "fraud_score"))
 
 
+def test_rows_with_null_and_unseen_attributes_are_scored_too(spark, tmp_path):
+    risky = {"canal_transaccion": "web", "monto_transaccion": "9000000"}
+    earlier = [record(es_fraude="1", **risky), record(), record()] * 5
+    blank = dict.fromkeys(fraud_score.ATTRIBUTES) | {"numero_tarjeta": "9", "categoria_comercio": "restaurante"}
+    later = [record(**risky), record(), record(**blank), record(canal_transaccion="telégrafo", monto_transaccion="-1")]
+    folder = write_folder(tmp_path, later + [each | {"fecha_transaccion": "2024-12-31"} for each in earlier])
+    scores = [row.fraud_score for row in sorted(models.fraud_score_model(spark, folder).collect())]
+    assert len(scores) == 4 and all(0 <= score <= 1 for score in scores)
+    assert scores[0] > 0.5 > scores[1]
+
+
 @pytest.mark.parametrize(("earlier_flags", "score"), [([], 0), (["0", "2"], 0), (["1", "1"], 1)])
 def test_without_both_classes_the_score_is_the_fraud_share(spark, tmp_path, earlier_flags, score):
     records = [record(), *(record(fecha_transaccion="2024-01-01", es_fraude=flag) for flag in earlier_flags)]
@@ -100,3 +111,9 @@ def test_with_nothing_to_learn_from_the_jobs_still_answer(spark, tmp_path):
     assert models.impute_income(spark, folder).collect() == [(1, 4000000, True, None)]
     assert models.predict_merchant_category(spark, folder).collect() == [("ebano", 1, True, None)]
     assert models.card_segments(spark, folder).collect() == [("0000000000000001", 1, 100000, 1, 0, 0)]
+
+
+def test_fewer_cards_than_segments_and_a_single_income_are_enough(spark, tmp_path):
+    folder = write_folder(tmp_path, [record(), record(numero_tarjeta="2", cuotas="3", ingresos_mensuales=None)])
+    assert {row.segment for row in models.card_segments(spark, folder).collect()} == {0, 1}
+    assert_same_rows(models.impute_income(spark, folder).select("predicted_income"), [[4000000], [4000000]])

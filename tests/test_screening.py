@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 
 from cardmart.inputs import Inputs
-from cardmart.operators import cleaning, lookups, screening
+from cardmart.operators import lookups, screening
+from cardmart.queries.cleaning import recover_free_form_dates
 from cardmart.rules import Rules
 from tests.feeds import GOLDEN, record, write_folder
 from tests.support import assert_same_rows, executed_plan, stated_result
@@ -51,10 +52,10 @@ def test_rules_can_be_overridden(inputs_of):
     ]
 
 
-def test_the_recovery_preview_lists_only_unread_dates(inputs_of):
-    feed = inputs_of([record(fecha_transaccion="May 8, 2024", fecha_emision="pronto", fecha_nacimiento="N/A")]).feed
+def test_the_recovery_preview_lists_only_unread_dates(spark, tmp_path):
+    records = [record(fecha_transaccion="May 8, 2024", fecha_emision="pronto", fecha_nacimiento="N/A")]
     assert_same_rows(
-        cleaning.recover_free_form_dates(feed),
+        recover_free_form_dates(spark, write_folder(tmp_path, records)),
         [(1, "fecha_transaccion", "May 8, 2024", date(2024, 5, 8), True), (1, "fecha_emision", "pronto", None, False)],
     )
 

@@ -21,8 +21,8 @@ from cardmart.schema import FEED_COLUMNS, PROFESSIONS
 from cardmart.sources.catalogs import read_catalog
 from cardmart.sources.feed import read_feed
 from cardmart.sources.uploads import check_headers, read_uploads, scan_uploads
-from tests.feeds import GOLDEN, feed_csv, record
-from tests.support import assert_same_rows, data_folder, table_of
+from tests.feeds import GOLDEN, copy_side_tables, feed_csv, record, write_feed
+from tests.support import assert_same_rows, data_folder, stated_result, table_of
 
 AWKWARD_NAMES = [' "El Sol", S.A. ', "back\\slash\\", "two\nlines", "#1 店 🛒", '\\"', "\tpadded  "]
 
@@ -104,6 +104,28 @@ def test_the_uploaded_files_are_read_as_python_reads_them(spark):
     assert_same_rows(upload_queries.scan_transaction_files(spark, folder), records)
 
 
+def test_uploaded_records_are_cleaned_as_sql_cleans_them_in_a_feed(spark, tmp_path):
+    folder = data_folder("sf0.01")
+    files = pq.read_table(f"{folder}/archivos_csv.parquet").to_pylist()
+    _, records = _parsed_by_python((file["id_archivo"], file["contenido"]) for file in files)
+    copy_side_tables(folder, tmp_path)
+    as_feed = [dict(zip(FEED_COLUMNS, cells), id_registro=file * 10_000 + row) for file, row, *cells in records]
+    write_feed(tmp_path / "transacciones.parquet", as_feed)
+
+    counters = stated_result(str(tmp_path), "screened_records").aggregate(
+        """id_registro // 10000, count(*), count(*) FILTER (motivo_rechazo LIKE 'Faltan%'),
+        count(*) FILTER (motivo_rechazo LIKE 'No se%'), count(*) FILTER (motivo_rechazo IS NULL),
+        sum(if(motivo_rechazo IS NULL, monto_transaccion, 0))"""
+    )
+    outcomes = upload_queries.etl_uploaded_files(spark, folder)
+    assert outcomes.count() == len(files)
+    assert_same_rows(outcomes.where("registros_entrada > 0").drop("status"), counters.fetchall())
+
+    amounts = stated_result(str(tmp_path), "lenient_cleaning").select("id_registro", "monto_transaccion")
+    reported = upload_queries.report_defaults(spark, folder)
+    assert_same_rows(reported.selectExpr("id_archivo * 10000 + fila_origen", "monto_transaccion"), amounts.fetchall())
+
+
 def test_awkward_uploads_are_read_as_python_reads_them(spark):
     chance = random.Random(8)
     pieces = ["a", " ", ",", '"', '""', "\n", "\r\n", "\\", "NULL", "\ufeff", "\u2028", "\x85"]
