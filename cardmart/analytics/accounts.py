@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cardmart.functions.aggregates import IS_FRAUD, percent, total
+from cardmart.functions.aggregates import IS_FRAUD, count_few, percent, total
 from cardmart.functions.dates import month_label
 from cardmart.functions.sql import derive, named
 from cardmart.functions.text import fold
@@ -29,8 +29,7 @@ def by_card(transactions: DataFrame) -> DataFrame:
 def duplicate_transactions(transactions: DataFrame) -> DataFrame:
     """Purchases held more than once (same card, day, merchant and amount), and what they overstate."""
     purchases = by_card(transactions).groupBy("card", "tx_date", *MERCHANT, "amount")
-    # A purchase's delivery days are bounded by the calendar, and a set saves a second shuffle.
-    deliveries = "bigint(size(collect_set(fecha_lote)))"
+    deliveries = count_few("fecha_lote")
     copies = purchases.agg(
         *named(copies="count(*)", first_id="min(id_registro)", last_id="max(id_registro)", deliveries=deliveries)
     )
@@ -80,7 +79,7 @@ def balance_breaks(transactions: DataFrame) -> DataFrame:
 
 def card_velocity(transactions: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
     """Each card's activity per day, and over each of the ``spans`` of calendar days that end on it."""
-    daily = named(tx_count="count(*)", city_count="count(DISTINCT id_ciudad)", amount=total("amount"))
+    daily = named(tx_count="count(*)", city_count=count_few("id_ciudad"), amount=total("amount"))
     trailing = {}
     for days in spans:
         frame = f"OVER ({_BY_DAY} RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"

@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from cardmart.functions.aggregates import FRAUD_COUNT, IS_FRAUD, fraud_amount, percent, ratio, total
+from cardmart.functions.aggregates import IS_FRAUD, fraud_amount, percent, ratio, records, total
 from cardmart.functions.sql import derive, named
 from cardmart.operators.numbering import number_rows
 from cardmart.operators.summaries import top, with_grand_total
@@ -41,26 +41,26 @@ def _report(**sections: DataFrame) -> DataFrame:
 
 def fraud_summary(rows: DataFrame) -> DataFrame:
     """One row: the number of transactions and of frauds, the fraud rate and the fraud amount."""
-    rate = percent(FRAUD_COUNT, "count(*)")
-    return rows.select(
-        *named(tx_count="count(*)", fraud_count=FRAUD_COUNT, fraud_rate_pct=rate, fraud_amount=fraud_amount(6))
-    )
+    frauds = records(IS_FRAUD)
+    rate = percent(frauds, records())
+    figures = named(tx_count=records(), fraud_count=frauds, fraud_rate_pct=rate, fraud_amount=fraud_amount(6))
+    return rows.select(*figures)
 
 
 def fraud_shares(rows: DataFrame, column: str) -> DataFrame:
     """The frauds of each label of a column, and their share of all frauds."""
-    counts = with_grand_total(_by(rows.where(IS_FRAUD), column, fraud_count="count(*)"), "fraud_count", "base_count")
+    counts = with_grand_total(_by(rows.where(IS_FRAUD), column, fraud_count=records()), "fraud_count", "base_count")
     return derive(counts, pct=percent("fraud_count", "base_count"))
 
 
 def activity_by_profession(rows: DataFrame) -> DataFrame:
     """The number of transactions of each profession."""
-    return _by(rows, "profesion", tx_count="count(*)")
+    return _by(rows, "profesion", tx_count=records())
 
 
 def income_by_gender(rows: DataFrame) -> DataFrame:
     """Each gender's mean monthly income, taken over its transactions."""
-    return _by(rows, "genero", tx_count="count(*)", avg_income=_MEAN_INCOME)
+    return _by(rows, "genero", tx_count=records(), avg_income=_MEAN_INCOME)
 
 
 def activity_by_department(rows: DataFrame, k: int | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def activity_by_department(rows: DataFrame, k: int | None = None) -> DataFrame:
 
     Raw labels are free text and have no bound, so the full ranking is not done in one task.
     """
-    counts = _by(rows, "departamento", tx_count="count(*)")
+    counts = _by(rows, "departamento", tx_count=records())
     if k is None:
         ranked = number_rows(derive(counts, fewness="-tx_count"), ["fewness", "label"], "rank")
     else:
@@ -78,7 +78,7 @@ def activity_by_department(rows: DataFrame, k: int | None = None) -> DataFrame:
 
 def top_cities_by_volume(rows: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` busiest cities, each with its share of the transactions of those ``k``."""
-    busiest = top(_by(rows, "ciudad", tx_count="count(*)"), k, "tx_count", "label")
+    busiest = top(_by(rows, "ciudad", tx_count=records()), k, "tx_count", "label")
     return derive(busiest, share_pct=percent("tx_count", "sum(tx_count) OVER ()"))
 
 
@@ -124,14 +124,14 @@ def financial_report(rows: DataFrame) -> DataFrame:
 
 def breakdowns(rows: DataFrame) -> DataFrame:
     """Every measure of the executive reports by each of their eight columns, in one pass."""
-    measures = ["es_fraude", "monto_transaccion", "monto_total", "impuesto", "ingresos_mensuales"]
+    measures = ["records", "es_fraude", "monto_transaccion", "monto_total", "impuesto", "ingresos_mensuales"]
     return (
         rows.unpivot(measures, list(BREAKDOWN_COLUMNS), "section", "label")
         .groupBy("section", "label")
         .agg(
             *named(
-                tx_count="count(*)",
-                fraud_count=FRAUD_COUNT,
+                tx_count=records(),
+                fraud_count=records(IS_FRAUD),
                 fraud_amount=fraud_amount(),
                 total_amount=total("monto_total"),
                 total_tax=total("impuesto"),

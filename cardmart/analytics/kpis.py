@@ -7,7 +7,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cardmart.functions.aggregates import IS_FRAUD, fraud_amount, percent, ratio, total, trend_intercept, trend_slope
+from cardmart.functions.aggregates import (
+    IS_FRAUD,
+    fraud_amount,
+    percent,
+    ratio,
+    records,
+    total,
+    trend_intercept,
+    trend_slope,
+)
 from cardmart.functions.sql import derive, named
 from cardmart.operators.summaries import top, with_grand_total
 
@@ -19,7 +28,7 @@ _TICKET = ratio("fraud_amount", "fraud_count")
 
 def _frauds_by(rows: DataFrame, name: str, column: str) -> DataFrame:
     """Fraud amount and count for each value of a column, leaving out the rows that have none."""
-    measures = named(fraud_amount=total("monto_transaccion", 6), fraud_count=f"count({column})")
+    measures = named(fraud_amount=total("monto_transaccion", 6), fraud_count=records(f"{column} IS NOT NULL"))
     return rows.where(IS_FRAUD).groupBy(*named(**{name: column})).agg(*measures).where("fraud_count > 0")
 
 
@@ -27,6 +36,17 @@ def _is_first(order: str) -> str:
     return f"row_number() OVER (ORDER BY {order}) = 1"
 
 
+def condense(rows: DataFrame) -> DataFrame:
+    """Far fewer rows with the same KPIs: frauds summed by month and labels, and the rest counted by quarter.
+
+    The two are taken apart so that only the frauds' labels and amounts have to be cleaned.
+    """
+    frauds = rows.where(IS_FRAUD).groupBy("es_fraude", "month", "quarter", *LABELS)
+    others = rows.where(f"NOT {IS_FRAUD}").groupBy("es_fraude", "quarter")
+    summed = frauds.agg(*named(records=records(), monto_transaccion=total("monto_transaccion", 6)))
+    return summed.unionByName(others.agg(*named(records=records())), allowMissingColumns=True)
+
+
 def top_fraud_cities(rows: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` cities that lose most money to fraud."""
     cities = top(_frauds_by(rows, "city", "ciudad"), k, "fraud_amount", "city")
@@ -39,8 +59,8 @@ def quarterly_fraud(rows: DataFrame) -> DataFrame:
     The peak by count is the earliest of equals; the peak by amount marks every tie.
     """
     measures = named(
-        fraud_count=f"count_if({IS_FRAUD} AND quarter IS NOT NULL)",
-        legit_count="count_if(es_fraude = 0)",
+        fraud_count=records(f"{IS_FRAUD} AND quarter IS NOT NULL"),
+        legit_count=records("es_fraude = 0"),
         fraud_amount=fraud_amount(6),
     )
     return derive(

@@ -8,7 +8,7 @@ FRAUD_COUNT = f"count_if({IS_FRAUD})"
 
 def total(amount: str, scale: int = 2) -> str:
     """An exact sum with the widest precision, so that it cannot overflow; 0 if there is no value."""
-    return f"coalesce(sum(cast({amount} AS decimal(28,{scale}))), 0)"
+    return f"coalesce(sum(cast({amount} AS decimal(38,{scale}))), 0)"
 
 
 def fraud_amount(scale: int = 2) -> str:
@@ -16,6 +16,19 @@ def fraud_amount(scale: int = 2) -> str:
     return total(f"if({IS_FRAUD}, monto_transaccion, NULL)", scale)
 
 
+def count_few(column: str) -> str:
+    """The number of different values, with one shuffle less than ``count(DISTINCT ...)``.
+
+    Each group holds its values, so use it only where a catalog or the calendar bounds them.
+    """
+    return f"bigint(size(collect_set({column})))"
+
+
+def records(condition: str = "true") -> str:
+    """The number of transactions behind the report rows that meet a condition."""
+    return f"coalesce(sum(if({condition}, records, 0)), 0)"
+
+
 def ratio(part: str, whole: str) -> str:
     """An unrounded quotient; null if ``whole`` is 0."""
     return f"try_divide(cast({part} AS double), cast({whole} AS double))"

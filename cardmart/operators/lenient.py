@@ -3,6 +3,9 @@
 Reports on the raw feed use weaker rules than the warehouse. They reject nothing, read an unusable
 number as 0 and keep differently accented labels apart, so they can be had minutes after a delivery,
 but their figures differ from the warehouse's. ``analytics.feed_quality`` explains the difference.
+
+A report row's ``records`` is the number of transactions that it stands for; it is 1 until
+``kpis.condense`` merges rows.
 """
 
 from __future__ import annotations
@@ -76,6 +79,7 @@ def from_raw_feed(feed: DataFrame, rules: Rules = DEFAULT_RULES, *, trim_flag: b
         **{column: lenient_number(column) for column in REPORT_NUMBERS},
         es_fraude=lenient_flag("es_fraude", trim=trim_flag),
         fecha_transaccion=read_date("fecha_transaccion", rules),
+        records="1L",
     )
     return add_report_defaults(add_periods(cleaned), rules)
 
@@ -85,4 +89,4 @@ def from_warehouse(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     columns = {column: or_unknown(column) for column in REPORT_LABELS if column in transactions.columns}
     if "monto_total" in transactions.columns:
         columns["comision"] = _default_commission(rules)
-    return add_periods(derive(transactions, **columns))
+    return add_periods(derive(transactions, **columns, records="1L"))

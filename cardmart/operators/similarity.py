@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardmart.functions.sql import derive, named
 
-_BLOCK = 64
+_MIN_BLOCK = 64
 
 # Match keys hold no tabs, so a tab can stand for "any character".
 _WILDCARD = r"'\t'"
@@ -22,12 +22,14 @@ def one_edit_links(keys: DataFrame, node: str, group: str, key: str) -> DataFram
     stay cheap.
     """
     edits = keys.selectExpr(f"{node} AS a", f"{group} AS grouped", f"{key} AS key", "explode(array(0, 1)) AS replaced")
-    blocks = edits.where("length(key) >= replaced").selectExpr(
-        "*", f"explode(sequence(0, length(key) - replaced, {_BLOCK})) AS start"
+    # The width depends only on the pattern's length, so keys that share a pattern cut it alike.
+    width = f"greatest({_MIN_BLOCK}, int(sqrt(length(key) - replaced)))"
+    starts = derive(edits.where("length(key) >= replaced"), width=width).selectExpr(
+        "*", "explode(sequence(0, length(key) - replaced, width)) AS start"
     )
-    around = f"concat_ws({_WILDCARD}, grouped, left(key, start), substr(key, start + {_BLOCK} + replaced))"
-    blocks = blocks.selectExpr(
-        "a", "replaced", f"substr(key, start + 1, {_BLOCK - 1} + replaced) AS block", f"md5({around}) AS around"
+    around = f"concat_ws({_WILDCARD}, grouped, left(key, start), substr(key, start + width + replaced))"
+    blocks = starts.selectExpr(
+        "a", "replaced", "substr(key, start + 1, width - 1 + replaced) AS block", f"md5({around}) AS around"
     )
     patterns = blocks.selectExpr("*", "explode(sequence(1, length(block) + 1 - replaced)) AS place").selectExpr(
         "a", f"unhex(md5(concat(around, overlay(block, {_WILDCARD}, place, replaced)))) AS pattern"

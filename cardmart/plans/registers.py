@@ -39,30 +39,31 @@ def upsert_cards(register: KeyedTable, transactions: DataFrame) -> DataFrame:
 
 
 def monthly_summary(spark: SparkSession, path: str) -> KeyedTable:
-    """A table of transactions and fraud per month, which remembers the last delivery it counts."""
-    return KeyedTable(spark, path, {**MONTHLY_SUMMARY, "last_delivery": "date"}, ["month"])
+    """A table of transactions and fraud per month, with the days of the deliveries that each counts."""
+    return KeyedTable(spark, path, {**MONTHLY_SUMMARY, "deliveries": "array<date>"}, ["month"])
 
 
 def add_deliveries(summary: KeyedTable, transactions: DataFrame) -> None:
     """Add whole deliveries to the monthly summary, restating the months that late rows belong to.
 
-    Only the stored figures and the new rows are read. Deliveries up to the last one counted are
-    skipped, so running the same update twice does not count anything twice.
+    Only the stored figures and the new rows are read. Deliveries may come in any order, and one that
+    is already counted is skipped, so running the same update twice does not count anything twice.
     """
     stored = summary.read()
-    counted_until = stored.selectExpr("string(max(last_delivery))").first()[0]
-    if counted_until:
-        transactions = transactions.where(f"fecha_lote > DATE '{counted_until}'")
-    added = transactions.groupBy(*named(month=month_label("fecha_transaccion"))).agg(
-        *named(old="0L", new="count(*)", fraud_count=FRAUD_COUNT, fraud_amount=fraud_amount(), last="max(fecha_lote)")
+    counted = stored.selectExpr("month", "explode(deliveries) AS fecha_lote")
+    added = (
+        transactions.groupBy("fecha_lote", *named(month=month_label("fecha_transaccion")))
+        .agg(*named(new="count(*)", fraud_count=FRAUD_COUNT, fraud_amount=fraud_amount()))
+        .join(counted, ["month", "fecha_lote"], "left_anti")
+        .selectExpr("month", "0L AS old", "new", "fraud_count", "fraud_amount", "array(fecha_lote) AS deliveries")
     )
-    both = added.union(stored.selectExpr("month", "tx_count", "0L", "fraud_count", "fraud_amount", "last_delivery"))
+    both = added.union(stored.selectExpr("month", "tx_count", "0L", "fraud_count", "fraud_amount", "deliveries"))
     figures = named(
         previous_tx_count="sum(old)",
         tx_count="sum(old + new)",
         fraud_count="sum(fraud_count)",
         fraud_amount="sum(fraud_amount)",
         restated="sum(old) > 0 AND sum(new) > 0",
-        last_delivery="max(last)",
+        deliveries="flatten(collect_list(deliveries))",
     )
     summary.upsert(both.groupBy("month").agg(*figures))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.analytics.executive import REPORTS, fraud_summary
-from cardmart.analytics.kpis import KPI_TABLES
+from cardmart.analytics.kpis import KPI_TABLES, condense
 from cardmart.operators import lenient
 from cardmart.operators.dimensions import flatten
 from cardmart.rules import DEFAULT_RULES, Rules
@@ -59,6 +59,6 @@ def write_kpi_tables(rows: DataFrame, folder: str) -> DataFrame:
 
     Returns one row: the headline figures and the number of rows stored in each table.
     """
-    stored = _write_all(rows, folder, {_HEADLINE: fraud_summary, **KPI_TABLES})
+    stored = _write_all(materialize(condense(rows)), folder, {_HEADLINE: fraud_summary, **KPI_TABLES})
     sizes = {column: stored[name].selectExpr("count(*)").scalar() for name, column in _SIZE_COLUMNS.items()}
     return stored[_HEADLINE].withColumns(sizes)

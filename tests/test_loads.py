@@ -214,10 +214,10 @@ def test_applying_the_same_cards_again_changes_nothing(spark, inputs_of, tmp_pat
         assert_same_rows(cards, [(1, "7", None), (2, "5", 10000000)])
 
 
-def test_a_delivery_is_counted_once_in_the_monthly_summary(spark, inputs_of, tmp_path):
+def test_deliveries_are_counted_once_in_whatever_order_they_come(spark, inputs_of, tmp_path):
     summary = registers.monthly_summary(spark, str(tmp_path / "months"))
     late = inputs_of([record(fecha_lote=date(2025, 3, 1), es_fraude="1")]).transactions()
-    for transactions in (inputs_of([record()]).transactions(), late, late):
+    for transactions in (late, inputs_of([record()]).transactions(), late):
         registers.add_deliveries(summary, transactions)
     assert summary.read().select("month", "tx_count", "fraud_amount").collect() == [("2025-01", 2, 100000)]
 
