@@ -115,10 +115,7 @@ def latest_members(transactions: DataFrame, key: Sequence[str], attributes: Sequ
 
 
 def join_dimensions(tables: Mapping[Table, DataFrame], dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
-    """Each fact with the columns of its members, under the names they have in a transaction.
-
-    The analyses take this as they take accepted transactions, so they need not clean the feed again.
-    """
+    """Each fact with the columns of its members, under the names they have in a transaction."""
     rows = tables[FACT].selectExpr(*FACT.stored_columns)
     for dimension in dimensions:
         columns = (f"{column} AS {dimension.source(column)}" for column in dimension.stored_columns)
@@ -126,6 +123,14 @@ def join_dimensions(tables: Mapping[Table, DataFrame], dimensions: Sequence[Dime
     return rows
 
 
+def stored_transactions(tables: Mapping[Table, DataFrame], dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """The warehouse in the form that the analyses take, so that they need not clean the feed again.
+
+    Every CSV delivery counts its records anew, so the fact's id stands in for ``id_registro``.
+    """
+    return derive(join_dimensions(tables, dimensions), id_registro=FACT.id)
+
+
 def flatten(tables: Mapping[Table, DataFrame], *, mask: bool = True) -> DataFrame:
     """Join the fact to its five dimensions and seven catalogs, giving one labelled row per fact.
 

@@ -8,7 +8,7 @@ import pytest
 
 from cardmart.analytics import accounts
 from cardmart.cli import main
-from cardmart.operators.dimensions import join_dimensions
+from cardmart.operators.dimensions import stored_transactions
 from cardmart.operators.screening import INCOMPLETE, UNRESOLVED
 from cardmart.schema import CITIES, DIMENSIONS, FACT, FACT_YEAR, LOADS, MERCHANTS, QUARANTINE, WAREHOUSE_TABLES
 from cardmart.sources.csv import read_csv
@@ -84,7 +84,7 @@ def test_kpis_from_the_warehouse(spark, built, tmp_path):
 
 @pytest.mark.parametrize("analysis", [accounts.duplicate_transactions, accounts.monthly_statements])
 def test_analyses_give_the_same_on_the_warehouse_as_on_the_feed(spark, built, inputs_of, analysis):
-    stored = analysis(join_dimensions(Warehouse(spark, str(built["warehouse"])).snapshot())).collect()
+    stored = analysis(stored_transactions(Warehouse(spark, str(built["warehouse"])).snapshot())).collect()
     assert stored
     assert_same_rows(stored, analysis(inputs_of(GOLDEN).accepted()))
 
