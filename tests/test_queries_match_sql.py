@@ -14,11 +14,11 @@ NAMES = sorted(all_queries().keys() & portable_sql.statements().keys())
 
 @pytest.fixture(scope="module")
 def results(spark, hostile_folder, request):
-    """Each selected query's columns and rows, or its error. One query alone leaves most cores idle."""
+    """Each selected query's columns and rows from both engines. One query alone leaves most cores idle."""
 
     def run(name):
-        result = all_queries()[name](spark, hostile_folder)
-        return result.columns, result.collect()
+        result, stated = all_queries()[name](spark, hostile_folder), stated_result(hostile_folder, name)
+        return (result.columns, result.collect()), (stated.columns, stated.fetchall())
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
@@ -27,8 +27,7 @@ def results(spark, hostile_folder, request):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_gives_what_its_sql_gives(results, hostile_folder, name):
-    columns, rows = results[name].result()
-    expected = stated_result(hostile_folder, name)
-    assert columns == expected.columns
-    assert_same_rows(rows, expected.fetchall())
+def test_query_gives_what_its_sql_gives(results, name):
+    (columns, rows), (stated_columns, stated_rows) = results[name].result()
+    assert columns == stated_columns
+    assert_same_rows(rows, stated_rows)
