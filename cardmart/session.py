@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import contextvars
+import os
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -56,6 +58,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package from where this process found it.
+
+    On a cluster, install the package on the executors or submit it with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    home = str(Path(__file__).resolve().parent.parent)
+    if is_local(spark) and home not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs together, so that small ones fill the gaps of large ones.
 
