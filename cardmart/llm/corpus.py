@@ -36,6 +36,15 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text")))
 
 
+def per_document(rows: DataFrame) -> DataFrame:
+    """Mark short rows whose number grows with the corpus, for a join with the texts.
+
+    They are never broadcast, so the plan is the same at every size, and the texts stream past a
+    hash table of them instead of being sorted.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not among the unwanted."""
     unwanted = unwanted.select(F.col("doc_id").alias("unwanted_id"))

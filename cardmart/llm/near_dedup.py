@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.sql import named
-from cardmart.llm.corpus import texts_of, without
+from cardmart.llm.corpus import per_document, texts_of, without
 from cardmart.llm.order_minhash import PARITY_WORDS, ROUNDING, OrderMinHash, parity
 from cardmart.llm.tasks import CHUNK_CHARACTERS, Columns, chunks, map_batches, map_texts, rows_of
 from cardmart.llm.words import word_hashes
@@ -143,7 +143,7 @@ def _components(texts: DataFrame, sketches: DataFrame, method: OrderMinHash) ->
     involved = materialize(followers.selectExpr("explode(array(leader, doc_id)) AS doc_id").distinct())
     schema = "doc_id long, words binary, size int, parity array<long>, sketch array<long>"
     profile = functools.partial(_profile, method)
-    profiles = materialize(map_texts(texts.join(involved, "doc_id", "left_semi"), profile, schema))
+    profiles = materialize(map_texts(texts.join(per_document(involved), "doc_id", "left_semi"), profile, schema))
 
     with_leaders = followers.selectExpr("leader AS a", "doc_id AS b").distinct()
     classes = connected_components(involved, "doc_id", _verified(with_leaders, profiles, method))
@@ -184,4 +184,4 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = DEFAULT_METHO
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = DEFAULT_METHOD) -> DataFrame:
     """The document with the least id of each class, with all its columns."""
-    return without(docs, materialize(near_duplicate_classes(docs, method).where("NOT kept").select("doc_id")))
+    return without(docs, per_document(near_duplicate_classes(docs, method).where("NOT kept")))
