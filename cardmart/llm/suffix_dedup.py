@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cardmart.llm import blocks
 from cardmart.llm.arrays import mix, offsets_of, places_by_value, run_starts
 from cardmart.llm.corpus import texts_of
-from cardmart.llm.suffixes import SPAN, Anchors, Suffixes, merge_spans, window_counts
+from cardmart.llm.suffixes import SPAN, Suffixes, merge_spans, window_counts
 from cardmart.llm.tasks import Columns, chunks, map_batches, map_texts, rows_of
 
 SAMPLES_PER_BUCKET = 32

@@ -1,5 +1,7 @@
 """Fixtures of the corpus operators' tests."""
 
+import os
+
 import pytest
 
 from cardmart.llm.bpe import Vocabulary
@@ -7,4 +9,6 @@ from cardmart.llm.bpe import Vocabulary
 
 @pytest.fixture(scope="session")
 def vocabulary() -> Vocabulary:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the vocabulary files")
     return Vocabulary.load()
