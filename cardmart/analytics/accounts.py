@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cardmart.functions.aggregates import IS_FRAUD, count_few, percent, total
+from cardmart.functions.aggregates import IS_FRAUD, percent, total
 from cardmart.functions.dates import month_label
+from cardmart.functions.folding import fold
 from cardmart.functions.sql import derive, named
-from cardmart.functions.text import fold
 from cardmart.operators.sequences import running
 from cardmart.operators.summaries import join_summary
 from cardmart.schema import APPROVED, MERCHANT
@@ -28,11 +28,11 @@ def by_card(transactions: DataFrame) -> DataFrame:
 
 def duplicate_transactions(transactions: DataFrame) -> DataFrame:
     """Purchases held more than once (same card, day, merchant and amount), and what they overstate."""
-    purchases = by_card(transactions).groupBy("card", "tx_date", *MERCHANT, "amount")
-    deliveries = count_few("fecha_lote")
-    copies = purchases.agg(
-        *named(copies="count(*)", first_id="min(id_registro)", last_id="max(id_registro)", deliveries=deliveries)
-    )
+    purchase = ["card", "tx_date", *MERCHANT, "amount"]
+    tally = named(copies="count(*)", first_id="min(id_registro)", last_id="max(id_registro)")
+    by_delivery = by_card(transactions).groupBy(*purchase, "fecha_lote").agg(*tally)
+    merged = named(copies="sum(copies)", first_id="min(first_id)", last_id="max(last_id)", deliveries="count(*)")
+    copies = by_delivery.groupBy(*purchase).agg(*merged)
     return derive(copies.where("copies > 1"), excess_amount="cast(amount * (copies - 1) AS decimal(38,2))")
 
 
@@ -79,7 +79,7 @@ def balance_breaks(transactions: DataFrame) -> DataFrame:
 
 def card_velocity(transactions: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
     """Each card's activity per day, and over each of the ``spans`` of calendar days that end on it."""
-    daily = named(tx_count="count(*)", city_count=count_few("id_ciudad"), amount=total("amount"))
+    daily = named(tx_count="count(*)", city_count="count(DISTINCT id_ciudad)", amount=total("amount"))
     trailing = {}
     for days in spans:
         frame = f"OVER ({_BY_DAY} RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"
@@ -173,6 +173,7 @@ def card_misuse(transactions: DataFrame) -> DataFrame:
     """Approved purchases that the card's own terms should have stopped, one row per ``breach``.
 
     They are dated before the card's issue or after its expiry, or leave its balance above its limit.
+    The limit and the balance come with each, since a misread limit such as ``$1.234`` looks like misuse.
     """
     breaches = """array_compact(array(
         if(tx_date < fecha_emision, 'before_issue', NULL),
@@ -181,4 +182,5 @@ def card_misuse(transactions: DataFrame) -> DataFrame:
     ))"""
     approved = by_card(transactions).where(f"estado_transaccion = '{APPROVED}' AND amount > 0")
     misuses = derive(approved, breach=f"explode({breaches})")
-    return misuses.select("id_registro", "breach", "card", "tx_date", "amount", "es_fraude")
+    terms = named(credit_limit="limite_credito", closing_balance="saldo_posterior")
+    return misuses.select("id_registro", "breach", "card", "tx_date", "amount", "es_fraude", *terms)

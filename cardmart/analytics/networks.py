@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from cardmart.analytics.accounts import by_card
 from cardmart.functions.aggregates import IS_FRAUD, percent, total
+from cardmart.functions.folding import fold
 from cardmart.functions.sql import derive, named
-from cardmart.functions.text import fold
 from cardmart.operators.components import connected_components, link_sharers
 from cardmart.operators.dimensions import attach_surrogate_key
 from cardmart.operators.similarity import one_edit_links

@@ -16,14 +16,6 @@ def fraud_amount(scale: int = 2) -> str:
     return total(f"if({IS_FRAUD}, monto_transaccion, NULL)", scale)
 
 
-def count_few(column: str) -> str:
-    """The number of different values, with one shuffle less than ``count(DISTINCT ...)``.
-
-    Each group holds its values, so use it only where a catalog or the calendar bounds them.
-    """
-    return f"bigint(size(collect_set({column})))"
-
-
 def records(condition: str = "true") -> str:
     """The number of transactions behind the report rows that meet a condition."""
     return f"coalesce(sum(if({condition}, records, 0)), 0)"

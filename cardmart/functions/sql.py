@@ -56,6 +56,16 @@ def project(rows: DataFrame, kept: Iterable[str], /, **expressions: str) -> Data
     return rows.selectExpr(*(f"{expression} AS `{name}`" for name, expression in columns.items()))
 
 
+def computed_once(rows: DataFrame, passed: Sequence[str], computed: Sequence[str]) -> DataFrame:
+    """Both kinds of columns, such that a later filter reaches the scan only if it reads just the ``passed`` ones.
+
+    Spark would push any filter below a projection by copying the expressions that it reads, however
+    costly. It does not push one below the generator whose output it reads.
+    """
+    names = ", ".join(computed)
+    return rows.selectExpr(*passed, f"inline(array(struct({names}))) AS ({names})")
+
+
 def constant_table(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
     """A few known records as a table that is evaluated without starting Python workers."""
     return spark.range(0, 1, 1, 1).selectExpr(f"inline({constant(records, f'array<struct<{schema}>>')})")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from cardmart.functions.folding import fold
 from cardmart.functions.sql import literals
 from cardmart.schema import UNKNOWN
 
@@ -74,20 +75,9 @@ def tidy(text: str) -> str:
     END"""
 
 
-def fold(text: str) -> str:
-    """The text canonically decomposed, without nonspacing marks and in lower case.
-
-    Spark has no function for Unicode normalization, so this calls the ICU library that ships with
-    it. Spark does not allow such calls in a join condition: select the key first, then join on it.
-    """
-    decomposed = f"try_reflect('com.ibm.icu.text.Normalizer', 'decompose', {text}, false)"
-    # Under a Turkish locale ``lower`` would give a capital I no dot.
-    return rf"lower(replace(regexp_replace({decomposed}, r'\p{{Mn}}', ''), 'I', 'i'))"
-
-
 def match_key(text: str) -> str:
     """A key that ignores case, accents and spacing; null for a missing value."""
-    return f"if({is_missing(text)}, NULL, {fold(_squeeze(text))})"
+    return f"if({is_missing(text)}, NULL, {fold(_squeeze(text), letters=text)})"
 
 
 def title_case(text: str) -> str:

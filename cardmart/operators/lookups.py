@@ -1,8 +1,8 @@
 """Map the feed's labels to their configured spellings and to catalog ids.
 
-Synonyms and catalogs are kept by hand and are usually tiny, so after a check of their size they
-become constant maps and the lookups add no join to the plan. If they are too large for that they
-are joined instead, and Spark broadcasts or shuffles each as its size calls for.
+Synonyms and catalogs are kept by hand and are usually tiny, so after a check of its size each
+lookup becomes a constant map and adds no join to the plan. One that is too large for that is joined
+instead, and Spark broadcasts or shuffles it as its size calls for.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardmart.functions.sql import derive, literals, look_up, named, project
@@ -20,8 +20,9 @@ from cardmart.operators.summaries import join_summary
 from cardmart.schema import CITIES, LABEL_CATALOGS, LABEL_COLUMNS, PROVINCES, QUARTERS, Catalog
 from cardmart.sources.catalogs import Catalogs
 
-MAX_CONSTANT_ENTRIES = 20_000
-MAX_CONSTANT_LENGTH = 500
+# The most that one lookup may add to a plan, counting its text and an overhead for each entry.
+MAX_CONSTANT_BYTES = 256 << 10
+_ENTRY_BYTES = 16
 
 # Match keys hold no tabs, so a tab can join two of them or stand for "matches nothing".
 _TAB = r"'\t'"
@@ -73,6 +74,14 @@ def _entries(catalogs: Catalogs, columns: Iterable[str], listed: Iterable[Catalo
     return keyed.selectExpr("columna", kinds, "id").where("key IS NOT NULL AND text IS NOT NULL")
 
 
+def _fetch_small(entries: DataFrame) -> list[Row]:
+    """All entries of each lookup that ``fits`` into a plan, and one of each other. A key's greatest value is last."""
+    lookup = "PARTITION BY columna, kind"
+    size = f"sum(octet_length(key) + octet_length(text) + {_ENTRY_BYTES}) OVER ({lookup})"
+    measured = derive(entries, fits=f"{size} <= {MAX_CONSTANT_BYTES}", at=f"row_number() OVER ({lookup} ORDER BY kind)")
+    return sorted(measured.where("fits OR at = 1").drop("at").collect(), key=lambda row: (row.id or 0, row.text))
+
+
 class Lookups:
     """The synonyms and catalog ids of some label columns, ready to apply to any number of batches.
 
@@ -86,17 +95,17 @@ class Lookups:
         self.columns = [column for column in columns if column in LABEL_COLUMNS]
         self._catalogs = [catalog for catalog in LABEL_CATALOGS if catalog.feed_column in self.columns]
         self._entries = _entries(catalogs, self.columns, [*self._catalogs, QUARTERS] if with_ids else [])
-        # In this order the greatest of a key's values comes last, and so stays in its map.
-        fetched = self._entries.orderBy("id", "text").take(MAX_CONSTANT_ENTRIES + 1)
-        longest = max((len(entry.key) + len(entry.text) for entry in fetched), default=0)
-        self._is_constant = len(fetched) <= MAX_CONSTANT_ENTRIES and longest <= MAX_CONSTANT_LENGTH
         self._maps: dict[tuple[str, str], dict] = defaultdict(dict)
-        for column, kind, key, text, catalog_id in fetched if self._is_constant else []:
-            self._maps[column, kind][key] = catalog_id if kind == _ID else text
+        self._too_large: set[tuple[str, str]] = set()
+        for column, kind, key, text, catalog_id, fits in _fetch_small(self._entries):
+            if fits:
+                self._maps[column, kind][key] = catalog_id if kind == _ID else text
+            else:
+                self._too_large.add((column, kind))
 
     def _look_up(self, rows: DataFrame, column: str, kind: str, key: str) -> tuple[DataFrame, str]:
         """The rows, joined to the lookup if need be, and the expression for the value found."""
-        if self._is_constant:
+        if (column, kind) not in self._too_large:
             return rows, look_up(key, self._maps[column, kind], "bigint" if kind == _ID else "string")
         found = f"_{kind}_of_{column}"
         table = (

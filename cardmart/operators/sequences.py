@@ -16,12 +16,15 @@ from cardmart.scratch import materialize
 
 # Up to this many rows, one task is quicker than slicing.
 MIN_HOT_ROWS = 100_000
+# A key with more rows is sliced however large the table is.
+MAX_UNSLICED_ROWS = 10_000_000
 
 
 def _hot_key_hashes(rows: DataFrame, key_hash: str) -> list[int]:
-    """Hashes of the keys that exceed half of one core's share; so at most two per core."""
+    """Hashes of the keys that exceed half of one core's share or the ceiling, which few keys can."""
     size = rows.count()
-    limit = max(MIN_HOT_ROWS, size // (2 * rows.sparkSession.sparkContext.defaultParallelism))
+    share = size // (2 * rows.sparkSession.sparkContext.defaultParallelism)
+    limit = min(max(MIN_HOT_ROWS, share), MAX_UNSLICED_ROWS)
     if size <= limit:
         return []
     return [row.hash for row in rows.groupBy(*named(hash=key_hash)).count().where(f"count > {limit}").collect()]

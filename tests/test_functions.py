@@ -1,5 +1,6 @@
 """The cell-level rules, on made-up dirty values."""
 
+import itertools
 import random
 import unicodedata
 from datetime import date, timedelta
@@ -10,12 +11,12 @@ import pytest
 from cardmart.functions.cards import card_digits, mask_card
 from cardmart.functions.dates import parse_date, parse_free_form_date
 from cardmart.functions.flags import lenient_flag, parse_flag
+from cardmart.functions.folding import fold
 from cardmart.functions.numbers import lenient_number, parse_number
 from cardmart.functions.sql import look_up
 from cardmart.functions.text import (
     READER_MARKERS,
     catalog_text,
-    fold,
     lenient_label,
     match_key,
     proper_name,
@@ -187,6 +188,8 @@ def test_card_numbers(spark):
 
 def test_folding_is_full_canonical_decomposition(spark):
     texts = ["Việt Nam", "ΟΔΌΣ", "Ёлка", "서울", "İstanbul", "Ångström Å", "ﬁn ½", "কো", "が"]
+    decomposable = [chr(point) for point in range(0x11000) if unicodedata.normalize("NFD", chr(point)) != chr(point)]
+    texts += [" ".join(some) for some in itertools.batched(decomposable, 200)]
     decomposed = {text: unicodedata.normalize("NFD", text) for text in texts}
     marks = {ord(mark): None for text in decomposed.values() for mark in text if unicodedata.category(mark) == "Mn"}
     assert evaluate(spark, fold("text"), texts) == {text: decomposed[text].translate(marks).lower() for text in texts}
