@@ -14,7 +14,7 @@ DATE_LAYOUTS = ("Y-M-D", "D/M/Y", "M-D-Y", "D-M-Y", "M/D/Y", "Y/M/D", "Y-M-D H",
 # Whole names that title-casing gets wrong, with their proper spelling.
 NAME_FIXES = {"Mcdonald'S": "McDonald's", "Pos": "POS", "App Móvil": "App móvil"}
 
-# Spellings (as match keys) of each label column, for installations without a synonym table.
+# Spellings (as match keys) of each label column, for installations that ask for a starting set.
 DEFAULT_SYNONYMS = {
     "genero": {"masculino": "Masculino", "femenino": "Femenino"},
     "tipo_tarjeta": {"credito": "Crédito"},
@@ -62,6 +62,7 @@ class Rules:
         free_form_dates: Whether to try dates in words and other layouts when none of those fits.
         name_fixes: Whole-name replacements applied after title-casing.
         strict: Whether a rebuild fails when no record at all is accepted.
+        refuse_malformed: Whether a CSV record with surplus fields fails a load instead of being quarantined.
     """
 
     tax_rate: Decimal = Decimal("0.19")
@@ -73,6 +74,7 @@ class Rules:
     free_form_dates: bool = False
     name_fixes: Mapping[str, str] = field(default_factory=NAME_FIXES.copy)
     strict: bool = True
+    refuse_malformed: bool = False
 
     @classmethod
     def from_json(cls, text: str) -> Rules:

@@ -19,6 +19,12 @@ MONEY = "decimal(14,2)"
 # Where a record stood: its position in the feed and the day of its delivery.
 POSITION_COLUMNS = ("id_registro", "fecha_lote")
 
+# Data records are numbered as a spreadsheet shows them: the header is row 1.
+FIRST_SOURCE_ROW = 2
+
+# All fields of a CSV record that has more of them than its header; null for every other record.
+MALFORMED_FIELDS = "campos"
+
 # The feed's own columns, all text, in the order in which senders write them.
 FEED_COLUMNS = (
     "nombre_cliente",
@@ -280,6 +286,9 @@ QUARTERS = Catalog(
     {"id_trimestre": "bigint", "numero_trimestre": "int", "descripcion": "string"},
 )
 
+# The configured spellings: a feed column, a match key and the label that it stands for.
+SYNONYMS = Table("sinonimos", {"columna": "string", "variante": "string", "etiqueta": "string"})
+
 # In loading order: provinces come before their cities.
 CATALOGS = (PROVINCES, CITIES, MARITAL_STATUSES, PROFESSIONS, CARD_TIERS, MERCHANT_CATEGORIES, QUARTERS)
 LABEL_CATALOGS = tuple(catalog for catalog in CATALOGS if catalog.feed_column)
@@ -339,6 +348,9 @@ LOCATIONS = Dimension(
 )
 DIMENSIONS = (CUSTOMERS, CARDS, DATES, MERCHANTS, LOCATIONS)
 
+# Counts the loads of a warehouse from 1, and marks the rows that each has brought.
+LOAD_NUMBER = "load_number"
+
 FACT_YEAR = "anio_transaccion"
 FACT = Table(
     "fact_transaccion_tarjeta",
@@ -354,7 +366,11 @@ WAREHOUSE_TABLES = (*CATALOGS, *DERIVED_TABLES)
 QUARANTINE = Table(
     "registros_rechazados",
     {"id_registro": "bigint", "fila_origen": "bigint", "motivo_rechazo": "string", **_typed(ESSENTIAL_COLUMNS)},
-    bookkeeping={"fecha_lote": "date", "registro": f"struct<{ddl(dict.fromkeys(FEED_COLUMNS, 'string'))}>"},
+    bookkeeping={
+        "fecha_lote": "date",
+        "registro": f"struct<{ddl(dict.fromkeys(FEED_COLUMNS, 'string'))}>",
+        MALFORMED_FIELDS: "array<string>",
+    },
 )
 
 QUALITY_COUNTERS = (

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache, cached_property
+import logging
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,10 @@ from cardmart.errors import LayoutError
 from cardmart.functions.sql import constant_table
 from cardmart.functions.text import catalog_text
 from cardmart.rules import DEFAULT_SYNONYMS
-from cardmart.schema import Catalog, ddl
+from cardmart.schema import SYNONYMS, Catalog, Table, ddl
 from cardmart.sources.csv import read_csv
 
-SYNONYM_TABLE = "sinonimos"
-SYNONYM_SCHEMA = "columna string, variante string, etiqueta string"
+log = logging.getLogger(__name__)
 
 
 class Catalogs:
@@ -27,9 +27,10 @@ class Catalogs:
         self._open_synonyms = open_synonyms
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Catalogs:
+    def from_folder(cls, spark: SparkSession, folder: str, *, built_in_synonyms: bool = False) -> Catalogs:
         """The catalogs of a folder of Parquet tables or CSV files, cleaned as they are read."""
-        return cls(lambda catalog: read_catalog(spark, folder, catalog), lambda: read_synonyms(spark, folder))
+        synonyms = partial(read_synonyms, spark, folder, built_in=built_in_synonyms)
+        return cls(partial(read_catalog, spark, folder), synonyms)
 
     def __getitem__(self, catalog: Catalog) -> DataFrame:
         return self._open_catalog(catalog)
@@ -44,41 +45,59 @@ class Catalogs:
         return Catalogs(open_catalog, lambda: self.synonyms)
 
 
-def _read_catalog_csv(spark: SparkSession, path: str, catalog: Catalog) -> DataFrame:
-    rows = read_csv(spark, path)
-    positions = {name.strip(): position for position, name in enumerate(rows.columns)}
-    missing = [column for column in (catalog.id, catalog.label, catalog.scope) if column and column not in positions]
+def _read_named(spark: SparkSession, path: str, table: Table, required: Iterable[str]) -> DataFrame:
+    """A table's columns as text, found by their trimmed names; those that are not required may be absent."""
+    rows = read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    cells = {name.strip(): f"cell_{position}" for position, name in enumerate(rows.columns)}
+    missing = [column for column in required if column not in cells]
     if missing:
         raise LayoutError(f"The header of {path} lacks: {', '.join(missing)}")
-    cells = {column: catalog_text(f"cell_{position}") for column, position in positions.items()}
-    return rows.toDF(*(f"cell_{position}" for position in range(len(rows.columns)))).selectExpr(
-        *(f"try_cast({cells.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in catalog.columns.items())
-    )
-
-
-def _read_catalog_table(spark: SparkSession, path: str, catalog: Catalog) -> DataFrame:
-    cells = (f"{catalog_text(name) if kind == 'string' else name} AS {name}" for name, kind in catalog.columns.items())
-    return spark.read.schema(ddl(catalog.columns)).parquet(path).selectExpr(*cells)
+    numbered = rows.toDF(*(f"cell_{position}" for position in range(len(rows.columns))))
+    return numbered.selectExpr(*(f"string({cells.get(column, 'NULL')}) AS {column}" for column in table.columns))
 
 
 def read_catalog(spark: SparkSession, folder: str, catalog: Catalog) -> DataFrame:
     """Read one catalog with its text trimmed, its blanks null and its wholly empty rows dropped.
 
-    In a CSV file, header names are trimmed and columns without a known name are skipped.
+    Column names are trimmed and unknown columns are skipped. ``LayoutError`` is raised if the id, the
+    label or the column within which labels are unique is absent.
     """
     path = files.require_table(spark, folder, catalog.name)
-    read = _read_catalog_csv if path.endswith(".csv") else _read_catalog_table
-    return read(spark, path, catalog).dropna("all")
-
-
-def read_synonyms(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's synonym table, or the built-in synonyms if there is none."""
-    path = files.find_table(spark, folder, SYNONYM_TABLE)
-    if path is None:
-        records = [
-            {"columna": column, "variante": variant, "etiqueta": label}
-            for column, spellings in DEFAULT_SYNONYMS.items()
-            for variant, label in spellings.items()
-        ]
-        return constant_table(spark, records, SYNONYM_SCHEMA)
-    return read_csv(spark, path) if path.endswith(".csv") else spark.read.schema(SYNONYM_SCHEMA).parquet(path)
+    rows = _read_named(spark, path, catalog, filter(None, (catalog.id, catalog.label, catalog.scope)))
+    typed = (f"try_cast({catalog_text(column)} AS {kind}) AS {column}" for column, kind in catalog.columns.items())
+    return rows.selectExpr(*typed).dropna("all")
+
+
+def find_synonyms(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The folder's synonym table, if it has one."""
+    path = files.find_table(spark, folder, SYNONYMS.name)
+    return None if path is None else _read_named(spark, path, SYNONYMS, SYNONYMS.columns)
+
+
+def _synonym_table(spark: SparkSession, synonyms: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    records = [
+        {"columna": column, "variante": variant, "etiqueta": label}
+        for column, spellings in synonyms.items()
+        for variant, label in spellings.items()
+    ]
+    return constant_table(spark, records, ddl(SYNONYMS.columns))
+
+
+def merge_synonyms(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """The entries of both tables. For a spelling that both list, the newer label counts."""
+    return newer.unionByName(older.join(newer, ["columna", "variante"], "left_anti"))
+
+
+def with_built_in_synonyms(synonyms: DataFrame) -> DataFrame:
+    """Synonyms with ``rules.DEFAULT_SYNONYMS`` for the spellings that they do not list."""
+    log.info("Adding the built-in synonyms")
+    return merge_synonyms(_synonym_table(synonyms.sparkSession, DEFAULT_SYNONYMS), synonyms)
+
+
+def read_synonyms(spark: SparkSession, folder: str, *, built_in: bool = False) -> DataFrame:
+    """The folder's synonyms, which may be none, and the built-in ones only if they are asked for."""
+    synonyms = find_synonyms(spark, folder)
+    if synonyms is None:
+        log.warning("%s has no %s table", folder, SYNONYMS.name)
+        synonyms = _synonym_table(spark, {})
+    return with_built_in_synonyms(synonyms) if built_in else synonyms

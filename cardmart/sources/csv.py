@@ -1,33 +1,101 @@
-"""The CSV dialect of feeds, catalogs and exports: UTF-8, a header, and quotes doubled inside quotes."""
+"""The CSV dialect of feeds, catalogs and exports: UTF-8, a header line, and quotes doubled inside quotes."""
 
 from __future__ import annotations
 
+import csv
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import files
 from cardmart.errors import LayoutError
+from cardmart.functions.sql import constant, literal
+from cardmart.schema import FIRST_SOURCE_ROW
+from cardmart.sources.csv_records import read_records
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A quote is special only at the start of a field. All quantifiers are possessive, so matching
+# needs no stack and no backtracking however long a field is.
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
+_CLOSED_FIELDS = re.compile(r'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+(?:,|\Z))*+')
+
 
 def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether a path names CSV files or a folder that holds some."""
     return path.lower().endswith((".csv", ".csv.gz")) or files.exists(spark, f"{path}/*.{{csv,csv.gz}}")
 
 
-def read_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Read header CSV files with every column as untrimmed text.
+def split_fields(record: str) -> str:
+    """The unquoted fields of one record."""
+    unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    quoted = f"transform(regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}), field -> {unquoted})"
+    return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """One or many header CSV files, each of which may have its columns in an order of its own.
 
-    Files whose headers differ fail the job instead of being read by position. With ``multiline``
-    off, quoted line breaks are not understood, but a large file is split over many tasks.
+    Attributes:
+        headers: The column names of each file that is not empty, by path.
+        records: What ``read_records`` gives.
     """
-    rows = spark.read.csv(path, multiLine=multiline, **_DIALECT)
-    if not rows.columns:
-        raise LayoutError(f"{path} has no header.")
-    # Spark's header check refuses unnamed columns, and a single file has nothing to be checked against.
-    if len(rows.inputFiles()) == 1:
-        return rows
-    return spark.read.csv(path, rows.schema, multiLine=multiline, enforceSchema=False, **_DIALECT)
+
+    headers: dict[str, list[str]]
+    records: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> CsvFiles:
+        """Find the files' headers and records; ``LayoutError`` if there is no header or a quote is left open."""
+        lines, records = read_records(spark, path)
+        if not lines:
+            raise LayoutError(f"{path} has no header.")
+        for file, line in lines.items():
+            if "\r" in line or not _CLOSED_FIELDS.fullmatch(line):
+                raise LayoutError(f"The header of {file} is not one line that ends in LF or CRLF.")
+        return cls({file: next(csv.reader([line])) for file, line in lines.items()}, records)
+
+    def require(self, columns: Sequence[str]) -> None:
+        """Raise ``LayoutError`` naming the first file that lacks some of the columns, and all that it lacks."""
+        for file, header in self.headers.items():
+            missing = [column for column in columns if column not in header]
+            if missing:
+                raise LayoutError(f"{file} lacks these required columns: {', '.join(missing)}")
+
+    def per_file(self, values: Sequence[object], data_type: str) -> str:
+        """The expression for the value of a record's file, given one for each file."""
+        if len(set(values)) == 1:
+            return f"{constant(values[:1], f'array<{data_type}>')}[0]"
+        return f"{constant(values, f'array<{data_type}>')}[file]"
+
+    def cell(self, column: str) -> str:
+        """The expression over ``split`` for a column; null in a short record and in a file without it."""
+        places = [header.index(column) if column in header else -1 for header in self.headers.values()]
+        return f"get(fields, {self.per_file(places, 'int')})"
+
+    def split(self, *, keep_malformed: bool = False) -> DataFrame:
+        """Each record's ``number``, ``file`` and ``fields``, and whether it is ``malformed``.
+
+        A malformed record has more fields than its header, so its columns may be shifted. Unless such
+        records are to be kept, reading one fails the job.
+        """
+        width = self.per_file(list(map(len, self.headers.values())), "int")
+        # As the output of a generator, the fields are found once however many filters read them.
+        rows = self.records.selectExpr("number", "file", f"stack(1, {split_fields('record')}) AS fields")
+        rows = rows.selectExpr("*", f"size(fields) > {width} AS malformed")
+        complaint = f"concat('Row ', number + {FIRST_SOURCE_ROW}, ' has more fields than its header.')"
+        return rows if keep_malformed else rows.where(f"if(malformed, boolean(raise_error({complaint})), true)")
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The named columns of the first file, from all files, as untrimmed text. Empty cells are null."""
+    opened = CsvFiles.open(spark, path)
+    columns = list(dict.fromkeys(filter(None, next(iter(opened.headers.values())))))
+    opened.require(columns)
+    return opened.split().selectExpr(*(f"nullif({opened.cell(column)}, '')" for column in columns)).toDF(*columns)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:

@@ -3,20 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import files
 from cardmart.errors import LayoutError, MissingInputError
-from cardmart.functions.sql import named
 from cardmart.functions.text import without_markers
-from cardmart.operators.numbering import number_rows
-from cardmart.schema import FEED_COLUMNS, POSITION_COLUMNS
-from cardmart.scratch import materialize
-from cardmart.sources.csv import is_csv, read_csv
+from cardmart.schema import FEED_COLUMNS, MALFORMED_FIELDS, POSITION_COLUMNS
+from cardmart.sources.csv import CsvFiles, is_csv
 
-# Ids set aside for each file split: as many rows as Spark can number within one task.
-_IDS_PER_SPLIT = 2**33
+
+@dataclass(frozen=True)
+class CsvDelivery:
+    """What CSV files do not say about themselves. A Parquet feed has it in its columns.
+
+    Attributes:
+        first_id: The ``id_registro`` of the first record. The others follow without gaps, through the
+            files in the order of their names.
+        day: Their ``fecha_lote``; by default the day on which they are read.
+        keep_malformed: Pass on records with surplus fields, for the quarantine, instead of failing.
+            Their cells are null and their fields are in ``campos``. Every record gets a ``field_count``.
+    """
+
+    first_id: int = 1
+    day: date | None = None
+    keep_malformed: bool = False
 
 
 def require_columns(rows: DataFrame, required: Sequence[str] = FEED_COLUMNS) -> None:
@@ -26,43 +39,35 @@ def require_columns(rows: DataFrame, required: Sequence[str] = FEED_COLUMNS) ->
         raise LayoutError(f"The feed lacks these required columns: {', '.join(missing)}")
 
 
-def _columns_to_keep(rows: DataFrame, optional: Sequence[str]) -> list[str]:
-    return [*FEED_COLUMNS, *(column for column in optional if column in rows.columns)]
-
-
-def read_feed_csv(spark: SparkSession, path: str, optional: Sequence[str] = (), *, multiline: bool = True) -> DataFrame:
-    """Read CSV files of one layout as a feed, taking columns by name and markers as null.
-
-    ``id_registro`` rises with the file name and the position in the file, and ``fecha_lote`` is
-    the day on which the file was written. The text is parsed once, into an intermediate table, and
-    only the list of file splits is sorted.
-    """
-    records = read_csv(spark, path, multiline=multiline)
-    require_columns(records)
-    columns = _columns_to_keep(records, optional)
-    parsed = materialize(
-        records.selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
-            "cast(_metadata.file_modification_time AS date) AS fecha_lote",
-            *(f"{without_markers(column)} AS {column}" for column in columns),
-        )
-    )
-    splits = number_rows(parsed.groupBy("file", "split").agg(*named(first="min(place)")), ["file", "split"], "rank", 0)
-    position = f"rank * {_IDS_PER_SPLIT} + place - first + 1 AS id_registro"
-    return parsed.join(splits, ["file", "split"]).selectExpr(position, "fecha_lote", *columns)
+def _read_feed_csv(spark: SparkSession, path: str, optional: Sequence[str], delivery: CsvDelivery) -> DataFrame:
+    opened = CsvFiles.open(spark, path)
+    opened.require(FEED_COLUMNS)
+    columns = {"id_registro": f"number + {delivery.first_id}L", "fecha_lote": f"DATE '{delivery.day or date.today()}'"}
+    for column in (*FEED_COLUMNS, *optional):
+        present = [column in header for header in opened.headers.values()]
+        if any(present):
+            columns[column] = f"if(malformed, NULL, {without_markers(opened.cell(column))})"
+        if any(present) and not all(present):
+            columns[f"has_{column}"] = opened.per_file(present, "boolean")
+    if delivery.keep_malformed:
+        columns |= {MALFORMED_FIELDS: "if(malformed, fields, NULL)", "field_count": "size(fields)"}
+    records = opened.split(keep_malformed=delivery.keep_malformed)
+    return records.selectExpr(*(f"{expression} AS {name}" for name, expression in columns.items()))
 
 
-def read_feed(spark: SparkSession, path: str, optional: Sequence[str] = (), *, multiline: bool = True) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, optional: Sequence[str] = (), delivery: CsvDelivery | None = None
+) -> DataFrame:
     """Read the feed: ``id_registro``, ``fecha_lote``, the 31 text columns and any ``optional`` ones it has.
 
-    ``path`` is CSV if it ends in ``.csv`` or is a folder of such files, and Parquet otherwise.
+    ``path`` is CSV if it ends in ``.csv`` or is a folder of such files, and Parquet otherwise. CSV
+    cells are taken by the names in their own file's header, and markers are null. An optional column
+    that only some files have comes with ``has_<column>``.
     """
     if not files.exists(spark, path):
         raise MissingInputError(f"The feed does not exist: {path}")
     if is_csv(spark, path):
-        return read_feed_csv(spark, path, optional, multiline=multiline)
+        return _read_feed_csv(spark, path, optional, delivery or CsvDelivery())
     feed = spark.read.parquet(path)
     require_columns(feed, POSITION_COLUMNS + FEED_COLUMNS)
-    return feed.selectExpr(*POSITION_COLUMNS, *_columns_to_keep(feed, optional))
+    return feed.selectExpr(*POSITION_COLUMNS, *FEED_COLUMNS, *(column for column in optional if column in feed.columns))

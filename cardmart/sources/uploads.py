@@ -14,12 +14,11 @@ from cardmart.functions.sql import literal, literals
 from cardmart.functions.text import without_markers
 from cardmart.operators.numbering import number_rows
 from cardmart.schema import FEED_COLUMNS
-from cardmart.sources.csv import is_csv
+from cardmart.sources.csv import is_csv, split_fields
 
 UPLOAD_SCHEMA = "id_archivo bigint, nombre_archivo string, fecha_lote date, contenido string"
 
-# A quote is special only at the start of a field. All quantifiers are possessive, so matching
-# needs no stack and no backtracking however long a field is.
+# Like a field of ``csv``, but it also ends at a carriage return.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = literal(rf"(?:\A\x{{FEFF}})?+[\r\n]*+(?=[^\r\n])({_FIELD}(?:,{_FIELD})*+)")
 _REQUIRED = f"array({literals(FEED_COLUMNS)})"
@@ -34,16 +33,9 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(files, ["nombre_archivo"], "id_archivo")
 
 
-def _fields(record: str) -> str:
-    """The unquoted fields of one record."""
-    unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    quoted = f"transform(regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}), field -> {unquoted})"
-    return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
-
-
 def _with_header(uploads: DataFrame) -> DataFrame:
     first_record = uploads.selectExpr("*", f"regexp_extract(contenido, {_RECORD}) AS first_record")
-    return first_record.selectExpr("*", f"if(first_record = '', array(), {_fields('first_record')}) AS header")
+    return first_record.selectExpr("*", f"if(first_record = '', array(), {split_fields('first_record')}) AS header")
 
 
 def check_headers(uploads: DataFrame) -> DataFrame:
@@ -74,7 +66,7 @@ def scan_uploads(uploads: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
         "id_archivo", "places", f"posexplode(regexp_extract_all(contenido, {_RECORD})) AS (position, record)"
     )
     spread = records.where("position > 0").repartition("id_archivo", "position")
-    return spread.selectExpr("*", f"{_fields('record')} AS fields").selectExpr(
+    return spread.selectExpr("*", f"{split_fields('record')} AS fields").selectExpr(
         "id_archivo",
         "position + 1L AS fila_origen",
         *(f"{without_markers(f'get(fields, places[{index}])')} AS {column}" for index, column in enumerate(columns)),

@@ -13,7 +13,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cardmart.schema import CATALOGS, FEED_COLUMNS
+from cardmart.rules import DEFAULT_SYNONYMS
+from cardmart.schema import CATALOGS, FEED_COLUMNS, SYNONYMS
 from tests.support import data_folder
 
 BASE_RECORD = dict.fromkeys(FEED_COLUMNS) | {
@@ -50,6 +51,7 @@ SMALL_CATALOGS = {
     "dim_categoria_tarjeta": [(2, "Gold", "Medio")],
     "dim_categoria_comercio": [(1, "Supermercado", "Despensa"), (3, "Restaurante", "Ocio")],
     "dim_trimestre": [(10 + number, number, f"T{number}") for number in (1, 2, 3, 4)],
+    "sinonimos": [(column, *entry) for column, entries in DEFAULT_SYNONYMS.items() for entry in entries.items()],
 }
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
@@ -126,10 +128,10 @@ def write_feed(path: Path, records: Sequence[dict], first_id: int = 1) -> str:
     return str(path)
 
 
-def write_folder(folder: Path, records: Sequence[dict], **catalogs: Sequence[tuple]) -> str:
-    """Write a data folder with the records and the small catalogs, some of them replaced."""
+def write_folder(folder: Path, records: Sequence[dict], **catalogs: Sequence[tuple] | None) -> str:
+    """Write a data folder with the records and the small catalogs, some of them replaced or, as None, left out."""
     write_feed(folder / "transacciones.parquet", records)
-    for catalog in CATALOGS:
+    for catalog in (table for table in (*CATALOGS, SYNONYMS) if catalogs.get(table.name, ()) is not None):
         rows = [dict(zip(catalog.columns, row)) for row in (SMALL_CATALOGS | catalogs)[catalog.name]]
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in catalog.columns.items()})
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{catalog.name}.parquet")
@@ -139,7 +141,7 @@ def write_folder(folder: Path, records: Sequence[dict], **catalogs: Sequence[tup
 def write_csv_catalogs(folder: Path) -> str:
     """Write the small catalogs as CSV files with byte order marks."""
     folder.mkdir(exist_ok=True)
-    for catalog in CATALOGS:
+    for catalog in (*CATALOGS, SYNONYMS):
         text = csv_text(catalog.columns, SMALL_CATALOGS[catalog.name])
         (folder / f"{catalog.name}.csv").write_text(text, encoding="utf-8-sig", newline="")
     return str(folder)

@@ -4,8 +4,10 @@ import csv
 import io
 import itertools
 import random
+from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,12 +16,14 @@ from cardmart.functions.numbers import lenient_number
 from cardmart.functions.sql import derive
 from cardmart.functions.text import READER_MARKERS
 from cardmart.operators.lenient import OLDER_COLUMNS, add_report_defaults
-from cardmart.operators.screening import INCOMPLETE, source_rows
+from cardmart.operators.screening import INCOMPLETE, MALFORMED
+from cardmart.plans.quarantine import screen_csv_feed
 from cardmart.plans.uploads import process_uploads
 from cardmart.queries import uploads as upload_queries
+from cardmart.rules import Rules
 from cardmart.schema import FEED_COLUMNS, PROFESSIONS
 from cardmart.sources.catalogs import read_catalog
-from cardmart.sources.feed import read_feed
+from cardmart.sources.feed import CsvDelivery, read_feed
 from cardmart.sources.uploads import check_headers, read_uploads, scan_uploads
 from tests.feeds import GOLDEN, copy_side_tables, feed_csv, record, write_feed
 from tests.support import assert_same_rows, data_folder, stated_result, table_of
@@ -54,24 +58,64 @@ def test_a_csv_feed_is_read_by_name_with_its_cells_as_written(spark, tmp_path):
     assert cells == [(name, None) for name in AWKWARD_NAMES]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_source_rows_follow_the_files_across_their_splits(spark, tmp_path, configure, multiline):
-    configure({"spark.sql.files.maxPartitionBytes": "9000"})
-    for name, rows in (("b.csv", range(302, 402)), ("a.csv", range(2, 302))):
-        text = feed_csv([record(cuotas=str(row)) for row in rows])
-        (tmp_path / name).write_text(text, encoding="utf-8-sig", newline="")
-    feed = read_feed(spark, str(tmp_path), multiline=multiline)
-    numbered = feed.join(source_rows(feed), "id_registro").select("fila_origen", "cuotas")
-    assert_same_rows(numbered, [(row, str(row)) for row in range(2, 402)])
-
-
-def test_files_of_different_layouts_are_no_feed_but_can_be_read_as_uploads(spark, tmp_path):
-    texts = {1: "\ufeff" + feed_csv(GOLDEN), 2: feed_csv(GOLDEN, FEED_COLUMNS[::-1])}
+@pytest.mark.parametrize("split_bytes", [150, 9000])
+def test_quoted_line_breaks_are_read_by_many_tasks_as_python_reads_them(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    chance, pieces = random.Random(split_bytes), ["a", ",", '"', '""', "\n", "\r\n", "\n\n", '",', "\nplain" * 70, "é"]
+    cells = ("".join(chance.choices(pieces, k=chance.randrange(4))) for _ in itertools.count())
+    texts = {}
+    for number, size in ((1, split_bytes // 40), (2, 0), (3, 5)):
+        records = [record(nombre_cliente=next(cells), canal_transaccion=next(cells)) for _ in range(size)]
+        texts[number] = "\ufeff\n" + feed_csv(records).replace("Ébano", '5" disk').removesuffix("\r\n" * (number == 3))
+        (tmp_path / f"{number}.csv").write_text(texts[number], encoding="utf-8", newline="")
+    feed = read_feed(spark, str(tmp_path), delivery=CsvDelivery(first_id=2, day=date(2026, 2, 1)))
+    expected = [(at, date(2026, 2, 1), *row[2:]) for at, row in enumerate(_parsed_by_python(texts.items())[1], 2)]
+    assert_same_rows(feed, expected)
+    assert feed.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_one_file_and_several_are_read_alike_whatever_their_column_order(spark, tmp_path, copies):
+    layouts = [[*FEED_COLUMNS, ""], ["", *FEED_COLUMNS[::-1]]]
+    texts = {number: "\ufeff" + feed_csv(GOLDEN, layout) for number, layout in enumerate(layouts[:copies], 1)}
     for number, text in texts.items():
         (tmp_path / f"{number}.csv").write_text(text, encoding="utf-8", newline="")
-    with pytest.raises(Exception, match="header does not conform"):
+    _, records = _parsed_by_python(texts.items())
+    assert_same_rows(read_feed(spark, str(tmp_path)).select(*FEED_COLUMNS), [row[2:] for row in records])
+    assert_same_rows(scan_uploads(read_uploads(spark, str(tmp_path))), records)
+
+
+def test_a_record_with_surplus_fields_is_quarantined_or_fails_the_job(spark, inputs_of, tmp_path):
+    path, catalogs = tmp_path / "feed.csv", inputs_of([]).catalogs
+    records = [record(), record(monto_transaccion="BARE", es_fraude="1"), GOLDEN[5], record(es_fraude="1")]
+    path.write_text(feed_csv(records).replace("BARE", "1,234.50") + "short,record", encoding="utf-8", newline="")
+    with pytest.raises(Exception, match="Row 3 has more fields"):
+        read_feed(spark, str(path)).count()
+    with pytest.raises(LayoutError, match="the first is record 3"):
+        screen_csv_feed(spark, str(path), catalogs, str(tmp_path / "out"), Rules(refuse_malformed=True))
+    assert not (tmp_path / "out").exists()
+
+    unread = (None, None, None)
+    assert_same_rows(
+        screen_csv_feed(spark, str(path), catalogs, str(tmp_path / "out")),
+        [
+            (2, 31, "accepted", "Ébano", 100000, 0),
+            (3, 32, "malformed", *unread),
+            (4, 31, "rejected", *unread),
+            (5, 31, "accepted", "Ébano", 100000, 1),
+            (6, 2, "rejected", *unread),
+        ],
+    )
+    (malformed,) = spark.read.parquet(f"{tmp_path}/out/malformed").collect()
+    assert (*malformed[:2], malformed.campos[19:21]) == (3, MALFORMED, ["1", "234.50"])
+    assert [spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in ("rejected", "accepted")] == [2, 2]
+
+
+def test_a_quote_left_open_fails_even_if_the_next_file_would_close_it(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text(feed_csv([record()]) + '"never closed,x\r\n', encoding="utf-8", newline="")
+    with pytest.raises(LayoutError, match="still open at the end of .*a.csv"):
         read_feed(spark, str(tmp_path))
-    assert_same_rows(scan_uploads(read_uploads(spark, str(tmp_path))), _parsed_by_python(texts.items())[1])
 
 
 def test_a_feed_must_exist_and_have_every_column(spark, tmp_path):
@@ -96,6 +140,14 @@ def test_a_catalog_file_needs_its_header(spark, tmp_path, text):
         read_catalog(spark, str(tmp_path), PROFESSIONS)
 
 
+def test_a_catalog_table_has_its_names_trimmed_and_checked(spark, tmp_path):
+    pq.write_table(pa.table({"id_profesion": [7], " nombre ": ["Sastre"]}), tmp_path / "dim_profesion.parquet")
+    assert_same_rows(read_catalog(spark, str(tmp_path), PROFESSIONS), [(7, "Sastre", None)])
+    pq.write_table(pa.table({"id_profesion": [7], "oficio": ["Sastre"]}), tmp_path / "dim_profesion.parquet")
+    with pytest.raises(LayoutError, match="lacks: nombre"):
+        read_catalog(spark, str(tmp_path), PROFESSIONS)
+
+
 def test_the_uploaded_files_are_read_as_python_reads_them(spark):
     folder = data_folder("sf0.01")
     files = pq.read_table(f"{folder}/archivos_csv.parquet").to_pylist()
