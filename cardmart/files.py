@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from cardmart.errors import MissingInputError
+from cardmart.errors import IntegrityError, MissingInputError
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -14,10 +18,49 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _statuses(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, located = locate(spark, pattern)
+    return file_system.globStatus(located) or ()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path or glob pattern."""
-    file_system, located = locate(spark, pattern)
-    return bool(file_system.globStatus(located))
+    return bool(_statuses(spark, pattern))
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """What matches a glob pattern within a folder, as paths relative to that folder."""
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in _statuses(spark, f"{folder}/{pattern}"))
+    return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, in the order of names, that matches a glob pattern."""
+    statuses = _statuses(spark, pattern)
+    return statuses[-1].getPath().toString() if statuses else None
+
+
+def sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The bytes of each file that matches a glob pattern."""
+    return [status.getLen() for status in _statuses(spark, pattern)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, located = locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that nobody can see half written; ``IntegrityError`` if it exists."""
+    file_system, target = locate(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise IntegrityError(f"{path} could not be created; another job may have made it.")
 
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import files
+from cardmart.errors import LayoutError
 from cardmart.functions.flags import parse_flag
+from cardmart.functions.sql import computed_once
 from cardmart.operators import screening
 from cardmart.operators.lookups import Lookups
 from cardmart.rules import DEFAULT_RULES, Rules
 from cardmart.schema import MERCHANT, POSITION_COLUMNS, TRANSACTION
-from cardmart.session import apply_defaults
+from cardmart.scratch import materialize
 from cardmart.sources.catalogs import Catalogs
 from cardmart.sources.feed import read_feed
 
@@ -46,9 +49,6 @@ class Inputs:
     # Shared with the copies that stand for later deliveries, so the catalogs are read only once.
     _lookups: dict[tuple, Lookups] = field(default_factory=dict, repr=False, compare=False)
 
-    def __post_init__(self) -> None:
-        apply_defaults(self.spark)
-
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> Inputs:
         """The feed ``transacciones``, the catalogs and the synonyms of one folder."""
@@ -75,13 +75,34 @@ class Inputs:
             self._lookups[wanted] = Lookups(self.catalogs, feed.columns)
         return screening.screen(feed, self._lookups[wanted], self.rules)
 
+    def staged(self, *columns: str) -> DataFrame:
+        """What ``screened`` gives, in its stored types and written to an intermediate table.
+
+        Raises:
+            LayoutError: If the rules refuse malformed records and there is one.
+        """
+        rows = materialize(screening.in_stored_types(self.screened(*columns)))
+        if self.rules.refuse_malformed:
+            count, first = rows.where(screening.IS_MALFORMED).selectExpr("count(*)", "min(id_registro)").first()
+            if count:
+                raise LayoutError(f"{count} records have more fields than their header; the first is record {first}.")
+        return rows
+
+    def _accepted(self, columns: Sequence[str]) -> DataFrame:
+        screened = self.screened(*columns)
+        cleaned = [column for column in columns if column not in POSITION_COLUMNS]
+        return screening.accepted(computed_once(screened, POSITION_COLUMNS, [*cleaned, "motivo_rechazo"]), columns)
+
     def accepted(self) -> DataFrame:
         """The accepted transactions with all their columns."""
-        return screening.accepted(self.screened(*TRANSACTION))
+        return self._accepted(list(TRANSACTION))
 
     def transactions(self, *extra: str) -> DataFrame:
-        """The accepted transactions with their core columns and ``extra``; the rest is never read."""
-        return screening.accepted(self.screened(*extra), dict.fromkeys((*CORE_COLUMNS, *extra)))
+        """The accepted transactions with their core columns and ``extra``; the rest is never read.
+
+        A later filter on ``fecha_lote`` or ``id_registro`` reaches the scan.
+        """
+        return self._accepted(list(dict.fromkeys((*CORE_COLUMNS, *extra))))
 
     def frauds(self) -> DataFrame:
         """The core columns of the accepted fraud rows. Other records are dropped before cleaning."""

@@ -14,7 +14,18 @@ from pyspark.sql import functions as F
 from cardmart.functions.sql import derive, named, project
 from cardmart.operators.cleaning import mask_card_numbers
 from cardmart.operators.numbering import number_rows
-from cardmart.schema import CATALOGS, DIMENSIONS, FACT, FACT_YEAR, MEASURES, PROVINCES, QUARTERS, Dimension, Table
+from cardmart.schema import (
+    CATALOGS,
+    DIMENSIONS,
+    FACT,
+    FACT_YEAR,
+    MEASURES,
+    POSITION_COLUMNS,
+    PROVINCES,
+    QUARTERS,
+    Dimension,
+    Table,
+)
 
 FLAT_COLUMNS = (
     "id_transaccion",
@@ -98,13 +109,20 @@ def attach_surrogate_key(transactions: DataFrame, dimension: Dimension, members:
     return _join_members(transactions, members, key, "left", dimension.id)
 
 
-def build_fact(transactions: DataFrame, members: Mapping[Dimension, DataFrame], first_id: int = 1) -> DataFrame:
-    """One fact row per transaction, repeats included, numbered in order of arrival."""
+def resolve_keys(transactions: DataFrame, members: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Each transaction's ``id_registro`` with the ids of its five members.
+
+    Only natural keys take part. The widest is joined first, and each is dropped for its id at once.
+    """
     for dimension in DIMENSIONS:
         transactions = attach_surrogate_key(transactions, dimension, members[dimension])
-    columns = [column for column in FACT.stored_columns if column != FACT.id]
-    keyed = project(transactions, columns, **{FACT_YEAR: "year(fecha_transaccion)"})
-    return number_rows(keyed, ["id_registro"], FACT.id, first_id).selectExpr(*FACT.stored_columns)
+    return transactions.select("id_registro", *(dimension.id for dimension in DIMENSIONS))
+
+
+def build_fact(transactions: DataFrame, keys: DataFrame, fact_ids: DataFrame) -> DataFrame:
+    """One fact row per transaction, repeats included. All three sides are unique in ``id_registro``."""
+    measures = project(transactions, (*POSITION_COLUMNS, *MEASURES), **{FACT_YEAR: "year(fecha_transaccion)"})
+    return measures.join(keys, "id_registro").join(fact_ids, "id_registro").selectExpr(*FACT.stored_columns)
 
 
 def latest_members(transactions: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:
@@ -126,7 +144,7 @@ def join_dimensions(tables: Mapping[Table, DataFrame], dimensions: Sequence[Dime
 def stored_transactions(tables: Mapping[Table, DataFrame], dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The warehouse in the form that the analyses take, so that they need not clean the feed again.
 
-    Every CSV delivery counts its records anew, so the fact's id stands in for ``id_registro``.
+    Senders may number each delivery's records anew, so the fact's id stands in for ``id_registro``.
     """
     return derive(join_dimensions(tables, dimensions), id_registro=FACT.id)
 

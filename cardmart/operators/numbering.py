@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,21 @@ from cardmart.functions.sql import constant, derive, named
 from cardmart.scratch import materialize
 
 
+def _sorted_with_places(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    places = ("spark_partition_id() AS _part", "monotonically_increasing_id() AS _place")
+    return rows.orderBy(*order).selectExpr("*", *places)
+
+
+def _counted_from(start: int, place: str, parts: Iterable[tuple[int, int | None, int]]) -> str:
+    """The expression that turns places into numbers, given each partition's first place and size."""
+    parts = sorted(parts)
+    shifts = [0] * (parts[-1][0] + 1 if parts else 0)
+    for part, first, size in parts:
+        shifts[part] = start - (first or 0)
+        start += size
+    return f"{place} + {constant(shifts, 'array<bigint>')}[_part]"
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add the column ``name``, counting from ``start`` in the order of columns that identify a row.
 
@@ -17,13 +32,24 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     sizes, one number each, then tell how far each partition's places must be shifted. The result
     reads the written table, so it is cheap to use more than once.
     """
-    placed = materialize(
-        rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _place")
-    )
-    parts = sorted(placed.groupBy("_part").agg(*named(first="min(_place)", size="count(*)")).collect())
-    shifts = [0] * (parts[-1]["_part"] + 1 if parts else 0)
-    for part, first, size in parts:
-        shifts[part] = start - first
-        start += size
-    number = f"_place + {constant(shifts, 'array<bigint>')}[_part]"
-    return derive(placed, **{name: number}).drop("_part", "_place")
+    placed = materialize(_sorted_with_places(rows, order))
+    parts = placed.groupBy("_part").agg(*named(first="min(_place)", size="count(*)")).collect()
+    return derive(placed, **{name: _counted_from(start, "_place", parts)}).drop("_part", "_place")
+
+
+def number_all_and_some(rows: DataFrame, order: Sequence[str], chosen: str) -> DataFrame:
+    """Like ``number_rows``, with two counts from 0 for one shuffle.
+
+    ``number`` counts all rows. ``chosen_number`` counts those that meet the condition, and is null in
+    the others.
+    """
+    regrouped = _sorted_with_places(derive(rows, _chosen=chosen), order).sortWithinPartitions("_chosen", "_place")
+    placed = materialize(derive(regrouped, _own="monotonically_increasing_id()"))
+    placed = derive(placed, _own="if(_chosen, _own, NULL)")
+    figures = named(first="min(_place)", size="count(*)", own_first="min(_own)", own_size="count(_own)")
+    parts = placed.groupBy("_part").agg(*figures).collect()
+    return derive(
+        placed,
+        number=_counted_from(0, "_place", (part[:3] for part in parts)),
+        chosen_number=_counted_from(0, "_own", ((part[0], *part[3:]) for part in parts)),
+    ).drop("_chosen", "_part", "_place", "_own")

@@ -15,20 +15,29 @@ from cardmart.functions.text import is_missing
 from cardmart.operators.cleaning import mask_card_numbers, name_fixes, parsers
 from cardmart.operators.lookups import Lookups, key_column
 from cardmart.operators.measures import ALWAYS_COMPUTED, MEASURE_INPUTS, measures, narrowed
-from cardmart.operators.numbering import number_rows
+from cardmart.operators.numbering import number_all_and_some
 from cardmart.rules import DEFAULT_RULES, Rules
-from cardmart.schema import FEED_COLUMNS, NAME_COLUMNS, OPTIONAL_CATALOGS, REQUIRED_CATALOGS, TRANSACTION
+from cardmart.schema import (
+    FACT,
+    FEED_COLUMNS,
+    FIRST_SOURCE_ROW,
+    MALFORMED_FIELDS,
+    NAME_COLUMNS,
+    OPTIONAL_CATALOGS,
+    REQUIRED_CATALOGS,
+    TRANSACTION,
+)
 
-# The reasons that quarantined records carry. The second is followed by the id column's name.
+# The reasons that quarantined records carry. The last is followed by the id column's name.
+MALFORMED = "El registro tiene más campos que el encabezado"
 INCOMPLETE = "Faltan campos esenciales luego de la limpieza"
 UNRESOLVED = "No se pudo homologar la llave requerida: "
 
 IS_ACCEPTED = "motivo_rechazo IS NULL"
 IS_REJECTED = "motivo_rechazo IS NOT NULL"
-IS_INCOMPLETE = f"motivo_rechazo <=> '{INCOMPLETE}'"
-
-# Data records are numbered as a spreadsheet shows them: the header is row 1.
-FIRST_SOURCE_ROW = 2
+IS_MALFORMED = f"motivo_rechazo <=> '{MALFORMED}'"
+# A malformed record has no cell that can be trusted, so it counts among those that cleaning rejects.
+IS_INCOMPLETE = f"({IS_MALFORMED} OR motivo_rechazo <=> '{INCOMPLETE}')"
 
 _ALWAYS_READ = (
     "nombre_cliente",
@@ -53,10 +62,11 @@ _ESSENTIALS = (
 )
 
 
-def _reason(ids: Mapping[str, str]) -> str:
+def _reason(ids: Mapping[str, str], columns: Sequence[str]) -> str:
     lacks_essential = " OR ".join(["_lacks_name", *(f"{value} IS NULL" for value in _ESSENTIALS)])
     lacks_key = (f"WHEN {ids[catalog.id]} IS NULL THEN '{UNRESOLVED}{catalog.id}'" for catalog in REQUIRED_CATALOGS)
-    return f"CASE WHEN {lacks_essential} THEN '{INCOMPLETE}' {' '.join(lacks_key)} END"
+    malformed = f"WHEN {MALFORMED_FIELDS} IS NOT NULL THEN '{MALFORMED}'" if MALFORMED_FIELDS in columns else ""
+    return f"CASE {malformed} WHEN {lacks_essential} THEN '{INCOMPLETE}' {' '.join(lacks_key)} END"
 
 
 def unneeded_columns(wanted: Iterable[str]) -> list[str]:
@@ -69,14 +79,15 @@ def unneeded_columns(wanted: Iterable[str]) -> list[str]:
 
 
 def keep_raw_record(feed: DataFrame) -> DataFrame:
-    """Add ``registro``, the record as it was sent, which ``screen`` keeps for the rejects."""
-    return derive(feed, registro=f"struct({', '.join(FEED_COLUMNS)})")
+    """Add ``registro``, the record as it was sent, which ``screen`` keeps for the rejects, and ``campos``."""
+    no_fields = {} if MALFORMED_FIELDS in feed.columns else {MALFORMED_FIELDS: "cast(NULL AS array<string>)"}
+    return derive(feed, registro=f"struct({', '.join(FEED_COLUMNS)})", **no_fields)
 
 
 def screen(feed: DataFrame, lookups: Lookups, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Clean raw records, resolve their catalog ids and add ``motivo_rechazo``, null if accepted.
 
-    The first failure wins: a missing essential, then the category, the quarter and the city.
+    The first failure wins: surplus fields, a missing essential, then the category, the quarter and the city.
     Columns that ``unneeded_columns`` names may be absent, and further columns pass through.
     Numbers are still exact here; ``accepted`` gives them their stored types. Works on streams.
     """
@@ -87,11 +98,11 @@ def screen(feed: DataFrame, lookups: Lookups, rules: Rules = DEFAULT_RULES) -> D
     # Every further projection would copy some forty columns again, so all the rest is one.
     rows, labels = lookups.labels(rows)
     rows, ids = lookups.ids(rows)
-    completed = {**name_fixes(rules), **labels, **ids, "motivo_rechazo": _reason(ids)}
+    completed = {**name_fixes(rules), **labels, **ids, "motivo_rechazo": _reason(ids, columns)}
     if set(MEASURE_INPUTS) <= set(columns):
         completed |= measures(rules)
     if "registro" in columns:
-        completed["registro"] = f"if({_reason(ids)} IS NULL, NULL, registro)"
+        completed["registro"] = f"if({_reason(ids, columns)} IS NULL, NULL, registro)"
     return project(rows, [column for column in (*columns, *parsed) if column != "numero_tarjeta"], **completed)
 
 
@@ -110,9 +121,18 @@ def rejected(screened: DataFrame) -> DataFrame:
     return mask_card_numbers(in_stored_types(screened.where(IS_REJECTED)))
 
 
-def source_rows(feed: DataFrame) -> DataFrame:
-    """``fila_origen`` for each ``id_registro``: the record's row in the feed, counting the header."""
-    return number_rows(feed.select("id_registro"), ["id_registro"], "fila_origen", FIRST_SOURCE_ROW)
+def number_records(staged: DataFrame, first_fact_id: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The fact id of each accepted ``id_registro``, and the rejects with their row in the feed as ``fila_origen``.
+
+    One sort serves both. Accepted records pass through it as a bare id, and rejects with their
+    values, so nothing is joined. ``staged`` must be a stored table of screened records.
+    """
+    values = ", ".join(column for column in staged.columns if column != "id_registro")
+    records = staged.selectExpr("id_registro", f"if({IS_REJECTED}, struct({values}), NULL) AS reject")
+    numbered = number_all_and_some(records, ["id_registro"], "reject IS NULL")
+    fact_ids = numbered.selectExpr("id_registro", f"chosen_number + {first_fact_id}L AS {FACT.id}")
+    rejects = numbered.selectExpr("id_registro", f"number + {FIRST_SOURCE_ROW} AS fila_origen", "reject.*")
+    return fact_ids.where(f"{FACT.id} IS NOT NULL"), rejected(rejects)
 
 
 def quality_metrics(screened: DataFrame, by: Sequence[str] = (), /, **extra: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from cardmart import files, scratch
 from cardmart.errors import MissingInputError
 from cardmart.inputs import Inputs
@@ -11,7 +13,7 @@ from cardmart.plans.loads import replace_tables
 from cardmart.plans.modelling import model_feed
 from cardmart.rules import DEFAULT_RULES, Rules
 from cardmart.schema import CATALOGS
-from cardmart.sources.feed import read_feed
+from cardmart.sources.feed import CsvDelivery, read_feed
 from cardmart.sources.warehouse import Warehouse
 
 
@@ -24,7 +26,8 @@ def build_warehouse(
     *,
     export_only: bool = False,
     reset: bool = False,
-    multiline: bool = True,
+    built_in_synonyms: bool = False,
+    delivered: date | None = None,
 ) -> dict[str, int]:
     """Create the tables, load the catalogs, export the modelled feed and load it.
 
@@ -38,7 +41,8 @@ def build_warehouse(
         rules: The business rules.
         export_only: Stop after the exports, leaving dimensions and fact as they are.
         reset: Empty existing tables first.
-        multiline: Whether cells of a CSV feed may hold line breaks.
+        built_in_synonyms: Also store the built-in synonyms.
+        delivered: The delivery day of a CSV feed; today by default.
 
     Raises:
         MissingInputError: Before anything is written, naming every input that does not exist.
@@ -50,8 +54,9 @@ def build_warehouse(
         raise MissingInputError(f"These inputs do not exist: {', '.join(missing)}")
 
     with scratch.scope(spark):
-        feed = read_feed(spark, feed_path, multiline=multiline)
-        install_catalogs(catalog_folder, warehouse, create_schema=True, reset=reset)
+        feed = read_feed(spark, feed_path, delivery=CsvDelivery(day=delivered, keep_malformed=True))
+        modes = {"create_schema": True, "reset": reset, "built_in_synonyms": built_in_synonyms}
+        install_catalogs(catalog_folder, warehouse, **modes)
         model = model_feed(Inputs(feed, warehouse.catalogs(), rules))
         export_model(model, export_folder)
         if not export_only:

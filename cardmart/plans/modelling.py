@@ -13,7 +13,7 @@ from cardmart.errors import NoAcceptedRowsError
 from cardmart.functions.sql import constant_table
 from cardmart.inputs import Inputs
 from cardmart.operators import screening
-from cardmart.operators.dimensions import build_fact, find_members
+from cardmart.operators.dimensions import build_fact, find_members, resolve_keys
 from cardmart.operators.integrity import require_valid_keys
 from cardmart.schema import DIMENSIONS, FACT, LOADS, TRANSACTION, Dimension, Table, ddl
 from cardmart.scratch import materialize
@@ -26,16 +26,18 @@ FULL_REFRESH = "full-refresh"
 
 @dataclass(frozen=True)
 class Model:
-    """One feed or delivery in the warehouse's terms. Its rows lie in intermediate tables.
+    """One feed or delivery in the warehouse's terms. Its rows come from intermediate tables.
 
     Attributes:
         counters: The seven quality counters.
+        last_record: The greatest ``id_registro``, or 0 without records.
         members: For each dimension, the members that the facts point to, marked with ``is_new``.
-        fact: One row per accepted record.
+        fact: One row per accepted record. It is put together when it is written.
         rejects: The other records, with their source row, reason, cleaned values and raw record.
     """
 
     counters: dict[str, int]
+    last_record: int
     members: dict[Dimension, DataFrame]
     fact: DataFrame
     rejects: DataFrame
@@ -58,36 +60,36 @@ class Model:
 def model_feed(inputs: Inputs, stored: Mapping[Table, DataFrame] | None = None, first_fact_id: int = 1) -> Model:
     """Clean the feed once, find its members and number its facts. No target is touched.
 
+    Members, keys and numbers are all worked out on narrow frames. The measures stay in the cleaned
+    table until the fact is written, and so cross one shuffle at most.
+
     Args:
         inputs: The raw records and their catalogs.
         stored: The dimensions to extend. Without them, the model is made from scratch.
         first_fact_id: The id of the first fact.
 
     Raises:
+        LayoutError: If the rules refuse malformed records and there is one.
         NoAcceptedRowsError: If the rules are strict and a model from scratch would be empty.
         IntegrityError: If a fact key is null or points to no member.
     """
-    staged, source_rows = side_by_side(
-        inputs.spark,
-        [
-            lambda: materialize(screening.in_stored_types(inputs.screened(*TRANSACTION, "registro"))),
-            lambda: screening.source_rows(inputs.feed),
-        ],
-    )
+    staged = inputs.staged(*TRANSACTION, "registro")
     transactions = screening.accepted(staged)
-    counters, *found = side_by_side(
+    figures, (fact_ids, rejects), *found = side_by_side(
         inputs.spark,
         [
-            lambda: screening.quality_metrics(staged).first().asDict(),
+            lambda: screening.quality_metrics(staged, last_record="coalesce(max(id_registro), 0)").first().asDict(),
+            lambda: screening.number_records(staged, first_fact_id),
             *(partial(find_members, transactions, each, (stored or {}).get(each)) for each in DIMENSIONS),
         ],
     )
-    log.info("Quality counters: %s", counters)
-    if stored is None and inputs.rules.strict and not counters["registros_finales_para_carga"]:
+    last_record = figures.pop("last_record")
+    log.info("Quality counters: %s", figures)
+    if stored is None and inputs.rules.strict and not figures["registros_finales_para_carga"]:
         raise NoAcceptedRowsError(
-            f"None of the feed's {counters['registros_entrada']} records was accepted. Check the catalogs and synonyms."
+            f"None of the feed's {figures['registros_entrada']} records was accepted. Check the catalogs and synonyms."
         )
     members = dict(zip(DIMENSIONS, found))
-    fact = build_fact(transactions, members, first_fact_id)
-    require_valid_keys(fact, members)
-    return Model(counters, members, fact, screening.rejected(staged).join(source_rows, "id_registro"))
+    keys = materialize(resolve_keys(transactions, members))
+    require_valid_keys(keys, members)
+    return Model(figures, last_record, members, build_fact(transactions, keys, fact_ids), rejects)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.functions.aggregates import FRAUD_COUNT, fraud_amount
@@ -10,6 +12,9 @@ from cardmart.functions.sql import named
 from cardmart.operators.dimensions import assign_surrogate_keys, latest_members
 from cardmart.schema import CARD_TRAITS, CARDS
 from cardmart.sources.keyed_table import KeyedTable
+from cardmart.sources.versions import VersionedTables
+
+log = logging.getLogger(__name__)
 
 MONTHLY_SUMMARY = {
     "month": "string",
@@ -21,9 +26,15 @@ MONTHLY_SUMMARY = {
 }
 
 
-def card_register(spark: SparkSession, path: str) -> KeyedTable:
-    """A table with one row per card number and no history, unlike the card dimension."""
-    return KeyedTable(spark, path, CARDS.columns, ["numero_enmascarado"])
+def card_register(spark: SparkSession, path: str, parts: int = 64) -> KeyedTable:
+    """A table with one row per card number and no history, unlike the card dimension.
+
+    Cards are spread over ``parts`` by a hash of their number, and an upsert rewrites only the parts
+    of its cards. A register that exists keeps the number of parts that it was made with.
+    """
+    made_with = VersionedTables(spark, path).current().notes.get("part")
+    part = made_with or f"pmod(xxhash64(numero_enmascarado), {parts})"
+    return KeyedTable(spark, path, CARDS.columns, ["numero_enmascarado"], part)
 
 
 def upsert_cards(register: KeyedTable, transactions: DataFrame) -> DataFrame:
@@ -34,36 +45,33 @@ def upsert_cards(register: KeyedTable, transactions: DataFrame) -> DataFrame:
     """
     cards = latest_members(transactions, register.key, CARD_TRAITS)
     cards = assign_surrogate_keys(cards, CARDS.id, register.key, register.read() if register.exists() else None)
-    register.upsert(cards)
+    register.upsert(cards, part=register.part)
     return cards.selectExpr(CARDS.id, "if(is_new, 'inserted', 'overwritten') AS action")
 
 
 def monthly_summary(spark: SparkSession, path: str) -> KeyedTable:
-    """A table of transactions and fraud per month, with the days of the deliveries that each counts."""
-    return KeyedTable(spark, path, {**MONTHLY_SUMMARY, "deliveries": "array<date>"}, ["month"])
+    """A table of transactions and fraud per month."""
+    return KeyedTable(spark, path, MONTHLY_SUMMARY, ["month"])
 
 
-def add_deliveries(summary: KeyedTable, transactions: DataFrame) -> None:
-    """Add whole deliveries to the monthly summary, restating the months that late rows belong to.
+def add_delivery(summary: KeyedTable, transactions: DataFrame, load_id: str) -> None:
+    """Add a delivery to the monthly summary, restating the months that its late rows belong to.
 
-    Only the stored figures and the new rows are read. Deliveries may come in any order, and one that
-    is already counted is skipped, so running the same update twice does not count anything twice.
+    Only the stored figures and the new rows are read. Deliveries may come in any order, and several
+    on one day. One whose ``load_id`` is already counted is skipped, so nothing counts twice.
     """
-    stored = summary.read()
-    counted = stored.selectExpr("month", "explode(deliveries) AS fecha_lote")
-    added = (
-        transactions.groupBy("fecha_lote", *named(month=month_label("fecha_transaccion")))
-        .agg(*named(new="count(*)", fraud_count=FRAUD_COUNT, fraud_amount=fraud_amount()))
-        .join(counted, ["month", "fecha_lote"], "left_anti")
-        .selectExpr("month", "0L AS old", "new", "fraud_count", "fraud_amount", "array(fecha_lote) AS deliveries")
-    )
-    both = added.union(stored.selectExpr("month", "tx_count", "0L", "fraud_count", "fraud_amount", "deliveries"))
+    counted = summary.store.current().notes.get("loads", [])
+    if load_id in counted:
+        log.info("Load %s is already in the summary, so nothing is written", load_id)
+        return
+    months = transactions.groupBy(*named(month=month_label("fecha_transaccion")))
+    added = months.agg(*named(old="0L", new="count(*)", fraud_count=FRAUD_COUNT, fraud_amount=fraud_amount()))
+    both = added.union(summary.read().selectExpr("month", "tx_count", "0L", "fraud_count", "fraud_amount"))
     figures = named(
         previous_tx_count="sum(old)",
         tx_count="sum(old + new)",
         fraud_count="sum(fraud_count)",
         fraud_amount="sum(fraud_amount)",
         restated="sum(old) > 0 AND sum(new) > 0",
-        deliveries="flatten(collect_list(deliveries))",
     )
-    summary.upsert(both.groupBy("month").agg(*figures))
+    summary.upsert(both.groupBy("month").agg(*figures), loads=[*counted, load_id])

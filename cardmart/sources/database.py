@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.errors import IntegrityError, MissingInputError
-from cardmart.functions.sql import constant_table
-from cardmart.schema import DERIVED_TABLES, LOADS, WAREHOUSE_TABLES, Catalog, Table, ddl
+from cardmart.functions.sql import constant_table, derive
+from cardmart.schema import DERIVED_TABLES, DIMENSIONS, FACT, LOAD_NUMBER, LOADS, WAREHOUSE_TABLES, Catalog, Table, ddl
 from cardmart.session import side_by_side
 
 log = logging.getLogger(__name__)
@@ -20,10 +21,22 @@ log = logging.getLogger(__name__)
 URL_SETTING = "spark.cardmart.jdbc.url"
 USER_SETTING = "spark.cardmart.jdbc.user"
 PASSWORD_SETTING = "spark.cardmart.jdbc.password"
+CONNECTIONS_SETTING = "spark.cardmart.jdbc.connections"
 
+DEFAULT_CONNECTIONS = 8
 _LOAD_ATTEMPTS = 3
 
 
+def _columns(table: Table) -> dict[str, str]:
+    return {**table.columns, LOAD_NUMBER: "int"} if table in (FACT, LOADS) else dict(table.columns)
+
+
+def _values(results: JavaObject, column: str) -> list[str]:
+    """One column of a short JDBC result."""
+    with closing(results):
+        return [results.getString(column) for _ in iter(results.next, False)]
+
+
 @dataclass(frozen=True)
 class Database:
     """A database whose JDBC connector is on Spark's class path.
@@ -40,7 +53,7 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_size: int = 1000
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
 
     @classmethod
     def in_process(cls, spark: SparkSession, name: str = "cardmart") -> Database:
@@ -51,30 +64,36 @@ class Database:
         return cls(spark, f"jdbc:derby:memory:{name};create=true")
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database that the session's settings name, or else the in-process one."""
+    def from_settings(cls, spark: SparkSession, trial_name: str = "cardmart") -> Database:
+        """The database that the session's settings name, or else the in-process one of that name."""
         url = spark.conf.get(URL_SETTING, None)
         if url is None:
-            return cls.in_process(spark)
+            return cls.in_process(spark, trial_name)
         login = {"user": spark.conf.get(USER_SETTING, None), "password": spark.conf.get(PASSWORD_SETTING, None)}
-        return cls(spark, url, {name: value for name, value in login.items() if value is not None})
-
-    def _empty(self, table: Table) -> DataFrame:
-        return constant_table(self.spark, [], ddl(table.columns))
+        given = {name: value for name, value in login.items() if value is not None}
+        return cls(spark, url, given, connections=int(spark.conf.get(CONNECTIONS_SETTING, None) or DEFAULT_CONNECTIONS))
 
     def _load(self, **options: object) -> DataFrame:
         return self.spark.read.format("jdbc").options(url=self.url, **self.properties, **options).load()
 
-    def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
+    def _save(self, table: Table, rows: DataFrame | None, mode: str) -> None:
+        """Write rows, or none, with a commit per task."""
+        if rows is None:
+            # Spark declares a column NOT NULL if its expression cannot be null, as a primary key needs.
+            required = {table.id: "0L"} if table in DERIVED_TABLES else {}
+            rows = derive(constant_table(self.spark, [], ddl(_columns(table))), **required)
         tuning = {"batchsize": self.batch_size, "numPartitions": self.connections, "truncate": True}
-        writer = rows.selectExpr(*table.columns).write.format("jdbc").mode(mode)
+        writer = rows.selectExpr(*_columns(table)).write.format("jdbc").mode(mode)
         writer.options(url=self.url, dbtable=table.name, **self.properties, **tuning).save()
 
-    def _transact(self, statements: Iterable[str]) -> None:
+    def _connect(self) -> closing[JavaObject]:
         java = self.spark._jvm.java
         login = java.util.Properties()
         login.putAll(dict(self.properties))
-        with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection:
+        return closing(java.sql.DriverManager.getConnection(self.url, login))
+
+    def _transact(self, statements: Iterable[str]) -> None:
+        with self._connect() as connection:
             connection.setAutoCommit(False)
             try:
                 for statement in statements:
@@ -84,62 +103,80 @@ class Database:
                 connection.rollback()
                 raise
 
+    def _id_column(self, table: Table) -> str:
+        """A table's first column, quoted as Spark quoted it when it made the table."""
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(table.id)
+
+    def _missing_keys(self, table: Table, metadata: JavaObject) -> Iterator[str]:
+        """The statements that declare those of a table's keys that the database does not have yet."""
+        name = table.name.upper() if metadata.storesUpperCaseIdentifiers() else table.name
+        where = (metadata.getConnection().getCatalog(), metadata.getConnection().getSchema(), name)
+        if not _values(metadata.getPrimaryKeys(*where), "COLUMN_NAME"):
+            yield f"ALTER TABLE {table.name} ADD PRIMARY KEY ({self._id_column(table)})"
+        declared = _values(metadata.getImportedKeys(*where), "FKCOLUMN_NAME")
+        for dimension in DIMENSIONS if table is FACT else ():
+            if dimension.id not in declared:
+                key = self._id_column(dimension)
+                yield f"ALTER TABLE {table.name} ADD FOREIGN KEY ({key}) REFERENCES {dimension.name} ({key})"
+
     def create(self) -> None:
-        """Create the 13 typed tables and the record of loads, where they do not exist yet."""
+        """Create what is missing of the 13 typed tables, the record of loads, and the keys of dimensions and fact."""
         tables = (*WAREHOUSE_TABLES, LOADS)
-        side_by_side(self.spark, (partial(self._save, table, self._empty(table), "ignore") for table in tables))
+        side_by_side(self.spark, (partial(self._save, table, None, "ignore") for table in tables))
+        with self._connect() as connection:
+            keys = [key for table in DERIVED_TABLES for key in self._missing_keys(table, connection.getMetaData())]
+        self._transact(keys)
+
+    def _figure(self, aggregate: str, table: Table) -> int:
+        return int(self._load(query=f"SELECT {aggregate} AS figure FROM {table.name}").first()[0] or 0)
 
     def count(self, table: Table) -> int:
         """The number of rows in a table, counted by the database."""
-        return int(self._load(query=f"SELECT COUNT(*) AS row_count FROM {table.name}").first()[0])
+        return self._figure("COUNT(*)", table)
+
+    def greatest_id(self, table: Table) -> int:
+        """The greatest value of a table's first column; 0 if it is empty."""
+        return self._figure(f"MAX({self._id_column(table)})", table)
 
     def read(self, table: Table) -> DataFrame:
-        """A table's rows. Dimensions and the fact are read in parallel, by ranges of their dense ids."""
+        """A table's rows. Dimensions and the fact are read in parallel, by ranges of their ids."""
         if table not in DERIVED_TABLES:
             # Not every database can compare text of unlimited length, so Spark does the filtering.
             return self._load(dbtable=table.name, pushDownPredicate=False)
-        ranges = {"partitionColumn": table.id, "lowerBound": 0, "upperBound": max(self.count(table), self.connections)}
-        return self._load(dbtable=table.name, numPartitions=self.connections, fetchsize=self.batch_size, **ranges)
-
-    def clear(self, table: Table) -> None:
-        """Empty a table, creating it if need be."""
-        self._save(table, self._empty(table), "overwrite")
+        ranges = {"lowerBound": 0, "upperBound": max(self.greatest_id(table), self.connections)}
+        tuning = {"numPartitions": self.connections, "fetchsize": self.batch_size}
+        return self._load(dbtable=table.name, partitionColumn=table.id, **ranges, **tuning)
 
-    def fill(self, table: Table, rows: DataFrame) -> None:
-        """Insert ``rows`` into an empty table: all of them exactly once, or none.
+    def _stage(self, staging: Table, rows: DataFrame) -> None:
+        """Make ``rows`` all that a staging table holds.
 
-        Each task commits by itself, so a failed job can leave rows behind, and a task that is run
-        again after its executor was lost can insert its rows twice. The first is undone by emptying
-        the table; the second shows in the row count, and the table is then loaded again.
+        A task that is run again after its executor was lost can insert its rows twice. That shows in
+        the row count, and the table is then filled again.
         """
         expected = rows.count()
         for _ in range(_LOAD_ATTEMPTS):
-            try:
-                self._save(table, rows, "append")
-                stored = self.count(table)
-            except Exception:
-                self.clear(table)
-                raise
+            self._save(staging, rows, "overwrite")
+            stored = self.count(staging)
             if stored == expected:
                 return
-            log.warning("%s holds %d rows instead of %d; loading it again", table.name, stored, expected)
-            self.clear(table)
-        raise IntegrityError(f"{table.name} did not hold its {expected} rows after {_LOAD_ATTEMPTS} attempts.")
+            log.warning("%s holds %d rows instead of %d; filling it again", staging.name, stored, expected)
+        raise IntegrityError(f"{staging.name} did not hold its {expected} rows after {_LOAD_ATTEMPTS} attempts.")
 
-    def append_together(self, additions: Mapping[Table, DataFrame]) -> None:
-        """Add rows to several tables, in the order given and all or none.
+    def commit(self, additions: Mapping[Table, DataFrame], *, replace: bool = False) -> None:
+        """Add rows to several tables in the order given, or replace what they hold: all or nothing.
 
-        The tasks fill staging tables in parallel. The database then moves their rows over in a
-        single transaction.
+        The tasks fill staging tables in parallel, and the database moves their rows over in a single
+        transaction. So however the job ends, the tables themselves never hold part of it.
         """
-        staging = {table: Table(f"{table.name}_staging", table.columns) for table in additions}
-        for table in staging.values():
-            self.clear(table)
-        side_by_side(self.spark, (partial(self.fill, staging[table], rows) for table, rows in additions.items()))
-        self._transact(f"INSERT INTO {table.name} SELECT * FROM {staged.name}" for table, staged in staging.items())
+        staging = {table: Table(f"{table.name}_staging", _columns(table)) for table in additions}
         for table in staging.values():
-            self.clear(table)
+            self._save(table, None, "ignore")
+        side_by_side(self.spark, (partial(self._stage, staging[table], rows) for table, rows in additions.items()))
+        deletes = [f"DELETE FROM {table.name}" for table in reversed(staging) if replace]
+        inserts = [f"INSERT INTO {table.name} SELECT * FROM {staged.name}" for table, staged in staging.items()]
+        self._transact(deletes + inserts)
+        self._transact(f"DROP TABLE {table.name}" for table in staging.values())
 
     def write_catalog(self, catalog: Catalog, rows: DataFrame, *, append: bool = False) -> None:
-        """Replace a catalog's rows, or add to them. One task inserts them, in one transaction."""
-        self._save(catalog, rows.coalesce(1), "append" if append else "overwrite")
+        """Replace a catalog's rows, or add to them."""
+        self.commit({catalog: rows}, replace=not append)

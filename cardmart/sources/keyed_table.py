@@ -11,14 +11,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart import files, scratch
+from cardmart import scratch
 from cardmart.functions.sql import named
-from cardmart.sources.parquet import read_if_present, replace_partitions
+from cardmart.sources.parquet import read_if_present
+from cardmart.sources.versions import VersionedTables, partition_of
+
+_ROWS = "rows"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A partitioned Parquet table that any tool can read.
+    """A partitioned Parquet table whose changed parts are published as a new version.
 
     Attributes:
         spark: The session to read with.
@@ -35,29 +38,36 @@ class KeyedTable:
     key: Sequence[str]
     part: str = "0"
 
+    @property
+    def store(self) -> VersionedTables:
+        """The table's versions."""
+        return VersionedTables(self.spark, self.path)
+
     def exists(self) -> bool:
         """Whether anything has been written to the table yet."""
-        return files.exists(self.spark, self.path)
-
-    def _stored(self) -> DataFrame:
-        return read_if_present(self.spark, self.path, {**self.columns, "part": "int"})
+        return self.store.current().number > 0
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first upsert."""
-        return self._stored().drop("part")
+        return self.store.read(_ROWS, self.store.current().folders(_ROWS), self.columns)
 
-    def upsert(self, changes: DataFrame) -> None:
+    def upsert(self, changes: DataFrame, **notes: object) -> None:
         """Insert rows with new keys and overwrite those with known keys. ``changes`` has each key once.
 
-        A merge that fails leaves the table as it was.
+        ``notes`` are published with the rows. A merge that fails anywhere leaves the table as it was.
         """
+        base = self.store.current()
         with scratch.scope(self.spark):
             changes = scratch.materialize(changes.selectExpr(*self.columns, f"int({self.part}) AS part"))
-            touched = [str(row.part) for row in changes.select("part").distinct().collect()]
+            touched = {f"part={row.part}" for row in changes.select("part").distinct().collect()}
             if not touched:
                 return
-            kept = self._stored().where(f"part IN ({', '.join(touched)})").join(changes, list(self.key), "left_anti")
-            replace_partitions(changes.unionByName(kept), self.path, "part")
+            stale = [folder for folder in base.folders(_ROWS) if partition_of(folder) in touched]
+            stored = self.store.read(_ROWS, stale, {**self.columns, "part": "int"})
+            merged = changes.unionByName(stored.join(changes, list(self.key), "left_anti"))
+            written = self.store.write(_ROWS, merged.hint("rebalance", "part"), ["part"])
+        untouched = [folder for folder in base.folders(_ROWS) if partition_of(folder) not in touched]
+        self.store.publish(base, {_ROWS: untouched + written}, **notes)
 
 
 @dataclass(frozen=True)

@@ -23,12 +23,3 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}"
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def replace_partitions(rows: DataFrame, path: str, partition_column: str) -> None:
-    """Replace the partitions of a table that ``rows`` has rows for; ``rows`` may read that table.
-
-    Spark writes them beside the table and swaps them in only when every task has succeeded.
-    """
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_column)

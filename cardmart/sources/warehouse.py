@@ -1,47 +1,89 @@
-"""The warehouse as a folder of plain Parquet tables.
+"""The warehouse as a folder of Parquet tables that change only by publishing a version.
 
-Catalogs are unpartitioned. The dimensions, the fact and the quarantine are partitioned by
-``load_number``, so a load only ever writes folders of its own; the fact is further partitioned by year.
-A load is finished once it has a row in the ``cargas`` table, which is written last, and ``snapshot``
-shows finished loads only. One writer at a time is assumed.
+Rows of the dimensions, the fact and the quarantine carry the ``load_number`` of the load that brought
+them, and the fact is partitioned by year. ``versions`` explains how changes become visible.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart import files
-from cardmart.errors import IntegrityError, MissingInputError
-from cardmart.functions.sql import constant_table, literal
-from cardmart.schema import DERIVED_TABLES, FACT, FACT_YEAR, LOADS, QUARANTINE, WAREHOUSE_TABLES, Catalog, Table, ddl
+from cardmart.errors import MissingInputError
+from cardmart.functions.sql import derive, literal
+from cardmart.schema import FACT, FACT_YEAR, LOAD_NUMBER, LOADS, QUARANTINE, SYNONYMS, WAREHOUSE_TABLES, Catalog, Table
 from cardmart.session import side_by_side
-from cardmart.sources.catalogs import SYNONYM_TABLE, Catalogs, read_synonyms
-from cardmart.sources.parquet import read_if_present, replace_partitions, write_table
+from cardmart.sources.catalogs import Catalogs
+from cardmart.sources.versions import Folders, Version, VersionedTables
 
-LOAD_NUMBER = "load_number"
 
-# Holds a row for as long as a refresh is replacing the tables.
-_OPEN_REFRESH = Table("recarga_en_curso", {"started": "timestamp"})
+def layout(table: Table) -> dict[str, str]:
+    """The columns that a table has in the warehouse, and their types."""
+    is_kept_by_hand = isinstance(table, Catalog) or table is SYNONYMS
+    return table.stored_columns | ({} if is_kept_by_hand else {LOAD_NUMBER: "int"})
 
 
 @dataclass(frozen=True)
 class Progress:
-    """What the finished loads add up to.
+    """Where the next load goes on. These numbers are not given out again when a load is withdrawn.
 
     Attributes:
         last_load: The number of the last finished load, 0 if there is none.
-        fact_count: The number of stored facts, which is also the greatest fact id.
-        has_load: Whether the load that was asked about has finished.
+        last_record: The greatest ``id_registro`` that has been delivered.
+        last_fact: The greatest id that a fact has been given.
+        withdrawn: The ids of the loads that were taken out again.
     """
 
     last_load: int = 0
-    fact_count: int = 0
-    has_load: bool = False
+    last_record: int = 0
+    last_fact: int = 0
+    withdrawn: list[str] = field(default_factory=list)
+
+
+class Change:
+    """Writes to a warehouse that nobody sees before ``publish``. Different tables may be written side by side."""
+
+    def __init__(self, store: VersionedTables):
+        self.store = store
+        self.base = store.current()
+        self._folders: dict[str, Folders] = {}
+
+    @property
+    def progress(self) -> Progress:
+        """The state of the loads when this change began."""
+        return Progress(**self.base.notes)
+
+    def folders(self, table: Table) -> Folders:
+        """The folders that a table would have if the change were published now."""
+        return self._folders.get(table.name, self.base.folders(table.name))
+
+    def read(self, table: Table, folders: Folders | None = None, **extra_columns: str) -> DataFrame:
+        """The rows in those folders, or in the given ones."""
+        folders = self.folders(table) if folders is None else folders
+        return self.store.read(table.name, folders, layout(table) | extra_columns)
+
+    def add(self, table: Table, rows: DataFrame, load_number: int = 1, instead_of: Iterable[str] = ()) -> None:
+        """Add rows to a table, in place of some of its folders. Rows that have a load number keep it."""
+        numbered = rows if LOAD_NUMBER in rows.columns else derive(rows, **{LOAD_NUMBER: str(load_number)})
+        written = self.store.write(table.name, numbered.selectExpr(*layout(table)), table.partition_by)
+        replaced = set(instead_of)
+        self._folders[table.name] = [folder for folder in self.folders(table) if folder not in replaced] + written
+
+    def clear(self, *tables: Table) -> None:
+        """Drop all that the tables hold."""
+        self._folders |= {table.name: [] for table in tables}
+
+    def create(self, table: Table) -> None:
+        """Make a table hold one file without rows, which tells any reader its types."""
+        self._folders[table.name] = self.store.write_empty(table.name, layout(table), table.partition_by)
+
+    def publish(self, progress: Progress | None = None) -> None:
+        """Make all writes visible at once. Without any, no version is made."""
+        if self._folders:
+            self.store.publish(self.base, self._folders, **(vars(progress) if progress else {}))
 
 
 class Warehouse:
@@ -50,50 +92,42 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.store = VersionedTables(spark, self.location)
 
     def path(self, table: Table) -> str:
         """The folder of a table."""
         return f"{self.location}/{table.name}"
 
-    def _has(self, table: Table) -> bool:
-        return files.exists(self.spark, self.path(table))
-
-    def _empty(self, table: Table) -> DataFrame:
-        return constant_table(self.spark, [], ddl(table.stored_columns))
+    def begin(self) -> Change:
+        """Start a change of the current version."""
+        return Change(self.store)
 
     def create(self, *, reset: bool = False) -> None:
         """Create the 13 typed tables, empty. Existing ones are kept unless ``reset`` is given."""
-        if reset:
-            for table in (LOADS, QUARANTINE, *DERIVED_TABLES, _OPEN_REFRESH):
-                if self._has(table):
-                    self.replace(table, self._empty(table))
-        side_by_side(self.spark, (partial(self._create_table, table, reset) for table in WAREHOUSE_TABLES))
-
-    def _create_table(self, table: Table, reset: bool) -> None:
-        if not reset and self._has(table):
-            return
-        # A file without rows, in a partition that no load uses, tells any reader the table's types.
-        partitions = () if isinstance(table, Catalog) else (LOAD_NUMBER, *table.partition_by)
-        write_table(self._empty(table), self.location, "/".join([table.name, *(f"{name}=0" for name in partitions)]))
-
-    def require(self, *tables: Table) -> None:
-        """Raise ``MissingInputError`` naming those of the tables that have not been created."""
-        missing = [table.name for table in tables if not self._has(table)]
+        change = self.begin()
+        existing = change.base.tables
+        tables = [table for table in WAREHOUSE_TABLES if reset or table.name not in existing]
+        tables += [table for table in (LOADS, QUARANTINE) if reset and table.name in existing]
+        side_by_side(self.spark, (partial(change.create, table) for table in tables))
+        change.publish(Progress() if reset else None)
+
+    def require(self, *tables: Table) -> Version:
+        """The current version; ``MissingInputError`` names those of the tables that it lacks."""
+        version = self.store.current()
+        missing = [table.name for table in tables if table.name not in version.tables]
         if missing:
             raise MissingInputError(f"The warehouse at {self.location} lacks {', '.join(missing)}; create its schema.")
+        return version
+
+    def snapshot(self, tables: Iterable[Table] = WAREHOUSE_TABLES) -> dict[Table, DataFrame]:
+        """Tables of the current version. Catalogs must exist; other tables are empty until they are written."""
+        tables = list(tables)
+        version = self.require(*(table for table in tables if isinstance(table, Catalog)))
+        return {table: self.store.read(table.name, version.folders(table.name), layout(table)) for table in tables}
 
     def read(self, table: Table) -> DataFrame:
-        """All stored rows of a table, also those of a load that has not finished."""
-        if not isinstance(table, Catalog):
-            return read_if_present(self.spark, self.path(table), {**table.stored_columns, LOAD_NUMBER: "int"})
-        self.require(table)
-        return self.spark.read.schema(ddl(table.columns)).parquet(self.path(table))
-
-    def snapshot(self, tables: Iterable[Table] = WAREHOUSE_TABLES, load: int | None = None) -> dict[Table, DataFrame]:
-        """The tables as they were after a finished load, by default the last. Catalogs are current."""
-        finished = f"{LOAD_NUMBER} <= {self.progress().last_load if load is None else load}"
-        stored = {table: self.read(table) for table in tables}
-        return {table: rows if isinstance(table, Catalog) else rows.where(finished) for table, rows in stored.items()}
+        """The current rows of one table."""
+        return self.snapshot([table])[table]
 
     def of_years(self, years: Iterable[int]) -> dict[Table, DataFrame]:
         """The snapshot with only the facts of some years; the other years' files are not opened."""
@@ -102,56 +136,25 @@ class Warehouse:
 
     def catalogs(self) -> Catalogs:
         """The stored catalogs and synonyms."""
-        return Catalogs(self.read, lambda: read_synonyms(self.spark, self.location))
-
-    def progress(self, load_id: str = "") -> Progress:
-        """Sum up the finished loads, and look for one with the given id."""
-        if self._has(_OPEN_REFRESH) and not self.read(_OPEN_REFRESH).isEmpty():
-            raise IntegrityError(f"A full refresh of {self.location} did not finish. Run it again first.")
-        if not self._has(LOADS):
-            return Progress()
-        summary = self.read(LOADS).selectExpr(
-            f"coalesce(max({LOAD_NUMBER}), 0)",
-            "coalesce(sum(registros_finales_para_carga), 0)",
-            f"count_if(load_id = {literal(load_id)}) > 0",
-        )
-        return Progress(*summary.first())
+        return Catalogs(self.read, lambda: self.read(SYNONYMS))
+
+    def progress(self) -> Progress:
+        """The state of the finished loads."""
+        return self.begin().progress
+
+    def load_number(self, load_id: str) -> int | None:
+        """The number of the finished load with that id; None if there is none, or it was withdrawn."""
+        found = self.read(LOADS).where(f"load_id = {literal(load_id)}").select(LOAD_NUMBER).collect()
+        return found[0][0] if found else None
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` all that one table holds."""
+        change = self.begin()
+        change.add(table, rows, instead_of=change.folders(table))
+        change.publish()
 
     def write_catalog(self, catalog: Catalog, rows: DataFrame, *, append: bool = False) -> None:
         """Replace a catalog's rows, or add to them."""
-        rows.selectExpr(*catalog.columns).write.parquet(self.path(catalog), mode="append" if append else "overwrite")
-
-    def write_synonyms(self, synonyms: DataFrame) -> None:
-        """Keep the synonyms beside the catalogs, so that later loads need only the warehouse."""
-        synonyms.write.parquet(f"{self.location}/{SYNONYM_TABLE}.parquet", mode="overwrite")
-
-    def write_load(self, table: Table, rows: DataFrame, load_number: int) -> None:
-        """Store one load's rows, over whatever an unfinished attempt left. Other loads are untouched."""
-        folder = f"{self.path(table)}/{LOAD_NUMBER}={load_number}"
-        rows.selectExpr(*table.stored_columns).write.parquet(folder, "overwrite", list(table.partition_by))
-
-    def replace(self, table: Table, rows: DataFrame, load_number: int = 1) -> None:
-        """Make ``rows`` all that a table holds."""
-        stored = rows.selectExpr(*table.stored_columns, f"{load_number} AS {LOAD_NUMBER}")
-        stored.write.parquet(self.path(table), "overwrite", [LOAD_NUMBER, *table.partition_by])
-
-    def retain(self, table: Table, rows: DataFrame) -> None:
-        """Keep only ``rows`` in a table, each under its own ``load_number``. A failure loses none."""
-        before, after = (each.select(LOAD_NUMBER).distinct() for each in (self.read(table), rows))
-        emptied = before.subtract(after).collect()
-        replace_partitions(rows.selectExpr(*table.stored_columns, LOAD_NUMBER), self.path(table), LOAD_NUMBER)
-        for (load_number,) in emptied:
-            self.write_load(table, self._empty(table), load_number)
-
-    @contextmanager
-    def refreshing(self) -> Iterator[None]:
-        """Mark the warehouse as unusable until the block has succeeded.
-
-        So nothing reads or extends tables that a failed refresh has left half replaced.
-        """
-        was_loaded = self._has(LOADS) or self._has(_OPEN_REFRESH)
-        if was_loaded:
-            self.write_load(_OPEN_REFRESH, self.spark.range(0, 1, 1, 1).selectExpr("now() AS started"), 0)
-        yield
-        if was_loaded:
-            self.replace(_OPEN_REFRESH, self._empty(_OPEN_REFRESH))
+        change = self.begin()
+        change.add(catalog, rows, instead_of=() if append else change.folders(catalog))
+        change.publish()

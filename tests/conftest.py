@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardmart.inputs import Inputs
-from cardmart.session import STARTUP_SETTINGS
+from cardmart.session import STARTUP_SETTINGS, apply_defaults
 from cardmart.sources.warehouse import Warehouse
 from tests import feeds
 
@@ -22,10 +22,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    return session
+    return apply_defaults(session)
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +37,7 @@ def hostile_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def inputs_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[[Sequence[dict]], Inputs]:
-    """Makes the inputs of some records, with the small catalogs and the built-in synonyms."""
+    """Makes the inputs of some records, with the small catalogs and synonyms."""
     return lambda records: Inputs.from_folder(spark, feeds.write_folder(tmp_path_factory.mktemp("inputs"), records))
 
 

@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from cardmart import files
 from cardmart.functions.sql import constant_table
 from cardmart.queries import portable_sql
+from cardmart.schema import DERIVED_TABLES, LOADS, QUARANTINE
+from cardmart.sources.warehouse import Warehouse
 
 
 def data_folder(scale: str) -> str:
-    """The folder of one size of the test tables."""
+    """The folder of one size of the test tables. Without them, the test that asks is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the test tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -32,6 +39,13 @@ def stated_result(folder: str, name: str) -> duckdb.DuckDBPyRelation:
     return duckdb_over(folder).sql(portable_sql.statements()[name])
 
 
+def stated_types(result: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
+    """The names and types of a DuckDB result's columns, as Spark writes them."""
+    names = {"varchar": "string", "integer": "int", "hugeint": "bigint", "bigint[]": "array<bigint>"}
+    kinds = (str(kind).lower() for kind in result.types)
+    return [(column, names.get(kind, kind)) for column, kind in zip(result.columns, kinds)]
+
+
 def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table from tuples of JSON values and a schema of plain types."""
     names = [column.split()[0] for column in schema.split(", ")]
@@ -62,6 +76,24 @@ def groups_of(nodes: Iterable, edges: Iterable[tuple]) -> set[frozenset]:
     return set(group.values())
 
 
+def stored_rows(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    """All that loads have stored in a warehouse, by table name."""
+    tables = warehouse.snapshot((*DERIVED_TABLES, QUARANTINE, LOADS))
+    return {table.name: sorted(map(tuple, rows.collect()), key=repr) for table, rows in tables.items()}
+
+
+@contextmanager
+def failing_publication() -> Iterator[None]:
+    """Expect the block to fail at the moment at which it publishes a version."""
+
+    def fail(*_: object) -> None:
+        raise OSError("connection lost")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="connection lost"):
+        patch.setattr(files, "create_text", fail)
+        yield
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan, as finally run if the rows have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -2,7 +2,6 @@
 
 import uuid
 from dataclasses import replace
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -12,7 +11,7 @@ from cardmart.errors import IntegrityError, MissingInputError, NoAcceptedRowsErr
 from cardmart.functions.sql import derive
 from cardmart.operators.integrity import find_orphan_keys
 from cardmart.plans import modelling, registers
-from cardmart.plans.catalogs import load_catalogs
+from cardmart.plans.catalogs import install_catalogs, load_catalogs
 from cardmart.plans.database import append_to_database, load_database
 from cardmart.plans.loads import full_refresh, incremental_load, prepare_load, replace_tables
 from cardmart.schema import (
@@ -25,12 +24,13 @@ from cardmart.schema import (
     MERCHANTS,
     PROFESSIONS,
     QUARANTINE,
+    SYNONYMS,
 )
 from cardmart.sources.catalogs import Catalogs
 from cardmart.sources.database import Database
 from cardmart.sources.keyed_table import ChangeLog, KeyedTable
 from tests.feeds import GOLDEN, record, write_folder
-from tests.support import assert_same_rows, table_of
+from tests.support import assert_same_rows, failing_publication, stored_rows, table_of
 
 
 def _files(folder):
@@ -63,6 +63,21 @@ def test_catalogs_are_replaced_or_extended_and_breaches_are_reported(spark, tmp_
     assert [warehouse.read(catalog).count() for catalog in (CITIES, MARITAL_STATUSES, PROFESSIONS)] == [2, 2, 2]
 
 
+def test_stored_synonyms_are_kept_merged_or_replaced_and_built_in_ones_must_be_asked_for(spark, tmp_path, warehouse):
+    def install(name, synonyms, **modes):
+        folder = write_folder(tmp_path / name, [], sinonimos=synonyms)
+        install_catalogs(folder, warehouse, create_schema=True, **modes)
+        return {variant: label for _, variant, label in warehouse.read(SYNONYMS).collect()}
+
+    install("first", [("ciudad", "bog", "Bogotá"), ("ciudad", "cali", "Kali")])
+    assert install("none", None) == install("none again", None, append=True) == {"bog": "Bogotá", "cali": "Kali"}
+    assert Catalogs.from_folder(spark, str(tmp_path / "none")).synonyms.isEmpty()
+    assert install("more", [("ciudad", "bog", "Chía")], append=True) == {"bog": "Chía", "cali": "Kali"}
+    extended = install("built in", None, built_in_synonyms=True)
+    assert (extended["cali"], extended["valle"]) == ("Kali", "Valle del Cauca")
+    assert install("other", [("ciudad", "c", "Cali")]) == {"c": "Cali"}
+
+
 def test_a_stopped_load_is_invisible_and_a_finished_one_is_not_repeated(inputs_of, warehouse):
     incremental_load(inputs_of(GOLDEN), warehouse, "day 1")
     abandoned = inputs_of([record(nombre_comercio=f"Fantasma {number}") for number in range(3)] + GOLDEN[5:])
@@ -88,15 +103,15 @@ def test_a_stopped_load_is_invisible_and_a_finished_one_is_not_repeated(inputs_o
     assert _files(warehouse.location) == before
 
 
-def test_a_failed_refresh_blocks_the_warehouse_until_one_succeeds(inputs_of, warehouse):
+def test_a_refresh_that_fails_in_writing_or_in_publishing_leaves_the_old_tables(inputs_of, warehouse):
     delivery = inputs_of([record(nombre_comercio="Nuevo"), record(nombre_comercio="ebano")])
-    model = modelling.model_feed(inputs_of(GOLDEN))
-    replace_tables(model, warehouse)
+    full_refresh(inputs_of(GOLDEN), warehouse)
+    before, model = stored_rows(warehouse), modelling.model_feed(delivery)
     with pytest.raises(Exception, match="disk full"):
         replace_tables(_with_unwritable_fact(model), warehouse)
-    for use in (warehouse.snapshot, lambda: incremental_load(delivery, warehouse, "day 2")):
-        with pytest.raises(IntegrityError, match="did not finish"):
-            use()
+    with failing_publication():
+        replace_tables(model, warehouse)
+    assert stored_rows(warehouse) == before
 
     full_refresh(delivery, warehouse)
     assert_same_rows(warehouse.read(FACT).select(FACT.id, "id_comercio", "load_number"), [(1, 1, 1), (2, 2, 1)])
@@ -116,8 +131,8 @@ def test_a_refresh_without_accepted_rows_fails_unless_the_rules_allow_it(inputs_
 
 
 def test_nothing_is_written_when_a_fact_key_is_an_orphan(inputs_of, warehouse, monkeypatch):
-    build_fact = modelling.build_fact
-    monkeypatch.setattr(modelling, "build_fact", lambda *given: derive(build_fact(*given), id_tiempo="id_tiempo + 1"))
+    resolve = modelling.resolve_keys
+    monkeypatch.setattr(modelling, "resolve_keys", lambda *given: derive(resolve(*given), id_tiempo="id_tiempo + 1"))
     with pytest.raises(IntegrityError, match=r"id_tiempo \(0 null, 1 orphaned, first ids \[5\]\)"):
         incremental_load(inputs_of(GOLDEN), warehouse, "day 1")
     assert not Path(warehouse.location).exists()
@@ -161,35 +176,48 @@ def test_a_delivery_reaches_the_database_whole_and_once(inputs_of, database, tmp
     assert (tmp_path / "Registros_Rechazados").exists()
 
 
-def test_a_failed_table_load_leaves_no_rows_behind(spark, database):
+def test_the_database_enforces_its_keys(spark, inputs_of, database):
+    load_database(inputs_of(GOLDEN), database)
+    orphan = derive(scratch.materialize(database.read(FACT)), id_transaccion="id_transaccion + 5", id_tiempo="99L")
+    for addition, complaint in (({FACT: orphan}, "foreign key"), ({LOCATIONS: database.read(LOCATIONS)}, "duplicate")):
+        with pytest.raises(Exception, match=complaint):
+            database.commit(addition)
+    assert (database.count(LOCATIONS), database.count(FACT)) == (2, 5)
+
+
+def test_a_failed_table_load_leaves_the_old_rows_and_none_of_its_own(spark, database):
     city = "if(id = 3999, raise_error('disk full'), id) AS id_ciudad"
-    database.clear(LOCATIONS)
+    database.create()
+    database.commit({LOCATIONS: spark.range(2).selectExpr("id AS id_ubicacion", city)})
     with pytest.raises(Exception, match="disk full"):
-        database.fill(LOCATIONS, spark.range(0, 4000, 1, 8).selectExpr("id AS id_ubicacion", city))
-    assert database.count(LOCATIONS) == 0
+        database.commit({LOCATIONS: spark.range(0, 4000, 1, 8).selectExpr("id AS id_ubicacion", city)}, replace=True)
+    assert_same_rows(database.read(LOCATIONS), [(0, 0), (1, 1)])
 
 
-def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, database):
-    rows = spark.range(5).selectExpr("id AS id_ubicacion", "id AS id_ciudad")
-    database.clear(LOCATIONS)
-    database.fill(LOCATIONS, rows.limit(2))
-    database.fill(LOCATIONS, rows)
+def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, database, monkeypatch):
+    rows, save = spark.range(5).selectExpr("id AS id_ubicacion", "id AS id_ciudad"), Database._save
+    attempts = [rows, rows.union(rows.limit(2))]
+    database.create()
+    monkeypatch.setattr(Database, "_save", lambda own, to, given, mode: save(own, to, given and attempts.pop(), mode))
+    database.commit({LOCATIONS: rows})
+    assert not attempts
     assert_same_rows(database.read(LOCATIONS), rows)
 
 
 def test_an_upsert_rewrites_only_its_parts_and_a_failed_one_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), {"key": "int", "value": "string"}, ["key"], part="key div 10")
     table.upsert(table_of(spark, [(1, "a"), (2, "b"), (11, "c")], "key int, value string"))
-    untouched = _files(tmp_path / "table" / "part=1")
+    first_files = set(table.read().inputFiles())
     table.upsert(table_of(spark, [(2, None), (3, "d")], "key int, value string"))
-    assert_same_rows(table.read(), [(1, "a"), (2, None), (3, "d"), (11, "c")])
-    assert _files(tmp_path / "table" / "part=1") == untouched
+    (untouched,) = first_files & set(table.read().inputFiles())
+    assert "part=1" in untouched and [folder[-6:] for folder in table.store.unused()] == ["part=0"]
 
     # Under the wrong type the stored rows cannot be read, so this merge fails while it is writing.
-    before = _files(table.path)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         replace(table, columns={"key": "int", "value": "int"}).upsert(table_of(spark, [(1, 5)], "key int, value int"))
-    assert _files(table.path) == before
+    with failing_publication():
+        table.upsert(table_of(spark, [(1, "z")], "key int, value string"))
+    assert_same_rows(table.read(), [(1, "a"), (2, None), (3, "d"), (11, "c")])
 
 
 def test_a_change_log_stays_current_and_bounded_when_batches_repeat(spark, tmp_path):
@@ -214,12 +242,21 @@ def test_applying_the_same_cards_again_changes_nothing(spark, inputs_of, tmp_pat
         assert_same_rows(cards, [(1, "7", None), (2, "5", 10000000)])
 
 
-def test_deliveries_are_counted_once_in_whatever_order_they_come(spark, inputs_of, tmp_path):
+def test_upserting_one_card_leaves_the_other_parts_files(spark, inputs_of, tmp_path):
+    cards = inputs_of([record(numero_tarjeta=str(number)) for number in range(40)]).transactions(*CARD_TRAITS)
+    registers.upsert_cards(registers.card_register(spark, str(tmp_path), parts=4), cards)
+    reopened = registers.card_register(spark, str(tmp_path))
+    before = set(reopened.read().inputFiles())
+    registers.upsert_cards(reopened, cards.where("numero_enmascarado = '7'"))
+    assert (len(before), len(before & set(reopened.read().inputFiles())), reopened.read().count()) == (4, 3, 40)
+
+
+def test_deliveries_of_one_day_all_count_but_a_repeated_load_does_not(spark, inputs_of, tmp_path):
     summary = registers.monthly_summary(spark, str(tmp_path / "months"))
-    late = inputs_of([record(fecha_lote=date(2025, 3, 1), es_fraude="1")]).transactions()
-    for transactions in (late, inputs_of([record()]).transactions(), late):
-        registers.add_deliveries(summary, transactions)
-    assert summary.read().select("month", "tx_count", "fraud_amount").collect() == [("2025-01", 2, 100000)]
+    morning, evening = (inputs_of(rows).transactions() for rows in ([record()], [record(es_fraude="1")] * 3))
+    for transactions, load_id in ((morning, "morning"), (evening, "evening"), (morning, "morning")):
+        registers.add_delivery(summary, transactions, load_id)
+    assert summary.read().collect() == [("2025-01", 1, 4, 3, 300000, True)]
 
 
 def test_a_scope_removes_only_its_own_intermediate_tables(spark):
