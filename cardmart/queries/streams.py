@@ -8,6 +8,7 @@ from cardmart import scratch
 from cardmart.inputs import Inputs, feed_path
 from cardmart.operators.dimensions import join_dimensions
 from cardmart.schema import DERIVED_TABLES, DIMENSIONS
+from cardmart.session import borrowed_defaults
 from cardmart.sources.catalogs import Catalogs
 from cardmart.sources.warehouse import Warehouse
 from cardmart.streaming import alerts, monitors, resends
@@ -18,7 +19,7 @@ from cardmart.streaming.jobs import JOBS
 def _backfill(spark: SparkSession, data_dir: str, job: str) -> str:
     """Run a job over the whole stored feed, and return the folder that it has written to."""
     folder = scratch.new_folder(spark, job)
-    with scratch.scope(spark):
+    with scratch.scope(spark), borrowed_defaults(spark):
         stream = Inputs(replay(spark, feed_path(spark, data_dir)), Catalogs.from_folder(spark, data_dir))
         drain(JOBS[job](stream, folder))
     return folder

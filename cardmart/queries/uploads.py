@@ -9,13 +9,12 @@ from cardmart.functions.numbers import lenient_number
 from cardmart.functions.sql import derive
 from cardmart.operators.lenient import OLDER_COLUMNS, add_report_defaults
 from cardmart.plans.uploads import process_uploads
-from cardmart.session import apply_defaults
 from cardmart.sources.catalogs import Catalogs
 from cardmart.sources.uploads import check_headers, read_uploads, scan_uploads
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_uploads(apply_defaults(spark), f"{data_dir}/archivos_csv.parquet")
+    return read_uploads(spark, f"{data_dir}/archivos_csv.parquet")
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import contextvars
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -38,16 +39,34 @@ SQL_DEFAULTS = {
 }
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in ``SQL_DEFAULTS``. Whatever the session sets itself is left alone."""
+def _unset_defaults(spark: SparkSession) -> dict[str, object]:
     # Streams cannot merge small partitions, so on one machine Spark's 200 would mean 200 state stores.
     local = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
-    for setting, value in (SQL_DEFAULTS | local).items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    return {name: value for name, value in (SQL_DEFAULTS | local).items() if spark.conf.get(name, None) is None}
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Fill in ``SQL_DEFAULTS``. Whatever the session sets itself is left alone.
+
+    Only ``get_session`` does this by itself. Jobs give the same results in any other session.
+    """
+    for setting, value in _unset_defaults(spark).items():
+        spark.conf.set(setting, value)
     return spark
 
 
+@contextmanager
+def borrowed_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults for the length of a block. A stream that is started in it keeps them."""
+    borrowed = _unset_defaults(spark)
+    apply_defaults(spark)
+    try:
+        yield
+    finally:
+        for setting in borrowed:
+            spark.conf.unset(setting)
+
+
 def get_session(app_name: str = "cardmart") -> SparkSession:
     """The running session, or a new one configured by ``spark-submit``."""
     return apply_defaults(SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate())

@@ -1,52 +1,85 @@
 """Alerts on purchases that were approved shortly after a fraud on the same card.
 
 Either record can arrive first, by any margin, so every approved purchase has to be remembered. That
-is too much for a state store. The history is a Parquet table instead, of which each batch reads only
-the days that it can touch, through joins in which Spark can split a hot card.
+is too much for a state store. The history is a Parquet table instead, partitioned by week, with the
+few frauds apart from the purchases and each file in the order of its cards. A batch opens the frauds
+only of the weeks that its own rows touch, and the purchases only of those that it puts under watch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cardmart import files, scratch
 from cardmart.analytics.accounts import by_card
 from cardmart.functions.aggregates import IS_FRAUD
+from cardmart.functions.sql import constant_table, derive, named
 from cardmart.inputs import Inputs
 from cardmart.operators.summaries import join_summary
 from cardmart.schema import APPROVED, MONEY, ddl
 
 _ALERT = {"id_registro": "bigint", "card": "string", "tx_date": "date", "amount": MONEY, "es_fraude": "int"}
-_HISTORY = ddl({**_ALERT, "approved": "boolean", "batch": "bigint"})
+_HISTORY = ddl({**_ALERT, "batch": "bigint"})
 _CARD_DAY = ["card", "tx_date"]
+_WEEK = 7
 
 
-def _watched_days(rows: DataFrame, days: int) -> DataFrame:
-    """The days on which each card is under watch because of a fraud among ``rows``."""
+def _watched_days(frauds: DataFrame, days: int) -> DataFrame:
+    """The days on which each card is under watch because of these frauds."""
     following = f"explode(sequence(date_add(tx_date, 1), date_add(tx_date, {days}))) AS tx_date"
-    return rows.where(IS_FRAUD).selectExpr("card", following).distinct()
+    return frauds.selectExpr("card", following).distinct()
+
+
+def _weeks_around(dates: Iterable[int], first: int, last: int) -> set[str]:
+    """The folders of the weeks that hold any day from ``first`` to ``last`` days after one of the dates."""
+    return {f"week={(date + distance) // _WEEK}" for date in dates for distance in range(first, last + 1)}
+
 
+def _earlier(spark: SparkSession, table: str, weeks: set[str], batch_id: int) -> DataFrame:
+    """What earlier batches stored of some weeks. No other week's files are listed."""
+    paths = [f"{table}/{week}" for week in files.matches(spark, table, "week=*") if week in weeks]
+    if not paths:
+        return constant_table(spark, [], _HISTORY)
+    return spark.read.schema(_HISTORY).option("basePath", table).parquet(*paths).where(f"batch < {batch_id}")
 
-def _new_alerts(earlier: DataFrame, arrived: DataFrame, days: int) -> DataFrame:
+
+def _new_alerts(arrived: DataFrame, history: str, batch_id: int, days: int) -> DataFrame:
     """Purchases that have just arrived on a watched day, and earlier ones on newly watched days."""
-    watched_before = _watched_days(earlier, days)
-    newly_watched = _watched_days(arrived, days).join(watched_before, _CARD_DAY, "left_anti")
+    spark = arrived.sparkSession
+    has_fraud = dict(arrived.groupBy(*named(date="unix_date(tx_date)")).agg(*named(fraud=f"any({IS_FRAUD})")).collect())
+    fraud_dates = [date for date, fraud in has_fraud.items() if fraud]
+    fraud_weeks = _weeks_around(has_fraud, -days, -1) | _weeks_around(fraud_dates, 0, days - 1)
+    frauds = _earlier(spark, f"{history}/kind=fraud", fraud_weeks, batch_id)
+    purchases = _earlier(spark, f"{history}/kind=purchase", _weeks_around(fraud_dates, 1, days), batch_id)
+
+    watched_before = _watched_days(frauds, days)
+    newly_watched = _watched_days(arrived.where(IS_FRAUD), days).join(watched_before, _CARD_DAY, "left_anti")
     prompt = join_summary(arrived.where("approved"), watched_before.union(newly_watched), _CARD_DAY, "left_semi")
-    belated = join_summary(earlier.where("approved"), newly_watched, _CARD_DAY, "left_semi")
-    return prompt.union(belated).select(*_ALERT)
+    belated = join_summary(purchases, newly_watched, _CARD_DAY, "left_semi")
+    return prompt.select(*_ALERT).union(belated.select(*_ALERT))
+
+
+def _remember(arrived: DataFrame, history: str, batch_id: int) -> None:
+    """Store a batch. It writes only partitions of its own, so running it again replaces just those."""
+    kind = f"explode(array_compact(array(if(approved, 'purchase', NULL), if({IS_FRAUD}, 'fraud', NULL))))"
+    placed = derive(arrived, kind=kind, week=f"floor(unix_date(tx_date) / {_WEEK})", batch=f"{batch_id}L")
+    partitions = ["kind", "week", "batch"]
+    ordered = placed.drop("approved").hint("rebalance", "kind", "week").sortWithinPartitions(*partitions, "card")
+    ordered.write.option("partitionOverwriteMode", "dynamic").parquet(history, "overwrite", partitions)
 
 
 def alert_on_use_after_fraud(stream: Inputs, folder: str, days: int = 7) -> DataStreamWriter:
     """Append one alert for each approved purchase dated 1 to ``days`` days after a fraud on its card."""
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        batch.sortWithinPartitions("tx_date").write.parquet(f"{folder}/history/batch={batch_id}", mode="overwrite")
-        history = stream.spark.read.schema(_HISTORY).parquet(f"{folder}/history")
-        arrived = history.where(f"batch = {batch_id}")
-        first, last = arrived.selectExpr(f"string(min(tx_date) - {days})", f"string(max(tx_date) + {days})").first()
-        in_reach = f"tx_date BETWEEN DATE '{first}' AND DATE '{last}'" if first else "false"
-        alerts = _new_alerts(history.where(f"batch < {batch_id} AND {in_reach}"), arrived, days)
-        alerts.write.parquet(f"{folder}/alerts/batch={batch_id}", mode="overwrite")
+        with scratch.scope(stream.spark):
+            arrived = scratch.materialize(batch)
+            alerts = _new_alerts(arrived, f"{folder}/history", batch_id, days)
+            alerts.write.parquet(f"{folder}/alerts/batch={batch_id}", mode="overwrite")
+            _remember(arrived, f"{folder}/history", batch_id)
 
     rows = by_card(stream.transactions("estado_transaccion"))
     rows = rows.selectExpr(*_ALERT, f"estado_transaccion <=> '{APPROVED}' AS approved")

@@ -9,23 +9,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cardmart import scratch
 from cardmart.schema import FEED_SCHEMA
-from cardmart.session import apply_defaults
 from cardmart.sources.csv import is_csv
 from cardmart.sources.feed import read_feed
 
 
 def read_deliveries(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw records of the files that are in a folder or land there later."""
-    reader = apply_defaults(spark).readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, feed_path: str, batches: int = 3) -> DataFrame:
-    """A stored feed as a stream of about ``batches`` batches, to backfill a streaming job.
+def replay(spark: SparkSession, feed_path: str, batches: int = 3, max_batch_files: int = 1000) -> DataFrame:
+    """A stored feed as a stream, to backfill a job: in about ``batches`` batches, or more of ``max_batch_files``.
 
-    A Parquet feed of many files is streamed where it lies. Any other is first cut into files.
+    A batch is made of whole files. So a Parquet feed with enough files is streamed where it lies,
+    and any other is first cut into files.
     """
     feed = read_feed(spark, feed_path)
     if is_csv(spark, feed_path) or len(feed.inputFiles()) < batches:
@@ -33,7 +33,7 @@ def replay(spark: SparkSession, feed_path: str, batches: int = 3) -> DataFrame:
         feed_path = scratch.new_folder(spark, "deliveries")
         feed.write.option("maxRecordsPerFile", rows_per_file).parquet(feed_path)
         feed = spark.read.schema(FEED_SCHEMA).parquet(feed_path)
-    return read_deliveries(spark, feed_path, math.ceil(len(feed.inputFiles()) / batches))
+    return read_deliveries(spark, feed_path, min(math.ceil(len(feed.inputFiles()) / batches), max_batch_files))
 
 
 def drain(writer: DataStreamWriter) -> None:

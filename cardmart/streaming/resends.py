@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cardmart.functions.sql import named
 from cardmart.schema import FEED_COLUMNS, ddl
 
 _RECORD = {"id_registro": "bigint", **dict.fromkeys(FEED_COLUMNS, "string")}
@@ -17,22 +14,23 @@ _RECORD = {"id_registro": "bigint", **dict.fromkeys(FEED_COLUMNS, "string")}
 def drop_resent_records(stream: DataFrame, folder: str) -> DataStreamWriter:
     """Append the first copy of each record to a table, however far apart its copies arrive.
 
-    Records are equal if all 31 cells are. The state keeps a SHA-256 digest of each, not its text.
-    Streaming deduplication has no map-side step, so one is put in front of it: without that, every
-    copy of a record that floods the feed would be sent to the same task.
+    Records are equal if all 31 cells are. The state holds a SHA-256 digest and the number of copies
+    of each record so far, and a record is new if its batch brought all of them. Both counts are
+    combined before they are shuffled, so a record that floods the feed burdens no single task.
     """
 
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        tally = named(is_new="count(record) = max(copies_so_far)", record="first(record, true)")
+        first_copies = batch.groupBy("digest").agg(*tally).where("is_new").select("record.*")
+        first_copies.write.parquet(f"{folder}/records/batch={batch_id}", mode="overwrite")
 
-    records = stream.selectExpr(*_RECORD, f"unhex(sha2(to_json(array({', '.join(FEED_COLUMNS)})), 256)) AS digest")
-    first_copies = records.mapInArrow(drop_local_copies, records.schema).dropDuplicates(["digest"]).drop("digest")
-    return first_copies.writeStream.format("parquet").options(
-        path=f"{folder}/records", checkpointLocation=f"{folder}/checkpoint"
-    )
+    digest = f"unhex(sha2(to_json(array({', '.join(FEED_COLUMNS)})), 256))"
+    records = stream.select(*named(digest=digest, record=f"struct({', '.join(_RECORD)})"))
+    totals = records.groupBy("digest").agg(*named(copies_so_far="count(*)"))
+    writer = records.unionByName(totals, allowMissingColumns=True).writeStream.outputMode("update")
+    return writer.foreachBatch(append_new).option("checkpointLocation", f"{folder}/checkpoint")
 
 
 def read_first_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The records that ``drop_resent_records`` has passed on."""
-    return spark.read.schema(ddl(_RECORD)).parquet(f"{folder}/records")
+    return spark.read.schema(ddl(_RECORD)).parquet(f"{folder}/records").select(*_RECORD)

@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cardmart.functions.sql import named
 from cardmart.inputs import Inputs
 from cardmart.operators import dimensions
 from cardmart.operators.dimensions import attach_surrogate_key, find_members
 from cardmart.operators.summaries import join_summary
-from cardmart.queries import cleaning, portfolio, reports
+from cardmart.plans.modelling import model_feed
+from cardmart.queries import cleaning, portfolio, reports, streams
 from cardmart.schema import MERCHANTS
 from cardmart.scratch import materialize
-from cardmart.session import apply_defaults
+from tests.feeds import GOLDEN, write_folder
 from tests.support import assert_same_rows, data_folder, executed_plan
 
 
@@ -24,7 +26,6 @@ def _columns_read(plan):
 @pytest.fixture
 def hot_rows(spark, configure):
     """A stored table in which one merchant has a third of the rows, and settings under which it is large."""
-    apply_defaults(spark)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -55,9 +56,34 @@ def test_queries_read_only_the_columns_they_need(spark):
     assert len(_columns_read(executed_plan(portfolio.warehouse_top_fraud_cities(spark, folder)))) == 9
 
 
-def test_a_choice_of_deliveries_reaches_the_scan(spark):
-    later = Inputs.from_folder(spark, data_folder("sf0.001")).where("fecha_lote >= DATE '2025-07-01'")
-    assert "GreaterThanOrEqual(fecha_lote,2025-07-01)" in executed_plan(later.transactions())
+def test_a_choice_of_deliveries_reaches_the_scan_from_before_and_after_cleaning(spark):
+    inputs, late = Inputs.from_folder(spark, data_folder("sf0.001")), "fecha_lote >= DATE '2025-07-01'"
+    for rows in (inputs.where(late).transactions(), inputs.transactions().where(late), inputs.accepted().where(late)):
+        assert "GreaterThanOrEqual(fecha_lote,2025-07-01)" in executed_plan(rows)
+
+
+def test_the_measures_cross_one_shuffle_and_the_keyed_fact_is_not_staged(spark, inputs_of, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    staged, write = [], DataFrameWriter.parquet
+
+    def note_table(writer, *arguments):
+        staged.append(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_table)
+    plan = executed_plan(model_feed(inputs_of(GOLDEN)).fact)
+    (cleaned,) = (table for table in staged if "monto_total" in table.columns)
+    assert "Exchange" not in executed_plan(cleaned)
+    # One shuffle each for the measures, the member ids and the fact ids.
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(id_registro") == plan.count("FileScan") == 3
+
+
+def test_jobs_leave_the_settings_of_a_session_alone(spark, tmp_path):
+    session, folder = spark.newSession(), write_folder(tmp_path, GOLDEN)
+    before = session.conf.getAll
+    cleaning.accepted_transactions(session, folder).collect()
+    streams.stream_card_state(session, folder).collect()
+    assert session.conf.getAll == before
 
 
 def test_the_rows_of_a_hot_member_are_split_when_keys_are_attached(hot_rows):

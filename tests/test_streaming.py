@@ -83,6 +83,30 @@ def test_an_alert_is_raised_once_whichever_record_comes_first(spark, deliver, tm
     assert_same_rows(alerts.read_alerts(spark, str(tmp_path)).select("id_registro"), zip([1, 2, 200, 201, 202]))
 
 
+def test_a_very_late_row_opens_only_its_own_weeks(spark, deliver, tmp_path):
+    def job(stream):
+        # Made-up damage: reading any stored file of the weeks from February to November would now fail.
+        for week in range(2875, 2916) if (tmp_path / "landing" / "2.parquet").exists() else ():
+            for path in tmp_path.glob(f"history/*/week={week}/batch=0/*.parquet"):
+                path.write_bytes(b"unreadable")
+        return alerts.alert_on_use_after_fraud(stream, str(tmp_path))
+
+    year = [record(fecha_transaccion=f"2025-{month:02}-10", es_fraude="1") for month in range(1, 13)]
+    far_apart = [record(fecha_transaccion="2025-01-05", es_fraude="1"), record(fecha_transaccion="2025-12-15")]
+    deliver(job, year, [], far_apart)
+    assert any(path.read_bytes() == b"unreadable" for path in tmp_path.glob("history/**/*.parquet"))
+    assert_same_rows(alerts.read_alerts(spark, str(tmp_path)).select("id_registro"), zip([0, 201]))
+
+
+def test_copies_are_combined_before_their_shuffle_and_without_python(spark, tmp_path):
+    write_feed(tmp_path / "landing" / "0.parquet", [record()] * 3)
+    writer = resends.drop_resent_records(read_deliveries(spark, str(tmp_path / "landing")), str(tmp_path))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "partial_count" in plan and "Arrow" not in plan and "Python" not in plan
+
+
 def test_only_exact_copies_are_dropped(spark, deliver, tmp_path):
     alike = [record(), record(cuotas=""), record(cuotas="null"), record(impuesto=""), record(ciudad="bogota ")]
     resent = alike[:2] * 50 + alike[2:]
