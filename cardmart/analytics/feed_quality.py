@@ -14,9 +14,9 @@ from cardmart.functions.dates import month_label, read_date
 from cardmart.functions.flags import lenient_flag
 from cardmart.functions.numbers import lenient_number, parse_number
 from cardmart.functions.sql import constant_table, derive, literals, named
-from cardmart.functions.text import match_key, or_unknown, tidy
+from cardmart.functions.text import match_key, or_unknown
 from cardmart.inputs import Inputs
-from cardmart.operators.cleaning import normalize_dates
+from cardmart.operators.cleaning import normalize_dates, recover_free_form_dates
 from cardmart.operators.measures import narrowed
 from cardmart.operators.screening import IS_ACCEPTED
 from cardmart.operators.similarity import nearest_entries
@@ -59,11 +59,12 @@ def unmatched_labels(feed: DataFrame, catalogs: Catalogs, max_distance: int = 2)
     """Labels that neither a synonym nor a catalog knows, with their frequency and nearest entry.
 
     This is the work list for whoever maintains the synonyms. Cities are compared by name alone.
+    Only a cell that is exactly a reader marker is missing; a padded one counts as a label.
     """
     spellings = _value_counts(feed, [catalog.feed_column for catalog in LABEL_CATALOGS])
     synonyms = catalogs.synonyms.groupBy(*named(column_name="columna"), "variante").agg(*named(label="max(etiqueta)"))
     labels = derive(spellings, variante=match_key("value")).join(synonyms, ["column_name", "variante"], "left")
-    keyed = derive(derive(labels, label=f"coalesce(label, {tidy('value')})"), label_key=match_key("label"))
+    keyed = derive(labels, label_key=f"if(label IS NULL, variante, {match_key('label')})")
     keys = keyed.where("label_key IS NOT NULL").groupBy("column_name", "label_key").agg(*named(row_count="sum(count)"))
 
     listed = (catalogs[each].selectExpr(f"'{each.feed_column}'", each.label, each.id) for each in LABEL_CATALOGS)
@@ -72,6 +73,18 @@ def unmatched_labels(feed: DataFrame, catalogs: Catalogs, max_distance: int = 2)
     return nearest.where("NOT distance <=> 0").withColumnRenamed("nearest_id", "suggested_id")
 
 
+def preview_date_recovery(inputs: Inputs) -> DataFrame:
+    """What ``Rules(free_form_dates=True)`` would change: each unread date cell with its recovered date.
+
+    ``lifts_rejection`` marks the transaction dates whose record would then be accepted.
+    """
+    lenient = replace(inputs.rules, free_form_dates=True)
+    feed = derive(inputs.feed, written=f"struct({', '.join(DATE_COLUMNS)})")
+    judged = replace(inputs, feed=feed, rules=lenient).screened().select("id_registro", "written.*", "motivo_rechazo")
+    cells = recover_free_form_dates(judged, inputs.rules)
+    return derive(cells, lifts_rejection=f"column_name = 'fecha_transaccion' AND {IS_ACCEPTED}").drop("motivo_rechazo")
+
+
 def reconcile_with_warehouse(inputs: Inputs) -> DataFrame:
     """Set the raw-feed reports' monthly fraud figures beside the warehouse's.
 

@@ -5,6 +5,8 @@ The unpartitioned windows here see one row per month or quarter, or the few rows
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from cardmart.functions.aggregates import (
@@ -36,12 +38,12 @@ def _is_first(order: str) -> str:
     return f"row_number() OVER (ORDER BY {order}) = 1"
 
 
-def condense(rows: DataFrame) -> DataFrame:
+def condense(rows: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Far fewer rows with the same KPIs: frauds summed by month and labels, and the rest counted by quarter.
 
     The two are taken apart so that only the frauds' labels and amounts have to be cleaned.
     """
-    frauds = rows.where(IS_FRAUD).groupBy("es_fraude", "month", "quarter", *LABELS)
+    frauds = rows.where(IS_FRAUD).groupBy("es_fraude", "month", "quarter", *labels)
     others = rows.where(f"NOT {IS_FRAUD}").groupBy("es_fraude", "quarter")
     summed = frauds.agg(*named(records=records(), monto_transaccion=total("monto_transaccion", 6)))
     return summed.unionByName(others.agg(*named(records=records())), allowMissingColumns=True)

@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import scratch
 from cardmart.analytics.executive import REPORTS
-from cardmart.errors import CardmartError, MissingInputError
+from cardmart.errors import CardmartError, IntegrityError, MissingInputError
 from cardmart.inputs import Inputs
-from cardmart.operators.integrity import require_valid_keys
+from cardmart.models import fraud_score
+from cardmart.operators.integrity import STORED_RULES, audit_warehouse
 from cardmart.plans.build import build_warehouse
 from cardmart.plans.catalogs import install_catalogs
 from cardmart.plans.database import append_to_database, load_database
 from cardmart.plans.exports import export_feed
 from cardmart.plans.loads import full_refresh, incremental_load
-from cardmart.plans.quarantine import adopt_rejected_categories, replay_rejects
+from cardmart.plans.maintenance import TARGET_FILE_BYTES, compact_warehouse, withdraw_load
+from cardmart.plans.quarantine import adopt_rejected_categories, replay_rejects, screen_csv_feed
 from cardmart.plans.reports import feed_rows, warehouse_rows, write_executive_reports, write_kpi_tables
 from cardmart.plans.uploads import process_uploads
 from cardmart.queries.index import all_queries
 from cardmart.rules import DEFAULT_RULES, Rules
-from cardmart.schema import DERIVED_TABLES, FACT
+from cardmart.schema import WAREHOUSE_TABLES
 from cardmart.session import get_session
 from cardmart.sources.catalogs import Catalogs
-from cardmart.sources.database import Database
-from cardmart.sources.feed import read_feed
+from cardmart.sources.database import DEFAULT_CONNECTIONS, Database
+from cardmart.sources.feed import CsvDelivery, read_feed
 from cardmart.sources.parquet import write_table
 from cardmart.sources.uploads import read_uploads
 from cardmart.sources.warehouse import Warehouse
@@ -45,14 +49,20 @@ _PATHS = {
     "catalogs": "the folder with the seven dim_ catalogs and, optionally, sinonimos (Parquet or CSV)",
     "warehouse": "the warehouse's folder",
     "output": "the folder to write results into",
+    "model": "the fraud model's folder",
     "uploads": "the Parquet table of uploaded files, or a folder of CSV files",
     "deliveries": "the folder in which Parquet deliveries land",
     "data": "the folder with transacciones, archivos_csv, the catalogs and sinonimos",
 }
 
 
-def _inputs(spark: SparkSession, args: Namespace, catalogs: Catalogs) -> Inputs:
-    return Inputs(read_feed(spark, args.feed, multiline=not args.split_csv), catalogs, args.rules)
+def _catalogs(spark: SparkSession, args: Namespace) -> Catalogs:
+    return Catalogs.from_folder(spark, args.catalogs, built_in_synonyms=args.built_in_synonyms)
+
+
+def _inputs(spark: SparkSession, args: Namespace, catalogs: Catalogs, first_id: int = 1) -> Inputs:
+    delivery = CsvDelivery(first_id, args.delivered, keep_malformed=True)
+    return Inputs(read_feed(spark, args.feed, delivery=delivery), catalogs, args.rules)
 
 
 def _report_rows(spark: SparkSession, args: Namespace, *, for_kpis: bool = False) -> DataFrame:
@@ -60,24 +70,24 @@ def _report_rows(spark: SparkSession, args: Namespace, *, for_kpis: bool = False
         return warehouse_rows(Warehouse(spark, args.warehouse), args.rules, args.years)
     if args.years:
         raise MissingInputError("--years needs --warehouse.")
-    return feed_rows(spark, args.feed, args.rules, for_kpis=for_kpis, multiline=not args.split_csv)
+    return feed_rows(spark, args.feed, args.rules, for_kpis=for_kpis)
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Build everything in one run: tables, catalogs, exports, dimensions and fact."""
-    modes = {"export_only": args.export_only, "reset": args.reset, "multiline": not args.split_csv}
+    modes = {name: getattr(args, name) for name in ("export_only", "reset", "built_in_synonyms", "delivered")}
     build_warehouse(args.feed, args.catalogs, Warehouse(spark, args.warehouse), args.output, args.rules, **modes)
 
 
 def _load_catalogs(spark: SparkSession, args: Namespace) -> None:
     """Load the catalogs and synonyms into the warehouse, or only create its tables."""
-    modes = {"create_schema": args.create_schema, "reset": args.reset, "append": args.append}
+    modes = {name: getattr(args, name) for name in ("create_schema", "reset", "append", "built_in_synonyms")}
     install_catalogs(args.catalogs, Warehouse(spark, args.warehouse), **modes)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write dimensions, fact, rejects and quality counters as CSV, without loading anything."""
-    export_feed(_inputs(spark, args, Catalogs.from_folder(spark, args.catalogs)), args.output, mask=not args.unmasked)
+    export_feed(_inputs(spark, args, _catalogs(spark, args)), args.output, mask=not args.unmasked)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -89,24 +99,70 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Add one delivery to the warehouse. Run it again after a failure; a finished load is skipped."""
     warehouse = Warehouse(spark, args.warehouse)
-    incremental_load(_inputs(spark, args, warehouse.catalogs()), warehouse, args.load_id)
+    inputs = _inputs(spark, args, warehouse.catalogs(), warehouse.progress().last_record + 1)
+    incremental_load(inputs, warehouse, args.load_id)
 
 
 def _load_database(spark: SparkSession, args: Namespace) -> None:
     """Replace a relational database's catalogs, dimensions and fact, or add one delivery to it."""
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(spark, args.url, {name: value for name, value in login.items() if value is not None})
-    inputs = _inputs(spark, args, Catalogs.from_folder(spark, args.catalogs))
+    given = {name: value for name, value in login.items() if value is not None}
+    database = Database(spark, args.url, given, connections=args.connections)
+    inputs = _inputs(spark, args, _catalogs(spark, args))
     if args.load_id:
         append_to_database(inputs, database, args.load_id, args.output)
     else:
         load_database(inputs, database, args.output)
 
 
+def _screen(spark: SparkSession, args: Namespace) -> None:
+    """Sort a CSV feed into accepted, rejected and malformed records, without loading anything."""
+    outcomes = screen_csv_feed(spark, args.feed, _catalogs(spark, args), args.output, args.rules, args.delivered)
+    log.info("Records: %s", dict(outcomes.groupBy("status").count().collect()))
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
-    """Fail if a key of the stored fact is null or points to no member."""
-    tables = Warehouse(spark, args.warehouse).snapshot(DERIVED_TABLES)
-    require_valid_keys(tables[FACT], tables)
+    """Fail if a stored table breaks a key, a reference, a required value, a length or the fraud flag's range."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.require(*WAREHOUSE_TABLES)
+    findings = [found for found in sorted(audit_warehouse(warehouse.snapshot()).collect()) if found.rule in args.only]
+    if findings:
+        breaches = (f"{table}.{column} {rule} ({count} rows)" for table, rule, column, count in findings)
+        raise IntegrityError(f"The warehouse breaks these constraints: {'; '.join(breaches)}")
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take a load out of the warehouse, with the members that only it used. No id changes."""
+    removed = withdraw_load(Warehouse(spark, args.warehouse), args.load_id)
+    log.info("Rows removed: %s", {table.name: count for table, count in removed.items()})
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that loads leave."""
+    compact_warehouse(Warehouse(spark, args.warehouse), args.file_mb << 20)
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the warehouse no longer uses. Delete them when no job is running."""
+    for folder in Warehouse(spark, args.warehouse).store.unused():
+        print(folder)
+
+
+def _model_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    feed = read_feed(spark, args.feed, delivery=CsvDelivery(day=args.delivered))
+    return scratch.materialize(Inputs(feed, _catalogs(spark, args), args.rules).transactions(*fraud_score.ATTRIBUTES))
+
+
+def _fit(spark: SparkSession, args: Namespace) -> None:
+    """Learn fraud from a feed's flagged transactions, and store the model in a new folder."""
+    fraud_score.FraudModel.fit(_model_rows(spark, args), args.model)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Score a delivery's accepted transactions with a stored fraud model."""
+    scored = fraud_score.FraudModel.load(spark, args.model).score(_model_rows(spark, args))
+    scores = write_table(scored.select("id_registro", "es_fraude", "fraud_score"), args.output, "fraud_scores")
+    log.info("Ranking quality: %s", fraud_score.ranking_quality(scores).first().asDict())
 
 
 def _replay_rejects(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +176,7 @@ def _replay_rejects(spark: SparkSession, args: Namespace) -> None:
 
 def _uploads(spark: SparkSession, args: Namespace) -> None:
     """Validate, clean and quarantine uploaded CSV files, with an outcome for each."""
-    catalogs = Catalogs.from_folder(spark, args.catalogs)
+    catalogs = _catalogs(spark, args)
     process_uploads(read_uploads(spark, args.uploads), catalogs, args.output, args.rules)
 
 
@@ -138,7 +194,7 @@ def _kpis(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job. It resumes where it stopped."""
     feed = read_deliveries(spark, args.deliveries, args.files_per_batch)
-    writer = JOBS[args.job](Inputs(feed, Catalogs.from_folder(spark, args.catalogs), args.rules), args.output)
+    writer = JOBS[args.job](Inputs(feed, _catalogs(spark, args), args.rules), args.output)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:
@@ -146,8 +202,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query, and show its first rows or write all of them."""
-    result = all_queries()[args.name](spark, args.data)
+    """Run a ready-made query, and show its first rows or write all of them, with its model or sketches."""
+    query = all_queries()[args.name]
+    keeps = args.output and "keep_in" in inspect.signature(query).parameters
+    result = query(spark, args.data, **({"keep_in": f"{args.output}/{args.name}_stored"} if keeps else {}))
     if args.output:
         write_table(result, args.output, args.name)
     else:
@@ -174,7 +232,9 @@ def _parser() -> ArgumentParser:
         for path in either:
             choice.add_argument(f"--{path}", help=_PATHS[path])
         if "feed" in (*paths, *either):
-            sub.add_argument("--split-csv", action="store_true", help="read in parallel; no cell holds a line break")
+            sub.add_argument("--delivered", type=date.fromisoformat, help="a CSV feed's delivery day; today by default")
+        if "catalogs" in paths or run is _load_catalogs:
+            sub.add_argument("--built-in-synonyms", action="store_true", help="add a starting set of synonyms")
         if has_rules:
             sub.add_argument("--rules", type=_read_rules, default=DEFAULT_RULES, help="a JSON file of rule overrides")
         return sub
@@ -197,7 +257,16 @@ def _parser() -> ArgumentParser:
     database.add_argument("--load-id", help="add the feed as a delivery of this name instead of replacing the tables")
     database.add_argument("--url", required=True, help="the JDBC address")
     database.add_argument("--user", help=f"the user, whose password is taken from {PASSWORD_VARIABLE}")
-    command(_check, "warehouse", has_rules=False)
+    database.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="the most for one table")
+    command(_screen, "feed", "catalogs", "output")
+    check = command(_check, "warehouse", has_rules=False)
+    check.add_argument("--only", nargs="+", choices=STORED_RULES, default=STORED_RULES, help="the rules that count")
+    command(_withdraw, "warehouse", has_rules=False).add_argument("--load-id", required=True, help="the load's name")
+    compact = command(_compact, "warehouse", has_rules=False)
+    compact.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="the target size of a file")
+    command(_unused, "warehouse", has_rules=False)
+    command(_fit, "feed", "catalogs", "model")
+    command(_score, "feed", "catalogs", "model", "output")
     replay = command(_replay_rejects, "warehouse", "output")
     replay.add_argument("--adopt-categories", type=int, metavar="N", help="first list categories that N rejects name")
     command(_uploads, "uploads", "catalogs", "output")

@@ -44,14 +44,12 @@ def normalize_dates(rows: DataFrame, rules: Rules = DEFAULT_RULES, columns: Sequ
 def recover_free_form_dates(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List each date cell that fits none of the rules' layouts, with the date recovered from it.
 
-    ``recovered_date`` is null where the text holds no real date. ``lifts_rejection`` marks recovered
-    transaction dates, without which the record is rejected. This is the preview of what
-    ``Rules(free_form_dates=True)`` changes.
+    ``recovered_date`` is null where the text holds no real date. Further columns pass through.
     """
-    cells = feed.unpivot("id_registro", list(DATE_COLUMNS), "column_name", "raw_value")
+    others = [column for column in feed.columns if column not in DATE_COLUMNS]
+    cells = feed.unpivot(others, list(DATE_COLUMNS), "column_name", "raw_value")
     unread = cells.where(f"{parse_date('raw_value', rules.date_layouts)} IS NULL AND NOT {is_missing('raw_value')}")
-    recovered = derive(unread, recovered_date=parse_free_form_date("raw_value", rules.date_layouts))
-    return derive(recovered, lifts_rejection="column_name = 'fecha_transaccion' AND recovered_date IS NOT NULL")
+    return derive(unread, recovered_date=parse_free_form_date("raw_value", rules.date_layouts))
 
 
 def normalize_amounts(rows: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS) -> DataFrame:

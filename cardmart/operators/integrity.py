@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,18 @@ from cardmart.functions.sql import constant_table, derive, named
 from cardmart.functions.text import match_key
 from cardmart.operators.measures import narrowed
 from cardmart.operators.screening import IS_ACCEPTED
-from cardmart.schema import CITIES, DIMENSIONS, NARROWED_COLUMNS, PROVINCES, Catalog, Dimension, Table
+from cardmart.schema import (
+    CARDS,
+    CITIES,
+    CUSTOMERS,
+    DIMENSIONS,
+    FACT,
+    NARROWED_COLUMNS,
+    PROVINCES,
+    Catalog,
+    Dimension,
+    Table,
+)
 from cardmart.sources.catalogs import Catalogs
 
 # The most characters that each text column may hold.
@@ -25,6 +36,15 @@ MAX_LENGTHS = {
     "estado_transaccion": 50,
     "canal_transaccion": 50,
 }
+_MAX_DESCRIPTION = 50
+_MAX_CATALOG_TEXT = 100
+
+# Besides ids and labels, these must have a value wherever they occur.
+_REQUIRED_DETAILS = ("pais", "dia", "mes", "anio")
+_NO_BIT = "es_fraude NOT IN (0, 1)"
+
+STORED_RULES = ("primary_key", "unique", "foreign_key", "not_null", "length", "bit")
+_FINDING = ("table_name", "rule", "column_name")
 
 ORPHANS_SHOWN = 10
 
@@ -43,7 +63,7 @@ def audit_transactions(screened: DataFrame) -> DataFrame:
         # An amount that does not fit rejects its row, so no accepted row can have one.
         if column != "monto_transaccion":
             breaches["range", column] = f"{column} IS NOT NULL AND {narrowed(column)} IS NULL"
-    breaches["bit", "es_fraude"] = "es_fraude NOT IN (0, 1)"
+    breaches["bit", "es_fraude"] = _NO_BIT
     counts = ", ".join(
         f"struct('{rule}' AS rule, '{column}' AS subject, count_if({breach}) AS violations)"
         for (rule, column), breach in breaches.items()
@@ -85,6 +105,75 @@ def audit_catalogs(catalogs: Catalogs, audited: Iterable[Catalog]) -> DataFrame:
     )
 
 
+def _value_breaches(table: Table) -> Iterator[tuple[str, str, str]]:
+    """The rule, the column and the breaking condition of each constraint that a stored row can break alone."""
+    for place, (column, kind) in enumerate(table.columns.items()):
+        is_required_key = column.startswith("id_") and table not in (CUSTOMERS, CARDS)
+        if place < 2 or is_required_key or column in _REQUIRED_DETAILS:
+            yield "not_null", column, f"{column} IS NULL"
+        if kind == "string":
+            catalog_limit = _MAX_DESCRIPTION if column == "descripcion" else _MAX_CATALOG_TEXT
+            source = table.source(column) if isinstance(table, Dimension) else column
+            limit = catalog_limit if isinstance(table, Catalog) else MAX_LENGTHS[source]
+            yield "length", column, f"length({column}) > {limit}"
+    if table is FACT:
+        yield "bit", "es_fraude", _NO_BIT
+
+
+def _audit_values(table: Table, rows: DataFrame) -> DataFrame:
+    breaches = _value_breaches(table)
+    counts = ", ".join(f"struct('{rule}', '{column}', count_if({breach}))" for rule, column, breach in breaches)
+    return rows.selectExpr(f"array({counts}) AS counts").selectExpr(f"'{table.name}'", "inline(counts)")
+
+
+def _identity(table: Table) -> str:
+    """A text that two rows of a table must not share; null for a row that has none."""
+    if isinstance(table, Dimension):
+        return f"to_json(struct({', '.join(table.natural_key)}))"
+    if not isinstance(table, Catalog):
+        return "string(NULL)"
+    scope = f"coalesce({match_key(f'string({table.scope})')}, '')" if table.scope else "''"
+    return rf"concat({match_key(f'string({table.label})')}, '\t', {scope})"
+
+
+def _audit_repeats(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """The rows beyond the first for each id and for each identity, of all tables in one shuffle."""
+    keys = _union(
+        rows.selectExpr(
+            f"'{table.name}' AS table_name",
+            f"'{table.id}' AS column_name",
+            f"stack(2, 'primary_key', string({table.id}), 'unique', {_identity(table)}) AS (rule, key)",
+        )
+        for table, rows in tables.items()
+    )
+    copies = keys.where("key IS NOT NULL").groupBy(*_FINDING, "key").count()
+    return copies.groupBy(*_FINDING).agg(*named(violations="sum(count - 1)"))
+
+
+def _audit_references(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """The rows that name an id which its table lacks. Uses are counted before they are looked up."""
+    ids = _union(rows.selectExpr(f"'{table.id}' AS column_name", f"{table.id} AS id") for table, rows in tables.items())
+    uses = []
+    for table, rows in tables.items():
+        if keys := [other.id for other in tables if other is not table and other.id in table.columns]:
+            uses.append(derive(rows.unpivot([], keys, "column_name", "id"), table_name=f"'{table.name}'"))
+    counted = _union(uses).where("id IS NOT NULL").groupBy("table_name", "column_name", "id").count()
+    orphans = derive(counted.join(ids, ["column_name", "id"], "left_anti"), rule="'foreign_key'")
+    return orphans.groupBy(*_FINDING).agg(*named(violations="sum(count)"))
+
+
+def audit_warehouse(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """One row for each broken constraint of stored tables: (table_name, rule, column_name, violations).
+
+    Of the ``STORED_RULES``, ``primary_key`` and ``unique`` count the rows beyond the first per id and
+    per member or catalog label, under the table's first column. ``foreign_key`` counts ids that their
+    table lacks, ``not_null`` missing required values, ``length`` over-long text and ``bit`` fraud
+    flags other than 0 and 1.
+    """
+    values = (_audit_values(table, rows) for table, rows in tables.items())
+    return _union([_audit_repeats(tables), _audit_references(tables), *values]).where("violations > 0")
+
+
 def _unmatched_keys(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """The fact's key values, null included, that no member has, with their numbers of rows.
 

@@ -8,12 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.analytics.executive import REPORTS, fraud_summary
-from cardmart.analytics.kpis import KPI_TABLES, condense
+from cardmart.analytics.kpis import KPI_TABLES, LABELS, condense
+from cardmart.functions.sql import derive, named
+from cardmart.functions.text import or_unknown
+from cardmart.inputs import Inputs
 from cardmart.operators import lenient
 from cardmart.operators.dimensions import flatten
 from cardmart.rules import DEFAULT_RULES, Rules
+from cardmart.schema import CARD_TIERS, CITIES, MERCHANT
 from cardmart.scratch import materialize
-from cardmart.session import apply_defaults, side_by_side
+from cardmart.session import side_by_side
 from cardmart.sources.feed import read_feed
 from cardmart.sources.parquet import write_table
 from cardmart.sources.warehouse import Warehouse
@@ -28,11 +32,12 @@ _SIZE_COLUMNS = {
 }
 
 
-def feed_rows(
-    spark: SparkSession, feed_path: str, rules: Rules = DEFAULT_RULES, *, for_kpis: bool = False, multiline: bool = True
-) -> DataFrame:
-    """Report rows of a raw feed, given as a table or header CSV. The KPIs do not trim the fraud flag."""
-    feed = read_feed(apply_defaults(spark), feed_path, lenient.OLDER_COLUMNS, multiline=multiline)
+def feed_rows(spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, *, for_kpis: bool = False) -> DataFrame:
+    """Report rows of a raw feed, given as a table or header CSV. The KPIs do not trim the fraud flag.
+
+    Reports have no quarantine, so a CSV record with surplus fields fails them.
+    """
+    feed = read_feed(spark, path, lenient.OLDER_COLUMNS)
     return lenient.from_raw_feed(feed, rules, trim_flag=not for_kpis)
 
 
@@ -42,6 +47,22 @@ def warehouse_rows(warehouse: Warehouse, rules: Rules = DEFAULT_RULES, years: Co
     return lenient.from_warehouse(materialize(transactions.select(*lenient.REPORT_INPUTS)), rules)
 
 
+def validated_kpi_rows(inputs: Inputs) -> DataFrame:
+    """The KPIs' report rows as a warehouse loaded from this feed would give them, without loading one.
+
+    Transactions are summed by id. The sums then get the catalogs' labels, and each merchant the
+    spelling of its first transaction.
+    """
+    ids = [CITIES.id, CARD_TIERS.id, *MERCHANT]
+    transactions = materialize(inputs.transactions(CARD_TIERS.id, "nombre_comercio").drop("numero_enmascarado"))
+    names = transactions.groupBy(*MERCHANT).agg(*named(nombre_comercio="min_by(nombre_comercio, id_registro)"))
+    sums = condense(lenient.from_warehouse(transactions), ids).join(names, list(MERCHANT), "left")
+    for catalog in (CITIES, CARD_TIERS):
+        labels = inputs.catalogs[catalog].selectExpr(catalog.id, f"{catalog.label} AS {catalog.feed_column}")
+        sums = sums.join(labels, catalog.id, "left")
+    return derive(sums, **{label: or_unknown(label) for label in LABELS})
+
+
 def _write_all(rows: DataFrame, folder: str, builders: Mapping[str, Callable]) -> dict[str, DataFrame]:
     def write(name: str) -> DataFrame:
         return write_table(builders[name](rows), folder, name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardmart.analytics.feed_quality import preview_date_recovery
 from cardmart.functions.cards import card_digits, mask_card
 from cardmart.functions.flags import lenient_flag, parse_flag
 from cardmart.functions.sql import derive, named
@@ -51,7 +52,7 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date cell in no listed layout, with the date recovered from its words or odd layout."""
-    return cleaning.recover_free_form_dates(_feed(spark, data_dir, *DATE_COLUMNS))
+    return preview_date_recovery(Inputs.from_folder(spark, data_dir))
 
 
 def normalize_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

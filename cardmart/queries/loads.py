@@ -12,30 +12,47 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import files, scratch
+from cardmart.functions.aggregates import total
 from cardmart.inputs import FEED_TABLE, Inputs
+from cardmart.operators.cleaning import mask_card_numbers
 from cardmart.operators.dimensions import flatten
 from cardmart.operators.integrity import summarize_tables
-from cardmart.plans import exports, loads, registers
+from cardmart.plans import exports, loads, maintenance, registers
 from cardmart.plans.build import build_warehouse
 from cardmart.plans.catalogs import install_catalogs
-from cardmart.plans.database import load_database
-from cardmart.schema import CARD_TRAITS, CARDS, CATALOGS, DERIVED_TABLES, FACT
+from cardmart.plans.database import append_to_database, load_database
+from cardmart.schema import CARD_TRAITS, CARDS, CATALOGS, DERIVED_TABLES, DIMENSIONS, FACT, LOAD_NUMBER, Table
 from cardmart.session import side_by_side
 from cardmart.sources.database import Database
-from cardmart.sources.warehouse import LOAD_NUMBER, Warehouse
+from cardmart.sources.warehouse import Warehouse
 
 CUTOFF = date(2025, 7, 1)
+EARLIER_CUTOFF = date(2025, 1, 1)
 
 _GREATEST_ID = "coalesce(max(id), 0)"
+_ID_SUM = total("id", scale=0)
+_NULL_CELLS = "coalesce(sum(null_cells), 0)"
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch.new_folder(spark, "warehouse"))
 
 
-def _split_at(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[Inputs, Inputs]:
-    inputs = Inputs.from_folder(spark, data_dir)
-    return inputs.where(f"fecha_lote < DATE '{cutoff}'"), inputs.where(f"fecha_lote >= DATE '{cutoff}'")
+def _split_at(spark: SparkSession, data_dir: str, *cutoffs: date) -> list[Inputs]:
+    """The deliveries before each cutoff and not before an earlier one, and then the rest."""
+    parts, rest = [], Inputs.from_folder(spark, data_dir)
+    for cutoff in cutoffs:
+        parts.append(rest.where(f"fecha_lote < DATE '{cutoff}'"))
+        rest = rest.where(f"fecha_lote >= DATE '{cutoff}'")
+    return [*parts, rest]
+
+
+def _loaded_in_parts(spark: SparkSession, data_dir: str, *cutoffs: date) -> Warehouse:
+    """A new warehouse with those parts as the loads "1", "2" and so on."""
+    warehouse = _new_warehouse(spark)
+    for number, deliveries in enumerate(_split_at(spark, data_dir, *cutoffs), 1):
+        loads.incremental_load(deliveries, warehouse, str(number))
+    return warehouse
 
 
 def load_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,17 +95,42 @@ def etl_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_incremental_load(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Load the earlier deliveries and then the later ones; the stored fact with each row's load."""
-    earlier, later = _split_at(spark, data_dir, cutoff)
-    warehouse = _new_warehouse(spark)
-    loads.incremental_load(earlier, warehouse, "earlier")
-    loads.incremental_load(later, warehouse, "later")
-    return warehouse.read(FACT).selectExpr(*FACT.columns, LOAD_NUMBER)
+    return _loaded_in_parts(spark, data_dir, cutoff).read(FACT).selectExpr(*FACT.columns, LOAD_NUMBER)
+
+
+def etl_withdraw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make three loads and take the second out again; what each table lost and what it still holds."""
+    warehouse = _loaded_in_parts(spark, data_dir, EARLIER_CUTOFF, CUTOFF)
+    removed = maintenance.withdraw_load(warehouse, "2")
+    summaries = (
+        summarize_tables({table: rows}, removed_rows=f"{removed[table]}L", row_count="count(*)", id_sum=_ID_SUM)
+        for table, rows in warehouse.snapshot(DERIVED_TABLES).items()
+    )
+    return reduce(DataFrame.union, summaries)
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str, file_bytes: int = maintenance.TARGET_FILE_BYTES) -> DataFrame:
+    """Make three loads and merge their files; what each table holds, and its files before and after."""
+    warehouse = _loaded_in_parts(spark, data_dir, EARLIER_CUTOFF, CUTOFF)
+
+    def file_counts() -> dict[Table, str]:
+        sizes = {table: maintenance.file_sizes(warehouse, table) for table in DERIVED_TABLES}
+        return {table: f"{sum(map(len, own.values()))}L" for table, own in sizes.items()}
+
+    before = file_counts()
+    maintenance.compact_warehouse(warehouse, file_bytes)
+    after, contents = file_counts(), {"row_count": "count(*)", "id_sum": _ID_SUM, "null_cells": _NULL_CELLS}
+    summaries = (
+        summarize_tables({table: rows}, **contents, files_before=before[table], files_after=after[table])
+        for table, rows in warehouse.snapshot(DERIVED_TABLES).items()
+    )
+    return reduce(DataFrame.union, summaries)
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """A recovery drill: abandon a load halfway, run it again, then submit it a third time.
 
-    Returns what each table physically holds after the first load, the restart and the resubmission.
+    Returns what each table holds after the first load, the restart and the resubmission.
     """
     earlier, later = _split_at(spark, data_dir, cutoff)
     warehouse = _new_warehouse(spark)
@@ -113,10 +155,24 @@ def etl_load_database(spark: SparkSession, data_dir: str, database: Database | N
     database = database or Database.from_settings(spark)
     load_database(Inputs.from_folder(spark, data_dir), database)
     tables = {table: database.read(table) for table in DERIVED_TABLES}
-    measures = {"row_count": "count(*)", "max_id": _GREATEST_ID, "null_cells": "coalesce(sum(null_cells), 0)"}
+    measures = {"row_count": "count(*)", "max_id": _GREATEST_ID, "null_cells": _NULL_CELLS}
     return scratch.materialize(summarize_tables(tables, **measures))
 
 
+def etl_append_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Load a database from the earlier deliveries and add the later ones; its facts with their members."""
+    database = database or Database.from_settings(spark, "cardmart_deliveries")
+    earlier, later = _split_at(spark, data_dir, cutoff)
+    load_database(earlier, database, scratch.new_folder(spark, "rejects"))
+    append_to_database(later, database, "later", scratch.new_folder(spark, "rejects"))
+    facts, labels = database.read(FACT), [list(dimension.columns)[1] for dimension in DIMENSIONS]
+    for dimension, label in zip(DIMENSIONS, labels):
+        facts = facts.join(database.read(dimension).select(dimension.id, label), dimension.id, "left")
+    return scratch.materialize(mask_card_numbers(facts.select(*FACT.columns, LOAD_NUMBER, *labels)))
+
+
 def warehouse_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse and flatten it: one labelled row per fact, with the card number masked."""
     inputs = Inputs.from_folder(spark, data_dir)
@@ -138,6 +194,6 @@ def upsert_dimension(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
 def restate_late_months(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Update a stored monthly fraud summary with the later deliveries; the summary, restated months marked."""
     summary = registers.monthly_summary(spark, scratch.new_folder(spark, "months"))
-    for deliveries in _split_at(spark, data_dir, cutoff):
-        registers.add_deliveries(summary, deliveries.transactions())
-    return summary.read().select(*registers.MONTHLY_SUMMARY)
+    for load_id, deliveries in zip(("earlier", "later"), _split_at(spark, data_dir, cutoff)):
+        registers.add_delivery(summary, deliveries.transactions(), load_id)
+    return summary.read()

@@ -18,19 +18,22 @@ log = logging.getLogger(__name__)
 SCORED_FROM = date(2025, 1, 1)
 
 
-def fraud_score_model(spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM) -> DataFrame:
+def fraud_score_model(
+    spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM, keep_in: str | None = None
+) -> DataFrame:
     """Fraud scores of the later transactions, from a model of the earlier ones.
 
-    The model and its ranking quality on the scored period are stored, and the latter is logged.
+    The model and its ranking quality on the scored period are stored in the new folder ``keep_in``,
+    or else among the intermediate tables.
     """
     transactions = Inputs.from_folder(spark, data_dir).transactions(*fraud_score.ATTRIBUTES)
     transactions = scratch.materialize(transactions.drop("comercio_key", "fecha_lote"))
-    folder = scratch.new_folder(spark, "fraud-model")
+    folder = keep_in or scratch.new_folder(spark, "fraud-model")
     model = fraud_score.FraudModel.fit(transactions.where(f"fecha_transaccion < DATE '{scored_from}'"), folder)
     scored = model.score(transactions.where(f"fecha_transaccion >= DATE '{scored_from}'"))
     scores = write_table(scored.select("id_registro", "es_fraude", "fraud_score"), folder, "scores")
     quality = write_table(fraud_score.ranking_quality(scores), folder, "quality")
-    log.info("Fraud model stored in %s: %s", folder, quality.first().asDict())
+    log.info("Ranking quality of the fraud model: %s", quality.first().asDict())
     return scores
 
 

@@ -8,7 +8,7 @@ from cardmart import scratch
 from cardmart.analytics import executive, kpis
 from cardmart.inputs import Inputs, feed_path
 from cardmart.operators import lenient
-from cardmart.plans.reports import feed_rows, write_executive_reports, write_kpi_tables
+from cardmart.plans.reports import feed_rows, validated_kpi_rows, write_executive_reports, write_kpi_tables
 from cardmart.queries.loads import warehouse_view
 from cardmart.sources.parquet import write_table
 
@@ -55,9 +55,7 @@ def kpi_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validated_kpi_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same KPI run on the accepted transactions, whose figures are the warehouse's."""
-    transactions = Inputs.from_folder(spark, data_dir).transactions(*kpis.LABELS)
-    rows = scratch.materialize(transactions.select(*kpis.LABELS, "fecha_transaccion", "monto_transaccion", "es_fraude"))
-    return write_kpi_tables(lenient.from_warehouse(rows), scratch.new_folder(spark, "kpis"))
+    return write_kpi_tables(validated_kpi_rows(Inputs.from_folder(spark, data_dir)), scratch.new_folder(spark, "kpis"))
 
 
 def kpi_fraud_cities(spark: SparkSession, data_dir: str) -> DataFrame:

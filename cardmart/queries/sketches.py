@@ -10,10 +10,14 @@ from cardmart.inputs import Inputs
 from cardmart.sources.parquet import write_table
 
 
-def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active and defrauded cards per city and quarter, and per city from the stored quarterly sketches."""
+def approx_active_cards(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
+    """Active and defrauded cards per city and quarter, and per city from the stored quarterly sketches.
+
+    The sketches are stored in the folder ``keep_in``, or else among the intermediate tables.
+    """
+    folder = keep_in or scratch.new_folder(spark, "sketches")
     quarterly = sketches.quarterly_card_sketches(Inputs.from_folder(spark, data_dir).transactions())
-    return sketches.active_cards(write_table(quarterly, scratch.new_folder(spark, "sketches"), "cards_by_quarter"))
+    return sketches.active_cards(write_table(quarterly, folder, "cards_by_quarter"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,17 @@ from pathlib import Path
 import pytest
 
 from cardmart.analytics import accounts
+from cardmart.analytics.kpis import KPI_TABLES
 from cardmart.cli import main
+from cardmart.inputs import Inputs
 from cardmart.operators.dimensions import stored_transactions
-from cardmart.operators.screening import INCOMPLETE, UNRESOLVED
+from cardmart.operators.screening import INCOMPLETE, MALFORMED, UNRESOLVED
+from cardmart.plans.reports import validated_kpi_rows, write_kpi_tables
 from cardmart.schema import CITIES, DIMENSIONS, FACT, FACT_YEAR, LOADS, MERCHANTS, QUARANTINE, WAREHOUSE_TABLES
 from cardmart.sources.csv import read_csv
 from cardmart.sources.warehouse import Warehouse
 from tests.feeds import GOLDEN, feed_csv, record, write_csv_catalogs, write_feed, write_folder
-from tests.support import assert_same_rows, executed_plan
+from tests.support import assert_same_rows, data_folder, executed_plan
 
 
 def run(command, *flags, **options):
@@ -154,3 +157,44 @@ def test_replayed_rejects_can_be_loaded_as_a_delivery(spark, tmp_path, warehouse
     still_rejected = warehouse.read(QUARANTINE).select("fila_origen", "motivo_rechazo", "registro.ciudad")
     unknown_city = f"{UNRESOLVED}id_ciudad"
     assert_same_rows(still_rejected, [(7, INCOMPLETE, "bogota"), (8, unknown_city, "Pasto"), (9, unknown_city, "Cali")])
+
+
+def test_csv_deliveries_get_their_own_day_and_ids_and_malformed_records_stay_out(spark, tmp_path, warehouse):
+    paths, where = paths_for(tmp_path, []), {"warehouse": warehouse.location}
+    text = feed_csv([record(), record(monto_transaccion="BARE", es_fraude="1")]).replace("BARE", "1,234.50")
+    paths["feed"].write_text(text, encoding="utf-8", newline="")
+    assert run("load-catalogs", "--create-schema", catalogs=paths["catalogs"], **where) == 0
+    for day in ("2026-02-01", "2026-02-02"):
+        assert run("load", feed=paths["feed"], load_id=day, delivered=day, **where) == 0
+    assert run("replay-rejects", output=paths["output"], **where) == 0
+    facts = warehouse.read(FACT).selectExpr("id_registro", "string(fecha_lote)", "monto_transaccion")
+    assert_same_rows(facts, [(1, "2026-02-01", 100000), (3, "2026-02-02", 100000)])
+    rejects = warehouse.read(QUARANTINE).selectExpr("id_registro", "fila_origen", "motivo_rechazo", "size(campos)")
+    assert_same_rows(rejects, [(2, 3, MALFORMED, 32), (4, 3, MALFORMED, 32)])
+    assert run("reports", "--only", "financial", feed=paths["feed"], output=paths["output"]) == 1
+
+
+def test_validated_kpis_are_the_warehouses_however_the_feed_spells_its_labels(spark, tmp_path):
+    spellings = [("Chía", "convenio", "Café Sol"), ("CHIA", "Convenio", "CAFE  SOL"), ("chia", "otra", "cafe sol")]
+    columns = ("ciudad", "categoria_tarjeta", "nombre_comercio")
+    records = [record(**dict(zip(columns, labels)), es_fraude=flag) for flag in "01" for labels in spellings]
+    data = write_folder(tmp_path / "data", records + GOLDEN, dim_categoria_tarjeta=[(5, "Convenio", None)])
+    where = {"warehouse": tmp_path / "warehouse", "output": tmp_path / "stored"}
+    assert run("build", feed=f"{data}/transacciones.parquet", catalogs=data, **where) == run("kpis", **where) == 0
+    write_kpi_tables(validated_kpi_rows(Inputs.from_folder(spark, data)), str(tmp_path / "direct"))
+    for name in ("kpi_headline", *KPI_TABLES):
+        assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{side}/{name}") for side in ("direct", "stored")))
+    assert spark.read.parquet(f"{tmp_path}/direct/kpi_merchants").where("rank = 1").first()[:3] == ("Café Sol", 1, 3)
+
+
+def test_a_stored_model_scores_a_later_delivery_and_sketches_outlive_their_command(spark, tmp_path):
+    data = data_folder("sf0.001")
+    assert run("query", "fraud_score_model", data=data, output=tmp_path) == 0
+    assert run("query", "approx_active_cards", data=data, output=tmp_path) == 0
+    inputs = {"feed": f"{data}/transacciones.parquet", "catalogs": data}
+    assert run("score", model=tmp_path / "fraud_score_model_stored", output=tmp_path, **inputs) == 0
+    first, again = (spark.read.parquet(f"{tmp_path}/fraud_{name}").collect() for name in ("score_model", "scores"))
+    assert first and set(first) < set(again)
+    assert not spark.read.parquet(f"{tmp_path}/approx_active_cards_stored/cards_by_quarter").isEmpty()
+    assert run("fit", model=tmp_path / "own", **inputs) == 0
+    assert run("score", model=tmp_path / "own", output=tmp_path, **inputs) == 0

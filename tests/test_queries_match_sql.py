@@ -7,18 +7,18 @@ import pytest
 from cardmart.operators import sequences
 from cardmart.queries import portable_sql
 from cardmart.queries.index import all_queries
-from tests.support import assert_same_rows, stated_result
+from tests.support import assert_same_rows, stated_result, stated_types
 
 NAMES = sorted(all_queries().keys() & portable_sql.statements().keys())
 
 
 @pytest.fixture(scope="module")
 def results(spark, hostile_folder, request):
-    """Each selected query's columns and rows from both engines. One query alone leaves most cores idle."""
+    """Each selected query's typed columns and rows from both engines. One query alone leaves most cores idle."""
 
     def run(name):
         result, stated = all_queries()[name](spark, hostile_folder), stated_result(hostile_folder, name)
-        return (result.columns, result.collect()), (stated.columns, stated.fetchall())
+        return (result.dtypes, result.collect()), (stated_types(stated), stated.fetchall())
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:

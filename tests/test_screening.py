@@ -54,15 +54,17 @@ def test_rules_can_be_overridden(inputs_of):
 
 def test_the_recovery_preview_lists_only_unread_dates(spark, tmp_path):
     records = [record(fecha_transaccion="May 8, 2024", fecha_emision="pronto", fecha_nacimiento="N/A")]
+    records.append(record(fecha_transaccion="May 8, 2024", monto_transaccion=None))
+    recovered = ("fecha_transaccion", "May 8, 2024", date(2024, 5, 8))
     assert_same_rows(
         recover_free_form_dates(spark, write_folder(tmp_path, records)),
-        [(1, "fecha_transaccion", "May 8, 2024", date(2024, 5, 8), True), (1, "fecha_emision", "pronto", None, False)],
+        [(1, *recovered, True), (1, "fecha_emision", "pronto", None, False), (2, *recovered, False)],
     )
 
 
-@pytest.mark.parametrize("constant_entries", [lookups.MAX_CONSTANT_ENTRIES, 3])
-def test_lookups_take_the_greatest_id_and_respect_the_province(spark, tmp_path, monkeypatch, constant_entries):
-    monkeypatch.setattr(lookups, "MAX_CONSTANT_ENTRIES", constant_entries)
+@pytest.mark.parametrize("constant_bytes", [lookups.MAX_CONSTANT_BYTES, 3])
+def test_lookups_take_the_greatest_id_and_respect_the_province(spark, tmp_path, monkeypatch, constant_bytes):
+    monkeypatch.setattr(lookups, "MAX_CONSTANT_BYTES", constant_bytes)
     places = [("san gil", "Norte"), ("SAN GIL", "sur"), ("Aislada", "Norte"), (None, "Norte"), ("n/a", "Norte")]
     folder = write_folder(
         tmp_path,
@@ -75,8 +77,17 @@ def test_lookups_take_the_greatest_id_and_respect_the_province(spark, tmp_path,
     assert resolved == [(10, 30), (4, 30), (None, 30), (None, 30), (None, 30)]
 
 
+@pytest.mark.parametrize(("length", "joins"), [(260, 0), (lookups.MAX_CONSTANT_BYTES, 1)])
+def test_a_long_label_costs_at_most_the_join_of_its_own_lookup(spark, tmp_path, length, joins):
+    label = "x" * length
+    folder = write_folder(tmp_path, [record(profesion=label)], dim_profesion=[(7, label, None)])
+    accepted = Inputs.from_folder(spark, folder).accepted()
+    assert executed_plan(accepted).count("LeftOuter") == joins
+    assert _column(accepted, "id_profesion") == [7]
+
+
 def test_catalogs_too_large_for_constants_are_joined_with_the_same_result(spark, hostile_folder, monkeypatch):
-    monkeypatch.setattr(lookups, "MAX_CONSTANT_ENTRIES", 50)
+    monkeypatch.setattr(lookups, "MAX_CONSTANT_BYTES", 50)
     accepted = Inputs.from_folder(spark, hostile_folder).accepted()
     assert "Join" in executed_plan(accepted)
     assert_same_rows(accepted, stated_result(hostile_folder, "accepted_transactions").fetchall())
