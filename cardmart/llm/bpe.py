@@ -33,7 +33,7 @@ from cardmart.errors import IntegrityError, LayoutError
 from cardmart.llm import blocks
 from cardmart.llm.arrays import offsets_of, places_by_value, ranges
 from cardmart.llm.corpus import texts_of
-from cardmart.llm.tasks import Columns, chunks, map_batches, map_texts, rows_of
+from cardmart.llm.tasks import Columns, map_batches, map_texts, rows_of
 
 # The split pattern of the public byte-level vocabularies of 50,000 tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,7 +47,8 @@ _WORD_END = b"\xff"
 _IDS_END = -1
 # The number of distinct words is estimated from those whose hash is a multiple of this.
 _PROBE_RATE = 256
-_TOKENS_AT_ONCE = 1 << 18
+# A row costs far more than a probe of the token table, so each row of the decoding joins holds so many tokens.
+_RUN_TOKENS = 8
 
 
 @dataclass(frozen=True)
@@ -182,27 +183,25 @@ def encode(
     return blocks.deliver(stored.drop("probes"), replies, assemble, "doc_id long, ids array<int>")
 
 
-def _whole_documents(tokens: pa.RecordBatch) -> Columns:
-    """One row per document, from all its tokens in order. A document without tokens has one null position."""
-    positions = tokens["position"].fill_null(0).to_numpy()
+def _whole_documents(runs: pa.RecordBatch) -> Columns:
+    """One row per document, from all its runs of tokens in order."""
+    positions = runs["position"].to_numpy()
     starts = np.flatnonzero(positions == 0)
-    if not np.array_equal(positions, ranges(np.zeros_like(starts), np.diff(starts, append=len(positions)))):
+    bounds = np.append(starts, len(positions))
+    if not np.array_equal(positions, ranges(np.zeros_like(starts), np.diff(bounds))):
         raise IntegrityError("The join with the token table did not keep the tokens in order.")
-    real = tokens["position"].is_valid()
-    offsets = offsets_of(np.add.reduceat(real.to_numpy(zero_copy_only=False), starts, dtype=np.int64))
-    ids, pieces = (pa.ListArray.from_arrays(offsets, tokens[name].filter(real)) for name in ("id", "piece"))
-    return tokens["doc_id"].take(starts), ids, pc.binary_join(pieces, b"")
+    ids = pa.ListArray.from_arrays(runs["run"].offsets.take(bounds), runs["run"].values)
+    return runs["doc_id"].take(starts), ids, pc.binary_join(pa.ListArray.from_arrays(bounds, runs["bytes"]), b"")
 
 
 def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     unfinished: list[pa.RecordBatch] = []
-    for chunk in chunks(batches, len, _TOKENS_AT_ONCE):
-        tokens = pa.concat_batches(chunk)
-        starts = np.flatnonzero(tokens["position"].fill_null(0).to_numpy() == 0)
-        if len(starts):
-            yield _whole_documents(pa.concat_batches([*unfinished, tokens.slice(0, starts[-1])]))
-            unfinished, tokens = [], tokens.slice(starts[-1])
-        unfinished.append(tokens)
+    for runs in batches:
+        starts = np.flatnonzero(runs["position"].to_numpy() == 0)
+        if len(starts) and (unfinished or starts[-1]):
+            yield _whole_documents(pa.concat_batches([*unfinished, runs.slice(0, starts[-1])]))
+            unfinished, runs = [], runs.slice(starts[-1])
+        unfinished.append(runs)
     if unfinished:
         yield _whole_documents(pa.concat_batches(unfinished))
 
@@ -215,7 +214,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     so the tokens of a document stay together and nothing is shuffled.
     """
     table = pa.table({"id": pa.array(vocabulary.ranks.values(), pa.int32()), "piece": list(vocabulary.ranks)})
-    pieces = F.broadcast(encoded.sparkSession.createDataFrame(table))
-    tokens = encoded.select("doc_id", F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id"))
-    joined = tokens.join(pieces, "id", "left").select(F.col("doc_id").cast("long"), "position", "id", "piece")
-    return map_batches(joined, _concatenate, "doc_id long, ids array<int>, decoded binary")
+    pieces = encoded.sparkSession.createDataFrame(table)
+    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "coalesce(CAST(ids AS array<int>), array()) AS ids")
+    cut = f"transform(sequence(1, size(ids) + 1, {_RUN_TOKENS}), start -> slice(ids, start, {_RUN_TOKENS}))"
+    runs = rows.selectExpr("doc_id", f"posexplode({cut}) AS (position, run)")
+    for at in range(_RUN_TOKENS):
+        runs = runs.join(F.broadcast(pieces.toDF(f"id{at}", f"piece{at}")), F.expr(f"get(run, {at}) = id{at}"), "left")
+    joined = ", ".join(f"if(size(run) > {at}, piece{at}, X'')" for at in range(_RUN_TOKENS))
+    runs = runs.selectExpr("doc_id", "position", "run", f"concat({joined}) AS bytes")
+    return map_batches(runs, _concatenate, "doc_id long, ids array<int>, decoded binary")
