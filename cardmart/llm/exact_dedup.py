@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.sql import named
-from cardmart.llm.corpus import texts_of
+from cardmart.llm.corpus import per_document, texts_of
 from cardmart.operators.summaries import join_summary
 from cardmart.scratch import materialize
 
@@ -75,8 +75,8 @@ def group_copies(
     heads = texts.select("doc_id", F.length("text").alias("n_chars"), F.substring(key, 1, width).alias("rest"))
     rounds = [_split_groups(materialize(heads).withColumn("keep_id", F.lit(0)), width)]
 
-    tails = rounds[0].where("undecided").join(texts, "doc_id").withColumn("rest", F.substr(key, F.lit(width + 1)))
-    members = materialize(tails.drop("text"))
+    undecided = texts.join(per_document(rounds[0].where("undecided")), "doc_id")
+    members = materialize(undecided.withColumn("rest", F.substr(key, F.lit(width + 1))).drop("text"))
     while not members.isEmpty():
         width = min(width * DIGIT_GROWTH, WIDEST_DIGIT)
         rounds.append(_split_groups(members, width))
