@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from cardmart.functions.sql import named
 from cardmart.operators.summaries import join_summary
-from cardmart.scratch import materialize
+from cardmart.scratch import materialize, result_of
 
 
 def _simple_graph(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -35,14 +35,7 @@ def _leaders(edges: DataFrame, pass_number: int) -> DataFrame:
     return materialize(offers.groupBy("node").agg(*named(leader=f"min_by(leader, {leader})")))
 
 
-def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component`` to the nodes: an id that two share exactly if a chain of edges joins them.
-
-    Args:
-        nodes: One row per node.
-        node: The ``bigint`` column that identifies a node.
-        edges: Undirected edges between the nodes ``a`` and ``b``. Repeats and loops are allowed.
-    """
+def _labelled(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     passes = []
     edges = _simple_graph(edges, "a", "b")
     while not edges.isEmpty():
@@ -57,7 +50,18 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
         followed = leaders.join(final.toDF("leader", "last"), "leader", "left")
         final = followed.selectExpr("node", "coalesce(last, leader)")
     labelled = nodes.join(final.toDF(node, "_leader"), node, "left")
-    return materialize(labelled.selectExpr(*nodes.columns, f"coalesce(_leader, {node}) AS component"))
+    return labelled.selectExpr(*nodes.columns, f"coalesce(_leader, {node}) AS component")
+
+
+def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add ``component`` to the nodes: an id that two share exactly if a chain of edges joins them.
+
+    Args:
+        nodes: One row per node.
+        node: The ``bigint`` column that identifies a node.
+        edges: Undirected edges between the nodes ``a`` and ``b``. Repeats and loops are allowed.
+    """
+    return result_of(nodes.sparkSession, lambda: _labelled(nodes, node, edges))
 
 
 def link_sharers(holdings: DataFrame, node: str, token: str) -> DataFrame:

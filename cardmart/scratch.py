@@ -10,7 +10,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -44,12 +44,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table of their own, and return that table."""
-    spark = rows.sparkSession
+    return _written(rows, new_folder(rows.sparkSession, "table"))
+
+
+def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``materialize`` for what some steps return. The tables that they needed on the way are removed."""
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scope(spark):
+        return _written(steps(), path)
 
 
 @contextmanager
