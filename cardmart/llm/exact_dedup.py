@@ -1,10 +1,10 @@
 """Exact duplicates by most-significant-digit radix partitioning.
 
-All documents start in one group. Each round splits every group by its members' next digit, a run of
+All documents start in one group. Each level splits every group by its members' next digit, a run of
 bytes. A group is finished when it has one member or its texts have ended; members of an ended group
-agreed on every byte, so no digest decides anything. Digits widen from round to round: the first is
+agreed on every byte, so no digest decides anything. Digits widen from level to level: the first is
 short, which settles most documents without moving their text, and a text of n bytes takes
-O(log n) rounds.
+O(log n) levels.
 """
 
 from __future__ import annotations
@@ -66,21 +66,21 @@ def group_copies(
 
     Args:
         normalise: Texts are equal if this makes them identical.
-        first_digit: The bytes that the first round splits by. It affects speed only.
+        first_digit: The bytes that the first level splits by. It affects speed only.
     """
     if first_digit < 1:
         raise ValueError("first_digit must be at least 1")
     texts, width = texts_of(docs), first_digit
     key = normalise(F.col("text")).cast("binary")
     heads = texts.select("doc_id", F.length("text").alias("n_chars"), F.substring(key, 1, width).alias("rest"))
-    rounds = [_split_groups(materialize(heads).withColumn("keep_id", F.lit(0)), width)]
+    levels = [_split_groups(materialize(heads).withColumn("keep_id", F.lit(0)), width)]
 
-    undecided = texts.join(per_document(rounds[0].where("undecided")), "doc_id")
+    undecided = texts.join(per_document(levels[0].where("undecided")), "doc_id")
     members = materialize(undecided.withColumn("rest", F.substr(key, F.lit(width + 1))).drop("text"))
     while not members.isEmpty():
         width = min(width * DIGIT_GROWTH, WIDEST_DIGIT)
-        rounds.append(_split_groups(members, width))
-        members = rounds[-1].where("undecided")
+        levels.append(_split_groups(members, width))
+        members = levels[-1].where("undecided")
 
-    finished = functools.reduce(DataFrame.unionByName, rounds).where("NOT undecided")
+    finished = functools.reduce(DataFrame.unionByName, levels).where("NOT undecided")
     return finished.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept")

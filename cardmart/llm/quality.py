@@ -27,7 +27,7 @@ from cardmart.scratch import materialize
 # Before seeing any votes, a labeller is believed to be this accurate, with the weight of so many votes.
 _ASSUMED_ACCURACY = 0.8
 _ASSUMED_VOTES = 5
-_MAX_EM_ROUNDS = 500
+_MAX_EM_STEPS = 500
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class LabelModel:
         """Expectation-maximisation on distinct rows of votes, given the number of documents with each."""
         model = cls(0.5, dict.fromkeys(labellers, _ASSUMED_ACCURACY))
         good = model.posterior(votes)
-        for _ in range(_MAX_EM_ROUNDS):
+        for _ in range(_MAX_EM_STEPS):
             right = (counts * good) @ (votes > 0) + (counts * (1 - good)) @ (votes < 0)
             accuracies = (right + _ASSUMED_ACCURACY * _ASSUMED_VOTES) / (counts @ (votes != 0) + _ASSUMED_VOTES)
             model = cls(float((counts @ good + 1) / (counts.sum() + 2)), dict(zip(labellers, accuracies.tolist())))
