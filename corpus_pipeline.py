@@ -2,20 +2,27 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the
 tables ``documents`` and ``benchmark``. All but the last return the columns that they were given.
+Missing and repeated ids, null texts and empty tables are treated as ``cardmart.llm.corpus`` says;
+only the quality filter judges each row alone, whatever its id.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmart import scratch
 from cardmart.llm import bpe
 from cardmart.llm.decontamination import drop_contaminated
 from cardmart.llm.line_dedup import remove_repeated_lines
 from cardmart.llm.near_dedup import drop_near_duplicates
 from cardmart.llm.quality import drop_low_quality
 from cardmart.llm.queries import read_table
-from cardmart.scratch import materialize
+from cardmart.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +69,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = scratch.result_of(spark, partial(stage, spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a data folder and write the token ids to a new Parquet table."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where the table goes")
+    args, spark = parser.parse_args(argv), get_session("corpus-pipeline")
+    with scratch.scope(spark):
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -44,7 +44,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     docs.selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, [(1, item)], "item_id").write.parquet(str(tmp_path / "benchmark.parquet"))
 
-    rows = by_id(corpus_pipeline.run(spark, str(tmp_path)))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")])
+    rows = by_id(spark.read.parquet(str(tmp_path / "tokens")))
     expected = {doc: hashlib.sha256(text.encode()).hexdigest() for doc, text in enumerate([planted[0], *clean[1:]])}
     assert {doc: row.decoded_sha256 for doc, row in rows.items()} == expected
     assert all(row.n_tokens == len(row.ids) > 0 for row in rows.values())
