@@ -1,12 +1,13 @@
 """The executive reports on fraud, customers, territory and money.
 
 All take report rows from ``operators.lenient``, so they run on the raw feed and on the warehouse
-alike. Each breakdown reads only the one or two columns that it needs. Counts are of transactions,
-not of customers, and every status counts.
+alike. Each report sums the few columns that it needs in one scan, and makes its sections from those
+sums. Counts are of transactions, not of customers, and every status counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from cardmart.functions.aggregates import IS_FRAUD, fraud_amount, percent, ratio
 from cardmart.functions.sql import derive, named
 from cardmart.operators.numbering import number_rows
 from cardmart.operators.summaries import top, with_grand_total
+from cardmart.scratch import materialize
 
 BREAKDOWN_COLUMNS = (
     "canal_transaccion",
@@ -27,13 +29,19 @@ BREAKDOWN_COLUMNS = (
     "nombre_comercio",
 )
 
-_MEAN_INCOME = ratio(total("ingresos_mensuales", 6), "count(ingresos_mensuales)")
+_MEAN_INCOME = ratio(total("ingresos_mensuales", 6), records("ingresos_mensuales IS NOT NULL"))
 
 
 def _by(rows: DataFrame, column: str, **measures: str) -> DataFrame:
     return rows.groupBy(*named(label=column)).agg(*named(**measures))
 
 
+def _summed(rows: DataFrame, labels: Mapping[str, str], *amounts: str) -> DataFrame:
+    """A small stored table of report rows, one for each combination of the labels."""
+    sums = {amount: f"sum(cast({amount} AS decimal(38,8)))" for amount in amounts}
+    return materialize(rows.groupBy(*named(**labels)).agg(*named(records=records(), **sums)))
+
+
 def _report(**sections: DataFrame) -> DataFrame:
     tagged = (rows.selectExpr(f"'{name}' AS section", "*") for name, rows in sections.items())
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tagged)
@@ -97,11 +105,11 @@ def amount_by_card_tier(rows: DataFrame) -> DataFrame:
 
 def fraud_report(rows: DataFrame) -> DataFrame:
     """The overall fraud rate, and frauds by channel and by merchant category."""
-    summary = fraud_summary(rows).selectExpr(
-        "'Total' AS label", "fraud_count", "tx_count AS base_count", "fraud_rate_pct AS pct"
-    )
+    of_frauds = {column: f"if({IS_FRAUD}, {column}, NULL)" for column in ("canal_transaccion", "categoria_comercio")}
+    rows = _summed(rows, {"es_fraude": "es_fraude", **of_frauds})
+    summary = rows.select(*named(label="'Total'", fraud_count=records(IS_FRAUD), base_count=records()))
     return _report(
-        summary=summary,
+        summary=derive(summary, pct=percent("fraud_count", "base_count")),
         channel=fraud_shares(rows, "canal_transaccion"),
         category=fraud_shares(rows, "categoria_comercio"),
     )
@@ -109,16 +117,20 @@ def fraud_report(rows: DataFrame) -> DataFrame:
 
 def demographic_report(rows: DataFrame) -> DataFrame:
     """Activity by profession and mean income by gender."""
+    labels = {"profesion": "profesion", "genero": "genero", "has_income": "ingresos_mensuales IS NOT NULL"}
+    rows = _summed(rows, labels, "ingresos_mensuales")
     return _report(profession=activity_by_profession(rows), gender=income_by_gender(rows))
 
 
 def territorial_report(rows: DataFrame) -> DataFrame:
     """The activity of every province and the five busiest cities."""
+    rows = _summed(rows, {"departamento": "departamento", "ciudad": "ciudad"})
     return _report(department=activity_by_department(rows), city=top_cities_by_volume(rows))
 
 
 def financial_report(rows: DataFrame) -> DataFrame:
     """Total volume, commission and tax, and volume by card tier."""
+    rows = _summed(rows, {"categoria_tarjeta": "categoria_tarjeta"}, "monto_total", "comision", "impuesto")
     return _report(summary=financial_totals(rows).selectExpr("'Total' AS label", "*"), tier=amount_by_card_tier(rows))
 
 

@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from cardmart.analytics import executive
 from cardmart.functions.sql import named
 from cardmart.inputs import Inputs
 from cardmart.operators import dimensions
 from cardmart.operators.dimensions import attach_surrogate_key, find_members
 from cardmart.operators.summaries import join_summary
 from cardmart.plans.modelling import model_feed
+from cardmart.plans.reports import feed_rows
 from cardmart.queries import cleaning, portfolio, reports, streams
 from cardmart.schema import MERCHANTS
 from cardmart.scratch import materialize
@@ -56,6 +58,14 @@ def test_queries_read_only_the_columns_they_need(spark):
     assert len(_columns_read(executed_plan(portfolio.warehouse_top_fraud_cities(spark, folder)))) == 9
 
 
+@pytest.mark.parametrize("name", executive.REPORTS)
+def test_a_report_scans_the_feed_once(spark, monkeypatch, name):
+    monkeypatch.setattr(executive, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    plans, rows = [], feed_rows(spark, f"{data_folder('sf0.001')}/transacciones.parquet")
+    assert not set(executive.REPORTS[name](rows).inputFiles()) & set(rows.inputFiles())
+    assert [plan.count("FileScan") for plan in plans] == [1]
+
+
 def test_a_choice_of_deliveries_reaches_the_scan_from_before_and_after_cleaning(spark):
     inputs, late = Inputs.from_folder(spark, data_folder("sf0.001")), "fecha_lote >= DATE '2025-07-01'"
     for rows in (inputs.where(late).transactions(), inputs.transactions().where(late), inputs.accepted().where(late)):
