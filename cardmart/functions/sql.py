@@ -62,8 +62,8 @@ def computed_once(rows: DataFrame, passed: Sequence[str], computed: Sequence[str
     Spark would push any filter below a projection by copying the expressions that it reads, however
     costly. It does not push one below the generator whose output it reads.
     """
-    names = ", ".join(computed)
-    return rows.selectExpr(*passed, f"inline(array(struct({names}))) AS ({names})")
+    packed = rows.selectExpr(*passed, f"struct({', '.join(computed)}) AS _packed")
+    return packed.selectExpr(*passed, "explode(array(_packed)) AS _computed").selectExpr(*passed, "_computed.*")
 
 
 def constant_table(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:

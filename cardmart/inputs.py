@@ -89,9 +89,9 @@ class Inputs:
         return rows
 
     def _accepted(self, columns: Sequence[str]) -> DataFrame:
-        screened = self.screened(*columns)
-        cleaned = [column for column in columns if column not in POSITION_COLUMNS]
-        return screening.accepted(computed_once(screened, POSITION_COLUMNS, [*cleaned, "motivo_rechazo"]), columns)
+        typed = screening.in_stored_types(self.screened(*columns), [*columns, "motivo_rechazo"])
+        cleaned = [column for column in typed.columns if column not in POSITION_COLUMNS]
+        return computed_once(typed, POSITION_COLUMNS, cleaned).where(screening.IS_ACCEPTED).selectExpr(*columns)
 
     def accepted(self) -> DataFrame:
         """The accepted transactions with all their columns."""

@@ -8,13 +8,13 @@ instead, and Spark broadcasts or shuffles it as its size calls for.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cardmart.functions.sql import derive, literals, look_up, named, project
+from cardmart.functions.sql import computed_once, derive, literals, look_up, named, project
 from cardmart.functions.text import match_key, tidy
 from cardmart.operators.summaries import join_summary
 from cardmart.schema import CITIES, LABEL_CATALOGS, LABEL_COLUMNS, PROVINCES, QUARTERS, Catalog
@@ -49,14 +49,16 @@ def _listed_labels(catalogs: Catalogs, catalog: Catalog) -> DataFrame:
     )
 
 
-def _entries(catalogs: Catalogs, columns: Iterable[str], listed: Iterable[Catalog]) -> DataFrame:
+def _entries(catalogs: Catalogs, columns: Iterable[str], listed: Sequence[Catalog]) -> DataFrame:
     """Every lookup as rows of (columna, kind, key, text, id)."""
     synonyms = catalogs.synonyms.where(f"columna IN ({literals(columns)})").selectExpr(
         "columna", "variante", "etiqueta AS label", "bigint(NULL) AS id", "string(NULL) AS province"
     )
+    catalogs.open_together(synonyms.sparkSession, listed)
     labels = reduce(DataFrame.union, (_listed_labels(catalogs, catalog) for catalog in listed), synonyms)
+    # Spark would otherwise copy the keys' long expressions into every branch of the union.
     keyed = derive(
-        labels,
+        computed_once(labels, (), labels.columns),
         label_key=match_key("label"),
         upper_key=match_key("upper(label)"),
         lower_key=match_key("lower(label)"),

@@ -14,6 +14,7 @@ from cardmart.functions.sql import constant_table
 from cardmart.functions.text import catalog_text
 from cardmart.rules import DEFAULT_SYNONYMS
 from cardmart.schema import SYNONYMS, Catalog, Table, ddl
+from cardmart.session import side_by_side
 from cardmart.sources.csv import read_csv
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,10 @@ class Catalogs:
     def __getitem__(self, catalog: Catalog) -> DataFrame:
         return self._open_catalog(catalog)
 
+    def open_together(self, spark: SparkSession, catalogs: Iterable[Catalog]) -> None:
+        """Open several catalogs side by side. Each takes a small job, which reads and checks its columns."""
+        side_by_side(spark, (partial(self._open_catalog, catalog) for catalog in catalogs))
+
     @cached_property
     def synonyms(self) -> DataFrame:
         """Rows of (columna, variante, etiqueta): a feed column, a match key and its label."""
@@ -48,12 +53,11 @@ class Catalogs:
 def _read_named(spark: SparkSession, path: str, table: Table, required: Iterable[str]) -> DataFrame:
     """A table's columns as text, found by their trimmed names; those that are not required may be absent."""
     rows = read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
-    cells = {name.strip(): f"cell_{position}" for position, name in enumerate(rows.columns)}
+    cells = {name.strip(): f"`{name.replace('`', '``')}`" for name in rows.columns}
     missing = [column for column in required if column not in cells]
     if missing:
         raise LayoutError(f"The header of {path} lacks: {', '.join(missing)}")
-    numbered = rows.toDF(*(f"cell_{position}" for position in range(len(rows.columns))))
-    return numbered.selectExpr(*(f"string({cells.get(column, 'NULL')}) AS {column}" for column in table.columns))
+    return rows.selectExpr(*(f"string({cells.get(column, 'NULL')}) AS {column}" for column in table.columns))
 
 
 def read_catalog(spark: SparkSession, folder: str, catalog: Catalog) -> DataFrame:
