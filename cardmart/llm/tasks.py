@@ -64,9 +64,13 @@ def map_batches(
     """``mapInArrow`` for a function that yields plain columns."""
     share_package(rows.sparkSession)
     layout = arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (pa.record_batch(list(columns), schema=layout) for columns in function(batches)), schema
-    )
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch(list(columns), schema=layout) for columns in function(batches))
+        # Spark keeps the process for later tasks, and Arrow would keep this one's peak of memory with it.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_texts(

@@ -24,7 +24,7 @@ def test_words_merge_as_in_the_library(vocabulary, library, word):
     assert vocabulary.encode_word(word.encode()) == library.encode_ordinary(word)
 
 
-@pytest.mark.parametrize("block_characters", [2_000, 12 << 20])
+@pytest.mark.parametrize("block_characters", [2_000, 8 << 20])
 def test_texts_encode_as_in_the_library_and_decode_to_themselves(spark, vocabulary, library, block_characters):
     rng = random.Random(3)
     scrambled = ["".join(rng.choices("a s't've 1\n\t!é\xa0\x1c\u3000日🎉", k=60)) for _ in range(40)]
