@@ -1,11 +1,12 @@
 """Removal of every repeated byte string, by a distributed sort of suffixes.
 
 1. The texts are stored in blocks, and each block finds its anchored suffixes (see ``suffixes``).
-2. A suffix whose anchor occurs once in the corpus cannot repeat. A shuffle of 8 bytes per anchor
-   finds these, and they are left out. Hashes only ever spare work: every match is made on bytes.
-3. A sample of the other suffixes gives splitters, which range-partition them by their leading
-   bytes. An anchor that would fill a bucket alone is spread over several: each of its windows then
-   travels by itself, ordered by all its bytes and its place.
+2. A shuffle of 8 bytes per anchor counts the anchors. A suffix whose anchor occurs once cannot repeat
+   and is left out; hashes only ever spare work, and every match is made on bytes. A hot anchor
+   would overfill a bucket, so each of its windows becomes a suffix of its own.
+3. A sample of the suffixes gives splitters, which range-partition them by their leading bytes, and
+   the hot ones by all their bytes and their place. Where a bounded number of splitters leaves the
+   ranges too large, each is divided further by hash.
 4. Each bucket is sorted by multikey quicksort, and equal neighbours are repeats. A splitter is the
    last suffix of its bucket and is copied into the next, which compares across the boundary.
 5. The covered spans go back to their blocks, which merge them and cut them out.
@@ -13,9 +14,9 @@
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,15 +28,18 @@ from pyspark.sql import functions as F
 from cardmart.llm import blocks
 from cardmart.llm.arrays import mix, offsets_of, places_by_value, run_starts
 from cardmart.llm.corpus import texts_of
-from cardmart.llm.suffixes import SPAN, Suffixes, merge_spans, window_counts
+from cardmart.llm.suffixes import SPAN, Suffixes, merge_spans
 from cardmart.llm.tasks import Columns, chunks, map_batches, map_texts, rows_of
 
-SAMPLES_PER_BUCKET = 32
-# The splitters are chosen in one process, from about this many suffixes at most.
-MAX_SAMPLES = 1_000_000
+# The splitters are chosen in one process and sent to every task, so their number is bounded.
+MAX_RANGES = 8192
+SAMPLES_PER_RANGE = 32
 # A task holds so many fingerprints for each suffix that it could hold.
 _FINGERPRINTS_PER_SUFFIX = 16
 _SUFFIXES_AT_ONCE = 1 << 16
+# A fingerprint travels with its low bits replaced: by its count on the way out, and by "hot" on the way back.
+_TAG_BITS = 16
+_TAG = np.uint64((1 << _TAG_BITS) - 1)
 
 _REPLIES = "block long, sender int, parcel binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -46,127 +50,129 @@ def _pack_block(doc_ids: list[int], texts: list[str]) -> Columns:
     return [doc_ids[0]], [doc_ids], [list(map(len, encoded))], [b"".join(encoded)]
 
 
-def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Which values are in a sorted array."""
-    return np.searchsorted(ordered, values) < np.searchsorted(ordered, values, "right")
-
-
 @dataclass(frozen=True)
 class _Screen:
-    """The exchange that tells each block which of its anchors occur more than once in the corpus."""
+    """The exchange that tells each block which of its anchors repeat in the corpus, and which are hot."""
 
     suffixes: Suffixes
     shards: int
+    hot_count: int
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each block's fingerprints by shard. Two of a kind say all there is to say, so no more are sent."""
+        """Each block's distinct fingerprints with their counts, by shard."""
         for block, sizes, data in rows_of(batches):
             parts = self.suffixes.anchors(np.frombuffer(data, np.uint8), offsets_of(sizes))
-            prints = np.sort(np.concatenate([np.empty(0, np.uint64), *(part.fingerprint for part in parts)]))
-            third_or_later = np.zeros(len(prints), bool)
-            third_or_later[2:] = prints[2:] == prints[:-2]
-            prints = prints[~third_or_later]
+            found = np.concatenate([np.empty(0, np.uint64), *(part.fingerprint for part in parts)])
+            prints, counts = np.unique(found & ~_TAG, return_counts=True)
+            tagged = prints | np.minimum(counts.astype(np.uint64), _TAG)
             dealt = dict(places_by_value(mix(prints) % np.uint64(self.shards)))
-            yield list(dealt), [block] * len(dealt), [prints[places].tobytes() for places in dealt.values()]
+            yield list(dealt), [block] * len(dealt), [tagged[places].tobytes() for places in dealt.values()]
 
-    @staticmethod
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """To each block, those of its fingerprints that the shard received more than once."""
+    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """To each block, those of its fingerprints that occur more than once in all."""
         batches = list(batches)
-        prints = np.sort(np.frombuffer(b"".join(parcel for _, _, parcel in rows_of(batches)), np.uint64))
-        repeated = prints[1:][prints[1:] == prints[:-1]]
+        tagged = np.sort(np.frombuffer(b"".join(parcel for _, _, parcel in rows_of(batches)), np.uint64))
+        starts = run_starts(tagged & ~_TAG)
+        prints, totals = tagged[starts] & ~_TAG, np.add.reduceat(tagged & _TAG, starts)
+
+        def reply(parcel: bytes) -> bytes:
+            asked = np.frombuffer(parcel, np.uint64) & ~_TAG
+            counts = totals[np.searchsorted(prints, asked)]
+            return (asked | (counts > self.hot_count))[counts > 1].tobytes()
+
         for batch in batches:
-            asked = (np.frombuffer(parcel, np.uint64) for parcel in batch["parcel"].to_pylist())
-            yield batch["block"], batch["shard"], [own[_among(own, repeated)].tobytes() for own in asked]
+            yield batch["block"], batch["shard"], list(map(reply, batch["parcel"].to_pylist()))
 
-    def candidates(self, block: dict, replies: list[bytes]) -> Columns:
-        """One row for a block: its suffixes with a repeated anchor, less copies, and the spans of those copies."""
-        repeated = np.sort(np.frombuffer(b"".join(replies), np.uint64))
+    def _repeating(self, block: dict, replies: list[bytes]) -> Iterator[np.ndarray]:
+        tagged = np.sort(np.frombuffer(b"".join(replies), np.uint64))
         data, offsets = np.frombuffer(block["data"], np.uint8), offsets_of(block["sizes"])
         surroundings, doc_ids = self.suffixes.surroundings(data), np.array(block["doc_ids"], np.int64)
+        for anchors in self.suffixes.anchors(data, offsets) if len(tagged) else ():
+            prints = anchors.fingerprint & ~_TAG
+            tags = tagged.take(np.searchsorted(tagged, prints), mode="clip") ^ prints
+            anchors = anchors.where(tags <= 1)
+            owners = doc_ids[np.searchsorted(offsets, anchors.place, "right") - 1]
+            records = self.suffixes.records(anchors, surroundings, owners, block["block"])
+            records["hot"] = tags[tags <= 1]
+            yield records
+
+    def _with_hot_ones_split(self, records: np.ndarray) -> Iterator[np.ndarray]:
+        yield records[~records["hot"]]
+        hot, step = records[records["hot"]], _SUFFIXES_AT_ONCE // self.suffixes.window
+        for start in range(0, len(hot), step):
+            yield self.suffixes.single_windows(hot[start : start + step])
 
-        def records() -> Iterator[np.ndarray]:
-            for anchors in self.suffixes.anchors(data, offsets):
-                anchors = anchors.where(_among(anchors.fingerprint, repeated))
-                owners = doc_ids[np.searchsorted(offsets, anchors.place, "right") - 1]
-                yield self.suffixes.records(anchors, surroundings, owners, block["block"])
-
+    def candidates(self, block: dict, replies: list[bytes]) -> Columns:
+        """One row for a block: its suffixes with a repeated anchor, less copies, and the spans of those copies."""
         count, parcels, covered = 0, [], [np.empty(0, SPAN)]
-        for chunk in chunks(records(), len, _SUFFIXES_AT_ONCE):
+        for chunk in chunks(self._repeating(block, replies), len, _SUFFIXES_AT_ONCE):
             distinct, copies = self.suffixes.drop_copies(np.concatenate(chunk, dtype=self.suffixes.dtype))
-            count += len(distinct)
-            parcels.append(blocks.pack(distinct))
             covered.append(merge_spans(copies))
+            for parts in chunks(self._with_hot_ones_split(distinct), len, _SUFFIXES_AT_ONCE):
+                count += sum(map(len, parts))
+                parcels.append(blocks.pack(b"".join(part.tobytes() for part in parts)))
         return [block["block"]], [count], [parcels], [blocks.pack(np.concatenate(covered))]
 
 
 @dataclass(frozen=True)
-class Ranges:
-    """The buckets of the sort. Bucket ``i`` holds the keys above splitter ``i - 1``, up to splitter ``i``."""
+class _Buckets:
+    """The buckets of the sort. Range ``i`` has the keys up to splitter ``i``, and falls into ``ways`` buckets."""
 
     suffixes: Suffixes
-    hot_anchors: np.ndarray
+    capacity: int
     splitters: np.ndarray
+    ways: int
 
     @classmethod
-    def from_sample(cls, suffixes: Suffixes, sample: np.ndarray, buckets: int, capacity: float) -> Ranges:
-        """So many buckets of about equal size, or more if they would exceed ``capacity`` records of the sample."""
-        leading = suffixes.leading_bytes(sample)
-        anchors, counts = np.unique(leading, return_counts=True)
-        hot_anchors = anchors[counts > max(2 * len(sample) / buckets, SAMPLES_PER_BUCKET)]
-
-        # A hot record is represented by one of its windows, with the weight of them all.
-        hot = _among(leading, hot_anchors)
-        weights = np.where(hot, window_counts(sample), 1)
-        shifts = sample["least_shift"] + np.random.default_rng(0).integers(weights)
-        keys = np.where(hot, suffixes.full_keys(suffixes.window_at(sample, shifts)), leading)
-        order = np.argsort(keys)
-        bucket_of = np.cumsum(weights[order]) // max(min(weights.sum() / buckets, capacity), 1)
-        return cls(suffixes, hot_anchors, np.unique(keys[order][run_starts(bucket_of)[1:]]))
-
-    def _dealt(self, records: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The records to send, in parts, with the bucket of each."""
-        leading = self.suffixes.leading_bytes(records)
-        hot = _among(leading, self.hot_anchors)
-        yield records[~hot], np.searchsorted(self.splitters, leading[~hot])
-        crowded, step = records[hot], max(1, _SUFFIXES_AT_ONCE // self.suffixes.anchor_bytes)
-        for start in range(0, len(crowded), step):
-            singles = self.suffixes.single_windows(crowded[start : start + step])
-            keys = self.suffixes.full_keys(singles)
-            own, following = np.searchsorted(self.splitters, keys), np.searchsorted(self.splitters, keys, "right")
-            yield singles, own
-            yield singles[following > own], following[following > own]
+    def choose(cls, candidates: DataFrame, suffixes: Suffixes, capacity: int) -> _Buckets:
+        """About equal buckets, for a shuffle partition each or of ``capacity`` suffixes, whichever is less."""
+        count = candidates.agg(F.sum("count")).first()[0] or 1
+        buckets = max(blocks.shuffle_partitions(candidates.sparkSession), math.ceil(count / capacity))
+        ways = math.ceil(buckets / MAX_RANGES)
+        rate = min(SAMPLES_PER_RANGE * buckets / ways / count, 1)
+
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for (parcel,) in rows_of(batches):
+                records = blocks.unpack_all([parcel], suffixes.dtype)
+                drawn = np.random.default_rng(zlib.crc32(parcel)).random(len(records)) < rate
+                yield (suffixes.sort_keys(records[drawn]).tolist(),)
+
+        sample = map_batches(candidates.select(F.explode("parcels")), draw, "key binary").toArrow()["key"].sort()
+        ranks = np.unique(np.linspace(0, len(sample), math.ceil(buckets / ways), endpoint=False, dtype=np.int64))[1:]
+        return cls(suffixes, capacity, np.unique(np.array(sample.take(ranks).to_pylist(), np.bytes_)), ways)
+
+    @property
+    def count(self) -> int:
+        """The number of buckets."""
+        return (len(self.splitters) + 1) * self.ways
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Parcels of suffixes for the buckets. A window that is a splitter goes to both its sides."""
+        """Parcels of suffixes for the buckets. A hot suffix that is a splitter goes to both its sides."""
         for (parcel,) in rows_of(batches):
-            for records, buckets in self._dealt(blocks.unpack_all([parcel], self.suffixes.dtype)):
-                dealt = dict(places_by_value(buckets))
-                yield list(dealt), [blocks.pack(records[places]) for places in dealt.values()]
+            records = blocks.unpack_all([parcel], self.suffixes.dtype)
+            keys, hot = self.suffixes.sort_keys(records), np.flatnonzero(records["hot"])
+            own = np.searchsorted(self.splitters, keys)
+            splitters = hot[np.searchsorted(self.splitters, keys[hot], "right") > own[hot]]
+            buckets = own * self.ways + (self.suffixes.lots(records) % np.uint64(self.ways)).astype(np.int64)
+            sent = np.append(np.arange(len(records)), splitters)
+            dealt = dict(places_by_value(np.append(buckets, buckets[splitters] + self.ways)))
+            yield list(dealt), [blocks.pack(records[sent[places]]) for places in dealt.values()]
 
     def sort(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """The repeated spans of one bucket, addressed to their blocks."""
-        records = blocks.unpack_all([parcel for _, parcel in rows_of(batches)], self.suffixes.dtype)
-        spans = self.suffixes.repeated_spans(records)
-        dealt = dict(places_by_value(spans["block"]))
-        yield list(dealt), [0] * len(dealt), [blocks.pack(spans[places]) for places in dealt.values()]
-
-
-def _draw(suffixes: Suffixes, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for (parcel,) in rows_of(batches):
-        records = blocks.unpack_all([parcel], suffixes.dtype)
-        lots = mix(mix(records["doc"].astype(np.uint64)) + records["place"]) / 2.0**64
-        yield ([blocks.pack(records[lots < rate])],)
+        """The repeated spans of one bucket, addressed to their blocks. A flood of copies is dropped as it arrives."""
+        held = np.empty(0, self.suffixes.dtype)
+        arriving = (blocks.unpack(parcel) for _, parcel in rows_of(batches))
+        for chunk in chunks(arriving, len, 2 * self.capacity * held.itemsize):
+            held, copies = self.suffixes.drop_copies(held)
+            yield _addressed(copies)
+            held = np.frombuffer(b"".join([held.tobytes(), *chunk]), held.dtype)
+            chunk.clear()
+        yield _addressed(self.suffixes.repeated_spans(held))
 
 
-def _choose_ranges(candidates: DataFrame, suffixes: Suffixes, bucket_suffixes: int) -> Ranges:
-    count = candidates.agg(F.sum("count")).first()[0] or 1
-    buckets = max(blocks.shuffle_partitions(candidates.sparkSession), math.ceil(count / bucket_suffixes))
-    rate = min(buckets * SAMPLES_PER_BUCKET, MAX_SAMPLES, count) / count
-    draw = functools.partial(_draw, suffixes, rate)
-    drawn = map_batches(candidates.select(F.explode("parcels")), draw, "parcel binary").toArrow()["parcel"]
-    sample = blocks.unpack_all(drawn.to_pylist(), suffixes.dtype)
-    return Ranges.from_sample(suffixes, sample, buckets, bucket_suffixes * rate)
+def _addressed(spans: np.ndarray) -> Columns:
+    dealt = dict(places_by_value(spans["block"]))
+    return list(dealt), [0] * len(dealt), [blocks.pack(spans[places]) for places in dealt.values()]
 
 
 def _cut_block(block: dict, replies: list[bytes]) -> Columns:
@@ -207,15 +213,16 @@ def remove_repeated_strings(
 
     total_bytes = stored.select(F.explode("sizes").alias("size")).agg(F.sum("size")).first()[0] or 0
     expected_anchors = 2 * total_bytes / (suffixes.max_shift + 2)
-    needed = math.ceil(expected_anchors / (bucket_suffixes * _FINGERPRINTS_PER_SUFFIX))
-    screen = _Screen(suffixes, max(blocks.shuffle_partitions(docs.sparkSession), needed))
+    partitions = blocks.shuffle_partitions(docs.sparkSession)
+    shards = max(partitions, math.ceil(expected_anchors / (bucket_suffixes * _FINGERPRINTS_PER_SUFFIX)))
+    screen = _Screen(suffixes, shards, hot_count=math.ceil(min(bucket_suffixes, expected_anchors / partitions) / 2))
     prints = map_batches(stored.select("block", "sizes", "data"), screen.send, "shard int, block long, parcel binary")
     repeated = map_batches(prints.repartitionById(screen.shards, "shard"), screen.answer, _REPLIES)
     schema = "block long, count long, parcels array<binary>, copies binary"
     candidates = blocks.store(blocks.deliver(stored, repeated.where("length(parcel) > 0"), screen.candidates, schema))
 
-    ranges = _choose_ranges(candidates, suffixes, bucket_suffixes)
-    dealt = map_batches(candidates.select(F.explode("parcels")), ranges.send, "bucket int, parcel binary")
-    spans = map_batches(dealt.repartitionById(len(ranges.splitters) + 1, "bucket"), ranges.sort, _REPLIES)
+    buckets = _Buckets.choose(candidates, suffixes, bucket_suffixes)
+    dealt = map_batches(candidates.select(F.explode("parcels")), buckets.send, "bucket int, parcel binary")
+    spans = map_batches(dealt.repartitionById(buckets.count, "bucket"), buckets.sort, _REPLIES)
     local_spans = candidates.selectExpr("block", "0 AS sender", "copies AS parcel")
     return blocks.deliver(stored, spans.unionByName(local_spans), _cut_block, _RESULT)

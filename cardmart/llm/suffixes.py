@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cardmart.llm.arrays import gram_hashes, ranges, run_starts, sliding_minima
+from cardmart.llm.arrays import gram_hashes, mix, odd_constants, ranges, run_starts, sliding_minima
 from cardmart.llm.multikey import digits_of, multikey_quicksort
 
 # Bytes ``start`` to ``end`` of a block.
@@ -65,10 +65,11 @@ class Suffixes:
         """A record: text around the anchor, zero outside its windows; their shifts; and where it stands.
 
         Numbers are big-endian and ``doc`` is the id with its sign bit flipped, so that equal
-        records sort by their place in the corpus when compared as bytes.
+        records sort by their place in the corpus when compared as bytes. ``hot`` marks an anchor
+        with too many occurrences for one task.
         """
         content = [("text", "u1", (self.max_shift + self.window,)), ("least_shift", ">u2"), ("most_shift", ">u2")]
-        return np.dtype([*content, ("doc", ">u8"), ("place", ">u4"), ("block", "<i8")])
+        return np.dtype([*content, ("doc", ">u8"), ("place", ">u4"), ("block", "<i8"), ("hot", "?")])
 
     def anchors(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[Anchors]:
         """The anchors of all windows that lie within one document, a bounded number at a time."""
@@ -89,7 +90,7 @@ class Suffixes:
 
     def records(self, anchors: Anchors, surroundings: np.ndarray, doc_ids: np.ndarray, block: int) -> np.ndarray:
         """The records of some anchors, given the document of each."""
-        records = np.empty(len(anchors.place), self.dtype)
+        records = np.zeros(len(anchors.place), self.dtype)
         records["text"], records["place"], records["block"] = surroundings[anchors.place], anchors.place, block
         records["least_shift"], records["most_shift"] = anchors.place - anchors.last, anchors.place - anchors.first
         records["doc"] = doc_ids.view(np.uint64) ^ np.uint64(1 << 63)
@@ -101,25 +102,26 @@ class Suffixes:
         records["text"] *= (from_anchor >= -most) & (from_anchor < self.window - least)
         return records
 
-    def window_at(self, records: np.ndarray, shifts: np.ndarray) -> np.ndarray:
-        """For each record, one that stands for only its window of the given shift."""
-        singles = records.copy()
-        singles["least_shift"] = singles["most_shift"] = shifts
-        return self._trimmed(singles)
-
     def single_windows(self, records: np.ndarray) -> np.ndarray:
         """A record of its own for every window of the given records."""
-        counts = window_counts(records)
-        return self.window_at(np.repeat(records, counts), ranges(records["least_shift"].astype(np.int64), counts))
+        least = records["least_shift"].astype(np.int64)
+        counts = records["most_shift"] - least + 1
+        singles = np.repeat(records, counts)
+        singles["least_shift"] = singles["most_shift"] = ranges(least, counts)
+        return self._trimmed(singles)
 
-    def leading_bytes(self, records: np.ndarray) -> np.ndarray:
-        """The anchors themselves, as byte strings."""
-        return _strings(records["text"][:, self.max_shift : self.window])
+    def sort_keys(self, records: np.ndarray) -> np.ndarray:
+        """Byte strings that order records by their anchor, and hot ones further by content and place."""
+        whole = _bytes_of(records)
+        keys = np.hstack([whole[:, self.max_shift : self.window], whole * records["hot"][:, None]])
+        return np.frombuffer(keys.tobytes(), f"S{keys.shape[1]}")
 
-    def full_keys(self, records: np.ndarray) -> np.ndarray:
-        """Byte strings that order records by anchor, then by content, then by place in the corpus."""
-        whole = np.frombuffer(records.tobytes(), np.uint8).reshape(-1, records.itemsize)
-        return _strings(np.hstack([whole[:, self.max_shift : self.window], whole]))
+    def lots(self, records: np.ndarray) -> np.ndarray:
+        """A hash that records share if they must be compared: of the anchor, or of a hot record's window."""
+        text, weights = records["text"], odd_constants(self.max_shift + self.window)
+        lots = text[:, self.max_shift : self.window] @ weights[: self.anchor_bytes]
+        lots[records["hot"]] = text[records["hot"]] @ weights
+        return mix(lots)
 
     def _spans(self, records: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
         """What windows of those shifts cover. They all hold the anchor, so it is one span per record."""
@@ -155,13 +157,8 @@ class Suffixes:
         return np.concatenate([copies, self._spans(records[found], least_repeated[found], most_repeated[found])])
 
 
-def _strings(rows: np.ndarray) -> np.ndarray:
-    return np.frombuffer(rows.tobytes(), f"S{rows.shape[1]}")
-
-
-def window_counts(records: np.ndarray) -> np.ndarray:
-    """How many windows each record stands for."""
-    return records["most_shift"].astype(np.int64) - records["least_shift"] + 1
+def _bytes_of(records: np.ndarray) -> np.ndarray:
+    return np.frombuffer(records.tobytes(), np.uint8).reshape(-1, records.itemsize)
 
 
 def merge_spans(spans: np.ndarray) -> np.ndarray:

@@ -2,17 +2,18 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardmart.llm import blocks
+from cardmart.llm import blocks, suffix_dedup
 from cardmart.llm.multikey import digits_of, multikey_quicksort
-from cardmart.llm.suffix_dedup import Ranges, remove_repeated_strings
+from cardmart.llm.suffix_dedup import remove_repeated_strings
 from cardmart.llm.suffixes import Suffixes
+from cardmart.llm.tasks import map_batches
 from tests.llm.corpora import ODD_TEXTS, prose, table
 from tests.support import assert_same_rows
 
@@ -57,23 +58,32 @@ def test_passages_copies_and_periodic_texts(spark):
     assert_same_rows(remove_repeated_strings(table(spark, rows), block_characters=9_000), brute_force(rows, 100))
 
 
-@pytest.mark.parametrize("size", [1, 12])
-def test_hot_anchors_that_are_spread_over_buckets(spark, size):
+@pytest.mark.parametrize(("size", "max_ranges"), [(1, 100), (12, 100), (12, 3)])
+def test_hot_anchors_that_are_spread_over_buckets(spark, monkeypatch, size, max_ranges):
+    monkeypatch.setattr(suffix_dedup, "MAX_RANGES", max_ranges)
     rng = random.Random(size)
     rows = shuffled_ids(rng, ["".join(rng.choices("ab", [5, 1], k=rng.randrange(90))) for _ in range(200)])
     result = remove_repeated_strings(table(spark, rows), size, block_characters=500, bucket_suffixes=120)
     assert_same_rows(result, brute_force(rows, size))
 
 
-def test_a_line_in_every_document_does_not_fill_one_bucket():
-    rng, suffixes = random.Random(5), Suffixes(100)
-    line = prose(rng, 4)[:95]
-    data = np.frombuffer("".join(f"{at:04}{line}{at:04}" for at in range(3_000)).encode(), np.uint8)
-    surroundings, parts = suffixes.surroundings(data), suffixes.anchors(data, np.arange(0, len(data) + 1, 103))
-    records = [suffixes.records(anchors, surroundings, anchors.place // 103, 0) for anchors in parts]
-    records = np.concatenate(records, dtype=suffixes.dtype)
-    ranges = Ranges.from_sample(suffixes, records[::3], buckets=20, capacity=10**6)
-    sizes = np.zeros(len(ranges.splitters) + 1)
-    for buckets, parcels in ranges.send([pa.record_batch({"parcel": [blocks.pack(records)]})]):
-        sizes[buckets] += [len(blocks.unpack(parcel)) for parcel in parcels]
-    assert len(ranges.hot_anchors) and sizes.max() < 0.1 * sizes.sum()
+def test_copies_from_more_blocks_than_a_bucket_holds(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MAX_RANGES", 1)
+    rows = shuffled_ids(random.Random(5), ["the same passage"] * 25)
+    result = remove_repeated_strings(table(spark, rows), 16, block_characters=1, bucket_suffixes=4)
+    assert_same_rows(result, brute_force(rows, 16))
+
+
+def test_a_line_in_every_document_does_not_fill_one_bucket(spark, monkeypatch):
+    line, sent = prose(random.Random(5), 4)[:95], {}
+
+    def noting(rows, function, schema):
+        return sent.setdefault(function, map_batches(rows, function, schema))
+
+    monkeypatch.setattr(suffix_dedup, "map_batches", noting)
+    remove_repeated_strings(table(spark, [(at, f"{at:04}{line}{at:04}") for at in range(3_000)]), bucket_suffixes=500)
+    (parcels,) = (rows for rows in sent.values() if "bucket" in rows.columns)
+    sizes = Counter()
+    for bucket, parcel in parcels.collect():
+        sizes[bucket] += len(blocks.unpack(parcel)) // Suffixes(100).dtype.itemsize
+    assert sizes.total() >= 3_000 and max(sizes.values()) < 1_000
