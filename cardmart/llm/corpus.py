@@ -4,6 +4,7 @@ It has an integer ``doc_id`` and a ``text``. Operators that compare documents wi
 name them in their results, all read it in the same way:
 
 * A null text is an empty text, and bytes that are no UTF-8 are read as U+FFFD.
+* A text of any length is taken whole.
 * A row without an id cannot be named, and is left out.
 * Rows that share an id are one document. The row with the greatest text stands for it.
 * Further columns never matter. Where they are passed on, a result column replaces one of its name.

@@ -20,6 +20,8 @@ from cardmart.llm.url_filter import filter_urls
 from tests.llm.corpora import prose, table
 from tests.support import data_folder
 
+pytestmark = pytest.mark.usefixtures("vocabulary")
+
 CLASHING = """a at b block bucket count first host ids keep_id kept label last line lines lot n_lines others owner path
     quality_score removed_runs row rule size spans unwanted_id verdict with.dot""".split()
 

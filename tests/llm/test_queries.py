@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from cardmart.llm import queries
-from tests.llm.corpora import by_id, prose, table
+from tests.llm.corpora import WORDS, by_id, prose, table
 from tests.support import assert_same_rows, data_folder, duckdb_over
 
 
@@ -22,12 +22,54 @@ def test_query_gives_what_its_sql_gives(spark, query, statement):
     assert_same_rows(result, expected.fetchall())
 
 
+def digest(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+PASSAGE = " ".join(WORDS[:40])
+
+
+@pytest.fixture(scope="module")
+def small_folder(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("corpus")
+    docs = table(spark, [(1, PASSAGE), (2, f"é {PASSAGE}!"), (3, None), (4, "Hello world")])
+    pages = table(spark, [(1, "http://A.org/x?y"), (2, None)], "page_id", "url")
+    tables = {
+        "documents": docs,
+        "benchmark": table(spark, [(7, PASSAGE.upper())], "item_id"),
+        "pages": pages.selectExpr("*", "if(page_id = 1, '<ul><li>a<li hidden>b', NULL) AS html"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def test_digests_of_tokens_and_of_kept_bytes(spark, small_folder, vocabulary):
+    tokens = by_id(queries.token_round_trip(spark, small_folder))
+    ids = " ".join(str(vocabulary.ranks[word]) for word in (b"Hello", b" world"))
+    assert [tokens[3], tokens[4]] == [(3, 0, digest(""), digest("")), (4, 2, digest(ids), digest("Hello world"))]
+    size = len(PASSAGE)
+    kept = [(1, size, 0, 0, PASSAGE), (2, size + 4, size, 1, "é !"), (3, 0, 0, 0, ""), (4, 11, 0, 0, "Hello world")]
+    assert_same_rows(queries.repeated_strings(spark, small_folder), [(*row[:4], digest(row[4])) for row in kept])
+
+
+def test_every_row_gets_its_verdict(spark, small_folder):
+    classes = [(1, 1, 2, True), (2, 1, 2, False), (3, 3, 1, True), (4, 4, 1, True)]
+    assert_same_rows(queries.near_duplicates(spark, small_folder), classes)
+    leaks = [(1, True, [(7, 0)]), (2, True, [(7, 0)]), (3, False, []), (4, False, [])]
+    assert_same_rows(queries.benchmark_leaks(spark, small_folder), leaks)
+    verdicts = [(1, "a.org", "/x", "org/", "allow", 0.0), (2, "", "", None, "allow", 0.0)]
+    assert_same_rows(queries.url_verdicts(spark, small_folder), verdicts)
+    assert_same_rows(queries.page_texts(spark, small_folder), [(1, "- a"), (2, "")])
+
+
 def test_held_out_documents_get_their_language(spark):
     folder = data_folder("sf0.01")
     judged = queries.document_languages(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id")
     assert judged.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.96
 
 
+@pytest.mark.usefixtures("vocabulary")
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(16)
     clean = [prose(rng, 20) for _ in range(20)]
@@ -46,6 +88,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")])
     rows = by_id(spark.read.parquet(str(tmp_path / "tokens")))
-    expected = {doc: hashlib.sha256(text.encode()).hexdigest() for doc, text in enumerate([planted[0], *clean[1:]])}
+    expected = {doc: digest(text) for doc, text in enumerate([planted[0], *clean[1:]])}
     assert {doc: row.decoded_sha256 for doc, row in rows.items()} == expected
     assert all(row.n_tokens == len(row.ids) > 0 for row in rows.values())
