@@ -40,7 +40,8 @@ def process_uploads(uploads: DataFrame, catalogs: Catalogs, folder: str, rules:
     """
     spark = uploads.sparkSession
     columns = ["id_archivo", "fila_origen", *(column for column in TRANSACTION if column not in POSITION_COLUMNS)]
-    screened = screening.in_stored_types(Inputs(scan_uploads(uploads), catalogs, rules).screened(*TRANSACTION))
+    inputs = Inputs(scan_uploads(uploads, with_malformed=True), catalogs, rules)
+    screened = screening.in_stored_types(inputs.screened(*TRANSACTION))
     with scratch.scope(spark):
         headers, records = side_by_side(
             spark, (partial(scratch.materialize, rows) for rows in (check_headers(uploads), screened))

@@ -135,7 +135,7 @@ def _whole_records(name: str, split: _Split, parts: Iterator[pa.Array]) -> Itera
 def _assemble(splits: dict[str, _Split], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for name, parts in _by_split(batches):
         if name not in splits:
-            raise LayoutError("The files, or the settings by which Spark splits them, changed while they were read.")
+            raise LayoutError("The CSV files changed while they were read.")
         split = splits[name]
         number = split.first_number
         for records in _whole_records(name, split, parts):
@@ -178,6 +178,22 @@ def _chain(summaries: DataFrame) -> tuple[dict[str, str], dict[str, _Split]]:
     return headers, splits
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` with the name of its ``split``, which is the same however often they are read.
+
+    Spark sizes splits by the cores that it has at the moment, so the files are opened in a session
+    of their own, in which that number is fixed.
+    """
+    fixed = spark.newSession()
+    fixed.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    for setting, value in spark.conf.getAll.items():
+        if setting.startswith(("spark.sql.files.", "fs.")):
+            fixed.conf.set(setting, value)
+    split = "concat_ws(':', _metadata.file_path, _metadata.file_block_length, _metadata.file_block_start)"
+    lines = fixed.read.text(path, lineSep="\n").selectExpr(split, "binary(value)")
+    return spark.sql("SELECT '' AS split, X'' AS line WHERE false").union(lines)
+
+
 def read_records(spark: SparkSession, path: str) -> tuple[dict[str, str], DataFrame]:
     """The header line of each file that has any, in the order of their names, and their other records.
 
@@ -189,8 +205,7 @@ def read_records(spark: SparkSession, path: str) -> tuple[dict[str, str], DataFr
         LayoutError: If a quote is still open at the end of a file.
     """
     share_package(spark)
-    split = "concat_ws(':', _metadata.file_path, _metadata.file_block_length, _metadata.file_block_start)"
-    lines = spark.read.text(path, lineSep="\n").selectExpr(f"{split} AS split", "binary(value) AS line")
+    lines = _lines(spark, path)
     with scratch.scope(spark):
         headers, splits = _chain(scratch.materialize(lines.mapInArrow(_summarize, _SUMMARY)))
     records = lines.mapInArrow(partial(_assemble, splits), "number long, file int, record binary")

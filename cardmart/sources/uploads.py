@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart.functions.sql import literal, literals
 from cardmart.functions.text import without_markers
 from cardmart.operators.numbering import number_rows
-from cardmart.schema import FEED_COLUMNS
+from cardmart.schema import FEED_COLUMNS, MALFORMED_FIELDS
 from cardmart.sources.csv import is_csv, split_fields
 
 UPLOAD_SCHEMA = "id_archivo bigint, nombre_archivo string, fecha_lote date, contenido string"
@@ -48,11 +48,12 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     return compared.selectExpr("id_archivo", "size(missing) = 0 AS valid", "missing", "extra")
 
 
-def scan_uploads(uploads: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
+def scan_uploads(uploads: DataFrame, optional: Sequence[str] = (), *, with_malformed: bool = False) -> DataFrame:
     """One all-text row per record of each valid file, with ``id_archivo`` and ``fila_origen``.
 
     Fields are taken by header name; markers and fields missing from a short record are null. Each
     ``optional`` column comes with ``has_<column>``, which tells whether the file's header has it.
+    A record with surplus fields has only nulls; ``with_malformed`` adds its fields as ``campos``.
     Records are spread over the cluster before they are parsed, so one huge file holds up nothing.
     """
     columns = (*FEED_COLUMNS, *optional)
@@ -60,15 +61,19 @@ def scan_uploads(uploads: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
     layouts = _with_header(uploads).selectExpr(
         "id_archivo",
         f"transform(array({literals(columns)}), name -> int(array_position(header, name)) - 1) AS places",
+        "size(header) AS width",
         f"if({is_valid}, contenido, '') AS contenido",
     )
     records = layouts.selectExpr(
-        "id_archivo", "places", f"posexplode(regexp_extract_all(contenido, {_RECORD})) AS (position, record)"
+        "id_archivo", "places", "width", f"posexplode(regexp_extract_all(contenido, {_RECORD})) AS (position, record)"
     )
     spread = records.where("position > 0").repartition("id_archivo", "position")
+    malformed = "size(fields) > width"
+    cells = (without_markers(f"get(fields, places[{index}])") for index in range(len(columns)))
     return spread.selectExpr("*", f"{split_fields('record')} AS fields").selectExpr(
         "id_archivo",
         "position + 1L AS fila_origen",
-        *(f"{without_markers(f'get(fields, places[{index}])')} AS {column}" for index, column in enumerate(columns)),
+        *(f"if({malformed}, NULL, {cell}) AS {column}" for cell, column in zip(cells, columns)),
         *(f"places[{columns.index(column)}] >= 0 AS has_{column}" for column in optional),
+        *([f"if({malformed}, fields, NULL) AS {MALFORMED_FIELDS}"] if with_malformed else []),
     )

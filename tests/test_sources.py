@@ -70,6 +70,7 @@ def test_quoted_line_breaks_are_read_by_many_tasks_as_python_reads_them(spark, t
         (tmp_path / f"{number}.csv").write_text(texts[number], encoding="utf-8", newline="")
     feed = read_feed(spark, str(tmp_path), delivery=CsvDelivery(first_id=2, day=date(2026, 2, 1)))
     expected = [(at, date(2026, 2, 1), *row[2:]) for at, row in enumerate(_parsed_by_python(texts.items())[1], 2)]
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
     assert_same_rows(feed, expected)
     assert feed.selectExpr("spark_partition_id()").distinct().count() > 3
 
@@ -221,6 +222,7 @@ def test_defaults_stand_in_for_absent_columns_but_not_for_blank_cells(spark):
 def test_each_upload_gets_its_own_outcome(spark, inputs_of, tmp_path):
     broken = feed_csv([]) + '"never closed,\r,x\n' + "," * 40
     texts = [feed_csv(GOLDEN), feed_csv(GOLDEN[5:]), feed_csv(GOLDEN, FEED_COLUMNS[1:]), feed_csv([]), broken]
+    texts.append(feed_csv([record(monto_transaccion="BARE")]).replace("BARE", "1,234.50"))
     outcomes = process_uploads(_uploads(spark, texts), inputs_of([]).catalogs, str(tmp_path))
     assert_same_rows(
         outcomes.where("id_archivo < 4"),
@@ -231,7 +233,8 @@ def test_each_upload_gets_its_own_outcome(spark, inputs_of, tmp_path):
             (3, "no_valid_rows", 0, 0, 0, 0, 0),
         ],
     )
-    assert outcomes.where("id_archivo = 4").first().status == "no_valid_rows"
+    assert [row.status for row in outcomes.where("id_archivo >= 4").collect()] == ["no_valid_rows"] * 2
+    assert spark.read.parquet(f"{tmp_path}/rejected").where("id_archivo = 5").first().motivo_rechazo == MALFORMED
     assert spark.read.parquet(f"{tmp_path}/invalid_files").collect() == [(2, ["nombre_cliente"], [])]
     assert spark.read.parquet(f"{tmp_path}/accepted").count() == 5
     reject = spark.read.parquet(f"{tmp_path}/rejected").where("id_archivo = 0 AND fila_origen = 7").first()
