@@ -24,7 +24,7 @@ def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the category catalog from the quarantine and screen the rejects again; each one's outcome."""
     inputs = Inputs.from_folder(spark, data_dir)
     warehouse = Warehouse(spark, scratch.new_folder(spark, "warehouse"))
-    warehouse.write_catalog(MERCHANT_CATEGORIES, inputs.catalogs[MERCHANT_CATEGORIES])
+    warehouse.replace(MERCHANT_CATEGORIES, inputs.catalogs[MERCHANT_CATEGORIES])
     quarantine.quarantine_rejects(inputs, warehouse)
     quarantine.adopt_rejected_categories(warehouse)
 

@@ -177,6 +177,6 @@ class Database:
         self._transact(deletes + inserts)
         self._transact(f"DROP TABLE {table.name}" for table in staging.values())
 
-    def write_catalog(self, catalog: Catalog, rows: DataFrame, *, append: bool = False) -> None:
-        """Replace a catalog's rows, or add to them."""
-        self.commit({catalog: rows}, replace=not append)
+    def write_catalogs(self, catalogs: Mapping[Catalog, DataFrame], *, append: bool = False) -> None:
+        """Replace the rows of some catalogs, or add to them: in the order given and all at once."""
+        self.commit(catalogs, replace=not append)

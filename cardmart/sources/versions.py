@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import files
-from cardmart.errors import IntegrityError
+from cardmart.errors import IntegrityError, MissingInputError
 from cardmart.functions.sql import constant_table
 from cardmart.schema import ddl
 
@@ -106,7 +106,10 @@ class VersionedTables:
 
     def unused(self) -> list[str]:
         """The folders that were replaced, or were written and not published (yet)."""
-        live = {f"{table}/{folder}" for table, folders in self.current().tables.items() for folder in folders}
+        version = self.current()
+        if not version.number:
+            raise MissingInputError(f"Nothing has been published at {self.location}.")
+        live = {f"{table}/{folder}" for table, folders in version.tables.items() for folder in folders}
         live_segments = {"/".join(folder.split("/")[:2]) for folder in live}
         segments, parts = (files.matches(self.spark, self.location, f"*/{SEGMENT}=*{more}") for more in ("", "/*=*"))
         unused = [segment for segment in segments if segment not in live_segments]

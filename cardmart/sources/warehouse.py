@@ -6,7 +6,7 @@ them, and the fact is partitioned by year. ``versions`` explains how changes bec
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -153,8 +153,10 @@ class Warehouse:
         change.add(table, rows, instead_of=change.folders(table))
         change.publish()
 
-    def write_catalog(self, catalog: Catalog, rows: DataFrame, *, append: bool = False) -> None:
-        """Replace a catalog's rows, or add to them."""
+    def write_catalogs(self, catalogs: Mapping[Catalog, DataFrame], *, append: bool = False) -> None:
+        """Replace the rows of some catalogs, or add to them: all at once."""
         change = self.begin()
-        change.add(catalog, rows, instead_of=() if append else change.folders(catalog))
+        if not append:
+            change.clear(*catalogs)
+        side_by_side(self.spark, (partial(change.add, catalog, rows) for catalog, rows in catalogs.items()))
         change.publish()
