@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.sql import derive, named
-from cardmart.llm.corpus import one_per_id
+from cardmart.llm.corpus import one_per_id, per_document
 from cardmart.operators.summaries import join_summary
+from cardmart.scratch import materialize
 
 _LINES = r"split(text, '\n')"
 _TRIMMED = r"btrim(line, ' \t\r')"
@@ -36,7 +37,7 @@ def _windows(docs: DataFrame, size: int) -> DataFrame:
 
 def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     """For each document that repeats something, ``removed_runs``: its maximal runs of covered lines."""
-    windows = _windows(docs, window)
+    windows = materialize(_windows(docs, window))
     seen = windows.groupBy("high", "low").agg(*named(times="count(*)", earliest="min(struct(doc_id, first))"))
     repeats = join_summary(windows, seen.where("times > 1"), ["high", "low"]).where("struct(doc_id, first) > earliest")
     covered = repeats.groupBy("doc_id").agg(*named(spans="sort_array(collect_list(struct(first, last)))"))
@@ -63,7 +64,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         raise ValueError("window must be at least 1")
     docs = one_per_id(docs.drop("removed_runs", "n_lines", "n_lines_removed"))
     runs = repeated_runs(docs.select("doc_id", "text"), window).toDF("owner", "removed_runs")
-    joined = docs.join(runs, F.col("doc_id") == runs["owner"], "left").drop(runs["owner"])
+    joined = docs.join(per_document(runs), F.col("doc_id") == runs["owner"], "left").drop(runs["owner"])
     return derive(
         derive(joined, removed_runs="coalesce(removed_runs, array())"),
         text=_KEPT_TEXT,

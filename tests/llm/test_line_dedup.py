@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from cardmart.llm import line_dedup
 from cardmart.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, by_id, table
 from tests.support import assert_same_rows, executed_plan
@@ -44,6 +45,7 @@ def test_a_text_of_very_many_lines_and_runs(spark):
     assert row.text == "\n".join(["a\nb\nc", *(f"line {at}" for at in range(30_000))])
 
 
-def test_no_python_runs(spark):
+def test_no_python_runs(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "materialize", lambda rows: rows)
     plan = executed_plan(remove_repeated_lines(table(spark, [(1, "a")])))
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
