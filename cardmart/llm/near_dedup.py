@@ -8,7 +8,10 @@ classes are the connected components of all such links, yet the pairs of a bucke
    joins nearly all of even a huge family of near copies.
 3. Buckets that still span several classes are mostly held together by boilerplate. A document can
    only have a link left if other classes hold enough of its shingles; all others are set aside.
-4. What remains is joined across classes, in tiles, under bounds that no similar pair can fail.
+4. What remains is joined across classes, in tiles, under bounds that no similar pair can fail. In a
+   large bucket, a document first meets a small part of it and is aligned with its best partner
+   there. Steps 3 and 4 repeat with ever larger parts, so only documents that have found no way into
+   the bucket's largest class are ever held against all of it.
 """
 
 from __future__ import annotations
@@ -23,18 +26,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.functions.sql import named
+from cardmart.functions.sql import derive, named
+from cardmart.llm.blocks import shuffle_partitions
 from cardmart.llm.corpus import per_document, texts_of, without
 from cardmart.llm.order_minhash import PARITY_WORDS, ROUNDING, OrderMinHash, parity
 from cardmart.llm.tasks import CHUNK_CHARACTERS, Columns, chunks, map_batches, map_texts, rows_of
 from cardmart.llm.words import word_hashes
 from cardmart.operators.components import connected_components, link_sharers
 from cardmart.operators.summaries import join_summary
-from cardmart.scratch import materialize
+from cardmart.scratch import materialize, result_of
 
 DEFAULT_METHOD = OrderMinHash()
 # The members of a bucket that one join key holds on either side.
 TILE_MEMBERS = 256
+_REACH_GROWTH = 16
+# A column for each word of a parity bitmap makes a far shorter join condition than an array would.
+_PARITY = tuple(f"parity{word}" for word in range(PARITY_WORDS))
+_PROFILE = f"doc_id long, words binary, size int, sketch array<long>, {', '.join(f'{word} long' for word in _PARITY)}"
 
 
 def _words(texts: list[str]) -> list[np.ndarray]:
@@ -53,8 +61,8 @@ def _sketch(method: OrderMinHash, doc_ids: list[int], texts: list[str]) -> Colum
 def _profile(method: OrderMinHash, doc_ids: list[int], texts: list[str]) -> Columns:
     words = _words(texts)
     shingles = list(map(method.labelled, words))
-    summaries = (list(map(summary, shingles)) for summary in (len, parity, method.sketch))
-    return doc_ids, [own.tobytes() for own in words], *summaries
+    sizes, sketches, bitmaps = (list(map(summary, shingles)) for summary in (len, method.sketch, parity))
+    return doc_ids, [own.tobytes() for own in words], sizes, sketches, *np.column_stack(bitmaps)
 
 
 def _align(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -75,64 +83,98 @@ def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
     return rows.selectExpr(f"doc_id AS {side}", *(f"{column} AS {side}_{column}" for column in columns))
 
 
-def _may_be_similar(method: OrderMinHash) -> str:
-    """Bounds on the sizes and parity bitmaps of ``a`` and ``b`` that every similar pair meets."""
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows of few bytes but much work, in partitions that Spark will not merge for being small."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def _leeway(method: OrderMinHash) -> str:
+    """How far ``a`` and ``b`` stay within bounds on their sizes and parity bitmaps; not negative if similar."""
     common = f"{method.threshold - ROUNDING}D * greatest(a_size, b_size)"
-    differing = " + ".join(f"bit_count(a_parity[{word}] ^ b_parity[{word}])" for word in range(PARITY_WORDS))
-    return f"least(a_size, b_size) >= {common} AND {differing} <= a_size + b_size - 2 * {common}"
+    differing = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in _PARITY)
+    return f"if(least(a_size, b_size) < {common}, -1, a_size + b_size - 2 * {common} - ({differing}))"
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose alignment reaches the threshold."""
+    pairs = _spread(pairs, "a", "b")
     for side in "ab":
-        pairs = pairs.join(_side(profiles, side, "words", "size", "parity"), side)
-    plausible = pairs.where(_may_be_similar(method)).select("a", "b", "a_words", "b_words")
+        pairs = pairs.join(_side(profiles, side, "words", "size", *_PARITY), side)
+    plausible = pairs.where(f"{_leeway(method)} >= 0").select("a", "b", "a_words", "b_words")
     return map_batches(plausible, functools.partial(_align, method), "a long, b long")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of those buckets that hold more than one class."""
-    mixed = members.groupBy("bucket").agg(*named(mixed="min(component) < max(component)")).where("mixed")
-    return materialize(join_summary(members, mixed.select("bucket"), "bucket"))
+def _undecided(members: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The members of mixed buckets, if other classes hold the share of their shingles that a link takes."""
+    several_classes = named(several="min(component) < max(component)")
+    mixed = members.groupBy("bucket").agg(*several_classes).where("several").select("bucket")
+    members = materialize(join_summary(members, mixed, "bucket"))
 
-
-def _sharing_enough(members: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The ids of the members of whose shingles other classes hold the share that a link takes."""
     holders = members.select("doc_id", "component").distinct().join(profiles.select("doc_id", "words"), "doc_id")
     schema = "doc_id long, component long, shingles array<long>"
-    listed = map_batches(materialize(holders), functools.partial(_list_shingles, method), schema)
+    listed = map_batches(holders, functools.partial(_list_shingles, method), schema)
     held = listed.selectExpr("doc_id", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
-    shared = held.groupBy("shingle").agg(*named(shared="min(component) < max(component)")).where("shared")
-    counts = join_summary(held, shared.select("shingle"), "shingle").groupBy("doc_id", "size").count()
-    return materialize(counts.where(f"count >= {method.threshold - ROUNDING}D * size").select("doc_id"))
+    shared = held.groupBy("shingle").agg(*several_classes).where("several").select("shingle")
+    counts = join_summary(held, shared, "shingle").groupBy("doc_id", "size").count()
+    enough = counts.where(f"count >= {method.threshold - ROUNDING}D * size")
+    return materialize(members.join(enough, "doc_id", "left_semi"))
 
 
-def _across_classes(members: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The plausible pairs ``a``, ``b`` of different classes, each from the first bucket that the two share.
+def _tiled(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The members of mixed buckets, ready to be joined on a grid of tiles.
 
-    Only the members outside a bucket's largest class are joined to the rest.
+    A bucket's ``columns`` hold all its members, and its ``rows`` those outside its ``major`` class.
     """
     classes = members.groupBy("bucket", "component").count()
-    shapes = classes.groupBy("bucket").agg(
+    grids = classes.groupBy("bucket").agg(
         *named(
             largest="max(struct(count, component)).component",
             rows=f"ceil((sum(count) - max(count)) / {TILE_MEMBERS})",
             columns=f"ceil(sum(count) / {TILE_MEMBERS})",
         )
     )
-    placed = join_summary(members, shapes.where("rows > 0"), "bucket").join(profiles.drop("words"), "doc_id")
-    details = ("doc_id", "component", "size", "parity", "bucket", "rows", "columns", "component = largest AS major")
-    placed = materialize(placed.selectExpr(*details, "slice(sketch, 1, band) AS before"))
+    placed = join_summary(members, grids.where("rows > 0"), "bucket").join(profiles.drop("words"), "doc_id")
+    details = ("doc_id", "component", "size", *_PARITY, "bucket", "rows", "columns", "component = largest AS major")
+    return materialize(placed.selectExpr(*details, "slice(sketch, 1, band) AS before"))
+
+
+def _across_classes(tiled: DataFrame, reach: int, method: OrderMinHash) -> DataFrame:
+    """The plausible pairs of different classes in the first ``reach`` columns of the first bucket that they share."""
+    tiled = derive(tiled, row="pmod(xxhash64(doc_id), rows)", column="pmod(xxhash64(doc_id), columns)")
+    along_row = f"explode(transform(sequence(0L, least(columns, {reach}) - 1), at -> xxhash64(bucket, row, at)))"
+    down_column = "explode(transform(sequence(0L, rows - 1), at -> xxhash64(bucket, at, column)))"
+    details = ("tile", "component", "major", "size", *_PARITY, "before")
+    left = _side(derive(tiled.where("NOT major"), tile=along_row), "a", *details)
+    right = _side(derive(tiled.where(f"column < {reach}"), tile=down_column), "b", *details)
+    wanted = f"""a_tile = b_tile AND a_component <> b_component
+        AND {_leeway(method)} >= 0 AND NOT arrays_overlap(a_before, b_before)"""
+    pairs = _spread(left, "a_tile").join(right.hint("merge"), F.expr(wanted))
+    return pairs.selectExpr("a", "b", "b_major", f"{_leeway(method)} AS leeway")
+
+
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``component`` of each ``doc_id`` once the links have joined their classes."""
+    for side in "ab":
+        links = links.join(_side(classes, side, "component"), side)
+    bridges = links.selectExpr("a_component AS a", "b_component AS b")
+    return connected_components(classes.toDF("doc_id", "part"), "part", bridges).drop("part")
 
-    row, column = "pmod(xxhash64(doc_id), rows)", "pmod(xxhash64(doc_id), columns)"
-    along_row = f"explode(transform(sequence(0L, columns - 1), at -> xxhash64(bucket, {row}, at))) AS tile"
-    down_column = f"explode(transform(sequence(0L, rows - 1), at -> xxhash64(bucket, at, {column}))) AS tile"
-    columns = ("tile", "component", "major", "size", "parity", "before")
-    left = _side(placed.where("NOT major").selectExpr("*", along_row), "a", *columns)
-    right = _side(placed.selectExpr("*", down_column), "b", *columns)
-    wanted = f"""a_tile = b_tile AND a_component <> b_component AND (b_major OR a < b)
-        AND {_may_be_similar(method)} AND NOT arrays_overlap(a_before, b_before)"""
-    return left.join(right, F.expr(wanted)).select("a", "b")
+
+def _completed(classes: DataFrame, members: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The classes after every link between members of one bucket has had its effect."""
+    reach = 1
+    while True:
+        members = _undecided(members.select("bucket", "band", "doc_id").join(classes, "doc_id"), profiles, method)
+        tiled = _tiled(members, profiles)
+        widest = tiled.agg(F.max("columns")).first()[0]
+        if widest is None:
+            return classes
+        pairs = _across_classes(tiled, reach, method)
+        if widest <= reach:
+            return _merged(classes, _verified(pairs.where("b_major OR a < b"), profiles, method))
+        best = pairs.groupBy("a", "b_major").agg(*named(b="max(struct(leeway, b)).b"))
+        classes = _merged(classes, _verified(best, profiles, method))
+        reach *= _REACH_GROWTH
 
 
 def _components(texts: DataFrame, sketches: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -140,21 +182,24 @@ def _components(texts: DataFrame, sketches: DataFrame, method: OrderMinHash) ->
     entries = sketches.select("doc_id", F.posexplode("sketch").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(*named(leader="min(doc_id)", size="count(*)")).where("size > 1")
     followers = materialize(join_summary(entries, buckets.drop("size"), "bucket").where("doc_id > leader"))
-    involved = materialize(followers.selectExpr("explode(array(leader, doc_id)) AS doc_id").distinct())
-    schema = "doc_id long, words binary, size int, parity array<long>, sketch array<long>"
+    involved = followers.selectExpr("explode(array(leader, doc_id)) AS doc_id").distinct()
     profile = functools.partial(_profile, method)
-    profiles = materialize(map_texts(texts.join(per_document(involved), "doc_id", "left_semi"), profile, schema))
+    profiles = materialize(map_texts(texts.join(per_document(involved), "doc_id", "left_semi"), profile, _PROFILE))
 
     with_leaders = followers.selectExpr("leader AS a", "doc_id AS b").distinct()
-    classes = connected_components(involved, "doc_id", _verified(with_leaders, profiles, method))
+    classes = connected_components(profiles.select("doc_id"), "doc_id", _verified(with_leaders, profiles, method))
+    return _completed(classes, followers, profiles, method)
 
-    undecided = _in_mixed_buckets(followers.drop("leader").join(classes, "doc_id"))
-    undecided = materialize(undecided.join(_sharing_enough(undecided, profiles, method), "doc_id"))
-    links = _verified(_across_classes(undecided, profiles, method), profiles, method)
-    for side in "ab":
-        links = links.join(_side(classes, side, "component"), side)
-    bridges = links.selectExpr("a_component AS a", "b_component AS b")
-    return connected_components(classes.toDF("doc_id", "part"), "part", bridges).drop("part")
+
+def _membership(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The ``component`` of every ``doc_id``."""
+    schema = "doc_id long, digest binary, sketch array<long>"
+    sketches = materialize(map_texts(texts, functools.partial(_sketch, method), schema))
+    copies = materialize(link_sharers(sketches, "doc_id", "digest").where("a > b").toDF("doc_id", "original"))
+    components = _components(texts, sketches.join(copies, "doc_id", "left_anti"), method)
+    originals = sketches.join(copies, "doc_id", "left").selectExpr("doc_id", "coalesce(original, doc_id) AS original")
+    joined = originals.join(components.toDF("original", "component"), "original", "left")
+    return joined.selectExpr("doc_id", "coalesce(component, original) AS component")
 
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = DEFAULT_METHOD) -> DataFrame:
@@ -164,15 +209,7 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = DEFAULT_METHO
     words, and a text without words, as a null or empty one, only the same text. Ids and further
     columns: see ``corpus``.
     """
-    texts = texts_of(docs)
-    schema = "doc_id long, digest binary, sketch array<long>"
-    sketches = materialize(map_texts(texts, functools.partial(_sketch, method), schema))
-    copies = materialize(link_sharers(sketches, "doc_id", "digest").where("a > b").toDF("doc_id", "original"))
-    components = _components(texts, sketches.join(copies, "doc_id", "left_anti"), method)
-
-    originals = sketches.join(copies, "doc_id", "left").selectExpr("doc_id", "coalesce(original, doc_id) AS original")
-    joined = originals.join(components.toDF("original", "component"), "original", "left")
-    members = materialize(joined.selectExpr("doc_id", "coalesce(component, original) AS component"))
+    members = result_of(docs.sparkSession, lambda: _membership(texts_of(docs), method))
     classes = members.groupBy("component").agg(*named(least="min(doc_id)", size="count(*)")).where("size > 1")
     return join_summary(members, classes, "component", "left").selectExpr(
         "doc_id",

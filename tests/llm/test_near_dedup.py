@@ -5,9 +5,11 @@ import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cardmart.llm import near_dedup
 from cardmart.llm.alignment import banded_distance, best_occurrence, within_distance
 from cardmart.llm.near_dedup import near_duplicate_classes
 from cardmart.llm.order_minhash import OrderMinHash
@@ -63,7 +65,9 @@ def test_sketches_feel_order_and_repetition():
     assert agreement(np.roll(tokens, 300)) < 0.4 and agreement(np.tile(tokens, 3)) < 0.15
 
 
-def test_classes_are_the_components_of_all_similar_pairs(spark):
+@pytest.mark.parametrize("tile_members", [2, near_dedup.TILE_MEMBERS])
+def test_classes_are_the_components_of_all_similar_pairs(spark, monkeypatch, tile_members):
+    monkeypatch.setattr(near_dedup, "TILE_MEMBERS", tile_members)
     rng = random.Random(7)
     base, boilerplate = words(rng, 60), words(rng, 30)
     family = [edited(rng, base, rng.randint(1, 3)) for _ in range(60)]
@@ -90,6 +94,20 @@ def test_no_link_is_lost_in_a_bucket_of_several_tiles(spark):
     assert classes_of(rows) == groups_of(range(900), links)
 
 
+def test_a_large_family_at_the_threshold_takes_few_alignments_per_document(spark, monkeypatch):
+    rng, verify, aligned = random.Random(1), near_dedup._verified, []
+    base = words(rng, 150)
+
+    def counting(pairs, *others):
+        aligned.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    docs = table(spark, [(at, " ".join(edited(rng, base, 4))) for at in range(2_000)])
+    assert near_duplicate_classes(docs).where("kept").count() == 1
+    assert sum(aligned) < 12 * 2_000
+
+
 def test_short_wordless_and_very_long_texts(spark):
     rng = random.Random(9)
     long = words(rng, 100_000)
