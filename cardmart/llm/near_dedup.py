@@ -38,8 +38,9 @@ from cardmart.scratch import materialize, result_of
 
 DEFAULT_METHOD = OrderMinHash()
 # The members of a bucket that one join key holds on either side.
-TILE_MEMBERS = 256
-_REACH_GROWTH = 16
+TILE_MEMBERS = 128
+# The tiles of a bucket that a document meets at first, and the factor by which they grow.
+_FIRST_REACH, _REACH_GROWTH = 2, 16
 # A column for each word of a parity bitmap makes a far shorter join condition than an array would.
 _PARITY = tuple(f"parity{word}" for word in range(PARITY_WORDS))
 _PROFILE = f"doc_id long, words binary, size int, sketch array<long>, {', '.join(f'{word} long' for word in _PARITY)}"
@@ -162,7 +163,7 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _completed(classes: DataFrame, members: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
     """The classes after every link between members of one bucket has had its effect."""
-    reach = 1
+    reach = _FIRST_REACH
     while True:
         members = _undecided(members.select("bucket", "band", "doc_id").join(classes, "doc_id"), profiles, method)
         tiled = _tiled(members, profiles)
