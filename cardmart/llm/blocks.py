@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import scratch
-from cardmart.llm.tasks import Columns, arrow_schema
+from cardmart.llm.tasks import Columns, arrow_schema, returning_memory
 
 _LEAST_COMPRESSED_BYTES = 256
 
@@ -57,7 +57,8 @@ def deliver(
 
     def visit(block: pa.Table, received: pa.Table) -> pa.Table:
         (row,) = block.to_pylist()
-        return pa.table(list(function(row, received.sort_by("sender")["parcel"].to_pylist())), schema=layout)
+        with returning_memory():
+            return pa.table(list(function(row, received.sort_by("sender")["parcel"].to_pylist())), schema=layout)
 
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(visit, schema)
 

@@ -157,7 +157,7 @@ def _assemble_block(shards: int, block: dict, replies: list[bytes]) -> Columns:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, block_characters: int = 8 << 20, shard_words: int = 500_000
+    docs: DataFrame, vocabulary: Vocabulary, block_characters: int = 6 << 20, shard_words: int = 500_000
 ) -> DataFrame:
     """Each document's ``doc_id`` and token ``ids``, without special tokens.
 

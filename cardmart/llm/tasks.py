@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,18 @@ def _keyed_texts(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tupl
         yield [key for key, _ in chunk], [text for _, text in chunk]
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Give back what a piece of work has freed, since Spark keeps its process for later tasks.
+
+    Arrow's own allocator would hold on to much of it, so the worker shares NumPy's instead.
+    """
+    pool = pa.system_memory_pool()
+    pa.set_memory_pool(pool)
+    yield
+    pool.release_unused()
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema written in SQL."""
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -66,9 +79,8 @@ def map_batches(
     layout = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from (pa.record_batch(list(columns), schema=layout) for columns in function(batches))
-        # Spark keeps the process for later tasks, and Arrow would keep this one's peak of memory with it.
-        pa.default_memory_pool().release_unused()
+        with returning_memory():
+            yield from (pa.record_batch(list(columns), schema=layout) for columns in function(batches))
 
     return rows.mapInArrow(apply, schema)
 
@@ -87,8 +99,9 @@ def text_column(text: Column | str, function: Callable[[list[str]], Columns], sc
 
     def apply(texts: pa.Array) -> pa.Array:
         values = (value for (value,) in rows_of([pa.record_batch([texts], ["text"])]))
-        results = (function(chunk) for chunk in chunks(values, _cost, CHUNK_CHARACTERS))
-        return pa.concat_batches([pa.record_batch(list(part), schema=layout) for part in results]).to_struct_array()
+        with returning_memory():
+            results = map(function, chunks(values, _cost, CHUNK_CHARACTERS))
+            return pa.concat_batches([pa.record_batch(list(part), schema=layout) for part in results]).to_struct_array()
 
     return F.arrow_udf(apply, StructType.fromDDL(schema))(readable(text))
 
