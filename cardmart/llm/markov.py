@@ -1,28 +1,36 @@
 """Variable-order Markov models of short strings, over their UTF-8 bytes, with Witten-Bell smoothing.
 
 A gram is a context with the byte that follows it. It is packed into one 64-bit key: a leading 1,
-then its bytes. A model keeps its most frequent grams, so its contexts are long where the examples
-support that, and elsewhere the probability escapes to a shorter context.
+then its bytes. A context is packed in the same way, so one key holds both the count of a gram and,
+for the same bytes as a context, the total and the number of kinds of the bytes that followed.
+
+A model keeps every gram of its examples. The frequent keys are sent to all tasks. The rare ones stay
+in a table, from which each block of strings gets those that it needs by a join, each of them once.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.arrays import offsets_of
-from cardmart.llm.tasks import count_grams
+from cardmart.functions.sql import named
+from cardmart.llm.arrays import offsets_of, run_starts
+from cardmart.llm.corpus import readable
+from cardmart.llm.tasks import CHUNK_CHARACTERS, Columns, count_grams, text_column
 from cardmart.scratch import materialize
 
 LONGEST_CONTEXT = 6
 
 # Bytes that UTF-8 never holds: one pads the start of a string, and the other ends it.
 _START, _END = b"\xff", b"\xfe"
+_COLUMNS = ["key", "count", "total", "kinds"]
+_LIKELIHOODS = "likelihoods array<array<double>>"
 
 
 def _grams(strings: Sequence[str], max_context: int) -> Iterator[np.ndarray]:
@@ -38,31 +46,96 @@ def _all_grams(max_context: int, strings: Sequence[str]) -> np.ndarray:
     return np.concatenate(list(_grams(strings, max_context)))
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[run_starts(keys)]
+
+
+def _look_up(keys: np.ndarray, wanted: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """The columns' values at the wanted keys, and zero where there is no such key."""
     if not len(keys):
-        return np.full(len(wanted), default)
+        return [np.zeros(len(wanted), column.dtype) for column in columns]
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+    found = keys[places] == wanted
+    return [column[places] * found for column in columns]
+
+
+def _sorted_columns(rows: pa.Table) -> list[np.ndarray]:
+    return [column.to_numpy() for column in rows.select(_COLUMNS).sort_by("key").columns]
 
 
 @dataclass(frozen=True)
-class MarkovModel:
-    """Sorted grams with the probability that their context gives them, and sorted contexts with what is left."""
+class Counts:
+    """Some sorted keys of a model, with their counts as grams and as contexts."""
 
     max_context: int
-    grams: np.ndarray
-    masses: np.ndarray
-    contexts: np.ndarray
-    escapes: np.ndarray
-
-    def mean_log_likelihoods(self, strings: Sequence[str]) -> np.ndarray:
-        """Each string's natural log-likelihood per symbol, its end being a symbol too."""
+    keys: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    kinds: np.ndarray
+
+    @classmethod
+    def of(cls, max_context: int, rows: pa.Table) -> Counts:
+        """The counts in some rows of a model's table."""
+        return cls(max_context, *_sorted_columns(rows))
+
+    def lacking(self, strings: Sequence[str]) -> np.ndarray:
+        """The distinct keys that the strings need and that are not among these."""
+        grams = _distinct(_all_grams(self.max_context, strings))
+        needed = _distinct(np.append(grams, grams >> 8))
+        return needed[_look_up(self.keys, needed, self.keys)[0] == 0]
+
+    def including(self, rows: pa.Table) -> Counts:
+        """These counts together with the rows of other keys."""
+        own, added = (self.keys, self.counts, self.totals, self.kinds), _sorted_columns(rows)
+        places = np.searchsorted(self.keys, added[0])
+        return Counts(self.max_context, *(np.insert(old, places, new) for old, new in zip(own, added)))
+
+    def mean_log_likelihoods(self, strings: Sequence[str], smoothings: Sequence[float]) -> np.ndarray:
+        """A row per string and a column per smoothing, given that keys that are not among these never occurred."""
         probabilities = 1 / 255
         for grams in _grams(strings, self.max_context):
-            escapes = _look_up(self.contexts, self.escapes, grams >> 8, 1.0)
-            probabilities = _look_up(self.grams, self.masses, grams, 0.0) + escapes * probabilities
+            (counts,) = _look_up(self.keys, grams, self.counts)
+            totals, kinds = _look_up(self.keys, grams >> 8, self.totals, self.kinds)
+            escapes = np.outer(smoothings, np.maximum(kinds, 1))
+            probabilities = (counts + escapes * probabilities) / (totals + escapes)
         symbols = [len(string.encode()) + 1 for string in strings]
-        return np.add.reduceat(np.log(probabilities), offsets_of(symbols)[:-1]) / symbols
+        return (np.add.reduceat(np.log(probabilities), offsets_of(symbols)[:-1], axis=1) / symbols).T
+
+
+@dataclass(frozen=True)
+class MarkovModel:
+    """The counts of the frequent keys, and the table of all other keys if there are any."""
+
+    frequent: Counts
+    rare: DataFrame | None
+
+    @property
+    def is_uniform(self) -> bool:
+        """Whether the model had no examples."""
+        return self.rare is None and not len(self.frequent.keys)
+
+    def mean_log_likelihoods(self, strings: Sequence[str], smoothing: float = 1.0) -> np.ndarray:
+        """Each string's natural log-likelihood per symbol, its end being a symbol too.
+
+        Args:
+            smoothing: What a context leaves to the shorter one, in counts for each kind of byte that followed it.
+        """
+        counts = self.frequent
+        if self.rare is not None:
+            wanted = self.rare.sparkSession.createDataFrame(pa.table({"key": counts.lacking(strings)}))
+            counts = counts.including(self.rare.join(wanted, "key", "left_semi").toArrow())
+        return counts.mean_log_likelihoods(strings, [smoothing])[:, 0]
+
+
+def _split(table: DataFrame, max_context: int, max_grams: int) -> MarkovModel:
+    """Part the keys at the least number of uses that leaves at most ``max_grams`` of them above it."""
+    uses = F.greatest("count", "total")
+    histogram = table.groupBy(uses.alias("uses")).count().toArrow().sort_by([("uses", "descending")])
+    rare_uses = histogram["uses"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > max_grams]
+    is_rare = uses <= int(rare_uses.max(initial=0))
+    frequent, rare = (table.where(part).select(_COLUMNS) for part in (~is_rare, is_rare))
+    return MarkovModel(Counts.of(max_context, frequent.toArrow()), rare if len(rare_uses) else None)
 
 
 def fit_markov_models(
@@ -72,18 +145,54 @@ def fit_markov_models(
 
     Args:
         max_context: The most bytes that a prediction depends on.
-        max_grams: The size of a model. The counts of rarer grams go to shorter contexts.
+        max_grams: The most keys of a model that are sent to all tasks. No likelihood depends on it.
     """
     if not 0 <= max_context <= LONGEST_CONTEXT:
         raise ValueError(f"max_context must be between 0 and {LONGEST_CONTEXT}")
     counts = count_grams(examples, functools.partial(_all_grams, max_context))
-    context = Window.partitionBy("label", F.shiftright("gram", 8))
-    weighed = materialize(counts.withColumn("mass", F.col("count") / F.sum(F.col("count") + 1).over(context)))
-    models = []
-    for label in labels:
-        frequent = weighed.where(F.col("label") == label).orderBy(F.desc("count"), "gram").limit(max_grams)
-        table = frequent.select("gram", "mass").toArrow().sort_by("gram")
-        grams, masses = table["gram"].to_numpy(), table["mass"].to_numpy()
-        contexts, owners = np.unique(grams >> 8, return_inverse=True)
-        models.append(MarkovModel(max_context, grams, masses, contexts, 1 - np.bincount(owners, masses)))
-    return models
+    roles = "stack(2, gram, count, 0L, 0L, shiftright(gram, 8), 0L, count, 1L) AS (key, count, total, kinds)"
+    by_key = counts.selectExpr("label", roles).groupBy("label", "key")
+    table = materialize(by_key.agg(*named(count="sum(count)", total="sum(total)", kinds="smallint(sum(kinds))")))
+    return [_split(table.where(F.col("label") == label), max_context, max_grams) for label in labels]
+
+
+def _likelihoods(models: Iterable[Counts], smoothings: Sequence[float], strings: Sequence[str]) -> Columns:
+    return [np.stack([counts.mean_log_likelihoods(strings, smoothings) for counts in models], axis=2).tolist()]
+
+
+def _joined_likelihoods(strings: DataFrame, models: Sequence[MarkovModel], smoothings: Sequence[float]) -> DataFrame:
+    """Each distinct ``string`` with its ``likelihoods``, computed in blocks that fetch their rare keys."""
+    frequent = [model.frequent for model in models]
+
+    def ask(block: pa.Table) -> pa.Table:
+        texts = block["string"].to_pylist()
+        keys = _distinct(np.concatenate([counts.lacking(texts) for counts in frequent]))
+        return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "key": keys})
+
+    def score(block: pa.Table, fetched: pa.Table) -> pa.Table:
+        texts, owners = block["string"].to_pylist(), fetched["model"].to_numpy()
+        whole = (counts.including(fetched.filter(owners == at)) for at, counts in enumerate(frequent))
+        return pa.table([block["string"], *_likelihoods(whole, smoothings, texts)], ["string", "likelihoods"])
+
+    strings = materialize(strings.distinct())
+    count = (strings.selectExpr("sum(octet_length(string) + 32)").first()[0] or 0) // CHUNK_CHARACTERS + 1
+    # Spark tells the two sides of a cogroup apart only if each has columns of its own.
+    asking, scoring = (
+        strings.selectExpr("string AS string", f"pmod(xxhash64(string), {count}) AS block").groupBy("block")
+        for _ in range(2)
+    )
+    rare = [model.rare.withColumn("model", F.lit(at)) for at, model in enumerate(models) if model.rare is not None]
+    fetched = asking.applyInArrow(ask, "asker long, key long").join(functools.reduce(DataFrame.union, rare), "key")
+    return scoring.cogroup(fetched.groupBy("asker")).applyInArrow(score, f"string string, {_LIKELIHOODS}")
+
+
+def with_likelihoods(
+    rows: DataFrame, name: str, string: Column, models: Sequence[MarkovModel], smoothings: Sequence[float]
+) -> DataFrame:
+    """Add a column of each row's mean log-likelihoods, by smoothing and then by model. A null string is empty."""
+    if all(model.rare is None for model in models):
+        score = functools.partial(_likelihoods, [model.frequent for model in models], smoothings)
+        return rows.withColumn(name, text_column(string, score, _LIKELIHOODS)["likelihoods"])
+    keyed = rows.select(F.struct("*").alias("row"), readable(string).alias("string"))
+    joined = keyed.join(materialize(_joined_likelihoods(keyed.select("string"), models, smoothings)), "string", "left")
+    return joined.select(F.col("row").withField(name, F.col("likelihoods")).alias("row")).select("row.*")

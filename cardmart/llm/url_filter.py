@@ -2,7 +2,8 @@
 
 One Markov model learns the accepted URLs and one the rejected. A URL's score is the difference of
 its log-likelihoods per character, and a logistic curve fitted on held-out URLs turns the score into
-the probability that the URL should be blocked.
+the probability that the URL should be blocked. The same URLs decide how strongly the models are
+smoothed, since grams that were seen once or twice would otherwise learn wrong labels by heart.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 from cardmart.functions.sql import look_up, named
 from cardmart.llm.corpus import readable
 from cardmart.llm.logistic import sigmoid
-from cardmart.llm.markov import MarkovModel, fit_markov_models
-from cardmart.llm.tasks import Columns, text_column
+from cardmart.llm.markov import MarkovModel, fit_markov_models, with_likelihoods
 from cardmart.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -31,6 +31,8 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _RULE_FIELDS = "array<struct<length: int, verdict: string, name: string, path: string>>"
 # One labelled URL in so many calibrates the models instead of training them.
 _CALIBRATION_EVERY = 5
+# The strengths that are tried, from plain Witten-Bell smoothing up.
+_SMOOTHINGS = (1.0, 4.0, 16.0, 64.0, 256.0)
 
 
 @dataclass(frozen=True)
@@ -74,32 +76,36 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two language models, and the line that maps their difference to log-odds of blocking."""
+    """The two language models, their smoothing, and the line that maps their difference to log-odds of blocking."""
 
     accepted: MarkovModel
     rejected: MarkovModel
     slope: float = 1.0
     intercept: float = 0.0
+    smoothing: float = 1.0
 
-    def _judge(self, urls: Sequence[str]) -> Columns:
-        urls = [url.lower() for url in urls]
-        ratios = self.rejected.mean_log_likelihoods(urls) - self.accepted.mean_log_likelihoods(urls)
-        return ratios, sigmoid(self.slope * ratios + self.intercept)
+    def with_log_ratios(self, pages: DataFrame, name: str, smoothings: Sequence[float]) -> DataFrame:
+        """Add a column of each whole ``url``'s score under each smoothing, whatever its case. Null is empty."""
+        scored = with_likelihoods(pages, name, F.lower(readable("url")), (self.rejected, self.accepted), smoothings)
+        return scored.withColumn(name, F.transform(name, lambda pair: pair[0] - pair[1]))
 
-    def judge(self, url: Column | str) -> Column:
-        """A struct of a whole URL's ``log_ratio`` and ``block_probability``, whatever its case. Null is empty."""
-        return text_column(url, self._judge, "log_ratio double, block_probability double")
+    def judge(self, pages: DataFrame) -> DataFrame:
+        """Add each ``url``'s ``block_probability``."""
+        name = "block_probability"
+        log_odds = F.col(name)[0] * self.slope + self.intercept
+        return self.with_log_ratios(pages, name, [self.smoothing]).withColumn(name, 1 / (1 + F.exp(-log_odds)))
 
 
-def _calibrate(ratios: np.ndarray, counts: np.ndarray, blocked: np.ndarray) -> np.ndarray:
-    """The slope and intercept of Platt scaling, drawn towards 1 and 0 where examples are few."""
+def _calibrate(ratios: np.ndarray, counts: np.ndarray, blocked: np.ndarray) -> tuple[float, float, float]:
+    """The log loss of Platt scaling, and its slope and intercept, drawn towards 1 and 0 where examples are few."""
     inputs = np.column_stack([ratios, np.ones(len(ratios))])
     assumed, line = np.array([1.0, 0.0]), np.zeros(2)
     for _ in range(50):
         predicted = sigmoid(inputs @ line)
         slope = inputs.T @ (counts * predicted - blocked) + line - assumed
         line -= np.linalg.solve((inputs.T * counts * predicted * (1 - predicted)) @ inputs + np.eye(2), slope)
-    return line
+    log_odds = inputs @ line
+    return float(counts @ np.logaddexp(0, log_odds) - blocked @ log_odds), *line.tolist()
 
 
 def fit_url_model(examples: DataFrame, max_context: int = 5, max_grams: int = 500_000) -> UrlModel:
@@ -112,14 +118,18 @@ def fit_url_model(examples: DataFrame, max_context: int = 5, max_grams: int = 50
     labelled = materialize(labelled.select("verdict", F.lower(readable("url")).alias("url")).distinct())
     held_out = F.pmod(F.xxhash64("url"), _CALIBRATION_EVERY) == 0
     model = UrlModel(*fit_markov_models(labelled.where(~held_out), (ALLOW, BLOCK), max_context, max_grams))
-    if not len(model.accepted.grams) or not len(model.rejected.grams):
+    if model.accepted.is_uniform or model.rejected.is_uniform:
         return replace(model, slope=0.0, intercept=-np.inf)
 
+    scored = model.with_log_ratios(labelled.where(held_out), "ratios", _SMOOTHINGS)
+    trials = scored.selectExpr("verdict", "posexplode_outer(ratios) AS (trial, ratio)")
     # Ratios per character lie in a narrow range, so rounding them leaves a short histogram.
-    rounded = labelled.where(held_out).select("verdict", F.round(model.judge("url")["log_ratio"], 3).alias("ratio"))
-    histogram = rounded.groupBy("ratio").agg(*named(count="count(*)", blocked=f"count_if(verdict = '{BLOCK}')"))
-    slope, intercept = _calibrate(*(column.to_numpy() for column in histogram.toArrow().sort_by("ratio").columns))
-    return replace(model, slope=slope, intercept=intercept)
+    rounded = trials.groupBy("trial", F.round("ratio", 3).alias("ratio"))
+    histogram = rounded.agg(*named(count="count(*)", blocked=f"count_if(verdict = '{BLOCK}')"))
+    trial, *columns = (column.to_numpy() for column in histogram.toArrow().sort_by("ratio").columns)
+    fits = [_calibrate(*(column[trial == at] for column in columns)) for at in range(len(_SMOOTHINGS))]
+    (_, slope, intercept), smoothing = min(zip(fits, _SMOOTHINGS))
+    return replace(model, slope=slope, intercept=intercept, smoothing=smoothing)
 
 
 def filter_urls(
@@ -132,6 +142,6 @@ def filter_urls(
     and an empty table stays empty.
     """
     ruled = apply_rules(pages, rules)
-    scored = ruled.withColumn("block_probability", (model or fit_url_model(ruled)).judge("url")["block_probability"])
+    scored = (model or fit_url_model(ruled)).judge(ruled)
     by_model = F.when(F.col("block_probability") > max_probability, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))

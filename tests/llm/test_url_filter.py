@@ -77,6 +77,29 @@ def test_held_out_urls_are_told_apart_with_calibrated_probabilities(spark):
     assert sum(row.block_probability for row in rows.values()) / 400 == pytest.approx(0.275, abs=0.05)
 
 
+def test_likelihoods_do_not_depend_on_the_grams_sent_to_all_tasks(spark):
+    examples = table_of(spark, [("one", string) for string in ("abab", "abc", "", "cé")], "label string, url string")
+    (whole,), (parted,) = (fit_markov_models(examples, ["one"], 3, max_grams) for max_grams in (1_000, 5))
+    asked = ["abab", "ba", "", "zé"]
+    assert parted.mean_log_likelihoods(asked).tolist() == whole.mean_log_likelihoods(asked).tolist()
+
+
+def test_verdicts_do_not_depend_on_the_grams_sent_to_all_tasks(spark):
+    rng = random.Random(17)
+    endings = ["org/en", "com/de", "com/fr", "net/de"]
+    urls = [f"http://{rng.choice(WORDS)}.{rng.choice(endings)}/{rng.randrange(999)}" for _ in range(5_000)]
+    rows = pages(spark, [*urls, *urls[:50], *PARSED, ""])
+
+    def judged(max_grams):
+        model = fit_url_model(apply_rules(rows, URL_RULES), max_grams=max_grams)
+        return by_id(filter_urls(rows, URL_RULES, model))
+
+    whole = judged(500_000)
+    for max_grams in (0, 200):
+        parted = judged(max_grams)
+        assert len(parted) == len(whole) and sum(parted[at] != row for at, row in whole.items()) == 0
+
+
 def test_odd_urls_and_rules_of_one_verdict_only(spark):
     urls = [None, "", "http://" + "a." * 100_000 + "net/", *(f"http://a.org/{at}" for at in range(9))]
     judged = filter_urls(pages(spark, urls), URL_RULES).collect()
