@@ -4,6 +4,7 @@ Items are embedded by random walks and indexed under sampled coordinates (see ``
 item-sized window of a document, at every word, gets the same treatment, and each item that shares a
 key with a window is verified by exact edit distance. Windows with too few of the benchmark's word
 pairs to be within reach of any item are not embedded, which cannot lose a match.
+Items of a few words turn up in running text by chance, so they are joined with whole lines instead.
 
 The index goes to the documents, so they are never shuffled. A large benchmark is cut into shards of
 bounded size, each of which takes one pass over the corpus.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.sql import named
 from cardmart.llm.alignment import best_occurrence
-from cardmart.llm.arrays import gram_hashes, owners_of, ranges
+from cardmart.llm.arrays import gram_hashes, offsets_of, owners_of, ranges
 from cardmart.llm.cgk import Walks
 from cardmart.llm.corpus import readable, texts_of, without
 from cardmart.llm.tasks import Columns, map_texts
@@ -36,6 +38,8 @@ MAX_PIECE_WORDS = 64
 _MAX_PAIR_TABLE_BITS = 22
 _WINDOWS_AT_ONCE = 1 << 12
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Search:
@@ -43,7 +47,7 @@ class Search:
 
     Attributes:
         edit_share: The share of an item's words that may be changed, added or left out.
-        min_words: Shorter items are ignored, since they turn up by chance.
+        min_words: Shorter items turn up by chance, so they count only unedited and as whole lines.
         recall: The share of leaks with the most edits allowed that is to be found. Those with fewer
             are found more surely, and verbatim ones always.
         coordinates: The coordinates of an embedding that make one key. More give fewer candidates.
@@ -179,13 +183,37 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[DataFrame]:
         count = math.ceil(count * max(largest / shard_bytes, 1.5))
 
 
+def _pieces(item_ids: list, texts: list[str]) -> Columns:
+    """The item, length and word hashes of every piece. An item without words is one empty piece."""
+    words, offsets = word_hashes(texts)
+    rows = [
+        (item_id, len(piece), piece.tobytes())
+        for item_id, (start, end) in zip(item_ids, itertools.pairwise(offsets))
+        for piece in np.array_split(words[start:end], math.ceil((end - start) / MAX_PIECE_WORDS) or 1)
+    ]
+    return list(zip(*rows))
+
+
+def _whole_lines(lengths: list[int], doc_ids: list[int], texts: list[str]) -> Columns:
+    """The document and word hashes of every run of whole lines that has one of these numbers of words."""
+    lines = [text.splitlines() for text in texts]
+    words, line_offsets = word_hashes(list(itertools.chain.from_iterable(lines)))
+    offsets, starts = line_offsets[offsets_of([len(own) for own in lines])], np.unique(line_offsets)[:-1]
+    docs, found = np.searchsorted(offsets, starts, "right") - 1, set()
+    for length in lengths:
+        whole = np.isin(starts + length, line_offsets) & (starts + length <= offsets[docs + 1])
+        found.update((doc_ids[doc], words[at : at + length].tobytes()) for doc, at in zip(docs[whole], starts[whole]))
+    return [[row[column] for row in found] for column in range(2)]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` where the document holds the item, with the fewest word ``edits`` found.
 
     Case, punctuation and spacing never matter. An item of over 64 words has leaked if one of its
-    equal pieces has. Null, empty and short texts on either side match nothing; an item without an
-    id is reported under a null id, and repeated items count once. Ids and further columns of the
-    documents: see ``corpus``.
+    equal pieces has. One of under ``min_words`` has leaked if it makes up a whole line, several lines
+    or the document. Texts without words match nothing, and the number of such items is logged as a
+    warning. An item without an id is reported under a null id, and repeated items count once. Ids and
+    further columns of the documents: see ``corpus``.
 
     Args:
         benchmark: Rows of an integer ``item_id`` and a ``text``.
@@ -194,6 +222,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_S
     for shard in _shards(benchmark, search.shard_bytes):
         index = BenchmarkIndex(*shard.toArrow().to_pydict().values(), search)
         passes.append(materialize(map_texts(texts, index.search, "doc_id long, item_id long, edits int")))
+    items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text")).distinct()
+    pieces = materialize(map_texts(items, _pieces, "item_id long, length int, words binary"))
+    counts = dict(pieces.groupBy("length").count().collect())
+    if 0 in counts:
+        log.warning("%d benchmark items hold no word and are not searched for.", counts[0])
+    if short := [length for length in counts if 0 < length < search.min_words]:
+        lines = map_texts(texts, functools.partial(_whole_lines, short), "doc_id long, words binary")
+        found = lines.join(pieces.where(F.col("length").isin(short)), "words")
+        passes.append(materialize(found.selectExpr("doc_id", "item_id", "0 AS edits")))
     matches = functools.reduce(DataFrame.unionByName, passes)
     return matches.groupBy("doc_id", "item_id").agg(*named(edits="min(edits)"))
 

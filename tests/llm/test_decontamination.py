@@ -34,5 +34,16 @@ def test_verbatim_leaks_anywhere_whatever_the_case_and_the_shards(spark):
         assert len(rows) == len(leaking + clean)
 
 
+def test_short_items_leak_as_whole_lines_and_wordless_ones_are_counted(spark, caplog):
+    items = [(1, "Who wrote it?"), (2, "Straße"), (3, "a b c d e"), (4, "who wrote it"), (5, "?!"), (6, None)]
+    leaking = ["who wrote it", "Above it\r\n WHO, wrote it!\nBelow", "Who\n\nwrote\nit", "STRASSE\nx\na b c d e\n"]
+    clean = ["Guess who wrote it", "who wrote it down", "who wrote", "it", "a b c d x", "?!", *ODD_TEXTS]
+    docs, benchmark = table(spark, enumerate(leaking + clean)).coalesce(1), table(spark, items, "item_id")
+    expected = [(doc, item, 0) for doc in range(3) for item in (1, 4)] + [(3, 2, 0), (3, 3, 0)]
+    assert sorted(map(tuple, find_leaks(docs, benchmark).collect())) == expected
+    assert "2 benchmark items hold no word" in caplog.text
+    assert drop_contaminated(docs, benchmark).count() == len(clean)
+
+
 def test_an_empty_benchmark_leaves_all_documents(spark):
     assert drop_contaminated(table(spark, enumerate(ODD_TEXTS)), table(spark, [], "item_id")).count() == len(ODD_TEXTS)
