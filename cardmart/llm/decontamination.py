@@ -6,8 +6,8 @@ key with a window is verified by exact edit distance. Windows with too few of th
 pairs to be within reach of any item are not embedded, which cannot lose a match.
 Items of a few words turn up in running text by chance, so they are joined with whole lines instead.
 
-The index goes to the documents, so they are never shuffled. A large benchmark is cut into shards of
-bounded size, each of which takes one pass over the corpus.
+The items' keys are computed in tasks. Those of a small benchmark then go to the documents. Those of a
+large one stay in a table that is joined with the windows' keys, so one pass over the corpus serves any size.
 """
 
 from __future__ import annotations
@@ -16,27 +16,28 @@ import functools
 import itertools
 import logging
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.sql import named
 from cardmart.llm.alignment import best_occurrence
-from cardmart.llm.arrays import gram_hashes, offsets_of, owners_of, ranges
+from cardmart.llm.arrays import gram_hashes, offsets_of, owners_of, places_by_value, ranges, run_starts
 from cardmart.llm.cgk import Walks
 from cardmart.llm.corpus import readable, texts_of, without
-from cardmart.llm.tasks import Columns, map_texts
+from cardmart.llm.tasks import Columns, chunks, map_batches, map_texts, rows_of
 from cardmart.llm.words import word_hashes
 from cardmart.scratch import materialize
 
 # Walks lose each other over long distances, so a longer item is searched for in pieces.
 MAX_PIECE_WORDS = 64
-_MAX_PAIR_TABLE_BITS = 22
+_MAX_TABLE_BITS = 22
 _WINDOWS_AT_ONCE = 1 << 12
+_MATCHES = "doc_id long, words binary, edits int"
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,7 @@ class Search:
         recall: The share of leaks with the most edits allowed that is to be found. Those with fewer
             are found more surely, and verbatim ones always.
         coordinates: The coordinates of an embedding that make one key. More give fewer candidates.
-        shard_bytes: The benchmark text that is indexed at once.
+        shard_bytes: The most benchmark text whose index is sent to all tasks. No match depends on it.
     """
 
     edit_share: float = 0.2
@@ -68,24 +69,15 @@ class Search:
 DEFAULT_SEARCH = Search()
 
 
-class _Table:
-    """The hash table of all pieces of one length."""
+class _Shape:
+    """How pieces of one length are searched for, given the fewest distinct word pairs in any of them."""
 
-    def __init__(self, items_by_piece: dict[tuple[int, ...], set], search: Search) -> None:
-        self.pieces, self.item_ids = np.array(list(items_by_piece), np.uint64), list(items_by_piece.values())
-        self.length = self.pieces.shape[1]
-        self.edits = math.floor(round(search.edit_share * self.length, 6))
-        self.walks = Walks.for_recall(self.length, self.edits, search.coordinates, search.recall)
-        keys = self.walks.keys(self.pieces).ravel()
-        order = np.argsort(keys)
-        self.keys, self.holders = keys[order], (order // self.walks.repetitions).astype(np.int32)
+    def __init__(self, length: int, distinct_pairs: int, search: Search) -> None:
+        self.length, self.edits = length, math.floor(round(search.edit_share * length, 6))
+        self.walks = Walks.for_recall(length, self.edits, search.coordinates, search.recall)
         # An edit breaks at most two word pairs.
-        self.least_pairs = self.length - 1 - 2 * self.edits
-        self.least_distinct_pairs = _distinct_per_row(self.pairs()).min() - 2 * self.edits
-
-    def pairs(self) -> np.ndarray:
-        """The hashes of each piece's word pairs."""
-        return gram_hashes(self.pieces.T, 2).T
+        self.least_pairs = length - 1 - 2 * self.edits
+        self.least_distinct_pairs = distinct_pairs - 2 * self.edits
 
     def possible_starts(self, known: np.ndarray, pairs: np.ndarray) -> Iterator[np.ndarray]:
         """In parts, the words from which enough of the pieces' pairs follow. Those stand at the places ``known``."""
@@ -104,94 +96,138 @@ class _Table:
             if len(part):
                 yield part
 
-    def collisions(self, windows: np.ndarray) -> set[tuple[int, int]]:
-        """Each window and piece that have the same key in some walk."""
-        keys = self.walks.keys(windows).ravel()
-        low = np.searchsorted(self.keys, keys)
-        counts = np.searchsorted(self.keys, keys, "right") - low
-        hit_windows, pieces = owners_of(counts) // self.walks.repetitions, self.holders[ranges(low, counts)]
-        return set(zip(hit_windows.tolist(), pieces.tolist()))
-
 
 def _distinct_per_row(values: np.ndarray) -> np.ndarray:
     """The number of different values other than zero in each row."""
     return np.count_nonzero(np.diff(np.sort(values, axis=1), axis=1, prepend=np.uint64(0)), axis=1)
 
 
-class BenchmarkIndex:
-    """The tables of some benchmark items, and for each word pair the lengths of the pieces that hold it."""
+def _columns(rows: Collection[tuple], count: int) -> Columns:
+    return [[row[column] for row in rows] for column in range(count)]
 
-    def __init__(self, item_ids: list, texts: list[str], search: Search) -> None:
-        words, offsets = word_hashes(texts)
-        by_length: dict[int, dict] = defaultdict(lambda: defaultdict(set))
-        for item_id, (start, end) in zip(item_ids, itertools.pairwise(offsets)):
-            if end - start >= search.min_words:
-                for piece in np.array_split(words[start:end], math.ceil((end - start) / MAX_PIECE_WORDS)):
-                    by_length[len(piece)][tuple(piece.tolist())].add(item_id)
-        self.tables = [_Table(pieces, search) for pieces in by_length.values()]
-        self.pair_bits = min(len(words).bit_length() + 4, _MAX_PAIR_TABLE_BITS)
-        self.lengths_by_pair = np.zeros(1 << self.pair_bits, np.uint64)
-        for table in self.tables:
-            self.lengths_by_pair[self._cells(table.pairs())] |= np.uint64(1 << table.length - 1)
-
-    def _cells(self, pairs: np.ndarray) -> np.ndarray:
-        return (pairs >> 64 - self.pair_bits).astype(np.int64)
-
-    def search(self, doc_ids: list[int], texts: list[str]) -> Columns:
-        """The verified matches in some documents, as columns of document, item and edits."""
+
+class _Flags:
+    """64 flags for each hash, in a table of bounded size. Hashes that share a cell share their flags."""
+
+    def __init__(self, rows: DataFrame, cells: int) -> None:
+        """Set each row's ``flag`` for its ``hash``."""
+        bits = min(cells.bit_length(), _MAX_TABLE_BITS)
+        self.shift, self.cells = 64 - bits, np.zeros(1 << bits, np.int64)
+        by_cell = rows.groupBy(F.shiftrightunsigned("hash", self.shift))
+        places, flags = by_cell.agg(*named(flags="bit_or(shiftleft(1L, flag))")).toArrow().columns
+        self.cells[places.to_numpy()] = flags.to_numpy()
+
+    def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
+        return self.cells[(hashes.view(np.uint64) >> self.shift).view(np.int64)]
+
+
+@dataclass(frozen=True)
+class _Sieve:
+    """The shapes by their length, and for each word pair the lengths of the pieces that hold it."""
+
+    shapes: dict[int, _Shape]
+    lengths_by_pair: _Flags
+
+    def stretches(self, doc_ids: list[int], texts: list[str]) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
+        """Where a piece may begin: the document, the piece's length, the words around, and the windows' keys."""
         words, offsets = word_hashes(texts)
         pairs = gram_hashes(words, 2)
-        lengths = self.lengths_by_pair[self._cells(pairs)]
+        lengths = self.lengths_by_pair[pairs]
         known = np.flatnonzero(lengths)
         lengths = lengths[known]
-        matches = [
-            (doc_ids[doc], item_id, edits)
-            for table in self.tables
-            for starts in table.possible_starts(known[lengths & np.uint64(1 << table.length - 1) > 0], pairs)
-            for doc, piece, edits in _verified(table, starts, words, offsets)
-            for item_id in table.item_ids[piece]
-        ]
-        return [[match[column] for match in matches] for column in range(3)]
-
-
-def _verified(table: _Table, starts: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
-    """The document, piece and edits of every piece that occurs around a window with which it collides."""
-    length, docs = table.length, np.searchsorted(offsets, starts, "right") - 1
-    places = starts[:, None] + np.arange(length)
-    windows = words.take(places, mode="clip") * (places < offsets[docs + 1, None])
-    # Neighbouring windows collide with the same piece, so each stretch of a document is searched once.
-    stretches = (starts - offsets[docs]) // length
+        for length, shape in self.shapes.items():
+            for starts in shape.possible_starts(known[lengths.view(np.uint64) & np.uint64(1 << length - 1) > 0], pairs):
+                docs, places = np.searchsorted(offsets, starts, "right") - 1, starts[:, None] + np.arange(length)
+                keys = shape.walks.keys(words.take(places, mode="clip") * (places < offsets[docs + 1, None]))
+                # Neighbouring windows collide with the same piece, so each stretch of a document is searched once.
+                begins = starts - (starts - offsets[docs]) % length
+                firsts = run_starts(begins)
+                for doc, begin, own in zip(docs[firsts], begins[firsts], np.split(keys.view(np.int64), firsts[1:])):
+                    around = words[max(begin - length, offsets[doc]) : min(begin + 3 * length, offsets[doc + 1])]
+                    own = np.sort(own, axis=None)
+                    yield doc_ids[doc], length, around.tobytes(), own[run_starts(own)]
+
+
+class _Table:
+    """The hash table of all pieces of one length."""
+
+    def __init__(self, pieces: pa.Table) -> None:
+        self.pieces, keys = pieces["words"].to_pylist(), pieces["keys"].combine_chunks().flatten().to_numpy()
+        order = np.argsort(keys)
+        self.keys, self.holders = keys[order], (order // (len(keys) // len(pieces))).astype(np.int32)
+
+    def collisions(self, keys: np.ndarray) -> list[bytes]:
+        """The pieces that have one of these keys."""
+        low = np.searchsorted(self.keys, keys)
+        holders = self.holders[ranges(low, np.searchsorted(self.keys, keys, "right") - low)]
+        return [self.pieces[piece] for piece in set(holders.tolist())]
+
+
+def _verified(shapes: dict[int, _Shape], candidates: Iterable[tuple[int, bytes, bytes]]) -> Columns:
+    """The document, piece and edits of each candidate whose piece does occur in the words around its stretch."""
     found = set()
-    for doc, stretch, piece in {(docs[at], stretches[at], piece) for at, piece in table.collisions(windows)}:
-        around = words[offsets[doc] : offsets[doc + 1]][max(stretch - 1, 0) * length : (stretch + 3) * length]
-        edits = best_occurrence(table.pieces[piece].tolist(), around.tolist())
-        if edits <= table.edits:
-            found.add((doc, piece, edits))
-    return found
+    for doc_id, piece, around in candidates:
+        pattern, text = (np.frombuffer(words, np.uint64).tolist() for words in (piece, around))
+        edits = best_occurrence(pattern, text)
+        if edits <= shapes[len(pattern)].edits:
+            found.add((doc_id, piece, edits))
+    return _columns(found, 3)
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[DataFrame]:
-    """The distinct items, in parts that each hold at most ``shard_bytes`` besides their longest item."""
-    items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text")).distinct()
-    items = materialize(items.selectExpr("*", "octet_length(text) + 8 AS bytes", "xxhash64(item_id, text) AS lot"))
-    count = 1
-    while True:
-        sizes = items.groupBy(F.pmod("lot", count)).agg(*named(size="sum(bytes) - max(bytes)"))
-        largest = sizes.agg(F.max("size")).first()[0] or 0
-        if largest <= shard_bytes:
-            return (items.where(F.pmod("lot", count) == shard).select("item_id", "text") for shard in range(count))
-        count = math.ceil(count * max(largest / shard_bytes, 1.5))
+def _embedded(shapes: dict[int, _Shape], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Rows of a piece's length and words, with the hashes of its word pairs and its key in each walk."""
+    for chunk in chunks(rows_of(batches), lambda _: 1, _WINDOWS_AT_ONCE):
+        for length, places in places_by_value(np.array([length for length, _ in chunk])):
+            pieces = [chunk[at][1] for at in places]
+            words = np.frombuffer(b"".join(pieces), np.uint64).reshape(-1, length)
+            pairs, keys = np.ascontiguousarray(gram_hashes(words.T, 2).T), shapes[length].walks.keys(words)
+            yield [length] * len(pieces), pieces, list(pairs.view(np.int64)), list(keys.view(np.int64))
+
+
+def _looked_up(texts: DataFrame, pieces: DataFrame, sieve: _Sieve) -> DataFrame:
+    """The matches of pieces that are few enough to be sent to all tasks."""
+    held = pieces.select("length", "words", "keys").toArrow()
+    tables = {length: _Table(held.take(places)) for length, places in places_by_value(held["length"].to_numpy())}
+
+    def search(doc_ids: list[int], texts: list[str]) -> Columns:
+        candidates = (
+            (doc_id, piece, around)
+            for doc_id, length, around, keys in sieve.stretches(doc_ids, texts)
+            for piece in tables[length].collisions(keys)
+        )
+        return _verified(sieve.shapes, candidates)
+
+    return map_texts(texts, search, _MATCHES)
+
+
+def _joined(texts: DataFrame, pieces: DataFrame, sieve: _Sieve) -> DataFrame:
+    """The same matches for any number of pieces. Keys that surely belong to no piece are not shuffled."""
+    piece_keys, shapes = pieces.selectExpr("piece", "length", "explode(array_distinct(keys)) AS key"), sieve.shapes
+    known = _Flags(piece_keys.selectExpr("key AS hash", "int(key & 63) AS flag"), piece_keys.count())
+
+    def ask(doc_ids: list[int], texts: list[str]) -> Columns:
+        rows = ((*row, keys[known[keys] >> (keys & 63) & 1 > 0]) for *row, keys in sieve.stretches(doc_ids, texts))
+        return _columns([row for row in rows if len(row[-1])], 4)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (_verified(shapes, chunk) for chunk in chunks(rows_of(batches), lambda _: 1, _WINDOWS_AT_ONCE))
+
+    stretches = map_texts(texts, ask, "doc_id long, length int, around binary, keys array<long>")
+    stretches = materialize(stretches.withColumn("stretch", F.monotonically_increasing_id()))
+    collisions = stretches.selectExpr("stretch", "length", "explode(keys) AS key").join(piece_keys, ["length", "key"])
+    candidates = collisions.select("stretch", "piece").distinct().join(pieces.select("piece", "words"), "piece")
+    return map_batches(candidates.join(stretches, "stretch").select("doc_id", "words", "around"), verify, _MATCHES)
 
 
 def _pieces(item_ids: list, texts: list[str]) -> Columns:
-    """The item, length and word hashes of every piece. An item without words is one empty piece."""
+    """Every piece's item, length, word hashes and number of distinct pairs. An item has at least one piece."""
     words, offsets = word_hashes(texts)
     rows = [
-        (item_id, len(piece), piece.tobytes())
+        (item_id, len(piece), piece.tobytes(), len(set(itertools.pairwise(piece.tolist()))))
         for item_id, (start, end) in zip(item_ids, itertools.pairwise(offsets))
         for piece in np.array_split(words[start:end], math.ceil((end - start) / MAX_PIECE_WORDS) or 1)
     ]
-    return list(zip(*rows))
+    return _columns(rows, 4)
 
 
 def _whole_lines(lengths: list[int], doc_ids: list[int], texts: list[str]) -> Columns:
@@ -203,7 +239,7 @@ def _whole_lines(lengths: list[int], doc_ids: list[int], texts: list[str]) -> Co
     for length in lengths:
         whole = np.isin(starts + length, line_offsets) & (starts + length <= offsets[docs + 1])
         found.update((doc_ids[doc], words[at : at + length].tobytes()) for doc, at in zip(docs[whole], starts[whole]))
-    return [[row[column] for row in found] for column in range(2)]
+    return _columns(found, 2)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
@@ -218,20 +254,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_S
     Args:
         benchmark: Rows of an integer ``item_id`` and a ``text``.
     """
-    texts, passes = texts_of(docs), []
-    for shard in _shards(benchmark, search.shard_bytes):
-        index = BenchmarkIndex(*shard.toArrow().to_pydict().values(), search)
-        passes.append(materialize(map_texts(texts, index.search, "doc_id long, item_id long, edits int")))
+    texts = texts_of(docs)
     items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text")).distinct()
-    pieces = materialize(map_texts(items, _pieces, "item_id long, length int, words binary"))
-    counts = dict(pieces.groupBy("length").count().collect())
-    if 0 in counts:
-        log.warning("%d benchmark items hold no word and are not searched for.", counts[0])
-    if short := [length for length in counts if 0 < length < search.min_words]:
+    pieces = materialize(map_texts(items, _pieces, "item_id long, length int, words binary, distinct_pairs int"))
+    by_length = pieces.groupBy("length").agg(*named(pieces="count(*)", pairs="min(distinct_pairs)")).collect()
+    if wordless := sum(row.pieces for row in by_length if not row.length):
+        log.warning("%d benchmark items hold no word and are not searched for.", wordless)
+
+    passes = [texts.selectExpr("doc_id", "X'' AS words", "0 AS edits").where(F.lit(False))]
+    if short := [row.length for row in by_length if 0 < row.length < search.min_words]:
         lines = map_texts(texts, functools.partial(_whole_lines, short), "doc_id long, words binary")
-        found = lines.join(pieces.where(F.col("length").isin(short)), "words")
-        passes.append(materialize(found.selectExpr("doc_id", "item_id", "0 AS edits")))
+        passes.append(lines.withColumn("edits", F.lit(0)))
+    shapes = {length: _Shape(length, pairs, search) for length, _, pairs in by_length if length >= search.min_words}
+    if shapes:
+        distinct = pieces.where(F.col("length") >= search.min_words).select("length", "words").distinct()
+        layout = "length int, words binary, pairs array<long>, keys array<long>"
+        embedded = map_batches(distinct, functools.partial(_embedded, shapes), layout)
+        embedded = materialize(embedded.withColumn("piece", F.monotonically_increasing_id()))
+        pairs = embedded.selectExpr("explode(pairs) AS hash", "length - 1 AS flag")
+        sieve = _Sieve(shapes, _Flags(pairs, 16 * sum(row.length * row.pieces for row in by_length)))
+        fits = items.selectExpr("sum(octet_length(text) + 8)").first()[0] <= search.shard_bytes
+        passes.append((_looked_up if fits else _joined)(texts, embedded, sieve))
     matches = functools.reduce(DataFrame.unionByName, passes)
+    matches = materialize(matches.join(pieces.select("item_id", "words").distinct(), "words").drop("words"))
     return matches.groupBy("doc_id", "item_id").agg(*named(edits="min(edits)"))
 
 

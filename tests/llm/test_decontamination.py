@@ -45,5 +45,27 @@ def test_short_items_leak_as_whole_lines_and_wordless_ones_are_counted(spark, ca
     assert drop_contaminated(docs, benchmark).count() == len(clean)
 
 
+def test_a_large_benchmark_gives_the_same_leaks_without_more_scans(spark):
+    rng = random.Random(12)
+    items = [words(rng, size) for size in (6, 15, 40, 64, 100) * 6]
+    texts = [words(rng, 20) + edited(rng, item, len(item) // 10) + words(rng, 9) for item in items * 2]
+    docs = table(spark, enumerate(map(" ".join, texts)))
+    benchmark = table(spark, enumerate(map(" ".join, items)), "item_id")
+
+    def leaks_and_rows_read(search):
+        read = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        return sorted(find_leaks(docs.mapInArrow(counted, docs.schema), benchmark, search).collect()), read.value
+
+    (leaks, read), (joined_leaks, joined_read) = map(leaks_and_rows_read, (Search(), Search(shard_bytes=2_000)))
+    assert joined_leaks == leaks and [leak[:2] for leak in leaks] == [(doc, doc % 30) for doc in range(60)]
+    assert joined_read == read
+
+
 def test_an_empty_benchmark_leaves_all_documents(spark):
     assert drop_contaminated(table(spark, enumerate(ODD_TEXTS)), table(spark, [], "item_id")).count() == len(ODD_TEXTS)
