@@ -13,6 +13,8 @@ from cardmart.functions.sql import constant
 
 # No character beyond this one has a canonical decomposition.
 _LAST_DECOMPOSABLE = 0x2FA1D
+# Up to here lie the letters of Spanish and its neighbours, and no mark that stands on its own.
+_LAST_LATIN = "ÿ"
 
 # A Hangul syllable is numbered by its leading consonant, its vowel and its trailing consonant, if any.
 _FIRST_SYLLABLE, _LAST_SYLLABLE = "가", "힣"
@@ -23,10 +25,13 @@ _LEADS, _VOWELS, _TAILS = (
 
 @functools.cache
 def _bare_forms() -> tuple[dict[str, str], dict[str, str]]:
-    """Each decomposable character without its nonspacing marks: those that leave one character, and the others."""
+    """Each decomposable character without its nonspacing marks: those that leave one character, and the others.
+
+    Hangul syllables are computed instead of listed.
+    """
     single, other = {}, {}
     for character in map(chr, range(_LAST_DECOMPOSABLE + 1)):
-        if unicodedata.decomposition(character)[:1] not in ("", "<"):
+        if not unicodedata.is_normalized("NFD", character) and not _FIRST_SYLLABLE <= character <= _LAST_SYLLABLE:
             parts = unicodedata.normalize("NFD", character)
             bare = "".join(part for part in parts if unicodedata.category(part) != "Mn")
             (single if len(bare) == 1 else other)[character] = bare
@@ -45,6 +50,10 @@ def _expanded(text: str) -> str:
     return f"array_join(transform(split({text}, ''), letter -> {parts}), '')"
 
 
+def _translated(text: str, forms: dict[str, str]) -> str:
+    return f"translate({text}, '{''.join(forms)}', '{''.join(forms.values())}')"
+
+
 def fold(text: str, letters: str | None = None) -> str:
     """The text canonically decomposed, without nonspacing marks and in lower case.
 
@@ -57,7 +66,11 @@ def fold(text: str, letters: str | None = None) -> str:
     (single, other), letters = _bare_forms(), letters or text
     needs_expanding = f"{letters} RLIKE '[{_FIRST_SYLLABLE}-{_LAST_SYLLABLE}{''.join(other)}]'"
     expanded = f"if({needs_expanding}, {_expanded(text)}, {text})"
-    decomposed = f"translate({expanded}, '{''.join(single)}', '{''.join(single.values())}')"
-    bare = rf"if(octet_length({letters}) = length({letters}), {text}, regexp_replace({decomposed}, r'\p{{Mn}}', ''))"
+    latin = {character: bare for character, bare in single.items() if character <= _LAST_LATIN}
+    bare = rf"""CASE
+        WHEN octet_length({letters}) = length({letters}) THEN {text}
+        WHEN {letters} RLIKE r'^[\x00-{_LAST_LATIN}]*+\z' THEN {_translated(text, latin)}
+        ELSE regexp_replace({_translated(expanded, single)}, r'\p{{Mn}}', '')
+    END"""
     # Under a Turkish locale ``lower`` would give a capital I no dot.
     return f"lower(replace({bare}, 'I', 'i'))"

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import unicodedata
 from datetime import date, timedelta
 from decimal import Decimal
@@ -195,6 +196,19 @@ def test_folding_is_full_canonical_decomposition(spark):
     assert evaluate(spark, fold("text"), texts) == {text: decomposed[text].translate(marks).lower() for text in texts}
 
 
+def test_folding_of_latin_text_alone_agrees_with_python(spark):
+    texts = [f"{chr(point)}É" for point in range(256)]
+    bare = ("".join(part for part in unicodedata.normalize("NFD", text) if part < "\u0300") for text in texts)
+    assert evaluate(spark, fold("text"), texts) == dict(zip(texts, map(str.lower, bare)))
+
+
+def test_the_folding_expression_stays_small():
+    """Java matches a character class by one nested call for each member, so a long class overflows its stack."""
+    expression = fold("text")
+    assert len(expression.encode()) < 16_000
+    assert max(map(len, re.findall(r"RLIKE r?'([^']*)'", expression))) < 100
+
+
 def test_title_case_agrees_with_python(spark):
     chance = random.Random(3)
     texts = {"".join(chance.choices("aZéÑяЖ \t-'1$\\\u0301店🛒", k=chance.randint(0, 12))) for _ in range(1000)}
