@@ -15,9 +15,11 @@ from cardmart.llm.decontamination import flag_contaminated
 from cardmart.llm.exact_dedup import group_copies, without_whitespace
 from cardmart.llm.html_text import extract_text
 from cardmart.llm.language_id import fit_language_filters
+from cardmart.llm.lexical_search import InvertedIndex
 from cardmart.llm.line_dedup import remove_repeated_lines
 from cardmart.llm.near_dedup import near_duplicate_classes
 from cardmart.llm.quality import classify_quality
+from cardmart.llm.resampling import resample
 from cardmart.llm.suffix_dedup import remove_repeated_strings
 from cardmart.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 
@@ -61,6 +63,65 @@ SELECT doc_id, if(parts IS NULL, NULL, coalesce(text, '')) AS text, coalesce(len
 FROM split LEFT JOIN kept USING (doc_id)
 """
 
+_TERMS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+# What ``best_matches`` returns, stated for DuckDB.
+BEST_MATCHES_SQL = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents)
+    GROUP BY doc_id, term),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
+corpus AS (SELECT count(*) AS documents, sum(n) AS terms FROM lengths),
+dampings AS (SELECT doc_id, 12 * (75 + 25 * n * documents // terms) AS damping FROM lengths, corpus),
+weights AS (
+    SELECT term, CAST(floor(1000 * ln(CAST(2 * documents + 2 AS DOUBLE) / (2 * count(*) + 1))) AS BIGINT) AS weight
+    FROM postings, corpus GROUP BY term, documents),
+scores AS (
+    SELECT item_id, doc_id, CAST(sum(weight * (1000000000 * tf // (1000 * tf + damping))) AS BIGINT) AS score
+    FROM (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN dampings USING (doc_id) GROUP BY item_id, doc_id)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+# What ``benchmark_like_sample`` returns, stated for DuckDB, which has no function for a CRC-32.
+BENCHMARK_LIKE_SAMPLE_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, {_TERMS} AS words FROM documents UNION ALL SELECT NULL, {_TERMS} FROM benchmark),
+features AS (
+    SELECT doc_id, unnest(list_transform(range(1, len(words) - more + 1),
+                                         lambda start: array_to_string(words[start:start + more], ' '))) AS feature
+    FROM texts, range(3) AS runs(more)),
+crc_table AS (
+    SELECT list_transform(range(256), lambda byte:
+        list_reduce(range(8), lambda crc, bit: xor(crc >> 1, (crc & 1) * 3988292384), byte)) AS steps),
+buckets AS (
+    SELECT feature, xor(4294967295, list_reduce(
+        list_transform(regexp_extract_all(hex(feature), '..'), lambda digits: CAST('0x' || digits AS BIGINT)),
+        lambda crc, byte: xor(crc >> 8, steps[1 + xor(crc & 255, byte)]), 4294967295)) % 10000 AS bucket
+    FROM (SELECT DISTINCT feature FROM features), crc_table),
+hashed AS (SELECT doc_id, bucket FROM features JOIN buckets USING (feature)),
+counts AS (SELECT bucket, count(doc_id) AS s, count(*) - count(doc_id) AS t FROM hashed GROUP BY bucket),
+gains AS (
+    SELECT bucket, floor(1000 * ln(CAST((t + 1) * (sum(s) OVER () + 10000) AS DOUBLE)
+                                   / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts),
+sums AS (SELECT doc_id, count(*) AS found, sum(gain) AS gained FROM hashed JOIN gains USING (bucket) GROUP BY doc_id),
+scored AS (
+    SELECT doc_id, coalesce(found, 0) AS n_features, CAST(coalesce(gained, 0) AS BIGINT) AS weight,
+           len(words) >= 20 AS eligible, CAST('0x' || left(sha256('42:' || doc_id), 8) AS BIGINT) AS lot,
+           weight + CAST(floor(-1000 * ln(-ln((CAST(lot AS DOUBLE) + 0.5) / 4294967296))) AS BIGINT) AS score
+    FROM texts LEFT JOIN sums USING (doc_id) WHERE doc_id IS NOT NULL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY eligible ORDER BY score DESC, doc_id) AS place,
+           5 * count(*) OVER (PARTITION BY eligible) // 100 AS drawn
+    FROM scored)
+SELECT doc_id, n_features, weight, score, if(eligible AND place <= drawn, place, NULL) AS rank FROM ranked
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
@@ -134,3 +195,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's visible text."""
     return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "text")
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by BM25."""
+    items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    found = InvertedIndex.build(read_table(spark, data_dir, "documents")).search(items)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance weight with the benchmark as target, and the ranks of the 5% that are drawn."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

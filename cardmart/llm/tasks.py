@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
+import numpy.typing as npt
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +27,11 @@ _COUNTS_HELD = 1 << 20
 Columns = Sequence[Sequence]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def chunks[Item](items: Iterable[Item], size_of: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
     """The items in order, in lists that end with the item that brings their size to ``limit``."""
     chunk, size = [], 0
@@ -49,7 +57,35 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_CONVERTED_AT_ONCE).columns))
 
 
-def _keyed_texts(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[list, list[str]]]:
+def tables_by(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """Each run of rows that agree in some integer columns, as a table."""
+
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, end in itertools.pairwise([0, *changes.tolist(), len(batch)]):
+                yield values[start].tolist(), batch[start:end]
+
+    for _, run in itertools.groupby(pieces(), lambda piece: piece[0]):
+        yield pa.Table.from_batches([rows for _, rows in run])
+
+
+def cut_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values from each bound to the next."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values.tobytes())])
+
+
+def joined_bytes(column: pa.Array | pa.ChunkedArray, dtype: npt.DTypeLike) -> np.ndarray:
+    """The binary values of a column end to end, as one read-only array."""
+    values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), pa.scalar(b"", values.type))
+    return np.frombuffer(joined.as_buffer(), dtype)
+
+
+def keyed_texts(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[list, list[str]]]:
+    """The keys and texts of batches of these two columns, about ``limit`` characters at a time."""
     for chunk in chunks(rows_of(batches), lambda row: _cost(row[1]), limit):
         yield [key for key, _ in chunk], [text for _, text in chunk]
 
@@ -89,7 +125,7 @@ def map_texts(
     rows: DataFrame, function: Callable[[list, list[str]], Columns], schema: str, limit: int = CHUNK_CHARACTERS
 ) -> DataFrame:
     """Call ``function(keys, texts)`` on chunks of a table of a key and a text. Texts are never cut."""
-    return map_batches(rows, lambda batches: (function(*chunk) for chunk in _keyed_texts(batches, limit)), schema)
+    return map_batches(rows, lambda batches: (function(*chunk) for chunk in keyed_texts(batches, limit)), schema)
 
 
 def text_column(text: Column | str, function: Callable[[list[str]], Columns], schema: str) -> Column:
@@ -114,7 +150,7 @@ def count_grams(labelled: DataFrame, grams_of: Callable[[list[str]], np.ndarray]
     """
 
     def chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for labels, texts in _keyed_texts(batches, CHUNK_CHARACTERS):
+        for labels, texts in keyed_texts(batches, CHUNK_CHARACTERS):
             for label in set(labels):
                 own = [text for other, text in zip(labels, texts) if other == label]
                 grams, counts = np.unique(grams_of(own).view(np.int64), return_counts=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -35,6 +36,12 @@ def edited(rng: random.Random, sequence: Sequence[str], edits: int) -> list[str]
     return result
 
 
+def plain_terms(text: str | None) -> list[str]:
+    """The terms of a text, by a regular expression."""
+    lowered = (text or "").encode().lower().decode()
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
 def table(spark: SparkSession, rows: Iterable[tuple], key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of an id and a text, over three partitions."""
     rows = list(rows)

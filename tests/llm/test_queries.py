@@ -13,8 +13,13 @@ from tests.support import assert_same_rows, data_folder, duckdb_over
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.exact_duplicates, queries.EXACT_DUPLICATES_SQL), (queries.repeated_lines, queries.REPEATED_LINES_SQL)],
-    ids=["copies", "lines"],
+    [
+        (queries.exact_duplicates, queries.EXACT_DUPLICATES_SQL),
+        (queries.repeated_lines, queries.REPEATED_LINES_SQL),
+        (queries.best_matches, queries.BEST_MATCHES_SQL),
+        (queries.benchmark_like_sample, queries.BENCHMARK_LIKE_SAMPLE_SQL),
+    ],
+    ids=["copies", "lines", "matches", "sample"],
 )
 def test_query_gives_what_its_sql_gives(spark, query, statement):
     result, expected = query(spark, data_folder("sf0.01")), duckdb_over(data_folder("sf0.01")).sql(statement)
