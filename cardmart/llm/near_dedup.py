@@ -3,11 +3,11 @@
 Two documents are linked if they share a sketch and their alignment reaches the threshold. The
 classes are the connected components of all such links, yet the pairs of a bucket are never listed:
 
-1. Documents with the same words are represented by the one with the least id.
+1. Every text is a ``node``, and those with the same words are represented by one of them.
 2. Each member of a bucket is aligned with the bucket's leader. That is one pair per member, and it
    joins nearly all of even a huge family of near copies.
 3. Buckets that still span several classes are mostly held together by boilerplate. A document can
-   only have a link left if other classes hold enough of its shingles; all others are set aside.
+   only have a link left if shingles of other classes cover enough of it; all others are set aside.
 4. What remains is joined across classes, in tiles, under bounds that no similar pair can fail. In a
    large bucket, a document first meets a small part of it and is aligned with its best partner
    there. Steps 3 and 4 repeat with ever larger parts, so only documents that have found no way into
@@ -27,10 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.sql import derive, named
-from cardmart.llm.blocks import shuffle_partitions
 from cardmart.llm.corpus import per_document, texts_of, without
 from cardmart.llm.order_minhash import PARITY_WORDS, ROUNDING, OrderMinHash, parity
-from cardmart.llm.tasks import CHUNK_CHARACTERS, Columns, chunks, map_batches, map_texts, rows_of
+from cardmart.llm.tasks import CHUNK_CHARACTERS, Columns, chunks, map_batches, map_texts, rows_of, shuffle_partitions
 from cardmart.llm.words import word_hashes
 from cardmart.operators.components import connected_components, link_sharers
 from cardmart.operators.summaries import join_summary
@@ -43,7 +42,7 @@ TILE_MEMBERS = 128
 _FIRST_REACH, _REACH_GROWTH = 2, 16
 # A column for each word of a parity bitmap makes a far shorter join condition than an array would.
 _PARITY = tuple(f"parity{word}" for word in range(PARITY_WORDS))
-_PROFILE = f"doc_id long, words binary, size int, sketch array<long>, {', '.join(f'{word} long' for word in _PARITY)}"
+_PROFILE = f"node long, words binary, size int, sketch array<long>, {', '.join(f'{word} long' for word in _PARITY)}"
 
 
 def _words(texts: list[str]) -> list[np.ndarray]:
@@ -52,18 +51,17 @@ def _words(texts: list[str]) -> list[np.ndarray]:
     return [hashes[start:end] for start, end in itertools.pairwise(offsets.tolist())]
 
 
-def _sketch(method: OrderMinHash, doc_ids: list[int], texts: list[str]) -> Columns:
+def _sketch(method: OrderMinHash, origins: list[dict], texts: list[str]) -> Columns:
     words = _words(texts)
     contents = (b"words" + own.tobytes() if len(own) else b"other" + text.encode() for own, text in zip(words, texts))
     digests = [hashlib.blake2b(content, digest_size=16).digest() for content in contents]
-    return doc_ids, digests, [method.sketch(method.labelled(own)) for own in words]
+    return origins, digests, [method.sketch(method.labelled(own)) for own in words]
 
 
-def _profile(method: OrderMinHash, doc_ids: list[int], texts: list[str]) -> Columns:
+def _profile(method: OrderMinHash, nodes: list[int], texts: list[str]) -> Columns:
     words = _words(texts)
-    shingles = list(map(method.labelled, words))
-    sizes, sketches, bitmaps = (list(map(summary, shingles)) for summary in (len, method.sketch, parity))
-    return doc_ids, [own.tobytes() for own in words], sizes, sketches, *np.column_stack(bitmaps)
+    sketches, bitmaps = [method.sketch(method.labelled(own)) for own in words], list(map(parity, words))
+    return nodes, [own.tobytes() for own in words], list(map(len, words)), sketches, *np.column_stack(bitmaps)
 
 
 def _align(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -75,13 +73,14 @@ def _align(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _list_shingles(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for chunk in chunks(rows_of(batches), lambda row: len(row[2]), CHUNK_CHARACTERS):
-        doc_ids, classes, words = zip(*chunk)
-        yield doc_ids, classes, [method.labelled(np.frombuffer(own, np.uint32)).view(np.int64) for own in words]
+        nodes, classes, packed = zip(*chunk)
+        words = [np.frombuffer(own, np.uint32) for own in packed]
+        yield nodes, classes, list(map(len, words)), [method.shingles(own).view(np.int64) for own in words]
 
 
 def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
     """Documents as one side of a pair: the id under the side's name, and the columns prefixed by it."""
-    return rows.selectExpr(f"doc_id AS {side}", *(f"{column} AS {side}_{column}" for column in columns))
+    return rows.selectExpr(f"node AS {side}", *(f"{column} AS {side}_{column}" for column in columns))
 
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -106,19 +105,21 @@ def _verified(pairs: DataFrame, profiles: DataFrame, method: OrderMinHash) -> Da
 
 
 def _undecided(members: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The members of mixed buckets, if other classes hold the share of their shingles that a link takes."""
+    """The members of mixed buckets, if shingles of other classes cover the share of them that a link takes."""
     several_classes = named(several="min(component) < max(component)")
     mixed = members.groupBy("bucket").agg(*several_classes).where("several").select("bucket")
     members = materialize(join_summary(members, mixed, "bucket"))
 
-    holders = members.select("doc_id", "component").distinct().join(profiles.select("doc_id", "words"), "doc_id")
-    schema = "doc_id long, component long, shingles array<long>"
+    holders = members.select("node", "component").distinct().join(profiles.select("node", "words"), "node")
+    schema = "node long, component long, size int, shingles array<long>"
     listed = map_batches(holders, functools.partial(_list_shingles, method), schema)
-    held = listed.selectExpr("doc_id", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
+    held = listed.selectExpr("node", "component", "size", "posexplode(shingles) AS (place, shingle)")
     shared = held.groupBy("shingle").agg(*several_classes).where("several").select("shingle")
-    counts = join_summary(held, shared, "shingle").groupBy("doc_id", "size").count()
-    enough = counts.where(f"count >= {method.threshold - ROUNDING}D * size")
-    return materialize(members.join(enough, "doc_id", "left_semi"))
+    places = named(places="sort_array(collect_list(place))")
+    gains = f"transform(places, (place, at) -> least({method.shingle_words}, place - get(places, at - 1)))"
+    covered = f"aggregate({gains}, 0, (total, gain) -> total + gain) >= {method.threshold - ROUNDING}D * size"
+    enough = join_summary(held, shared, "shingle").groupBy("node", "size").agg(*places).where(covered)
+    return materialize(members.join(enough, "node", "left_semi"))
 
 
 def _tiled(members: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -134,14 +135,14 @@ def _tiled(members: DataFrame, profiles: DataFrame) -> DataFrame:
             columns=f"ceil(sum(count) / {TILE_MEMBERS})",
         )
     )
-    placed = join_summary(members, grids.where("rows > 0"), "bucket").join(profiles.drop("words"), "doc_id")
-    details = ("doc_id", "component", "size", *_PARITY, "bucket", "rows", "columns", "component = largest AS major")
+    placed = join_summary(members, grids.where("rows > 0"), "bucket").join(profiles.drop("words"), "node")
+    details = ("node", "component", "size", *_PARITY, "bucket", "rows", "columns", "component = largest AS major")
     return materialize(placed.selectExpr(*details, "slice(sketch, 1, band) AS before"))
 
 
 def _across_classes(tiled: DataFrame, reach: int, method: OrderMinHash) -> DataFrame:
     """The plausible pairs of different classes in the first ``reach`` columns of the first bucket that they share."""
-    tiled = derive(tiled, row="pmod(xxhash64(doc_id), rows)", column="pmod(xxhash64(doc_id), columns)")
+    tiled = derive(tiled, row="pmod(xxhash64(node), rows)", column="pmod(xxhash64(node), columns)")
     along_row = f"explode(transform(sequence(0L, least(columns, {reach}) - 1), at -> xxhash64(bucket, row, at)))"
     down_column = "explode(transform(sequence(0L, rows - 1), at -> xxhash64(bucket, at, column)))"
     details = ("tile", "component", "major", "size", *_PARITY, "before")
@@ -154,18 +155,18 @@ def _across_classes(tiled: DataFrame, reach: int, method: OrderMinHash) -> DataF
 
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``component`` of each ``doc_id`` once the links have joined their classes."""
+    """The ``component`` of each ``node`` once the links have joined their classes."""
     for side in "ab":
         links = links.join(_side(classes, side, "component"), side)
     bridges = links.selectExpr("a_component AS a", "b_component AS b")
-    return connected_components(classes.toDF("doc_id", "part"), "part", bridges).drop("part")
+    return connected_components(classes.toDF("node", "part"), "part", bridges).drop("part")
 
 
 def _completed(classes: DataFrame, members: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
     """The classes after every link between members of one bucket has had its effect."""
     reach = _FIRST_REACH
     while True:
-        members = _undecided(members.select("bucket", "band", "doc_id").join(classes, "doc_id"), profiles, method)
+        members = _undecided(members.select("bucket", "band", "node").join(classes, "node"), profiles, method)
         tiled = _tiled(members, profiles)
         widest = tiled.agg(F.max("columns")).first()[0]
         if widest is None:
@@ -179,38 +180,60 @@ def _completed(classes: DataFrame, members: DataFrame, profiles: DataFrame, meth
 
 
 def _components(texts: DataFrame, sketches: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The ``component`` of each ``doc_id`` that shares a bucket with another."""
-    entries = sketches.select("doc_id", F.posexplode("sketch").alias("band", "bucket"))
-    buckets = entries.groupBy("bucket").agg(*named(leader="min(doc_id)", size="count(*)")).where("size > 1")
-    followers = materialize(join_summary(entries, buckets.drop("size"), "bucket").where("doc_id > leader"))
-    involved = followers.selectExpr("explode(array(leader, doc_id)) AS doc_id").distinct()
-    profile = functools.partial(_profile, method)
-    profiles = materialize(map_texts(texts.join(per_document(involved), "doc_id", "left_semi"), profile, _PROFILE))
-
-    with_leaders = followers.selectExpr("leader AS a", "doc_id AS b").distinct()
-    classes = connected_components(profiles.select("doc_id"), "doc_id", _verified(with_leaders, profiles, method))
+    """The ``component`` of each ``node`` that shares a bucket with another."""
+    entries = sketches.select("node", F.posexplode("sketch").alias("band", "bucket"))
+    buckets = entries.groupBy("bucket").agg(*named(leader="min(node)", size="count(*)")).where("size > 1")
+    followers = materialize(join_summary(entries, buckets.drop("size"), "bucket").where("node > leader"))
+    involved = followers.selectExpr("explode(array(leader, node)) AS node").distinct()
+    wanted = sketches.select("node", "origin").join(per_document(involved), "node", "left_semi")
+    involved_texts = texts.join(per_document(wanted), "origin").select("node", "text")
+    profiles = materialize(map_texts(involved_texts, functools.partial(_profile, method), _PROFILE))
+
+    with_leaders = followers.selectExpr("leader AS a", "node AS b").distinct()
+    classes = connected_components(profiles.select("node"), "node", _verified(with_leaders, profiles, method))
     return _completed(classes, followers, profiles, method)
 
 
-def _membership(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The ``component`` of every ``doc_id``."""
-    schema = "doc_id long, digest binary, sketch array<long>"
-    sketches = materialize(map_texts(texts, functools.partial(_sketch, method), schema))
-    copies = materialize(link_sharers(sketches, "doc_id", "digest").where("a > b").toDF("doc_id", "original"))
-    components = _components(texts, sketches.join(copies, "doc_id", "left_anti"), method)
-    originals = sketches.join(copies, "doc_id", "left").selectExpr("doc_id", "coalesce(original, doc_id) AS original")
+def _text_classes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The ``component`` of every text, under the ``doc_id`` and ``former`` of its origin."""
+    schema = "origin struct<doc_id: long, former: boolean>, digest binary, sketch array<long>"
+    sketched = map_texts(texts, functools.partial(_sketch, method), schema)
+    sketches = materialize(derive(sketched, node="monotonically_increasing_id()"))
+    copies = materialize(link_sharers(sketches, "node", "digest").where("a > b").toDF("node", "original"))
+    components = _components(texts, sketches.join(copies, "node", "left_anti"), method)
+    originals = sketches.join(copies, "node", "left").selectExpr("origin", "coalesce(original, node) AS original")
     joined = originals.join(components.toDF("original", "component"), "original", "left")
-    return joined.selectExpr("doc_id", "coalesce(component, original) AS component")
+    return joined.selectExpr("origin.*", "coalesce(component, original) AS component")
 
 
-def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = DEFAULT_METHOD) -> DataFrame:
+def _with_origin(docs: DataFrame, former: bool) -> DataFrame:
+    return texts_of(docs).select(F.struct("doc_id", F.lit(former).alias("former")).alias("origin"), "text")
+
+
+def _membership(docs: DataFrame, former: DataFrame | None, method: OrderMinHash) -> DataFrame:
+    """The ``component`` of every ``doc_id``. A document with two texts joins the classes of both."""
+    if former is None:
+        return _text_classes(_with_origin(docs, False), method).drop("former")
+    parts = materialize(_text_classes(_with_origin(docs, False).union(_with_origin(former, True)), method))
+    now, before = (parts.where(side).select("doc_id", "component") for side in ("NOT former", "former"))
+    bridges = now.toDF("doc_id", "a").join(before.toDF("doc_id", "b"), "doc_id")
+    return connected_components(now.toDF("doc_id", "part"), "part", bridges).drop("part")
+
+
+def near_duplicate_classes(
+    docs: DataFrame, method: OrderMinHash = DEFAULT_METHOD, former: DataFrame | None = None
+) -> DataFrame:
     """Each document's ``doc_id``, ``class_id`` (the least id in its class), ``class_size`` and whether it is ``kept``.
 
     Case, punctuation and spacing never matter. A text shorter than a shingle matches only the same
     words, and a text without words, as a null or empty one, only the same text. Ids and further
     columns: see ``corpus``.
+
+    Args:
+        former: The ``doc_id`` and ``text`` that documents had before an earlier step cut them. Cutting
+            repeated passages hides that a text was a copy, so these are compared too.
     """
-    members = result_of(docs.sparkSession, lambda: _membership(texts_of(docs), method))
+    members = result_of(docs.sparkSession, lambda: _membership(docs, former, method))
     classes = members.groupBy("component").agg(*named(least="min(doc_id)", size="count(*)")).where("size > 1")
     return join_summary(members, classes, "component", "left").selectExpr(
         "doc_id",
@@ -220,6 +243,8 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = DEFAULT_METHO
     )
 
 
-def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = DEFAULT_METHOD) -> DataFrame:
-    """The document with the least id of each class, with all its columns."""
-    return without(docs, per_document(near_duplicate_classes(docs, method).where("NOT kept")))
+def drop_near_duplicates(
+    docs: DataFrame, method: OrderMinHash = DEFAULT_METHOD, former: DataFrame | None = None
+) -> DataFrame:
+    """The document with the least id of each of the ``near_duplicate_classes``, with all its columns."""
+    return without(docs, per_document(near_duplicate_classes(docs, method, former).where("NOT kept")))

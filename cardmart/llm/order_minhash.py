@@ -21,13 +21,22 @@ _HASHES_AT_ONCE = 1 << 20
 ROUNDING = 1e-9
 
 
+def _with_occurrences(hashes: np.ndarray) -> np.ndarray:
+    order = np.argsort(hashes, kind="stable")
+    ordered, occurrence = hashes[order], np.empty(len(hashes), np.uint64)
+    occurrence[order] = np.arange(len(order)) - np.searchsorted(ordered, ordered)
+    return mix(hashes + occurrence)
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """When two texts count as near duplicates, and how hard such pairs are looked for.
 
-    The similarity of two texts is one less the edit distance of their sequences of shingles, over
-    the length of the longer. A changed word changes ``shingle_words`` shingles, and a moved passage
-    all of its own. With the defaults, a pair right at the threshold is missed about once in 4,000.
+    Their edit similarity, one less the edit distance of their words over the length of the longer, must
+    reach the threshold. So must the share of each one's words that lie in a shingle of both, which
+    keeps texts apart that only have boilerplate in common. With the defaults that allows a fifth of the
+    words to change in one piece, or about a ninth one by one. Such a pair is missed about once in 50,
+    and one with 7% of its words changed once in 20,000.
 
     Attributes:
         picks: The least shingles that make up one sketch, in the order of the text.
@@ -37,7 +46,7 @@ class OrderMinHash:
     shingle_words: int = 5
     threshold: float = 0.8
     picks: int = 3
-    sketches: int = 24
+    sketches: int = 64
 
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.picks, self.sketches) < 1 or not 0 < self.threshold <= 1:
@@ -54,11 +63,7 @@ class OrderMinHash:
 
     def labelled(self, words: np.ndarray) -> np.ndarray:
         """The hash of each shingle together with the number of times that it occurred before."""
-        shingles = self.shingles(words)
-        order = np.argsort(shingles, kind="stable")
-        ordered, occurrence = shingles[order], np.empty(len(shingles), np.uint64)
-        occurrence[order] = np.arange(len(order)) - np.searchsorted(ordered, ordered)
-        return mix(shingles + occurrence)
+        return _with_occurrences(self.shingles(words))
 
     def sketch(self, labelled: np.ndarray) -> np.ndarray:
         """One ``int64`` key per sketch of some labelled shingles; none if there are no shingles."""
@@ -66,25 +71,33 @@ class OrderMinHash:
             return np.empty(0, np.int64)
         permutations, weights = self._constants
         places = np.empty((self.sketches, min(self.picks, len(labelled))), np.int64)
-        step = max(1, _HASHES_AT_ONCE // len(labelled))
+        step, halves = max(1, _HASHES_AT_ONCE // len(labelled)), labelled.astype(np.uint32)
         for low in range(0, self.sketches, step):
-            ranks = permutations[low : low + step, None] * labelled
+            ranks = permutations[low : low + step, None].astype(np.uint32) * halves
             for pick in places[low : low + step].T:
                 pick[:] = ranks.argmin(axis=1)
-                ranks[np.arange(len(ranks)), pick] = (1 << 64) - 1
+                ranks[np.arange(len(ranks)), pick] = (1 << 32) - 1
         places.sort(axis=1)
         return (labelled[places] @ weights[: places.shape[1]] + permutations).view(np.int64)
 
+    def _covered(self, words: np.ndarray, by: np.ndarray) -> bool:
+        """Whether enough of the words lie in shingles that the other text has too."""
+        own, others = self.shingles(words), np.sort(self.shingles(by))
+        shared = np.flatnonzero(others.take(np.searchsorted(others, own), mode="clip") == own)
+        covered = np.minimum(np.diff(shared, append=len(words)), self.shingle_words).sum()
+        return bool(covered >= (self.threshold - ROUNDING) * len(words))
+
     def similar(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """Whether two sequences of words reach the threshold, by banded alignment of their shingles."""
-        one, other = self.shingles(one).tolist(), self.shingles(other).tolist()
-        return within_distance(one, other, int(max(len(one), len(other)) * (1 - self.threshold + ROUNDING)))
+        """Whether two sequences of words reach the threshold, by their shingles and by banded alignment."""
+        edits = int(max(len(one), len(other)) * (1 - self.threshold + ROUNDING))
+        covered = self._covered(one, other) and self._covered(other, one)
+        return covered and within_distance(one.tolist(), other.tolist(), edits)
 
 
-def parity(labelled: np.ndarray) -> np.ndarray:
-    """A bitmap, as ``int64`` words, in which every labelled shingle flips one bit.
+def parity(words: np.ndarray) -> np.ndarray:
+    """A bitmap, as ``int64`` values, in which every occurrence of a word flips one bit.
 
-    Two bitmaps differ in no more bits than there are shingles that only one of their texts has.
+    Two bitmaps differ in no more bits than there are occurrences that only one of their texts has.
     """
-    flips = np.bincount((labelled % np.uint64(_PARITY_BITS)).astype(np.int64), minlength=_PARITY_BITS)
-    return np.packbits(flips & 1).view(np.int64)
+    bits = _with_occurrences(gram_hashes(words, 1)) % np.uint64(_PARITY_BITS)
+    return np.packbits(np.bincount(bits.astype(np.int64), minlength=_PARITY_BITS) & 1).view(np.int64)

@@ -2,7 +2,6 @@
 
 import itertools
 import random
-import re
 
 import numpy as np
 import pytest
@@ -20,14 +19,15 @@ from tests.support import edit_distance, groups_of
 SEQUENCES = st.lists(st.integers(0, 3), max_size=12)
 
 
-def similar(one, other):
-    longest = max(len(one), len(other))
-    return sum(map(set(other).__contains__, one)) >= 0.8 * longest and 5 * edit_distance(one, other) <= longest
+def covered(tokens, by):
+    theirs = {tuple(by[at : at + 5]) for at in range(len(by) - 4)}
+    return len({at + step for at in range(len(tokens)) if tuple(tokens[at : at + 5]) in theirs for step in range(5)})
 
 
-def shingles(text):
-    tokens = re.findall(r"[^\W_]+", text.casefold())
-    return [hash(tuple(tokens[at : at + 5])) for at in range(max(len(tokens) - 4, 1))]
+def similar(one, other):
+    if 5 * covered(one, other) < 4 * len(one) or 5 * covered(other, one) < 4 * len(other):
+        return False
+    return 5 * edit_distance(one, other) <= max(len(one), len(other))
 
 
 def classes_of(rows):
@@ -70,12 +70,12 @@ def test_classes_are_the_components_of_all_similar_pairs(spark, monkeypatch, til
     monkeypatch.setattr(near_dedup, "TILE_MEMBERS", tile_members)
     rng = random.Random(7)
     base, boilerplate = words(rng, 60), words(rng, 30)
-    family = [edited(rng, base, rng.randint(1, 3)) for _ in range(60)]
-    chain = itertools.accumulate(range(12), lambda last, _: edited(rng, last, 2), initial=words(rng, 70))
+    family = [edited(rng, base, rng.randint(1, 9)) for _ in range(60)]
+    chain = itertools.accumulate(range(12), lambda last, _: edited(rng, last, 4), initial=words(rng, 70))
     boxed = [boilerplate + words(rng, rng.randint(3, 14)) for _ in range(30)]
     texts = list(map(" ".join, (*family, *family[:9], *chain, *boxed, *(words(rng, 40) for _ in range(20)))))
     rng.shuffle(texts)
-    sequences = list(map(shingles, texts))
+    sequences = list(map(str.split, texts))
     links = [(a, b) for a, b in itertools.combinations(range(len(texts)), 2) if similar(sequences[a], sequences[b])]
     rows = by_id(near_duplicate_classes(table(spark, enumerate(texts))))
     assert classes_of(rows) == groups_of(range(len(texts)), links)
@@ -103,11 +103,28 @@ def test_a_large_family_at_the_threshold_takes_few_alignments_per_document(spark
         return verify(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_verified", counting)
-    docs = table(spark, [(at, " ".join(edited(rng, base, 4))) for at in range(2_000)])
+    docs = table(spark, [(at, " ".join(edited(rng, base, 10))) for at in range(2_000)])
     assert near_duplicate_classes(docs).where("kept").count() == 1
     assert sum(aligned) < 12 * 2_000
 
 
+def test_recall_by_the_share_of_words_changed(spark):
+    rng, percents = random.Random(5), [2, 4, 6, 8, 25]
+    originals = [words(rng, 300) for _ in range(500)]
+    copies = [edited(rng, tokens, 3 * percents[at % 5]) for at, tokens in enumerate(originals)]
+    rows = by_id(near_duplicate_classes(table(spark, enumerate(map(" ".join, originals + copies)))))
+    linked = [sum(rows[500 + at].class_id == at for at in range(kind, 500, 5)) for kind in range(5)]
+    assert linked[:3] == [100] * 3 and linked[3] >= 97 and linked[4] == 0
+
+
+def test_a_document_is_classed_by_its_former_text_as_well(spark):
+    rng = random.Random(4)
+    one, two, three, four = (" ".join(words(rng, 50)) for _ in range(4))
+    docs = table(spark, [(1, one), (2, two), (3, f"{two} more"), (4, three), (5, four)])
+    former = table(spark, [(2, f"{one} more"), (4, f"{three} {one}"), (9, four), (None, four)])
+    assert classes_of(by_id(near_duplicate_classes(docs, former=former))) == groups_of(range(1, 6), [(1, 2), (2, 3)])
+
+
 def test_short_wordless_and_very_long_texts(spark):
     rng = random.Random(9)
     long = words(rng, 100_000)
