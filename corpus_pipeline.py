@@ -3,7 +3,9 @@
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the
 tables ``documents`` and ``benchmark``. All but the last return the columns that they were given.
 Missing and repeated ids, null texts and empty tables are treated as ``cardmart.llm.corpus`` says;
-only the quality filter judges each row alone, whatever its id.
+only the quality filter judges each row alone, whatever its id. Every stage takes very long texts whole.
+Of equal texts under different ids, the two deduplicating stages favour the least id, and the others
+treat all alike.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardmart import scratch
 from cardmart.llm import bpe
+from cardmart.llm.corpus import per_document, texts_of
 from cardmart.llm.decontamination import drop_contaminated
 from cardmart.llm.line_dedup import remove_repeated_lines
 from cardmart.llm.near_dedup import drop_near_duplicates
@@ -38,9 +41,23 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return left.select(*(renewed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
+def _uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The originals of those documents that consist of some, but not all, of their lines."""
+    lines, originals = r"transform(split(text, '\n'), line -> xxhash64(line))", texts_of(originals)
+    left = per_document(texts_of(docs).selectExpr("doc_id", f"{lines} AS kept"))
+    both = originals.selectExpr("doc_id", f"{lines} AS whole").join(left, "doc_id")
+    cut = both.where("size(kept) < size(whole) AND size(array_except(kept, whole)) = 0")
+    return originals.join(per_document(cut.select("doc_id")), "doc_id", "left_semi")
+
+
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each class of near duplicates."""
-    return drop_near_duplicates(docs)
+    """The document with the least id of each class of near duplicates.
+
+    The line stage leaves of a near copy just the lines in which it differs. So a document that has lost
+    lines is compared both as it is now and as the folder's ``documents`` have it.
+    """
+    uncut = scratch.result_of(spark, partial(_uncut_texts, docs, read_table(spark, sf_dir, "documents")))
+    return drop_near_duplicates(docs, former=uncut)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
