@@ -9,6 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+
+from cardmart.llm.arrays import gram_hashes
+
 _NARROW_BAND = 16
 _LEAST_STRIP = 128
 
@@ -72,3 +76,21 @@ def best_occurrence(pattern: Sequence[int], text: Sequence[int]) -> int:
         rises, falls = _advance(rows_of.get(symbol, 0), rises, falls, all_rows, 0)
         best = min(best, rises.bit_count() - falls.bit_count())
     return best
+
+
+def best_occurrence_within(pattern: np.ndarray, text: np.ndarray, limit: int) -> int | None:
+    """``best_occurrence`` if that is at most ``limit``, which must be under a third of the pattern; else None.
+
+    An edit breaks at most two pairs of neighbours. So the places where the text has a pair of the pattern
+    are chained into the stretches that hold enough of them, and only those are aligned.
+    """
+    shared = np.flatnonzero(np.isin(gram_hashes(text, 2), gram_hashes(pattern, 2)))
+    last, reach = shared[len(pattern) - 2 - 2 * limit :], len(pattern) + limit - 1
+    dense = np.flatnonzero(last - shared[: len(last)] < reach)
+    if not len(dense):
+        return None
+    begins, ends = np.maximum(last[dense] - reach + 1, 0), shared[dense] + reach + 1
+    apart = begins[1:] > ends[:-1]
+    chains = zip(begins[np.append(True, apart)], ends[np.append(apart, True)])
+    edits = min(best_occurrence(pattern.tolist(), text[begin:end].tolist()) for begin, end in chains)
+    return edits if edits <= limit else None

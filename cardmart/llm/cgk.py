@@ -63,13 +63,16 @@ class Walks:
         return self.coins.shape[1]
 
     def keys(self, windows: np.ndarray) -> np.ndarray:
-        """For each row of ``uint64`` symbols, one key per walk. Beyond a window's end, walks read zeros."""
+        """For each row of ``uint64`` symbols, one key per walk.
+
+        A walk that passes a window's end begins it again, since padding would give unrelated windows equal keys.
+        """
         parts = np.array_split(windows, len(windows) * self.repetitions // _WALKS_AT_ONCE + 1)
         return np.concatenate([self._keys(part) for part in parts])
 
     def _keys(self, windows: np.ndarray) -> np.ndarray:
         steps = len(self.coins)
-        symbols = np.pad(windows, ((0, 0), (0, steps - windows.shape[1]))).ravel()
+        symbols = np.pad(windows, ((0, 0), (0, steps - windows.shape[1])), "wrap").ravel()
         places = np.repeat(steps * np.arange(len(windows))[:, None], self.repetitions, axis=1)
         keys = np.zeros(places.shape, np.uint64)
         for coins, weights in zip(self.coins, self.weights):

@@ -1,10 +1,16 @@
 """Finding benchmark items in documents, also where a share of their words was edited.
 
+One rule holds for items of any length: a document holds an item if some stretch of it is within the
+allowed share of edits of the whole item.
+
 Items are embedded by random walks and indexed under sampled coordinates (see ``cgk``). Every
 item-sized window of a document, at every word, gets the same treatment, and each item that shares a
-key with a window is verified by exact edit distance. Windows with too few of the benchmark's word
-pairs to be within reach of any item are not embedded, which cannot lose a match.
-Items of a few words turn up in running text by chance, so they are joined with whole lines instead.
+key with a window is verified by exact edit distance. Windows with too few of the benchmark's runs of
+words to be within reach of any item are not embedded, which cannot lose a match.
+
+Walks lose each other over long distances, so a long item is indexed in equal pieces. Wherever it has
+leaked, one of them is within its own share of the edits. The documents that hold a piece are then
+aligned with the whole item.
 
 The items' keys are computed in tasks. Those of a small benchmark then go to the documents. Those of a
 large one stay in a table that is joined with the windows' keys, so one pass over the corpus serves any size.
@@ -13,7 +19,7 @@ large one stay in a table that is joined with the windows' keys, so one pass ove
 from __future__ import annotations
 
 import functools
-import itertools
+import hashlib
 import logging
 import math
 from collections.abc import Collection, Iterable, Iterator
@@ -24,20 +30,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.functions.sql import named
-from cardmart.llm.alignment import best_occurrence
-from cardmart.llm.arrays import gram_hashes, offsets_of, owners_of, places_by_value, ranges, run_starts
+from cardmart.functions.sql import derive, named
+from cardmart.llm.alignment import best_occurrence, best_occurrence_within
+from cardmart.llm.arrays import gram_hashes, odd_constants, places_by_value, ranges, run_starts
 from cardmart.llm.cgk import Walks
 from cardmart.llm.corpus import readable, texts_of, without
 from cardmart.llm.tasks import Columns, chunks, map_batches, map_texts, rows_of
 from cardmart.llm.words import word_hashes
 from cardmart.scratch import materialize
 
-# Walks lose each other over long distances, so a longer item is searched for in pieces.
-MAX_PIECE_WORDS = 64
+PIECE_WORDS = 64
+DEFAULT_MIN_WORDS = 5
+# Keys get one more coordinate for each of these numbers that the pieces of their length exceed.
+_CROWDS = (64, 512, 4096, 32_768)
+# A key of more pieces is joined in tiles of this many.
+_TILE_PIECES = 256
 _MAX_TABLE_BITS = 22
 _WINDOWS_AT_ONCE = 1 << 12
-_MATCHES = "doc_id long, words binary, edits int"
+_PIECES = "item_id long, item binary, n_words int, whole binary, length int, words binary, distinct_grams int"
+_MATCHES = "doc_id long, words binary, edits int, fills boolean"
 
 log = logging.getLogger(__name__)
 
@@ -47,52 +58,59 @@ class Search:
     """What counts as a leak, and how hard leaks are looked for.
 
     Attributes:
-        edit_share: The share of an item's words that may be changed, added or left out.
-        min_words: Shorter items turn up by chance, so they count only unedited and as whole lines.
+        edit_share: The share of an item's words, rounded down, that may be changed, added or left out.
         recall: The share of leaks with the most edits allowed that is to be found. Those with fewer
             are found more surely, and verbatim ones always.
-        coordinates: The coordinates of an embedding that make one key. More give fewer candidates.
+        coordinates: The coordinates of an embedding that make one key. A large benchmark gets more,
+            so that a window does not collide with ever more of its items.
         shard_bytes: The most benchmark text whose index is sent to all tasks. No match depends on it.
     """
 
     edit_share: float = 0.2
-    min_words: int = 6
     recall: float = 0.99
     coordinates: int = 4
     shard_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
-        if not 0 <= self.edit_share <= 0.3 or not 2 <= self.min_words <= MAX_PIECE_WORDS // 2:
-            raise ValueError(f"edit_share must be from 0 to 0.3, and min_words from 2 to {MAX_PIECE_WORDS // 2}.")
+        if not 0 <= self.edit_share <= 0.3:
+            raise ValueError("edit_share must be from 0 to 0.3")
+
+    def edits(self, length: int) -> int:
+        """The edits that are allowed in so many words."""
+        return math.floor(round(self.edit_share * length, 6))
+
+    def gram_width(self, length: int) -> int:
+        """The longest run of words, up to three, of which one survives those edits."""
+        return min(3, length // (self.edits(length) + 1))
 
 
 DEFAULT_SEARCH = Search()
 
 
 class _Shape:
-    """How pieces of one length are searched for, given the fewest distinct word pairs in any of them."""
-
-    def __init__(self, length: int, distinct_pairs: int, search: Search) -> None:
-        self.length, self.edits = length, math.floor(round(search.edit_share * length, 6))
-        self.walks = Walks.for_recall(length, self.edits, search.coordinates, search.recall)
-        # An edit breaks at most two word pairs.
-        self.least_pairs = length - 1 - 2 * self.edits
-        self.least_distinct_pairs = distinct_pairs - 2 * self.edits
-
-    def possible_starts(self, known: np.ndarray, pairs: np.ndarray) -> Iterator[np.ndarray]:
-        """In parts, the words from which enough of the pieces' pairs follow. Those stand at the places ``known``."""
-        reach = self.length + self.edits - 1
-        last = known[self.least_pairs - 1 :]
+    """How so many pieces of one length are searched for, given the fewest distinct grams in any of them."""
+
+    def __init__(self, length: int, pieces: int, distinct_grams: int, search: Search) -> None:
+        self.length, self.edits, self.width = length, search.edits(length), search.gram_width(length)
+        coordinates = search.coordinates + sum(pieces > crowd for crowd in _CROWDS)
+        self.walks = Walks.for_recall(length, self.edits, coordinates, search.recall)
+        broken = self.width * self.edits
+        self.least_grams, self.least_distinct_grams = length - self.width + 1 - broken, distinct_grams - broken
+
+    def possible_starts(self, known: np.ndarray, grams: np.ndarray) -> Iterator[np.ndarray]:
+        """In parts, the words from which enough of the pieces' grams follow. Those stand at the places ``known``."""
+        reach = self.length + self.edits - self.width + 1
+        last = known[self.least_grams - 1 :]
         first = known[: len(last)]
         dense = last - first < reach
         if not dense.any():
             return
         ends = first[dense] + 1
         begins = np.maximum(last[dense] - reach + 1, np.append(0, ends[:-1]))
-        starts, marked = ranges(begins, ends - begins), np.zeros(len(pairs) + reach, np.uint64)
-        marked[known] = pairs[known]
+        starts, marked = ranges(begins, ends - begins), np.zeros(len(grams) + reach, np.uint64)
+        marked[known] = grams[known]
         for part in np.array_split(starts, len(starts) // _WINDOWS_AT_ONCE + 1):
-            part = part[_distinct_per_row(marked[part[:, None] + np.arange(reach)]) >= self.least_distinct_pairs]
+            part = part[_distinct_per_row(marked[part[:, None] + np.arange(reach)]) >= self.least_distinct_grams]
             if len(part):
                 yield part
 
@@ -123,29 +141,40 @@ class _Flags:
 
 @dataclass(frozen=True)
 class _Sieve:
-    """The shapes by their length, and for each word pair the lengths of the pieces that hold it."""
+    """The shapes by their length, and for each gram the lengths of the pieces that hold it."""
 
     shapes: dict[int, _Shape]
-    lengths_by_pair: _Flags
+    lengths_by_gram: _Flags
+
+    def _starts(self, words: np.ndarray) -> Iterator[tuple[_Shape, np.ndarray]]:
+        for width in {shape.width for shape in self.shapes.values()}:
+            grams = gram_hashes(words, width)
+            lengths = self.lengths_by_gram[grams]
+            known = np.flatnonzero(lengths)
+            lengths = lengths[known].view(np.uint64)
+            for shape in (shape for shape in self.shapes.values() if shape.width == width):
+                own = known[lengths & np.uint64(1 << shape.length - 1) > 0]
+                yield from ((shape, starts) for starts in shape.possible_starts(own, grams))
 
     def stretches(self, doc_ids: list[int], texts: list[str]) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
         """Where a piece may begin: the document, the piece's length, the words around, and the windows' keys."""
         words, offsets = word_hashes(texts)
-        pairs = gram_hashes(words, 2)
-        lengths = self.lengths_by_pair[pairs]
-        known = np.flatnonzero(lengths)
-        lengths = lengths[known]
-        for length, shape in self.shapes.items():
-            for starts in shape.possible_starts(known[lengths.view(np.uint64) & np.uint64(1 << length - 1) > 0], pairs):
-                docs, places = np.searchsorted(offsets, starts, "right") - 1, starts[:, None] + np.arange(length)
-                keys = shape.walks.keys(words.take(places, mode="clip") * (places < offsets[docs + 1, None]))
-                # Neighbouring windows collide with the same piece, so each stretch of a document is searched once.
-                begins = starts - (starts - offsets[docs]) % length
-                firsts = run_starts(begins)
-                for doc, begin, own in zip(docs[firsts], begins[firsts], np.split(keys.view(np.int64), firsts[1:])):
-                    around = words[max(begin - length, offsets[doc]) : min(begin + 3 * length, offsets[doc + 1])]
-                    own = np.sort(own, axis=None)
-                    yield doc_ids[doc], length, around.tobytes(), own[run_starts(own)]
+        for shape, starts in self._starts(words):
+            length = shape.length
+            docs, places = np.searchsorted(offsets, starts, "right") - 1, starts[:, None] + np.arange(length)
+            windows = words.take(places, mode="clip") * (places < offsets[docs + 1, None])
+            if not shape.edits:
+                # An item of a word or two can stand all over a document, and once is enough.
+                new = np.sort(np.unique(windows @ odd_constants(length) + docs.view(np.uint64), return_index=True)[1])
+                starts, docs, windows = starts[new], docs[new], windows[new]
+            keys = shape.walks.keys(windows).view(np.int64)
+            # Neighbouring windows collide with the same piece, so each stretch of a document is searched once.
+            begins = starts - (starts - offsets[docs]) % length
+            firsts = run_starts(begins)
+            for doc, begin, own in zip(docs[firsts], begins[firsts], np.split(keys, firsts[1:])):
+                around = words[max(begin - length, offsets[doc]) : min(begin + 3 * length, offsets[doc + 1])]
+                own = np.sort(own, axis=None)
+                yield doc_ids[doc], length, around.tobytes(), own[run_starts(own)]
 
 
 class _Table:
@@ -164,24 +193,24 @@ class _Table:
 
 
 def _verified(shapes: dict[int, _Shape], candidates: Iterable[tuple[int, bytes, bytes]]) -> Columns:
-    """The document, piece and edits of each candidate whose piece does occur in the words around its stretch."""
+    """The ``_MATCHES`` of the candidates whose piece does occur in the words around their stretch."""
     found = set()
     for doc_id, piece, around in candidates:
         pattern, text = (np.frombuffer(words, np.uint64).tolist() for words in (piece, around))
         edits = best_occurrence(pattern, text)
         if edits <= shapes[len(pattern)].edits:
-            found.add((doc_id, piece, edits))
-    return _columns(found, 3)
+            found.add((doc_id, piece, edits, len(text) <= len(pattern)))
+    return _columns(found, 4)
 
 
 def _embedded(shapes: dict[int, _Shape], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Rows of a piece's length and words, with the hashes of its word pairs and its key in each walk."""
+    """Rows of a piece's length and words, with the hashes of its grams and its key in each walk."""
     for chunk in chunks(rows_of(batches), lambda _: 1, _WINDOWS_AT_ONCE):
         for length, places in places_by_value(np.array([length for length, _ in chunk])):
             pieces = [chunk[at][1] for at in places]
-            words = np.frombuffer(b"".join(pieces), np.uint64).reshape(-1, length)
-            pairs, keys = np.ascontiguousarray(gram_hashes(words.T, 2).T), shapes[length].walks.keys(words)
-            yield [length] * len(pieces), pieces, list(pairs.view(np.int64)), list(keys.view(np.int64))
+            shape, words = shapes[length], np.frombuffer(b"".join(pieces), np.uint64).reshape(-1, length)
+            grams, keys = np.ascontiguousarray(gram_hashes(words.T, shape.width).T), shape.walks.keys(words)
+            yield [length] * len(pieces), pieces, list(grams.view(np.int64)), list(keys.view(np.int64))
 
 
 def _looked_up(texts: DataFrame, pieces: DataFrame, sieve: _Sieve) -> DataFrame:
@@ -200,6 +229,16 @@ def _looked_up(texts: DataFrame, pieces: DataFrame, sieve: _Sieve) -> DataFrame:
     return map_texts(texts, search, _MATCHES)
 
 
+def _collisions(window_keys: DataFrame, piece_keys: DataFrame) -> DataFrame:
+    """Both joined on ``length`` and ``key``. A frequent key is cut into tiles, so no task gets all its pairs."""
+    on = ["length", "key"]
+    tiles = piece_keys.groupBy(on).agg(*named(tiles=f"ceil(count(*) / {_TILE_PIECES})"))
+    frequent = materialize(tiles.where("tiles > 1"))
+    asked = derive(window_keys.join(frequent, on, "left"), tile="explode(sequence(0L, coalesce(tiles, 1) - 1))")
+    held = derive(piece_keys.join(frequent, on, "left"), tile="pmod(xxhash64(piece), coalesce(tiles, 1))")
+    return asked.drop("tiles").join(held.drop("tiles"), [*on, "tile"])
+
+
 def _joined(texts: DataFrame, pieces: DataFrame, sieve: _Sieve) -> DataFrame:
     """The same matches for any number of pieces. Keys that surely belong to no piece are not shuffled."""
     piece_keys, shapes = pieces.selectExpr("piece", "length", "explode(array_distinct(keys)) AS key"), sieve.shapes
@@ -214,81 +253,106 @@ def _joined(texts: DataFrame, pieces: DataFrame, sieve: _Sieve) -> DataFrame:
 
     stretches = map_texts(texts, ask, "doc_id long, length int, around binary, keys array<long>")
     stretches = materialize(stretches.withColumn("stretch", F.monotonically_increasing_id()))
-    collisions = stretches.selectExpr("stretch", "length", "explode(keys) AS key").join(piece_keys, ["length", "key"])
+    collisions = _collisions(stretches.selectExpr("stretch", "length", "explode(keys) AS key"), piece_keys)
     candidates = collisions.select("stretch", "piece").distinct().join(pieces.select("piece", "words"), "piece")
     return map_batches(candidates.join(stretches, "stretch").select("doc_id", "words", "around"), verify, _MATCHES)
 
 
-def _pieces(item_ids: list, texts: list[str]) -> Columns:
-    """Every piece's item, length, word hashes and number of distinct pairs. An item has at least one piece."""
+def _pieces(search: Search, item_ids: list, texts: list[str]) -> Columns:
+    """The ``_PIECES`` of some items: at least one of each. The first of several holds the ``whole`` item."""
     words, offsets = word_hashes(texts)
-    rows = [
-        (item_id, len(piece), piece.tobytes(), len(set(itertools.pairwise(piece.tolist()))))
-        for item_id, (start, end) in zip(item_ids, itertools.pairwise(offsets))
-        for piece in np.array_split(words[start:end], math.ceil((end - start) / MAX_PIECE_WORDS) or 1)
-    ]
-    return _columns(rows, 4)
-
-
-def _whole_lines(lengths: list[int], doc_ids: list[int], texts: list[str]) -> Columns:
-    """The document and word hashes of every run of whole lines that has one of these numbers of words."""
-    lines = [text.splitlines() for text in texts]
-    words, line_offsets = word_hashes(list(itertools.chain.from_iterable(lines)))
-    offsets, starts = line_offsets[offsets_of([len(own) for own in lines])], np.unique(line_offsets)[:-1]
-    docs, found = np.searchsorted(offsets, starts, "right") - 1, set()
-    for length in lengths:
-        whole = np.isin(starts + length, line_offsets) & (starts + length <= offsets[docs + 1])
-        found.update((doc_ids[doc], words[at : at + length].tobytes()) for doc, at in zip(docs[whole], starts[whole]))
-    return _columns(found, 2)
+    rows = []
+    for item_id, own in zip(item_ids, np.split(words, offsets[1:-1])):
+        digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
+        for at, piece in enumerate(np.array_split(own, math.ceil(len(own) / PIECE_WORDS) or 1)):
+            whole = own.tobytes() if at == 0 and len(piece) < len(own) else None
+            grams = set(gram_hashes(piece, search.gram_width(len(piece))).tolist())
+            rows.append((item_id, digest, len(own), whole, len(piece), piece.tobytes(), len(grams)))
+    return _columns(rows, 7)
+
+
+def _piece_matches(texts: DataFrame, pieces: DataFrame, search: Search, small: bool) -> DataFrame:
+    """The ``_MATCHES`` of all pieces, by lookups if the benchmark is ``small`` and else by a join."""
+    by_length = pieces.groupBy("length").agg(*named(pieces="count(*)", grams="min(distinct_grams)")).collect()
+    if wordless := sum(row.pieces for row in by_length if not row.length):
+        log.warning("%d benchmark items hold no word and are not searched for.", wordless)
+    shapes = {row.length: _Shape(*row, search) for row in by_length if row.length}
+    if not shapes:
+        return texts.sparkSession.createDataFrame([], _MATCHES)
+    distinct = pieces.where("length > 0").select("length", "words").distinct()
+    layout = "length int, words binary, grams array<long>, keys array<long>"
+    embedded = map_batches(distinct, functools.partial(_embedded, shapes), layout)
+    embedded = materialize(embedded.withColumn("piece", F.monotonically_increasing_id()))
+    grams = embedded.selectExpr("explode(grams) AS hash", "length - 1 AS flag")
+    sieve = _Sieve(shapes, _Flags(grams, 16 * sum(row.length * row.pieces for row in by_length)))
+    return (_looked_up if small else _joined)(texts, embedded, sieve)
+
+
+def _align_whole(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    words_of = functools.lru_cache(1)(lambda text: word_hashes([text])[0])
+    for batch in batches:
+        found = []
+        for doc_id, item_id, whole, text in rows_of([batch]):
+            item, words = np.frombuffer(whole, np.uint64), words_of(text)
+            if (edits := best_occurrence_within(item, words, search.edits(len(item)))) is not None:
+                found.append((doc_id, item_id, edits, len(item), len(words) <= len(item)))
+        yield _columns(found, 5)
+
+
+def _whole_items(hits: DataFrame, texts: DataFrame, pieces: DataFrame, search: Search) -> DataFrame:
+    """The leaks of long items, given the documents that hold some of their pieces."""
+    wholes = pieces.where("whole IS NOT NULL").select("item", "item_id", "whole")
+    pairs = materialize(hits.select("doc_id", "item").distinct().join(wholes, "item"))
+    candidates = texts.join(pairs, "doc_id").select("doc_id", "item_id", "whole", "text")
+    schema = "doc_id long, item_id long, edits int, n_words int, fills boolean"
+    return materialize(map_batches(candidates, functools.partial(_align_whole, search), schema))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
-    """Each ``doc_id`` and ``item_id`` where the document holds the item, with the fewest word ``edits`` found.
+    """Each ``doc_id`` and ``item_id`` where the document holds the whole item, with the fewest word ``edits``.
 
-    Case, punctuation and spacing never matter. An item of over 64 words has leaked if one of its
-    equal pieces has. One of under ``min_words`` has leaked if it makes up a whole line, several lines
-    or the document. Texts without words match nothing, and the number of such items is logged as a
-    warning. An item without an id is reported under a null id, and repeated items count once. Ids and
-    further columns of the documents: see ``corpus``.
+    ``n_words`` is the item's length, and it ``fills`` a document that has no more words than that.
+    Case, punctuation and spacing never matter. Texts without words match nothing, and the number of
+    such items is logged as a warning. An item without an id is reported under a null id, and repeated
+    items count once. Ids and further columns of the documents: see ``corpus``.
 
     Args:
-        benchmark: Rows of an integer ``item_id`` and a ``text``.
+        benchmark: Rows of an integer ``item_id`` and a ``text`` of any length.
     """
     texts = texts_of(docs)
     items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text")).distinct()
-    pieces = materialize(map_texts(items, _pieces, "item_id long, length int, words binary, distinct_pairs int"))
-    by_length = pieces.groupBy("length").agg(*named(pieces="count(*)", pairs="min(distinct_pairs)")).collect()
-    if wordless := sum(row.pieces for row in by_length if not row.length):
-        log.warning("%d benchmark items hold no word and are not searched for.", wordless)
+    pieces = materialize(map_texts(items, functools.partial(_pieces, search), _PIECES))
+    small = items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0] <= search.shard_bytes
+    owners = pieces.selectExpr("words", "item", "item_id", "n_words", "length < n_words AS partial").distinct()
+    hits = materialize(_piece_matches(texts, pieces, search, small).join(owners, "words").drop("words"))
+    leaks = hits.where("NOT partial").drop("item", "partial")
+    if not hits.where("partial").isEmpty():
+        leaks = leaks.unionByName(_whole_items(hits.where("partial"), texts, pieces, search))
+    best = named(edits="min(edits)", n_words="max(n_words)", fills="any(fills)")
+    return leaks.groupBy("doc_id", "item_id").agg(*best)
+
+
+def _contaminates(min_words: int) -> str:
+    return f"n_words >= {min_words:d} OR fills"
+
+
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH, min_words: int = DEFAULT_MIN_WORDS
+) -> DataFrame:
+    """Every document's ``doc_id``, whether it is ``contaminated``, and all its ``leaks``, each an item and its edits.
+
+    Args:
+        min_words: Shorter items turn up in running text by chance. They are listed like all others,
+            but contaminate only a document that they fill. With 1, every leak contaminates.
+    """
+    found = named(harmful=f"any({_contaminates(min_words)})", leaks="sort_array(collect_list(struct(item_id, edits)))")
+    listed = find_leaks(docs, benchmark, search).groupBy("doc_id").agg(*found)
+    joined = docs.select(F.col("doc_id").cast("long")).dropna().distinct().join(listed, "doc_id", "left")
+    return joined.selectExpr("doc_id", "harmful IS TRUE AS contaminated", "coalesce(leaks, array()) AS leaks")
+
 
-    passes = [texts.selectExpr("doc_id", "X'' AS words", "0 AS edits").where(F.lit(False))]
-    if short := [row.length for row in by_length if 0 < row.length < search.min_words]:
-        lines = map_texts(texts, functools.partial(_whole_lines, short), "doc_id long, words binary")
-        passes.append(lines.withColumn("edits", F.lit(0)))
-    shapes = {length: _Shape(length, pairs, search) for length, _, pairs in by_length if length >= search.min_words}
-    if shapes:
-        distinct = pieces.where(F.col("length") >= search.min_words).select("length", "words").distinct()
-        layout = "length int, words binary, pairs array<long>, keys array<long>"
-        embedded = map_batches(distinct, functools.partial(_embedded, shapes), layout)
-        embedded = materialize(embedded.withColumn("piece", F.monotonically_increasing_id()))
-        pairs = embedded.selectExpr("explode(pairs) AS hash", "length - 1 AS flag")
-        sieve = _Sieve(shapes, _Flags(pairs, 16 * sum(row.length * row.pieces for row in by_length)))
-        fits = items.selectExpr("sum(octet_length(text) + 8)").first()[0] <= search.shard_bytes
-        passes.append((_looked_up if fits else _joined)(texts, embedded, sieve))
-    matches = functools.reduce(DataFrame.unionByName, passes)
-    matches = materialize(matches.join(pieces.select("item_id", "words").distinct(), "words").drop("words"))
-    return matches.groupBy("doc_id", "item_id").agg(*named(edits="min(edits)"))
-
-
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
-    """Every document's ``doc_id``, whether it is ``contaminated``, and its ``leaks``, each an item and its edits."""
-    leaks = find_leaks(docs, benchmark, search).groupBy("doc_id")
-    listed = leaks.agg(*named(leaks="sort_array(collect_list(struct(item_id, edits)))"))
-    doc_ids = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
-    joined = doc_ids.join(listed, "doc_id", "left")
-    return joined.selectExpr("doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks")
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    return without(docs, find_leaks(docs, benchmark, search))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_SEARCH, min_words: int = DEFAULT_MIN_WORDS
+) -> DataFrame:
+    """The documents that ``flag_contaminated`` finds clean, with all their columns."""
+    return without(docs, find_leaks(docs, benchmark, search).where(_contaminates(min_words)))

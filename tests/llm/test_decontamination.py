@@ -2,7 +2,12 @@
 
 import random
 
-from cardmart.llm.alignment import best_occurrence
+import numpy as np
+import pytest
+
+from cardmart.llm import decontamination
+from cardmart.llm.alignment import best_occurrence, best_occurrence_within
+from cardmart.llm.cgk import Walks
 from cardmart.llm.decontamination import Search, drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, prose, table, words
 
@@ -15,7 +20,7 @@ def test_recall_at_the_most_edits_allowed_and_no_false_match(spark):
     distances = {(d, i): best_occurrence(item, doc) for d, doc in enumerate(docs) for i, item in enumerate(items)}
     expected = {(d, i, edits) for (d, i), edits in distances.items() if edits <= len(items[i]) // 5}
     benchmark = table(spark, enumerate(map(" ".join, items)), "item_id")
-    found = set(map(tuple, find_leaks(table(spark, enumerate(map(" ".join, docs))), benchmark).collect()))
+    found = {leak[:3] for leak in find_leaks(table(spark, enumerate(map(" ".join, docs))), benchmark).collect()}
     assert found <= expected and len(found) >= 0.99 * len(expected) >= 297
 
 
@@ -24,25 +29,76 @@ def test_verbatim_leaks_anywhere_whatever_the_case_and_the_shards(spark):
     item, other, long_item = "Straße " + prose(rng, 3), prose(rng, 3), prose(rng, 40)
     items = [(1, item), (1, item), (2, item), (None, other), (3, long_item), (4, "the of"), (5, None), (6, "")]
     half = len(item) // 2
-    leaking = [item, item.upper().replace(" ", ",\n"), f"{prose(rng, 30_000)} {item}", other, long_item[:1_200]]
-    clean = [item[:half], item[half:], "the of " * 500, prose(rng, 200), *ODD_TEXTS]
+    leaking = [item, item.upper().replace(" ", ",\n"), f"{prose(rng, 30_000)} {item}", other, long_item]
+    clean = [item[:half], item[half:], long_item[:1_200], "the of " * 500, prose(rng, 200), *ODD_TEXTS]
     docs, benchmark = table(spark, enumerate(leaking + clean)), table(spark, items, "item_id")
     for search in (Search(), Search(shard_bytes=300)):
         rows = by_id(flag_contaminated(docs, benchmark, search))
-        leaks = {doc: row.leaks for doc, row in rows.items() if row.contaminated}
+        leaks = {doc: [leak for leak in row.leaks if leak[0] != 4] for doc, row in rows.items() if row.contaminated}
         assert leaks == {**dict.fromkeys((0, 1, 2), [(1, 0), (2, 0)]), 3: [(None, 0)], 4: [(3, 0)]}
         assert len(rows) == len(leaking + clean)
 
 
-def test_short_items_leak_as_whole_lines_and_wordless_ones_are_counted(spark, caplog):
-    items = [(1, "Who wrote it?"), (2, "Straße"), (3, "a b c d e"), (4, "who wrote it"), (5, "?!"), (6, None)]
-    leaking = ["who wrote it", "Above it\r\n WHO, wrote it!\nBelow", "Who\n\nwrote\nit", "STRASSE\nx\na b c d e\n"]
-    clean = ["Guess who wrote it", "who wrote it down", "who wrote", "it", "a b c d x", "?!", *ODD_TEXTS]
-    docs, benchmark = table(spark, enumerate(leaking + clean)).coalesce(1), table(spark, items, "item_id")
-    expected = [(doc, item, 0) for doc in range(3) for item in (1, 4)] + [(3, 2, 0), (3, 3, 0)]
-    assert sorted(map(tuple, find_leaks(docs, benchmark).collect())) == expected
+def test_one_rule_holds_from_one_word_to_five_hundred(spark):
+    rng = random.Random(13)
+    items = [words(rng, size) for size in (1, 2, 3, 4, 5, 6, 11, 63, 64, 65, 66, 128, 129, 200, 333, 500)]
+    shares = (0, 0.1, 0.15, 0.2, 0.25, 0.3)
+    passages = [edited(rng, item, round(len(item) * share)) for item in items for share in shares]
+    for item, gone in ((item, len(item) // 5 + more) for item in items for more in (0, 1)):
+        passages += [item[gone:], item[: len(item) // 2 + 1], item[: len(item) // 3] + item[len(item) // 3 + gone :]]
+    docs = [words(rng, rng.randrange(40)) + passage + words(rng, rng.randrange(40)) for passage in passages]
+    distances = {(d, i): best_occurrence(item, doc) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    expected = {(d, i, edits, len(items[i])) for (d, i), edits in distances.items() if edits <= len(items[i]) // 5}
+    benchmark = table(spark, enumerate(map(" ".join, items)), "item_id")
+    found = {leak[:4] for leak in find_leaks(table(spark, enumerate(map(" ".join, docs))), benchmark).collect()}
+    assert found <= expected and len(found) >= 0.99 * len(expected) >= 99
+    assert {leak for leak in expected if 10 * leak[2] <= leak[3]} <= found
+
+
+def test_chained_stretches_give_the_edits_of_the_whole_text():
+    rng = random.Random(14)
+    for _ in range(300):
+        item = rng.choices("abcdef", k=rng.randint(10, 40))
+        parts = [rng.choices("abcxyz", k=60) + edited(rng, item, rng.randint(2, 9)) for _ in range(3)]
+        text = [word for part in parts for word in part]
+        edits, limit = best_occurrence(item, text), len(item) * 3 // 10
+        hashed = (np.array(list(map(hash, each))).view(np.uint64) for each in (item, text))
+        assert best_occurrence_within(*hashed, limit) == (edits if edits <= limit else None)
+
+
+def test_windows_without_a_common_word_share_no_key():
+    windows = np.random.default_rng(0).integers(1, 1 << 63, (2000, 15)).astype(np.uint64)
+    keys = Walks.for_recall(15, 3, 4, 0.99).keys(windows)
+    assert len(np.unique(keys)) == keys.size
+
+
+def test_short_items_are_always_listed_and_wordless_ones_are_counted(spark, caplog):
+    items = [(1, "Who wrote it?"), (2, "Yes"), (3, "b c d e f"), (5, "?!"), (6, None)]
+    texts = ["who wrote\nit", "YES.", "So b c d e f, then", "Guess who wrote it", "Go\nYes.\nYes.", "who wrote", "?!"]
+    docs, benchmark = table(spark, enumerate(texts + ODD_TEXTS)).coalesce(1), table(spark, items, "item_id")
+    listed = sorted(row[:] for row in flag_contaminated(docs, benchmark).collect() if row.leaks)
+    assert listed == [(doc, doc < 3, [(item, 0)]) for doc, item in enumerate([1, 2, 3, 1, 2])]
     assert "2 benchmark items hold no word" in caplog.text
-    assert drop_contaminated(docs, benchmark).count() == len(clean)
+    assert drop_contaminated(docs, benchmark, min_words=1).count() == 2 + len(ODD_TEXTS)
+
+
+def test_items_of_one_template_are_joined_in_tiles_under_longer_keys(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_TILE_PIECES", 16)
+    rng = random.Random(15)
+    template = words(rng, 12)
+    items = [template + words(rng, 8) for _ in range(600)]
+    texts = [words(rng, 9) + edited(rng, item, 1) for item in items[:30]] + [template + words(rng, 30)]
+    distances = {(d, i): best_occurrence(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    docs = table(spark, enumerate(map(" ".join, texts))).selectExpr("*", "0 AS key", "0 AS tile", "0 AS item_id")
+    benchmark = table(spark, enumerate(map(" ".join, items)), "item_id").selectExpr("*", "0 AS words", "0 AS doc_id")
+    found = find_leaks(docs, benchmark, Search(shard_bytes=0)).collect()
+    assert {leak[:2]: leak.edits for leak in found} == {pair: edits for pair, edits in distances.items() if edits <= 4}
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""]])
+def test_a_joined_benchmark_finds_nothing_in_nothing(spark, texts):
+    benchmark = table(spark, [(1, "one two three four five six")], "item_id")
+    assert find_leaks(table(spark, enumerate(texts)), benchmark, Search(shard_bytes=0)).collect() == []
 
 
 def test_a_large_benchmark_gives_the_same_leaks_without_more_scans(spark):
