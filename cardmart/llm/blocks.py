@@ -1,15 +1,18 @@
 """Blocks of documents that stay in place while questions about them are shuffled.
 
 Encoding and substring removal both ask the whole corpus about millions of small things per task,
-and need the answers back beside the text. The text is therefore written once, in blocks of some
-megabytes bucketed by ``block``, and never shuffled. All that one block sends to one destination
-travels as a single compressed ``parcel``, at a fraction of the bytes that rows would take.
+and need the answers back beside the text. The text is therefore written once and never shuffled:
+
+* A ``block`` of some megabytes is what a task unpacks at once. It is one row and one row group.
+* A ``shelf`` is several consecutive blocks. It asks for all of them together, and all that it sends
+  to one destination travels as a single ``parcel``, at a fraction of the bytes that rows would take.
+* A ``home`` is all that one task has written. It is one file, and the table is bucketed by it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import numpy.typing as npt
@@ -17,27 +20,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import scratch
-from cardmart.llm.tasks import Columns, arrow_schema, returning_memory
+from cardmart.functions.sql import derive
+from cardmart.llm.tasks import Columns, arrow_schema, returning_memory, shuffle_partitions
 
+SHELF_BLOCKS = 8
+# Spark's ids of rows rise by one within a task, and by this from one task to the next.
+_HOME_BLOCKS = 1 << 33
 _LEAST_COMPRESSED_BYTES = 256
+# A reader buffers whole row groups.
+_ONE_ROW_PER_GROUP = {"parquet.block.row.count.limit": 1}
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _buckets(spark: SparkSession) -> int:
+    return min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 def store(blocks: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, bucketed by ``block``, and return that table.
+    """Write rows to the shared folder, with a ``block`` number unless they have one, and return that table.
 
     Spark learns of buckets only through its catalog, so the table has an entry there until it has
-    been opened. A file holds one block, which keeps readers from buffering many.
+    been opened.
     """
-    spark = blocks.sparkSession
-    name = f"cardmart_blocks_{uuid.uuid4().hex}"
-    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = blocks.write.format("parquet").bucketBy(buckets, "block")
-    writer.options(path=scratch.new_folder(spark, "blocks"), compression="zstd", maxRecordsPerFile=1).saveAsTable(name)
+    spark, name = blocks.sparkSession, f"cardmart_blocks_{uuid.uuid4().hex}"
+    numbered = blocks if "block" in blocks.columns else derive(blocks, block="monotonically_increasing_id()")
+    writer = derive(numbered, home=f"block DIV {_HOME_BLOCKS}").write.bucketBy(_buckets(spark), "home")
+    writer.options(path=scratch.new_folder(spark, "blocks"), compression="zstd", **_ONE_ROW_PER_GROUP)
+    writer.saveAsTable(name, "parquet")
     try:
         return spark.table(name)
     finally:
@@ -45,22 +53,30 @@ def store(blocks: DataFrame) -> DataFrame:
 
 
 def deliver(
-    blocks: DataFrame, replies: DataFrame, function: Callable[[dict, list[bytes]], Columns], schema: str
+    blocks: DataFrame, replies: DataFrame, function: Callable[[list[dict], list[bytes]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Call ``function(block, parcels)`` for each stored block, with its replies in the order of their senders.
+    """Call ``function(blocks, parcels)`` for each stored shelf, with its replies in the order of their senders.
 
     Args:
         blocks: A table made by ``store``.
-        replies: Rows of ``block``, ``sender`` and ``parcel``. Only these are shuffled.
+        replies: Rows of ``shelf``, ``sender`` and ``parcel``. Only these are shuffled.
     """
     layout = arrow_schema(schema)
 
-    def visit(block: pa.Table, received: pa.Table) -> pa.Table:
-        (row,) = block.to_pylist()
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with returning_memory():
-            return pa.table(list(function(row, received.sort_by("sender")["parcel"].to_pylist())), schema=layout)
-
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(visit, schema)
+            own, received = [], []
+            for batch in batches:
+                own += batch.filter(batch["block"].is_valid()).to_pylist()
+                received.append(batch.select(["sender", "parcel"]).filter(batch["block"].is_null()))
+            parcels = pa.Table.from_batches(received).sort_by("sender")["parcel"].to_pylist()
+            yield from (pa.record_batch(list(columns), schema=layout) for columns in function(own, parcels))
+
+    # A union keeps a partitioning that both sides share, but only of a column that no table's name qualifies.
+    shelved = derive(blocks, shelf=f"block DIV {SHELF_BLOCKS}").withColumnRenamed("home", "address")
+    addressed = derive(replies, address=f"shelf DIV {_HOME_BLOCKS // SHELF_BLOCKS}")
+    beside = addressed.repartition(_buckets(blocks.sparkSession), "address")
+    return shelved.unionByName(beside, allowMissingColumns=True).groupBy("address", "shelf").applyInArrow(visit, schema)
 
 
 def pack(content: bytes | np.ndarray) -> bytes:

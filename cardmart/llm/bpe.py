@@ -1,10 +1,10 @@
 """Byte-level byte-pair encoding through a shuffle of the corpus's distinct words, and decoding by a join.
 
-1. Each block of documents is split into words (pre-tokens). It is stored as its distinct words and,
-   for every position in its texts, the slot of the word that stands there.
+1. Each block of documents (see ``blocks``) is split into words, or pre-tokens. A shelf is stored as its
+   distinct words and, for every position in its texts, the slot of the word that stands there.
 2. The words are shuffled by their hash. All occurrences of a word in the corpus meet in one shard,
-   once per block however frequent the word is. It is encoded there once, and its ids are joined
-   back to every block that asked.
+   once per shelf however frequent the word is. It is encoded there once, and its ids are joined
+   back to every shelf that asked.
 3. Each block lays the ids out by position.
 
 Decoding explodes the ids, joins the table of each token's bytes and concatenates by position.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+import itertools
 import os
 import zlib
 from array import array
@@ -25,7 +26,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +33,8 @@ from cardmart.errors import IntegrityError, LayoutError
 from cardmart.llm import blocks
 from cardmart.llm.arrays import offsets_of, places_by_value, ranges
 from cardmart.llm.corpus import texts_of
-from cardmart.llm.tasks import Columns, map_batches, map_texts, rows_of
+from cardmart.llm.split_patterns import splitter
+from cardmart.llm.tasks import Columns, keyed_texts, map_batches, rows_of, shuffle_partitions
 
 # The split pattern of the public byte-level vocabularies of 50,000 tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,6 +50,8 @@ _IDS_END = -1
 _PROBE_RATE = 256
 # A row costs far more than a probe of the token table, so each row of the decoding joins holds so many tokens.
 _RUN_TOKENS = 8
+# ``positions`` point into ``slots``, and those into the ``words`` that the first block of a shelf holds.
+_BLOCKS = "doc_ids array<long>, sizes array<int>, positions binary, slots binary, words binary, probes array<binary>"
 
 
 @dataclass(frozen=True)
@@ -108,19 +111,34 @@ def _unpack_words(parcel: bytes) -> list[bytes]:
     return blocks.unpack(parcel).split(_WORD_END)[:-1]
 
 
-def _split_block(pattern: str, doc_ids: list[int], texts: list[str]) -> Columns:
-    """One row for a block: its documents' sizes in words, its distinct words and each position's slot."""
-    find_words = regex.compile(pattern).findall
-    found = [pa.array(find_words(text), pa.binary()) for text in texts]
+def _pack_places(places: np.ndarray) -> bytes:
+    """Small numbers byte plane by byte plane, which compresses to about 1.5 bytes each."""
+    return blocks.pack(places.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+
+
+def _unpack_places(parcel: bytes) -> np.ndarray:
+    return blocks.unpack_all([parcel], np.uint8).reshape(4, -1).T.flatten().view("<u4")
+
+
+def _split_block(pattern: str, doc_ids: list[int], texts: list[str]) -> tuple[list, list, bytes, pa.Array]:
+    """A block's documents, their sizes in words, its positions, and its distinct words with the frequent first."""
+    found = [pa.array(words, pa.binary()) for words in map(splitter(pattern), texts)]
     coded = pa.concat_arrays(found).dictionary_encode()
     codes = coded.indices.to_numpy()
-    # Frequent words get low slots, and slots are stored byte plane by byte plane: 1.5 bytes a position.
     by_frequency = np.argsort(-np.bincount(codes), kind="stable")
-    slots = np.argsort(by_frequency).astype("<u4")[codes]
-    positions = blocks.pack(slots.view(np.uint8).reshape(-1, 4).T)
-    words = coded.dictionary.take(by_frequency).to_pylist()
-    probes = [words[at] for at in np.flatnonzero(_hashes(words) % _PROBE_RATE == 0)]
-    return [doc_ids[0]], [doc_ids], [list(map(len, found))], [positions], [_pack_words(words)], [probes]
+    positions = _pack_places(np.argsort(by_frequency)[codes])
+    return doc_ids, list(map(len, found)), positions, coded.dictionary.take(by_frequency)
+
+
+def _split_shelves(pattern: str, block_characters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    split = (_split_block(pattern, *block) for block in keyed_texts(batches, block_characters))
+    for shelf in itertools.batched(split, blocks.SHELF_BLOCKS):
+        doc_ids, sizes, positions, own_words = zip(*shelf)
+        coded, others = pa.concat_arrays(own_words).dictionary_encode(), [None] * (len(shelf) - 1)
+        slots = map(_pack_places, np.split(coded.indices.to_numpy(), offsets_of(list(map(len, own_words)))[1:-1]))
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        probes = [words[at] for at in np.flatnonzero(_hashes(words) % _PROBE_RATE == 0)]
+        yield doc_ids, sizes, positions, list(slots), [_pack_words(words), *others], [probes, *others]
 
 
 def _send_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -128,7 +146,7 @@ def _send_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
         words = _unpack_words(packed)
         dealt = dict(places_by_value(_hashes(words) % shards))
         parcels = [_pack_words([words[at] for at in places.tolist()]) for places in dealt.values()]
-        yield list(dealt), [block] * len(dealt), parcels
+        yield list(dealt), [block // blocks.SHELF_BLOCKS] * len(dealt), parcels
 
 
 def _encode_shard(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -140,20 +158,21 @@ def _encode_shard(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) ->
 
     for batch in batches:
         replies = [blocks.pack(b"".join(map(ids_of, _unpack_words(parcel)))) for _, _, parcel in rows_of([batch])]
-        yield batch["block"], batch["shard"], replies
+        yield batch["shelf"], batch["shard"], replies
 
 
-def _assemble_block(shards: int, block: dict, replies: list[bytes]) -> Columns:
+def _assemble_shelf(shards: int, shelf: list[dict], replies: list[bytes]) -> Iterator[Columns]:
     """Each document's ids: those of the word at each of its positions, in order."""
     answered = blocks.unpack_all(replies, np.int32)
     lengths = np.diff(np.flatnonzero(answered == _IDS_END), prepend=-1) - 1
     in_reply_order = pa.ListArray.from_arrays(offsets_of(lengths), answered[answered != _IDS_END])
-    asked = np.argsort(_hashes(_unpack_words(block["words"])) % shards, kind="stable")
-    by_slot = in_reply_order.take(np.argsort(asked))
-    slots = blocks.unpack_all([block["positions"]], np.uint8).reshape(4, -1).T.flatten().view("<u4")
-    by_position = by_slot.take(slots)
-    bounds = by_position.offsets.take(offsets_of(block["sizes"]))
-    return block["doc_ids"], pa.ListArray.from_arrays(bounds, by_position.values)
+    (words,) = (block["words"] for block in shelf if block["words"])
+    reply_places = np.argsort(np.argsort(_hashes(_unpack_words(words)) % shards, kind="stable"))
+    for block in shelf:
+        by_slot = in_reply_order.take(reply_places[_unpack_places(block["slots"])])
+        by_position = by_slot.take(_unpack_places(block["positions"]))
+        bounds = by_position.offsets.take(offsets_of(block["sizes"]))
+        yield block["doc_ids"], pa.ListArray.from_arrays(bounds, by_position.values)
 
 
 def encode(
@@ -168,18 +187,17 @@ def encode(
         block_characters: The text that a task holds at once. Larger blocks send fewer words.
         shard_words: The distinct words that a task is meant to hold. Neither affects the result.
     """
-    schema = "block long, doc_ids array<long>, sizes array<int>, positions binary, words binary, probes array<binary>"
-    split = functools.partial(_split_block, vocabulary.pattern)
-    stored = blocks.store(map_texts(texts_of(docs), split, schema, block_characters))
+    split = functools.partial(_split_shelves, vocabulary.pattern, block_characters)
+    stored = blocks.store(map_batches(texts_of(docs), split, _BLOCKS))
 
     probes = stored.select(F.explode("probes").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
-    shards = max(blocks.shuffle_partitions(docs.sparkSession), probes * _PROBE_RATE // shard_words + 1)
-    send = functools.partial(_send_words, shards)
-    words = map_batches(stored.select("block", "words"), send, "shard int, block long, parcel binary")
+    shards = max(shuffle_partitions(docs.sparkSession), probes * _PROBE_RATE // shard_words + 1)
+    asking, send = stored.select("block", "words").where("length(words) > 0"), functools.partial(_send_words, shards)
+    words = map_batches(asking, send, "shard int, shelf long, parcel binary")
     answer = functools.partial(_encode_shard, vocabulary)
-    replies = map_batches(words.repartitionById(shards, "shard"), answer, "block long, sender int, parcel binary")
+    replies = map_batches(words.repartitionById(shards, "shard"), answer, "shelf long, sender int, parcel binary")
 
-    assemble = functools.partial(_assemble_block, shards)
+    assemble = functools.partial(_assemble_shelf, shards)
     return blocks.deliver(stored.drop("probes"), replies, assemble, "doc_id long, ids array<int>")
 
 

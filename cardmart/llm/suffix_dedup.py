@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,16 @@ from cardmart.llm import blocks
 from cardmart.llm.arrays import mix, offsets_of, places_by_value, run_starts
 from cardmart.llm.corpus import texts_of
 from cardmart.llm.suffixes import SPAN, Suffixes, merge_spans
-from cardmart.llm.tasks import Columns, chunks, map_batches, map_texts, rows_of
+from cardmart.llm.tasks import (
+    Columns,
+    chunks,
+    cut_bytes,
+    joined_bytes,
+    map_batches,
+    map_texts,
+    rows_of,
+    shuffle_partitions,
+)
 
 # The splitters are chosen in one process and sent to every task, so their number is bounded.
 MAX_RANGES = 8192
@@ -41,51 +51,52 @@ _SUFFIXES_AT_ONCE = 1 << 16
 _TAG_BITS = 16
 _TAG = np.uint64((1 << _TAG_BITS) - 1)
 
-_REPLIES = "block long, sender int, parcel binary"
+_REPLIES = "shelf long, sender int, parcel binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def _pack_block(doc_ids: list[int], texts: list[str]) -> Columns:
     encoded = [text.encode() for text in texts]
-    return [doc_ids[0]], [doc_ids], [list(map(len, encoded))], [b"".join(encoded)]
+    return [doc_ids], [list(map(len, encoded))], [blocks.pack(b"".join(encoded))]
 
 
 @dataclass(frozen=True)
 class _Screen:
-    """The exchange that tells each block which of its anchors repeat in the corpus, and which are hot."""
+    """The exchange that tells each shelf which of its anchors repeat in the corpus, and which are hot."""
 
     suffixes: Suffixes
     shards: int
     hot_count: int
 
+    def _fingerprints(self, rows: Iterator[tuple]) -> Iterator[np.ndarray]:
+        for _, sizes, data in rows:
+            parts = self.suffixes.anchors(blocks.unpack_all([data], np.uint8), offsets_of(sizes))
+            yield from (part.fingerprint & ~_TAG for part in parts)
+
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each block's distinct fingerprints with their counts, by shard."""
-        for block, sizes, data in rows_of(batches):
-            parts = self.suffixes.anchors(np.frombuffer(data, np.uint8), offsets_of(sizes))
-            found = np.concatenate([np.empty(0, np.uint64), *(part.fingerprint for part in parts)])
-            prints, counts = np.unique(found & ~_TAG, return_counts=True)
+        """Each shelf's distinct fingerprints with their counts, by shard."""
+        for shelf, rows in itertools.groupby(rows_of(batches), lambda row: row[0] // blocks.SHELF_BLOCKS):
+            found = np.concatenate([np.empty(0, np.uint64), *self._fingerprints(rows)])
+            prints, counts = np.unique(found, return_counts=True)
             tagged = prints | np.minimum(counts.astype(np.uint64), _TAG)
             dealt = dict(places_by_value(mix(prints) % np.uint64(self.shards)))
-            yield list(dealt), [block] * len(dealt), [tagged[places].tobytes() for places in dealt.values()]
+            yield list(dealt), [shelf] * len(dealt), [tagged[places].tobytes() for places in dealt.values()]
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """To each block, those of its fingerprints that occur more than once in all."""
+        """To each shelf, those of its fingerprints that occur more than once in all."""
         batches = list(batches)
-        tagged = np.sort(np.frombuffer(b"".join(parcel for _, _, parcel in rows_of(batches)), np.uint64))
+        tagged = np.concatenate([np.empty(0, np.uint64), *(joined_bytes(own["parcel"], np.uint64) for own in batches)])
+        tagged.sort()
         starts = run_starts(tagged & ~_TAG)
         prints, totals = tagged[starts] & ~_TAG, np.add.reduceat(tagged & _TAG, starts)
-
-        def reply(parcel: bytes) -> bytes:
-            asked = np.frombuffer(parcel, np.uint64) & ~_TAG
-            counts = totals[np.searchsorted(prints, asked)]
-            return (asked | (counts > self.hot_count))[counts > 1].tobytes()
-
         for batch in batches:
-            yield batch["block"], batch["shard"], list(map(reply, batch["parcel"].to_pylist()))
+            asked = joined_bytes(batch["parcel"], np.uint64) & ~_TAG
+            counts = totals[np.searchsorted(prints, asked)]
+            bounds = offsets_of(counts > 1)[offsets_of(pc.binary_length(batch["parcel"]).to_numpy() // asked.itemsize)]
+            yield batch["shelf"], batch["shard"], cut_bytes((asked | (counts > self.hot_count))[counts > 1], bounds)
 
-    def _repeating(self, block: dict, replies: list[bytes]) -> Iterator[np.ndarray]:
-        tagged = np.sort(np.frombuffer(b"".join(replies), np.uint64))
-        data, offsets = np.frombuffer(block["data"], np.uint8), offsets_of(block["sizes"])
+    def _repeating(self, block: dict, tagged: np.ndarray) -> Iterator[np.ndarray]:
+        data, offsets = blocks.unpack_all([block["data"]], np.uint8), offsets_of(block["sizes"])
         surroundings, doc_ids = self.suffixes.surroundings(data), np.array(block["doc_ids"], np.int64)
         for anchors in self.suffixes.anchors(data, offsets) if len(tagged) else ():
             prints = anchors.fingerprint & ~_TAG
@@ -102,10 +113,15 @@ class _Screen:
         for start in range(0, len(hot), step):
             yield self.suffixes.single_windows(hot[start : start + step])
 
-    def candidates(self, block: dict, replies: list[bytes]) -> Columns:
+    def candidates(self, shelf: list[dict], replies: list[bytes]) -> Iterator[Columns]:
+        """One row for each block of a shelf."""
+        tagged = np.sort(np.frombuffer(b"".join(replies), np.uint64))
+        return (self._block_candidates(block, tagged) for block in shelf)
+
+    def _block_candidates(self, block: dict, tagged: np.ndarray) -> Columns:
         """One row for a block: its suffixes with a repeated anchor, less copies, and the spans of those copies."""
         count, parcels, covered = 0, [], [np.empty(0, SPAN)]
-        for chunk in chunks(self._repeating(block, replies), len, _SUFFIXES_AT_ONCE):
+        for chunk in chunks(self._repeating(block, tagged), len, _SUFFIXES_AT_ONCE):
             distinct, copies = self.suffixes.drop_copies(np.concatenate(chunk, dtype=self.suffixes.dtype))
             covered.append(merge_spans(copies))
             for parts in chunks(self._with_hot_ones_split(distinct), len, _SUFFIXES_AT_ONCE):
@@ -127,7 +143,7 @@ class _Buckets:
     def choose(cls, candidates: DataFrame, suffixes: Suffixes, capacity: int) -> _Buckets:
         """About equal buckets, for a shuffle partition each or of ``capacity`` suffixes, whichever is less."""
         count = candidates.agg(F.sum("count")).first()[0] or 1
-        buckets = max(blocks.shuffle_partitions(candidates.sparkSession), math.ceil(count / capacity))
+        buckets = max(shuffle_partitions(candidates.sparkSession), math.ceil(count / capacity))
         ways = math.ceil(buckets / MAX_RANGES)
         rate = min(SAMPLES_PER_RANGE * buckets / ways / count, 1)
 
@@ -159,7 +175,7 @@ class _Buckets:
             yield list(dealt), [blocks.pack(records[sent[places]]) for places in dealt.values()]
 
     def sort(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """The repeated spans of one bucket, addressed to their blocks. A flood of copies is dropped as it arrives."""
+        """The repeated spans of one bucket, addressed to their shelves. A flood of copies is dropped as it arrives."""
         held = np.empty(0, self.suffixes.dtype)
         arriving = (blocks.unpack(parcel) for _, parcel in rows_of(batches))
         for chunk in chunks(arriving, len, 2 * self.capacity * held.itemsize):
@@ -171,14 +187,14 @@ class _Buckets:
 
 
 def _addressed(spans: np.ndarray) -> Columns:
-    dealt = dict(places_by_value(spans["block"]))
+    dealt = dict(places_by_value(spans["block"] // blocks.SHELF_BLOCKS))
     return list(dealt), [0] * len(dealt), [blocks.pack(spans[places]) for places in dealt.values()]
 
 
-def _cut_block(block: dict, replies: list[bytes]) -> Columns:
+def _cut_block(block: dict, spans: np.ndarray) -> Columns:
     """Each document with its parts of the block's covered runs, and the bytes between them."""
-    data, offsets = block["data"], offsets_of(block["sizes"])
-    covered = merge_spans(blocks.unpack_all(replies, SPAN))
+    data, offsets = blocks.unpack(block["data"]), offsets_of(block["sizes"])
+    covered = merge_spans(spans[spans["block"] == block["block"]])
     firsts = np.searchsorted(covered["end"], offsets[:-1], "right")
     ends = np.searchsorted(covered["start"], offsets[1:])
     covered, removed, kept = covered[["start", "end"]].tolist(), [], []
@@ -190,6 +206,11 @@ def _cut_block(block: dict, replies: list[bytes]) -> Columns:
     return block["doc_ids"], block["sizes"], removed, kept
 
 
+def _cut_shelf(shelf: list[dict], replies: list[bytes]) -> Iterator[Columns]:
+    spans = blocks.unpack_all(replies, SPAN)
+    return (_cut_block(block, spans) for block in shelf)
+
+
 def remove_repeated_strings(
     docs: DataFrame, min_bytes: int = 100, block_characters: int = 8 << 20, bucket_suffixes: int = 200_000
 ) -> DataFrame:
@@ -208,15 +229,15 @@ def remove_repeated_strings(
         bucket_suffixes: The suffixes that a task is meant to sort. Neither affects the result.
     """
     suffixes = Suffixes(min_bytes)
-    schema = "block long, doc_ids array<long>, sizes array<int>, data binary"
+    schema = "doc_ids array<long>, sizes array<int>, data binary"
     stored = blocks.store(map_texts(texts_of(docs), _pack_block, schema, block_characters))
 
     total_bytes = stored.select(F.explode("sizes").alias("size")).agg(F.sum("size")).first()[0] or 0
     expected_anchors = 2 * total_bytes / (suffixes.max_shift + 2)
-    partitions = blocks.shuffle_partitions(docs.sparkSession)
+    partitions = shuffle_partitions(docs.sparkSession)
     shards = max(partitions, math.ceil(expected_anchors / (bucket_suffixes * _FINGERPRINTS_PER_SUFFIX)))
     screen = _Screen(suffixes, shards, hot_count=math.ceil(min(bucket_suffixes, expected_anchors / partitions) / 2))
-    prints = map_batches(stored.select("block", "sizes", "data"), screen.send, "shard int, block long, parcel binary")
+    prints = map_batches(stored.select("block", "sizes", "data"), screen.send, "shard int, shelf long, parcel binary")
     repeated = map_batches(prints.repartitionById(screen.shards, "shard"), screen.answer, _REPLIES)
     schema = "block long, count long, parcels array<binary>, copies binary"
     candidates = blocks.store(blocks.deliver(stored, repeated.where("length(parcel) > 0"), screen.candidates, schema))
@@ -224,5 +245,5 @@ def remove_repeated_strings(
     buckets = _Buckets.choose(candidates, suffixes, bucket_suffixes)
     dealt = map_batches(candidates.select(F.explode("parcels")), buckets.send, "bucket int, parcel binary")
     spans = map_batches(dealt.repartitionById(buckets.count, "bucket"), buckets.sort, _REPLIES)
-    local_spans = candidates.selectExpr("block", "0 AS sender", "copies AS parcel")
-    return blocks.deliver(stored, spans.unionByName(local_spans), _cut_block, _RESULT)
+    local_spans = candidates.selectExpr(f"block DIV {blocks.SHELF_BLOCKS} AS shelf", "0 AS sender", "copies AS parcel")
+    return blocks.deliver(stored, spans.unionByName(local_spans), _cut_shelf, _RESULT)

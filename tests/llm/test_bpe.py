@@ -2,13 +2,15 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardmart.errors import LayoutError
-from cardmart.llm import bpe
+from cardmart.llm import blocks, bpe
+from cardmart.llm.split_patterns import splitter
 from tests.llm.corpora import ODD_TEXTS, by_id, prose, table
 from tests.support import executed_plan
 
@@ -24,12 +26,26 @@ def test_words_merge_as_in_the_library(vocabulary, library, word):
     assert vocabulary.encode_word(word.encode()) == library.encode_ordinary(word)
 
 
-@pytest.mark.parametrize("block_characters", [2_000, 8 << 20])
+def test_every_code_point_is_in_the_classes_that_the_library_has_it_in():
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for pattern in (r"\p{L}", r"\p{N}", r"\s", r"\S", r"[^\s\p{L}\p{N}]"):
+        matcher = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        for text in (everything, everything[: everything.index("\U00010000")]):
+            assert not set(splitter(pattern)(text)) ^ set(bytes(matcher.encode_ordinary(text)).decode())
+
+
+def test_a_task_stores_its_blocks_as_the_row_groups_of_one_file(spark):
+    stored = blocks.store(spark.range(0, 60, 1, 3))
+    assert [pq.read_metadata(path.removeprefix("file://")).num_row_groups for path in stored.inputFiles()] == [20] * 3
+
+
+@pytest.mark.parametrize("block_characters", [100, 2_000, 8 << 20])
 def test_texts_encode_as_in_the_library_and_decode_to_themselves(spark, vocabulary, library, block_characters):
     rng = random.Random(3)
     scrambled = ["".join(rng.choices("a s't've 1\n\t!é\xa0\x1c\u3000日🎉", k=60)) for _ in range(40)]
     long = [prose(rng, 15_000), "ab" * 20_000, " " * 5_000]
-    texts = [*ODD_TEXTS, "<|endoftext|> I'm  here", *scrambled, *long, *(prose(rng, 5) for _ in range(30))]
+    texts = [*ODD_TEXTS, "<|endoftext|> I'm  a\u0c5c's", *scrambled, *long, *(prose(rng, 5) for _ in range(30))]
     rows = by_id(bpe.decode(bpe.encode(table(spark, enumerate(texts)), vocabulary, block_characters), vocabulary))
     assert len(rows) == len(texts)
     for doc_id, text in enumerate(texts):
@@ -52,3 +68,8 @@ def test_only_words_and_their_ids_are_shuffled(spark, vocabulary):
 def test_a_vocabulary_without_all_bytes_is_refused():
     with pytest.raises(LayoutError):
         bpe.Vocabulary({b"a": 0})
+
+
+def test_a_pattern_with_classes_that_are_not_pinned_is_refused():
+    with pytest.raises(LayoutError):
+        splitter(r"\p{Lu}+")
