@@ -2,26 +2,29 @@
 
 Paragraphs, headings, lists and tables stand apart by a blank line, and other blocks by a line break.
 List items get their bullet or number with a hanging indent, and table cells are padded into columns.
+Depth and width make no difference: layout steps yield the steps that they wait for, and ``_run``
+keeps those on a stack of its own.
 """
 
 from __future__ import annotations
 
 import itertools
 import re
-import unicodedata
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from cardmart.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse, tags
-from cardmart.llm.html_visibility import remove_invisible
+from cardmart.llm.html_visibility import visible_part
 from cardmart.llm.tasks import text_column
+from cardmart.llm.text_boxes import Box
 
-CELL_SEPARATOR = " | "
-# Bounds on padding, never on text: a wider cell overflows, and further columns are not aligned.
-MAX_COLUMN_WIDTH = 80
-MAX_ALIGNED_COLUMNS = 64
+type _Step = Iterator[_Step]
+
+# Cells are parted by a bar with a space on either side.
+_BAR, _CELL_GAP = "|", 3
 
 _SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table")
 _PREFORMATTED = tags("listing pre textarea xmp")
@@ -32,24 +35,40 @@ _LINE_BREAK = re.compile(r"\r\n?|\n")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
+def _run(step: _Step) -> None:
+    steps = [step]
+    while steps:
+        if inner := next(steps[-1], None):
+            steps.append(inner)
+        else:
+            steps.pop()
+
+
 class _Flow:
-    """Lines that grow by inline text and by blocks. Margins between blocks collapse into the largest."""
+    """A ``box`` that grows by inline text and by blocks, without blank lines at either end.
+
+    Margins between blocks collapse into the largest.
+    """
 
     def __init__(self, in_list: bool = False) -> None:
-        self._lines: list[str] = []
+        self.box = Box()
         self._pieces: list[str] = []
+        self._blank_lines = 0
         self._blank_line_owed = False
         self._in_list = in_list
 
-    def _emit(self, line: str) -> None:
-        if self._blank_line_owed and self._lines and self._lines[-1]:
-            self._lines.append("")
-        if line or self._lines:
-            self._lines.append(line)
-        self._blank_line_owed = False
+    def _emit(self, part: Box | None) -> None:
+        """Add a box, or a blank line for None."""
+        self._blank_lines, self._blank_line_owed = max(self._blank_lines, self._blank_line_owed), False
+        if part is None:
+            self._blank_lines += 1
+        else:
+            self.box.place(0, self.box.height and self.box.height + self._blank_lines, part)
+            self._blank_lines = 0
 
     def _break_line(self) -> None:
-        self._emit("".join(self._pieces).replace("\xa0", " ").rstrip())
+        line = "".join(self._pieces).replace("\xa0", " ").rstrip()
+        self._emit(Box.of(line) if line else None)
         self._pieces = []
 
     def _margin(self, blank_line: bool) -> None:
@@ -70,50 +89,51 @@ class _Flow:
         if text:
             self._pieces.append(text)
 
-    def add(self, nodes: Iterable[Element | str], preformatted: bool = False) -> _Flow:
-        """Lay out text and elements after what is there."""
+    def _add(self, nodes: Iterable[Element | str], preformatted: bool) -> _Step:
         for node in nodes:
             if isinstance(node, str):
                 self._write(node, preformatted)
             elif node.tag == "br":
                 self._break_line()
             elif node.tag in BLOCKS:
-                self._add_block(node, preformatted)
+                yield self._add_block(node, preformatted)
             elif node.tag in _BOXED:
-                self.add(" ").add(node.children, preformatted or node.tag in _PREFORMATTED).add(" ")
+                self._write(" ", False)
+                yield self._add(node.children, preformatted or node.tag in _PREFORMATTED)
+                self._write(" ", False)
             else:
-                self.add(node.children, preformatted)
-        return self
+                yield self._add(node.children, preformatted)
 
-    def _add_block(self, block: Element, preformatted: bool) -> None:
-        tag, children, lines = block.tag, block.children, ()
+    def _add_block(self, block: Element, preformatted: bool) -> _Step:
+        tag, children, inner = block.tag, block.children, Box()
         spaced = tag in _SPACED and not (self._in_list and tag in LISTS)
         self._margin(spaced)
         if tag in LISTS or tag == "li":
-            lines = _list_lines(block if tag in LISTS else Element("ul", children=[block]))
+            yield _lay_out_list(block if tag in LISTS else Element("ul", children=[block]), inner)
         elif tag == "table":
-            lines = _table_lines(block)
+            yield _lay_out_table(block, inner)
         elif tag in _INDENTED:
-            lines = _hanging("  ", _Flow().add(children, preformatted).lines())
+            yield _Flow().hang("  ", children, inner, preformatted)
         elif tag in _PREFORMATTED and children and isinstance(children[0], str):
-            self.add([children[0].lstrip("\r\n"), *children[1:]], True)
+            yield self._add([children[0].lstrip("\r\n"), *children[1:]], True)
         else:
-            self.add(children, preformatted or tag in _PREFORMATTED)
-        for line in lines:
-            self._emit(line)
+            yield self._add(children, preformatted or tag in _PREFORMATTED)
+        if inner.height:
+            self._emit(inner)
         self._margin(spaced)
 
-    def lines(self) -> list[str]:
-        """The finished lines, without blank ones at either end."""
+    def fill(self, nodes: Iterable[Element | str], preformatted: bool = False) -> _Step:
+        """Lay out all the text and elements of this flow."""
+        yield self._add(nodes, preformatted)
         self._margin(False)
-        while self._lines and not self._lines[-1]:
-            self._lines.pop()
-        return self._lines
 
-
-def _hanging(marker: str, lines: list[str]) -> list[str]:
-    indents = itertools.chain([marker], itertools.repeat(" " * len(marker)))
-    return [line and indent + line for indent, line in zip(indents, lines)]
+    def hang(self, marker: str, nodes: Iterable[Element | str], below: Box, preformatted: bool = False) -> _Step:
+        """Fill this flow and put it at the foot of a box, behind a marker and indented by its width."""
+        yield self.fill(nodes, preformatted)
+        line = below.height
+        if self.box.height and marker.strip():
+            below.place(0, line, Box.of(marker.rstrip()))
+        below.place(len(marker), line, self.box)
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:
@@ -125,34 +145,27 @@ def _is(node: Element | str, names: Iterable[str]) -> bool:
     return isinstance(node, Element) and node.tag in names
 
 
-def _list_lines(listing: Element) -> list[str]:
+def _lay_out_list(listing: Element, box: Box) -> _Step:
     step = -1 if "reversed" in listing.attributes else 1
     number = _integer(listing, "start", 1 if step > 0 else sum(_is(node, ("li",)) for node in listing.children))
-    lines = []
     for are_items, nodes in itertools.groupby(listing.children, lambda node: _is(node, ("li",))):
         if not are_items:
-            lines += _hanging("  ", _Flow(in_list=True).add(nodes).lines())
+            yield _Flow(in_list=True).hang("  ", nodes, box)
             continue
         for item in nodes:
             number = _integer(item, "value", number)
-            marker = f"{number}. " if listing.tag == "ol" else "- "
-            lines += _hanging(marker, _Flow(in_list=True).add(item.children).lines())
+            yield _Flow(in_list=True).hang(f"{number}. " if listing.tag == "ol" else "- ", item.children, box)
             number += step
-    return lines
 
 
 @dataclass(slots=True)
 class _Cell:
-    column: int
-    span: int
-    lines: list[str]
-
+    """A cell that takes the columns from ``first`` to before ``end``."""
 
-def _width(line: str) -> int:
-    """The columns that a line takes in a fixed-width font."""
-    if line.isascii():
-        return len(line)
-    return sum(0 if unicodedata.combining(c) else 1 + (unicodedata.east_asian_width(c) in "WF") for c in line)
+    first: int
+    end: int
+    content: list[Element | str]
+    flow: _Flow
 
 
 def _rows(table: Element, strays: list[Element | str]) -> Iterator[list[_Cell]]:
@@ -161,55 +174,54 @@ def _rows(table: Element, strays: list[Element | str]) -> Iterator[list[_Cell]]:
     groups = [node for node in table.children if _is(node, ROW_GROUPS)]
     for group in sorted(groups, key=lambda group: ("thead", "tbody", "tfoot").index(group.tag)):
         strays += [node for node in group.children if not _is(node, ("tr",))]
-        free_from_row = [0] * MAX_ALIGNED_COLUMNS
+        # The columns of each cell, and the row before which it ends.
+        spans: list[tuple[int, int, int]] = []
         for at, row in enumerate(node for node in group.children if _is(node, ("tr",))):
             strays += [node for node in row.children if not _is(node, CELLS)]
-            cells, column = [], 0
+            spans = [span for span in spans if span[2] > at]
+            cells, column, from_above = [], 0, sorted(spans, reverse=True)
             for cell in (node for node in row.children if _is(node, CELLS)):
-                while column < MAX_ALIGNED_COLUMNS and free_from_row[column] > at:
-                    column += 1
-                span = max(1, min(_integer(cell, "colspan", 1), MAX_ALIGNED_COLUMNS - column))
-                if column < MAX_ALIGNED_COLUMNS:
-                    rows_spanned = _integer(cell, "rowspan", 1) or len(group.children)
-                    free_from_row[column : column + span] = [at + rows_spanned] * span
-                cells.append(_Cell(column, span, _Flow().add(cell.children).lines()))
-                column += span
+                while from_above and from_above[-1][0] <= column:
+                    column = max(column, from_above.pop()[1])
+                end = column + max(_integer(cell, "colspan", 1), 1)
+                spans.append((column, end, at + (_integer(cell, "rowspan", 1) or len(group.children))))
+                cells.append(_Cell(column, end, cell.children, _Flow()))
+                column = end
             yield cells
 
 
-def _column_starts(cells: list[_Cell]) -> list[int]:
-    """Where each aligned column starts on a line. A spanning cell widens the last of its columns."""
-    pitches = [len(CELL_SEPARATOR)] * MAX_ALIGNED_COLUMNS
-    for cell in sorted((cell for cell in cells if cell.column < MAX_ALIGNED_COLUMNS), key=lambda cell: cell.span):
-        needed = min(max(map(_width, cell.lines), default=0), MAX_COLUMN_WIDTH) + len(CELL_SEPARATOR)
-        end = cell.column + cell.span
-        pitches[end - 1] += max(0, needed - sum(pitches[cell.column : end]))
-    return [0, *itertools.accumulate(pitches)]
+def _column_starts(cells: list[_Cell]) -> dict[int, int]:
+    """Where each column at which a cell begins starts on a line. A spanning cell widens the last of its columns."""
+    ending, starts, start = defaultdict(list), {}, 0
+    for cell in cells:
+        ending[cell.end].append(cell)
+    for column in sorted({*ending, *(cell.first for cell in cells)}):
+        needed = (starts[cell.first] + cell.flow.box.width + _CELL_GAP for cell in ending[column])
+        starts[column] = start = max([start, *needed])
+    return starts
 
 
-def _table_lines(table: Element) -> list[str]:
+def _lay_out_table(table: Element, box: Box) -> _Step:
     """The caption and any stray content, then the rows. A cell of several lines makes its row as tall."""
     strays: list[Element | str] = []
-    rows = list(_rows(table, strays))
+    rows, above = list(_rows(table, strays)), _Flow()
+    yield above.fill(strays)
+    box.place(0, 0, above.box)
+    yield from (cell.flow.fill(cell.content) for cells in rows for cell in cells)
     starts = _column_starts([cell for cells in rows for cell in cells])
-    lines = _Flow().add(strays).lines()
-    for cells in rows:
-        for at in range(max((len(cell.lines) for cell in cells), default=0)):
-            cells = [cell for cell in cells if at < max(len(cell.lines), 1)]
-            pieces, width = [], 0
-            for cell in cells:
-                room = starts[cell.column] - width if cell.column < MAX_ALIGNED_COLUMNS else 0
-                pieces += [CELL_SEPARATOR.rjust(room) if cell.column else "", "".join(cell.lines[at : at + 1])]
-                width += len(pieces[-2]) + _width(pieces[-1])
-            lines.append("".join(pieces).rstrip())
-    return lines
+    for cells in (cells for cells in rows if any(cell.flow.box.height for cell in cells)):
+        line = box.height
+        for cell in cells:
+            if cell.first:
+                box.place(starts[cell.first] - _CELL_GAP + 1, line, Box.of(_BAR, max(cell.flow.box.height, 1)))
+            box.place(starts[cell.first], line, cell.flow.box)
 
 
 def render(html: str) -> str:
     """The visible text of one page."""
-    body, sheets = parse(html.removeprefix("\ufeff").replace("\0", ""))
-    remove_invisible(body, sheets)
-    return "\n".join(_Flow().add(body.children).lines())
+    page = _Flow()
+    _run(page.fill(visible_part(*parse(html.removeprefix("\ufeff").replace("\0", "")))))
+    return page.box.paint()
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -7,9 +7,6 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
-# Deeper elements become siblings, as in browsers. That bounds every search of the open elements.
-MAX_DEPTH = 128
-
 
 def tags(names: str) -> frozenset[str]:
     """A set of element names."""
@@ -30,8 +27,7 @@ _VOID = tags("area base br col embed hr img input link meta param source track w
 _RAW_TEXT = tags("iframe noembed noframes noscript script style textarea title xmp")
 _FOREIGN = tags("math svg")
 _SCOPE = tags("applet caption marquee object table td template th")
-# Every page has these, written or not. What belongs in the head is invisible wherever it stands.
-_IMPLIED_ROOT = tags("html head body")
+_CELL_HOLDERS = ROW_GROUPS | tags("table tr")
 
 # The open elements that a start tag ends, and the ancestors that shield them from it.
 _IMPLIED_ENDS = {
@@ -59,7 +55,7 @@ _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """A node of the tree. Text stands among the children as strings, with its entities resolved."""
 
@@ -80,78 +76,109 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): _resolved("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}
 
 
-class _OpenElements(list[Element]):
-    """The path from the body to the element that is being filled."""
+class _OpenElements:
+    """The path from the body to the element that is being filled. No step costs more for its being long."""
+
+    def __init__(self, body: Element) -> None:
+        # An inline element that has ended above an open block leaves a gap.
+        self._path: list[Element | None] = [body]
+        self._depths: dict[str, list[int]] = {}
+        self._inline_depths: list[int] = []
+
+    @property
+    def current(self) -> Element:
+        """The innermost open element."""
+        return self._path[-1]
+
+    def _innermost(self, names: Collection[str]) -> int:
+        return max([0, *(depths[-1] for depths in map(self._depths.get, names) if depths)])
 
-    def find(self, wanted: Collection[str], shields: Collection[str]) -> int:
+    def _find(self, wanted: Collection[str], shields: Collection[str]) -> int:
         """The depth of the innermost wanted element that nothing shields; 0 if there is none."""
-        for depth in range(len(self) - 1, 0, -1):
-            if self[depth].tag in wanted:
-                return depth
-            if self[depth].tag in shields:
-                break
-        return 0
-
-    def close(self, wanted: Collection[str], shields: Collection[str]) -> bool:
-        """End that element and all inside it; False if there is none."""
-        depth = self.find(wanted, shields)
+        if self.current.tag in wanted:
+            return len(self._path) - 1
+        depth = self._innermost(wanted)
+        return depth if depth and depth >= self._innermost(shields) else 0
+
+    def _end_inline_from(self, depth: int) -> None:
+        while self._inline_depths and self._inline_depths[-1] >= depth:
+            at = self._inline_depths.pop()
+            self._depths[self._path[at].tag].pop()
+            self._path[at] = None
+        while self._path[-1] is None:
+            self._path.pop()
+
+    def _end_from(self, depth: int) -> None:
+        self._end_inline_from(depth)
+        while len(self._path) > depth or self._path[-1] is None:
+            if block := self._path.pop():
+                self._depths[block.tag].pop()
+
+    def _close(self, wanted: Collection[str], shields: Collection[str]) -> bool:
+        """End the element that ``_find`` finds and all inside it; False if there is none."""
+        depth = self._find(wanted, shields)
         if depth:
-            del self[depth:]
+            self._end_from(depth)
         return depth > 0
 
     def start(self, element: Element, self_closing: bool = False) -> None:
         """Add an element, after the end and start tags that it implies."""
         tag = element.tag
         if tag in _IMPLIED_ENDS:
-            self.close(*_IMPLIED_ENDS[tag])
+            self._close(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
-            self.close(("p",), _PARAGRAPH_SCOPE)
-        if tag in HEADINGS and self[-1].tag in HEADINGS or len(self) >= MAX_DEPTH:
-            self.pop()
-        if tag in _TABLE_PARTS and (depth := self.find(ROW_GROUPS | {"table", "tr"}, _SCOPE)):
-            del self[depth + 1 :]
-            if tag in CELLS and self[-1].tag != "tr":
+            self._close(("p",), _PARAGRAPH_SCOPE)
+        if tag in HEADINGS and self.current.tag in HEADINGS:
+            self._close(HEADINGS, ())
+        if tag in _TABLE_PARTS and (depth := self._find(_CELL_HOLDERS, _SCOPE)):
+            self._end_from(depth + 1)
+            if tag in CELLS and self.current.tag != "tr":
                 self.start(Element("tr"))
-            elif tag == "tr" and self[-1].tag == "table":
+            elif tag == "tr" and self.current.tag == "table":
                 self.start(Element("tbody"))
-        self[-1].children.append(element)
-        if tag not in _VOID and not (self_closing and (tag in _FOREIGN or self.find(_FOREIGN, ()))):
-            self.append(element)
+        self.current.children.append(element)
+        if tag not in _VOID and not (self_closing and (tag in _FOREIGN or self._innermost(_FOREIGN))):
+            self._depths.setdefault(tag, []).append(len(self._path))
+            if tag not in BLOCKS:
+                self._inline_depths.append(len(self._path))
+            self._path.append(element)
 
     def end(self, tag: str) -> None:
         """Apply an end tag. One that matches nothing is ignored, but for ``</p>`` and ``</br>``."""
         if tag in ("p", "br"):
-            if not self.close((tag,), _PARAGRAPH_SCOPE):
-                self[-1].children.append(Element(tag))
+            if not self._close((tag,), _PARAGRAPH_SCOPE):
+                self.current.children.append(Element(tag))
         elif tag in _TABLE_PARTS or tag in _SCOPE:
-            self.close((tag,), () if tag == "template" else ("table", "template"))
+            self._close((tag,), () if tag == "template" else ("table", "template"))
         elif tag in BLOCKS:
-            self.close(HEADINGS if tag in HEADINGS else (tag,), _IMPLIED_ENDS[tag][1] if tag == "li" else _SCOPE)
-        elif depth := self.find((tag,), _SCOPE):
-            # An inline element that ends inside a block leaves that block open.
-            self[depth:] = [element for element in self[depth:] if element.tag in BLOCKS]
+            self._close(HEADINGS if tag in HEADINGS else (tag,), _IMPLIED_ENDS[tag][1] if tag == "li" else _SCOPE)
+        elif depth := self._find((tag,), _SCOPE):
+            self._end_inline_from(depth)
 
 
-def parse(html: str) -> tuple[Element, list[str]]:
-    """The body of a page, and its style sheets for screens. Any string is a page."""
-    path, sheets, at = _OpenElements([Element("body")]), [], 0
+def parse(html: str) -> tuple[Element, list[Element]]:
+    """The root of a page, and its ``style`` elements. Any string is a page, and elements may nest to any depth."""
+    # Every page has these, written or not. What belongs in the head is invisible wherever it stands.
+    implied = {tag: Element(tag) for tag in ("html", "head", "body")}
+    implied["html"].children.append(implied["body"])
+    path, sheets, at = _OpenElements(implied["body"]), [], 0
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
-            path[-1].children.append(_resolved(html[at : markup.start()]))
+            path.current.children.append(_resolved(html[at : markup.start()]))
         (slash, tag, rest), at = markup.groups(""), markup.end()
         tag = tag.lower()
-        if not tag or tag in _IMPLIED_ROOT:
-            continue
-        if slash:
+        if tag in implied:
+            for name, value in _attributes("" if slash else rest).items():
+                implied[tag].attributes.setdefault(name, value)
+        elif slash:
             path.end(tag)
-            continue
-        element = Element(tag, _attributes(rest) if rest else {})
-        path.start(element, rest.endswith("/"))
-        if tag in _RAW_TEXT and path[-1] is element:
-            end = _RAW_TEXT_ENDS[tag].search(html, at).start()
-            content, at = html[at:end], end
-            element.children.append(_resolved(content) if tag == "textarea" else content)
-            if tag == "style" and element.attributes.get("media", "all").lower() in ("", "all", "screen"):
-                sheets.append(content)
-    path[-1].children.append(_resolved(html[at:]))
-    return path[0], sheets
+        elif tag:
+            element = Element(tag, _attributes(rest) if rest else {})
+            path.start(element, rest.endswith("/"))
+            if tag in _RAW_TEXT and path.current is element:
+                end = _RAW_TEXT_ENDS[tag].search(html, at).start()
+                content, at = html[at:end], end
+                element.children.append(_resolved(content) if tag == "textarea" else content)
+                sheets += [element] if tag == "style" else []
+    path.current.children.append(_resolved(html[at:]))
+    return implied["html"], sheets

@@ -14,80 +14,117 @@ _NOT_SHOWN = tags(
 )
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]+)")
+_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]+)\s*+(!\s*+important)?")
 
-# For each selector, the place of its last rule and the value that it gives to each property.
-_Rules = dict[str, dict[str, tuple[int, str]]]
+# Media queries are answered for a desktop screen of this many pixels.
+SCREEN_WIDTH = 1280
+_WIDTH_CONDITION = re.compile(r"\(\s*(min|max)-width\s*:\s*([0-9]*\.?[0-9]+)(px|r?em)\s*\)")
+_PIXELS_PER_EM = 16
 
+# Kinds of input that show no text, and what those that are buttons show by default.
+_TEXTLESS_INPUTS = tags("checkbox color file hidden image radio range")
+_BUTTON_LABELS = {"button": "", "reset": "Reset", "submit": "Submit"}
 
-def _top_level_rules(sheets: Iterable[str]) -> Iterator[tuple[str, str]]:
-    """The selectors and declarations of the rules outside conditions such as ``@media``."""
-    for sheet in sheets:
+# For each selector, property and importance, the place of the last rule that has them and its value.
+_Rules = dict[str, dict[tuple[str, bool], tuple[int, str]]]
+
+
+def _condition_holds(condition: str) -> bool:
+    if not (width := _WIDTH_CONDITION.fullmatch(condition)):
+        return condition in ("", "all", "screen", "not print")
+    pixels = float(width[2]) * (1 if width[3] == "px" else _PIXELS_PER_EM)
+    return pixels <= SCREEN_WIDTH if width[1] == "min" else pixels >= SCREEN_WIDTH
+
+
+def _on_screen(media: str) -> bool:
+    """Whether a list of media queries surely applies."""
+    queries = (" ".join(query.split()).removeprefix("only ") for query in media.lower().split(","))
+    return any(all(map(_condition_holds, query.split(" and "))) for query in queries)
+
+
+def _screen_rules(sheets: Iterable[Element]) -> Iterator[tuple[str, str]]:
+    """The selectors and declarations of the rules that stand in no block but ``@media`` ones for the screen."""
+    for sheet in (sheet for sheet in sheets if _on_screen(sheet.attributes.get("media", ""))):
         depth, selectors = 0, ""
-        for text, brace in _UP_TO_BRACE.findall(_COMMENT.sub(" ", sheet)):
+        for text, brace in _UP_TO_BRACE.findall(_COMMENT.sub(" ", sheet.children[0])):
             if brace == "{" and not depth:
                 selectors = text.rpartition(";")[2].strip()
+                if selectors[:6].lower() == "@media" and _on_screen(selectors[6:]):
+                    continue
             elif brace == "}" and depth == 1 and not selectors.startswith("@"):
                 yield selectors, text
             depth = depth + 1 if brace == "{" else max(depth - 1, 0)
 
 
-def _read_rules(sheets: Iterable[str]) -> _Rules:
+def _read_rules(sheets: Iterable[Element]) -> _Rules:
     rules: _Rules = {}
-    for place, (selectors, declarations) in enumerate(_top_level_rules(sheets)):
-        for name, value in dict(_DECLARATION.findall(declarations.lower())).items():
-            for selector in selectors.split(","):
-                rules.setdefault(selector.strip(), {})[name] = (place, value)
+    for place, (selectors, declarations) in enumerate(_screen_rules(sheets)):
+        found = _DECLARATION.findall(declarations.lower())
+        declared = {(name, bool(important)): (place, value) for name, value, important in found}
+        for selector in selectors.split(",") if declared else ():
+            rules.setdefault(selector.strip(), {}).update(declared)
     return rules
 
 
 def _style(element: Element, rules: _Rules) -> dict[str, str]:
-    """An element's own display and visibility: more specific selectors win, then later ones, then its attribute."""
-    tag, attributes = element.tag, element.attributes
-    closed = "hidden" in attributes or tag == "dialog" and "open" not in attributes
-    style = {"display": "none"} if closed else {}
+    """An element's own display and visibility. Importance wins, then its attribute, specificity and order."""
+    tag, attributes, declared = element.tag, element.attributes, []
     if rules:
         classes, own = [f".{name}" for name in attributes.get("class", "").split()], f"#{attributes.get('id', '')}"
         for selectors in ([tag], classes, [tag + name for name in classes], [own], [tag + own]):
-            declared = sorted((given, name) for key in selectors for name, given in rules.get(key, {}).items())
-            style.update((name, value) for (_, value), name in declared)
+            in_order = sorted((given, key) for selector in selectors for key, given in rules.get(selector, {}).items())
+            declared += [(name, value, important) for (_, value), (name, important) in in_order]
     if "style" in attributes:
-        style.update(_DECLARATION.findall(attributes["style"].lower()))
-    return style
+        declared += _DECLARATION.findall(attributes["style"].lower())
+    style = {"display": "none"} if "hidden" in attributes or tag == "dialog" and "open" not in attributes else {}
+    return style | {name: value for name, value, _ in sorted(declared, key=lambda each: bool(each[2]))}
+
+
+def _options(select: Element) -> Iterator[Element]:
+    pending = select.children[::-1]
+    while pending:
+        if isinstance(node := pending.pop(), Element):
+            if node.tag == "option":
+                yield node
+            else:
+                pending += reversed(node.children)
 
 
-def _options(element: Element) -> Iterator[Element]:
-    for child in element.children:
-        if isinstance(child, Element):
-            yield from [child] if child.tag == "option" else _options(child)
+def _input_text(attributes: dict[str, str]) -> str:
+    kind = attributes.get("type", "").lower()
+    if kind in _BUTTON_LABELS:
+        return attributes.get("value", _BUTTON_LABELS[kind])
+    if kind in _TEXTLESS_INPUTS or kind == "password" and attributes.get("value"):
+        return ""
+    return attributes.get("value") or attributes.get("placeholder", "")
 
 
 def _unfolded(element: Element) -> list[Element | str]:
-    """The children that are drawn: of closed details the summary, and of a drop-down list its choice."""
+    """The children that are drawn: of closed details the summary, and of a form's control its value."""
     if element.tag == "details" and "open" not in element.attributes:
         return [child for child in element.children if isinstance(child, Element) and child.tag == "summary"][:1]
     if element.tag == "select" and "multiple" not in element.attributes:
         options = list(_options(element))
         return [option for option in options if "selected" in option.attributes][-1:] or options[:1]
-    return element.children
-
-
-def _prune(element: Element, rules: _Rules, visible: bool) -> None:
-    shown = []
-    for child in _unfolded(element):
-        if isinstance(child, str):
-            shown.append(child if visible else " ")
-        elif child.tag not in _NOT_SHOWN and (style := _style(child, rules)).get("display") != "none":
-            visibility = style.get("visibility")
-            _prune(child, rules, visibility == "visible" or visible and visibility not in ("hidden", "collapse"))
-            shown.append(child)
-    element.children = shown
+    return [_input_text(element.attributes)] if element.tag == "input" else element.children
 
 
-def remove_invisible(body: Element, sheets: Iterable[str]) -> None:
-    """Take out of a tree what its tags, attributes and style sheets hide.
+def visible_part(root: Element, sheets: Iterable[Element]) -> list[Element | str]:
+    """What is left of a tree without all that its tags, attributes and style sheets hide. The tree is changed.
 
     Of style sheets, the selectors ``tag``, ``.class``, ``#id``, ``tag.class`` and ``tag#id`` are
     understood. Text that only another selector would hide is kept.
     """
-    _prune(body, _read_rules(sheets), True)
+    rules, page = _read_rules(sheets), Element("", children=[root])
+    pending = [(page, True)]
+    while pending:
+        (element, visible), shown = pending.pop(), []
+        for child in _unfolded(element):
+            if isinstance(child, str):
+                shown.append(child if visible else " ")
+            elif child.tag not in _NOT_SHOWN and (style := _style(child, rules)).get("display") != "none":
+                own = style.get("visibility")
+                pending.append((child, own == "visible" or visible and own not in ("hidden", "collapse")))
+                shown.append(child)
+        element.children = shown
+    return page.children

@@ -1,9 +1,12 @@
 """Made-up pages and the text that a reader would see."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cardmart.llm import text_boxes
 from cardmart.llm.html_text import extract_text, render
 from tests.llm.corpora import table
 
@@ -20,6 +23,24 @@ PAGES = {
         '</style><span class="big ad">x</span><i class=ad>a</i><b>b</b><b id=x>x</b><u>c</u>',
         "abc",
     ),
+    "hidden body": ("<body hidden>x", ""),
+    "hidden root": ("<style>html.off {visibility:hidden}</style><html class=off>x<b style=visibility:visible>a", "a"),
+    "media": (
+        "<style>@media screen { i {display:none} @media (max-width: 40em) { b {display:none} } u {display:none} }"
+        "@media print, only screen and (min-width:900px) { s {display:none} } q {display:none}</style>"
+        "<style media=print>b {display:none}</style><i>x</i><b>a</b><u>x</u><s>x</s><q>x</q>",
+        "a",
+    ),
+    "important": (
+        "<style>i {display:none ! important} #own {display:inline}</style><i id=own>x</i>"
+        '<i style="display:inline">x</i><i style="display:inline !important; display:none">a</i>',
+        "a",
+    ),
+    "inputs": (
+        "<input value=a><input type=hidden value=x><input type=password value=x><input type=radio value=x>"
+        "<input placeholder=b><input type=submit><input type=button value=c>",
+        "a b Submit c",
+    ),
     "folded": ("<details><summary>a</summary>x</details><select><option>x<option selected>b</select><dialog>x", "a\nb"),
     "misnested": ("<a hidden><div>x</a></div>a<svg><title/><text>b</text></svg>", "ab"),
     "preformatted": ("a<pre>\n  b\n\n   <b>c</b></pre>d", "a\n\n  b\n\n   c\n\nd"),
@@ -46,6 +67,58 @@ def test_page(name):
     assert render(html) == text
 
 
+@pytest.mark.parametrize("wrapper", ["<div>", "<span>", "<section><em>", "<table><td>"])
+def test_depth_makes_no_difference(wrapper):
+    names = ["hidden", "lists", "table", "spans", "style sheets"]
+    page = "".join(f"<div>{PAGES[name][0]}</div><hr>" for name in names)
+    expected = "\n\n".join(PAGES[name][1] for name in names)
+    assert render(wrapper * 10 + page) == render(wrapper * 10_000 + page) == expected
+
+
+def test_deep_lists_and_wide_tables_stay_aligned():
+    assert render("<ol><li>a" * 3_000).split("\n") == [f"{'   ' * depth}1. a" for depth in range(3_000)]
+    rows = [["x" * 500, *"a" * 200], ["b", *["cc"] * 200]]
+    lines = render("<table>" + "".join(f"<tr><td>{'<td>'.join(row)}" for row in rows)).split("\n")
+    assert lines == [" | ".join([row[0].ljust(500), *(cell.ljust(2) for cell in row[1:])]).rstrip() for row in rows]
+
+
+def test_padding_that_would_not_fit_in_memory_shrinks_to_single_spaces(monkeypatch):
+    monkeypatch.setattr(text_boxes, "MAX_PADDING", 1_000)
+    assert render(f"<table><td>{'x' * 600}<td>a<tr><td>b<td>c") == f"{'x' * 600} | a\nb | c"
+    assert render(f"<p>{'x' * 600}<ul><li>a<br>b") == f"{'x' * 600}\n\n- a\n  b"
+
+
+def random_block(rng, depth):
+    """Well-formed markup, and its lines as laid out by joining and padding strings."""
+    kind = rng.choice(["text", "ul", "ol", "table", "blockquote", "paragraphs"]) if depth else "text"
+    if kind == "text":
+        lines = ["w" * rng.choice([1, 5, 90]) for _ in range(rng.randint(1, 2))]
+        return "<b hidden>x</b><br>".join(f" <i>{line}</i>\n" for line in lines), lines
+    parts = [random_block(rng, depth - 1) for _ in range(4 if kind == "table" else 2)]
+    if kind == "blockquote":
+        return f"<blockquote>{parts[0][0]}</blockquote>", [line and f"  {line}" for line in parts[0][1]]
+    if kind == "paragraphs":
+        return "".join(f"<figure>{html}</figure>" for html, _ in parts), [*parts[0][1], "", *parts[1][1]]
+    lines = []
+    if kind == "table":
+        width = max(len(line) for _, cell in parts[::2] for line in cell)
+        for (_, left), (_, right) in (parts[:2], parts[2:]):
+            left = left + [""] * (len(right) - len(left))
+            lines += [f"{one:{width}} | {other}".rstrip() for one, other in zip(left, right)] + left[len(right) :]
+        return "<table><td>{}<td>{}<tr><td>{}<td>{}</table>".format(*(html for html, _ in parts)), lines
+    for number, (_, item) in enumerate(parts, 1):
+        marker = f"{number}. " if kind == "ol" else "- "
+        lines += [line and (" " * len(marker) if at else marker) + line for at, line in enumerate(item)]
+    return f"<{kind}><li>{parts[0][0]}<li>{parts[1][0]}</{kind}>", lines
+
+
+def test_random_pages_equal_a_naive_layout():
+    rng = random.Random(41)
+    for _ in range(400):
+        html, lines = random_block(rng, 4)
+        assert render(html) == "\n".join(lines)
+
+
 TAGS = "p div b a ul ol li table tr td th tbody thead caption pre h1 h2 br dl dd blockquote button body".split()
 
 
