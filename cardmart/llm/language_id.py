@@ -31,6 +31,9 @@ DEFAULT_ORDERS = (2, 4)
 # The low bits of a gram's hash, after each of these shifts, choose one of its cells.
 _PROBE_SHIFTS = (0, 19, 38)
 MAX_CELL_BITS = 26
+_USUAL_CELL_BITS, _CELLS_PER_GRAM = 22, 16
+# The filters are sent to every task, so their size is bounded.
+MAX_FILTER_BYTES = 1 << 27
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -104,36 +107,42 @@ class LanguageFilters:
         return text_column(text, self.identify, "lang string, score double")
 
 
+def _bits_for(grams: Sequence[int]) -> int:
+    """The ``cell_bits`` for languages with these numbers of distinct n-grams."""
+    wanted = max((_CELLS_PER_GRAM * max(grams, default=0)).bit_length(), _USUAL_CELL_BITS)
+    return min(wanted, MAX_CELL_BITS, (MAX_FILTER_BYTES // max((len(grams) + 7) // 8, 1)).bit_length() - 1)
+
+
 def fit_language_filters(
     examples: DataFrame,
     orders: Sequence[int] = DEFAULT_ORDERS,
-    min_share: float = 1e-6,
     min_ratio: float = 0.25,
-    cell_bits: int = 22,
+    cell_bits: int | None = None,
 ) -> LanguageFilters:
     """Learn from the whole ``text`` of every row with a ``lang``. Repeated rows count each time.
 
     Args:
         orders: The lengths of the n-grams, in characters.
-        min_share: A language holds an n-gram that makes up this share of its n-grams. That also
-            bounds what a filter must hold, at any size of corpus.
-        min_ratio: The share must also be this part of the n-gram's greatest share in any language,
-            so that foreign quotations and boilerplate are not learned.
-        cell_bits: The filters have two to this power cells, of one bit per language.
+        min_ratio: A language holds every n-gram, however rare, whose share of its n-grams is this part
+            of the greatest share in any language. So foreign quotations and boilerplate are not learned.
+        cell_bits: The filters have two to this power cells, of one bit per language. By default they
+            grow with the n-grams up to ``MAX_FILTER_BYTES``; beyond that, false positives rise.
     """
-    if not 6 <= cell_bits <= MAX_CELL_BITS:
+    if cell_bits is not None and not 6 <= cell_bits <= MAX_CELL_BITS:
         raise ValueError(f"cell_bits must be between 6 and {MAX_CELL_BITS}")
     labelled = examples.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), readable("text"))
     counts = materialize(count_grams(labelled.toDF("lang", "text"), functools.partial(_all_grams, tuple(orders))))
-    sizes = counts.groupBy("label").agg(*named(total="sum(count)")).orderBy(F.desc("total"), "label")
-    totals = dict(sizes.limit(MAX_LANGUAGES + 1).collect())
-    if len(totals) > MAX_LANGUAGES:
+    by_language = counts.groupBy("label").agg(*named(total="sum(count)", grams="count(*)"))
+    sizes = by_language.orderBy(F.desc("total"), "label").take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
         raise LayoutError(f"The examples have more than {MAX_LANGUAGES} languages.")
+    totals = {size.label: size.total for size in sizes}
+    cell_bits = cell_bits or _bits_for([size.grams for size in sizes])
 
     language = (F.array_position(F.lit(list(totals)).cast("array<string>"), F.col("label")) - 1).cast("int")
     share = F.col("count") / F.get(F.lit(list(totals.values())).cast("array<long>"), language)
     shares = counts.select("gram", language.alias("language"), share.alias("share"))
-    least = F.greatest(F.lit(min_share), min_ratio * F.max("share").over(Window.partitionBy("gram")))
+    least = min_ratio * F.max("share").over(Window.partitionBy("gram"))
     typical = shares.withColumn("least", least).where("share >= least")
     probes = ", ".join(f"shiftright(gram, {shift}) & {(1 << cell_bits) - 1}" for shift in _PROBE_SHIFTS)
     cells = typical.selectExpr("language", f"explode(array({probes})) AS cell")

@@ -1,6 +1,7 @@
 """Held-out accuracy on made-up languages."""
 
 import random
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -41,6 +42,32 @@ def test_held_out_texts_are_identified_by_all_they_hold(spark, speakers, example
     assert all(0.5 < guess.score <= 1 for guess in guesses)
 
 
+def grams(text):
+    spaced = f" {' '.join(text.casefold().split())} "
+    return [spaced[at : at + order] for order in (2, 4) for at in range(len(spaced) - order + 1)]
+
+
+def test_scores_are_those_of_exact_sets_of_grams(spark, speakers, examples):
+    counts = defaultdict(Counter)
+    for text, lang in examples.dropna().collect():
+        counts[lang].update(grams(text))
+    totals = {lang: own.total() for lang, own in counts.items()}
+    shares = {lang: {gram: count / totals[lang] for gram, count in own.items()} for lang, own in counts.items()}
+    sets = {
+        lang: {gram for gram, share in own.items() if all(4 * share >= other.get(gram, 0) for other in shares.values())}
+        for lang, own in shares.items()
+    }
+    texts = [f"{speak(6)} {speakers['l3'](3)}" for speak in speakers.values() for _ in range(10)]
+    for text, guess in zip(texts, predictions(spark, fit_language_filters(examples), texts)):
+        exact = {lang: sum(gram in held for gram in grams(text)) / len(grams(text)) for lang, held in sets.items()}
+        assert exact[guess.lang] == max(exact.values()) == pytest.approx(guess.score, abs=1e-6)
+
+
+def test_a_gram_that_occurs_once_in_millions_is_learned(spark):
+    examples = spark.sql("SELECT concat(repeat('ab ', 1000000), 'xyz') AS text, 'a' AS lang")
+    assert predictions(spark, fit_language_filters(examples), ["xyz"]) == [("a", 1.0)]
+
+
 def test_false_positives_of_crowded_filters_are_taken_off(spark, speakers, examples):
     filters = fit_language_filters(examples, cell_bits=12)
     other_script = "".join(random.Random(0).choices("абвгдежзиклмнопрстуфхцчшэюя ", k=20_000))
