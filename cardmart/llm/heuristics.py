@@ -1,6 +1,7 @@
-"""The surface of a text: heuristic votes on whether it is prose, and hashed features for a scorer.
+"""Heuristic votes on whether a text is prose, and hashed features for a scorer.
 
-Both look at the shapes of tokens and not at vocabulary, so they need no list of words per language.
+Both look at the shapes of tokens, and at words and letters as the corpus itself uses them (see
+``lexicon``). They need no list of words per language.
 """
 
 from __future__ import annotations
@@ -9,96 +10,92 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from cardmart.llm.arrays import mix, odd_constants, owners_of, run_starts, span_hashes
-from cardmart.llm.words import DIGIT, LOWER, SPACE, STOP, SYMBOL, UNSPACED, UPPER, characters
+from cardmart.llm.arrays import mix, odd_constants, owners_of
+from cardmart.llm.lexicon import Lexicon
+from cardmart.llm.tokens import Tokens
+from cardmart.llm.words import DIGIT, LOWER, SPACE, STOP, SYMBOL, UNSPACED, UPPER
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-_KEY_BITS = 40
 _SHORT_TOKEN = 3
+# With fewer tokens, a text says little about its spelling, or about its vocabulary.
+_SPELLING_TOKENS, _VOCABULARY_TOKENS = 8, 30
 
-
-class Tokens:
-    """The tokens between white space of some texts. Each array attribute but ``counts`` has one entry per token."""
-
-    def __init__(self, texts: Sequence[str]) -> None:
-        points, kinds, offsets = characters(texts)
-        solid = kinds != SPACE
-        starts, ends = np.flatnonzero(solid[1:] != solid[:-1]).reshape(-1, 2).T + 1
-        self.counts = np.diff(np.searchsorted(starts, offsets))
-        self.owners, self.lengths = owners_of(self.counts), ends - starts
-        self.hashes = span_hashes(points * solid, starts)
-        self.kinds = np.bitwise_or.reduceat(np.uint16(1) << kinds, starts)
-        self.first, self.next_to_last, self.last = kinds[starts], kinds[ends - 2], kinds[ends - 1]
-        self._openers = run_starts(self.owners)
-        self.repeated = self.hashes == self.before(self.hashes)
-
-    def before(self, values: np.ndarray) -> np.ndarray:
-        """The value of the token before in the same text, or zero."""
-        shifted = np.roll(values, 1)
-        shifted[self._openers] = 0
-        return shifted
-
-    def having(self, *kinds: int) -> np.ndarray:
-        """Which tokens hold a character of one of the kinds."""
-        return self.kinds & sum(1 << kind for kind in kinds) > 0
-
-    def share(self, chosen: np.ndarray) -> np.ndarray:
-        """Per text, the share of its tokens that are chosen."""
-        return np.bincount(self.owners[chosen], minlength=len(self.counts)) / np.maximum(self.counts, 1)
-
-    def variety(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, the number of distinct values and the count of the commonest, both over its tokens."""
-        keys = np.sort(self.owners << _KEY_BITS | (values >> 64 - _KEY_BITS).view(np.int64))
-        starts = run_starts(keys)
-        commonest = np.zeros(len(self.counts), np.int64)
-        np.maximum.at(commonest, self.owners[starts], np.diff(starts, append=len(keys)))
-        return self.share(starts), commonest / np.maximum(self.counts, 1)
-
-    def pair_variety(self) -> np.ndarray:
-        """Per text, the share of its pairs of neighbouring tokens that are distinct."""
-        return self.variety(3 * self.hashes + self.before(self.hashes))[0]
+# For each entry of a sparse matrix: its text, the hash of its feature, and its value.
+Features = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _vote(bad: np.ndarray, good: np.ndarray | bool = False) -> np.ndarray:
     return np.where(bad, BAD, np.where(good, GOOD, ABSTAIN)).astype(np.int8)
 
 
-def votes(tokens: Tokens) -> dict[str, np.ndarray]:
-    """What each labeller says of each text. They overlap on purpose: their agreement shows their accuracy."""
-    count, share = tokens.counts, tokens.share
-    symbolic, lower_case = tokens.having(SYMBOL), tokens.having(LOWER, UNSPACED)
-    trailing = (tokens.last < DIGIT) & (tokens.next_to_last < DIGIT) & (tokens.lengths > 1)
-    plain = lower_case & ~symbolic & ~trailing & ~tokens.repeated
-    plain_share, pair_variety = share(plain), tokens.pair_variety()
-    flowing = (plain_share > 0.7) & (pair_variety > 0.5)
-    short_words = share(plain & (tokens.lengths <= _SHORT_TOKEN))
-    sentence_ends = share(plain & (tokens.last == STOP))
-    return {
-        "symbols": _vote(share(symbolic) > 0.25),
-        "wordless_tokens": _vote(share(~tokens.having(LOWER, UPPER, UNSPACED)) > 0.3),
-        "capitals": _vote(share(tokens.having(UPPER) & ~lower_case & (tokens.lengths > 2)) > 0.4),
-        "piled_punctuation": _vote(share(trailing) > 0.3),
-        "stutter": _vote(share(tokens.repeated) > 0.3),
-        "repeated_phrases": _vote((pair_variety < 0.4) & (count >= 10)),
-        "dominant_token": _vote((tokens.variety(tokens.hashes)[1] > 0.3) & (count >= 20)),
-        "plain_words": _vote(plain_share < 0.6, good=flowing & (plain_share > 0.8)),
-        "function_words": _vote((short_words < 0.03) & (count >= 30), good=flowing & (short_words > 0.1)),
-        "sentences": _vote((sentence_ends < 0.003) & (count >= 100), good=flowing & (sentence_ends > 0.02)),
-    }
-
-
-def features(tokens: Tokens, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed features as three arrays: the text, the feature and a value that it adds.
-
-    Every token adds its share of the text to its shape and to the pair of its shape and the one
-    before. Every text adds one to its level of repetition.
-    """
-    traits = (tokens.kinds & ~np.uint16(1 << SPACE), tokens.first, tokens.last, tokens.next_to_last < DIGIT)
-    traits += (tokens.lengths <= _SHORT_TOKEN, tokens.repeated)
-    shapes = mix(sum(trait * weight for trait, weight in zip(traits, odd_constants(len(traits)))))
-    levels = mix((10 * tokens.pair_variety() + 1).astype(np.uint64))
-    hashes = np.concatenate([shapes, mix(3 * shapes + tokens.before(shapes)), levels])
-    each = 1 / tokens.counts[tokens.owners]
-    owners = np.concatenate([tokens.owners, tokens.owners, np.arange(len(levels))])
-    return owners, (hashes >> 64 - bits).view(np.int64), np.concatenate([each, each, np.ones(len(levels))])
+class Surface:
+    """What the labellers and the scorer see of some texts. Array attributes have one entry per text."""
+
+    def __init__(self, texts: Sequence[str], lexicon: Lexicon) -> None:
+        self.tokens = tokens = Tokens(texts)
+        self.pair_variety = tokens.variety(3 * tokens.hashes + tokens.before(tokens.hashes))[0]
+        self.word_variety = tokens.variety(tokens.words)[0]
+        # The vocabulary of prose grows at least with the root of its length.
+        self.richness = self.word_variety * np.sqrt(tokens.counts)
+        self.common = lexicon.common_share(tokens)
+        # Spelling is judged only in the plain Latin alphabet, so that a rare script is not taken for noise.
+        plain, vowelless = tokens.spelling
+        judged = (tokens.share(plain) > 0.8) & (tokens.counts >= _SPELLING_TOKENS)
+        self.strange, self.vowelless = judged * lexicon.strange_share(tokens), judged * tokens.share(vowelless)
+
+    def votes(self) -> dict[str, np.ndarray]:
+        """What each labeller says of each text. They overlap on purpose: their agreement shows their accuracy."""
+        tokens = self.tokens
+        count, share, wordy = tokens.counts, tokens.share, tokens.counts >= _VOCABULARY_TOKENS
+        symbolic, lower_case = tokens.having(SYMBOL), tokens.having(LOWER, UNSPACED)
+        trailing = (tokens.last < DIGIT) & (tokens.next_to_last < DIGIT) & (tokens.lengths > 1)
+        plain = lower_case & ~symbolic & ~trailing & ~tokens.repeated
+        short_words = share(plain & (tokens.lengths <= _SHORT_TOKEN))
+        plain_share, sentence_ends = share(plain), share(plain & (tokens.last == STOP))
+        # A foreign language is strange too, but it repeats its words as random letters do not.
+        misspelled = (self.strange > 0.85) & (self.word_variety > 0.85)
+        unspeakable, narrow = self.vowelless > 0.5, wordy & (self.richness < 2.5)
+        stuffed = wordy & (self.common < 0.05) & (self.richness < 4)
+        meaningless = misspelled | unspeakable | narrow | stuffed
+        flowing = (plain_share > 0.7) & (self.pair_variety > 0.5) & ~meaningless
+        return {
+            "symbols": _vote(share(symbolic) > 0.25),
+            "wordless_tokens": _vote(share(~tokens.having(LOWER, UPPER, UNSPACED)) > 0.3),
+            "capitals": _vote(share(tokens.having(UPPER) & ~lower_case & (tokens.lengths > 2)) > 0.4),
+            "piled_punctuation": _vote(share(trailing) > 0.3),
+            "stutter": _vote(share(tokens.repeated) > 0.3),
+            "repeated_phrases": _vote((self.pair_variety < 0.4) & (count >= 10)),
+            "dominant_token": _vote((tokens.variety(tokens.hashes)[1] > 0.3) & (count >= 20)),
+            "unfamiliar_spelling": _vote(misspelled),
+            "words_without_vowels": _vote(unspeakable),
+            "small_vocabulary": _vote(narrow),
+            "repeated_rare_words": _vote(stuffed),
+            "plain_words": _vote((plain_share < 0.6) | meaningless, good=flowing & (plain_share > 0.8)),
+            "function_words": _vote((short_words < 0.03) & wordy, good=flowing & (short_words > 0.1)),
+            "sentences": _vote((sentence_ends < 0.003) & (count >= 100), good=flowing & (sentence_ends > 0.02)),
+        }
+
+    def form_features(self) -> list[Features]:
+        """Each token's shape, alone and after the one before, and the level of each measure of the whole text."""
+        tokens, wordy = self.tokens, self.tokens.counts >= _VOCABULARY_TOKENS
+        traits = (tokens.kinds & ~np.uint16(1 << SPACE), tokens.first, tokens.last, tokens.next_to_last < DIGIT)
+        traits += (tokens.lengths <= _SHORT_TOKEN, tokens.repeated)
+        shapes = mix(sum(trait * weight for trait, weight in zip(traits, odd_constants(len(traits)))))
+        measures = (
+            10 * self.pair_variety,
+            4 * self.vowelless,
+            np.maximum(20 * self.strange, 14) + 21 * (self.word_variety > 0.85),
+            wordy * (1 + np.minimum(2 * self.richness, 9) + 10 * (self.common < 0.05)),
+        )
+        texts, each = np.arange(len(wordy)), 1 / tokens.counts[tokens.owners]
+        levels = (mix(own.astype(np.uint64) + kind) for own, kind in zip(measures, odd_constants(len(measures))))
+        by_token = [(tokens.owners, hashes, each) for hashes in (shapes, mix(3 * shapes + tokens.before(shapes)))]
+        return by_token + [(texts, level, np.ones(len(texts))) for level in levels]
+
+    def lexical_features(self) -> list[Features]:
+        """Each word, pair of words and trigram of letters, by its share of the text."""
+        tokens, (trigrams, letters) = self.tokens, self.tokens.trigrams
+        words, each = tokens.words, 1 / tokens.counts[tokens.owners]
+        by_token = [(tokens.owners, hashes, each) for hashes in (words, mix(3 * words + tokens.before(words)))]
+        return [*by_token, (owners_of(letters), trigrams, np.repeat(1 / np.maximum(letters, 1), letters))]

@@ -21,7 +21,7 @@ def fit_logistic(
     values: np.ndarray,
     targets: np.ndarray,
     width: int,
-    offset: float = 0.0,
+    offset: np.ndarray | float = 0.0,
     ridge: float = 1e-5,
     steps: int = 400,
 ) -> np.ndarray:
@@ -30,7 +30,7 @@ def fit_logistic(
     Args:
         rows, columns, values: The entries of the feature matrix.
         targets: The probability that each row is positive.
-        offset: Fixed log-odds that the weighted features add to.
+        offset: Fixed log-odds, for all rows or for each, that the weighted features add to.
     """
     used, columns = np.unique(columns, return_inverse=True)
     count = max(len(targets), 1)

@@ -2,14 +2,17 @@
 
 Heuristic labellers vote on every document (see ``heuristics``). How often each combination of votes
 occurs in the corpus is all that expectation-maximisation needs to estimate each labeller's accuracy.
-The resulting posterior probabilities are then the soft labels of a linear scorer on hashed features,
-which also judges the documents on which the labellers are silent or split.
+The resulting posterior probabilities are then the soft labels of a linear scorer on hashed shapes,
+words and letters, which also judges the documents on which the labellers are silent or split.
+
+The scorer is fitted in tasks, each on one fold of the examples, and the folds' weights are averaged.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,17 +20,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm import heuristics
-from cardmart.llm.arrays import owners_of
+from cardmart.functions.sql import named
+from cardmart.llm.arrays import run_starts
 from cardmart.llm.corpus import readable
+from cardmart.llm.distortions import distorted
+from cardmart.llm.heuristics import Features, Surface
+from cardmart.llm.lexicon import Lexicon
 from cardmart.llm.logistic import fit_logistic, logit, sigmoid
-from cardmart.llm.tasks import Columns, map_texts, text_column
+from cardmart.llm.tasks import CHUNK_CHARACTERS, Columns, chunks, map_batches, map_texts, rows_of, text_column
 from cardmart.scratch import materialize
 
 # Before seeing any votes, a labeller is believed to be this accurate, with the weight of so many votes.
 _ASSUMED_ACCURACY = 0.8
 _ASSUMED_VOTES = 5
 _MAX_EM_STEPS = 500
+# One example in so many is also shown distorted.
+_DISTORTED_EVERY = 4
+_FOLD_CHARACTERS = 3 << 20
+# Words and letters are many, and only correct what the form has left, so they get few steps.
+_LEXICAL_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -58,75 +69,95 @@ class LabelModel:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear scorer on ``2 ** feature_bits`` hashed features, with the label model that taught it."""
+    """A linear scorer on ``2 ** feature_bits`` hashed features, with the lexicon and label model that taught it."""
 
+    lexicon: Lexicon
     labels: LabelModel
     feature_bits: int
     weights: np.ndarray
 
     def scores(self, texts: Sequence[str]) -> Columns:
         """One column with the score of each text."""
-        tokens = heuristics.Tokens(texts)
-        owners, features, values = heuristics.features(tokens, self.feature_bits)
-        evidence = np.bincount(owners, values * self.weights[features], len(texts))
-        return [sigmoid(logit(self.labels.good_share) + evidence) * (tokens.counts > 0)]
+        surface, log_odds = Surface(texts, self.lexicon), logit(self.labels.good_share)
+        for owners, hashes, values in surface.form_features() + surface.lexical_features():
+            log_odds += np.bincount(owners, values * self.weights[_hashed(hashes, self.feature_bits)], len(texts))
+        return [sigmoid(log_odds) * (surface.tokens.counts > 0)]
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is good. A null, empty or blank text scores 0."""
         return text_column(text, self.scores, "score double")["score"]
 
 
-def _vote_rows(tokens: heuristics.Tokens) -> list[bytes]:
-    return [row.tobytes() for row in np.column_stack(list(heuristics.votes(tokens).values()))]
+def _hashed(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> 64 - bits).view(np.int64)
+
+
+def _vote_matrix(surface: Surface) -> np.ndarray:
+    return np.column_stack(list(surface.votes().values()))
+
+
+def _vote(lexicon: Lexicon, lots: list[int], texts: list[str]) -> Columns:
+    return lots, list(map(len, texts)), [row.tobytes() for row in _vote_matrix(Surface(texts, lexicon))]
 
 
-def _vote_matrix(rows: pa.ChunkedArray, labellers: int) -> np.ndarray:
-    return np.frombuffer(b"".join(rows.to_pylist()), np.int8).reshape(-1, labellers)
+def _entries(families: list[Features], bits: int, first_row: int) -> Iterator[Features]:
+    """Rows, columns and values with repeats summed. Within a family, all entries of a text have one value."""
+    for owners, hashes, values in families:
+        keys = np.sort(owners << bits | _hashed(hashes, bits))
+        starts = run_starts(keys)
+        sums = values[starts] * np.diff(starts, append=len(keys))
+        yield owners[starts] + first_row, keys[starts] & (1 << bits) - 1, sums
 
 
-def _vote(lots: list[int], texts: list[str]) -> Columns:
-    return lots, _vote_rows(heuristics.Tokens(texts))
+def fit_scorer(texts: Sequence[str], lexicon: Lexicon, labels: LabelModel, bits: int) -> np.ndarray:
+    """The weights that best give some texts their posterior labels: first those of form, then the lexical ones."""
+    targets, form, lexical = [], [], []
+    for chunk in chunks(texts, len, CHUNK_CHARACTERS):
+        surface = Surface(chunk, lexicon)
+        form += _entries(surface.form_features(), bits, len(targets))
+        lexical += _entries(surface.lexical_features(), bits, len(targets))
+        targets += labels.posterior(_vote_matrix(surface)).tolist()
+    (rows, columns, values), lexical = (list(map(np.concatenate, zip(*entries))) for entries in (form, lexical))
+    targets, prior = np.array(targets), logit(labels.good_share)
+    weights = fit_logistic(rows, columns, values, targets, 1 << bits, prior)
+    by_form = prior + np.bincount(rows, values * weights[columns], len(targets))
+    return weights + fit_logistic(*lexical, targets, 1 << bits, by_form, steps=_LEXICAL_STEPS)
 
 
-def _examples(bits: int, lots: list[int], texts: list[str]) -> Columns:
-    """Each text's votes and its sparse feature vector."""
-    tokens = heuristics.Tokens(texts)
-    owners, features, values = heuristics.features(tokens, bits)
-    keys, entries = np.unique(owners << bits | features, return_inverse=True)
-    offsets = np.searchsorted(keys >> bits, np.arange(len(texts) + 1))
-    vectors = (keys & (1 << bits) - 1).astype(np.int32), np.bincount(entries, values)
-    return lots, _vote_rows(tokens), *(pa.ListArray.from_arrays(offsets, part) for part in vectors)
+def _fit_fold(lexicon: Lexicon, labels: LabelModel, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A fold's weights, each times the fold's number of examples."""
+    examples = sorted(rows_of(batches))
+    if examples:
+        texts = [text for _, text in examples] + [distorted(text, lot) for lot, text in examples[::_DISTORTED_EVERY]]
+        weights = fit_scorer(texts, lexicon, labels, bits)
+        yield np.flatnonzero(weights), len(examples) * weights[weights != 0]
 
 
 def fit_quality_model(docs: DataFrame, max_examples: int = 10_000, feature_bits: int = 16) -> QualityModel:
     """Learn from the ``text`` of a corpus, and from nothing else.
 
     Args:
-        max_examples: The labellers' accuracies come from all documents. The scorer is fitted on at
-            most this many distinct texts, those with the least hashes.
+        max_examples: The lexicon and the labellers' accuracies come from all documents. The scorer is
+            fitted on at most this many distinct texts, those with the least hashes, and on
+            ``distortions`` of some of them.
         feature_bits: Features are hashed to this many bits.
     """
-    labellers = list(heuristics.votes(heuristics.Tokens([""])))
     texts = docs.select(readable("text").alias("text")).select(F.xxhash64("text").alias("lot"), "text")
-    ballots = materialize(map_texts(texts, _vote, "lot long, votes binary"))
+    lexicon = Lexicon.of(texts)
+    labellers = list(Surface([""], lexicon).votes())
+    ballots = materialize(map_texts(texts, functools.partial(_vote, lexicon), "lot long, size long, votes binary"))
     # There are at most three to the power of the labellers such rows.
     tally = ballots.groupBy("votes").count().toArrow().sort_by("votes")
-    labels = LabelModel.estimate(labellers, _vote_matrix(tally["votes"], len(labellers)), tally["count"].to_numpy())
-
-    last_lot = ballots.select("lot").distinct().orderBy("lot").limit(max_examples).agg(F.max("lot")).first()[0]
-    schema = "lot long, votes binary, features array<int>, values array<double>"
-    drawn = map_texts(texts.where(F.col("lot") <= F.lit(last_lot)), functools.partial(_examples, feature_bits), schema)
-    examples = drawn.dropDuplicates(["lot"]).toArrow().sort_by("lot")
-    features, values = (examples[name].combine_chunks() for name in ("features", "values"))
-    weights = fit_logistic(
-        owners_of(features.value_lengths().to_numpy()),
-        features.flatten().to_numpy(),
-        values.flatten().to_numpy(),
-        labels.posterior(_vote_matrix(examples["votes"], len(labellers))),
-        width=1 << feature_bits,
-        offset=logit(labels.good_share),
-    )
-    return QualityModel(labels, feature_bits, weights)
+    votes = np.frombuffer(b"".join(tally["votes"].to_pylist()), np.int8).reshape(-1, len(labellers))
+    labels = LabelModel.estimate(labellers, votes, tally["count"].to_numpy())
+
+    drawn = ballots.select("lot", "size").distinct().orderBy("lot").limit(max_examples)
+    last_lot, count, size = drawn.agg(*named(lot="max(lot)", count="count(*)", size="coalesce(sum(size), 0)")).first()
+    examples = texts.where(F.col("lot") <= F.lit(last_lot)).dropDuplicates(["lot"])
+    folds = examples.repartition(math.ceil(size / _FOLD_CHARACTERS) or 1, "lot")
+    fitted = map_batches(folds, functools.partial(_fit_fold, lexicon, labels, feature_bits), "at long, weight double")
+    features, sums = (column.to_numpy() for column in fitted.groupBy("at").sum("weight").toArrow().columns)
+    return QualityModel(lexicon, labels, feature_bits, np.bincount(features, sums, 1 << feature_bits) / max(count, 1))
 
 
 def classify_quality(docs: DataFrame, model: QualityModel | None = None, min_score: float = 0.5) -> DataFrame:

@@ -1,10 +1,13 @@
 """The label model on simulated votes, and the classifier against labels that it never sees."""
 
+import math
 import random
 
 import numpy as np
 import pytest
 
+from cardmart.llm.heuristics import Surface
+from cardmart.llm.logistic import fit_logistic, logit, sigmoid
 from cardmart.llm.quality import LabelModel, classify_quality, fit_quality_model
 from cardmart.llm.queries import document_quality, read_table
 from tests.llm.corpora import by_id, prose, table, words
@@ -19,6 +22,58 @@ def test_accuracies_are_recovered_without_any_true_label():
     assert [model.good_share, *model.accuracies.values()] == pytest.approx([0.75, *accuracies], abs=0.015)
 
 
+def test_the_label_model_equals_plain_expectation_maximisation():
+    rng = np.random.default_rng(3)
+    votes = rng.choice([1, -1], (300, 1), p=[0.7, 0.3]) * rng.choice([1, 0, -1], (300, 4), p=[0.6, 0.3, 0.1])
+    share, accuracies = 0.5, [0.8] * 4
+
+    def likelihood(row, truth):
+        return math.prod(own if vote == truth else 1 - own for vote, own in zip(row, accuracies) if vote)
+
+    for _ in range(200):
+        joint = [(share * likelihood(row, 1), (1 - share) * likelihood(row, -1)) for row in votes.tolist()]
+        good = [yes / (yes + no) for yes, no in joint]
+        right = [[own if vote > 0 else 1 - own for vote, own in zip(cast, good) if vote] for cast in votes.T.tolist()]
+        share, accuracies = (sum(good) + 1) / 302, [(sum(own) + 4) / (len(own) + 5) for own in right]
+    model = LabelModel.estimate("abcd", *np.unique(votes, axis=0, return_counts=True))
+    assert [model.good_share, *model.accuracies.values()] == pytest.approx([share, *accuracies], abs=1e-6)
+
+
+def test_the_sparse_fit_equals_newtons_method_on_the_dense_matrix():
+    rng = np.random.default_rng(4)
+    dense, targets, weights = rng.random((200, 8)) * (rng.random((200, 8)) < 0.4), rng.random(200), np.zeros(8)
+    for _ in range(20):
+        fitted = sigmoid(0.3 + dense @ weights)
+        curvature = dense.T * (fitted * (1 - fitted)) @ dense / 200 + 1e-5 * np.eye(8)
+        weights -= np.linalg.solve(curvature, dense.T @ (fitted - targets) / 200 + 1e-5 * weights)
+    assert fit_logistic(*np.nonzero(dense), dense[dense > 0], targets, 8, 0.3) == pytest.approx(weights, abs=1e-4)
+
+
+def test_punctuated_gibberish_and_keyword_spam_go_though_the_corpus_had_none(spark):
+    rng = random.Random(15)
+    model = fit_quality_model(table(spark, [(at, prose(rng, rng.randint(2, 40))) for at in range(400)]))
+
+    def sentences(word, count):
+        return " ".join(" ".join(word() for _ in range(rng.randint(5, 14))).capitalize() + "." for _ in range(count))
+
+    keywords = "casino poker bonus jackpot slots bet win free spins roulette online best the and".split()
+    styles = [lambda: "".join(rng.choices("bcdfghjklmnpqrstvwxz", k=rng.randint(2, 9))), lambda: rng.choice(keywords)]
+    bad = [sentences(word, count) for word in styles for count in (8, 30, 300)]
+    good = [
+        *(prose(rng, count) for count in (1, 8, 300)),
+        "The harbour was quiet when we arrived, and only a few boats were still out. She knew every family by name.",
+        "Вчера вечером мы пошли в парк, где дети играли в мяч. Было тепло, и никто не хотел возвращаться домой.",
+    ]
+    rows = sorted(classify_quality(table(spark, enumerate(bad + good)), model).collect())
+    assert [row.kept for row in rows] == [False] * len(bad) + [True] * len(good)
+
+    surface, dense = Surface(bad + good, model.lexicon), np.zeros((len(rows), len(model.weights)))
+    for owners, hashes, values in surface.form_features() + surface.lexical_features():
+        np.add.at(dense, (owners, hashes >> 64 - model.feature_bits), values)
+    expected = sigmoid(logit(model.labels.good_share) + dense @ model.weights)
+    assert [row.quality_score for row in rows] == pytest.approx(expected)
+
+
 def test_verdicts_agree_with_withheld_labels(spark):
     folder = data_folder("sf0.01")
     judged = document_quality(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
