@@ -33,7 +33,8 @@ _FLIPPED = np.array([(1 << 63) - 1, -(1 << 63)], np.int64)
 
 
 def _keys(batch: pa.RecordBatch) -> np.ndarray:
-    return (np.column_stack([column.to_numpy() for column in batch.columns]) ^ _FLIPPED).astype(">i8").view(_KEY).ravel()
+    pairs = np.column_stack([column.to_numpy() for column in batch.columns])
+    return (pairs ^ _FLIPPED).astype(">i8").view(_KEY).ravel()
 
 
 def _ids(keys: np.ndarray) -> np.ndarray:

@@ -46,7 +46,8 @@ def _count_buckets(features: HashedNgrams, batches: Iterator[pa.RecordBatch]) ->
 def bucket_counts(rows: DataFrame, features: HashedNgrams = DEFAULT_FEATURES) -> np.ndarray:
     """How many features of the ``text`` of all rows fall into each bucket. A task sends one row per bucket."""
     texts, count = rows.select(F.lit(0), readable("text")), functools.partial(_count_buckets, features)
-    buckets, sums = map_batches(texts, count, "bucket long, count long").groupBy("bucket").sum("count").toArrow().columns
+    by_task = map_batches(texts, count, "bucket long, count long")
+    buckets, sums = by_task.groupBy("bucket").sum("count").toArrow().columns
     counts = np.zeros(features.buckets, np.int64)
     counts[buckets.to_numpy()] = sums.to_numpy()
     return counts
@@ -75,7 +76,8 @@ class ImportanceModel:
     def weigh(self, texts: DataFrame) -> DataFrame:
         """The ``doc_id``, ``n_words``, ``n_features`` and ``weight`` of each row; the weight sums its gains."""
         keyed = texts.select(F.col("doc_id").cast("long"), readable("text"))
-        return map_texts(keyed, self._weigh, "doc_id long, n_words long, n_features long, weight long", _CHUNK_CHARACTERS)
+        schema = "doc_id long, n_words long, n_features long, weight long"
+        return map_texts(keyed, self._weigh, schema, _CHUNK_CHARACTERS)
 
 
 def _gumbel_noise(seed: int) -> str:

@@ -34,7 +34,8 @@ def test_fingerprints_are_the_sums_of_their_paragraphs(spark):
     texts = [*ODD_TEXTS, "a\na", "\n\na\n", "\n".join(lines(rng, 3_000)), prose(rng, 20_000)]
     rows = fingerprint_documents(table(spark, enumerate(texts)).withColumn("fingerprint", F.lit("mine")))
     digits = fingerprints.to_hex("fingerprint")
-    for text, vector, written, read in rows.select("text", "fingerprint", digits, fingerprints.from_hex(digits)).collect():
+    forms = rows.select("text", "fingerprint", digits, fingerprints.from_hex(digits))
+    for text, vector, written, read in forms.collect():
         assert vector == read == summed_by_hand(text)
         assert written == "".join(f"{lane % 2**32:08x}" for lane in vector)
     assert not re.search("Exchange|Python|InArrow", executed_plan(rows))

@@ -1,5 +1,6 @@
 """Every operator and pipeline stage on empty tables, missing and repeated ids, and clashing columns."""
 
+import os
 import random
 
 import pytest
@@ -9,21 +10,23 @@ import corpus_pipeline
 from cardmart.llm import bpe
 from cardmart.llm.decontamination import flag_contaminated
 from cardmart.llm.exact_dedup import group_copies
+from cardmart.llm.fingerprints import fingerprint_documents
 from cardmart.llm.html_text import extract_text
 from cardmart.llm.language_id import fit_language_filters
+from cardmart.llm.lexical_search import InvertedIndex
 from cardmart.llm.line_dedup import remove_repeated_lines
 from cardmart.llm.near_dedup import near_duplicate_classes
 from cardmart.llm.quality import classify_quality
 from cardmart.llm.queries import URL_RULES
+from cardmart.llm.resampling import resample
 from cardmart.llm.suffix_dedup import remove_repeated_strings
 from cardmart.llm.url_filter import filter_urls
-from tests.llm.corpora import prose, table
-from tests.support import data_folder
-
-pytestmark = pytest.mark.usefixtures("vocabulary")
+from tests.llm.corpora import by_id, prose, table
+from tests.support import assert_same_rows, data_folder
 
 CLASHING = """a at b block bucket count first host ids keep_id kept label last line lines lot n_lines others owner path
-    quality_score removed_runs row rule size spans unwanted_id verdict with.dot""".split()
+    fingerprint quality_score rank removed_runs row rule score size spans term unwanted_id verdict weight
+    with.dot""".split()
 
 BY_DOCUMENT = {
     "copies": group_copies,
@@ -32,18 +35,35 @@ BY_DOCUMENT = {
     "lines": remove_repeated_lines,
     "strings": remove_repeated_strings,
     "leaks": lambda docs: flag_contaminated(docs, docs.withColumnRenamed("doc_id", "item_id")),
+    "sample": lambda docs: resample(docs, docs.where("doc_id = 4"), share=0.5),
+    "matches": lambda docs: InvertedIndex.build(docs).search(docs.withColumnRenamed("doc_id", "query_id"), k=1),
 }
 BY_ROW = {
     "urls": lambda docs: filter_urls(docs.withColumn("url", docs.text), URL_RULES),
     "languages": lambda docs: docs.withColumn("guess", fit_language_filters(docs).predict("text")),
     "quality": classify_quality,
+    "fingerprints": fingerprint_documents,
     "pages": lambda docs: extract_text(docs.withColumn("html", docs.text)),
 }
+RIGHT_ROW = {
+    "urls": lambda row: (row.host, row.path, row.rule, row.verdict) == ("", "", None, "allow"),
+    "languages": lambda row: row.guess.lang == ("en" if row.text else "und"),
+    "quality": lambda row: row.kept == bool(row.text),
+    "fingerprints": lambda row: any(row.fingerprint) == bool(row.text),
+    "pages": lambda row: row.text == (row.html or ""),
+}
+
+TEXTS = [prose(random.Random(seed), 5) for seed in range(4)]
+
+
+def needs_vocabulary_for(name):
+    if name in ("tokens", "byte_level_bpe") and "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the vocabulary files")
 
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    one, two, three, four = (prose(random.Random(seed), 5) for seed in range(4))
+    one, two, three, four = TEXTS
     rows = table(spark, [(1, one), (1, one), (2, None), (2, two), (3, None), (None, three), (None, None), (4, four)])
     # Document 4 ends in a byte that is no UTF-8.
     broken = F.expr("if(doc_id = 4, string(concat(binary(text), X'FF')), text)")
@@ -52,16 +72,24 @@ def docs(spark):
 
 
 @pytest.mark.parametrize("name", [*BY_DOCUMENT, *BY_ROW])
-def test_operator(docs, name):
+def test_operator(spark, docs, name):
+    needs_vocabulary_for(name)
     operator = (BY_DOCUMENT | BY_ROW)[name]
     result, of_nothing = operator(docs), operator(docs.where("doc_id < 0"))
-    ids = sorted(row.doc_id or 0 for row in result.collect())
-    assert ids == ([1, 2, 3, 4] if name in BY_DOCUMENT else [0, 0, 1, 1, 2, 2, 3, 4])
+    rows = result.collect()
+    ids = [0, 0, 1, 1, 2, 2, 3, 4] if name in BY_ROW else [1, 2, 4] if name == "matches" else [1, 2, 3, 4]
+    assert sorted(row.doc_id or 0 for row in rows) == ids
     assert of_nothing.dtypes == result.dtypes and of_nothing.collect() == []
+    if name in BY_ROW:
+        assert all(map(RIGHT_ROW[name], rows))
+    else:
+        tidy = operator(table(spark, [(1, TEXTS[0]), (2, TEXTS[1]), (3, None), (4, f"{TEXTS[3]}\ufffd")]))
+        assert_same_rows([[row[column] for column in tidy.columns] for row in rows], tidy)
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_stage(spark, docs, name):
+    needs_vocabulary_for(name)
     stage, folder = dict(corpus_pipeline.STAGES)[name], data_folder("sf0.001")
     result, of_nothing = stage(spark, docs, folder), stage(spark, docs.where("doc_id < 0"), folder)
     rows, expected = result.collect(), [0, 1, 1, 2, 4] if name == "quality_classifier" else [1, 2, 3, 4]
@@ -72,6 +100,26 @@ def test_stage(spark, docs, name):
         assert {row[column] for row in rows for column in CLASHING} == {"mine"}
 
 
-@pytest.mark.parametrize("name", ["tokens", "strings", "leaks", "languages", "quality"])
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_stage_on_two_equal_very_long_texts(spark, name):
+    needs_vocabulary_for(name)
+    rng = random.Random(5)
+    text = "\n".join(prose(rng, 10) for _ in range(1_000))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    rows = by_id(stage(spark, table(spark, [(8, text), (7, text)]), data_folder("sf0.001")))
+    assert sorted(rows) == ([7] if "dedup" in name else [7, 8])
+    assert rows[7][1:] == rows[8][1:] if name == "byte_level_bpe" else rows[7].text == text
+
+
+@pytest.mark.usefixtures("vocabulary")
+def test_the_pipeline_on_empty_tables(spark, tmp_path):
+    for name, key in (("documents", "doc_id"), ("benchmark", "item_id")):
+        table(spark, [], key).write.parquet(str(tmp_path / f"{name}.parquet"))
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"] and result.collect() == []
+
+
+@pytest.mark.parametrize("name", ["tokens", "strings", "leaks", "languages", "quality", "sample"])
 def test_nothing_but_empty_texts(docs, name):
+    needs_vocabulary_for(name)
     assert len((BY_DOCUMENT | BY_ROW)[name](docs.where("doc_id = 3")).collect()) == 1

@@ -79,13 +79,17 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(16)
     clean = [prose(rng, 20) for _ in range(20)]
     footer, item = "\n".join(prose(rng, 1) for _ in range(3)), prose(rng, 3)
+    lines = [prose(rng, 2) for _ in range(30)]
     planted = {
         0: f"{clean[0]}\n{footer}",
         1: f"{clean[1]}\n{footer}",
+        3: "\n".join(lines),
         20: "WIN!!! $$$ " * 50,
         21: footer,
         22: clean[2].replace(" ", " new ", 2),
         23: f"{prose(rng, 9)} {item.replace(' ', ' new ', 1)} {prose(rng, 9)}",
+        # The line stage cuts the first half of this near copy.
+        24: "\n".join(lines[:15] + [f"{line} New." for line in lines[15:]]),
     }
     docs = table(spark, (dict(enumerate(clean)) | planted).items())
     docs.selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(str(tmp_path / "documents.parquet"))
@@ -93,6 +97,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")])
     rows = by_id(spark.read.parquet(str(tmp_path / "tokens")))
-    expected = {doc: digest(text) for doc, text in enumerate([planted[0], *clean[1:]])}
+    expected = {doc: digest(text) for doc, text in enumerate([planted[0], *clean[1:3], planted[3], *clean[4:]])}
     assert {doc: row.decoded_sha256 for doc, row in rows.items()} == expected
     assert all(row.n_tokens == len(row.ids) > 0 for row in rows.values())
