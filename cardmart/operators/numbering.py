@@ -37,6 +37,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return derive(placed, **{name: _counted_from(start, "_place", parts)}).drop("_part", "_place")
 
 
+def total_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Like ``number_rows``, for the sum of an integer column over all earlier rows."""
+    placed = materialize(_sorted_with_places(rows, order))
+    parts = placed.groupBy("_part").agg(*named(first="0", size=f"sum({value})")).collect()
+    within_part = f"sum({value}) OVER (PARTITION BY _part ORDER BY _place) - {value}"
+    return derive(placed, **{name: _counted_from(0, within_part, parts)}).drop("_part", "_place")
+
+
 def number_all_and_some(rows: DataFrame, order: Sequence[str], chosen: str) -> DataFrame:
     """Like ``number_rows``, with two counts from 0 for one shuffle.
 

@@ -40,7 +40,7 @@ class CsvFiles:
     """One or many header CSV files, each of which may have its columns in an order of its own.
 
     Attributes:
-        headers: The column names of each file that is not empty, by path.
+        headers: The column names of each distinct header, under the path of the first file that has it.
         records: What ``read_records`` gives.
     """
 
@@ -65,26 +65,26 @@ class CsvFiles:
             if missing:
                 raise LayoutError(f"{file} lacks these required columns: {', '.join(missing)}")
 
-    def per_file(self, values: Sequence[object], data_type: str) -> str:
-        """The expression for the value of a record's file, given one for each file."""
+    def per_header(self, values: Sequence[object], data_type: str) -> str:
+        """The expression for the value of a record's header, given one for each header."""
         if len(set(values)) == 1:
             return f"{constant(values[:1], f'array<{data_type}>')}[0]"
-        return f"{constant(values, f'array<{data_type}>')}[file]"
+        return f"{constant(values, f'array<{data_type}>')}[header]"
 
     def cell(self, column: str) -> str:
         """The expression over ``split`` for a column; null in a short record and in a file without it."""
         places = [header.index(column) if column in header else -1 for header in self.headers.values()]
-        return f"get(fields, {self.per_file(places, 'int')})"
+        return f"get(fields, {self.per_header(places, 'int')})"
 
     def split(self, *, keep_malformed: bool = False) -> DataFrame:
-        """Each record's ``number``, ``file`` and ``fields``, and whether it is ``malformed``.
+        """Each record's ``number``, ``header`` and ``fields``, and whether it is ``malformed``.
 
         A malformed record has more fields than its header, so its columns may be shifted. Unless such
         records are to be kept, reading one fails the job.
         """
-        width = self.per_file(list(map(len, self.headers.values())), "int")
+        width = self.per_header(list(map(len, self.headers.values())), "int")
         # As the output of a generator, the fields are found once however many filters read them.
-        rows = self.records.selectExpr("number", "file", f"stack(1, {split_fields('record')}) AS fields")
+        rows = self.records.selectExpr("number", "header", f"stack(1, {split_fields('record')}) AS fields")
         rows = rows.selectExpr("*", f"size(fields) > {width} AS malformed")
         complaint = f"concat('Row ', number + {FIRST_SOURCE_ROW}, ' has more fields than its header.')"
         return rows if keep_malformed else rows.where(f"if(malformed, boolean(raise_error({complaint})), true)")

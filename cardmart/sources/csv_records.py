@@ -1,27 +1,33 @@
-"""Cutting CSV files of any size into numbered records, with every split of a file in a task of its own.
+"""Cutting CSV files of any size into numbered records, in one pass with every split in a task of its own.
 
-A quoted field may hold line breaks, so a task cannot tell by itself whether its split begins inside
-one. A first pass therefore sums each split up under both assumptions. Chaining these summaries, one
-row per split, settles how each split begins and how many records precede it, and a second pass puts
-the records together. No record is shuffled or written.
+A quoted field may hold line breaks, so a task cannot tell whether its split begins inside one. It
+reads the split under both assumptions and stores each record once, with its place under either. A
+prefix scan over the splits' summaries then settles how each split begins and how many records precede
+it. The summaries stay a table, which is joined to the records: only the distinct headers are fetched.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cardmart import scratch
 from cardmart.errors import LayoutError
-from cardmart.functions.sql import literals
-from cardmart.session import share_package
+from cardmart.functions.sql import derive, look_up, named
+from cardmart.operators.numbering import total_before
+from cardmart.scratch import materialize
+from cardmart.session import share_package, side_by_side
+
+# The distinct headers of one feed become part of its plan, so their number is bounded.
+MAX_HEADERS = 1000
 
 # A record of several lines that is longer than this is taken for a quote that was never closed.
 MAX_RECORD_BYTES = 8 << 20
@@ -32,25 +38,10 @@ _PLAIN = '(?:[^,"][^,]*)?'
 _UP_TO_OPEN_QUOTE = f'(?:(?:"{_QUOTED}")?{_PLAIN},)*"'
 _ENDS_INSIDE = (f"^{_UP_TO_OPEN_QUOTE}{_QUOTED}$", f'^(?:{_QUOTED}"{_PLAIN},{_UP_TO_OPEN_QUOTE})?{_QUOTED}$')
 
-_SUMMARY = "split string, ends_inside array<boolean>, records array<long>, first_line binary, continuation binary"
-
-
-@dataclass
-class _Split:
-    """What the second pass must know of a split.
-
-    Attributes:
-        file: The place of its file among all files.
-        first_number: The number of the first record that begins in it. A header has none, but counts.
-        first_of_file: The number of the first record after the file's header.
-        ending: The rest of its last record, which lies in the following splits.
-    """
-
-    file: int
-    begins_inside: bool
-    first_number: int
-    first_of_file: int
-    ending: bytes = b""
+# A row is a record with its place under each assumption, or the summary of a split.
+_PIECES = """split long, if_outside long, if_inside long, record binary, summary struct<
+    path: string, start: long, first_line: binary,
+    readings: array<struct<records: long, ends_inside: boolean, too_long: boolean, head: binary, tail: binary>>>"""
 
 
 def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.Array]]]:
@@ -66,147 +57,140 @@ def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator
         yield split, (lines for _, lines in own)
 
 
-class _Lines:
-    """Consecutive lines, and what each does to the state of being inside a quoted field."""
-
-    def __init__(self, lines: pa.Array):
-        def flags(matches: pa.Array) -> np.ndarray:
-            return matches.to_numpy(zero_copy_only=False)
-
-        self.filled = ~flags(pc.is_in(lines, pa.array([b"", b"\r"], lines.type)))
-        quoted = flags(pc.match_substring(lines, '"'))
-        self._from_outside, self._from_inside = np.zeros(len(lines), bool), np.ones(len(lines), bool)
-        for outcome, pattern in zip((self._from_outside, self._from_inside), _ENDS_INSIDE):
-            outcome[quoted] = flags(pc.match_substring_regex(lines.filter(quoted), pattern))
-
-    def states(self, begins_inside: bool) -> np.ndarray:
-        """Whether a quoted field is open before each line, and after the last.
-
-        A line either settles that whatever came before, or turns it round, or leaves it as it is.
-        """
-        settles = np.append(True, self._from_outside == self._from_inside)
-        turns = np.cumsum(np.append(False, self._from_outside & ~self._from_inside))
-        last_settled = np.maximum.accumulate(np.arange(len(settles)) * settles)
-        return np.append(begins_inside, self._from_outside)[last_settled] ^ ((turns - turns[last_settled]) % 2 == 1)
-
-
-def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per split and assumption, how it ends and how many records begin; and the lines that would end an open one."""
-    for split, parts in _by_split(batches):
-        inside, records, first_line = [False, True], [0, 0], None
-        continuation, continues = b"", not split.endswith(":0")
-        for part in parts:
-            lines = _Lines(part)
-            if first_line is None and lines.filled.any():
-                first_line = part[int(lines.filled.argmax())].as_py()
-            for assumed in (0, 1):
-                states = lines.states(inside[assumed])
-                inside[assumed] = bool(states[-1])
-                records[assumed] += int((lines.filled & ~states[:-1]).sum())
-            if continues and len(continuation) <= MAX_RECORD_BYTES:
-                continues = bool(states.all())
-                continuation += b"\n".join([b"", *(part if continues else part[: states.argmin()]).to_pylist()])
-        texts = (first_line, continuation if len(continuation) <= MAX_RECORD_BYTES else None)
-        columns = [[split], [inside], [records], *(pa.array([text], pa.binary()) for text in texts)]
-        yield pa.record_batch(columns, [column.split()[0] for column in _SUMMARY.split(", ")])
-
-
-def _too_long(split: str) -> LayoutError:
-    return LayoutError(f"A quoted field near byte {split} runs on for over {MAX_RECORD_BYTES} bytes.")
-
-
-def _whole_records(name: str, split: _Split, parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The records that begin in a split, in parts."""
-    inside, held = split.begins_inside, []
-    for part in itertools.chain(parts, [pa.array(split.ending.split(b"\n")[1:], pa.binary())]):
-        part = pa.concat_arrays([*held, part.cast(pa.binary())])
-        lines = _Lines(part)
-        bounds = np.flatnonzero(~lines.states(inside))
-        if not len(bounds):
-            continue
-        inside, held = False, [part[bounds[-1] :]]
-        records = pc.binary_join(pa.ListArray.from_arrays(bounds, part), b"\n")
-        sizes = pc.binary_length(records).to_numpy()[np.diff(bounds) > 1]
-        if max(sizes.max(initial=0), held[0].total_values_length) > MAX_RECORD_BYTES:
-            raise _too_long(name)
-        yield records.filter(lines.filled[bounds[:-1]])
-
-
-def _assemble(splits: dict[str, _Split], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, parts in _by_split(batches):
-        if name not in splits:
-            raise LayoutError("The CSV files changed while they were read.")
-        split = splits[name]
-        number = split.first_number
-        for records in _whole_records(name, split, parts):
-            records = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)
-            numbers = np.arange(number, number + len(records))
-            columns = {"number": numbers, "file": np.full(len(records), split.file, np.int32), "record": records}
-            yield pa.record_batch(columns)[max(split.first_of_file - number, 0) :]
-            number += len(records)
-
-
-def _place(name: str) -> tuple[str, int]:
-    path, _, start = name.rsplit(":", 2)
-    return path, int(start)
-
-
-def _chain(summaries: DataFrame) -> tuple[dict[str, str], dict[str, _Split]]:
-    """Each file's header line, and what the summaries of the splits before it say of each split."""
-    rows = sorted(summaries.drop("continuation").collect(), key=lambda row: _place(row.split))
-    headers, splits, continued, count = {}, {}, {}, 0
-    for path, own in itertools.groupby(rows, lambda row: _place(row.split)[0]):
-        inside, first_of_file, number, opener, file = False, count, count - 1, None, len(headers)
-        for row in own:
-            splits[row.split] = _Split(file, inside, number, first_of_file)
-            if inside:
-                continued[row.split] = opener
-            if row.records[inside]:
-                opener = splits[row.split]
-                headers.setdefault(path, row.first_line.removesuffix(b"\r").decode(errors="replace"))
-            number, inside = number + row.records[inside], row.ends_inside[inside]
-        if inside:
-            raise LayoutError(f"A quote is still open at the end of {path}.")
-        count = max(count, number)
-
-    if continued:
-        endings = dict(summaries.where(f"split IN ({literals(continued)})").select("split", "continuation").collect())
-        for name, opener in continued.items():
-            if endings[name] is None or len(opener.ending) > MAX_RECORD_BYTES:
-                raise _too_long(name)
-            opener.ending += endings[name]
-    return headers, splits
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` with the name of its ``split``, which is the same however often they are read.
-
-    Spark sizes splits by the cores that it has at the moment, so the files are opened in a session
-    of their own, in which that number is fixed.
+def _flags(matches: pa.Array) -> np.ndarray:
+    return matches.to_numpy(zero_copy_only=False)
+
+
+def _ends_inside(lines: pa.Array) -> np.ndarray:
+    """Whether a quoted field is open after each line, if none was before the first and if one was.
+
+    A line either settles that whatever came before, or turns it round, or leaves it as it is.
     """
-    fixed = spark.newSession()
-    fixed.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    for setting, value in spark.conf.getAll.items():
-        if setting.startswith(("spark.sql.files.", "fs.")):
-            fixed.conf.set(setting, value)
-    split = "concat_ws(':', _metadata.file_path, _metadata.file_block_length, _metadata.file_block_start)"
-    lines = fixed.read.text(path, lineSep="\n").selectExpr(split, "binary(value)")
-    return spark.sql("SELECT '' AS split, X'' AS line WHERE false").union(lines)
+    quoted = _flags(pc.match_substring(lines, '"'))
+    from_outside, from_inside = np.zeros(len(lines), bool), np.ones(len(lines), bool)
+    for outcome, pattern in zip((from_outside, from_inside), _ENDS_INSIDE):
+        outcome[quoted] = _flags(pc.match_substring_regex(lines.filter(quoted), pattern))
+    turns = np.cumsum(from_outside & ~from_inside)
+    settled = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(lines)), -1))
+    return (np.where(settled < 0, [[0], [1]], (from_outside + turns)[settled]) + turns) % 2 == 1
+
+
+def _without_carriage_return(texts: pa.Array) -> pa.Array:
+    return pc.if_else(pc.ends_with(texts, "\r"), pc.binary_slice(texts, 0, -1), texts)
+
+
+class _Reading:
+    """A split under one assumption. Its ``head`` ends or prolongs a record of an earlier split."""
+
+    def __init__(self, begins_inside: bool, possible: bool = True):
+        self.inside = self._continues = begins_inside
+        self.count, self._too_long, self._head, self._open = 0, not possible, None, pa.array([], pa.binary())
+
+    def take(self, lines: pa.Array, states: np.ndarray) -> pa.Array:
+        """The records that the next lines complete, given what ``_ends_inside`` says of those."""
+        states = states[int(self.inside)]
+        self.inside = bool(states[-1])
+        if self._too_long:
+            return lines[:0]
+        bounds = np.append(0, np.flatnonzero(~states) + 1 + len(self._open))
+        lines = pa.concat_arrays([self._open, lines])
+        records, self._open = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), b"\n"), lines[bounds[-1] :]
+        longest = pc.binary_length(records).to_numpy()[np.diff(bounds) > 1].max(initial=0)
+        self._too_long = bool(max(longest, self._open.total_values_length + len(self._open)) > MAX_RECORD_BYTES)
+        records = _without_carriage_return(records)
+        if self._continues and len(records):
+            self._continues, self._head, records = False, records[0].as_py(), records[1:]
+        records = records.filter(pc.not_equal(records, b""))
+        self.count += len(records)
+        return records
+
+    def summary(self) -> tuple:
+        """The fields of one of a split's ``readings``. Its ``tail`` begins a record that a later split ends."""
+        rest = b"\n".join(self._open.to_pylist()) if self.inside and not self._too_long else None
+        head, tail = (rest, None) if self._continues else (self._head, rest)
+        return self.count + (tail is not None), self.inside, self._too_long, head, tail
+
+
+def _read_split(name: str, parts: Iterator[pa.Array]) -> Iterator[dict[str, object]]:
+    """Some columns of ``_PIECES`` at a time. The two readings agree from the first closing quote on."""
+    path, _, start = name.rpartition(":")
+    outside, inside, first_line = _Reading(False), _Reading(True, possible=start != "0"), None
+    for lines in parts:
+        first_line = first_line or next(filter(None, (line.as_py().removesuffix(b"\r") for line in lines)), None)
+        states = _ends_inside(lines)
+        ours, theirs = outside.take(lines, states), inside.take(lines, states)
+        most = min(len(ours), len(theirs))
+        shared = np.append(_flags(pc.equal(ours[len(ours) - most :], theirs[len(theirs) - most :]))[::-1], 0).argmin()
+        from_end, unshared = np.arange(-len(ours), 0), np.arange(-len(theirs), -shared)
+        also_inside = pa.array(inside.count + from_end, mask=from_end < -shared)
+        yield {"record": ours, "if_outside": outside.count + from_end, "if_inside": also_inside}
+        yield {"record": theirs[: len(unshared)], "if_inside": inside.count + unshared}
+    yield {"summary": [(path, int(start), first_line, [outside.summary(), inside.summary()])]}
+
+
+def _read_splits(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split, (name, parts) in enumerate(_by_split(batches), TaskContext.get().partitionId() << 32):
+        for columns in _read_split(name, (lines.cast(pa.binary()) for lines in parts)):
+            size = len(next(iter(columns.values())))
+            columns["split"] = np.full(size, split)
+            yield pa.record_batch([columns.get(own.name, pa.nulls(size, own.type)) for own in layout], schema=layout)
+
+
+def _chained(summaries: DataFrame) -> DataFrame:
+    """Each split's true reading, its file's ``header``, and the ``count`` and ``first`` number of its data records."""
+    in_file = "PARTITION BY path ORDER BY start"
+    earlier = f"OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    from_outside, from_inside = "readings[0].ends_inside", "readings[1].ends_inside"
+    splits = derive(summaries, turns=f"count_if({from_outside} AND NOT {from_inside}) {earlier}")
+    settled = f"last(if({from_outside} = {from_inside}, int({from_outside}) + turns, NULL), true) {earlier}"
+    splits = derive(splits, begins_inside=f"(coalesce({settled}, 0) + turns) % 2 = 1")
+    splits = derive(
+        derive(splits, reading="readings[int(begins_inside)]").select("*", "reading.*"),
+        header=f"make_valid_utf8(string(first(first_line, true) OVER ({in_file})))",
+        skipped=f"int(records > 0 AND sum(records) OVER ({in_file}) = records)",
+        left_open=f"ends_inside AND lead(start) OVER ({in_file}) IS NULL",
+    )
+    counted = derive(splits, count="records - skipped").drop("readings", "reading", "first_line")
+    return materialize(total_before(counted, ["path", "start"], "count", "first"))
+
+
+def _first_fault(splits: DataFrame, fragments: DataFrame) -> str | None:
+    sizes = fragments.groupBy("path", "number").agg(*named(start="min(start)", size="sum(length(text) + 1) - 1"))
+    overlong = sizes.where(f"size > {MAX_RECORD_BYTES}").selectExpr("path", "start", "false AS left_open")
+    fault = overlong.union(splits.where("too_long OR left_open").select(overlong.columns)).sort("path", "start").first()
+    if fault and fault.left_open:
+        return f"A quote is still open at the end of {fault.path}."
+    return fault and f"A quoted field after byte {fault.start} of {fault.path} has over {MAX_RECORD_BYTES} bytes."
 
 
 def read_records(spark: SparkSession, path: str) -> tuple[dict[str, str], DataFrame]:
-    """The header line of each file that has any, in the order of their names, and their other records.
+    """Each distinct header line under the first file that has it, in the order of their names, and the other records.
 
-    A record has its ``number``, from 0 through all files, the place of its ``file`` among the headers,
-    and its text as ``record``. Records end at LF or CRLF; empty lines are skipped outside quotes, and
+    A record has its ``number``, from 0 through all files, the place of its ``header`` among those, and
+    its text as ``record``. Records end at LF or CRLF; empty lines are skipped outside quotes, and
     everything is kept inside them.
 
     Raises:
-        LayoutError: If a quote is still open at the end of a file.
+        LayoutError: If a quote is still open at the end of a file, or a bound is exceeded.
     """
     share_package(spark)
-    lines = _lines(spark, path)
-    with scratch.scope(spark):
-        headers, splits = _chain(scratch.materialize(lines.mapInArrow(_summarize, _SUMMARY)))
-    records = lines.mapInArrow(partial(_assemble, splits), "number long, file int, record binary")
-    return headers, records.selectExpr("number", "file", "make_valid_utf8(string(record)) AS record")
+    name, layout = "concat_ws(':', _metadata.file_path, _metadata.file_block_start)", StructType.fromDDL(_PIECES)
+    lines = spark.read.text(path, lineSep="\n").selectExpr(f"{name} AS split", "binary(value) AS line")
+    pieces = materialize(lines.mapInArrow(partial(_read_splits, to_arrow_schema(layout)), layout))
+    splits = _chained(pieces.where("summary.start IS NOT NULL").select("split", "summary.*"))
+
+    ends = "stack(2, first - 1, head, first + count - 1, tail) AS (number, text)"
+    fragments = splits.selectExpr("path", "start", "header", ends).where("text IS NOT NULL")
+    distinct = splits.where("skipped = 1").groupBy("header").agg(*named(path="min(path)")).sort("path")
+    checks = [partial(_first_fault, splits, fragments), partial(distinct.take, MAX_HEADERS + 1)]
+    fault, found = side_by_side(spark, checks)
+    if fault or len(found) > MAX_HEADERS:
+        raise LayoutError(fault or f"The files of {path} have more than {MAX_HEADERS} different headers.")
+
+    header = f"{look_up('header', {row.header: at for at, row in enumerate(found)}, 'int')} AS header"
+    entries = materialize(splits.selectExpr("split", "begins_inside", "skipped", "first", header))
+    whole = derive(pieces.join(entries, "split"), place="if(begins_inside, if_inside, if_outside) - skipped")
+    joined = r"array_join(CAST(sort_array(collect_list(struct(start, text))).text AS array<string>), '\n')"
+    spanning = fragments.groupBy("number", "header").agg(*named(record=joined)).selectExpr("number", header, "record")
+    records = spanning.union(whole.where("place >= 0").selectExpr("first + place", "header", "string(record)"))
+    return {row.path: row.header for row in found}, derive(records, record="make_valid_utf8(record)")

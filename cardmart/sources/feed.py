@@ -48,7 +48,7 @@ def _read_feed_csv(spark: SparkSession, path: str, optional: Sequence[str], deli
         if any(present):
             columns[column] = f"if(malformed, NULL, {without_markers(opened.cell(column))})"
         if any(present) and not all(present):
-            columns[f"has_{column}"] = opened.per_file(present, "boolean")
+            columns[f"has_{column}"] = opened.per_header(present, "boolean")
     if delivery.keep_malformed:
         columns |= {MALFORMED_FIELDS: "if(malformed, fields, NULL)", "field_count": "size(fields)"}
     records = opened.split(keep_malformed=delivery.keep_malformed)

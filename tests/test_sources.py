@@ -23,6 +23,7 @@ from cardmart.queries import uploads as upload_queries
 from cardmart.rules import Rules
 from cardmart.schema import FEED_COLUMNS, PROFESSIONS
 from cardmart.sources.catalogs import read_catalog
+from cardmart.sources.csv_records import MAX_RECORD_BYTES
 from cardmart.sources.feed import CsvDelivery, read_feed
 from cardmart.sources.uploads import check_headers, read_uploads, scan_uploads
 from tests.feeds import GOLDEN, copy_side_tables, feed_csv, record, write_feed
@@ -75,6 +76,35 @@ def test_quoted_line_breaks_are_read_by_many_tasks_as_python_reads_them(spark, t
     assert feed.selectExpr("spark_partition_id()").distinct().count() > 3
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_no_row_is_fetched_for_a_split_or_for_a_file(spark, tmp_path, configure, monkeypatch, broadcast_bytes):
+    settings = {"files.maxPartitionBytes": "900", "files.openCostInBytes": "0", "files.maxPartitionNum": "6"}
+    settings |= {"autoBroadcastJoinThreshold": broadcast_bytes, "execution.arrow.maxRecordsPerBatch": "3"}
+    configure({f"spark.sql.{name}": value for name, value in settings.items()})
+    # A line of one quote turns the state round instead of settling it.
+    names = itertools.cycle(["\n", "plain", '"\n"\n"', "a\n" * 700, "\r\n\r\n"])
+    texts = {number: feed_csv([record(nombre_cliente=next(names)) for _ in range(number % 7)]) for number in range(30)}
+    for number, text in texts.items():
+        (tmp_path / f"{number:02}.csv").write_text(text, encoding="utf-8", newline="")
+    fetched, collect = [], type(spark.range(0)).collect
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "collect", lambda rows: fetched.append(collect(rows)) or fetched[-1])
+        feed = read_feed(spark, str(tmp_path))
+    # One row for the one header, and one for each shuffle partition.
+    assert sum(map(len, fetched)) <= 1 + 8
+    expected = [(at, *row[2:]) for at, row in enumerate(_parsed_by_python(texts.items())[1], 1)]
+    assert_same_rows(feed.drop("fecha_lote"), expected)
+
+
+@pytest.mark.parametrize("split_bytes", ["1m", "64m"])
+def test_two_stray_quotes_far_apart_are_refused_at_any_size_of_split(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": "1"})
+    swallowed = f"{'x' * 1023}\n" * (MAX_RECORD_BYTES // 1024)
+    (tmp_path / "feed.csv").write_text(feed_csv([record(nombre_cliente=swallowed)]), encoding="utf-8", newline="")
+    with pytest.raises(LayoutError, match=f"over {MAX_RECORD_BYTES} bytes"):
+        read_feed(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("copies", [1, 2])
 def test_one_file_and_several_are_read_alike_whatever_their_column_order(spark, tmp_path, copies):
     layouts = [[*FEED_COLUMNS, ""], ["", *FEED_COLUMNS[::-1]]]
