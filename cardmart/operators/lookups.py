@@ -56,14 +56,10 @@ def _entries(catalogs: Catalogs, columns: Iterable[str], listed: Sequence[Catalo
     )
     catalogs.open_together(synonyms.sparkSession, listed)
     labels = reduce(DataFrame.union, (_listed_labels(catalogs, catalog) for catalog in listed), synonyms)
-    # Spark would otherwise copy the keys' long expressions into every branch of the union.
-    keyed = derive(
-        computed_once(labels, (), labels.columns),
-        label_key=match_key("label"),
-        upper_key=match_key("upper(label)"),
-        lower_key=match_key("lower(label)"),
-        province_key=match_key("province"),
-    )
+    # The key's long expression stands once in the plan: not once per spelling, nor in each branch of the union.
+    keys = f"transform(array(label, upper(label), lower(label), province), spelled -> {match_key('spelled')})"
+    keyed = derive(computed_once(labels, (), labels.columns), keys=keys)
+    keyed = derive(keyed, label_key="keys[0]", upper_key="keys[1]", lower_key="keys[2]", province_key="keys[3]")
     id_key = f"if(columna = '{CITIES.feed_column}', concat(label_key, {_TAB}, province_key), label_key)"
     kinds = f"""stack(6,
         '{_SPELLING}', label, label_key,
