@@ -20,7 +20,7 @@ from cardmart.models import fraud_score
 from cardmart.operators.integrity import STORED_RULES, audit_warehouse
 from cardmart.plans.build import build_warehouse
 from cardmart.plans.catalogs import install_catalogs
-from cardmart.plans.database import append_to_database, load_database
+from cardmart.plans.database import append_to_database, enforce_keys, load_database, migrate_database
 from cardmart.plans.exports import export_feed
 from cardmart.plans.loads import full_refresh, incremental_load
 from cardmart.plans.maintenance import TARGET_FILE_BYTES, compact_warehouse, withdraw_load
@@ -31,7 +31,7 @@ from cardmart.queries.index import all_queries
 from cardmart.rules import DEFAULT_RULES, Rules
 from cardmart.schema import WAREHOUSE_TABLES
 from cardmart.session import get_session
-from cardmart.sources.catalogs import Catalogs
+from cardmart.sources.catalogs import Catalogs, read_synonyms
 from cardmart.sources.database import DEFAULT_CONNECTIONS, Database
 from cardmart.sources.feed import CsvDelivery, read_feed
 from cardmart.sources.parquet import write_table
@@ -65,6 +65,12 @@ def _inputs(spark: SparkSession, args: Namespace, catalogs: Catalogs, first_id:
     return Inputs(read_feed(spark, args.feed, delivery=delivery), catalogs, args.rules)
 
 
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    given = {name: value for name, value in login.items() if value is not None}
+    return Database(spark, args.url, given, connections=args.connections)
+
+
 def _report_rows(spark: SparkSession, args: Namespace, *, for_kpis: bool = False) -> DataFrame:
     if args.warehouse:
         return warehouse_rows(Warehouse(spark, args.warehouse), args.rules, args.years)
@@ -105,16 +111,26 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _load_database(spark: SparkSession, args: Namespace) -> None:
     """Replace a relational database's catalogs, dimensions and fact, or add one delivery to it."""
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    given = {name: value for name, value in login.items() if value is not None}
-    database = Database(spark, args.url, given, connections=args.connections)
-    inputs = _inputs(spark, args, _catalogs(spark, args))
+    database, inputs = _database(spark, args), _inputs(spark, args, _catalogs(spark, args))
     if args.load_id:
         append_to_database(inputs, database, args.load_id, args.output)
     else:
         load_database(inputs, database, args.output)
 
 
+def _constrain_database(spark: SparkSession, args: Namespace) -> None:
+    """Put a loaded database's primary, unique and foreign keys in force, and name those that its rows break."""
+    reports = enforce_keys(_database(spark, args))
+    log.info("%d of %d keys are in force", sum(report.enforced for report in reports), len(reports))
+
+
+def _migrate_database(spark: SparkSession, args: Namespace) -> None:
+    """Copy a relational warehouse into an empty Parquet one with all its ids, so that loads go on there."""
+    synonyms = read_synonyms(spark, args.synonyms) if args.synonyms else None
+    copied = migrate_database(_database(spark, args), Warehouse(spark, args.warehouse), synonyms)
+    log.info("Rows copied: %s", {table.name: count for table, count in copied.items()})
+
+
 def _screen(spark: SparkSession, args: Namespace) -> None:
     """Sort a CSV feed into accepted, rejected and malformed records, without loading anything."""
     outcomes = screen_csv_feed(spark, args.feed, _catalogs(spark, args), args.output, args.rules, args.delivered)
@@ -255,9 +271,12 @@ def _parser() -> ArgumentParser:
     command(_load, "feed", "warehouse").add_argument("--load-id", required=True, help="the delivery's unique name")
     database = command(_load_database, "feed", "catalogs", "output")
     database.add_argument("--load-id", help="add the feed as a delivery of this name instead of replacing the tables")
-    database.add_argument("--url", required=True, help="the JDBC address")
-    database.add_argument("--user", help=f"the user, whose password is taken from {PASSWORD_VARIABLE}")
-    database.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="the most for one table")
+    migrate = command(_migrate_database, "warehouse", has_rules=False)
+    migrate.add_argument("--synonyms", help="the folder with the sinonimos that later loads are to use")
+    for sub in (database, migrate, command(_constrain_database, has_rules=False)):
+        sub.add_argument("--url", required=True, help="the JDBC address")
+        sub.add_argument("--user", help=f"the user, whose password is taken from {PASSWORD_VARIABLE}")
+        sub.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="the most for one table")
     command(_screen, "feed", "catalogs", "output")
     check = command(_check, "warehouse", has_rules=False)
     check.add_argument("--only", nargs="+", choices=STORED_RULES, default=STORED_RULES, help="the rules that count")

@@ -6,7 +6,8 @@ the small ones, and can split the partitions of a hot customer, card or merchant
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from cardmart.schema import (
     Dimension,
     Table,
 )
+from cardmart.scratch import materialize
 
 FLAT_COLUMNS = (
     "id_transaccion",
@@ -64,28 +66,44 @@ def _join_members(rows: DataFrame, members: DataFrame, key: Mapping[str, str], h
     return rows.join(members, F.expr(same_member), how).drop(*(f"_{column}" for column in key))
 
 
+@dataclass(frozen=True)
+class StoredMembers:
+    """What numbering needs of a stored table.
+
+    Attributes:
+        last_id: The greatest id that has been given out.
+        near: Given a table of natural keys, stored rows among which are all that have one of them.
+    """
+
+    last_id: int
+    near: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def unindexed(cls, last_id: int, rows: DataFrame) -> StoredMembers:
+        """Members that can only be found by reading them all."""
+        return cls(last_id, lambda _: rows)
+
+
 def assign_surrogate_keys(
-    members: DataFrame, id_column: str, natural_key: Sequence[str], stored: DataFrame | None = None
+    members: DataFrame, id_column: str, natural_key: Sequence[str], stored: StoredMembers | None = None
 ) -> DataFrame:
-    """Give members their ids, and mark with ``is_new`` those that ``stored`` lacks.
+    """Give members their ids, and mark with ``is_new`` those that are not stored.
 
-    A stored member keeps its id. The others are numbered on from the greatest stored id, without
-    gaps, in the order of their ``first_id``.
+    A stored member keeps its id, or its greatest if it is stored twice. Only the others are sorted: they
+    are numbered on from the last id, without gaps, in the order of their ``first_id``.
     """
     if stored is None:
         return derive(number_rows(members, ["first_id"], id_column), is_new="true")
-    greatest_id = stored.agg(F.max(id_column)).first()[0] or 0
-    key = {column: column for column in natural_key}
-    # In this direction Spark can broadcast a small delivery, and the large stored table is only scanned.
-    known = _join_members(stored, members, key, "left_semi")
-    matched = _join_members(members, known, key, "left", id_column)
-    # Nulls sort first, so the new members take the first numbers.
-    numbered = number_rows(matched, [id_column, "first_id"], "_next_id", greatest_id + 1)
-    ids = {id_column: f"coalesce({id_column}, _next_id)", "is_new": f"{id_column} IS NULL"}
-    return derive(numbered, **ids).drop("_next_id")
-
-
-def find_members(transactions: DataFrame, dimension: Dimension, stored: DataFrame | None = None) -> DataFrame:
+    # In this direction Spark can broadcast a small delivery, and the stored rows are only scanned.
+    known = _join_members(stored.near(members), members, {column: column for column in natural_key}, "left_semi")
+    both = members.unionByName(known.select(*natural_key, id_column), allowMissingColumns=True)
+    values = {column: f"max({column})" for column in both.columns if column not in natural_key}
+    matched = materialize(both.groupBy(*natural_key).agg(*named(**values, is_new=f"count({id_column}) = 0")))
+    new = number_rows(matched.where("is_new"), ["first_id"], id_column, stored.last_id + 1)
+    return derive(new, is_new="true").unionByName(derive(matched.where("NOT is_new"), is_new="false"))
+
+
+def find_members(transactions: DataFrame, dimension: Dimension, stored: StoredMembers | None = None) -> DataFrame:
     """The members that occur in the transactions, with ids in order of first appearance.
 
     Returns the dimension's stored columns and ``is_new``; see ``assign_surrogate_keys``.

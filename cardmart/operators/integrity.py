@@ -18,10 +18,12 @@ from cardmart.schema import (
     CUSTOMERS,
     DIMENSIONS,
     FACT,
+    KEYS,
     NARROWED_COLUMNS,
     PROVINCES,
     Catalog,
     Dimension,
+    Key,
     Table,
 )
 from cardmart.sources.catalogs import Catalogs
@@ -162,6 +164,12 @@ def _audit_references(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return orphans.groupBy(*_FINDING).agg(*named(violations="sum(count)"))
 
 
+def count_key_violations(tables: Mapping[Table, DataFrame]) -> dict[Key, int]:
+    """For each of the schema's ``KEYS``, the stored rows that break it, counted as ``audit_warehouse`` does."""
+    counts = {row[:3]: row.violations for row in _audit_repeats(tables).union(_audit_references(tables)).collect()}
+    return {key: counts.get((key.table.name, key.kind, (key.parent or key.table).id), 0) for key in KEYS}
+
+
 def audit_warehouse(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """One row for each broken constraint of stored tables: (table_name, rule, column_name, violations).
 
@@ -217,6 +225,13 @@ def find_orphan_keys(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame])
     )
 
 
+def require_unique_records(records: DataFrame) -> None:
+    """Raise ``IntegrityError`` if an ``id_registro`` is null or repeated, since facts are put together by it."""
+    fault = records.groupBy("id_registro").count().where("count > 1 OR id_registro IS NULL").sort("id_registro").first()
+    if fault:
+        raise IntegrityError(f"Each record needs an id_registro of its own, but {fault['count']} have {fault[0]}.")
+
+
 def require_valid_keys(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> None:
     """Raise ``IntegrityError``, naming the keys at fault, if any fact key is null or an orphan."""
     if _unmatched_keys(fact, dimensions).isEmpty():
@@ -229,10 +244,11 @@ def require_valid_keys(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame
 
 
 def summarize_tables(tables: Mapping[Table, DataFrame], /, **measures: str) -> DataFrame:
-    """One row per table: ``table_name`` and aggregates over each row's ``id`` and ``null_cells``."""
+    """One row per table: ``table_name`` and aggregates over each row's ``id``, ``all_ids`` and ``null_cells``."""
     summaries = []
     for table, rows in tables.items():
         null_cells = " + ".join(f"int({column} IS NULL)" for column in table.columns)
-        cells = rows.selectExpr(f"{table.id} AS id", f"{null_cells} AS null_cells")
+        ids = " + ".join(f"coalesce({column}, 0BD)" for column in table.columns if column.startswith("id_"))
+        cells = rows.selectExpr(f"{table.id} AS id", f"{ids} AS all_ids", f"{null_cells} AS null_cells")
         summaries.append(cells.select(*named(table_name=f"'{table.name}'", **measures)))
     return _union(summaries)

@@ -13,8 +13,19 @@ from pyspark.sql import DataFrame
 
 from cardmart import files, scratch
 from cardmart.errors import MissingInputError
-from cardmart.schema import DERIVED_TABLES, DIMENSIONS, FACT, LOAD_NUMBER, LOADS, QUARANTINE, Dimension, Table
+from cardmart.schema import (
+    DERIVED_TABLES,
+    DIMENSIONS,
+    FACT,
+    KEY_BUCKET,
+    LOAD_NUMBER,
+    LOADS,
+    QUARANTINE,
+    Dimension,
+    Table,
+)
 from cardmart.session import side_by_side
+from cardmart.sources import key_buckets
 from cardmart.sources.versions import SEGMENT, Folders, partition_of, segment_of
 from cardmart.sources.warehouse import Change, Warehouse
 
@@ -83,8 +94,8 @@ def file_sizes(warehouse: Warehouse, table: Table, folders: Folders | None = Non
     return {folder: files.sizes(warehouse.spark, f"{warehouse.path(table)}/{folder}/part-*") for folder in folders}
 
 
-def _merges(sizes: dict[str, list[int]], target_bytes: int) -> Iterator[tuple[Folders, int]]:
-    """Per partition, the folders to merge and the number of files to make of them, if that is fewer.
+def _merges(sizes: dict[str, list[int]], target_bytes: int) -> Iterator[tuple[Folders, list[int]]]:
+    """Per partition, the folders to merge and the sizes of their files, if fewer files can be made of them.
 
     They are those whose files average under half the target, or all if the partition is below it.
     """
@@ -95,17 +106,29 @@ def _merges(sizes: dict[str, list[int]], target_bytes: int) -> Iterator[tuple[Fo
         if sum(sum(sizes[folder]) for folder in folders) >= target_bytes:
             folders = [folder for folder in folders if 2 * sum(sizes[folder]) < len(sizes[folder]) * target_bytes]
         small = [size for folder in folders for size in sizes[folder]]
-        wanted = math.ceil(sum(small) / target_bytes)
-        if wanted < len(small):
-            yield folders, wanted
+        if math.ceil(sum(small) / target_bytes) < len(small):
+            yield folders, small
+
+
+def _by_new_level(merges: list[tuple[Folders, list[int]]], target_bytes: int) -> dict[int, Folders]:
+    """The folders of key buckets by the level to merge them into. A bucket that has filled up is divided."""
+    levels = defaultdict(list)
+    for folders, sizes in merges:
+        parts = min(math.ceil(sum(sizes) / min(target_bytes, key_buckets.BUCKET_BYTES)), len(sizes))
+        levels[min(key_buckets.level_of(folders[0]) + parts.bit_length() - 1, key_buckets.MAX_LEVEL)] += folders
+    return levels
 
 
 def _compact_table(warehouse: Warehouse, change: Change, table: Table, target_bytes: int) -> None:
     # Merged rows compress better, so the new files may be small enough to be merged once more.
     while merges := list(_merges(file_sizes(warehouse, table, change.folders(table)), target_bytes)):
-        for folders, wanted in merges:
+        if KEY_BUCKET in table.partition_by:
+            for level, folders in _by_new_level(merges, target_bytes).items():
+                change.add(table, change.read(table, folders), instead_of=folders, level=level)
+            continue
+        for folders, sizes in merges:
             # In the order of their ids, the rows of a load stay together, and readers can skip the others.
-            ordered = change.read(table, folders).repartitionByRange(wanted, table.id)
+            ordered = change.read(table, folders).repartitionByRange(math.ceil(sum(sizes) / target_bytes), table.id)
             change.add(table, ordered.sortWithinPartitions(*table.partition_by, table.id), instead_of=folders)
 
 

@@ -13,8 +13,8 @@ from cardmart.errors import NoAcceptedRowsError
 from cardmart.functions.sql import constant_table
 from cardmart.inputs import Inputs
 from cardmart.operators import screening
-from cardmart.operators.dimensions import build_fact, find_members, resolve_keys
-from cardmart.operators.integrity import require_valid_keys
+from cardmart.operators.dimensions import StoredMembers, build_fact, find_members, resolve_keys
+from cardmart.operators.integrity import require_unique_records, require_valid_keys
 from cardmart.schema import DIMENSIONS, FACT, LOADS, TRANSACTION, Dimension, Table, ddl
 from cardmart.scratch import materialize
 from cardmart.session import side_by_side
@@ -57,7 +57,7 @@ class Model:
         return constant_table(self.fact.sparkSession, [{"load_id": load_id, **self.counters}], ddl(LOADS.columns))
 
 
-def model_feed(inputs: Inputs, stored: Mapping[Table, DataFrame] | None = None, first_fact_id: int = 1) -> Model:
+def model_feed(inputs: Inputs, stored: Mapping[Table, StoredMembers] | None = None, first_fact_id: int = 1) -> Model:
     """Clean the feed once, find its members and number its facts. No target is touched.
 
     Members, keys and numbers are all worked out on narrow frames. The measures stay in the cleaned
@@ -71,13 +71,14 @@ def model_feed(inputs: Inputs, stored: Mapping[Table, DataFrame] | None = None,
     Raises:
         LayoutError: If the rules refuse malformed records and there is one.
         NoAcceptedRowsError: If the rules are strict and a model from scratch would be empty.
-        IntegrityError: If a fact key is null or points to no member.
+        IntegrityError: If an ``id_registro`` is null or repeated, or a fact key is null or points to no member.
     """
     staged = inputs.staged(*TRANSACTION, "registro")
     transactions = screening.accepted(staged)
-    figures, (fact_ids, rejects), *found = side_by_side(
+    _, figures, (fact_ids, rejects), *found = side_by_side(
         inputs.spark,
         [
+            lambda: require_unique_records(staged),
             lambda: screening.quality_metrics(staged, last_record="coalesce(max(id_registro), 0)").first().asDict(),
             lambda: screening.number_records(staged, first_fact_id),
             *(partial(find_members, transactions, each, (stored or {}).get(each)) for each in DIMENSIONS),

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.functions.aggregates import FRAUD_COUNT, fraud_amount
 from cardmart.functions.dates import month_label
 from cardmart.functions.sql import named
-from cardmart.operators.dimensions import assign_surrogate_keys, latest_members
+from cardmart.operators.dimensions import StoredMembers, assign_surrogate_keys, latest_members
 from cardmart.schema import CARD_TRAITS, CARDS
+from cardmart.scratch import materialize
 from cardmart.sources.keyed_table import KeyedTable
-from cardmart.sources.versions import VersionedTables
 
 log = logging.getLogger(__name__)
 
@@ -26,26 +27,24 @@ MONTHLY_SUMMARY = {
 }
 
 
-def card_register(spark: SparkSession, path: str, parts: int = 64) -> KeyedTable:
-    """A table with one row per card number and no history, unlike the card dimension.
-
-    Cards are spread over ``parts`` by a hash of their number, and an upsert rewrites only the parts
-    of its cards. A register that exists keeps the number of parts that it was made with.
-    """
-    made_with = VersionedTables(spark, path).current().notes.get("part")
-    part = made_with or f"pmod(xxhash64(numero_enmascarado), {parts})"
-    return KeyedTable(spark, path, CARDS.columns, ["numero_enmascarado"], part)
+def card_register(spark: SparkSession, path: str) -> KeyedTable:
+    """A table with one row per card number and no history, unlike the card dimension."""
+    return KeyedTable(spark, path, CARDS.columns, ["numero_enmascarado"])
 
 
 def upsert_cards(register: KeyedTable, transactions: DataFrame) -> DataFrame:
     """Insert the transactions' new cards and overwrite the known ones, which keep their ids.
 
     A card takes all attributes, null or not, of its last transaction. Applying the same
-    transactions again changes nothing. Returns each touched ``id_tarjeta`` with its ``action``.
+    transactions again changes nothing. Only the files that can hold these cards are read, and as a
+    rule only these cards are written. Returns each touched ``id_tarjeta`` with its ``action``.
     """
-    cards = latest_members(transactions, register.key, CARD_TRAITS)
-    cards = assign_surrogate_keys(cards, CARDS.id, register.key, register.read() if register.exists() else None)
-    register.upsert(cards, part=register.part)
+    version = register.store.current()
+    last_id = version.notes.get("last_id", 0)
+    stored = StoredMembers(last_id, partial(register.look_up, version=version)) if last_id else None
+    cards = materialize(latest_members(transactions, register.key, CARD_TRAITS))
+    cards = assign_surrogate_keys(cards, CARDS.id, register.key, stored)
+    register.upsert(cards, version, last_id=cards.selectExpr(f"greatest(max({CARDS.id}), {last_id}L)").first()[0])
     return cards.selectExpr(CARDS.id, "if(is_new, 'inserted', 'overwritten') AS action")
 
 

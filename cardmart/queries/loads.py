@@ -6,6 +6,8 @@ newly arrived.
 
 from __future__ import annotations
 
+import zlib
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import files, scratch
 from cardmart.functions.aggregates import total
+from cardmart.functions.sql import constant_table
 from cardmart.inputs import FEED_TABLE, Inputs
 from cardmart.operators.cleaning import mask_card_numbers
 from cardmart.operators.dimensions import flatten
@@ -20,7 +23,7 @@ from cardmart.operators.integrity import summarize_tables
 from cardmart.plans import exports, loads, maintenance, registers
 from cardmart.plans.build import build_warehouse
 from cardmart.plans.catalogs import install_catalogs
-from cardmart.plans.database import append_to_database, load_database
+from cardmart.plans.database import append_to_database, enforce_keys, load_database, migrate_database
 from cardmart.schema import CARD_TRAITS, CARDS, CATALOGS, DERIVED_TABLES, DIMENSIONS, FACT, LOAD_NUMBER, Table
 from cardmart.session import side_by_side
 from cardmart.sources.database import Database
@@ -173,6 +176,45 @@ def etl_append_database(
     return scratch.materialize(mask_card_numbers(facts.select(*FACT.columns, LOAD_NUMBER, *labels)))
 
 
+def enforce_database_constraints(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Load a database and put its keys in force; each key's violations, and whether the database enforces it."""
+    # Keys stay in force, and could refuse the catalogs of another folder, so each has its own trial database.
+    database = database or Database.from_settings(spark, f"cardmart_keys_{zlib.crc32(data_dir.encode())}")
+    load_database(Inputs.from_folder(spark, data_dir), database)
+    reports = enforce_keys(database)
+    sizes = {table: database.count(table) for table in {report.key.table for report in reports}}
+    records = [
+        {
+            "table_name": report.key.table.name,
+            "kind": report.key.kind,
+            "key_columns": ",".join(report.key.columns),
+            "violations": report.violations,
+            "enforced": report.enforced,
+            "row_count": sizes[report.key.table],
+        }
+        for report in reports
+    ]
+    schema = "table_name string, kind string, key_columns string, violations long, enforced boolean, row_count long"
+    return constant_table(spark, records, schema)
+
+
+def migrate_database_warehouse(
+    spark: SparkSession, data_dir: str, database: Database | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Copy a database of the earlier deliveries into a warehouse and add the later ones there; its 13 tables."""
+    database, warehouse = database or Database.from_settings(spark, "cardmart_deliveries"), _new_warehouse(spark)
+    earlier, later = _split_at(spark, data_dir, cutoff)
+    load_database(earlier, database)
+    copied = migrate_database(database, warehouse, earlier.catalogs.synonyms)
+    loads.incremental_load(replace(later, catalogs=warehouse.catalogs()), warehouse, "later")
+    contents = {"row_count": "count(*)", "null_cells": _NULL_CELLS, "id_sum": total("all_ids", scale=0)}
+    summaries = (
+        summarize_tables({table: rows}, copied_rows=f"{copied[table]}L", **contents)
+        for table, rows in warehouse.snapshot().items()
+    )
+    return reduce(DataFrame.union, summaries)
+
+
 def warehouse_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse and flatten it: one labelled row per fact, with the card number masked."""
     inputs = Inputs.from_folder(spark, data_dir)

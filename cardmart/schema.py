@@ -6,7 +6,7 @@ readers. The README has a glossary.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 # The label that reports show for a missing one, and the status of a purchase that went through.
@@ -181,7 +181,7 @@ class Table:
         name: Its name in the warehouse.
         columns: Its published columns and their types. The first is the primary key.
         bookkeeping: Further stored columns that loads need and exports leave out.
-        partition_by: The bookkeeping columns by which each load's files are laid out.
+        partition_by: The columns by which each load's files are laid out.
     """
 
     name: str
@@ -315,15 +315,20 @@ CARD_TRAITS = (
     "id_categoria_tarjeta",
 )
 
+# The dimensions that grow with the feed are partitioned by a hash of their natural key.
+KEY_BUCKET = "bucket"
+
 CUSTOMERS = Dimension(
     "dim_cliente",
     {"id_cliente": "bigint", "nombre": "string", **_typed(_CUSTOMER_TRAITS)},
+    partition_by=(KEY_BUCKET,),
     natural_key=("nombre", *_CUSTOMER_TRAITS),
     renamed={"nombre": "nombre_cliente"},
 )
 CARDS = Dimension(
     "dim_tarjeta",
     {"id_tarjeta": "bigint", "numero_enmascarado": "string", **_typed(CARD_TRAITS)},
+    partition_by=(KEY_BUCKET,),
     natural_key=("numero_enmascarado", *CARD_TRAITS),
 )
 DATES = Dimension(
@@ -338,6 +343,7 @@ MERCHANTS = Dimension(
     "dim_comercio",
     {"id_comercio": "bigint", "nombre_comercio": "string", "id_categoria_comercio": "bigint"},
     bookkeeping={"comercio_key": "string"},
+    partition_by=(KEY_BUCKET,),
     natural_key=MERCHANT,
     first_seen=("nombre_comercio",),
 )
@@ -362,6 +368,30 @@ FACT = Table(
 DERIVED_TABLES = (*DIMENSIONS, FACT)
 WAREHOUSE_TABLES = (*CATALOGS, *DERIVED_TABLES)
 
+PRIMARY_KEY, UNIQUE, FOREIGN_KEY = "primary_key", "unique", "foreign_key"
+
+
+@dataclass(frozen=True)
+class Key:
+    """A constraint on some columns of a table. A foreign key refers to the first column of its ``parent``."""
+
+    table: Table
+    kind: str
+    columns: tuple[str, ...]
+    parent: Table | None = None
+
+
+def _keys_of(table: Table) -> Iterator[Key]:
+    first, *others = table.columns
+    yield Key(table, PRIMARY_KEY, (first,))
+    if table not in (CUSTOMERS, CARDS, FACT):
+        yield Key(table, UNIQUE, tuple(others[: 2 if table in (PROVINCES, CITIES, MERCHANTS) else 1]))
+    yield from (Key(table, FOREIGN_KEY, (parent.id,), parent) for parent in WAREHOUSE_TABLES if parent.id in others)
+
+
+# A table's primary key comes before the foreign keys that refer to it.
+KEYS = tuple(key for table in WAREHOUSE_TABLES for key in _keys_of(table))
+
 # Rejected records. ``registro`` holds the record as it was sent, so that it can be replayed.
 QUARANTINE = Table(
     "registros_rechazados",

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
@@ -13,7 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.errors import IntegrityError, MissingInputError
 from cardmart.functions.sql import constant_table, derive
-from cardmart.schema import DERIVED_TABLES, DIMENSIONS, FACT, LOAD_NUMBER, LOADS, WAREHOUSE_TABLES, Catalog, Table, ddl
+from cardmart.schema import (
+    CITIES,
+    DERIVED_TABLES,
+    FACT,
+    FOREIGN_KEY,
+    KEYS,
+    LOAD_NUMBER,
+    LOADS,
+    PRIMARY_KEY,
+    PROVINCES,
+    UNIQUE,
+    WAREHOUSE_TABLES,
+    Catalog,
+    Key,
+    Table,
+    ddl,
+)
 from cardmart.session import side_by_side
 
 log = logging.getLogger(__name__)
@@ -26,15 +43,37 @@ CONNECTIONS_SETTING = "spark.cardmart.jdbc.connections"
 DEFAULT_CONNECTIONS = 8
 _LOAD_ATTEMPTS = 3
 
+# Parents come before the tables that refer to them.
+_TABLES = (*WAREHOUSE_TABLES, LOADS)
+# The keys that no load can break, whatever the catalogs hold.
+_LOAD_KEYS = [key for key in KEYS if key.table is FACT or key.kind == PRIMARY_KEY and key.table in DERIVED_TABLES]
+
+# Text is stored whole, in a type that databases cannot index. A unique key therefore takes a generated
+# column instead: a digest where the database has one, and otherwise a copy of all text up to this length.
+# A row with longer text, or none, gets its id there and so clashes with no other.
+_COPIED_CHARACTERS = 4000
+_TEXT_COPY = """VARCHAR({most}) GENERATED ALWAYS AS (
+    CASE WHEN LENGTH({text}) <= {most} THEN CAST({text} AS VARCHAR({most})) ELSE ' ' || CAST({id} AS CHAR(20)) END)"""
+_TEXT_DIGESTS = {
+    "mysql": "BINARY(32) GENERATED ALWAYS AS (UNHEX(SHA2({text}, 256)))",
+    "postgresql": "TEXT GENERATED ALWAYS AS (md5({text})) STORED",
+}
+
 
 def _columns(table: Table) -> dict[str, str]:
     return {**table.columns, LOAD_NUMBER: "int"} if table in (FACT, LOADS) else dict(table.columns)
 
 
-def _values(results: JavaObject, column: str) -> list[str]:
-    """One column of a short JDBC result."""
+def _typed(rows: DataFrame, table: Table) -> DataFrame:
+    """A table's own columns in their own types. A database that other tools have loaded counts as one load."""
+    rows = rows if LOAD_NUMBER in rows.columns else derive(rows, **{LOAD_NUMBER: "1"})
+    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in _columns(table).items()))
+
+
+def _values(results: JavaObject, *columns: str) -> list[tuple]:
+    """Some columns of a short JDBC result."""
     with closing(results):
-        return [results.getString(column) for _ in iter(results.next, False)]
+        return [tuple(map(results.getObject, columns)) for _ in iter(results.next, False)]
 
 
 @dataclass(frozen=True)
@@ -73,6 +112,10 @@ class Database:
         given = {name: value for name, value in login.items() if value is not None}
         return cls(spark, url, given, connections=int(spark.conf.get(CONNECTIONS_SETTING, None) or DEFAULT_CONNECTIONS))
 
+    @property
+    def _product(self) -> str:
+        return self.url.split(":")[1]
+
     def _load(self, **options: object) -> DataFrame:
         return self.spark.read.format("jdbc").options(url=self.url, **self.properties, **options).load()
 
@@ -103,29 +146,65 @@ class Database:
                 connection.rollback()
                 raise
 
-    def _id_column(self, table: Table) -> str:
-        """A table's first column, quoted as Spark quoted it when it made the table."""
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(table.id)
-
-    def _missing_keys(self, table: Table, metadata: JavaObject) -> Iterator[str]:
-        """The statements that declare those of a table's keys that the database does not have yet."""
-        name = table.name.upper() if metadata.storesUpperCaseIdentifiers() else table.name
-        where = (metadata.getConnection().getCatalog(), metadata.getConnection().getSchema(), name)
-        if not _values(metadata.getPrimaryKeys(*where), "COLUMN_NAME"):
-            yield f"ALTER TABLE {table.name} ADD PRIMARY KEY ({self._id_column(table)})"
-        declared = _values(metadata.getImportedKeys(*where), "FKCOLUMN_NAME")
-        for dimension in DIMENSIONS if table is FACT else ():
-            if dimension.id not in declared:
-                key = self._id_column(dimension)
-                yield f"ALTER TABLE {table.name} ADD FOREIGN KEY ({key}) REFERENCES {dimension.name} ({key})"
+    def _quoted(self, *columns: str) -> str:
+        """A list of columns, quoted as Spark quoted them when it made their table."""
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return ", ".join(map(dialect.quoteIdentifier, columns))
+
+    def _described(self, table: Table, question: str, arguments: tuple, *columns: str) -> list[tuple]:
+        """The answer to one of JDBC's questions about a table."""
+        with self._connect() as connection:
+            metadata = connection.getMetaData()
+            name = table.name.upper() if metadata.storesUpperCaseIdentifiers() else table.name
+            answer = getattr(metadata, question)(connection.getCatalog(), connection.getSchema(), name, *arguments)
+            return _values(answer, *columns)
+
+    def columns(self, table: Table) -> list[str]:
+        """The names of all columns that a table has here; none if it does not exist."""
+        return [name for (name,) in self._described(table, "getColumns", ("%",), "COLUMN_NAME")]
+
+    def enforces(self, key: Key) -> bool:
+        """Whether the database says that a key is in force."""
+        if key.kind == PRIMARY_KEY:
+            return self._described(key.table, "getPrimaryKeys", (), "COLUMN_NAME") == [key.columns]
+        if key.kind == FOREIGN_KEY:
+            return key.columns in self._described(key.table, "getImportedKeys", (), "FKCOLUMN_NAME")
+        indexes, details = defaultdict(set), ("INDEX_NAME", "COLUMN_NAME", "NON_UNIQUE")
+        for index, column, allows_repeats in self._described(key.table, "getIndexInfo", (False, True), *details):
+            if column and not allows_repeats:
+                indexes[index].add(column.removesuffix(f"_{UNIQUE}"))
+        return set(key.columns) in indexes.values()
+
+    def _indexable(self, table: Table, column: str) -> str:
+        """The column, or for text the generated one that stands for it in a unique key, made if need be."""
+        if table.columns[column] != "string":
+            return column
+        text, stand_in, digest = self._quoted(column), f"{column}_{UNIQUE}", _TEXT_DIGESTS.get(self._product)
+        if not digest and self._figure(f"MAX(LENGTH({text}))", table) > _COPIED_CHARACTERS:
+            raise IntegrityError(f"The database cannot constrain text of over {_COPIED_CHARACTERS} characters.")
+        if stand_in not in self.columns(table):
+            definition = (digest or _TEXT_COPY).format(text=text, id=self._quoted(table.id), most=_COPIED_CHARACTERS)
+            self._transact([f"ALTER TABLE {table.name} ADD COLUMN {self._quoted(stand_in)} {definition}"])
+        return stand_in
+
+    def declare(self, key: Key) -> None:
+        """Put a key in force, unless it is already. The database fails if a stored row breaks it."""
+        if self.enforces(key):
+            return
+        name, columns = key.table.name, self._quoted(*(self._indexable(key.table, column) for column in key.columns))
+        if key.kind == UNIQUE:
+            self._transact([f"CREATE UNIQUE INDEX {name}_{UNIQUE} ON {name} ({columns})"])
+        elif key.kind == FOREIGN_KEY:
+            self._transact([f"ALTER TABLE {name} ADD FOREIGN KEY ({columns}) REFERENCES {key.parent.name} ({columns})"])
+        else:
+            required = [f"ALTER TABLE {name} ALTER COLUMN {columns} SET NOT NULL"] if self._product != "mysql" else []
+            self._transact([*required, f"ALTER TABLE {name} ADD PRIMARY KEY ({columns})"])
 
     def create(self) -> None:
         """Create what is missing of the 13 typed tables, the record of loads, and the keys of dimensions and fact."""
-        tables = (*WAREHOUSE_TABLES, LOADS)
-        side_by_side(self.spark, (partial(self._save, table, None, "ignore") for table in tables))
-        with self._connect() as connection:
-            keys = [key for table in DERIVED_TABLES for key in self._missing_keys(table, connection.getMetaData())]
-        self._transact(keys)
+        side_by_side(self.spark, (partial(self._save, table, None, "ignore") for table in _TABLES))
+        for key in _LOAD_KEYS:
+            self.declare(key)
 
     def _figure(self, aggregate: str, table: Table) -> int:
         return int(self._load(query=f"SELECT {aggregate} AS figure FROM {table.name}").first()[0] or 0)
@@ -136,16 +215,16 @@ class Database:
 
     def greatest_id(self, table: Table) -> int:
         """The greatest value of a table's first column; 0 if it is empty."""
-        return self._figure(f"MAX({self._id_column(table)})", table)
+        return self._figure(f"MAX({self._quoted(table.id)})", table)
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows. Dimensions and the fact are read in parallel, by ranges of their ids."""
         if table not in DERIVED_TABLES:
             # Not every database can compare text of unlimited length, so Spark does the filtering.
-            return self._load(dbtable=table.name, pushDownPredicate=False)
+            return _typed(self._load(dbtable=table.name, pushDownPredicate=False), table)
         ranges = {"lowerBound": 0, "upperBound": max(self.greatest_id(table), self.connections)}
         tuning = {"numPartitions": self.connections, "fetchsize": self.batch_size}
-        return self._load(dbtable=table.name, partitionColumn=table.id, **ranges, **tuning)
+        return _typed(self._load(dbtable=table.name, partitionColumn=table.id, **ranges, **tuning), table)
 
     def _stage(self, staging: Table, rows: DataFrame) -> None:
         """Make ``rows`` all that a staging table holds.
@@ -163,20 +242,53 @@ class Database:
         raise IntegrityError(f"{staging.name} did not hold its {expected} rows after {_LOAD_ATTEMPTS} attempts.")
 
     def commit(self, additions: Mapping[Table, DataFrame], *, replace: bool = False) -> None:
-        """Add rows to several tables in the order given, or replace what they hold: all or nothing.
+        """Add rows to several tables, or replace what they hold: all or nothing."""
+        transaction = Transaction(self)
+        transaction.add(additions, replace=replace)
+        transaction.commit()
 
-        The tasks fill staging tables in parallel, and the database moves their rows over in a single
-        transaction. So however the job ends, the tables themselves never hold part of it.
-        """
-        staging = {table: Table(f"{table.name}_staging", _columns(table)) for table in additions}
-        for table in staging.values():
-            self._save(table, None, "ignore")
-        side_by_side(self.spark, (partial(self._stage, staging[table], rows) for table, rows in additions.items()))
-        deletes = [f"DELETE FROM {table.name}" for table in reversed(staging) if replace]
-        inserts = [f"INSERT INTO {table.name} SELECT * FROM {staged.name}" for table, staged in staging.items()]
-        self._transact(deletes + inserts)
-        self._transact(f"DROP TABLE {table.name}" for table in staging.values())
+
+class Transaction:
+    """Rows for several tables of a database, which nobody sees before ``commit``.
+
+    The tasks fill staging tables in parallel, and the database moves their rows over in a single
+    transaction, parents first. So however the job ends, the tables themselves never hold part of it,
+    and all their keys can stay in force.
+    """
+
+    def __init__(self, database: Database):
+        self.spark, self._database = database.spark, database
+        self._staging: dict[Table, Table] = {}
+        self._replaced: set[Table] = set()
+
+    def add(self, additions: Mapping[Table, DataFrame], *, replace: bool = False) -> None:
+        """Stage the rows of some tables, each of which may be named once."""
+        database = self._database
+        for table in additions:
+            self._staging[table] = Table(f"{table.name}_staging", _columns(table))
+            database._save(self._staging[table], None, "ignore")
+        side_by_side(self.spark, (partial(database._stage, self._staging[each], additions[each]) for each in additions))
+        self._replaced.update(additions if replace else ())
 
     def write_catalogs(self, catalogs: Mapping[Catalog, DataFrame], *, append: bool = False) -> None:
-        """Replace the rows of some catalogs, or add to them: in the order given and all at once."""
-        self.commit(catalogs, replace=not append)
+        """Stage catalogs. Cities that stay are staged too, as their provinces cannot be replaced under them."""
+        if PROVINCES in catalogs and CITIES not in catalogs and not append:
+            catalogs = {**catalogs, CITIES: self._database.read(CITIES)}
+        self.add(catalogs, replace=not append)
+
+    def read(self, table: Table) -> DataFrame:
+        """The rows that a table will hold, from the database."""
+        if table not in self._staging:
+            return self._database.read(table)
+        staged = self._database.read(self._staging[table])
+        return staged if table in self._replaced else staged.union(self._database.read(table))
+
+    def commit(self) -> None:
+        """Make all staged rows visible at once."""
+        database, tables = self._database, [table for table in _TABLES if table in self._staging]
+        statements = [f"DELETE FROM {table.name}" for table in reversed(tables) if table in self._replaced]
+        for table in tables:
+            columns = database._quoted(*_columns(table))
+            statements.append(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {self._staging[table].name}")
+        database._transact(statements)
+        database._transact(f"DROP TABLE {staging.name}" for staging in self._staging.values())

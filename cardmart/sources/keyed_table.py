@@ -1,7 +1,7 @@
 """Tables with one row per key on plain Parquet, which has no ``MERGE``.
 
-``KeyedTable`` merges when it is written and suits tables that are small, seldom updated or updated in
-one corner. ``ChangeLog`` merges when it is read and suits large tables with frequent, scattered changes.
+Both write only the rows that change, and merge them when they are read. ``KeyedTable`` publishes
+versions and can look keys up. ``ChangeLog`` suits a stream that runs unattended, as it reuses its folders.
 """
 
 from __future__ import annotations
@@ -13,61 +13,97 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import scratch
 from cardmart.functions.sql import named
+from cardmart.schema import KEY_BUCKET
+from cardmart.sources import key_buckets
 from cardmart.sources.parquet import read_if_present
-from cardmart.sources.versions import VersionedTables, partition_of
+from cardmart.sources.versions import Folders, Version, VersionedTables, segment_of
 
 _ROWS = "rows"
+# A delta is merged with the later ones once they hold so many times its rows.
+_OUTGROWN = 4
+
+
+def _newest(log: DataFrame, key: Sequence[str], stamp: str) -> DataFrame:
+    values = ", ".join(column for column in log.columns if column not in key)
+    newest = log.groupBy(*key).agg(*named(row=f"max_by(struct({values}), {stamp})"))
+    return newest.select(*key, "row.*").select(*log.columns)
+
+
+def _outgrown(sizes: Mapping[str, int], added: int) -> list[str]:
+    """Of segments and their rows, oldest first, those that are due to be merged when more rows are added."""
+    later = sum(sizes.values()) + added
+    for at, size in enumerate(sizes.values()):
+        later -= size
+        if later >= (_OUTGROWN if at else 1) * size:
+            return list(sizes)[at:]
+    return []
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A partitioned Parquet table whose changed parts are published as a new version.
+    """A base and the deltas of later upserts, published together. Of each key, the newest row counts.
+
+    An upsert writes its own rows as a delta. Deltas are merged once they are outgrown, and the base once
+    they have as many rows as it has. So over a table's life a row is rewritten a logarithmic number of
+    times, and a reader meets a logarithmic number of deltas. All are laid out by ``key_buckets``.
 
     Attributes:
         spark: The session to read with.
         path: The table's folder.
         columns: Its columns and their types.
         key: The columns that identify a row. They must not be null.
-        part: An integer expression over the key with a limited number of values. An upsert
-            rewrites only the parts that it touches.
     """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     key: Sequence[str]
-    part: str = "0"
 
     @property
     def store(self) -> VersionedTables:
         """The table's versions."""
         return VersionedTables(self.spark, self.path)
 
-    def exists(self) -> bool:
-        """Whether anything has been written to the table yet."""
-        return self.store.current().number > 0
+    def _merged(self, folders: Folders, changes: DataFrame | None = None) -> DataFrame:
+        """The newest rows of some folders and changes. The oldest segment is the largest, and is only filtered."""
+        layout = {**self.columns, "revision": "bigint"}
+        oldest = [folder for folder in folders if segment_of(folder) == segment_of(folders[0])]
+        base, deltas = (self.store.read(_ROWS, some, layout) for some in (oldest, folders[len(oldest) :]))
+        if changes is None and oldest == folders:
+            return base
+        deltas = deltas if changes is None else deltas.unionByName(changes)
+        return _newest(deltas, self.key, "revision").unionByName(base.join(deltas, list(self.key), "left_anti"))
 
     def read(self) -> DataFrame:
-        """The stored rows; none before the first upsert."""
-        return self.store.read(_ROWS, self.store.current().folders(_ROWS), self.columns)
+        """The current rows; none before the first upsert."""
+        return self._merged(self.store.current().folders(_ROWS)).drop("revision")
+
+    def look_up(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
+        """The current rows of the keys in a table. Only the files that can hold them are opened."""
+        keys = keys.selectExpr(*(f"CAST({column} AS {self.columns[column]}) AS {column}" for column in self.key))
+        folders = key_buckets.holding((version or self.store.current()).folders(_ROWS), keys, self.key)
+        return self._merged(folders).join(keys, list(self.key), "left_semi").select(*self.columns)
 
-    def upsert(self, changes: DataFrame, **notes: object) -> None:
+    def upsert(self, changes: DataFrame, base: Version | None = None, **notes: object) -> None:
         """Insert rows with new keys and overwrite those with known keys. ``changes`` has each key once.
 
-        ``notes`` are published with the rows. A merge that fails anywhere leaves the table as it was.
+        ``notes`` are published with the rows. An upsert that fails anywhere leaves the table as it was,
+        and so does one that finds the table changed since the version ``base``.
         """
-        base = self.store.current()
+        base = base or self.store.current()
+        typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in self.columns.items())
         with scratch.scope(self.spark):
-            changes = scratch.materialize(changes.selectExpr(*self.columns, f"int({self.part}) AS part"))
-            touched = {f"part={row.part}" for row in changes.select("part").distinct().collect()}
-            if not touched:
+            changes = scratch.materialize(changes.selectExpr(*typed, f"{base.number + 1}L AS revision"))
+            sizes, size = dict(base.notes.get("segment_rows", {})), changes.count()
+            if not size:
                 return
-            stale = [folder for folder in base.folders(_ROWS) if partition_of(folder) in touched]
-            stored = self.store.read(_ROWS, stale, {**self.columns, "part": "int"})
-            merged = changes.unionByName(stored.join(changes, list(self.key), "left_anti"))
-            written = self.store.write(_ROWS, merged.hint("rebalance", "part"), ["part"])
-        untouched = [folder for folder in base.folders(_ROWS) if partition_of(folder) not in touched]
-        self.store.publish(base, {_ROWS: untouched + written}, **notes)
+            size += sum(sizes.pop(segment) for segment in _outgrown(sizes, size))
+            kept = [folder for folder in base.folders(_ROWS) if segment_of(folder) in sizes]
+            absorbed = base.folders(_ROWS)[len(kept) :]
+            rows, level = self._merged(absorbed, changes) if absorbed else changes, key_buckets.level_for(size)
+            written = self.store.write(_ROWS, key_buckets.spread(rows, self.key, level), [KEY_BUCKET])
+        sizes[segment_of(written[0])] = self._merged(written).count() if absorbed else size
+        self.store.publish(base, {_ROWS: kept + written}, segment_rows=sizes, **notes)
 
 
 @dataclass(frozen=True)
@@ -88,20 +124,15 @@ class ChangeLog:
     def read(self) -> DataFrame:
         """The current row of each key."""
         log = read_if_present(self.spark, self.path, {**self.columns, "batch": "bigint", "slot": "int"})
-        return self._newest(log)
+        return _newest(log, self.key, "batch").select(*self.columns)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/slot={batch_id % (2 * self.snapshot_every)}"
 
-    def _newest(self, log: DataFrame) -> DataFrame:
-        values = ", ".join(column for column in self.columns if column not in self.key)
-        newest = log.groupBy(*self.key).agg(*named(row=f"max_by(struct({values}), batch)"))
-        return newest.select(*self.key, "row.*").select(*self.columns)
-
     def append(self, changes: DataFrame, batch_id: int) -> None:
         """Record a batch. Ids must count up from 0 without gaps; the last one may be given again."""
         stamp = f"{batch_id}L AS batch"
         if batch_id and batch_id % self.snapshot_every == 0:
             earlier = self.spark.read.parquet(*map(self._folder, range(batch_id - self.snapshot_every, batch_id)))
-            changes = self._newest(changes.selectExpr(*self.columns, stamp).unionByName(earlier))
+            changes = _newest(changes.selectExpr(*self.columns, stamp).unionByName(earlier), self.key, "batch")
         changes.selectExpr(*self.columns, stamp).write.parquet(self._folder(batch_id), mode="overwrite")

@@ -1,21 +1,36 @@
 """The warehouse as a folder of Parquet tables that change only by publishing a version.
 
 Rows of the dimensions, the fact and the quarantine carry the ``load_number`` of the load that brought
-them, and the fact is partitioned by year. ``versions`` explains how changes become visible.
+them. The fact is partitioned by year, and the large dimensions as ``key_buckets`` explains. A version
+notes each dimension's last id, so a load scans none for it. ``versions`` explains how changes become visible.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.errors import MissingInputError
 from cardmart.functions.sql import derive, literal
-from cardmart.schema import FACT, FACT_YEAR, LOAD_NUMBER, LOADS, QUARANTINE, SYNONYMS, WAREHOUSE_TABLES, Catalog, Table
+from cardmart.operators.dimensions import StoredMembers
+from cardmart.schema import (
+    FACT,
+    FACT_YEAR,
+    KEY_BUCKET,
+    LOAD_NUMBER,
+    LOADS,
+    QUARANTINE,
+    SYNONYMS,
+    WAREHOUSE_TABLES,
+    Catalog,
+    Dimension,
+    Table,
+)
 from cardmart.session import side_by_side
+from cardmart.sources import key_buckets
 from cardmart.sources.catalogs import Catalogs
 from cardmart.sources.versions import Folders, Version, VersionedTables
 
@@ -50,11 +65,17 @@ class Change:
         self.store = store
         self.base = store.current()
         self._folders: dict[str, Folders] = {}
+        self._last_ids: dict[str, int] = {}
 
     @property
     def progress(self) -> Progress:
         """The state of the loads when this change began."""
-        return Progress(**self.base.notes)
+        noted = self.base.notes
+        return Progress(**{each.name: noted[each.name] for each in fields(Progress) if each.name in noted})
+
+    def last_id(self, dimension: Dimension) -> int:
+        """The greatest id that a member has been given, even if it has been withdrawn since."""
+        return {**self.base.notes, **self._last_ids}.get(dimension.id, 0)
 
     def folders(self, table: Table) -> Folders:
         """The folders that a table would have if the change were published now."""
@@ -65,25 +86,52 @@ class Change:
         folders = self.folders(table) if folders is None else folders
         return self.store.read(table.name, folders, layout(table) | extra_columns)
 
-    def add(self, table: Table, rows: DataFrame, load_number: int = 1, instead_of: Iterable[str] = ()) -> None:
-        """Add rows to a table, in place of some of its folders. Rows that have a load number keep it."""
+    def members(self, dimension: Dimension) -> StoredMembers:
+        """A dimension for a load to extend. Of a large one, only the files that can hold its members are read."""
+        last_id, folders, key = self.last_id(dimension), self.folders(dimension), dimension.natural_key
+        if KEY_BUCKET not in dimension.partition_by:
+            return StoredMembers.unindexed(last_id, self.read(dimension))
+        return StoredMembers(last_id, lambda keys: self.read(dimension, key_buckets.holding(folders, keys, key)))
+
+    def add(
+        self,
+        table: Table,
+        rows: DataFrame,
+        load_number: int = 1,
+        instead_of: Iterable[str] = (),
+        level: int | None = None,
+    ) -> Folders:
+        """Add rows to a table, in place of some of its folders, and return the new ones.
+
+        Rows that have a load number keep it. Members go into the key buckets of ``level``, by default
+        of the one that suits their number.
+        """
         numbered = rows if LOAD_NUMBER in rows.columns else derive(rows, **{LOAD_NUMBER: str(load_number)})
-        written = self.store.write(table.name, numbered.selectExpr(*layout(table)), table.partition_by)
-        replaced = set(instead_of)
+        rows = numbered.selectExpr(*layout(table))
+        if isinstance(table, Dimension):
+            figures = rows.selectExpr("count(*)", f"greatest(max({table.id}), {self.last_id(table)}L)").first()
+            count, self._last_ids[table.id] = figures
+            if KEY_BUCKET in table.partition_by:
+                level = key_buckets.level_for(count) if level is None else level
+                rows = key_buckets.spread(rows, table.natural_key, level)
+        written, replaced = self.store.write(table.name, rows, table.partition_by), set(instead_of)
         self._folders[table.name] = [folder for folder in self.folders(table) if folder not in replaced] + written
+        return written
 
     def clear(self, *tables: Table) -> None:
-        """Drop all that the tables hold."""
+        """Drop all that the tables hold. Their ids begin anew."""
         self._folders |= {table.name: [] for table in tables}
+        self._last_ids |= {table.id: 0 for table in tables if isinstance(table, Dimension)}
 
     def create(self, table: Table) -> None:
         """Make a table hold one file without rows, which tells any reader its types."""
+        self.clear(table)
         self._folders[table.name] = self.store.write_empty(table.name, layout(table), table.partition_by)
 
     def publish(self, progress: Progress | None = None) -> None:
         """Make all writes visible at once. Without any, no version is made."""
         if self._folders:
-            self.store.publish(self.base, self._folders, **(vars(progress) if progress else {}))
+            self.store.publish(self.base, self._folders, **self._last_ids, **(vars(progress) if progress else {}))
 
 
 class Warehouse:

@@ -26,7 +26,7 @@ def weekly_fraud_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``monitor_weekly_fraud`` keeps under ``folder``."""
     key = {"week_start": "date", "id_categoria_comercio": "bigint", "channel": "string"}
     figures = {"tx_count": "bigint", "fraud_count": "bigint", "fraud_amount": "decimal(38,2)", "alert": "boolean"}
-    return KeyedTable(spark, f"{folder}/weeks", key | figures, list(key), part="year(week_start)")
+    return KeyedTable(spark, f"{folder}/weeks", key | figures, list(key))
 
 
 def monitor_weekly_fraud(stream: Inputs, folder: str, min_frauds: int = 3, min_fraud_pct: int = 10) -> DataStreamWriter:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from cardmart.inputs import Inputs
 from cardmart.session import STARTUP_SETTINGS, apply_defaults
+from cardmart.sources.database import Database
 from cardmart.sources.warehouse import Warehouse
 from tests import feeds
 
@@ -46,6 +48,11 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    return Database.in_process(spark, f"test{uuid.uuid4().hex}")
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for the length of one test."""

@@ -1,8 +1,8 @@
 """What loads do when they are repeated, stopped or given nothing usable."""
 
-import uuid
 from dataclasses import replace
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -26,9 +26,11 @@ from cardmart.schema import (
     QUARANTINE,
     SYNONYMS,
 )
+from cardmart.sources import key_buckets
 from cardmart.sources.catalogs import Catalogs
 from cardmart.sources.database import Database
 from cardmart.sources.keyed_table import ChangeLog, KeyedTable
+from cardmart.sources.versions import VersionedTables
 from tests.feeds import GOLDEN, record, write_folder
 from tests.support import assert_same_rows, failing_publication, stored_rows, table_of
 
@@ -41,11 +43,6 @@ def _with_unwritable_fact(model):
     return replace(model, fact=derive(model.fact, cuotas="int(raise_error('disk full'))"))
 
 
-@pytest.fixture
-def database(spark):
-    return Database.in_process(spark, f"test{uuid.uuid4().hex}")
-
-
 def test_catalogs_are_replaced_or_extended_and_breaches_are_reported(spark, tmp_path, warehouse):
     first = Catalogs.from_folder(spark, write_folder(tmp_path / "first", []))
     changed = {"dim_profesion": [], "dim_ciudad": [(8, "Pasto", 99), (9, " none ", 2)]}
@@ -204,22 +201,45 @@ def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, database, mo
     assert_same_rows(database.read(LOCATIONS), rows)
 
 
-def test_an_upsert_rewrites_only_its_parts_and_a_failed_one_nothing(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), {"key": "int", "value": "string"}, ["key"], part="key div 10")
+def _written_by(spark, table, upsert):
+    """The number of rows in the files that an upsert adds to a table."""
+    before = set(table.read().inputFiles())
+    upsert()
+    return sum(spark.read.parquet(path).count() for path in set(table.read().inputFiles()) - before)
+
+
+def test_an_upsert_writes_only_its_rows_and_a_failed_one_nothing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), {"key": "int", "value": "string"}, ["key"])
     table.upsert(table_of(spark, [(1, "a"), (2, "b"), (11, "c")], "key int, value string"))
-    first_files = set(table.read().inputFiles())
-    table.upsert(table_of(spark, [(2, None), (3, "d")], "key int, value string"))
-    (untouched,) = first_files & set(table.read().inputFiles())
-    assert "part=1" in untouched and [folder[-6:] for folder in table.store.unused()] == ["part=0"]
+    first, changes = table.store.current(), table_of(spark, [(2, None), (3, "d")], "key int, value string")
+    assert _written_by(spark, table, lambda: table.upsert(changes)) == 2 and table.store.unused() == []
 
     # Under the wrong type the stored rows cannot be read, so this merge fails while it is writing.
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         replace(table, columns={"key": "int", "value": "int"}).upsert(table_of(spark, [(1, 5)], "key int, value int"))
     with failing_publication():
         table.upsert(table_of(spark, [(1, "z")], "key int, value string"))
+    with pytest.raises(IntegrityError, match="meanwhile"):
+        table.upsert(table_of(spark, [(1, "z")], "key int, value string"), first)
     assert_same_rows(table.read(), [(1, "a"), (2, None), (3, "d"), (11, "c")])
 
 
+def test_many_upserts_equal_a_dictionary_and_leave_few_deltas(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_buckets, "BUCKET_ROWS", 8)
+    table, chance, current = KeyedTable(spark, str(tmp_path), {"key": "int", "value": "int"}, ["key"]), Random(1), {}
+    segments = []
+    for batch, size in enumerate([40, *[4] * 10, 20]):
+        changes = dict.fromkeys(chance.sample(range(60), size), batch % 3 or None)
+        current |= changes
+        table.upsert(table_of(spark, changes.items(), "key int, value int"))
+        segments.append(len(table.store.current().notes["segment_rows"]))
+        if batch % 4 == 3:
+            assert_same_rows(table.read(), current.items())
+            asked = table_of(spark, [[key] for key in (*changes, 99)], "key bigint")
+            assert_same_rows(table.look_up(asked), changes.items())
+    assert segments[:6] == [1, 2, 3, 4, 5, 2] and max(segments) == 6 and segments[-1] == 1
+
+
 def test_a_change_log_stays_current_and_bounded_when_batches_repeat(spark, tmp_path):
     table = ChangeLog(spark, str(tmp_path), {"key": "int", "value": "int"}, ["key"], snapshot_every=2)
     current = {}
@@ -242,13 +262,51 @@ def test_applying_the_same_cards_again_changes_nothing(spark, inputs_of, tmp_pat
         assert_same_rows(cards, [(1, "7", None), (2, "5", 10000000)])
 
 
-def test_upserting_one_card_leaves_the_other_parts_files(spark, inputs_of, tmp_path):
-    cards = inputs_of([record(numero_tarjeta=str(number)) for number in range(40)]).transactions(*CARD_TRAITS)
-    registers.upsert_cards(registers.card_register(spark, str(tmp_path), parts=4), cards)
-    reopened = registers.card_register(spark, str(tmp_path))
-    before = set(reopened.read().inputFiles())
-    registers.upsert_cards(reopened, cards.where("numero_enmascarado = '7'"))
-    assert (len(before), len(before & set(reopened.read().inputFiles())), reopened.read().count()) == (4, 3, 40)
+def test_upserting_a_thousand_cards_writes_a_thousand_rows(spark, inputs_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_buckets, "BUCKET_ROWS", 2_000)
+    register = registers.card_register(spark, str(tmp_path))
+    one = scratch.materialize(inputs_of([record()]).transactions(*CARD_TRAITS))
+    cards = derive(derive(one, id_registro="explode(sequence(1L, 30500))"), numero_enmascarado="string(id_registro)")
+    registers.upsert_cards(register, cards.where("id_registro <= 30000"))
+    update = derive(cards.where("id_registro > 29500"), tipo_tarjeta="'Nueva'")
+    assert _written_by(spark, register, lambda: registers.upsert_cards(register, update)) == 1000
+    figures = ("count(*)", "count_if(tipo_tarjeta = 'Nueva')", "every(string(id_tarjeta) = numero_enmascarado)")
+    assert register.read().selectExpr(*figures).first() == (30500, 1000, True)
+    opened = register.look_up(table_of(spark, [["7"]], "numero_enmascarado string")).inputFiles()
+    assert (len(opened), len(register.read().inputFiles())) == (2, 17)
+
+
+def test_a_small_delivery_opens_only_the_files_of_its_members(inputs_of, warehouse, monkeypatch):
+    monkeypatch.setattr(key_buckets, "BUCKET_ROWS", 4)
+    full_refresh(inputs_of([record(nombre_comercio=f"Tienda {number}") for number in range(1, 61)]), warehouse)
+    files = warehouse.read(MERCHANTS).inputFiles()
+    read, opened = VersionedTables.read, []
+
+    def note_folders(store, table, folders, columns):
+        opened.extend(folders if table == MERCHANTS.name else ())
+        return read(store, table, folders, columns)
+
+    monkeypatch.setattr(VersionedTables, "read", note_folders)
+    delivery = inputs_of([record(nombre_comercio="TIENDA 7"), record(nombre_comercio="Nueva")])
+    incremental_load(delivery, warehouse, "day 2")
+    assert len(opened) <= 2 < 12 < len(files)
+    assert_same_rows(warehouse.read(FACT).where("load_number = 2").select("id_comercio"), [(7,), (61,)])
+
+
+@pytest.mark.parametrize("first_id", ["id_registro", "NULL"])
+def test_a_repeated_or_missing_record_id_is_refused(inputs_of, warehouse, first_id):
+    inputs = inputs_of(GOLDEN)
+    feed = inputs.feed.union(derive(inputs.feed.sort("id_registro").limit(1), id_registro=first_id))
+    with pytest.raises(IntegrityError, match="id_registro of its own"):
+        full_refresh(replace(inputs, feed=feed), warehouse)
+    assert not Path(warehouse.location).exists()
+
+
+def test_a_fact_with_other_rows_than_were_accepted_is_not_published(inputs_of, warehouse):
+    model = modelling.model_feed(inputs_of(GOLDEN))
+    with pytest.raises(IntegrityError, match="6 facts were made of 5"):
+        replace_tables(replace(model, fact=model.fact.union(model.fact.limit(1))), warehouse)
+    assert warehouse.read(FACT).isEmpty()
 
 
 def test_deliveries_of_one_day_all_count_but_a_repeated_load_does_not(spark, inputs_of, tmp_path):

@@ -14,6 +14,7 @@ from cardmart.plans.loads import incremental_load
 from cardmart.plans.maintenance import compact_warehouse, file_sizes, withdraw_load
 from cardmart.queries import loads
 from cardmart.schema import CITIES, CUSTOMERS, DERIVED_TABLES, FACT, LOADS, MERCHANTS, PROVINCES, QUARANTINE
+from cardmart.sources import key_buckets
 from cardmart.sources.warehouse import Warehouse
 from tests.feeds import GOLDEN, record, write_folder
 from tests.support import assert_same_rows, failing_publication, stated_result, stored_rows, table_of
@@ -77,7 +78,7 @@ def test_an_interrupted_withdrawal_or_compaction_changes_nothing(loaded):
 def test_compaction_keeps_every_row_and_is_done_once(loaded, inputs_of, capsys):
     before = stored_rows(loaded)
     compact_warehouse(loaded, target_bytes=100)
-    assert _file_counts(loaded) == [4, 4, 4, 4, 4, 5]
+    assert _file_counts(loaded) == [2, 2, 4, 3, 4, 5]
     assert main(["compact", "--warehouse", loaded.location]) == 0
     # The fact has a file for each year, and the empty one that it was created with.
     assert _file_counts(loaded) == [1, 1, 1, 1, 1, 3]
@@ -94,6 +95,20 @@ def test_compaction_keeps_every_row_and_is_done_once(loaded, inputs_of, capsys):
     assert [loaded.read(table).count() for table in (FACT, MERCHANTS, LOADS)] == [7, 3, 4]
 
 
+def test_compaction_divides_a_bucket_that_many_loads_have_filled(spark, loaded, monkeypatch):
+    monkeypatch.setattr(key_buckets, "BUCKET_BYTES", 1000)
+    columns = ["md5(string(id)) AS comercio_key", "'Tienda' AS nombre_comercio", "1L AS id_categoria_comercio"]
+    change = loaded.begin()
+    for first in range(100, 600, 100):
+        change.add(MERCHANTS, spark.range(first, first + 100).selectExpr("id AS id_comercio", *columns))
+    change.publish()
+    compact_warehouse(loaded)
+    stored = loaded.begin().members(MERCHANTS)
+    near = stored.near(spark.range(333, 334).selectExpr(*columns))
+    assert (loaded.read(MERCHANTS).count(), len(loaded.read(MERCHANTS).inputFiles()), stored.last_id) == (503, 8, 599)
+    assert len(near.inputFiles()) == near.where("id_comercio = 333").count() == 1
+
+
 def test_of_two_writers_of_one_table_the_later_is_refused(loaded):
     one, other = loaded.begin(), loaded.begin()
     one.clear(FACT)

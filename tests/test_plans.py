@@ -9,7 +9,7 @@ from cardmart.analytics import executive
 from cardmart.functions.sql import named
 from cardmart.inputs import Inputs
 from cardmart.operators import dimensions
-from cardmart.operators.dimensions import attach_surrogate_key, find_members
+from cardmart.operators.dimensions import StoredMembers, attach_surrogate_key, find_members
 from cardmart.operators.summaries import join_summary
 from cardmart.plans.modelling import model_feed
 from cardmart.plans.reports import feed_rows
@@ -112,13 +112,9 @@ def test_a_small_delivery_does_not_shuffle_the_stored_dimension(spark, monkeypat
     columns = ["md5(string(id)) AS comercio_key", "'Tienda' AS nombre_comercio", "1L AS id_categoria_comercio"]
     stored = materialize(spark.range(1, 500_000).selectExpr("id AS id_comercio", *columns))
     delivery = materialize(spark.range(499_998, 500_002).selectExpr("id AS id_registro", *columns))
-    plans, number_rows = [], dimensions.number_rows
-
-    def note_plan(rows, *arguments):
-        plans.append(executed_plan(rows))
-        return number_rows(rows, *arguments)
-
-    monkeypatch.setattr(dimensions, "number_rows", note_plan)
-    members = find_members(delivery, MERCHANTS, stored).select("id_comercio", "is_new")
+    plans = []
+    monkeypatch.setattr(dimensions, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    known = StoredMembers.unindexed(499_999, stored)
+    members = find_members(delivery, MERCHANTS, known).select("id_comercio", "is_new")
     assert_same_rows(members, [(499_998, False), (499_999, False), (500_000, True), (500_001, True)])
     assert re.search("BroadcastHashJoin .* LeftSemi", plans[0])
