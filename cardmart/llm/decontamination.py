@@ -23,6 +23,7 @@ import hashlib
 import logging
 import math
 from collections.abc import Collection, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,7 +64,8 @@ class Search:
             are found more surely, and verbatim ones always.
         coordinates: The coordinates of an embedding that make one key. A large benchmark gets more,
             so that a window does not collide with ever more of its items.
-        shard_bytes: The most benchmark text whose index is sent to all tasks. No match depends on it.
+        shard_bytes: An index is sent to all tasks only if it has no more bytes of text, and no more keys,
+            than this. No match depends on it.
     """
 
     edit_share: float = 0.2
@@ -87,13 +89,20 @@ class Search:
 DEFAULT_SEARCH = Search()
 
 
+def _walks(length: int, more_coordinates: int, search: Search) -> Walks:
+    """Walks with as many of the further coordinates as leave the recall within reach."""
+    for more in range(more_coordinates, 0, -1):
+        with suppress(ValueError):
+            return Walks.for_recall(length, search.edits(length), search.coordinates + more, search.recall)
+    return Walks.for_recall(length, search.edits(length), search.coordinates, search.recall)
+
+
 class _Shape:
     """How so many pieces of one length are searched for, given the fewest distinct grams in any of them."""
 
     def __init__(self, length: int, pieces: int, distinct_grams: int, search: Search) -> None:
         self.length, self.edits, self.width = length, search.edits(length), search.gram_width(length)
-        coordinates = search.coordinates + sum(pieces > crowd for crowd in _CROWDS)
-        self.walks = Walks.for_recall(length, self.edits, coordinates, search.recall)
+        self.walks = _walks(length, sum(pieces > crowd for crowd in _CROWDS), search)
         broken = self.width * self.edits
         self.least_grams, self.least_distinct_grams = length - self.width + 1 - broken, distinct_grams - broken
 
@@ -271,8 +280,8 @@ def _pieces(search: Search, item_ids: list, texts: list[str]) -> Columns:
     return _columns(rows, 7)
 
 
-def _piece_matches(texts: DataFrame, pieces: DataFrame, search: Search, small: bool) -> DataFrame:
-    """The ``_MATCHES`` of all pieces, by lookups if the benchmark is ``small`` and else by a join."""
+def _piece_matches(texts: DataFrame, pieces: DataFrame, search: Search, text_bytes: int) -> DataFrame:
+    """The ``_MATCHES`` of all pieces, by lookups if the benchmark is small and else by a join."""
     by_length = pieces.groupBy("length").agg(*named(pieces="count(*)", grams="min(distinct_grams)")).collect()
     if wordless := sum(row.pieces for row in by_length if not row.length):
         log.warning("%d benchmark items hold no word and are not searched for.", wordless)
@@ -285,7 +294,8 @@ def _piece_matches(texts: DataFrame, pieces: DataFrame, search: Search, small: b
     embedded = materialize(embedded.withColumn("piece", F.monotonically_increasing_id()))
     grams = embedded.selectExpr("explode(grams) AS hash", "length - 1 AS flag")
     sieve = _Sieve(shapes, _Flags(grams, 16 * sum(row.length * row.pieces for row in by_length)))
-    return (_looked_up if small else _joined)(texts, embedded, sieve)
+    keys = sum(row.pieces * shapes[row.length].walks.repetitions for row in by_length if row.length)
+    return (_looked_up if max(text_bytes, keys) <= search.shard_bytes else _joined)(texts, embedded, sieve)
 
 
 def _align_whole(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -322,9 +332,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = DEFAULT_S
     texts = texts_of(docs)
     items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text")).distinct()
     pieces = materialize(map_texts(items, functools.partial(_pieces, search), _PIECES))
-    small = items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0] <= search.shard_bytes
+    text_bytes = items.selectExpr("sum(octet_length(text))").first()[0]
     owners = pieces.selectExpr("words", "item", "item_id", "n_words", "length < n_words AS partial").distinct()
-    hits = materialize(_piece_matches(texts, pieces, search, small).join(owners, "words").drop("words"))
+    hits = materialize(_piece_matches(texts, pieces, search, text_bytes).join(owners, "words").drop("words"))
     leaks = hits.where("NOT partial").drop("item", "partial")
     if not hits.where("partial").isEmpty():
         leaks = leaks.unionByName(_whole_items(hits.where("partial"), texts, pieces, search))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -40,6 +41,41 @@ def test_the_longest_fitting_rule_decides(spark):
     assert apply_rules(pages(spark, ["http://a.org/xy"]), tied).first().verdict == BLOCK
 
 
+def by_a_loop(url, rules):
+    rest = re.split("[?#]", url.partition("://")[2])[0]
+    host, slash, path = rest.partition("/")
+    host, path = host.lower(), slash + path
+    fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    best = max(((len(rule.host + rule.path), rule.verdict, rule.host + rule.path) for rule in fitting), default=None)
+    return (host, path, best[2], best[1]) if best else (host, path, None, None)
+
+
+def test_rules_and_verdicts_are_those_of_a_loop(spark):
+    rng = random.Random(18)
+
+    def host_and_path():
+        return ".".join(rng.choices(["a", "b", "ab"], k=rng.randint(1, 3))), "/" + "".join(rng.choices("xy/", k=2))
+
+    targets = [host_and_path() for _ in range(25)]
+    rules = [Rule(rng.choice([ALLOW, BLOCK]), host, path[: rng.randint(1, 3)]) for host, path in targets]
+    forms = ["http://{}{}", "s://A.{}{}?q=/x", "{}{}", "http://{}#{}", "http://b{}{}z"]
+    urls = [rng.choice(forms).format(*host_and_path()) for _ in range(1_500)]
+    for row in filter_urls(pages(spark, urls), rules).collect():
+        host, path, rule, verdict = by_a_loop(row.url, rules)
+        by_model = BLOCK if row.block_probability > 0.5 else ALLOW
+        assert (row.host, row.path, row.rule, row.verdict) == (host, path, rule, verdict or by_model)
+
+
+def test_joined_models_judge_empty_tables_and_leave_other_columns_alone(spark):
+    examples = [(f"http://{word}.org/", ALLOW if at % 2 else BLOCK) for at, word in enumerate(WORDS[:50])]
+    model = fit_url_model(table_of(spark, examples, "url string, verdict string"), max_grams=0)
+    plain, clashing = pages(spark, [None, "", "http://bater.org/"]), "block gram key label row rows size text".split()
+    crowded = plain.selectExpr("*", *(f"'mine' AS {column}" for column in clashing))
+    rows, expected = by_id(filter_urls(crowded, [], model)), by_id(filter_urls(plain, [], model))
+    assert all(rows[at].asDict() == row.asDict() | dict.fromkeys(clashing, "mine") for at, row in expected.items())
+    assert filter_urls(crowded.where("page_id < 0"), [], model).collect() == []
+
+
 def test_likelihoods_follow_the_smoothing_recursion(spark):
     def steps(string):
         padded = ["^"] * 3 + list(string.encode()) + ["$"]
