@@ -75,23 +75,35 @@ def parse_date(text: str, layouts: Sequence[str] = DATE_LAYOUTS) -> str:
     return f"try_cast({rewritten} AS date)"
 
 
-def parse_free_form_date(text: str, layouts: Sequence[str] = DATE_LAYOUTS) -> str:
+def _with_century(text: str, last_year: int) -> str:
+    """The text with a two-digit year after two other numbers made the latest such year up to ``last_year``."""
+    century, last = divmod(last_year, 100)
+    for first_digits, years in ((century, "|".join(f"{year:02}" for year in range(last + 1))), (century - 1, r"\d\d")):
+        text = rf"regexp_replace({text}, r'^(\D*+(?:\d\d?+\D++){{2}})({years}) *$', r'$1\{first_digits}$2')"
+    return text
+
+
+def parse_free_form_date(text: str, layouts: Sequence[str] = DATE_LAYOUTS, last_short_year: int | None = None) -> str:
     """A date in words, with dots or spaces, or with a weekday or any time of day; otherwise null.
 
     Reads ``30 de abril de 2024``, ``May 8th, 2024``, ``8-ene-2025`` and ``10.03.2025 2:30 pm``.
-    Nothing is guessed: day, month and a four-digit year must all be there.
+    Day, month and year must all be there. A year of two digits must come last, and is read only if
+    ``last_short_year`` says up to which year it may reach.
     """
     plain = f"regexp_replace({match_key(text)}, r'{_TRAILING_TIME}', '')"
     for month, words in enumerate(MONTH_WORDS, 1):
         plain = f"regexp_replace({plain}, '[-/]?(?<![a-z])(?:{'|'.join(words)})(?![a-z])[.]?[-/]?', ' #{month} ')"
     plain = f"regexp_replace({plain}, '[.,]|(?<![a-z])(?:{'|'.join(IDLE_WORDS)})(?![a-z])', ' ')"
-    return f"if({text} RLIKE '[0-9]{{4}}', {parse_date(plain, (*_FREE_LAYOUTS, *layouts))}, NULL)"
+    plain = _with_century(plain, last_short_year) if last_short_year else plain
+    return f"if({text} RLIKE '[0-9]{{2}}', {parse_date(plain, (*_FREE_LAYOUTS, *layouts))}, NULL)"
 
 
 def read_date(text: str, rules: Rules) -> str:
     """The date under the rules' layouts and, if the rules allow it, in free form as a last resort."""
     listed = parse_date(text, rules.date_layouts)
-    return f"coalesce({listed}, {parse_free_form_date(text, rules.date_layouts)})" if rules.free_form_dates else listed
+    if not rules.free_form_dates:
+        return listed
+    return f"coalesce({listed}, {parse_free_form_date(text, rules.date_layouts, rules.last_short_year)})"
 
 
 def month_label(day: str) -> str:

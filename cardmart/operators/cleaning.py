@@ -49,7 +49,7 @@ def recover_free_form_dates(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     others = [column for column in feed.columns if column not in DATE_COLUMNS]
     cells = feed.unpivot(others, list(DATE_COLUMNS), "column_name", "raw_value")
     unread = cells.where(f"{parse_date('raw_value', rules.date_layouts)} IS NULL AND NOT {is_missing('raw_value')}")
-    return derive(unread, recovered_date=parse_free_form_date("raw_value", rules.date_layouts))
+    return derive(unread, recovered_date=parse_free_form_date("raw_value", rules.date_layouts, rules.last_short_year))
 
 
 def normalize_amounts(rows: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS) -> DataFrame:

@@ -60,6 +60,7 @@ class Rules:
         commission_rate: Share of the total that reports assume where no commission is given.
         date_layouts: Accepted date layouts, in order of precedence.
         free_form_dates: Whether to try dates in words and other layouts when none of those fits.
+        last_short_year: The latest year that two digits can stand for in such a date; None reads none.
         name_fixes: Whole-name replacements applied after title-casing.
         strict: Whether a rebuild fails when no record at all is accepted.
         refuse_malformed: Whether a CSV record with surplus fields fails a load instead of being quarantined.
@@ -72,6 +73,7 @@ class Rules:
     commission_rate: Decimal = Decimal("0.02")
     date_layouts: Sequence[str] = DATE_LAYOUTS
     free_form_dates: bool = False
+    last_short_year: int | None = 2049
     name_fixes: Mapping[str, str] = field(default_factory=NAME_FIXES.copy)
     strict: bool = True
     refuse_malformed: bool = False

@@ -157,6 +157,12 @@ def test_free_form_dates(spark):
     assert evaluate(spark, parse_free_form_date("text"), FREE_FORM_DATES) == _dates(FREE_FORM_DATES)
 
 
+def test_two_digit_years_reach_up_to_the_given_year(spark):
+    expected = FREE_FORM_DATES | {"8 ene 25": "2025-01-08", "10/03/49 14:30": "2049-03-10", "03-10-50": "1950-03-10"}
+    expected |= {"May 8th, 05": "2005-05-08", "29.02.00": "2000-02-29", "29/02/25": None, "3/25": None, "1/2/345": None}
+    assert evaluate(spark, parse_free_form_date("text", last_short_year=2049), expected) == _dates(expected)
+
+
 def test_flags(spark):
     readings = f"struct({parse_flag('text')}, {lenient_flag('text')}, {lenient_flag('text', trim=False)})"
     assert evaluate(spark, readings, FLAGS) == FLAGS
