@@ -31,8 +31,8 @@ def look_up(key: str, entries: Mapping[str, object], value_type: str = "string")
 
     Spark searches a map entry by entry, so a longer table is spread over many short maps by hash.
     """
-    count = len(entries) // 4
-    if count < 2:
+    count = len(entries)
+    if count < 4:
         return f"{constant(dict(entries), f'map<string, {value_type}>')}[{key}]"
     maps: list[dict[str, object]] = [{} for _ in range(count)]
     for text, value in entries.items():

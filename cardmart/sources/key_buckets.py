@@ -43,6 +43,8 @@ def level_of(folder: str) -> int:
 
 def spread(rows: DataFrame, key: Sequence[str], level: int) -> DataFrame:
     """The rows with their bucket of that level, laid out so that each bucket becomes one file."""
+    if not level:
+        return derive(rows, **{KEY_BUCKET: "0"}).coalesce(1)
     return derive(rows, **{KEY_BUCKET: _bucket(key, level)}).repartition(KEY_BUCKET)
 
 
