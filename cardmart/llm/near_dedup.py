@@ -6,10 +6,11 @@ classes are the connected components of all such links, yet the pairs of a bucke
 1. Every text is a ``node``, and those with the same words are represented by one of them.
 2. Each member of a bucket is aligned with the bucket's leader. That is one pair per member, and it
    joins nearly all of even a huge family of near copies.
-3. Buckets that still span several classes are mostly held together by boilerplate. A document can
-   only have a link left if shingles of other classes cover enough of it; all others are set aside.
-4. What remains is joined across classes, in tiles, under bounds that no similar pair can fail. In a
-   large bucket, a document first meets a small part of it and is aligned with its best partner
+3. Buckets that still span several classes are mostly held together by boilerplate. Every link that is
+   left is sought from its smaller class, by a document that shingles of larger classes cover well enough.
+   So a few outliers cost a large family nothing.
+4. These seekers are joined with the larger classes, in tiles, under bounds that no similar pair can
+   fail. In a large bucket, a seeker first meets a small part of it and is aligned with its best partner
    there. Steps 3 and 4 repeat with ever larger parts, so only documents that have found no way into
    the bucket's largest class are ever held against all of it.
 """
@@ -32,12 +33,15 @@ from cardmart.llm.order_minhash import PARITY_WORDS, ROUNDING, OrderMinHash, par
 from cardmart.llm.tasks import CHUNK_CHARACTERS, Columns, chunks, map_batches, map_texts, rows_of, shuffle_partitions
 from cardmart.llm.words import word_hashes
 from cardmart.operators.components import connected_components, link_sharers
+from cardmart.operators.numbering import number_rows
 from cardmart.operators.summaries import join_summary
 from cardmart.scratch import materialize, result_of
 
 DEFAULT_METHOD = OrderMinHash()
 # The members of a bucket that one join key holds on either side.
 TILE_MEMBERS = 128
+# Up to so many members, testing each of a class costs less than meeting them all in the tiles.
+_SMALL_CLASS = 8
 # The tiles of a bucket that a document meets at first, and the factor by which they grow.
 _FIRST_REACH, _REACH_GROWTH = 2, 16
 # A column for each word of a parity bitmap makes a far shorter join condition than an array would.
@@ -104,51 +108,81 @@ def _verified(pairs: DataFrame, profiles: DataFrame, method: OrderMinHash) -> Da
     return map_batches(plausible, functools.partial(_align, method), "a long, b long")
 
 
+def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets that span several classes, with a ``rank`` that orders the classes by their size."""
+    ranks = number_rows(classes.groupBy("component").agg(*named(peers="count(*)")), ["peers", "component"], "rank")
+    members = members.select("bucket", "band", "node").join(classes.join(ranks, "component").drop("component"), "node")
+    mixed = members.groupBy("bucket").agg(*named(several="min(rank) < max(rank)")).where("several")
+    return materialize(join_summary(members, mixed.select("bucket"), "bucket"))
+
+
+def _shingles_of(holders: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each ``shingle`` of some nodes at its ``place``, with the node's ``size`` and its class."""
+    with_words = holders.selectExpr("node", "struct(rank, peers)").join(profiles.select("node", "words"), "node")
+    schema = "node long, class struct<rank: long, peers: long>, size int, shingles array<long>"
+    listed = map_batches(with_words, functools.partial(_list_shingles, method), schema)
+    return listed.selectExpr("node", "class.*", "size", "posexplode(shingles) AS (place, shingle)")
+
+
+def _covering(places: str, method: OrderMinHash) -> str:
+    """Whether the shingles at some rising places cover the share of a node that a link takes."""
+    gains = f"transform({places}, (place, at) -> least({method.shingle_words}, place - get({places}, at - 1)))"
+    return f"aggregate({gains}, 0, (total, gain) -> total + gain) >= {method.threshold - ROUNDING}D * size"
+
+
+def _too_original(held: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The nodes with too many shingles that occur nowhere else. Boilerplate is only counted here, never joined."""
+    sole = named(times="count(*)", node="max(node)", size="max(size)", place="max(place)")
+    unique = held.groupBy("shingle").agg(*sole).where("times = 1")
+    others = f"array_except(sequence(0, greatest(size - {method.shingle_words}, 0)), collect_list(place))"
+    rest = unique.groupBy("node", "size").agg(*named(others=others))
+    return materialize(rest.where(f"NOT {_covering('others', method)}").select("node"))
+
+
 def _undecided(members: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The members of mixed buckets, if shingles of other classes cover the share of them that a link takes."""
-    several_classes = named(several="min(component) < max(component)")
-    mixed = members.groupBy("bucket").agg(*several_classes).where("several").select("bucket")
-    members = materialize(join_summary(members, mixed, "bucket"))
-
-    holders = members.select("node", "component").distinct().join(profiles.select("node", "words"), "node")
-    schema = "node long, component long, size int, shingles array<long>"
-    listed = map_batches(holders, functools.partial(_list_shingles, method), schema)
-    held = listed.selectExpr("node", "component", "size", "posexplode(shingles) AS (place, shingle)")
-    shared = held.groupBy("shingle").agg(*several_classes).where("several").select("shingle")
-    places = named(places="sort_array(collect_list(place))")
-    gains = f"transform(places, (place, at) -> least({method.shingle_words}, place - get(places, at - 1)))"
-    covered = f"aggregate({gains}, 0, (total, gain) -> total + gain) >= {method.threshold - ROUNDING}D * size"
-    enough = join_summary(held, shared, "shingle").groupBy("node", "size").agg(*places).where(covered)
-    return materialize(members.join(enough, "node", "left_semi"))
+    """Those members of mixed buckets that can have a link left, and whether each ``seeks`` one to a larger class.
+
+    A member of a small class must be covered by other classes to stay. Of a large one that is assumed.
+    """
+    holders = members.select("node", "rank", "peers").distinct()
+    hopeful = holders.join(_too_original(_shingles_of(holders, profiles, method), method), "node", "left_anti")
+    held = _shingles_of(hopeful, profiles, method)
+    shared = held.groupBy("shingle").agg(*named(least="min(rank)", top="max(rank)")).where("least < top")
+    found = join_summary(held, shared, "shingle").where(f"rank < top OR peers <= {_SMALL_CLASS}")
+    in_larger = "if(rank < top, place, NULL)"
+    places = named(others="sort_array(collect_list(place))", larger=f"sort_array(collect_list({in_larger}))")
+    covered = found.groupBy("node", "size").agg(*places).where(_covering("others", method))
+    judged = members.join(covered.selectExpr("node", f"{_covering('larger', method)} AS seeks"), "node", "left")
+    return materialize(judged.where(f"seeks IS NOT NULL OR peers > {_SMALL_CLASS}"))
 
 
 def _tiled(members: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The members of mixed buckets, ready to be joined on a grid of tiles.
+    """The members of the buckets that have a seeker, ready to be joined on a grid of tiles.
 
-    A bucket's ``columns`` hold all its members, and its ``rows`` those outside its ``major`` class.
+    A bucket's ``columns`` hold all its members, and its ``rows`` the seekers outside its ``major`` class.
     """
-    classes = members.groupBy("bucket", "component").count()
+    classes = members.groupBy("bucket", "rank").agg(*named(count="count(*)", seekers="count_if(seeks)"))
     grids = classes.groupBy("bucket").agg(
         *named(
-            largest="max(struct(count, component)).component",
-            rows=f"ceil((sum(count) - max(count)) / {TILE_MEMBERS})",
+            largest="max(rank)",
+            rows=f"ceil((sum(seekers) - max_by(seekers, rank)) / {TILE_MEMBERS})",
             columns=f"ceil(sum(count) / {TILE_MEMBERS})",
         )
     )
     placed = join_summary(members, grids.where("rows > 0"), "bucket").join(profiles.drop("words"), "node")
-    details = ("node", "component", "size", *_PARITY, "bucket", "rows", "columns", "component = largest AS major")
+    details = ("node", "rank", "seeks", "size", *_PARITY, "bucket", "rows", "columns", "rank = largest AS major")
     return materialize(placed.selectExpr(*details, "slice(sketch, 1, band) AS before"))
 
 
 def _across_classes(tiled: DataFrame, reach: int, method: OrderMinHash) -> DataFrame:
-    """The plausible pairs of different classes in the first ``reach`` columns of the first bucket that they share."""
+    """Each seeker's plausible partners in the first ``reach`` columns of the first bucket that they share."""
     tiled = derive(tiled, row="pmod(xxhash64(node), rows)", column="pmod(xxhash64(node), columns)")
     along_row = f"explode(transform(sequence(0L, least(columns, {reach}) - 1), at -> xxhash64(bucket, row, at)))"
     down_column = "explode(transform(sequence(0L, rows - 1), at -> xxhash64(bucket, at, column)))"
-    details = ("tile", "component", "major", "size", *_PARITY, "before")
-    left = _side(derive(tiled.where("NOT major"), tile=along_row), "a", *details)
+    details = ("tile", "rank", "major", "size", *_PARITY, "before")
+    left = _side(derive(tiled.where("seeks AND NOT major"), tile=along_row), "a", *details)
     right = _side(derive(tiled.where(f"column < {reach}"), tile=down_column), "b", *details)
-    wanted = f"""a_tile = b_tile AND a_component <> b_component
+    wanted = f"""a_tile = b_tile AND a_rank < b_rank
         AND {_leeway(method)} >= 0 AND NOT arrays_overlap(a_before, b_before)"""
     pairs = _spread(left, "a_tile").join(right.hint("merge"), F.expr(wanted))
     return pairs.selectExpr("a", "b", "b_major", f"{_leeway(method)} AS leeway")
@@ -166,14 +200,14 @@ def _completed(classes: DataFrame, members: DataFrame, profiles: DataFrame, meth
     """The classes after every link between members of one bucket has had its effect."""
     reach = _FIRST_REACH
     while True:
-        members = _undecided(members.select("bucket", "band", "node").join(classes, "node"), profiles, method)
+        members = _undecided(_in_mixed_buckets(members, classes), profiles, method)
         tiled = _tiled(members, profiles)
         widest = tiled.agg(F.max("columns")).first()[0]
         if widest is None:
             return classes
         pairs = _across_classes(tiled, reach, method)
         if widest <= reach:
-            return _merged(classes, _verified(pairs.where("b_major OR a < b"), profiles, method))
+            return _merged(classes, _verified(pairs, profiles, method))
         best = pairs.groupBy("a", "b_major").agg(*named(b="max(struct(leeway, b)).b"))
         classes = _merged(classes, _verified(best, profiles, method))
         reach *= _REACH_GROWTH
