@@ -10,9 +10,10 @@ classes are the connected components of all such links, yet the pairs of a bucke
    left is sought from its smaller class, by a document that shingles of larger classes cover well enough.
    So a few outliers cost a large family nothing.
 4. These seekers are joined with the larger classes, in tiles, under bounds that no similar pair can
-   fail. In a large bucket, a seeker first meets a small part of it and is aligned with its best partner
-   there. Steps 3 and 4 repeat with ever larger parts, so only documents that have found no way into
-   the bucket's largest class are ever held against all of it.
+   fail. A large family is met once, in a bucket of its own, and not in each that it shares. In a large
+   bucket, a seeker first meets a small part and is aligned with its best partner there. Steps 3 and 4
+   repeat with ever larger parts, so only documents that have found no way into the bucket's largest
+   class are ever held against all of it.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.sql import derive, named
+from cardmart.llm.arrays import owners_of, run_starts
 from cardmart.llm.corpus import per_document, texts_of, without
 from cardmart.llm.order_minhash import PARITY_WORDS, ROUNDING, OrderMinHash, parity
 from cardmart.llm.tasks import CHUNK_CHARACTERS, Columns, chunks, map_batches, map_texts, rows_of, shuffle_partitions
@@ -76,10 +78,15 @@ def _align(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _list_shingles(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for chunk in chunks(rows_of(batches), lambda row: len(row[2]), CHUNK_CHARACTERS):
-        nodes, classes, packed = zip(*chunk)
-        words = [np.frombuffer(own, np.uint32) for own in packed]
-        yield nodes, classes, list(map(len, words)), [method.shingles(own).view(np.int64) for own in words]
+    """One row for each distinct shingle of a node, however often the node repeats it."""
+    for chunk in chunks(rows_of(batches), lambda row: len(row[-1]), CHUNK_CHARACTERS):
+        *details, packed = zip(*chunk)
+        shingles = [method.shingles(np.frombuffer(words, np.uint32)).view(np.int64) for words in packed]
+        places = [np.argsort(own) for own in shingles]
+        ordered, owners = np.concatenate(list(map(np.take, shingles, places))), owners_of(list(map(len, places)))
+        starts = np.union1d(run_starts(ordered), run_starts(owners))
+        grouped = pa.ListArray.from_arrays(np.append(starts, len(ordered)), np.concatenate(places).astype(np.int32))
+        yield *(np.take(column, owners[starts]) for column in details), ordered[starts], grouped
 
 
 def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
@@ -108,20 +115,11 @@ def _verified(pairs: DataFrame, profiles: DataFrame, method: OrderMinHash) -> Da
     return map_batches(plausible, functools.partial(_align, method), "a long, b long")
 
 
-def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets that span several classes, with a ``rank`` that orders the classes by their size."""
-    ranks = number_rows(classes.groupBy("component").agg(*named(peers="count(*)")), ["peers", "component"], "rank")
-    members = members.select("bucket", "band", "node").join(classes.join(ranks, "component").drop("component"), "node")
-    mixed = members.groupBy("bucket").agg(*named(several="min(rank) < max(rank)")).where("several")
-    return materialize(join_summary(members, mixed.select("bucket"), "bucket"))
-
-
 def _shingles_of(holders: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Each ``shingle`` of some nodes at its ``place``, with the node's ``size`` and its class."""
-    with_words = holders.selectExpr("node", "struct(rank, peers)").join(profiles.select("node", "words"), "node")
-    schema = "node long, class struct<rank: long, peers: long>, size int, shingles array<long>"
-    listed = map_batches(with_words, functools.partial(_list_shingles, method), schema)
-    return listed.selectExpr("node", "class.*", "size", "posexplode(shingles) AS (place, shingle)")
+    """Each ``shingle`` of some nodes with its ``places``, and the node's ``rank``, ``peers`` and ``size``."""
+    with_words = holders.join(profiles, "node").select("node", "rank", "peers", "size", "words")
+    schema = "node long, rank long, peers long, size int, shingle long, places array<int>"
+    return map_batches(with_words, functools.partial(_list_shingles, method), schema)
 
 
 def _covering(places: str, method: OrderMinHash) -> str:
@@ -131,29 +129,51 @@ def _covering(places: str, method: OrderMinHash) -> str:
 
 
 def _too_original(held: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The nodes with too many shingles that occur nowhere else. Boilerplate is only counted here, never joined."""
-    sole = named(times="count(*)", node="max(node)", size="max(size)", place="max(place)")
-    unique = held.groupBy("shingle").agg(*sole).where("times = 1")
-    others = f"array_except(sequence(0, greatest(size - {method.shingle_words}, 0)), collect_list(place))"
+    """The nodes with too many shingles that no other has. Boilerplate is only aggregated here, never joined."""
+    holder = named(alone="min(node) = max(node)", node="max(node)", size="max(size)", places="any_value(places)")
+    unique = held.groupBy("shingle").agg(*holder).where("alone")
+    others = f"array_except(sequence(0, greatest(size - {method.shingle_words}, 0)), flatten(collect_list(places)))"
     rest = unique.groupBy("node", "size").agg(*named(others=others))
     return materialize(rest.where(f"NOT {_covering('others', method)}").select("node"))
 
 
-def _undecided(members: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Those members of mixed buckets that can have a link left, and whether each ``seeks`` one to a larger class.
+def _covered(holders: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The nodes that other classes cover well enough, and whether the larger ones do, so that it ``seeks`` a link.
 
-    A member of a small class must be covered by other classes to stay. Of a large one that is assumed.
+    Of a class that is not small, only the seekers are found.
     """
-    holders = members.select("node", "rank", "peers").distinct()
     hopeful = holders.join(_too_original(_shingles_of(holders, profiles, method), method), "node", "left_anti")
     held = _shingles_of(hopeful, profiles, method)
     shared = held.groupBy("shingle").agg(*named(least="min(rank)", top="max(rank)")).where("least < top")
     found = join_summary(held, shared, "shingle").where(f"rank < top OR peers <= {_SMALL_CLASS}")
-    in_larger = "if(rank < top, place, NULL)"
-    places = named(others="sort_array(collect_list(place))", larger=f"sort_array(collect_list({in_larger}))")
+    kinds = {"others": "places", "larger": "if(rank < top, places, NULL)"}
+    places = named(**{name: f"sort_array(flatten(collect_list({own})))" for name, own in kinds.items()})
     covered = found.groupBy("node", "size").agg(*places).where(_covering("others", method))
-    judged = members.join(covered.selectExpr("node", f"{_covering('larger', method)} AS seeks"), "node", "left")
-    return materialize(judged.where(f"seeks IS NOT NULL OR peers > {_SMALL_CLASS}"))
+    return materialize(covered.selectExpr("node", f"{_covering('larger', method)} AS seeks"))
+
+
+def _undecided(members: DataFrame, classes: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The members of mixed buckets that can have a link left, with a ``rank`` that orders their classes by size.
+
+    A class that fills more than a tile is a ``host``. Its members leave their many buckets for a single one
+    that has no ``band``, and the seekers of those buckets follow them there.
+    """
+    ranks = number_rows(classes.groupBy("component").agg(*named(peers="count(*)")), ["peers", "component"], "rank")
+    ranked, hosting = classes.join(ranks, "component").select("node", "rank", "peers"), f"peers > {TILE_MEMBERS}"
+    entries = members.select("bucket", "band", "node").join(ranked, "node")
+    mixed = materialize(entries.groupBy("bucket").agg(*named(least="min(rank)", top="max(rank)")).where("least < top"))
+    guests = materialize(entries.join(mixed, "bucket").where(f"rank < top OR NOT {hosting}"))
+    present = entries.where(hosting).selectExpr("bucket", "rank AS host").distinct()
+    present = materialize(present.join(mixed, "bucket", "left_semi"))
+    hosts = derive(ranked, host="rank").join(present, "host", "left_semi")
+
+    covered = _covered(guests.select(ranked.columns).unionByName(hosts.drop("host")).distinct(), profiles, method)
+    judged = guests.join(covered, "node", "left")
+    staying = judged.where(f"(seeks IS NOT NULL OR peers > {_SMALL_CLASS}) AND NOT {hosting}")
+    visiting = judged.join(present, "bucket").where("seeks AND rank < host").select("host", "node", "rank", "seeks")
+    moved = derive(visiting.distinct().unionByName(hosts, allowMissingColumns=True), bucket="xxhash64(host)")
+    undecided = staying.unionByName(moved, allowMissingColumns=True)
+    return materialize(undecided.select("bucket", "band", "node", "rank", "seeks"))
 
 
 def _tiled(members: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -171,19 +191,23 @@ def _tiled(members: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     placed = join_summary(members, grids.where("rows > 0"), "bucket").join(profiles.drop("words"), "node")
     details = ("node", "rank", "seeks", "size", *_PARITY, "bucket", "rows", "columns", "rank = largest AS major")
-    return materialize(placed.selectExpr(*details, "slice(sketch, 1, band) AS before"))
+    before = "coalesce(slice(sketch, 1, band), sketch) AS before"
+    return materialize(placed.selectExpr(*details, before, "band IS NULL AS hosted"))
 
 
 def _across_classes(tiled: DataFrame, reach: int, method: OrderMinHash) -> DataFrame:
-    """Each seeker's plausible partners in the first ``reach`` columns of the first bucket that they share."""
+    """Each seeker's plausible partners in the first ``reach`` columns.
+
+    A pair counts in the first bucket that it shares, or in a host's if it shares any.
+    """
     tiled = derive(tiled, row="pmod(xxhash64(node), rows)", column="pmod(xxhash64(node), columns)")
     along_row = f"explode(transform(sequence(0L, least(columns, {reach}) - 1), at -> xxhash64(bucket, row, at)))"
     down_column = "explode(transform(sequence(0L, rows - 1), at -> xxhash64(bucket, at, column)))"
-    details = ("tile", "rank", "major", "size", *_PARITY, "before")
+    details = ("tile", "rank", "major", "size", *_PARITY, "before", "hosted")
     left = _side(derive(tiled.where("seeks AND NOT major"), tile=along_row), "a", *details)
     right = _side(derive(tiled.where(f"column < {reach}"), tile=down_column), "b", *details)
     wanted = f"""a_tile = b_tile AND a_rank < b_rank
-        AND {_leeway(method)} >= 0 AND NOT arrays_overlap(a_before, b_before)"""
+        AND {_leeway(method)} >= 0 AND arrays_overlap(a_before, b_before) = a_hosted"""
     pairs = _spread(left, "a_tile").join(right.hint("merge"), F.expr(wanted))
     return pairs.selectExpr("a", "b", "b_major", f"{_leeway(method)} AS leeway")
 
@@ -200,8 +224,7 @@ def _completed(classes: DataFrame, members: DataFrame, profiles: DataFrame, meth
     """The classes after every link between members of one bucket has had its effect."""
     reach = _FIRST_REACH
     while True:
-        members = _undecided(_in_mixed_buckets(members, classes), profiles, method)
-        tiled = _tiled(members, profiles)
+        tiled = _tiled(_undecided(members, classes, profiles, method), profiles)
         widest = tiled.agg(F.max("columns")).first()[0]
         if widest is None:
             return classes
@@ -210,7 +233,7 @@ def _completed(classes: DataFrame, members: DataFrame, profiles: DataFrame, meth
             return _merged(classes, _verified(pairs, profiles, method))
         best = pairs.groupBy("a", "b_major").agg(*named(b="max(struct(leeway, b)).b"))
         classes = _merged(classes, _verified(best, profiles, method))
-        reach *= _REACH_GROWTH
+        members, reach = materialize(members.join(tiled, "node", "left_semi")), reach * _REACH_GROWTH
 
 
 def _components(texts: DataFrame, sketches: DataFrame, method: OrderMinHash) -> DataFrame:
