@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmart import files
 from cardmart.llm import bpe
 from cardmart.llm.corpus import texts_of
 from cardmart.llm.decontamination import flag_contaminated
@@ -23,6 +24,9 @@ from cardmart.llm.resampling import resample
 from cardmart.llm.suffix_dedup import remove_repeated_strings
 from cardmart.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 
+# A file up to this size is usually one row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -128,6 +132,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's documents for work that is bound by CPU. If they are one small file, they are dealt to all cores."""
+    docs = read_table(spark, data_dir, "documents")
+    file_system, path = files.locate(spark, f"{data_dir}/documents.parquet")
+    if file_system.isFile(path) and file_system.getFileStatus(path).getLen() <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those that equal it but for white space."""
     docs = read_table(spark, data_dir, "documents")
@@ -138,7 +151,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens, and digests of the ids and the bytes."""
     vocabulary = bpe.Vocabulary.load()
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).selectExpr(
+    return bpe.decode(bpe.encode(read_documents(spark, data_dir), vocabulary), vocabulary).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
@@ -148,7 +161,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near duplicates."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_documents(spark, data_dir))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +178,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is covered by strings of 100 bytes that occurred before, and a digest of the rest."""
-    return remove_repeated_strings(read_table(spark, data_dir, "documents")).selectExpr(
+    return remove_repeated_strings(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -176,7 +189,7 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter is held out of training, so that accuracy can be read off."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 = 2"))
+    docs = read_documents(spark, data_dir).withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 = 2"))
     filters = fit_language_filters(docs.where("NOT held_out"))
     predicted = docs.select("doc_id", "held_out", filters.predict("text").alias("guess"))
     return predicted.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
@@ -184,12 +197,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and whether it is kept."""
-    return classify_quality(read_table(spark, data_dir, "documents")).select("doc_id", "quality_score", "kept")
+    return classify_quality(read_documents(spark, data_dir)).select("doc_id", "quality_score", "kept")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items that it holds."""
-    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return flag_contaminated(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,10 +213,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best, by BM25."""
     items = read_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
-    found = InvertedIndex.build(read_table(spark, data_dir, "documents")).search(items)
+    found = InvertedIndex.build(read_documents(spark, data_dir)).search(items)
     return found.withColumnRenamed("query_id", "item_id")
 
 
 def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's importance weight with the benchmark as target, and the ranks of the 5% that are drawn."""
-    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return resample(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

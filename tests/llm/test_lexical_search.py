@@ -97,5 +97,5 @@ def test_missing_and_repeated_ids_and_nothing_to_find(spark):
     queries = table(spark, [(7, "B"), (7, "B"), (None, "c"), (8, "a")], "query_id").selectExpr("*", "0 AS doc_id")
     index = InvertedIndex.build(docs)
     assert_same_rows(index.search(queries), exhaustive([(1, "b"), (2, "c")], [(7, "b")], 20))
-    assert index.search(queries.limit(0)).collect() == []
+    assert index.search(queries.limit(0)).collect() == index.search(queries.where("query_id = 8")).collect() == []
     assert InvertedIndex.build(table(spark, [(1, None), (2, "?")])).search(queries).collect() == []
