@@ -24,7 +24,7 @@ from cardmart.llm.decontamination import drop_contaminated
 from cardmart.llm.line_dedup import remove_repeated_lines
 from cardmart.llm.near_dedup import drop_near_duplicates
 from cardmart.llm.quality import drop_low_quality
-from cardmart.llm.queries import read_table
+from cardmart.llm.queries import read_documents, read_table
 from cardmart.session import get_session
 
 
@@ -83,7 +83,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each hands its result to the next as a Parquet table."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *cleaning, (_, last) = STAGES
     for _, stage in cleaning:
         docs = scratch.result_of(spark, partial(stage, spark, docs, sf_dir))
