@@ -4,8 +4,8 @@ Two documents are linked if they share a sketch and their alignment reaches the
 classes are the connected components of all such links, yet the pairs of a bucket are never listed:
 
 1. Every text is a ``node``, and those with the same words are represented by one of them.
-2. Each member of a bucket is aligned with the bucket's leader. That is one pair per member, and it
-   joins nearly all of even a huge family of near copies.
+2. Each member of a bucket is aligned with the bucket's leader, unless its closest leaders have joined
+   the two already. That is a few pairs per member, and it joins nearly all of even a huge family.
 3. Buckets that still span several classes are mostly held together by boilerplate. Every link that is
    left is sought from its smaller class, by a document that shingles of larger classes cover well enough.
    So a few outliers cost a large family nothing.
@@ -40,6 +40,8 @@ from cardmart.operators.summaries import join_summary
 from cardmart.scratch import materialize, result_of
 
 DEFAULT_METHOD = OrderMinHash()
+# A document is first aligned with so many leaders: those with which it shares most buckets.
+_CLOSEST_LEADERS = 4
 # The members of a bucket that one join key holds on either side.
 TILE_MEMBERS = 128
 # Up to so many members, testing each of a class costs less than meeting them all in the tiles.
@@ -212,14 +214,29 @@ def _across_classes(tiled: DataFrame, reach: int, method: OrderMinHash) -> DataF
     return pairs.selectExpr("a", "b", "b_major", f"{_leeway(method)} AS leeway")
 
 
+def _still_apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose sides are in different classes, with the ``component`` of each."""
+    for side in "ab":
+        pairs = pairs.join(_side(classes, side, "component"), side)
+    return pairs.where("a_component <> b_component")
+
+
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` once the links have joined their classes."""
-    for side in "ab":
-        links = links.join(_side(classes, side, "component"), side)
-    bridges = links.selectExpr("a_component AS a", "b_component AS b")
+    bridges = _still_apart(links, classes).selectExpr("a_component AS a", "b_component AS b")
     return connected_components(classes.toDF("node", "part"), "part", bridges).drop("part")
 
 
+def _around_leaders(followers: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The classes after every link between a bucket's leader and another of its members has had its effect."""
+    shared = followers.groupBy(*named(a="leader", b="node")).count()
+    pairs = materialize(derive(shared, place="row_number() OVER (PARTITION BY b ORDER BY count DESC, a)"))
+    closest, others = (pairs.where(f"place {sign} {_CLOSEST_LEADERS}").select("a", "b") for sign in ("<=", ">"))
+    classes = connected_components(profiles.select("node"), "node", _verified(closest, profiles, method))
+    links = materialize(_verified(_still_apart(others, classes), profiles, method))
+    return classes if links.isEmpty() else _merged(classes, links)
+
+
 def _completed(classes: DataFrame, members: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataFrame:
     """The classes after every link between members of one bucket has had its effect."""
     reach = _FIRST_REACH
@@ -245,10 +262,7 @@ def _components(texts: DataFrame, sketches: DataFrame, method: OrderMinHash) ->
     wanted = sketches.select("node", "origin").join(per_document(involved), "node", "left_semi")
     involved_texts = texts.join(per_document(wanted), "origin").select("node", "text")
     profiles = materialize(map_texts(involved_texts, functools.partial(_profile, method), _PROFILE))
-
-    with_leaders = followers.selectExpr("leader AS a", "node AS b").distinct()
-    classes = connected_components(profiles.select("node"), "node", _verified(with_leaders, profiles, method))
-    return _completed(classes, followers, profiles, method)
+    return _completed(_around_leaders(followers, profiles, method), followers, profiles, method)
 
 
 def _text_classes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
