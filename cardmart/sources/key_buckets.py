@@ -8,19 +8,22 @@ parts of one table. A key can then only be in one bucket of each level.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from cardmart.functions.sql import derive
 from cardmart.schema import KEY_BUCKET
-from cardmart.sources.versions import Folders, partition_of
+from cardmart.sources.versions import Folders, partition_of, segment_of
 
 BUCKET_ROWS = 1 << 17
 # About what so many members take in Parquet.
 BUCKET_BYTES = 4 << 20
 # The buckets that some keys touch are fetched, so their number is bounded. Beyond it, the buckets grow.
 MAX_LEVEL = 16
+# A lookup opens a file of every segment, so a level that has more is due to be merged.
+MAX_SEGMENTS = 7
 
 
 def level_for(rows: int) -> int:
@@ -33,14 +36,25 @@ def _bucket(key: Sequence[str], level: int) -> str:
 
 
 def _bucket_of(folder: str) -> int:
-    return int(partition_of(folder).removeprefix(f"{KEY_BUCKET}="))
+    return int(partition_of(folder).removeprefix(f"{KEY_BUCKET}=") or 0)
 
 
 def level_of(folder: str) -> int:
-    """The level of a folder's bucket."""
+    """The level of a folder's bucket; 0 in a table without buckets."""
     return (_bucket_of(folder) + 1).bit_length() - 1
 
 
+def crowded(folders: Folders) -> Folders:
+    """The folders of the lowest level that has over ``MAX_SEGMENTS`` segments; none if no level has.
+
+    Segments of one level are alike in size, so merging them never rewrites a large one for a small one's sake.
+    """
+    levels = defaultdict(list)
+    for folder in sorted(folders, key=level_of):
+        levels[level_of(folder)].append(folder)
+    return next((own for own in levels.values() if len(set(map(segment_of, own))) > MAX_SEGMENTS), [])
+
+
 def spread(rows: DataFrame, key: Sequence[str], level: int) -> DataFrame:
     """The rows with their bucket of that level, laid out so that each bucket becomes one file."""
     if not level:

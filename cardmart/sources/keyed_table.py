@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import scratch
+from cardmart.errors import IntegrityError
 from cardmart.functions.sql import named
 from cardmart.schema import KEY_BUCKET
 from cardmart.sources import key_buckets
@@ -39,6 +40,15 @@ def _outgrown(sizes: Mapping[str, int], added: int) -> list[str]:
     return []
 
 
+def _count_keyed(changes: DataFrame, key: Sequence[str]) -> int:
+    """The number of rows; ``IntegrityError`` unless each has a whole key of its own."""
+    columns = ", ".join(key)
+    rows, keys = changes.selectExpr("count(*)", f"count(DISTINCT {columns})").first()
+    if rows != keys:
+        raise IntegrityError(f"{rows - keys} of {rows} rows have a null or repeated key ({columns}).")
+    return rows
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A base and the deltas of later upserts, published together. Of each key, the newest row counts.
@@ -85,16 +95,19 @@ class KeyedTable:
         return self._merged(folders).join(keys, list(self.key), "left_semi").select(*self.columns)
 
     def upsert(self, changes: DataFrame, base: Version | None = None, **notes: object) -> None:
-        """Insert rows with new keys and overwrite those with known keys. ``changes`` has each key once.
+        """Insert rows with new keys and overwrite those with known keys.
 
         ``notes`` are published with the rows. An upsert that fails anywhere leaves the table as it was,
         and so does one that finds the table changed since the version ``base``.
+
+        Raises:
+            IntegrityError: If a key of ``changes`` is null or repeated, or the table has changed.
         """
         base = base or self.store.current()
         typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in self.columns.items())
         with scratch.scope(self.spark):
             changes = scratch.materialize(changes.selectExpr(*typed, f"{base.number + 1}L AS revision"))
-            sizes, size = dict(base.notes.get("segment_rows", {})), changes.count()
+            sizes, size = dict(base.notes.get("segment_rows", {})), _count_keyed(changes, self.key)
             if not size:
                 return
             size += sum(sizes.pop(segment) for segment in _outgrown(sizes, size))

@@ -118,6 +118,18 @@ class Change:
         self._folders[table.name] = [folder for folder in self.folders(table) if folder not in replaced] + written
         return written
 
+    def extend(self, table: Table, rows: DataFrame, load_number: int) -> None:
+        """Add rows to a dimension or to the list of loads, and merge the segments of any crowded level.
+
+        Every load looks into these tables. The files that it opens thus grow with the logarithm of
+        their rows, and not with the number of loads before it.
+        """
+        self.add(table, rows, load_number)
+        while crowded := key_buckets.crowded(self.folders(table)):
+            merged = self.read(table, crowded)
+            # A table without buckets has one row for each day, catalog city or load.
+            self.add(table, merged if table.partition_by else merged.coalesce(1), instead_of=crowded)
+
     def clear(self, *tables: Table) -> None:
         """Drop all that the tables hold. Their ids begin anew."""
         self._folders |= {table.name: [] for table in tables}

@@ -14,11 +14,13 @@ from cardmart.plans import modelling, registers
 from cardmart.plans.catalogs import install_catalogs, load_catalogs
 from cardmart.plans.database import append_to_database, load_database
 from cardmart.plans.loads import full_refresh, incremental_load, prepare_load, replace_tables
+from cardmart.plans.maintenance import withdraw_load
 from cardmart.schema import (
     CARD_TRAITS,
     CITIES,
     DIMENSIONS,
     FACT,
+    LOADS,
     LOCATIONS,
     MARITAL_STATUSES,
     MERCHANTS,
@@ -30,7 +32,7 @@ from cardmart.sources import key_buckets
 from cardmart.sources.catalogs import Catalogs
 from cardmart.sources.database import Database
 from cardmart.sources.keyed_table import ChangeLog, KeyedTable
-from cardmart.sources.versions import VersionedTables
+from cardmart.sources.versions import VersionedTables, segment_of
 from tests.feeds import GOLDEN, record, write_folder
 from tests.support import assert_same_rows, failing_publication, stored_rows, table_of
 
@@ -224,6 +226,14 @@ def test_an_upsert_writes_only_its_rows_and_a_failed_one_nothing(spark, tmp_path
     assert_same_rows(table.read(), [(1, "a"), (2, None), (3, "d"), (11, "c")])
 
 
+@pytest.mark.parametrize("second", [(1, "a"), (1, None), (None, None)])
+def test_an_upsert_with_a_repeated_or_incomplete_key_is_refused(spark, tmp_path, second):
+    table = KeyedTable(spark, str(tmp_path), {"key": "int", "part": "string", "value": "int"}, ["key", "part"])
+    with pytest.raises(IntegrityError, match="1 of 3 rows have a null or repeated key"):
+        table.upsert(table_of(spark, [(1, "a", 1), (*second, 2), (1, "b", 3)], "key int, part string, value int"))
+    assert not table.store.current().number
+
+
 def test_many_upserts_equal_a_dictionary_and_leave_few_deltas(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(key_buckets, "BUCKET_ROWS", 8)
     table, chance, current = KeyedTable(spark, str(tmp_path), {"key": "int", "value": "int"}, ["key"]), Random(1), {}
@@ -293,6 +303,39 @@ def test_a_small_delivery_opens_only_the_files_of_its_members(inputs_of, warehou
     assert_same_rows(warehouse.read(FACT).where("load_number = 2").select("id_comercio"), [(7,), (61,)])
 
 
+def test_many_small_additions_leave_few_segments_and_the_large_one_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(key_buckets, "BUCKET_ROWS", 4)
+    monkeypatch.setattr(key_buckets, "MAX_SEGMENTS", 2)
+    columns = ("id AS id_comercio", "'A' AS nombre_comercio", "1L AS id_categoria_comercio", "hex(id) AS comercio_key")
+    change, segments = warehouse.begin(), []
+    change.extend(MERCHANTS, spark.range(0, 60, 1, 1).selectExpr(*columns), 1)
+    large = change.folders(MERCHANTS)
+    for first in range(60, 78, 2):
+        change.extend(MERCHANTS, spark.range(first, first + 2, 1, 1).selectExpr(*columns), first)
+        segments.append(len(set(map(segment_of, change.folders(MERCHANTS)))))
+    assert segments == [2, 3, 2, 3, 4, 3, 4, 5, 2] and set(large) < set(change.folders(MERCHANTS))
+    stored = change.read(MERCHANTS).select(MERCHANTS.id, "load_number")
+    assert_same_rows(stored, [(at, 1 if at < 60 else at - at % 2) for at in range(78)])
+    near = change.members(MERCHANTS).near(spark.range(61, 62).selectExpr(*columns))
+    assert len(near.inputFiles()) <= 2 and 61 in [row.id_comercio for row in near.collect()]
+    assert change.last_id(MERCHANTS) == 77
+
+
+def test_a_load_whose_files_were_merged_is_still_known_and_can_be_withdrawn(inputs_of, warehouse, monkeypatch):
+    monkeypatch.setattr(key_buckets, "MAX_SEGMENTS", 1)
+    incremental_load(inputs_of(GOLDEN), warehouse, "day 1")
+    before = stored_rows(warehouse)
+    delivery = inputs_of([record(nombre_comercio="Nuevo"), record(nombre_comercio="ebano")])
+    load = prepare_load(delivery, warehouse, "day 2")
+    load.write_dimensions()
+    load.finish()
+    assert [len(rows.inputFiles()) for rows in warehouse.snapshot([*DIMENSIONS, LOADS]).values()] == [1] * 6
+    assert_same_rows(warehouse.read(MERCHANTS).select(MERCHANTS.id, "load_number"), [(1, 1), (2, 1), (3, 2)])
+    assert incremental_load(delivery, warehouse, "day 1") is None
+    withdraw_load(warehouse, "day 2")
+    assert stored_rows(warehouse) == before
+
+
 @pytest.mark.parametrize("first_id", ["id_registro", "NULL"])
 def test_a_repeated_or_missing_record_id_is_refused(inputs_of, warehouse, first_id):
     inputs = inputs_of(GOLDEN)
