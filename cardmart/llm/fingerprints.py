@@ -10,7 +10,7 @@ fingerprint a random projection of its multiset, and the angle between two a mea
 Different multisets agree by chance with a probability of about 2 ** -1000. The vectors are too short
 to withstand somebody who searches for a collision.
 
-A fingerprint is an ``array<int>``. Only ``combine`` shuffles.
+A fingerprint is an ``array<int>``. Nothing is shuffled but each task's sums for its groups.
 """
 
 from __future__ import annotations
@@ -142,3 +142,27 @@ def combine(rows: DataFrame, *by: str) -> DataFrame:
     sums = (f"sum(CAST(fingerprint[{lane}] AS decimal(20)))" for lane in range(LANES))
     lanes = ", ".join(f"bigint(coalesce({total}, 0) % {1 << _LANE_BITS})" for total in sums)
     return rows.groupBy(*by).agg(F.transform(F.expr(f"array({lanes})"), _wrapped).alias("fingerprint"))
+
+
+def _balance(plus: DataFrame, minus: DataFrame, *by: str) -> DataFrame:
+    opposite = F.transform("fingerprint", lambda lane: _wrapped(-lane.cast("long")))
+    return combine(plus.select(*by, "fingerprint").union(minus.select(*by, opposite)), *by)
+
+
+def update(stored: DataFrame, inserted: DataFrame, deleted: DataFrame, *by: str) -> DataFrame:
+    """What ``combine`` gives after some fingerprinted rows came and others went, from its ``stored`` result.
+
+    The rows that stayed are not read. An edited row is deleted as it was and inserted as it is. A new
+    group begins at all zeros, and one that lost all its rows stays, with all zeros.
+    """
+    return _balance(stored.select(*by, "fingerprint").union(inserted.select(*by, "fingerprint")), deleted, *by)
+
+
+def differences(one: DataFrame, other: DataFrame, *by: str) -> DataFrame:
+    """The groups whose paragraphs differ in two fingerprinted tables; no rows if both hold the same.
+
+    Either table may be a stored result of ``combine``. A group's ``fingerprint`` is that of ``one`` less
+    that of ``other``, so if just one document is missing from ``other``, it is that document's. A group
+    that a table lacks counts as empty there, and further columns are ignored.
+    """
+    return _balance(one, other, *by).where(F.exists("fingerprint", lambda lane: lane != 0))

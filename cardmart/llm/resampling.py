@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.sql import derive
 from cardmart.llm.arrays import offsets_of
-from cardmart.llm.corpus import per_document, readable, texts_of
+from cardmart.llm.corpus import one_per_id, per_document, readable, texts_of
 from cardmart.llm.hashed_ngrams import HashedNgrams
 from cardmart.llm.regular_sort import exact_ranks
 from cardmart.llm.tasks import Columns, keyed_texts, map_batches, map_texts
@@ -113,3 +113,13 @@ def resample(
     size = math.floor(Fraction(str(share)) * eligible.count())
     drawn = exact_ranks(eligible, "score", "doc_id").where(F.col("rank") <= size)
     return scored.drop("n_words").join(per_document(drawn), "doc_id", "left")
+
+
+def drawn_documents(docs: DataFrame, draw: DataFrame) -> DataFrame:
+    """The documents that ``resample`` has drawn, with all their columns and their ``rank``.
+
+    Those up to any rank are a smaller draw of the same kind. Ids, null texts, empty tables and a column
+    that is already named ``rank``: see ``corpus``.
+    """
+    ranks = draw.where(F.col("rank").isNotNull()).select("doc_id", "rank")
+    return one_per_id(docs).drop("rank").join(per_document(ranks), "doc_id")

@@ -72,6 +72,33 @@ def test_groups_add_up_to_the_fingerprint_of_all_their_paragraphs(spark):
     assert combine(rows.limit(0)).collect() == [([0] * LANES,)]
 
 
+def test_stored_groups_follow_insertions_and_deletions(spark):
+    before, come, gone = (
+        fingerprint_documents(table(spark, rows, "shard"))
+        for rows in (
+            [(1, "a\nb"), (1, "a"), (2, "c"), (None, "d")],
+            [(1, "a\ne"), (3, "f"), (None, "d"), (None, None)],
+            [(1, "a\nb"), (2, "c")],
+        )
+    )
+    updated = fingerprints.update(combine(before, "shard"), come, gone, "shard")
+    texts = {1: "a\na\ne", 2: "", 3: "f", None: "d\nd"}
+    assert dict(updated.collect()) == {shard: summed_by_hand(text) for shard, text in texts.items()}
+
+
+def test_a_reshuffled_copy_differs_only_by_what_it_lost(spark):
+    original, copy = (
+        fingerprint_documents(table(spark, rows, "shard"))
+        for rows in (
+            [(1, "a\nb"), (1, "c"), (2, "d"), (2, "d"), (None, "e\nf"), (3, None)],
+            [(1, "c\nb"), (1, "a"), (2, "d")],
+        )
+    )
+    lost = fingerprints.differences(original, copy, "shard")
+    assert dict(lost.collect()) == {2: summed_by_hand("d"), None: summed_by_hand("e\nf")}
+    assert fingerprints.differences(copy.limit(0), copy.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("size", [4, 400])
 def test_likeness_estimates_the_shared_part_at_any_length(spark, size):
     rng, rows = random.Random(size), []

@@ -84,6 +84,13 @@ def test_ranks_are_those_of_scoring_everything(spark, corpus, segment_characters
     assert_same_rows(found, exhaustive(docs, queries, 20))
 
 
+def test_queries_that_are_too_many_to_broadcast_give_the_same_ranks(spark, corpus, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs, queries = corpus
+    found = InvertedIndex.build(table(spark, docs), 20_000).search(table(spark, queries, "query_id"), block_queries=10)
+    assert_same_rows(found, exhaustive(docs, queries, 20))
+
+
 def test_stored_indexes_of_two_corpora_search_as_one_under_other_settings(spark, corpus, tmp_path):
     docs, queries = corpus
     for part in (docs[:100], docs[100:]):

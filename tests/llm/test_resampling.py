@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from cardmart.llm.hashed_ngrams import HashedNgrams
 from cardmart.llm.regular_sort import exact_ranks
-from cardmart.llm.resampling import resample
+from cardmart.llm.resampling import drawn_documents, resample
 from tests.llm.corpora import ODD_TEXTS, WORDS, plain_terms, prose, table
 from tests.support import assert_same_rows, table_of
 
@@ -79,3 +79,11 @@ def test_the_draw_resembles_the_target(spark):
     targets = [(at, " ".join(rng.choices(WORDS[:40], k=200))) for at in range(100)]
     drawn = resample(table(spark, docs), table(spark, targets)).where("rank IS NOT NULL").collect()
     assert [row.doc_id % 10 for row in drawn] == [0] * 20
+
+
+def test_drawn_documents_come_whole_and_once(spark):
+    rows = [(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d"), (4, "e"), (4, "e")]
+    docs = table(spark, rows).selectExpr("*", "'mine' AS rank", "'mine' AS score")
+    draw = table_of(spark, [(1, 5, 2), (2, 9, 1), (3, 0, None), (4, 5, 3)], "doc_id bigint, score bigint, rank bigint")
+    assert_same_rows(drawn_documents(docs, draw), [(1, "b", "mine", 2), (2, None, "mine", 1), (4, "e", "mine", 3)])
+    assert drawn_documents(docs, draw.limit(0)).collect() == []
