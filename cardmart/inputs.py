@@ -17,7 +17,7 @@ from cardmart.rules import DEFAULT_RULES, Rules
 from cardmart.schema import MERCHANT, POSITION_COLUMNS, TRANSACTION
 from cardmart.scratch import materialize
 from cardmart.sources.catalogs import Catalogs
-from cardmart.sources.feed import read_feed
+from cardmart.sources.feed import over_all_cores, read_feed
 
 FEED_TABLE = "transacciones"
 
@@ -81,7 +81,8 @@ class Inputs:
         Raises:
             LayoutError: If the rules refuse malformed records and there is one.
         """
-        rows = materialize(screening.in_stored_types(self.screened(*columns)))
+        dealt = replace(self, feed=over_all_cores(self.feed))
+        rows = materialize(screening.in_stored_types(dealt.screened(*columns)))
         if self.rules.refuse_malformed:
             count, first = rows.where(screening.IS_MALFORMED).selectExpr("count(*)", "min(id_registro)").first()
             if count:
@@ -104,6 +105,11 @@ class Inputs:
         """
         return self._accepted(list(dict.fromkeys((*CORE_COLUMNS, *extra))))
 
+    def staged_transactions(self, *extra: str) -> DataFrame:
+        """Like ``transactions``, by way of ``staged``: cleaned at once, and refused whole if the rules say so."""
+        columns = list(dict.fromkeys((*CORE_COLUMNS, *extra)))
+        return screening.accepted(self.staged(*columns), columns)
+
     def frauds(self) -> DataFrame:
         """The core columns of the accepted fraud rows. Other records are dropped before cleaning."""
         return self.where(f"{parse_flag('es_fraude')} = 1").transactions()

@@ -14,6 +14,11 @@ from cardmart.functions.text import without_markers
 from cardmart.schema import FEED_COLUMNS, MALFORMED_FIELDS, POSITION_COLUMNS
 from cardmart.sources.csv import CsvFiles, is_csv
 
+# A Parquet row group may be this large, and only one task can read it.
+ROW_GROUP_BYTES = 128 << 20
+# Some 15,000 records. Fewer are not worth a task of their own.
+TASK_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class CsvDelivery:
@@ -71,3 +76,17 @@ def read_feed(
     feed = spark.read.parquet(path)
     require_columns(feed, POSITION_COLUMNS + FEED_COLUMNS)
     return feed.selectExpr(*POSITION_COLUMNS, *FEED_COLUMNS, *(column for column in optional if column in feed.columns))
+
+
+def over_all_cores(feed: DataFrame) -> DataFrame:
+    """A feed table that may have fewer row groups than the cluster has cores, dealt out in ranges of its ids.
+
+    Cleaning a record costs far more than moving it, and a day's delivery is often one row group. A larger
+    table fills the cores as it is, and so do CSV files, which are split by their bytes.
+    """
+    sources = feed._jdf.queryExecution().analyzed().collectLeaves()
+    size, cores = sources.head().stats().sizeInBytes(), feed.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // TASK_BYTES, cores)
+    if sources.size() > 1 or tasks < 2 or size >= cores * ROW_GROUP_BYTES:
+        return feed
+    return feed.repartitionByRange(tasks, "id_registro")

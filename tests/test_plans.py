@@ -16,6 +16,7 @@ from cardmart.plans.reports import feed_rows
 from cardmart.queries import cleaning, portfolio, reports, streams
 from cardmart.schema import MERCHANTS
 from cardmart.scratch import materialize
+from cardmart.sources import feed
 from tests.feeds import GOLDEN, write_folder
 from tests.support import assert_same_rows, data_folder, executed_plan
 
@@ -88,6 +89,19 @@ def test_the_measures_cross_one_shuffle_and_the_keyed_fact_is_not_staged(spark,
     assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(id_registro") == plan.count("FileScan") == 3
 
 
+def test_a_delivery_of_one_row_group_is_cleaned_by_all_cores_and_a_large_feed_is_not_shuffled(spark, monkeypatch):
+    inputs = Inputs.from_folder(spark, data_folder("sf0.001")).where("fecha_lote >= DATE '2025-07-01'")
+    assert feed.over_all_cores(inputs.feed) is inputs.feed
+    monkeypatch.setattr(feed, "TASK_BYTES", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    assert "GreaterThanOrEqual(fecha_lote,2025-07-01)" in executed_plan(feed.over_all_cores(inputs.feed))
+    staged = inputs.staged_transactions()
+    assert len(staged.inputFiles()) == 3
+    assert_same_rows(staged, inputs.transactions())
+    monkeypatch.setattr(feed, "ROW_GROUP_BYTES", 1000)
+    assert feed.over_all_cores(inputs.feed) is inputs.feed
+
+
 def test_jobs_leave_the_settings_of_a_session_alone(spark, tmp_path):
     session, folder = spark.newSession(), write_folder(tmp_path, GOLDEN)
     before = session.conf.getAll
