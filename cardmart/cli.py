@@ -25,11 +25,12 @@ from cardmart.plans.exports import export_feed
 from cardmart.plans.loads import full_refresh, incremental_load
 from cardmart.plans.maintenance import TARGET_FILE_BYTES, compact_warehouse, withdraw_load
 from cardmart.plans.quarantine import adopt_rejected_categories, replay_rejects, screen_csv_feed
+from cardmart.plans.registers import add_delivery, card_register, monthly_summary, prepare_cards
 from cardmart.plans.reports import feed_rows, warehouse_rows, write_executive_reports, write_kpi_tables
 from cardmart.plans.uploads import process_uploads
 from cardmart.queries.index import all_queries
 from cardmart.rules import DEFAULT_RULES, Rules
-from cardmart.schema import WAREHOUSE_TABLES
+from cardmart.schema import CARD_TRAITS, WAREHOUSE_TABLES
 from cardmart.session import get_session
 from cardmart.sources.catalogs import Catalogs, read_synonyms
 from cardmart.sources.database import DEFAULT_CONNECTIONS, Database
@@ -48,6 +49,8 @@ _PATHS = {
     "feed": "the raw feed: a Parquet table, a header CSV file or a folder of them",
     "catalogs": "the folder with the seven dim_ catalogs and, optionally, sinonimos (Parquet or CSV)",
     "warehouse": "the warehouse's folder",
+    "register": "the card register's folder",
+    "summary": "the monthly fraud summary's folder",
     "output": "the folder to write results into",
     "model": "the fraud model's folder",
     "uploads": "the Parquet table of uploaded files, or a folder of CSV files",
@@ -109,6 +112,22 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     incremental_load(inputs, warehouse, args.load_id)
 
 
+def _upsert_cards(spark: SparkSession, args: Namespace) -> None:
+    """Insert a delivery's new cards into a register and overwrite the known ones, listing what changes."""
+    transactions = _inputs(spark, args, _catalogs(spark, args)).staged_transactions(*CARD_TRAITS)
+    update = prepare_cards(card_register(spark, args.register), transactions, args.load_id)
+    if update:
+        # A published delivery is skipped when it is run again, so its changes are written first.
+        log.info("%d attributes change", write_table(update.changes(), args.output, "card_changes").count())
+        update.publish()
+
+
+def _restate_months(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivery to a monthly fraud summary, restating the months of its late records."""
+    transactions = _inputs(spark, args, _catalogs(spark, args)).staged_transactions()
+    add_delivery(monthly_summary(spark, args.summary), transactions, args.load_id)
+
+
 def _load_database(spark: SparkSession, args: Namespace) -> None:
     """Replace a relational database's catalogs, dimensions and fact, or add one delivery to it."""
     database, inputs = _database(spark, args), _inputs(spark, args, _catalogs(spark, args))
@@ -268,7 +287,12 @@ def _parser() -> ArgumentParser:
     export = command(_export, "feed", "catalogs", "output")
     export.add_argument("--unmasked", action="store_true", help="write the card dimension's numbers in full")
     command(_refresh, "feed", "warehouse")
-    command(_load, "feed", "warehouse").add_argument("--load-id", required=True, help="the delivery's unique name")
+    for sub in (
+        command(_load, "feed", "warehouse"),
+        command(_upsert_cards, "feed", "catalogs", "register", "output"),
+        command(_restate_months, "feed", "catalogs", "summary"),
+    ):
+        sub.add_argument("--load-id", required=True, help="the delivery's unique name")
     database = command(_load_database, "feed", "catalogs", "output")
     database.add_argument("--load-id", help="add the feed as a delivery of this name instead of replacing the tables")
     migrate = command(_migrate_database, "warehouse", has_rules=False)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.functions.aggregates import FRAUD_COUNT, fraud_amount
 from cardmart.functions.dates import month_label
 from cardmart.functions.sql import named
+from cardmart.operators.cleaning import mask_card_numbers
 from cardmart.operators.dimensions import StoredMembers, assign_surrogate_keys, latest_members
 from cardmart.schema import CARD_TRAITS, CARDS
 from cardmart.scratch import materialize
 from cardmart.sources.keyed_table import KeyedTable
+from cardmart.sources.versions import Version
 
 log = logging.getLogger(__name__)
 
@@ -26,26 +28,91 @@ MONTHLY_SUMMARY = {
     "restated": "boolean",
 }
 
+_TRAITS = f"struct({', '.join(CARD_TRAITS)})"
+
+
+def _loads(version: Version) -> list[str]:
+    return version.notes.get("loads", [])
+
+
+def _last_id(version: Version) -> int:
+    return version.notes.get("last_id", 0)
+
 
 def card_register(spark: SparkSession, path: str) -> KeyedTable:
     """A table with one row per card number and no history, unlike the card dimension."""
     return KeyedTable(spark, path, CARDS.columns, ["numero_enmascarado"])
 
 
-def upsert_cards(register: KeyedTable, transactions: DataFrame) -> DataFrame:
-    """Insert the transactions' new cards and overwrite the known ones, which keep their ids.
+@dataclass(frozen=True)
+class CardUpdate:
+    """A delivery's cards, held against the register and waiting to be written.
 
-    A card takes all attributes, null or not, of its last transaction. Applying the same
-    transactions again changes nothing. Only the files that can hold these cards are read, and as a
-    rule only these cards are written. Returns each touched ``id_tarjeta`` with its ``action``.
+    Attributes:
+        register: The table to update.
+        base: The version that the cards were held against.
+        cards: Each card's id, number and attributes, with ``is_new`` and the stored attributes as ``before``.
+        load_id: The delivery's name, if it has one.
     """
-    version = register.store.current()
-    last_id = version.notes.get("last_id", 0)
-    stored = StoredMembers(last_id, partial(register.look_up, version=version)) if last_id else None
+
+    register: KeyedTable
+    base: Version
+    cards: DataFrame
+    load_id: str | None
+
+    def actions(self) -> DataFrame:
+        """Each delivered ``id_tarjeta`` with its ``action``. A known card is overwritten, changed or not."""
+        return self.cards.selectExpr(CARDS.id, "if(is_new, 'inserted', 'overwritten') AS action")
+
+    def changes(self) -> DataFrame:
+        """Each ``attribute`` of a known card that changes, with its masked number and both values as text.
+
+        The register keeps no history, so this is the only record of a raised limit or a lost expiry date.
+        """
+        pairs = ", ".join(f"'{trait}', string(before.{trait}), string({trait})" for trait in CARD_TRAITS)
+        values = f"stack({len(CARD_TRAITS)}, {pairs}) AS (attribute, old_value, new_value)"
+        known = self.cards.where("NOT is_new").selectExpr(CARDS.id, *self.register.key, values)
+        return mask_card_numbers(known.where("old_value IS DISTINCT FROM new_value"))
+
+    def publish(self) -> None:
+        """Write the new and the changed cards, all or none; ``IntegrityError`` if another update came first."""
+        last_id = self.cards.selectExpr(f"greatest(max({CARDS.id}), {_last_id(self.base)}L)").first()[0]
+        loads = _loads(self.base) + ([] if self.load_id is None else [self.load_id])
+        changed = self.cards.where(f"before IS DISTINCT FROM {_TRAITS}")
+        self.register.upsert(changed, self.base, last_id=last_id, loads=loads)
+
+
+def prepare_cards(register: KeyedTable, transactions: DataFrame, load_id: str | None = None) -> CardUpdate | None:
+    """Hold the transactions' cards against the register; None if it has already taken that ``load_id``.
+
+    A card takes all attributes, null or not, of its last transaction. Known cards keep their ids, and
+    only the files that can hold them are read.
+    """
+    base = register.store.current()
+    if load_id in _loads(base):
+        log.info("Load %s is already in the register, so nothing is written", load_id)
+        return None
     cards = materialize(latest_members(transactions, register.key, CARD_TRAITS))
-    cards = assign_surrogate_keys(cards, CARDS.id, register.key, stored)
-    register.upsert(cards, version, last_id=cards.selectExpr(f"greatest(max({CARDS.id}), {last_id}L)").first()[0])
-    return cards.selectExpr(CARDS.id, "if(is_new, 'inserted', 'overwritten') AS action")
+    known, stored = register.look_up(cards, base), None
+    if _last_id(base):
+        known = materialize(known)
+        stored = StoredMembers.unindexed(_last_id(base), known)
+    numbered = assign_surrogate_keys(cards, CARDS.id, register.key, stored)
+    compared = numbered.join(known.selectExpr(CARDS.id, f"{_TRAITS} AS before"), CARDS.id, "left")
+    return CardUpdate(register, base, compared, load_id)
+
+
+def upsert_cards(register: KeyedTable, transactions: DataFrame, load_id: str | None = None) -> CardUpdate | None:
+    """Insert the transactions' new cards and overwrite the known ones; see ``prepare_cards``.
+
+    Cards that are merely in use are not written again, so the register's deltas grow with what changes
+    and not with what is bought. With a ``load_id``, a delivery that is sent again after later ones is
+    skipped instead of setting its cards back.
+    """
+    update = prepare_cards(register, transactions, load_id)
+    if update:
+        update.publish()
+    return update
 
 
 def monthly_summary(spark: SparkSession, path: str) -> KeyedTable:
@@ -58,14 +125,17 @@ def add_delivery(summary: KeyedTable, transactions: DataFrame, load_id: str) ->
 
     Only the stored figures and the new rows are read. Deliveries may come in any order, and several
     on one day. One whose ``load_id`` is already counted is skipped, so nothing counts twice.
+
+    Raises:
+        IntegrityError: If another delivery was added meanwhile, whose figures this one would overwrite.
     """
-    counted = summary.store.current().notes.get("loads", [])
-    if load_id in counted:
+    base = summary.store.current()
+    if load_id in _loads(base):
         log.info("Load %s is already in the summary, so nothing is written", load_id)
         return
     months = transactions.groupBy(*named(month=month_label("fecha_transaccion")))
     added = months.agg(*named(old="0L", new="count(*)", fraud_count=FRAUD_COUNT, fraud_amount=fraud_amount()))
-    both = added.union(summary.read().selectExpr("month", "tx_count", "0L", "fraud_count", "fraud_amount"))
+    both = added.union(summary.read(base).selectExpr("month", "tx_count", "0L", "fraud_count", "fraud_amount"))
     figures = named(
         previous_tx_count="sum(old)",
         tx_count="sum(old + new)",
@@ -73,4 +143,4 @@ def add_delivery(summary: KeyedTable, transactions: DataFrame, load_id: str) ->
         fraud_amount="sum(fraud_amount)",
         restated="sum(old) > 0 AND sum(new) > 0",
     )
-    summary.upsert(both.groupBy("month").agg(*figures), loads=[*counted, load_id])
+    summary.upsert(both.groupBy("month").agg(*figures), base, loads=[*_loads(base), load_id])

@@ -224,13 +224,23 @@ def warehouse_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(warehouse.snapshot())
 
 
-def upsert_dimension(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Upsert the later deliveries' cards into a stored card register; each card and what happened to it."""
+def _upserted_in_two(spark: SparkSession, data_dir: str, cutoff: date) -> registers.CardUpdate:
+    """Fill a new card register from the earlier deliveries, and return what the later ones did to it."""
     earlier, later = _split_at(spark, data_dir, cutoff)
     register = registers.card_register(spark, scratch.new_folder(spark, "cards"))
-    registers.upsert_cards(register, earlier.transactions(*CARD_TRAITS))
-    actions = registers.upsert_cards(register, later.transactions(*CARD_TRAITS))
-    return register.read().join(actions, CARDS.id, "left").fillna("kept", "action")
+    registers.upsert_cards(register, earlier.transactions(*CARD_TRAITS), "earlier")
+    return registers.upsert_cards(register, later.transactions(*CARD_TRAITS), "later")
+
+
+def upsert_dimension(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Upsert the later deliveries' cards into a stored card register; each card and what happened to it."""
+    update = _upserted_in_two(spark, data_dir, cutoff)
+    return update.register.read().join(update.actions(), CARDS.id, "left").fillna("kept", "action")
+
+
+def card_register_changes(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """What an upsert of the card register overwrites: each changed attribute with its old and new value."""
+    return _upserted_in_two(spark, data_dir, cutoff).changes()
 
 
 def restate_late_months(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -84,9 +84,9 @@ class KeyedTable:
         deltas = deltas if changes is None else deltas.unionByName(changes)
         return _newest(deltas, self.key, "revision").unionByName(base.join(deltas, list(self.key), "left_anti"))
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first upsert."""
-        return self._merged(self.store.current().folders(_ROWS)).drop("revision")
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the current one; none before the first upsert."""
+        return self._merged((version or self.store.current()).folders(_ROWS)).drop("revision")
 
     def look_up(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
         """The current rows of the keys in a table. Only the files that can hold them are opened."""
@@ -97,8 +97,8 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, base: Version | None = None, **notes: object) -> None:
         """Insert rows with new keys and overwrite those with known keys.
 
-        ``notes`` are published with the rows. An upsert that fails anywhere leaves the table as it was,
-        and so does one that finds the table changed since the version ``base``.
+        ``notes`` are published with the rows, or alone if there are none. An upsert that fails anywhere
+        leaves the table as it was, and so does one that finds the table changed since the version ``base``.
 
         Raises:
             IntegrityError: If a key of ``changes`` is null or repeated, or the table has changed.
@@ -109,6 +109,8 @@ class KeyedTable:
             changes = scratch.materialize(changes.selectExpr(*typed, f"{base.number + 1}L AS revision"))
             sizes, size = dict(base.notes.get("segment_rows", {})), _count_keyed(changes, self.key)
             if not size:
+                if {**base.notes, **notes} != base.notes:
+                    self.store.publish(base, {_ROWS: base.folders(_ROWS)}, **notes)
                 return
             size += sum(sizes.pop(segment) for segment in _outgrown(sizes, size))
             kept = [folder for folder in base.folders(_ROWS) if segment_of(folder) in sizes]

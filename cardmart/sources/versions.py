@@ -93,11 +93,12 @@ class VersionedTables:
         """Make these the folders of those tables, all at once.
 
         Raises:
-            IntegrityError: If another writer has changed one of them since ``base``.
+            IntegrityError: If another writer has changed one of them, or one of the notes, since ``base``.
         """
         with _publishing:
             current = self.current()
             overtaken = [table for table in changes if current.folders(table) != base.folders(table)]
+            overtaken = overtaken or [name for name in notes if current.notes.get(name) != base.notes.get(name)]
             if overtaken:
                 raise IntegrityError(f"Another job has changed {', '.join(overtaken)} meanwhile. Run this one again.")
             version = Version(current.number + 1, {**current.tables, **changes}, {**current.notes, **notes})

@@ -12,6 +12,7 @@ from cardmart.cli import main
 from cardmart.inputs import Inputs
 from cardmart.operators.dimensions import stored_transactions
 from cardmart.operators.screening import INCOMPLETE, MALFORMED, UNRESOLVED
+from cardmart.plans.registers import card_register, monthly_summary
 from cardmart.plans.reports import validated_kpi_rows, write_kpi_tables
 from cardmart.schema import CITIES, DIMENSIONS, FACT, FACT_YEAR, LOADS, MERCHANTS, QUARANTINE, WAREHOUSE_TABLES
 from cardmart.sources.csv import read_csv
@@ -174,6 +175,20 @@ def test_csv_deliveries_get_their_own_day_and_ids_and_malformed_records_stay_out
     assert run("reports", "--only", "financial", feed=paths["feed"], output=paths["output"]) == 1
 
 
+def test_deliveries_keep_a_card_register_and_a_monthly_summary_current(spark, tmp_path):
+    days = {"1": [record()], "2": [record(limite_credito="20000000", es_fraude="1"), record(numero_tarjeta="5")]}
+    for day in ("1", "2", "1"):
+        data = write_folder(tmp_path / day, days[day])
+        delivery = {"feed": f"{data}/transacciones.parquet", "catalogs": data, "load_id": day}
+        assert run("upsert-cards", register=tmp_path / "cards", output=tmp_path, **delivery) == 0
+        assert run("restate-months", summary=tmp_path / "months", **delivery) == 0
+    cards = card_register(spark, f"{tmp_path}/cards").read().select("id_tarjeta", "limite_credito")
+    assert_same_rows(cards, [(1, 20000000), (2, 10000000)])
+    (change,) = spark.read.parquet(f"{tmp_path}/card_changes").collect()
+    assert change == (1, "****-****-****-0001", "limite_credito", "10000000.00", "20000000.00")
+    assert monthly_summary(spark, f"{tmp_path}/months").read().collect() == [("2025-01", 1, 3, 1, 100000, True)]
+
+
 def test_validated_kpis_are_the_warehouses_however_the_feed_spells_its_labels(spark, tmp_path):
     spellings = [("Chía", "convenio", "Café Sol"), ("CHIA", "Convenio", "CAFE  SOL"), ("chia", "otra", "cafe sol")]
     columns = ("ciudad", "categoria_tarjeta", "nombre_comercio")

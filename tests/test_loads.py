@@ -8,6 +8,7 @@ import pytest
 
 from cardmart import scratch
 from cardmart.errors import IntegrityError, MissingInputError, NoAcceptedRowsError
+from cardmart.functions.cards import MASK
 from cardmart.functions.sql import derive
 from cardmart.operators.integrity import find_orphan_keys
 from cardmart.plans import modelling, registers
@@ -17,6 +18,7 @@ from cardmart.plans.loads import full_refresh, incremental_load, prepare_load, r
 from cardmart.plans.maintenance import withdraw_load
 from cardmart.schema import (
     CARD_TRAITS,
+    CARDS,
     CITIES,
     DIMENSIONS,
     FACT,
@@ -286,6 +288,43 @@ def test_upserting_a_thousand_cards_writes_a_thousand_rows(spark, inputs_of, tmp
     assert (len(opened), len(register.read().inputFiles())) == (2, 17)
 
 
+def _card_uses(spark, *uses):
+    """Transactions with only what the register reads, from pairs of a card number and its limit."""
+    rows = table_of(spark, [(at, *use) for at, use in enumerate(uses)], "id_registro bigint, card string, cap int")
+    absent = {trait: f"CAST(NULL AS {CARDS.columns[trait]})" for trait in CARD_TRAITS}
+    return derive(rows, **absent | {"limite_credito": "CAST(cap AS decimal(14,2))"}, numero_enmascarado="card")
+
+
+def test_only_new_and_changed_cards_are_written_and_each_change_is_listed(spark, tmp_path):
+    register = registers.card_register(spark, str(tmp_path))
+    stored = [("10001", 5), ("10002", None), ("10003", 5), ("10004", None), ("10005", 5), ("10006", 5)]
+    registers.upsert_cards(register, _card_uses(spark, *stored))
+    uses = _card_uses(spark, ("10001", 9), *stored[:2], ("10003", None), ("10004", 7), ("10007", None))
+    update = registers.prepare_cards(register, uses)
+    assert _written_by(spark, register, update.publish) == 3
+    assert_same_rows(update.actions(), [*((card, "overwritten") for card in (1, 2, 3, 4)), (7, "inserted")])
+    assert_same_rows(
+        update.changes(),
+        [(3, f"{MASK}0003", "limite_credito", "5.00", None), (4, f"{MASK}0004", "limite_credito", None, "7.00")],
+    )
+    assert_same_rows(register.read().select(CARDS.id, "limite_credito"), enumerate([5, None, None, 7, 5, 5, None], 1))
+    version = register.store.current()
+    assert registers.upsert_cards(register, uses).changes().isEmpty() and register.store.current() == version
+
+
+def test_a_delivery_that_is_sent_again_or_overtaken_does_not_set_cards_back(spark, tmp_path):
+    register, old = registers.card_register(spark, str(tmp_path)), _card_uses(spark, ("7", 5))
+    registers.upsert_cards(register, old, "day 1")
+    overtaken = registers.prepare_cards(register, _card_uses(spark, ("7", 9)), "day 3")
+    # This delivery changes no card, and must be remembered all the same.
+    registers.upsert_cards(register, old, "day 2")
+    with pytest.raises(IntegrityError, match="meanwhile"):
+        overtaken.publish()
+    registers.upsert_cards(register, _card_uses(spark, ("7", 9)), "day 3")
+    assert [registers.upsert_cards(register, old, day) for day in ("day 1", "day 2")] == [None, None]
+    assert register.read().select(CARDS.id, "limite_credito").collect() == [(1, 9)]
+
+
 def test_a_small_delivery_opens_only_the_files_of_its_members(inputs_of, warehouse, monkeypatch):
     monkeypatch.setattr(key_buckets, "BUCKET_ROWS", 4)
     full_refresh(inputs_of([record(nombre_comercio=f"Tienda {number}") for number in range(1, 61)]), warehouse)
@@ -360,6 +399,23 @@ def test_deliveries_of_one_day_all_count_but_a_repeated_load_does_not(spark, inp
     assert summary.read().collect() == [("2025-01", 1, 4, 3, 300000, True)]
 
 
+def test_of_two_deliveries_added_at_once_neither_is_lost(spark, tmp_path, monkeypatch):
+    summary, upsert = registers.monthly_summary(spark, str(tmp_path)), KeyedTable.upsert
+    columns = ("DATE '2025-01-15' AS fecha_transaccion", "1 AS es_fraude", "10.00BD AS monto_transaccion")
+    slow, quick = (spark.range(count).selectExpr(*columns) for count in (1, 2))
+
+    def overtaken(*arguments, **notes):
+        monkeypatch.undo()
+        registers.add_delivery(summary, quick, "quick")
+        upsert(*arguments, **notes)
+
+    monkeypatch.setattr(KeyedTable, "upsert", overtaken)
+    with pytest.raises(IntegrityError, match="meanwhile"):
+        registers.add_delivery(summary, slow, "slow")
+    registers.add_delivery(summary, slow, "slow")
+    assert summary.read().collect() == [("2025-01", 2, 3, 3, 30, True)]
+
+
 def test_a_scope_removes_only_its_own_intermediate_tables(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outer = scratch.materialize(spark.range(3))
