@@ -15,6 +15,8 @@ from cardmart.llm.arrays import offsets_of, owners_of, ranges
 
 # Each pass reads so many positions of every list, and the next one twice as many.
 _FIRST_STRIDE = 4
+# The pairs of a list and a document that are looked up at once. It bounds the memory of a long query.
+LOOKUPS = 1 << 18
 
 
 class Leaders:
@@ -70,9 +72,10 @@ class ImpactLists:
         while weights @ self._impacts[fronts] >= leaders.bar:
             read = ranges(fronts, np.minimum(stride, ends - fronts))
             slots = np.unique(self._slots[read[~seen[read]]])
-            held, positions = self._look_up(lists, slots)
-            seen[positions[held]] = True
-            leaders.offer(self._doc_ids[slots], weights @ (self._impacts[positions] * held))
+            for some in np.array_split(slots, 1 + len(lists) * len(slots) // LOOKUPS):
+                held, positions = self._look_up(lists, some)
+                seen[positions[held]] = True
+                leaders.offer(self._doc_ids[some], weights @ (self._impacts[positions] * held))
             fronts = np.array([marks.find(0, *span) for span in zip(fronts.tolist(), ends.tolist())])
             lists, weights, ends, fronts = (values[fronts >= 0] for values in (lists, weights, ends, fronts))
             scored, stride = scored + len(slots), 2 * stride

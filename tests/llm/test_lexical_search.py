@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -65,6 +66,19 @@ def test_positions_seen_by_lookups_end_the_search_sooner():
     assert leaders.scores.tolist() == [190] * 8
 
 
+def test_a_query_of_thousands_of_terms_needs_little_memory():
+    """Each of 2,000 lists has four documents of its own, so one pass makes 16 million lookups."""
+    slots, leaders = np.arange(8000), Leaders(3)
+    lists = ImpactLists(slots, np.full(2000, 4), slots, 1 + slots % 3000)
+    tracemalloc.start()
+    try:
+        lists.search(np.arange(2000), np.ones(2000, np.int64), leaders)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert leaders.doc_ids.tolist() == [2999, 5999, 2998] and peak < 20 << 20
+
+
 @pytest.fixture(scope="module")
 def corpus():
     rng = random.Random(21)
