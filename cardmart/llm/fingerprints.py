@@ -78,21 +78,39 @@ def _agreeing(one: Column, other: Column) -> Column:
     return F.array_position(F.array_append(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), False), False) - 1
 
 
+def _without_common_start(pair: Column) -> Column:
+    """An array of two arrays, both without the leading elements that they have in common."""
+
+    def shortened(both: Column) -> Column:
+        def after(shared: Column) -> Column:
+            return F.transform(both, lambda own: F.slice(own, shared + 1, F.size(own)))
+
+        return _given(_agreeing(both[0], both[1]).cast("int"), after)
+
+    return _given(pair, shortened)
+
+
+def changed_paragraphs(old_text: Column | str, new_text: Column | str) -> Column:
+    """An array of the old and the new paragraphs from the first change to the last. A null text has none."""
+
+    def backwards(pair: Column) -> Column:
+        return F.transform(pair, lambda own: F.reverse(own))
+
+    rests = _without_common_start(F.array(paragraphs(old_text), paragraphs(new_text)))
+    return backwards(_without_common_start(backwards(rests)))
+
+
 def revised(known: Column | str, old_text: Column | str, new_text: Column | str) -> Column:
-    """The fingerprint of the new text, from the ``known`` one of the old text.
+    """The fingerprint of the new text, from the ``known`` one of the old text; null if that is null.
 
-    The paragraphs that both begin with are not hashed again. The old ones after them are deleted from
-    the fingerprint, and the new ones inserted.
+    The paragraphs that both begin or end with are not hashed again. The old ones between them are
+    deleted from the fingerprint, and the new ones inserted.
     """
 
-    def from_first_change(texts: Column) -> Column:
-        def update(kept: Column) -> Column:
-            gone, come = (of_paragraphs(F.slice(texts[side], kept + 1, F.size(texts[side]))) for side in (0, 1))
-            return add(subtract(known, gone), come)
-
-        return _given(_agreeing(texts[0], texts[1]).cast("int"), update)
+    def exchanged(pair: Column) -> Column:
+        return add(subtract(known, of_paragraphs(pair[0])), of_paragraphs(pair[1]))
 
-    return _given(F.array(paragraphs(old_text), paragraphs(new_text)), from_first_change)
+    return _given(changed_paragraphs(old_text, new_text), exchanged)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

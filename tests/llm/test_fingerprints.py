@@ -58,6 +58,20 @@ def test_insertions_deletions_and_revisions_equal_hashing_anew(spark):
     assert set(hashed.select(laws).collect()) == {(True, True, True)}
 
 
+def test_an_edit_anywhere_in_a_long_text_touches_only_its_own_paragraphs(spark):
+    body = "\n".join(map(str, range(5_000)))
+    edits = [
+        (f"title\n{body}", f"heading\n{body}", [["title"], ["heading"]]),
+        (f"{body}\n{body}", f"{body}\na\nb\n{body}", [[], ["a", "b"]]),
+        (f"{body}\nend", body, [["end"], []]),
+        ("a\na\na", "a\na", [["a"], []]),
+        (body, body, [[], []]),
+        (None, "a", [[], ["a"]]),
+    ]
+    pairs = table_of(spark, edits, "old string, new string")
+    assert pairs.select(fingerprints.changed_paragraphs("old", "new")).collect() == [edit[2:] for edit in edits]
+
+
 def test_sums_wrap_round_and_come_back(spark):
     extremes = table_of(spark, [([2**31 - 1] * LANES, [2] * LANES)] * 3, "fingerprint array<int>, two array<int>")
     above = fingerprints.add("fingerprint", "two")
