@@ -17,6 +17,11 @@ from cardmart.sources.csv_records import read_records
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A gzip file is read by one task, but a bzip2 file is split like a plain one.
+_ENDINGS = (".csv", ".csv.gz", ".csv.bz2")
+# The glob pattern for the CSV files of a folder.
+CSV_FILES = f"*{{{','.join(_ENDINGS)}}}".replace("csv", "[cC][sS][vV]")
+
 # A quote is special only at the start of a field. All quantifiers are possessive, so matching
 # needs no stack and no backtracking however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
@@ -25,7 +30,7 @@ _CLOSED_FIELDS = re.compile(r'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+(?:,|\Z))*+')
 
 def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether a path names CSV files or a folder that holds some."""
-    return path.lower().endswith((".csv", ".csv.gz")) or files.exists(spark, f"{path}/*.{{csv,csv.gz}}")
+    return path.lower().endswith(_ENDINGS) or files.exists(spark, f"{path}/{CSV_FILES}")
 
 
 def split_fields(record: str) -> str:

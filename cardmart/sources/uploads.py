@@ -14,7 +14,7 @@ from cardmart.functions.sql import literal, literals
 from cardmart.functions.text import without_markers
 from cardmart.operators.numbering import number_rows
 from cardmart.schema import FEED_COLUMNS, MALFORMED_FIELDS
-from cardmart.sources.csv import is_csv, split_fields
+from cardmart.sources.csv import CSV_FILES, is_csv, split_fields
 
 UPLOAD_SCHEMA = "id_archivo bigint, nombre_archivo string, fecha_lote date, contenido string"
 
@@ -28,7 +28,7 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet table of uploaded files, or a folder's CSV files numbered in the order of their names."""
     if not is_csv(spark, path):
         return spark.read.schema(UPLOAD_SCHEMA).parquet(path)
-    texts = spark.read.text(path, wholetext=True, pathGlobFilter="*.{csv,csv.gz}")
+    texts = spark.read.text(path, wholetext=True, pathGlobFilter=CSV_FILES)
     files = texts.selectExpr("_metadata.file_path AS nombre_archivo", "value AS contenido")
     return number_rows(files, ["nombre_archivo"], "id_archivo")
 

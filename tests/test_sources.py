@@ -1,5 +1,6 @@
 """Reading feeds, catalogs and uploaded files. The malformed files are made up for the tests."""
 
+import bz2
 import csv
 import io
 import itertools
@@ -76,6 +77,19 @@ def test_quoted_line_breaks_are_read_by_many_tasks_as_python_reads_them(spark, t
     assert feed.selectExpr("spark_partition_id()").distinct().count() > 3
 
 
+def test_a_bzip2_file_is_read_by_many_tasks_whatever_the_case_of_its_name(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    chance = random.Random(3)
+    text = feed_csv([record(nombre_cliente=f'{chance.random()}\n"{"x" * (at % 300)}",\r\n') for at in range(2000)])
+    (tmp_path / "FEED.CSV.bz2").write_bytes(bz2.compress(text.encode(), compresslevel=1))
+    feed = read_feed(spark, str(tmp_path), delivery=CsvDelivery(first_id=2))
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    _, records = _parsed_by_python([(1, text)])
+    assert_same_rows(feed.drop("fecha_lote"), [row[1:] for row in records])
+    assert feed.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert_same_rows(scan_uploads(read_uploads(spark, str(tmp_path))), records)
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
 def test_no_row_is_fetched_for_a_split_or_for_a_file(spark, tmp_path, configure, monkeypatch, broadcast_bytes):
     settings = {"files.maxPartitionBytes": "900", "files.openCostInBytes": "0", "files.maxPartitionNum": "6"}
