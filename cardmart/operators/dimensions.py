@@ -138,7 +138,12 @@ def resolve_keys(transactions: DataFrame, members: Mapping[Dimension, DataFrame]
 
 
 def build_fact(transactions: DataFrame, keys: DataFrame, fact_ids: DataFrame) -> DataFrame:
-    """One fact row per transaction, repeats included. All three sides are unique in ``id_registro``."""
+    """One fact row per transaction, repeats included. All three sides are unique in ``id_registro``.
+
+    All three grow with the feed, so none is broadcast. Spark sizes a few columns of a wide table by
+    their share of its declared width, and would take many millions of fact ids for a small table.
+    """
+    keys, fact_ids = keys.hint("merge"), fact_ids.hint("merge")
     measures = project(transactions, (*POSITION_COLUMNS, *MEASURES), **{FACT_YEAR: "year(fecha_transaccion)"})
     return measures.join(keys, "id_registro").join(fact_ids, "id_registro").selectExpr(*FACT.stored_columns)
 

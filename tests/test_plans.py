@@ -132,3 +132,9 @@ def test_a_small_delivery_does_not_shuffle_the_stored_dimension(spark, monkeypat
     members = find_members(delivery, MERCHANTS, known).select("id_comercio", "is_new")
     assert_same_rows(members, [(499_998, False), (499_999, False), (500_000, True), (500_001, True)])
     assert re.search("BroadcastHashJoin .* LeftSemi", plans[0])
+
+
+def test_no_table_with_a_row_for_each_fact_is_broadcast_however_small_it_looks(inputs_of):
+    fact = model_feed(inputs_of(GOLDEN)).fact
+    assert sorted(row.id_transaccion for row in fact.collect()) == [1, 2, 3, 4, 5]
+    assert "Broadcast" not in executed_plan(fact)
