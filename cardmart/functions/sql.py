@@ -56,6 +56,15 @@ def project(rows: DataFrame, kept: Iterable[str], /, **expressions: str) -> Data
     return rows.selectExpr(*(f"{expression} AS `{name}`" for name, expression in columns.items()))
 
 
+def unfused(expression: str) -> str:
+    """The same value, in a form that keeps its projection out of whole-stage code generation.
+
+    Fused, a wide projection becomes one method that is too long for the JVM to compile, so every row is
+    interpreted. A projection that holds a lambda is not fused, and Spark cuts it into short methods.
+    """
+    return f"if(exists(array(true), always -> always), {expression}, NULL)"
+
+
 def computed_once(rows: DataFrame, passed: Sequence[str], computed: Sequence[str]) -> DataFrame:
     """Both kinds of columns, such that a later filter reaches the scan only if it reads just the ``passed`` ones.
 

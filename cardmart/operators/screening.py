@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cardmart.functions.sql import derive, named, project
+from cardmart.functions.sql import derive, named, project, unfused
 from cardmart.functions.text import is_missing
 from cardmart.operators.cleaning import mask_card_numbers, name_fixes, parsers
 from cardmart.operators.lookups import Lookups, key_column
@@ -98,7 +98,7 @@ def screen(feed: DataFrame, lookups: Lookups, rules: Rules = DEFAULT_RULES) -> D
     # Every further projection would copy some forty columns again, so all the rest is one.
     rows, labels = lookups.labels(rows)
     rows, ids = lookups.ids(rows)
-    completed = {**name_fixes(rules), **labels, **ids, "motivo_rechazo": _reason(ids, columns)}
+    completed = {**name_fixes(rules), **labels, **ids, "motivo_rechazo": unfused(_reason(ids, columns))}
     if set(MEASURE_INPUTS) <= set(columns):
         completed |= measures(rules)
     if "registro" in columns:

@@ -91,3 +91,11 @@ def test_catalogs_too_large_for_constants_are_joined_with_the_same_result(spark,
     accepted = Inputs.from_folder(spark, hostile_folder).accepted()
     assert "Join" in executed_plan(accepted)
     assert_same_rows(accepted, stated_result(hostile_folder, "accepted_transactions").fetchall())
+
+
+def test_cleaning_generates_no_method_that_is_too_long_for_the_jvm_to_compile(spark, inputs_of):
+    plan = inputs_of(GOLDEN).accepted()._jdf.queryExecution().executedPlan()
+    generated = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan)
+    stages = [generated.apply(at) for at in range(generated.size())]
+    sizes = [stage._3().maxMethodCodeSize() for stage in stages]
+    assert 0 < max(sizes) <= 8000, sizes
