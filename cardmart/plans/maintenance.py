@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 from collections import defaultdict
@@ -119,6 +120,12 @@ def _by_new_level(merges: list[tuple[Folders, list[int]]], target_bytes: int) ->
     return levels
 
 
+def _merge_in_order(change: Change, table: Table, folders: Folders, file_count: int) -> None:
+    # In the order of their ids, the rows of a load stay together, and readers can skip the others.
+    ordered = change.read(table, folders).repartitionByRange(file_count, table.id)
+    change.add(table, ordered.sortWithinPartitions(*table.partition_by, table.id), instead_of=folders)
+
+
 def _compact_table(warehouse: Warehouse, change: Change, table: Table, target_bytes: int) -> None:
     # Merged rows compress better, so the new files may be small enough to be merged once more.
     while merges := list(_merges(file_sizes(warehouse, table, change.folders(table)), target_bytes)):
@@ -126,10 +133,10 @@ def _compact_table(warehouse: Warehouse, change: Change, table: Table, target_by
             for level, folders in _by_new_level(merges, target_bytes).items():
                 change.add(table, change.read(table, folders), instead_of=folders, level=level)
             continue
-        for folders, sizes in merges:
-            # In the order of their ids, the rows of a load stay together, and readers can skip the others.
-            ordered = change.read(table, folders).repartitionByRange(math.ceil(sum(sizes) / target_bytes), table.id)
-            change.add(table, ordered.sortWithinPartitions(*table.partition_by, table.id), instead_of=folders)
+        # One task writes each file, so a single partition would leave most cores idle.
+        file_counts = ((folders, math.ceil(sum(sizes) / target_bytes)) for folders, sizes in merges)
+        for group in itertools.batched(file_counts, warehouse.spark.sparkContext.defaultParallelism):
+            side_by_side(warehouse.spark, (partial(_merge_in_order, change, table, *merge) for merge in group))
 
 
 def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:

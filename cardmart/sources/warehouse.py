@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, fields
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,13 +60,17 @@ class Progress:
 
 
 class Change:
-    """Writes to a warehouse that nobody sees before ``publish``. Different tables may be written side by side."""
+    """Writes to a warehouse that nobody sees before ``publish``.
+
+    Different tables may be written side by side, and so may different folders of the fact.
+    """
 
     def __init__(self, store: VersionedTables):
         self.store = store
         self.base = store.current()
         self._folders: dict[str, Folders] = {}
         self._last_ids: dict[str, int] = {}
+        self._listing = Lock()
 
     @property
     def progress(self) -> Progress:
@@ -115,7 +120,8 @@ class Change:
                 level = key_buckets.level_for(count) if level is None else level
                 rows = key_buckets.spread(rows, table.natural_key, level)
         written, replaced = self.store.write(table.name, rows, table.partition_by), set(instead_of)
-        self._folders[table.name] = [folder for folder in self.folders(table) if folder not in replaced] + written
+        with self._listing:
+            self._folders[table.name] = [folder for folder in self.folders(table) if folder not in replaced] + written
         return written
 
     def extend(self, table: Table, rows: DataFrame, load_number: int) -> None:

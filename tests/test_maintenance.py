@@ -1,6 +1,7 @@
 """Withdrawing loads, compacting files and auditing what is stored."""
 
 import shutil
+import threading
 
 import pytest
 
@@ -154,3 +155,19 @@ def test_the_compacted_tables_hold_what_sql_says(spark, hostile_folder):
     sums = stated.aggregate("table_name, count(*), sum(id), sum(null_cells)")
     assert_same_rows([row[:4] for row in rows], sums.fetchall())
     assert all(row.files_after < row.files_before for row in rows)
+
+
+def test_the_years_of_the_fact_are_merged_side_by_side(loaded, inputs_of, monkeypatch):
+    incremental_load(inputs_of([record(fecha_transaccion="2024-12-30")]), loaded, "thursday")
+    before, write, both_years = stored_rows(loaded), loaded.store.write, threading.Barrier(2, timeout=20)
+
+    def write_together(name, *arguments):
+        if name == FACT.name:
+            both_years.wait()
+        return write(name, *arguments)
+
+    monkeypatch.setattr(type(loaded.spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(type(loaded.store), "write", staticmethod(write_together))
+    compact_warehouse(loaded)
+    assert stored_rows(loaded) == before
+    assert _file_counts(loaded)[-1] == 2
