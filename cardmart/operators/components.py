@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 
 from cardmart.functions.sql import named
 from cardmart.operators.summaries import join_summary
-from cardmart.scratch import materialize, result_of
+from cardmart.scratch import materialize, materialize_ids, result_of
 
 
 def _simple_graph(edges: DataFrame, a: str, b: str) -> DataFrame:
     ends = edges.where(f"{a} <> {b}").selectExpr(f"least({a}, {b}) AS a", f"greatest({a}, {b}) AS b")
-    return materialize(ends.distinct())
+    return ends.distinct()
 
 
 def _precedence(node: str, pass_number: int) -> str:
@@ -32,23 +32,24 @@ def _leaders(edges: DataFrame, pass_number: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours comes first."""
     a, b, leader = (_precedence(node, pass_number) for node in ("a", "b", "leader"))
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"if({a} < {b}, a, b) AS leader")
-    return materialize(offers.groupBy("node").agg(*named(leader=f"min_by(leader, {leader})")))
+    return offers.groupBy("node").agg(*named(leader=f"min_by(leader, {leader})"))
 
 
 def _labelled(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    passes = []
-    edges = _simple_graph(edges, "a", "b")
-    while not edges.isEmpty():
-        leaders = _leaders(edges, len(passes))
+    passes, sizes = [], []
+    edges = materialize(_simple_graph(edges, "a", "b"))
+    while size := edges.count():
+        leaders = materialize_ids(_leaders(edges, len(passes)), size)
         passes.append(leaders)
+        sizes.append(size)
         merged = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
-        edges = _simple_graph(merged, "leader_a", "leader_b")
+        edges = materialize_ids(_simple_graph(merged, "leader_a", "leader_b"), size)
 
     # Follow the leaders back from the last pass, so that each join is no larger than its pass.
     final = passes.pop() if passes else edges
-    for leaders in reversed(passes):
+    for leaders, size in reversed(list(zip(passes, sizes))):
         followed = leaders.join(final.toDF("leader", "last"), "leader", "left")
-        final = followed.selectExpr("node", "coalesce(last, leader)")
+        final = materialize_ids(followed.selectExpr("node", "coalesce(last, leader) AS leader"), size)
     labelled = nodes.join(final.toDF(node, "_leader"), node, "left")
     return labelled.selectExpr(*nodes.columns, f"coalesce(_leader, {node}) AS component")
 

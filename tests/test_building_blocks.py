@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from cardmart import scratch
 from cardmart.operators import sequences
 from cardmart.operators.components import connected_components, link_sharers
 from cardmart.operators.numbering import number_rows
@@ -111,3 +112,20 @@ def test_nearest_entries_are_those_that_all_pairs_would_give(spark, reach):
     keys = table_of(spark, [(1, word) for word in words] + [(2, "a")], "list int, word string")
     listed = table_of(spark, [(1, *entry) for entry in entries], "list int, id bigint, word string")
     assert_same_rows(nearest_entries(keys, listed, "list", "word", reach), [*expected, (2, "a", None, None)])
+
+
+@pytest.mark.usefixtures("many_small_partitions")
+def test_the_passes_over_a_small_graph_write_no_file_for_every_shuffle_partition(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    tables, write = [], scratch._written
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+
+    def note_files(rows, path):
+        written = write(rows, path)
+        tables.append(len(written.inputFiles()))
+        return written
+
+    monkeypatch.setattr(scratch, "_written", note_files)
+    edges = spark.range(200).where("id % 4 > 0").selectExpr("id - 1 AS a", "id AS b")
+    assert connected_components(spark.range(200), "id", edges).select("component").distinct().count() == 50
+    assert max(tables[1:-1]) == 2
