@@ -140,3 +140,19 @@ def test_short_wordless_and_very_long_texts(spark):
     texts = [None, "", "!!!", "???", "One two", "one, TWO!", "two one", *map(" ".join, (long, edited(rng, long, 900)))]
     classes = classes_of(by_id(near_duplicate_classes(table(spark, enumerate(texts)))))
     assert classes == groups_of(range(len(texts)), [(0, 1), (4, 5), (7, 8)])
+
+
+def test_one_outlier_does_not_make_a_large_family_list_the_shingles_of_each_member(spark, monkeypatch):
+    rng, shingles_of, listed = random.Random(2), near_dedup._shingles_of, []
+    base = words(rng, 150)
+
+    def counting(*arguments):
+        shingles = shingles_of(*arguments)
+        listed.append(shingles.count())
+        return shingles
+
+    monkeypatch.setattr(near_dedup, "_shingles_of", counting)
+    texts = [*(edited(rng, base, 1) for _ in range(400)), base[:105] + words(rng, 45)]
+    rows = by_id(near_duplicate_classes(table(spark, enumerate(map(" ".join, texts)))))
+    assert classes_of(rows) == {frozenset(range(400)), frozenset([400])}
+    assert 0 < sum(listed) <= 2 * 150
