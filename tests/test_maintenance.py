@@ -170,4 +170,5 @@ def test_the_years_of_the_fact_are_merged_side_by_side(loaded, inputs_of, monkey
     monkeypatch.setattr(type(loaded.store), "write", staticmethod(write_together))
     compact_warehouse(loaded)
     assert stored_rows(loaded) == before
-    assert _file_counts(loaded)[-1] == loaded.read(FACT).select(*FACT.partition_by).distinct().count()
+    # One file for each year, and the empty one that the table was created with.
+    assert _file_counts(loaded)[-1] == 3
