@@ -186,9 +186,10 @@ def _undecided(members: DataFrame, classes: DataFrame, profiles: DataFrame, meth
     ranked = stored(classes.join(ranks, "component").select("node", "rank", "peers"))
     entries = members.select("bucket", "band", "node").join(ranked, "node")
     mixed = stored(entries.groupBy("bucket").agg(*named(least="min(rank)", top="max(rank)")).where("least < top"))
-    entries = stored(entries.join(mixed, "bucket"))
-    guests = entries.where(f"rank < top OR NOT {hosting}")
-    present = stored(entries.where(hosting).selectExpr("bucket", "rank AS host").distinct())
+    guests = stored(entries.join(mixed, "bucket").where(f"rank < top OR NOT {hosting}"))
+    # A host takes one row for each of its buckets, however many of its members lie there.
+    occupied = entries.where(hosting).selectExpr("bucket", "rank AS host").distinct()
+    present = stored(occupied.join(mixed, "bucket", "left_semi"))
     hosts = derive(ranked, host="rank").join(present, "host", "left_semi")
 
     holders = stored(guests.select(ranked.columns).distinct())

@@ -156,3 +156,20 @@ def test_one_outlier_does_not_make_a_large_family_list_the_shingles_of_each_memb
     rows = by_id(near_duplicate_classes(table(spark, enumerate(map(" ".join, texts)))))
     assert classes_of(rows) == {frozenset(range(400)), frozenset([400])}
     assert 0 < sum(listed) <= 2 * 150
+
+
+def test_one_outlier_does_not_make_a_large_family_list_its_members_in_each_shared_bucket(spark, monkeypatch):
+    rng, store, listed = random.Random(2), near_dedup.materialize_ids, []
+    base = words(rng, 150)
+
+    def counting(rows, size):
+        stored = store(rows, size)
+        if {"bucket", "node"} <= set(stored.columns):
+            listed.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(near_dedup, "materialize_ids", counting)
+    texts = [*(edited(rng, base, 1) for _ in range(400)), base[:105] + words(rng, 45)]
+    rows = by_id(near_duplicate_classes(table(spark, enumerate(map(" ".join, texts)))))
+    assert classes_of(rows) == {frozenset(range(400)), frozenset([400])}
+    assert 0 < max(listed) <= len(texts) + OrderMinHash().sketches
