@@ -173,3 +173,21 @@ def test_one_outlier_does_not_make_a_large_family_list_its_members_in_each_share
     rows = by_id(near_duplicate_classes(table(spark, enumerate(map(" ".join, texts)))))
     assert classes_of(rows) == {frozenset(range(400)), frozenset([400])}
     assert 0 < max(listed) <= len(texts) + OrderMinHash().sketches
+
+
+def test_the_former_texts_of_a_large_family_are_not_listed_in_each_shared_bucket_either(spark, monkeypatch):
+    rng, store, listed = random.Random(3), near_dedup.materialize_ids, []
+    base = words(rng, 150)
+
+    def counting(rows, size):
+        stored = store(rows, size)
+        if {"bucket", "node"} <= set(stored.columns):
+            listed.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(near_dedup, "materialize_ids", counting)
+    uncut = [*(edited(rng, base, 1) for _ in range(400)), base[:115] + words(rng, 35)]
+    docs = table(spark, enumerate(" ".join(words(rng, 20)) for _ in uncut))
+    rows = by_id(near_duplicate_classes(docs, former=table(spark, enumerate(map(" ".join, uncut)))))
+    assert classes_of(rows) == {frozenset(range(400)), frozenset([400])}
+    assert 0 < max(listed) <= len(uncut) + OrderMinHash().sketches
