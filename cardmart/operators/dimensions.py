@@ -20,6 +20,7 @@ from cardmart.schema import (
     DIMENSIONS,
     FACT,
     FACT_YEAR,
+    KEY_BUCKET,
     MEASURES,
     POSITION_COLUMNS,
     PROVINCES,
@@ -27,7 +28,7 @@ from cardmart.schema import (
     Dimension,
     Table,
 )
-from cardmart.scratch import materialize
+from cardmart.scratch import materialize, materialize_ids
 
 FLAT_COLUMNS = (
     "id_transaccion",
@@ -111,6 +112,9 @@ def find_members(transactions: DataFrame, dimension: Dimension, stored: StoredMe
     key = {column: dimension.source(column) for column in dimension.natural_key}
     first_values = {column: f"min_by({column}, id_registro)" for column in dimension.first_seen}
     members = transactions.groupBy(*named(**key)).agg(*named(first_id="min(id_registro)", **first_values))
+    if stored is not None and KEY_BUCKET in dimension.partition_by:
+        # Sized by their share of the wide transactions, a million members would pass for few enough to broadcast.
+        members = materialize_ids(members, transactions.count())
     numbered = assign_surrogate_keys(members, dimension.id, dimension.natural_key, stored)
     columns = (f"{dimension.computed.get(column, column)} AS {column}" for column in dimension.stored_columns)
     return numbered.selectExpr(*columns, "is_new")

@@ -138,3 +138,16 @@ def test_no_table_with_a_row_for_each_fact_is_broadcast_however_small_it_looks(i
     fact = model_feed(inputs_of(GOLDEN)).fact
     assert sorted(row.id_transaccion for row in fact.collect()) == [1, 2, 3, 4, 5]
     assert "Broadcast" not in executed_plan(fact)
+
+
+def test_the_members_of_a_large_delivery_are_not_broadcast_however_wide_its_table(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    columns = ["md5(string(id)) AS comercio_key", "'Tienda' AS nombre_comercio", "1L AS id_categoria_comercio"]
+    empty = [f"string(NULL) AS empty{at}" for at in range(60)]
+    stored = materialize(spark.range(1, 20_001).selectExpr("id AS id_comercio", *columns))
+    delivery = materialize(spark.range(10_001, 30_001, 1, 1).selectExpr("id AS id_registro", *columns, *empty))
+    plans = []
+    monkeypatch.setattr(dimensions, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    members = find_members(delivery, MERCHANTS, StoredMembers.unindexed(20_000, stored))
+    assert_same_rows(members.select("id_comercio", "is_new"), [(at, at > 20_000) for at in range(10_001, 30_001)])
+    assert "LeftSemi" in plans[0] and "Broadcast" not in plans[0]
