@@ -30,6 +30,9 @@ from cardmart.schema import (
 )
 from cardmart.scratch import materialize, materialize_ids
 
+# The most members that the driver may gather for a join with the facts.
+BROADCAST_MEMBERS = 500_000
+
 FLAT_COLUMNS = (
     "id_transaccion",
     "nombre_cliente",
@@ -160,11 +163,16 @@ def latest_members(transactions: DataFrame, key: Sequence[str], attributes: Sequ
 
 
 def join_dimensions(tables: Mapping[Table, DataFrame], dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
-    """Each fact with the columns of its members, under the names they have in a transaction."""
+    """Each fact with the columns of its members, under the names they have in a transaction.
+
+    A large dimension is not broadcast, however few of its columns are used later.
+    """
     rows = tables[FACT].selectExpr(*FACT.stored_columns)
     for dimension in dimensions:
         columns = (f"{column} AS {dimension.source(column)}" for column in dimension.stored_columns)
-        rows = rows.join(tables[dimension].selectExpr(*columns), dimension.id, "left")
+        members = tables[dimension].selectExpr(*columns)
+        is_large = KEY_BUCKET in dimension.partition_by and members.count() > BROADCAST_MEMBERS
+        rows = rows.join(members.hint("merge") if is_large else members, dimension.id, "left")
     return rows
 
 

@@ -151,3 +151,14 @@ def test_the_members_of_a_large_delivery_are_not_broadcast_however_wide_its_tabl
     members = find_members(delivery, MERCHANTS, StoredMembers.unindexed(20_000, stored))
     assert_same_rows(members.select("id_comercio", "is_new"), [(at, at > 20_000) for at in range(10_001, 30_001)])
     assert "LeftSemi" in plans[0] and "Broadcast" not in plans[0]
+
+
+def test_a_large_dimension_is_not_broadcast_to_the_facts_however_few_columns_are_used(inputs_of, monkeypatch):
+    tables = {table: materialize(rows) for table, rows in model_feed(inputs_of(GOLDEN)).tables.items()}
+    columns = ("id_registro", "genero", "id_categoria_tarjeta", "anio", "id_categoria_comercio", "id_ciudad")
+    small = dimensions.join_dimensions(tables).select(*columns)
+    monkeypatch.setattr(dimensions, "BROADCAST_MEMBERS", 0)
+    large = dimensions.join_dimensions(tables).select(*columns)
+    assert executed_plan(small).count("BroadcastHashJoin") == 5
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", executed_plan(large))) == {"id_tiempo", "id_ubicacion"}
+    assert_same_rows(large, small)
