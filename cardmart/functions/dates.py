@@ -47,7 +47,8 @@ _FREE_LAYOUTS = ("D #M Y", "#M D Y", "Y #M D", "D M Y", "M D Y", "Y M D")
 def _rewrite_rule(layouts: Sequence[str]) -> tuple[str, str]:
     """One pattern for all layouts, and the replacement that turns a match into year-month-day.
 
-    Groups of the layouts that did not match are empty, so the replacement simply lists them all.
+    Groups of the layouts that did not match are empty, so the replacement simply lists them all. A text
+    that fits none matches with all of them empty, which is no date, so one pass does for every text.
     """
     alternatives, fields = [], []
     for layout in layouts:
@@ -59,7 +60,7 @@ def _rewrite_rule(layouts: Sequence[str]) -> tuple[str, str]:
         alternatives.append("".join(parts.get(symbol, rf"\Q{symbol}\E") for symbol in layout))
         fields += order
     groups = ["".join(f"${group}" for group, symbol in enumerate(fields, 1) if symbol == part) for part in "YMD"]
-    return rf"^{SPACE}*+(?:{'|'.join(alternatives)}){SPACE}*+\z", "-".join(groups)
+    return rf"^(?:{SPACE}*+(?:{'|'.join(alternatives)}){SPACE}*+\z|(?s:.*+))", "-".join(groups)
 
 
 def parse_date(text: str, layouts: Sequence[str] = DATE_LAYOUTS) -> str:
@@ -69,7 +70,7 @@ def parse_date(text: str, layouts: Sequence[str] = DATE_LAYOUTS) -> str:
     every format that they try in vain.
     """
     pattern, replacement = map(literal, _rewrite_rule(layouts))
-    rewritten = f"if({text} RLIKE {pattern}, regexp_replace({text}, {pattern}, {replacement}), NULL)"
+    rewritten = f"regexp_replace({text}, {pattern}, {replacement})"
     if layouts[0] == "Y-M-D":
         rewritten = rf"if({text} RLIKE r'^{_YEAR}-[01][0-9]-[0-3][0-9]\z', {text}, {rewritten})"
     return f"try_cast({rewritten} AS date)"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from cardmart.functions.text import is_missing, trim
+from cardmart.functions.sql import literals
+from cardmart.functions.text import READER_MARKERS, trim
 from cardmart.schema import EXACT
 
 _PLAIN = r"^-?[0-9]++\.?[0-9]*+\z"
@@ -10,6 +11,8 @@ _COMMA_AFTER_DOTS = r"\.[^.,]*+,[^.]*+\z"
 _DOT_AFTER_COMMAS = r",[^.,]*+\.[^,]*+\z"
 _LONE_COMMA_BEFORE_CENTS = r"^[^.,]*+,(?:[^0-9.,-]*+[0-9-]){1,2}[^0-9.,-]*+\z"
 _LONE_DOT = r"^[^.,]*+\.[^.,]*+\z"
+# No other spelling of a missing value has a digit, so none could pass for a number.
+_MARKERS_WITH_DIGITS = literals(marker for marker in READER_MARKERS if any(map(str.isdigit, marker)))
 
 
 def parse_number(text: str) -> str:
@@ -19,12 +22,14 @@ def parse_number(text: str) -> str:
     mark. A lone dot is always the mark, and a lone comma only before one or two digits. Other
     commas and dots group thousands, so ``1,234`` is 1234 but ``1.234`` is 1.234.
     """
+    has_comma, has_dot = f"contains({text}, ',')", f"contains({text}, '.')"
+    comma_is_later = f"contains(substring_index({text}, '.', -1), ',')"
     return f"""try_cast(CASE
-        WHEN {text} RLIKE r'{_PLAIN}' THEN {text}
-        WHEN {is_missing(text)} THEN NULL
-        WHEN {text} RLIKE r'{_LONE_COMMA_BEFORE_CENTS}|{_COMMA_AFTER_DOTS}'
+        WHEN NOT {has_comma} AND {text} RLIKE r'{_PLAIN}' THEN {text}
+        WHEN {text} IN ({_MARKERS_WITH_DIGITS}) THEN NULL
+        WHEN {has_comma} AND if({has_dot}, {comma_is_later}, {text} RLIKE r'{_LONE_COMMA_BEFORE_CENTS}')
             THEN replace(regexp_replace({text}, '[^0-9,-]', ''), ',', '.')
-        WHEN {text} RLIKE r'{_LONE_DOT}|{_DOT_AFTER_COMMAS}' THEN regexp_replace({text}, '[^0-9.-]', '')
+        WHEN {has_dot} AND ({has_comma} OR {text} RLIKE r'{_LONE_DOT}') THEN regexp_replace({text}, '[^0-9.-]', '')
         WHEN {text} RLIKE '[0-9]' THEN regexp_replace({text}, '[^0-9-]', '')
     END AS {EXACT})"""
 

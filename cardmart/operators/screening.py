@@ -62,11 +62,12 @@ _ESSENTIALS = (
 )
 
 
-def _reason(ids: Mapping[str, str], columns: Sequence[str]) -> str:
+def _failures(ids: Mapping[str, str], columns: Sequence[str]) -> dict[str, str]:
+    """Each reason to reject a record with its condition, in order of precedence."""
+    malformed = {MALFORMED: f"{MALFORMED_FIELDS} IS NOT NULL"} if MALFORMED_FIELDS in columns else {}
     lacks_essential = " OR ".join(["_lacks_name", *(f"{value} IS NULL" for value in _ESSENTIALS)])
-    lacks_key = (f"WHEN {ids[catalog.id]} IS NULL THEN '{UNRESOLVED}{catalog.id}'" for catalog in REQUIRED_CATALOGS)
-    malformed = f"WHEN {MALFORMED_FIELDS} IS NOT NULL THEN '{MALFORMED}'" if MALFORMED_FIELDS in columns else ""
-    return f"CASE {malformed} WHEN {lacks_essential} THEN '{INCOMPLETE}' {' '.join(lacks_key)} END"
+    lacks_key = {UNRESOLVED + catalog.id: f"{ids[catalog.id]} IS NULL" for catalog in REQUIRED_CATALOGS}
+    return {**malformed, INCOMPLETE: lacks_essential, **lacks_key}
 
 
 def unneeded_columns(wanted: Iterable[str]) -> list[str]:
@@ -98,11 +99,14 @@ def screen(feed: DataFrame, lookups: Lookups, rules: Rules = DEFAULT_RULES) -> D
     # Every further projection would copy some forty columns again, so all the rest is one.
     rows, labels = lookups.labels(rows)
     rows, ids = lookups.ids(rows)
-    completed = {**name_fixes(rules), **labels, **ids, "motivo_rechazo": unfused(_reason(ids, columns))}
+    failures = _failures(ids, columns)
+    reasons = " ".join(f"WHEN {failure} THEN '{reason}'" for reason, failure in failures.items())
+    completed = {**name_fixes(rules), **labels, **ids, "motivo_rechazo": unfused(f"CASE {reasons} END")}
     if set(MEASURE_INPUTS) <= set(columns):
         completed |= measures(rules)
     if "registro" in columns:
-        completed["registro"] = f"if({_reason(ids, columns)} IS NULL, NULL, registro)"
+        # Outside the branches of a CASE, Spark looks each id up once for all the columns that use it.
+        completed["registro"] = f"if({' OR '.join(failures.values())}, registro, NULL)"
     return project(rows, [column for column in (*columns, *parsed) if column != "numero_tarjeta"], **completed)
 
 

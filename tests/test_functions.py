@@ -233,3 +233,24 @@ def test_constant_lookups_hold_any_text(spark, size):
     entries = {f"ñ'\"\\${{java.home}}\n🛒{number}": f"${{spark.master}}{number}" for number in range(size)}
     expected = entries | {"other": None, None: None}
     assert evaluate(spark, look_up("text", entries), expected) == expected
+
+
+def test_a_date_meets_its_layouts_once_and_is_null_if_none_fits(spark):
+    expression = parse_date("text", ["D/M/Y"])
+    unfit = dict.fromkeys(["2024-02-03", "2024", "", " ", "--", "3/2/2024\nx", "x\n3/2/2024", None])
+    assert evaluate(spark, expression, [" 3/2/2024\n", *unfit]) == {" 3/2/2024\n": date(2024, 2, 3), **unfit}
+    assert re.findall("RLIKE|regexp_replace", expression) == ["regexp_replace"]
+
+
+def test_every_short_arrangement_of_marks_is_read_by_the_rule_with_few_patterns(spark):
+    def stated(text):
+        bare = re.sub("[^0-9.,-]", "", text)
+        marks = re.findall("[.,]", bare)
+        has_decimals = len(set(marks)) == 2 or marks == ["."] or re.fullmatch("[^.,]*,[^.,]{1,2}", bare)
+        bare = re.sub(f"[^0-9{marks[-1] if has_decimals else ''}-]", "", bare).replace(",", ".")
+        return Decimal(bare) if re.fullmatch(r"-?(\d+\.?\d*|\.\d+)", bare) else None
+
+    texts = ["".join(signs) for size in range(6) for signs in itertools.product("7.,-$", repeat=size)]
+    expected = {text: stated(text) for text in texts} | dict.fromkeys([*READER_MARKERS, " n/A ", None])
+    assert evaluate(spark, parse_number("text"), expected) == expected
+    assert parse_number("text").count("RLIKE") <= 4
