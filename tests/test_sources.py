@@ -283,3 +283,13 @@ def test_each_upload_gets_its_own_outcome(spark, inputs_of, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/accepted").count() == 5
     reject = spark.read.parquet(f"{tmp_path}/rejected").where("id_archivo = 0 AND fila_origen = 7").first()
     assert (reject.motivo_rechazo, reject.numero_enmascarado) == (INCOMPLETE, "****-****-****-0001")
+
+
+def test_taking_the_cells_of_csv_records_generates_no_method_too_long_for_the_jvm(spark, tmp_path, configure):
+    (tmp_path / "feed.csv").write_text(feed_csv(GOLDEN), newline="")
+    records = read_feed(spark, str(tmp_path / "feed.csv"), delivery=CsvDelivery(keep_malformed=True))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    plan = records._jdf.queryExecution().executedPlan()
+    generated = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan)
+    sizes = [generated.apply(at)._3().maxMethodCodeSize() for at in range(generated.size())]
+    assert 0 < max(sizes) <= 8000, sizes
