@@ -189,7 +189,8 @@ def _undecided(members: DataFrame, classes: DataFrame, profiles: DataFrame, meth
     guests = stored(entries.join(mixed, "bucket").where(f"rank < top OR NOT {hosting}"))
     # A host takes one row for each of its buckets, however many of its members lie there.
     occupied = entries.where(hosting).selectExpr("bucket", "rank AS host").distinct()
-    present = stored(occupied.join(mixed, "bucket", "left_semi"))
+    # Spark would move a semi join below that aggregate, and so list every member after all.
+    present = stored(occupied.join(mixed.select("bucket"), "bucket"))
     hosts = derive(ranked, host="rank").join(present, "host", "left_semi")
 
     holders = stored(guests.select(ranked.columns).distinct())

@@ -14,7 +14,7 @@ from cardmart.llm.near_dedup import near_duplicate_classes
 from cardmart.llm.order_minhash import OrderMinHash
 from cardmart.llm.words import word_hashes
 from tests.llm.corpora import by_id, edited, table, words
-from tests.support import edit_distance, groups_of
+from tests.support import edit_distance, executed_plan, groups_of
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=12)
 
@@ -191,3 +191,19 @@ def test_the_former_texts_of_a_large_family_are_not_listed_in_each_shared_bucket
     rows = by_id(near_duplicate_classes(docs, former=table(spark, enumerate(map(" ".join, uncut)))))
     assert classes_of(rows) == {frozenset(range(400)), frozenset([400])}
     assert 0 < max(listed) <= len(uncut) + OrderMinHash().sketches
+
+
+def test_a_large_family_is_reduced_to_its_buckets_before_these_are_matched_with_the_mixed_ones(spark, monkeypatch):
+    rng, store, plans = random.Random(2), near_dedup.materialize_ids, []
+    base = words(rng, 150)
+
+    def noting_plan(rows, size):
+        if rows.columns == ["bucket", "host"]:
+            plans.append(executed_plan(rows))
+        return store(rows, size)
+
+    monkeypatch.setattr(near_dedup, "materialize_ids", noting_plan)
+    texts = [*(edited(rng, base, 1) for _ in range(400)), base[:105] + words(rng, 45)]
+    rows = by_id(near_duplicate_classes(table(spark, enumerate(map(" ".join, texts)))))
+    assert classes_of(rows) == {frozenset(range(400)), frozenset([400])}
+    assert plans and all(plan.rindex("Join [bucket") < plan.index("HashAggregate") for plan in plans)
