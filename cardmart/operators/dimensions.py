@@ -70,6 +70,16 @@ def _join_members(rows: DataFrame, members: DataFrame, key: Mapping[str, str], h
     return rows.join(members, F.expr(same_member), how).drop(*(f"_{column}" for column in key))
 
 
+def limit_broadcasts(members: Mapping[Dimension, DataFrame]) -> dict[Dimension, DataFrame]:
+    """The same stored members, those of a large dimension marked to be joined by sort and merge.
+
+    Rows are counted, since compressed files say little of the memory that they take on the driver.
+    """
+    sizes = {dimension: rows.count() for dimension, rows in members.items() if KEY_BUCKET in dimension.partition_by}
+    large = {dimension for dimension, size in sizes.items() if size > BROADCAST_MEMBERS}
+    return {dimension: rows.hint("merge") if dimension in large else rows for dimension, rows in members.items()}
+
+
 @dataclass(frozen=True)
 class StoredMembers:
     """What numbering needs of a stored table.
@@ -139,6 +149,7 @@ def resolve_keys(transactions: DataFrame, members: Mapping[Dimension, DataFrame]
 
     Only natural keys take part. The widest is joined first, and each is dropped for its id at once.
     """
+    members = limit_broadcasts(members)
     for dimension in DIMENSIONS:
         transactions = attach_surrogate_key(transactions, dimension, members[dimension])
     return transactions.select("id_registro", *(dimension.id for dimension in DIMENSIONS))

@@ -162,3 +162,13 @@ def test_a_large_dimension_is_not_broadcast_to_the_facts_however_few_columns_are
     assert executed_plan(small).count("BroadcastHashJoin") == 5
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", executed_plan(large))) == {"id_tiempo", "id_ubicacion"}
     assert_same_rows(large, small)
+
+
+def test_a_large_dimension_is_not_broadcast_to_resolve_keys_however_small_its_files(inputs_of, monkeypatch):
+    inputs = inputs_of(GOLDEN)
+    transactions, members = materialize(inputs.accepted()), model_feed(inputs).members
+    small = dimensions.resolve_keys(transactions, members)
+    monkeypatch.setattr(dimensions, "BROADCAST_MEMBERS", 0)
+    large = dimensions.resolve_keys(transactions, members)
+    assert [executed_plan(keys).count("BroadcastHashJoin") for keys in (small, large)] == [5, 2]
+    assert_same_rows(large, small)
