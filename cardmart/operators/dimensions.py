@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from cardmart.schema import (
 )
 from cardmart.scratch import materialize, materialize_ids
 
-# The most members that the driver may gather for a join with the facts.
+# The most members, of all dimensions together, that the driver may gather for the joins of one job.
 BROADCAST_MEMBERS = 500_000
 
 FLAT_COLUMNS = (
@@ -71,12 +72,13 @@ def _join_members(rows: DataFrame, members: DataFrame, key: Mapping[str, str], h
 
 
 def limit_broadcasts(members: Mapping[Dimension, DataFrame]) -> dict[Dimension, DataFrame]:
-    """The same stored members, those of a large dimension marked to be joined by sort and merge.
+    """The same stored members, the largest marked to be joined by sort and merge until the rest fit the driver.
 
     Rows are counted, since compressed files say little of the memory that they take on the driver.
     """
     sizes = {dimension: rows.count() for dimension, rows in members.items() if KEY_BUCKET in dimension.partition_by}
-    large = {dimension for dimension, size in sizes.items() if size > BROADCAST_MEMBERS}
+    rising = sorted(sizes, key=sizes.get)
+    large = {each for each, total in zip(rising, accumulate(map(sizes.get, rising))) if total > BROADCAST_MEMBERS}
     return {dimension: rows.hint("merge") if dimension in large else rows for dimension, rows in members.items()}
 
 
@@ -179,11 +181,9 @@ def join_dimensions(tables: Mapping[Table, DataFrame], dimensions: Sequence[Dime
     A large dimension is not broadcast, however few of its columns are used later.
     """
     rows = tables[FACT].selectExpr(*FACT.stored_columns)
-    for dimension in dimensions:
+    for dimension, members in limit_broadcasts({each: tables[each] for each in dimensions}).items():
         columns = (f"{column} AS {dimension.source(column)}" for column in dimension.stored_columns)
-        members = tables[dimension].selectExpr(*columns)
-        is_large = KEY_BUCKET in dimension.partition_by and members.count() > BROADCAST_MEMBERS
-        rows = rows.join(members.hint("merge") if is_large else members, dimension.id, "left")
+        rows = rows.join(members.selectExpr(*columns), dimension.id, "left")
     return rows
 
 

@@ -14,7 +14,7 @@ from cardmart.operators.summaries import join_summary
 from cardmart.plans.modelling import model_feed
 from cardmart.plans.reports import feed_rows
 from cardmart.queries import cleaning, portfolio, reports, streams
-from cardmart.schema import MERCHANTS
+from cardmart.schema import CARDS, CUSTOMERS, MERCHANTS
 from cardmart.scratch import materialize
 from cardmart.sources import feed
 from tests.feeds import GOLDEN, write_folder
@@ -172,3 +172,14 @@ def test_a_large_dimension_is_not_broadcast_to_resolve_keys_however_small_its_fi
     large = dimensions.resolve_keys(transactions, members)
     assert [executed_plan(keys).count("BroadcastHashJoin") for keys in (small, large)] == [5, 2]
     assert_same_rows(large, small)
+
+
+def test_dimensions_that_fit_the_driver_one_by_one_are_not_all_broadcast_together(inputs_of, monkeypatch):
+    tables = {table: materialize(rows) for table, rows in model_feed(inputs_of(GOLDEN)).tables.items()}
+    together = sum(tables[dimension].count() for dimension in (CUSTOMERS, CARDS, MERCHANTS))
+    monkeypatch.setattr(dimensions, "BROADCAST_MEMBERS", together)
+    fitting = dimensions.join_dimensions(tables)
+    monkeypatch.setattr(dimensions, "BROADCAST_MEMBERS", together - 1)
+    crowded = dimensions.join_dimensions(tables)
+    assert [executed_plan(rows).count("BroadcastHashJoin") for rows in (fitting, crowded)] == [5, 4]
+    assert_same_rows(crowded, fitting)
