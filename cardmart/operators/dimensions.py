@@ -101,17 +101,19 @@ class StoredMembers:
 
 
 def assign_surrogate_keys(
-    members: DataFrame, id_column: str, natural_key: Sequence[str], stored: StoredMembers | None = None
+    members: DataFrame, id_column: str, natural_key: Sequence[str], stored: StoredMembers | None = None, size: int = 0
 ) -> DataFrame:
     """Give members their ids, and mark with ``is_new`` those that are not stored.
 
     A stored member keeps its id, or its greatest if it is stored twice. Only the others are sorted: they
-    are numbered on from the last id, without gaps, in the order of their ``first_id``.
+    are numbered on from the last id, without gaps, in the order of their ``first_id``. ``size`` is the number
+    of members, where there may be too many to broadcast.
     """
     if stored is None:
         return derive(number_rows(members, ["first_id"], id_column), is_new="true")
     # In this direction Spark can broadcast a small delivery, and the stored rows are only scanned.
-    known = _join_members(stored.near(members), members, {column: column for column in natural_key}, "left_semi")
+    sought = members.hint("merge") if size > BROADCAST_MEMBERS else members
+    known = _join_members(stored.near(members), sought, {column: column for column in natural_key}, "left_semi")
     both = members.unionByName(known.select(*natural_key, id_column), allowMissingColumns=True)
     values = {column: f"max({column})" for column in both.columns if column not in natural_key}
     matched = materialize(both.groupBy(*natural_key).agg(*named(**values, is_new=f"count({id_column}) = 0")))
@@ -127,10 +129,12 @@ def find_members(transactions: DataFrame, dimension: Dimension, stored: StoredMe
     key = {column: dimension.source(column) for column in dimension.natural_key}
     first_values = {column: f"min_by({column}, id_registro)" for column in dimension.first_seen}
     members = transactions.groupBy(*named(**key)).agg(*named(first_id="min(id_registro)", **first_values))
+    size = 0
     if stored is not None and KEY_BUCKET in dimension.partition_by:
         # Sized by their share of the wide transactions, a million members would pass for few enough to broadcast.
         members = materialize_ids(members, transactions.count())
-    numbered = assign_surrogate_keys(members, dimension.id, dimension.natural_key, stored)
+        size = members.count()
+    numbered = assign_surrogate_keys(members, dimension.id, dimension.natural_key, stored, size)
     columns = (f"{dimension.computed.get(column, column)} AS {column}" for column in dimension.stored_columns)
     return numbered.selectExpr(*columns, "is_new")
 

@@ -183,3 +183,15 @@ def test_dimensions_that_fit_the_driver_one_by_one_are_not_all_broadcast_togethe
     crowded = dimensions.join_dimensions(tables)
     assert [executed_plan(rows).count("BroadcastHashJoin") for rows in (fitting, crowded)] == [5, 4]
     assert_same_rows(crowded, fitting)
+
+
+def test_the_members_of_a_large_delivery_are_not_broadcast_however_well_they_compress(spark, monkeypatch):
+    columns = ["concat('tienda ', id) AS comercio_key", "'Tienda' AS nombre_comercio", "1L AS id_categoria_comercio"]
+    stored = materialize(spark.range(1, 201).selectExpr("id AS id_comercio", *columns))
+    delivery = materialize(spark.range(101, 301).selectExpr("id AS id_registro", *columns))
+    plans = []
+    monkeypatch.setattr(dimensions, "BROADCAST_MEMBERS", 199)
+    monkeypatch.setattr(dimensions, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    members = find_members(delivery, MERCHANTS, StoredMembers.unindexed(200, stored))
+    assert_same_rows(members.select("id_comercio", "is_new"), [(at, at > 200) for at in range(101, 301)])
+    assert "LeftSemi" in plans[0] and "Broadcast" not in plans[0]
