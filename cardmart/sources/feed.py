@@ -19,6 +19,10 @@ from cardmart.sources.csv import CsvFiles, is_csv
 ROW_GROUP_BYTES = 128 << 20
 # Some 15,000 records. Fewer are not worth a task of their own.
 TASK_BYTES = 1 << 20
+# Up to so many times an even share of the records, waiting for the busiest core costs less than moving them all.
+_UNEVEN = 1.25
+# From so many records a task, a hash deals evenly. Ranges always do, but read every column once more for a sample.
+_HASHED_RECORDS = 1000
 
 
 @dataclass(frozen=True)
@@ -82,14 +86,19 @@ def read_feed(
 
 
 def over_all_cores(feed: DataFrame) -> DataFrame:
-    """A feed table that may have fewer row groups than the cluster has cores, dealt out in ranges of its ids.
+    """A feed table whose row groups would leave cores of the cluster idle, dealt out by its ids.
 
-    Cleaning a record costs far more than moving it, and a day's delivery is often one row group. A larger
-    table fills the cores as it is, and so do CSV files, which are split by their bytes.
+    Cleaning a record costs far more than moving it, and a day's delivery is often one row group. A larger table
+    fills the cores as it is, and so do one of many even files and CSV files, which are split by their bytes.
     """
     sources = feed._jdf.queryExecution().analyzed().collectLeaves()
     size, cores = sources.head().stats().sizeInBytes(), feed.sparkSession.sparkContext.defaultParallelism
     tasks = min(size // TASK_BYTES, cores)
     if sources.size() > 1 or tasks < 2 or size >= cores * ROW_GROUP_BYTES:
         return feed
-    return feed.repartitionByRange(tasks, "id_registro")
+    shares = feed.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    busiest, share = shares.selectExpr(f"ceil(count(*) / {tasks}) * max(count)", f"sum(count) / {tasks}").first()
+    if not share or busiest <= _UNEVEN * share:
+        return feed
+    deal = feed.repartition if share >= _HASHED_RECORDS else feed.repartitionByRange
+    return deal(tasks, "id_registro")

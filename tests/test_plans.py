@@ -17,6 +17,7 @@ from cardmart.queries import cleaning, portfolio, reports, streams
 from cardmart.schema import CARDS, CUSTOMERS, MERCHANTS
 from cardmart.scratch import materialize
 from cardmart.sources import feed
+from cardmart.streaming.deliveries import drain
 from tests.feeds import GOLDEN, write_folder
 from tests.support import assert_same_rows, data_folder, executed_plan
 
@@ -195,3 +196,20 @@ def test_the_members_of_a_large_delivery_are_not_broadcast_however_well_they_com
     members = find_members(delivery, MERCHANTS, StoredMembers.unindexed(200, stored))
     assert_same_rows(members.select("id_comercio", "is_new"), [(at, at > 200) for at in range(101, 301)])
     assert "LeftSemi" in plans[0] and "Broadcast" not in plans[0]
+
+
+def test_a_batch_is_shuffled_for_cleaning_only_if_its_records_lie_unevenly(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.files.minPartitionNum": "3"})
+    monkeypatch.setattr(feed, "TASK_BYTES", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    folder, seen = str(tmp_path / "deliveries"), []
+    spark.range(0, 300, 1, 3).toDF("id_registro").write.parquet(folder)
+
+    def note(batch, _):
+        for records in (batch, batch.where("id_registro < 110")):
+            dealt = feed.over_all_cores(records)
+            seen.append(("Exchange" in executed_plan(dealt), dealt.count()))
+
+    stream = spark.readStream.schema("id_registro long").parquet(folder)
+    drain(stream.writeStream.foreachBatch(note).option("checkpointLocation", str(tmp_path / "checkpoint")))
+    assert seen == [(False, 300), (True, 110)]
