@@ -81,8 +81,11 @@ class Inputs:
         Raises:
             LayoutError: If the rules refuse malformed records and there is one.
         """
+        return self._staged(columns)
+
+    def _staged(self, columns: Sequence[str], kept: Sequence[str] | None = None) -> DataFrame:
         dealt = replace(self, feed=over_all_cores(self.feed))
-        rows = materialize(screening.in_stored_types(dealt.screened(*columns)))
+        rows = materialize(screening.in_stored_types(dealt.screened(*columns), kept))
         if self.rules.refuse_malformed:
             count, first = rows.where(screening.IS_MALFORMED).selectExpr("count(*)", "min(id_registro)").first()
             if count:
@@ -108,7 +111,7 @@ class Inputs:
     def staged_transactions(self, *extra: str) -> DataFrame:
         """Like ``transactions``, by way of ``staged``: cleaned at once, and refused whole if the rules say so."""
         columns = list(dict.fromkeys((*CORE_COLUMNS, *extra)))
-        return screening.accepted(self.staged(*columns), columns)
+        return screening.accepted(self._staged(columns, [*columns, "motivo_rechazo"]), columns)
 
     def frauds(self) -> DataFrame:
         """The core columns of the accepted fraud rows. Other records are dropped before cleaning."""

@@ -213,3 +213,10 @@ def test_a_batch_is_shuffled_for_cleaning_only_if_its_records_lie_unevenly(spark
     stream = spark.readStream.schema("id_registro long").parquet(folder)
     drain(stream.writeStream.foreachBatch(note).option("checkpointLocation", str(tmp_path / "checkpoint")))
     assert seen == [(False, 300), (True, 110)]
+
+
+def test_staged_transactions_store_only_their_own_columns_and_the_verdict(spark, inputs_of):
+    inputs = inputs_of(GOLDEN)
+    staged = inputs.staged_transactions("id_profesion")
+    assert spark.read.parquet(*staged.inputFiles()).columns == [*staged.columns, "motivo_rechazo"]
+    assert_same_rows(staged, inputs.transactions("id_profesion"))
