@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardmart.functions.sql import derive, named, project
@@ -33,6 +32,10 @@ from cardmart.scratch import materialize, materialize_ids
 
 # The most members, of all dimensions together, that the driver may gather for the joins of one job.
 BROADCAST_MEMBERS = 500_000
+# The most that their hash tables may take. The driver also holds the fetched rows and a serialized copy.
+BROADCAST_BYTES = 32 << 20
+# What a hash table takes for each member and for each of its fields, besides their text.
+_ENTRY_BYTES, _FIELD_BYTES = 64, 8
 
 FLAT_COLUMNS = (
     "id_transaccion",
@@ -71,15 +74,25 @@ def _join_members(rows: DataFrame, members: DataFrame, key: Mapping[str, str], h
     return rows.join(members, F.expr(same_member), how).drop(*(f"_{column}" for column in key))
 
 
+def _footprint(members: DataFrame) -> Row:
+    """About the ``bytes`` that some members take in the hash table of a join, and their ``number``."""
+    texts = (f"coalesce(octet_length(`{column}`), 0)" for column, kind in members.dtypes if kind == "string")
+    width = " + ".join([f"{_ENTRY_BYTES + _FIELD_BYTES * len(members.columns)}L", *texts])
+    return members.agg(*named(bytes=f"coalesce(sum({width}), 0)", number="count(*)")).first()
+
+
 def limit_broadcasts(members: Mapping[Dimension, DataFrame]) -> dict[Dimension, DataFrame]:
     """The same stored members, the largest marked to be joined by sort and merge until the rest fit the driver.
 
-    Rows are counted, since compressed files say little of the memory that they take on the driver.
+    Rows and text are measured, since compressed files say little of the memory that they take on the driver.
     """
-    sizes = {dimension: rows.count() for dimension, rows in members.items() if KEY_BUCKET in dimension.partition_by}
-    rising = sorted(sizes, key=sizes.get)
-    large = {each for each, total in zip(rising, accumulate(map(sizes.get, rising))) if total > BROADCAST_MEMBERS}
-    return {dimension: rows.hint("merge") if dimension in large else rows for dimension, rows in members.items()}
+    sizes = {each: _footprint(rows) for each, rows in members.items() if KEY_BUCKET in each.partition_by}
+    limited, taken, number = dict(members), 0, 0
+    for dimension in sorted(sizes, key=sizes.get):
+        taken, number = taken + sizes[dimension].bytes, number + sizes[dimension].number
+        if taken > BROADCAST_BYTES or number > BROADCAST_MEMBERS:
+            limited[dimension] = members[dimension].hint("merge")
+    return limited
 
 
 @dataclass(frozen=True)

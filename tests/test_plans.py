@@ -186,6 +186,17 @@ def test_dimensions_that_fit_the_driver_one_by_one_are_not_all_broadcast_togethe
     assert_same_rows(crowded, fitting)
 
 
+@pytest.mark.parametrize(("words", "is_broadcast"), [(1, True), (300, False)])
+def test_members_are_broadcast_only_if_their_text_fits_the_driver(spark, words, is_broadcast):
+    name = f"concat(repeat('tienda ', {words}), id)"
+    columns = [f"{name} AS comercio_key", "string(NULL) AS nombre_comercio", "1L AS id_categoria_comercio"]
+    stored = materialize(spark.range(20_000).selectExpr("id AS id_comercio", *columns))
+    members = dimensions.limit_broadcasts({MERCHANTS: stored})[MERCHANTS]
+    keys = attach_surrogate_key(spark.range(3).selectExpr("id", *columns), MERCHANTS, members)
+    assert ("Broadcast" in executed_plan(keys)) == is_broadcast
+    assert_same_rows(keys.select("id", "id_comercio"), [(at, at) for at in range(3)])
+
+
 def test_the_members_of_a_large_delivery_are_not_broadcast_however_well_they_compress(spark, monkeypatch):
     columns = ["concat('tienda ', id) AS comercio_key", "'Tienda' AS nombre_comercio", "1L AS id_categoria_comercio"]
     stored = materialize(spark.range(1, 201).selectExpr("id AS id_comercio", *columns))
