@@ -11,14 +11,16 @@ from cardmart.inputs import Inputs
 from cardmart.operators import dimensions
 from cardmart.operators.dimensions import StoredMembers, attach_surrogate_key, find_members
 from cardmart.operators.summaries import join_summary
+from cardmart.plans import exports, modelling
 from cardmart.plans.modelling import model_feed
 from cardmart.plans.reports import feed_rows
 from cardmart.queries import cleaning, portfolio, reports, streams
-from cardmart.schema import CARDS, CUSTOMERS, MERCHANTS
+from cardmart.schema import CARDS, CUSTOMERS, FACT, MERCHANTS
 from cardmart.scratch import materialize
 from cardmart.sources import feed
+from cardmart.sources.csv import read_csv
 from cardmart.streaming.deliveries import drain
-from tests.feeds import GOLDEN, write_folder
+from tests.feeds import GOLDEN, record, write_folder
 from tests.support import assert_same_rows, data_folder, executed_plan
 
 
@@ -197,6 +199,18 @@ def test_members_are_broadcast_only_if_their_text_fits_the_driver(spark, words,
     assert_same_rows(keys.select("id", "id_comercio"), [(at, at) for at in range(3)])
 
 
+def test_an_export_keeps_long_names_whole_without_broadcasting_them(spark, inputs_of, tmp_path, monkeypatch):
+    # The name is made up for the test.
+    name, plans = "Ana " + "Ruiz" * 2000, []
+    monkeypatch.setattr(dimensions, "BROADCAST_BYTES", len(name))
+    monkeypatch.setattr(modelling, "materialize", lambda rows: plans.append(executed_plan(rows)) or materialize(rows))
+    exports.export_feed(inputs_of([*GOLDEN, record(nombre_cliente=name)]), str(tmp_path))
+    assert [plan.count("BroadcastHashJoin") for plan in plans] == [4]
+    facts, customers = (read_csv(spark, f"{tmp_path}/{exports.export_name(table)}") for table in (FACT, CUSTOMERS))
+    names = [row.nombre for row in facts.join(customers, CUSTOMERS.id).collect()]
+    assert (len(names), names.count(name)) == (6, 1)
+
+
 def test_the_members_of_a_large_delivery_are_not_broadcast_however_well_they_compress(spark, monkeypatch):
     columns = ["concat('tienda ', id) AS comercio_key", "'Tienda' AS nombre_comercio", "1L AS id_categoria_comercio"]
     stored = materialize(spark.range(1, 201).selectExpr("id AS id_comercio", *columns))
